@@ -32,10 +32,12 @@ def shortest_decimal(value: str) -> str:
     """The shortest text that reads back as the double ``value``, in the forms 5.0, 4.3 and 1.0E7.
 
     Before Java 19 the plain cast prints surplus digits for some values in exponent form
-    (2.0E23 as 1.9999999999999998E23), so long ones are retried with 15, 16 and 17 digits.
+    (2.0E23 as 1.9999999999999998E23), so long ones are retried with 15 digits, and with 16 rounded
+    or cut off, before they keep 17.
     """
     plain = f"string({value})"
-    tries = (f"format_string('%.{places}E', {value})" for places in (14, 15, 16))
+    fifteen, sixteen, seventeen = (f"format_string('%.{places}E', {value})" for places in (14, 15, 16))
+    tries = (fifteen, sixteen, f"regexp_replace({seventeen}, '[0-9]E', 'E')", seventeen)
     shortest = "coalesce(" + ", ".join(f"IF(double({text}) = {value}, {text}, NULL)" for text in tries) + ")"
     tidy = f"regexp_replace({shortest}, '([.][0-9]+?)0*E[+]?(-?)0*', '$1E$2')"
     in_plain_range = f"(abs({value}) >= 1E-3D AND abs({value}) < 1E7D)"

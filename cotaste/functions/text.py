@@ -1,7 +1,5 @@
 """Fields of delimited lines. Parsers give null for invalid text, whether or not ANSI mode is on."""
 
-from cotaste.functions.numbers import is_finite
-
 # Every character up to U+0020 counts as padding.
 _PADDING = "".join(f"\\u{code:04x}" for code in range(0x20, -1, -1))
 _PAD = r"[\x00-\x20]*+"
@@ -10,13 +8,22 @@ _DECIMAL = rf"\A{_PAD}[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?{
 
 
 def strip(text: str) -> str:
-    """``text`` without padding at either end; ``trim`` alone would leave tabs and carriage returns."""
-    return f"btrim({text}, '{_PADDING}')"
+    """``text`` without padding at either end; ``trim`` alone would leave tabs and carriage returns.
+
+    Trimming by a set of characters is slow, so it is done only where an end needs it.
+    """
+    return f"IF(ascii({text}) > 32 AND ascii(right({text}, 1)) > 32, {text}, btrim({text}, '{_PADDING}'))"
 
 
 def field(text: str, separator: str, place: int) -> str:
-    """The field at ``place``, counted from 1, or the empty string if there are too few."""
-    return f"split_part({text}, '{separator}', {place})"
+    """The field at ``place``, counted from 1, or the empty string if there are too few.
+
+    This is ``split_part`` without the regular expression that it compiles for every row.
+    """
+    if place == 1:
+        return f"substring_index({text}, '{separator}', 1)"
+    filled = f"concat({text}, '{separator * (place - 1)}')"
+    return f"substring_index(substring_index({filled}, '{separator}', {place}), '{separator}', -1)"
 
 
 def parse_integer(text: str) -> str:
@@ -25,6 +32,5 @@ def parse_integer(text: str) -> str:
 
 
 def parse_decimal(text: str) -> str:
-    """A finite decimal such as 4, 4., .5 or 1.0E7; NaN, Infinity, 1e999, 4d and 0x1p2 are invalid."""
-    number = f"try_cast({text} AS double)"
-    return f"IF({text} RLIKE r'{_DECIMAL}' AND {is_finite(number)}, {number}, NULL)"
+    """A decimal such as 4, 4., .5 or 1.0E7; NaN, Infinity, 4d and 0x1p2 are invalid. 1e999 overflows to infinity."""
+    return f"IF({text} RLIKE r'{_DECIMAL}', try_cast({text} AS double), NULL)"

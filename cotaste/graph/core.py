@@ -16,7 +16,10 @@ def dense_core(ratings: DataFrame, min_items: int = 5, min_users: int = 5) -> Da
     pass looks up only the pairs of those who just fell, and lowers their partners' counts.
     """
     pairs = stage(summarize(ratings, USER_ITEM, rating_count="count(*)"))
-    ends = pairs.frame.selectExpr("stack(2, true, user_id, item_id, false, item_id, user_id) AS (is_user, id, partner)")
+    ends = stack(
+        pairs.frame.selectExpr("true AS is_user", "user_id AS id", "item_id AS partner"),
+        pairs.frame.selectExpr("false AS is_user", "item_id AS id", "user_id AS partner"),
+    )
     short = f"degree < IF(is_user, {min_items}, {min_users})"
     nodes = stage(summarize(ends, _NODE, degree="count(*)"), falling=f"count_if({short})")
     with Lookup(ends, _NODE, rescan=True) as links:

@@ -11,7 +11,9 @@ from cotaste.scaling.budgets import task_count
 from cotaste.scaling.groups import with_group_values
 from cotaste.scaling.joins import Lookup
 from cotaste.scaling.pairs import light_group_limit
-from cotaste.scaling.staging import stage
+from cotaste.scaling.staging import Staged, stage
+
+_PAIR = ["item_id", "related_id"]
 
 # Points of the step matrix's spectrum, which lies between 0 and 1, that the first pushes cancel in turn.
 _CANCELLED_EIGENVALUES = (1.0, 0.5, 0.8, 0.2)
@@ -48,10 +50,8 @@ def related_items(
     residuals above a floor are pushed, and an item's residuals sum to about 1 at most, so its list of
     them is short however many neighbours it has.
     """
-    spark = cells.sparkSession
     onward = 1 - stop
     tolerated = error / onward
-    pushed = f"abs(residual) > {tolerated / 3!r}D"
     shares = with_group_values(stage(cells), "item_a", total="sum(cnt)", degree="count(*)").selectExpr(
         "item_a AS item_id",
         "item_b AS via",
@@ -59,38 +59,35 @@ def related_items(
         f"pmod(xxhash64(item_b), ceil(degree / {light_group_limit(cells)})) AS part",
     )
     # Keeping an item's edges together, in parts of bounded size, lets its products be summed before a shuffle.
-    edges = stage(shares.repartition("item_id", "part").sortWithinPartitions("item_id"))
-    state = stage(
-        edges.frame.selectExpr("item_id", "via AS related_id", "0D AS settled", "share AS residual"),
-        worst="coalesce(max(residual), 0)",
-    )
+    edges = stage(shares.repartition("item_id", "part").sortWithinPartitions("item_id"), worst="coalesce(max(share), 0)")
+    state = edges.select("item_id", "via AS related_id", "0D AS settled", "share AS residual")
     gains = chain((1 / (1 - onward * value) for value in _CANCELLED_EIGENVALUES), repeat(1.0))
+    spent = None
     with Lookup(edges, "via") as links:
         while state.measures["worst"] > tolerated:
-            moved = state.frame.selectExpr("*", f"IF({pushed}, {next(gains)!r}D * residual, 0D) AS moved")
-            frontier = stage(
-                summarize(
-                    moved.where(pushed).withColumnRenamed("item_id", "via"),
-                    "via",
-                    ends="collect_list(struct(related_id, moved))",
-                ),
-                length="avg(size(ends))",
-            )
-            reached = links.join(frontier)
-            if not frontier.fits_broadcast:
-                tasks = task_count(spark, edges.rows * frontier.measures["length"])
-                reached = reached.repartition(tasks, "item_id", "part")
-            arriving = reached.selectExpr("item_id", "share", "inline(ends)").selectExpr(
-                "item_id", "related_id", "0D AS settled", "share * moved AS residual"
-            )
-            staying = moved.selectExpr(
-                "item_id", "related_id", "settled + moved AS settled", "residual - moved AS residual"
-            )
-            merged = summarize(
-                stack(staying, arriving), ["item_id", "related_id"], settled="sum(settled)", residual="sum(residual)"
-            )
-            previous, state = state, stage(merged, worst="max(abs(residual))")
-            previous.discard()
-            frontier.discard()
-    estimates = state.frame.selectExpr("item_id", "related_id", f"{stop!r}D * (settled + residual) AS probability")
+            moved = f"float(IF(abs(residual) > {tolerated / 2!r}D, {next(gains)!r}D * residual, 0)) AS moved"
+            state = _push(state.frame.selectExpr("*", moved), links, edges.rows)
+            if spent:
+                spent.discard()
+            spent = state
+    estimates = state.frame.selectExpr(*_PAIR, f"{stop!r}D * (settled + residual) AS probability")
     return estimates.where(f"item_id <> related_id AND probability >= {min_probability - error!r}D")
+
+
+def _push(state: DataFrame, links: Lookup, edge_count: int) -> Staged:
+    """Settle the ``moved`` part of each residual and hand it to the items one step before."""
+    movers = state.where("moved <> 0").withColumnRenamed("item_id", "via")
+    lists = summarize(movers, "via", ends="collect_list(struct(related_id, moved))")
+    frontier = stage(lists.selectExpr("via", "ends.related_id AS ends", "ends.moved AS masses"), length="avg(size(ends))")
+    reached = links.join(frontier)
+    if not frontier.fits_broadcast:
+        tasks = task_count(state.sparkSession, edge_count * frontier.measures["length"])
+        reached = reached.repartition(tasks, "item_id", "part")
+    arriving = reached.selectExpr("item_id", "share", "masses", "posexplode(ends) AS (place, related_id)").selectExpr(
+        *_PAIR, "0D AS settled", "share * masses[place] AS residual"
+    )
+    staying = state.selectExpr(*_PAIR, "settled + moved AS settled", "residual - moved AS residual")
+    merged = summarize(stack(staying, arriving), _PAIR, settled="sum(settled)", residual="sum(residual)")
+    pushed = stage(merged, worst="max(abs(residual))")
+    frontier.discard()
+    return pushed

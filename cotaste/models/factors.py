@@ -15,7 +15,7 @@ from cotaste.sources.tables import write_table
 
 _LARGEST_INDEX = 2**31 - 1
 _TASK_SHARES_PER_BLOCK = 10
-_OTHER_SIDE = {"user": "item", "item": "user"}
+_SIDES = ("user", "item")
 
 
 @dataclass(frozen=True)
@@ -54,17 +54,18 @@ class FactorTrainer:
         )
         index = stage(
             with_position(parts, "side", "id", "part"),
-            **{side: f"count_if(side = '{side}')" for side in _OTHER_SIDE},
+            **{side: f"count_if(side = '{side}')" for side in _SIDES},
             divided="count_if(part = 1)",
         )
         if index.rows > _LARGEST_INDEX:
             raise ValueError(f"{index.rows} users and items are more than ALS can index")
-        self._index = {side: index.where(f"side = '{side}'", rows=index.measures[side]) for side in _OTHER_SIDE}
+        self._index = {side: index.where(f"side = '{side}'", rows=index.measures[side]) for side in _SIDES}
         rows = observations.frame
-        for side, other in _OTHER_SIDE.items():
+        # Each id is divided in its own way, or the parts would form separate models with unrelated axes.
+        for side in _SIDES:
             divided = self._index[side].where("part = 1", rows=index.measures["divided"])
             rows = lookup(rows, divided.select(f"id AS {side}_id", "parts"), f"{side}_id", "left").selectExpr(
-                *rows.columns, f"pmod(xxhash64({other}_id), coalesce(parts, 1)) AS part"
+                *rows.columns, f"pmod(xxhash64('{side}', user_id, item_id), coalesce(parts, 1)) AS part"
             )
             numbers = self._index[side].select(f"id AS {side}_id", "part", f"int(position) AS {side}_number")
             rows = lookup(rows, numbers, [f"{side}_id", "part"]).drop("part")

@@ -82,21 +82,14 @@ def fill_with_popular(
 def explain(lists: DataFrame, ratings: DataFrame, scorer: Scorer) -> DataFrame:
     """For each listed item, the rated ``source_item`` with the largest ``contribution`` to its score.
 
-    ``source_count`` is the number of rated items that gave a term. Terms are formed again for the listed
-    items only. The scorer's matrix must hold each cell once, as one built from ratings does.
+    ``source_count`` is the number of rated items that gave a term; ties go to the smaller id.
     """
-    listed = stage(lookup(lists, scorer.totals.select("item_id", "total"), "item_id").drop("rank")).frame
-    rated = summarize(ratings, [*USER_ITEM, "rating"], times="count(*)").withColumnRenamed("item_id", "source_item")
-    cells = scorer.cells.select("item_a AS source_item", "item_b AS item_id", "cnt")
-    terms = lookup(tiled_join(listed, stage(rated).frame, "user_id"), cells, ["source_item", "item_id"])
-    sources = summarize(
-        terms.selectExpr("*", f"{RAW_TERM} AS raw_term"),
-        [*USER_ITEM, "source_item"],
-        score="max(score)",
-        share=f"sum({hundredths('raw_term')} * times)",
-    )
     best = summarize(
-        sources, USER_ITEM, score="max(score)", top="min(struct(-share AS loss, source_item))", source_count="count(*)"
+        scorer.contributions(ratings, lists),
+        USER_ITEM,
+        score="sum(hundredths) / 100D",
+        top="min(struct(-hundredths AS loss, source_item))",
+        source_count="count(*)",
     )
     return best.selectExpr(*USER_ITEM, "score", "top.source_item", "-top.loss / 100D AS contribution", "source_count")
 

@@ -23,8 +23,13 @@ from cotaste.scaling.staging import Staged, stage, staged
 # Multiplying first matters: a stored weight cnt / total can differ in the last bit and flip a tie.
 RAW_TERM = "(rating * cnt) / total"
 
-# The size of one cell of a packed matrix row, counting the row's own overhead at its worst.
-_PACKED_CELL_BYTES = 96
+_ROUNDED_SUM = {"hundredths": f"sum({hundredths('raw_term')} * (times * copies))"}
+
+# The block with which a seen pair enters the sums: its one candidate, adding nothing.
+_VETO = "struct(array(seen_item) AS items, array(0L) AS counts, array(1L) AS totals, 0L AS copies)"
+
+# The bytes of a packed block: three numbers per cell and a fixed part.
+_BLOCK_BYTES = "24L * size(block.items) + 120"
 
 
 def candidate_cells(ratings: DataFrame, cells: DataFrame) -> DataFrame:
@@ -45,7 +50,12 @@ def weighted_terms(ratings: DataFrame, cells: DataFrame) -> DataFrame:
 
 def rounded_terms(terms: DataFrame) -> DataFrame:
     """Add each ``raw_term`` as it enters the score, in ``term_hundredths``; null if that exceeds 64 bits."""
-    return terms.selectExpr("*", f"try_cast({hundredths('raw_term')} AS bigint) AS term_hundredths")
+    # The whole part is scaled as an integer, which stays exact where a double no longer would.
+    parts = terms.selectExpr("*", "raw_term - rint(raw_term) AS fraction")
+    whole = "try_multiply(try_cast(rint(raw_term) AS bigint), 100)"
+    return parts.selectExpr(
+        *terms.columns, f"try_add({whole}, try_cast({hundredths('fraction')} AS bigint)) AS term_hundredths"
+    )
 
 
 class Scorer:
@@ -63,7 +73,7 @@ class Scorer:
         self._row_sizes = stage(
             summarize(by_row, "item_id", total="sum(cnt * copies)", degree="count(*)"),
             longest="coalesce(max(degree), 0)",
-            fan_out="coalesce(sum(pow(degree, 2)) / sum(degree), 1)",
+            typical="coalesce(ceil(sum(pow(degree, 2)) / sum(degree)), 1)",
         )
         self.totals = self._row_sizes if totals is None else staged(totals)
         self._block_cells = light_group_limit(by_row)
@@ -85,24 +95,38 @@ class Scorer:
 
     def score_hundredths(self, ratings: DataFrame, seen: DataFrame | None = None) -> DataFrame:
         """As ``scores``, in whole ``hundredths``, which can be added to other runs' without error."""
-        return self._sum_terms(ratings, seen, hundredths=f"sum({hundredths('raw_term')} * (times * copies))")
+        return self._sum_terms(ratings, seen, **_ROUNDED_SUM)
 
     def unrounded_scores(self, ratings: DataFrame, seen: DataFrame | None = None) -> DataFrame:
         """As ``scores``, but no term is rounded."""
         return self._sum_terms(ratings, seen, score="sum(rating * cnt * (times * copies)) / max(total)")
 
+    def contributions(self, ratings: DataFrame, lists: DataFrame) -> DataFrame:
+        """For each (user_id, item_id) of short ``lists``, the ``hundredths`` that each ``source_item`` adds to its score."""
+        wanted = summarize(lists, "user_id", wanted="collect_list(item_id)")
+        rows = stage(lookup(_rated(ratings), wanted, "user_id", rescan=True)).frame
+        return stack(
+            *(
+                summarize(terms.where("array_contains(wanted, item_id)"), [*USER_ITEM, "source_item"], **_ROUNDED_SUM)
+                for terms in self._terms_by_user(rows)
+            )
+        )
+
     def _packed_rows(self) -> DataFrame:
-        """The matrix as (source_item, cells); a long row is hashed into several blocks of bounded size."""
+        """The matrix as (source_item, block), with a block's cells in parallel arrays.
+
+        A long row is hashed into several blocks, so that their size is bounded.
+        """
         cells = with_totals(self.cells, self.totals)
-        block = "0L"
+        part = "0L"
         if self._row_sizes.measures["longest"] > self._block_cells:
             lengths = self._row_sizes.frame.selectExpr("item_id AS item_a", "degree")
             cells = lookup(cells, lengths.where(f"degree > {self._block_cells}"), "item_a", "left")
-            block = f"pmod(xxhash64(item_b), coalesce(ceil(degree / {self._block_cells}), 1))"
-        keyed = cells.selectExpr(
-            "item_a AS source_item", f"{block} AS block", "struct(item_b AS item_id, cnt, total, copies) AS cell"
-        )
-        return summarize(keyed, ["source_item", "block"], cells="collect_list(cell)").drop("block")
+            part = f"pmod(xxhash64(item_b), coalesce(ceil(degree / {self._block_cells}), 1))"
+        keyed = cells.selectExpr("*", "item_a AS source_item", f"{part} AS part")
+        packed = summarize(keyed, ["source_item", "part", "copies"], cells="collect_list(struct(item_b, cnt, total))")
+        block = "struct(cells.item_b AS items, cells.cnt AS counts, cells.total AS totals, copies) AS block"
+        return packed.selectExpr("source_item", block)
 
     def _sum_terms(self, ratings: DataFrame, seen: DataFrame | None, **sums: str) -> DataFrame:
         """The aggregates ``sums`` over the terms of each user and unseen candidate.
@@ -110,51 +134,56 @@ class Scorer:
         Seen pairs ride along in the ratings' shuffle and veto their candidate in the same aggregation,
         which spares an anti join, and with it a shuffle, of the far larger scores.
         """
-        spark = ratings.sparkSession
-        terms_per_rating = self._row_sizes.measures["fan_out"]
-        rated = ratings.selectExpr("user_id", "item_id AS source_item", "rating", "bigint(NULL) AS seen_item")
-        rows = rated if seen is None else stack(rated, seen.selectExpr("user_id", "item_id AS seen_item"))
-        popular = None if self._blocks.fits_broadcast else self._items_to_broadcast(rated)
-
-        def summed(part: DataFrame, size: int, spread_by: list[str]) -> DataFrame:
-            terms = self._terms(part, popular, task_count(spark, size * terms_per_rating), spread_by)
-            return summarize(terms, USER_ITEM, unseen="every(seen_item IS NULL)", **sums).where("unseen").drop("unseen")
-
-        users = split_heavy(rows, "user_id", max(self._block_cells, int(task_rows(spark) / terms_per_rating)))
-        light = summed(users.light.selectExpr("*", "1L AS times"), users.light_rows, ["user_id"])
-        if users.heavy is None:
-            return light
-        # A heavy user's repeats are counted and the rest spread over all tasks; partial sums meet afterwards.
-        heavy = stage(summarize(users.heavy, rows.columns, times="count(*)"))
-        return light.unionByName(summed(heavy.frame, heavy.rows, rows.columns))
-
-    def _terms(self, rows: DataFrame, popular: DataFrame | None, tasks: int, spread_by: list[str]) -> DataFrame:
+        rows = _rated(ratings)
+        if seen is not None:
+            rows = stack(rows, seen.selectExpr("user_id", "item_id AS seen_item"))
+        parts = (summarize(terms, USER_ITEM, unseen="every(seen_item IS NULL)", **sums) for terms in self._terms_by_user(rows))
+        return stack(*parts).where("unseen").drop("unseen")
+
+    def _terms_by_user(self, rows: DataFrame) -> list[DataFrame]:
+        """The terms of light users, each user within one task, and if there are any, those of heavy users.
+
+        A heavy user's repeats are counted and the rest spread over all tasks; partial sums meet afterwards.
+        """
+        spark = rows.sparkSession
+        per_rating = self._row_sizes.measures["typical"]
+        work = f"IF(seen_item IS NULL, {per_rating}, 1)"
+        popular = None if self._blocks.fits_broadcast else self._items_to_broadcast(rows.where("seen_item IS NULL"))
+        users = split_heavy(rows, "user_id", max(task_rows(spark), self._block_cells * per_rating), work)
+        parts = [self._terms(users.light.selectExpr("*", "1L AS times"), popular, users.light_rows, ["user_id"])]
+        if users.heavy is not None:
+            heavy = stage(summarize(users.heavy, rows.columns, times="count(*)"), terms=f"sum({work})")
+            spread_by = ["user_id", "source_item", "rating", "seen_item"]
+            parts.append(self._terms(heavy.frame, popular, heavy.measures["terms"], spread_by))
+        return parts
+
+    def _terms(self, rows: DataFrame, popular: DataFrame | None, term_count: int, spread_by: list[str]) -> DataFrame:
         """One row per term and per seen pair, partitioned by ``spread_by``.
 
         Without ``popular`` the whole matrix is broadcast. With it, only those items' rows are, and
-        every other rating fetches its item's packed row through a join before the shuffle.
+        every other rating fetches its item's blocks through a join before the shuffle.
         """
+        carried = rows.columns
         blocks = self._blocks.frame
-        sources = ["cells"]
+        sources = "block"
         if popular is not None:
             others = rows.where("seen_item IS NULL").join(popular, "source_item", "left_anti")
-            their_blocks = blocks.join(popular, "source_item", "left_anti").withColumnRenamed("cells", "fetched")
-            cells_per_block = self.cells.rows / self._blocks.rows
+            their_blocks = blocks.join(popular, "source_item", "left_anti").withColumnRenamed("block", "fetched")
             rows = stack(
-                tiled_join(others, their_blocks, "source_item", row_cost=cells_per_block),
+                tiled_join(others, their_blocks, "source_item", row_cost=self.cells.rows / self._blocks.rows),
                 rows.join(popular, "source_item", "left_semi"),
                 rows.where("seen_item IS NOT NULL"),
             )
             blocks = blocks.join(popular, "source_item", "left_semi")
-            sources.append("fetched")
-        veto = "IF(seen_item IS NULL, NULL, array(struct(seen_item AS item_id, 0L AS cnt, 1L AS total, 0L AS copies)))"
-        carried = ["user_id", "rating", "times", "seen_item"]
+            sources = "block, fetched"
         # Sorting keeps a user's sums in the processor's cache while they are being added to.
         return (
-            rows.repartition(tasks, *spread_by)
+            rows.repartition(task_count(rows.sparkSession, term_count), *spread_by)
             .sortWithinPartitions("user_id")
             .join(F.broadcast(blocks), "source_item", "left")
-            .selectExpr(*carried, f"inline(coalesce({', '.join(sources)}, {veto}))")
+            .selectExpr(*carried, f"inline(array(coalesce({sources}, IF(seen_item IS NULL, NULL, {_VETO}))))")
+            .selectExpr("*", "posexplode(items) AS (place, item_id)")
+            .selectExpr(*carried, "item_id", "copies", "counts[place] AS cnt", "totals[place] AS total")
             .selectExpr("*", f"{RAW_TERM} AS raw_term")
         )
 
@@ -163,13 +192,17 @@ class Scorer:
 
         Items are chosen in bands of similar demand, of which there are at most 256.
         """
-        degrees = self._row_sizes.frame.selectExpr("item_id AS source_item", "degree")
-        demand = summarize(rated, "source_item", band="int(4 * log2(count(*)))")
-        bands = stage(demand.join(degrees, "source_item")).frame
-        room = broadcast_bytes(rated.sparkSession) // _PACKED_CELL_BYTES
+        sizes = self._blocks.frame.selectExpr("source_item", f"{_BLOCK_BYTES} AS bytes")
+        demand = summarize(stack(rated, sizes), "source_item", ratings="count(rating)", bytes="sum(bytes)")
+        bands = stage(demand.where("ratings > 0 AND bytes > 0").selectExpr("*", "int(4 * log2(ratings)) AS band")).frame
+        room = broadcast_bytes(rated.sparkSession)
         chosen = []
-        for band, cells in sorted(summarize(bands, "band", cells="sum(degree)").collect(), reverse=True):
-            if cells <= room:
+        for band, size in sorted(summarize(bands, "band", bytes="sum(bytes)").collect(), reverse=True):
+            if size <= room:
                 chosen.append(band)
-                room -= cells
+                room -= size
         return F.broadcast(bands.where(F.col("band").isin(chosen)).select("source_item"))
+
+
+def _rated(ratings: DataFrame) -> DataFrame:
+    return ratings.selectExpr("user_id", "item_id AS source_item", "rating", "bigint(NULL) AS seen_item")

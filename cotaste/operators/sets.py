@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from cotaste.frames import stack, summarize
 from cotaste.scaling.budgets import task_count
 from cotaste.scaling.groups import split_heavy
-from cotaste.scaling.joins import lookup, tiled_join
+from cotaste.scaling.joins import lookup, sized, tiled_join
 from cotaste.scaling.pairs import light_group_limit, member_pairs
 from cotaste.scaling.ranking import top_per_group, with_position
 from cotaste.scaling.staging import Staged, stage
@@ -39,7 +39,8 @@ def pack_sets(rows: DataFrame, owner: str, member: str, min_size: int = 1) -> St
             "*", "pmod(xxhash64(member), blocks) AS block"
         )
         packed = stack(packed, summarize(placed, ["id", "size", "blocks", "block"], members="collect_list(member)"))
-    return stage(packed, keep=f"size >= {min_size}", members=f"sum(IF(size >= {min_size}, size(members), 0))")
+    wanted = packed.where(f"size >= {min_size}")
+    return stage(wanted, members="coalesce(sum(size(members)), 0)", divided="count_if(blocks > 1)")
 
 
 def similar_pairs(sets: Staged, min_jaccard: float, band_width: int, recall: float = 0.995) -> DataFrame:
@@ -55,7 +56,7 @@ def similar_pairs(sets: Staged, min_jaccard: float, band_width: int, recall: flo
     originals = stage(summarize(copies.frame, "contents", id="min(id)", copies="count(*)"))
     bands = math.ceil(math.log(1 - recall) / math.log(1 - min_jaccard**band_width)) if min_jaccard < 1 else 1
     distinct_sets = lookup(sets, originals.select("id"), "id", "left_semi")
-    tasks = task_count(sets.frame.sparkSession, (sets.measures["members"] or 0) * bands)
+    tasks = task_count(sets.frame.sparkSession, sets.measures["members"] * bands)
     buckets = stage(_band_buckets(distinct_sets.repartition(tasks, "id", "block"), bands, band_width))
     candidates = (
         member_pairs(buckets.frame, "bucket", "id", size="max(size)", blocks="max(blocks)")
@@ -130,9 +131,12 @@ def _overlaps(candidates: DataFrame, sets: Staged) -> DataFrame:
     )
     for side in "ab":
         blocks = sets.select(f"id AS id_{side}", f"block AS block_{side}", f"members AS members_{side}")
-        pieces = lookup(pieces, blocks, [f"id_{side}", f"block_{side}"])
-    shared = summarize(pieces, ["id_a", "id_b", "sizes"], common="sum(size(array_intersect(members_a, members_b)))")
-    return shared.selectExpr("id_a", "id_b", "common", "common / (sizes - common) AS jaccard")
+        # No key is hot: a set has few candidates unless its whole bucket has as many.
+        pieces = pieces.join(sized(blocks), [f"id_{side}", f"block_{side}"])
+    shared = pieces.selectExpr("id_a", "id_b", "sizes", "bigint(size(array_intersect(members_a, members_b))) AS common")
+    if sets.measures["divided"]:
+        shared = summarize(shared, ["id_a", "id_b", "sizes"], common="sum(common)")
+    return shared.selectExpr("id_a", "id_b", "inline(array(struct(common, common / (sizes - common) AS jaccard)))")
 
 
 def _multiply_out(matches: DataFrame, copies: Staged, originals: Staged) -> DataFrame:

@@ -106,7 +106,7 @@ def scores_of(rows: str, cells: str = "cells", totals_from: str | None = None) -
     return f"""{totals_of(totals_from or cells)},
 terms AS (
     SELECT r.user_id, r.item_id AS source_item, c.item_b AS item_id, r.rating, c.cnt, t.total,
-           (r.rating * c.cnt) / t.total AS raw_term, printf('%.2f', raw_term)::DECIMAL(18, 2) AS term
+           (r.rating * c.cnt) / t.total AS raw_term, printf('%.2f', raw_term)::DECIMAL(30, 2) AS term
     FROM {rows} r JOIN {cells} c ON c.item_a = r.item_id JOIN totals t ON t.item_id = c.item_b AND t.total <> 0),
 scores AS (SELECT user_id, item_id, sum(term)::DOUBLE AS score FROM terms GROUP BY ALL),
 unrounded_scores AS (SELECT user_id, item_id, sum(rating * cnt) / max(total) AS score FROM terms GROUP BY ALL)"""

@@ -6,18 +6,17 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.cotaste.broadcastBytes"
 TASK_ROWS = "spark.cotaste.taskRows"
-
-_MOST_TASKS_PER_CORE = 64
+TASKS_PER_CORE = "spark.cotaste.tasksPerCore"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured, uncompressed table that may be broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))
 
 
 def task_rows(spark: SparkSession) -> int:
     """How many rows one task should produce in a step that multiplies rows."""
-    return int(spark.conf.get(TASK_ROWS, "500000"))
+    return int(spark.conf.get(TASK_ROWS, "1000000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -29,8 +28,10 @@ def task_count(spark: SparkSession, rows: float) -> int:
     """The number of tasks, in whole waves, for a step that produces about ``rows`` rows.
 
     Adaptive execution sizes partitions by the bytes going in, which is far too coarse ahead of a
-    step that turns each row into hundreds.
+    step that turns each row into hundreds. Each task has a fixed cost and each large one a cost in
+    memory, so the number of waves and the size of their tasks grow alike.
     """
     cores = spark.sparkContext.defaultParallelism
-    waves = max(1, math.ceil(rows / task_rows(spark) / cores))
-    return min(cores * waves, max(cores * _MOST_TASKS_PER_CORE, shuffle_partitions(spark)))
+    waves = max(1, math.ceil(math.sqrt(2 * rows / task_rows(spark) / cores)))
+    most = max(cores * int(spark.conf.get(TASKS_PER_CORE, "64")), shuffle_partitions(spark))
+    return min(cores * waves, most)

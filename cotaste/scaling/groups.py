@@ -31,15 +31,15 @@ class Split:
         return light.unionByName(lookup(self.heavy, summarize(self.heavy, self.keys, **aggregates), self.keys))
 
 
-def split_heavy(rows: DataFrame, keys: Keys, limit: int) -> Split:
-    """Set apart the groups with more than ``limit`` rows. The keys are read in a pass of their own.
+def split_heavy(rows: DataFrame, keys: Keys, limit: float, weight: str = "1") -> Split:
+    """Set apart the groups with more than ``limit`` rows, each counting ``weight``. This takes a pass of its own.
 
     Light groups can then be handled whole, each within one task and after a single shuffle, and only
     the heavy ones pay for a plan that spreads them.
     """
     keys = key_list(keys)
     heavy = stage(
-        summarize(rows, keys, _size="count(*)"),
+        summarize(rows, keys, _size=f"sum({weight})"),
         keep=f"_size > {limit}",
         light_rows=f"coalesce(sum(IF(_size <= {limit}, _size, 0)), 0)",
         light_pairs=f"coalesce(sum(IF(_size <= {limit}, pow(_size, 2), 0)), 0)",

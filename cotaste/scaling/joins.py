@@ -11,6 +11,7 @@ from cotaste.scaling.staging import Staged, frame_of, stage, staged
 
 # A key is hot if it has more than 1 / MOST_HOT_KEYS of the rows, so there are fewer hot keys than this.
 MOST_HOT_KEYS = 10_000
+_SAMPLED_PER_HOT_KEY = 1_000
 
 
 def lookup(
@@ -72,7 +73,10 @@ class Lookup:
         rows = self._facts.rows if isinstance(self._facts, Staged) else cold.count()
         limit = max(task_rows(spark), math.ceil(rows / MOST_HOT_KEYS))
         if rows > limit:
-            hot = stage(summarize(cold, self._keys, _size="count(*)"), keep=f"_size > {limit}")
+            # The keys are only counted in a sample. A misjudged key takes the other route to the same result.
+            share = min(1.0, _SAMPLED_PER_HOT_KEY / limit)
+            sizes = summarize(cold.select(*self._keys).sample(share, seed=1), self._keys, _size="count(*)")
+            hot = stage(sizes, keep=f"_size > {limit * share}")
             if hot.rows:
                 self._hot_keys = F.broadcast(hot.frame.select(*self._keys))
                 cold = cold.join(self._hot_keys, self._keys, "left_anti")

@@ -8,10 +8,15 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.buffer.pageSize": "4m",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+)
+
 
 def job_session(name: str) -> SparkSession:
     """The session of a submitted job; master and resources come from ``spark-submit``."""
@@ -25,6 +30,7 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         .appName("cotaste")
         .config(map=DEFAULTS)
         .config("spark.driver.memory", memory)
+        .config("spark.driver.extraJavaOptions", _LOCAL_JVM_OPTIONS)
         .config("spark.sql.shuffle.partitions", cores)
         .getOrCreate()
     )

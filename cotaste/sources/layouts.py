@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from cotaste.functions.numbers import shortest_decimal
+from cotaste.functions.numbers import is_finite, shortest_decimal
 from cotaste.functions.text import field, parse_decimal, parse_integer, strip
 
 TAB = r"\t"
@@ -16,12 +16,17 @@ TAB = r"\t"
 
 @dataclass(frozen=True)
 class Field:
-    """A column cut from the stripped line ``text``. ``value`` is null where it is not ``expected``."""
+    """A column of a layout, as SQL.
+
+    ``cut`` takes its characters from the stripped line ``text``, ``value`` turns those into the column's
+    type, and ``invalid`` is true where the result is not what is ``expected``.
+    """
 
     name: str
+    cut: str
     value: str
+    invalid: str
     expected: str
-    invalid: str = "{name} IS NULL"
 
 
 @dataclass(frozen=True)
@@ -37,15 +42,13 @@ class Layout:
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """``lines`` (seq, line) with the typed columns and a ``reason`` that is null if well-formed."""
-        values = ", ".join(f"{each.value} AS {each.name}" for each in self.fields)
-        reasons = " ".join(
-            f"WHEN {each.invalid.format(name=each.name)} THEN '{each.name}: expected {each.expected}'"
-            for each in self.fields
-        )
-        # Going through a generator parses each line once; a filter would otherwise repeat the parsing.
+        reasons = " ".join(f"WHEN {each.invalid} THEN '{each.name}: expected {each.expected}'" for each in self.fields)
+        # Filters stop at the generator. Pushed any further, they would parse each line a second time.
         return (
             lines.selectExpr("seq", "line", f"{strip('line')} AS text")
-            .selectExpr("seq", "line", f"inline(array(struct({values})))")
+            .selectExpr("seq", "line", *(f"{each.cut} AS {each.name}" for each in self.fields))
+            .selectExpr("seq", "line", *(f"{each.value} AS {each.name}" for each in self.fields))
+            .selectExpr("seq", "line", f"inline(array(struct({', '.join(self.columns)})))")
             .selectExpr("*", f"CASE {reasons} END AS reason")
         )
 
@@ -54,21 +57,26 @@ class Layout:
         return self.parse(lines).where("reason IS NULL").select("seq", *self.columns)
 
 
-def _integer(name: str, text: str) -> Field:
-    return Field(name, parse_integer(text), "a 64-bit integer")
+def _integer(name: str, cut: str) -> Field:
+    return Field(name, cut, parse_integer(name), f"{name} IS NULL", "a 64-bit integer")
+
+
+def _decimal(name: str, cut: str) -> Field:
+    return Field(name, cut, parse_decimal(name), f"{is_finite(name)} IS NOT TRUE", "a finite decimal")
 
 
-def _decimal(name: str, text: str) -> Field:
-    return Field(name, parse_decimal(text), "a finite decimal")
+def _words(name: str, cut: str) -> Field:
+    return Field(name, cut, name, f"{name} = ''", "some text")
 
 
-def _entries(name: str, text: str) -> Field:
+def _entries(name: str, cut: str) -> Field:
     item, rating = parse_integer(field("entry", ":", 1)), parse_decimal(field("entry", ":", 2))
     return Field(
         name,
-        f"transform(split({text}, ','), entry -> struct({item} AS item_id, {rating} AS rating))",
+        cut,
+        f"transform(split({name}, ','), entry -> struct({item} AS item_id, {rating} AS rating))",
+        f"exists({name}, entry -> entry.item_id IS NULL OR {is_finite('entry.rating')} IS NOT TRUE)",
         "item:rating pairs between commas",
-        invalid="exists({name}, entry -> entry.item_id IS NULL OR entry.rating IS NULL)",
     )
 
 
@@ -79,7 +87,7 @@ RATINGS = Layout(
     "rating_lines", (_integer("user_id", _FIRST), _integer("item_id", _SECOND), _decimal("rating", _THIRD))
 )
 HISTORY = Layout("history_lines", (_integer("user_id", _FIRST), _integer("item_id", _SECOND)))
-TITLES = Layout("title_lines", (_integer("item_id", _FIRST), Field("title", f"nullif({_SECOND}, '')", "some text")))
+TITLES = Layout("title_lines", (_integer("item_id", _FIRST), _words("title", _SECOND)))
 PROFILES = Layout("profile_lines", (_integer("user_id", _KEY), _entries("entries", _VALUE)))
 MATRIX = Layout(
     "matrix_lines",

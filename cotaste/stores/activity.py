@@ -10,8 +10,9 @@ from cotaste.scaling.ranking import top_per_group
 from cotaste.scaling.staging import stage
 from cotaste.stores.base import Commit, Store, Table, newest, summed
 
+_PERIOD = 4 * DAY
 _RATING = [*USER_ITEM, "rating", "rated_at"]
-_EVENT_COLUMNS = {**schemas.HISTORY, "day": "bigint", "happened_at": "timestamp", "rating": "double"}
+_EVENT_COLUMNS = {**schemas.HISTORY, "period": "bigint", "happened_at": "timestamp", "rating": "double"}
 
 
 class TrendingStore(Store):
@@ -64,9 +65,9 @@ def rating_and_watch_events(ratings: DataFrame, watches: DataFrame) -> DataFrame
 class ConfirmedRatingStore(Store):
     """The ratings made within 24 hours after a viewing of the item, each with the latest such ``watched_at``.
 
-    Either side may arrive first. Events are filed by user, item and day, a watch also under the next day,
-    and a commit revisits only the files it adds to. Within one, a running maximum finds each rating's
-    viewing, so ratings and watches are never multiplied out.
+    Either side may arrive first. Events are grouped by user, item and a period of a few days, a watch also
+    under the next period if its 24 hours reach into it, and a commit revisits only the groups it adds to.
+    In a group, a running maximum finds each rating's viewing, so ratings and watches are never multiplied out.
     """
 
     EVENTS = Table("events", _EVENT_COLUMNS, lambda rows: summarize(rows, list(_EVENT_COLUMNS)))
@@ -78,15 +79,16 @@ class ConfirmedRatingStore(Store):
     tables = (EVENTS, CONFIRMED)
 
     def _absorb(self, commit: Commit, rows: DataFrame) -> None:
-        day = period_number("happened_at", DAY)
-        filed = rows.selectExpr("*", f"explode(sequence({day}, {day} + int(rating IS NULL))) AS day")
+        lasts_until = f"timestamp_micros(unix_micros(happened_at) + IF(rating IS NULL, {DAY}L, 0))"
+        first, last = period_number("happened_at", _PERIOD), period_number(lasts_until, _PERIOD)
+        filed = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS period")
         events = commit.write(self.EVENTS, filed.distinct())
         if commit.version > 1:
-            events = stack(events, self.read(self.EVENTS, within=stage(summarize(events, [*USER_ITEM, "day"]))))
+            events = stack(events, self.read(self.EVENTS, within=stage(summarize(events, [*USER_ITEM, "period"]))))
         # The default frame includes equal times, so a watch at the very moment of the rating counts.
         last_watch = (
             "max(IF(rating IS NULL, happened_at, NULL))"
-            " OVER (PARTITION BY user_id, item_id, day ORDER BY happened_at) AS watched_at"
+            " OVER (PARTITION BY user_id, item_id, period ORDER BY happened_at) AS watched_at"
         )
         matches = events.selectExpr(*USER_ITEM, "rating", "happened_at AS rated_at", last_watch).where(
             f"rating IS NOT NULL AND unix_micros(rated_at) - unix_micros(watched_at) <= {DAY}L"
