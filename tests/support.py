@@ -1,13 +1,70 @@
 """Helpers for comparing Spark's results with DuckDB's and with plain Python."""
 
 import math
+from collections.abc import Iterable
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from cotaste.plans.common_sql import RATED, WATCHED
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """A data folder and the session to query it with."""
+
+    spark: SparkSession
+    folder: str
+
+    def run(self, query, **options) -> DataFrame:
+        return query(self.spark, self.folder, **options)
+
+    def sql(self, text: str) -> pa.Table:
+        return run_sql(self.folder, text)
+
+    def ratings(self, condition: str = "true") -> pd.DataFrame:
+        """The usable ratings that meet ``condition``."""
+        return self.sql(f"WITH {RATED} SELECT * FROM rated WHERE {condition}").to_pandas()
+
+    def watches(self, condition: str = "true") -> pd.DataFrame:
+        """The watches with both ids that meet ``condition``."""
+        return self.sql(f"WITH {WATCHED} SELECT * FROM watched WHERE {condition}").to_pandas()
+
+
+def table(spark: SparkSession, values: list[tuple], schema: str) -> DataFrame:
+    """A small DataFrame, handed over through Arrow so that no Python worker has to start."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in values], fields))
+
+
+def sets_of(table: pd.DataFrame, owner: str, member: str) -> dict[int, set[int]]:
+    """Each owner's distinct members."""
+    return {key: set(members) for key, members in table.groupby(owner)[member]}
+
+
+def write_text(path: Path, lines: Iterable[str]) -> str:
+    """Write ``lines`` as a text file without a final line feed and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("\n".join(lines).encode())
+    return str(path)
+
+
+def read_text(folder: Path | str) -> list[str]:
+    """The lines of a written folder, with files in name order."""
+    return b"".join(part.read_bytes() for part in sorted(Path(folder).glob("part-*"))).decode().split("\n")[:-1]
+
+
+def file_times(folder: Path | str) -> dict[Path, int]:
+    """Every file under ``folder`` with its change time, to show that nothing was touched."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -21,17 +78,17 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as sorted tuples, with structs and lists as tuples and times as epoch seconds."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = ([_plain(value) for value in column.to_pylist()] for column in table.columns)
+    arrow = result.toArrow() if isinstance(result, DataFrame) else result
+    columns = ([_plain(value) for value in column.to_pylist()] for column in arrow.columns)
     return sorted(zip(*columns), key=lambda row: [_sort_key(value) for value in row])
 
 
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Same column names and types, and the same rows in any order, doubles to nine digits."""
-    table = actual.toArrow()
-    assert [(f.name, _kind(f.type)) for f in table.schema] == [(f.name, _kind(f.type)) for f in expected.schema]
-    assert table.num_rows == expected.num_rows, f"{table.num_rows} rows, not {expected.num_rows}"
-    for got, wanted in zip(rows(table), rows(expected)):
+    arrow = actual.toArrow()
+    assert [(f.name, _kind(f.type)) for f in arrow.schema] == [(f.name, _kind(f.type)) for f in expected.schema]
+    assert arrow.num_rows == expected.num_rows, f"{arrow.num_rows} rows, not {expected.num_rows}"
+    for got, wanted in zip(rows(arrow), rows(expected)):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
