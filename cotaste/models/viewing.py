@@ -1,11 +1,13 @@
 """Models learned from viewing alone: factors for recommending, and item embeddings."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cotaste.frames import summarize
 from cotaste.functions.numbers import vector_length
 from cotaste.models.factors import Factors, FactorTrainer
 from cotaste.operators.ratings import distinct_pairs
+from cotaste.scaling.groups import with_group_values
 from cotaste.scaling.staging import stage
 
 
@@ -18,11 +20,24 @@ def fit_viewing_factors(
 
 
 def item_embeddings(watches: DataFrame, size: int = 16) -> DataFrame:
-    """Per watched item, its ``viewers`` and a unit ``embedding`` that is close to those of items watched with it."""
+    """Per watched item, its ``viewers`` and a unit ``embedding`` that is close to those of items watched with it.
+
+    It lies halfway between two vectors. The item's learned factors tell popular items apart, but smooth
+    away weak links. A random projection of its row of the co-occurrence matrix keeps those. The
+    projection is summed by way of the users, so no pair of items is formed.
+    """
     viewings = stage(distinct_pairs(watches).selectExpr("*", "1D AS value"))
-    items = FactorTrainer(viewings).fit(size, regularization=1.0, passes=4, confidence=40.0).items
-    measured = items.selectExpr("*", f"{vector_length('factors')} AS length")
-    # An item that the model shrank to nothing has no direction of its own and gets a fixed one.
-    unit = f"transform(factors, value -> IF(length > 0, value / length, 1 / sqrt({size}))) AS embedding"
-    audiences = summarize(viewings.frame, "item_id", viewers="count(*)")
-    return audiences.join(measured, "item_id").selectExpr("item_id", "viewers", unit)
+    factors = FactorTrainer(viewings).fit(size, regularization=1.0, passes=4, confidence=40.0).items
+    axes = {f"axis_{axis}": f"sum(signum(xxhash64({axis}, item_id)))" for axis in range(size)}
+    projection = f"array({', '.join(f'sum({axis})' for axis in axes)})"
+    rows = summarize(with_group_values(viewings, "user_id", **axes), "item_id", viewers="count(*)", context=projection)
+    both = _unit(rows, "context").join(_unit(factors, "factors").hint("merge"), "item_id")
+    halfway = "zip_with(factors, context, (own, shared) -> own + shared) AS embedding"
+    return _unit(both.selectExpr("item_id", "viewers", halfway), "embedding")
+
+
+def _unit(rows: DataFrame, vector: str) -> DataFrame:
+    """Scale the column ``vector`` to length 1. A zero vector has no direction of its own and gets a fixed one."""
+    scaled = f"transform({vector}, value -> IF(length > 0, value / length, 1 / sqrt(size({vector}))))"
+    measured = rows.selectExpr("*", f"{vector_length(vector)} AS length")
+    return measured.withColumn(vector, F.expr(scaled)).drop("length")

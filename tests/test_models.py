@@ -9,6 +9,7 @@ from cotaste.models.factors import Factors
 from cotaste.models.rating_model import RatingModel, RatingModelTrainer
 from cotaste.models.reranker import fit_reranker
 from cotaste.models.segments import assign_segments
+from cotaste.models.viewing import item_embeddings
 from cotaste.operators.evaluation import split_by_time
 from cotaste.plans import learned, workspace
 from cotaste.plans.common_sql import RATED, TRAINING_CUTOFF, lists_of, matrix_of, scores_of
@@ -129,6 +130,13 @@ def test_embeddings_are_unit_vectors_that_bring_linked_items_together(dataset):
     assert min(len(near), len(far)) < ENOUGH or near.mean() - far.mean() > 0.2
 
 
+def test_embeddings_keep_the_links_that_one_huge_account_makes(spark):
+    niches = spark.range(1500).selectExpr("id DIV 5 AS user_id", "id % 300 AS item_id")
+    guest = spark.range(250).selectExpr("-1L AS user_id", "id AS item_id")
+    vectors = np.array([row[2] for row in rows(item_embeddings(niches.union(guest)))])
+    assert (vectors[:250] @ vectors[:250].T).mean() - (vectors[:250] @ vectors[250:].T).mean() > 0.2
+
+
 def test_segments_explain_taste_and_the_saved_model_assigns_alike(dataset, tmp_path):
     pairs = dataset.ratings()[PAIR].drop_duplicates()
     items = sets_of(pairs, "user_id", "item_id")
