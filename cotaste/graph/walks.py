@@ -59,7 +59,8 @@ def related_items(
         f"pmod(xxhash64(item_b), ceil(degree / {light_group_limit(cells)})) AS part",
     )
     # Keeping an item's edges together, in parts of bounded size, lets its products be summed before a shuffle.
-    edges = stage(shares.repartition("item_id", "part").sortWithinPartitions("item_id"), worst="coalesce(max(share), 0)")
+    clustered = shares.repartition("item_id", "part").sortWithinPartitions("item_id")
+    edges = stage(clustered, worst="coalesce(max(share), 0)")
     state = edges.select("item_id", "via AS related_id", "0D AS settled", "share AS residual")
     gains = chain((1 / (1 - onward * value) for value in _CANCELLED_EIGENVALUES), repeat(1.0))
     spent = None
@@ -78,7 +79,8 @@ def _push(state: DataFrame, links: Lookup, edge_count: int) -> Staged:
     """Settle the ``moved`` part of each residual and hand it to the items one step before."""
     movers = state.where("moved <> 0").withColumnRenamed("item_id", "via")
     lists = summarize(movers, "via", ends="collect_list(struct(related_id, moved))")
-    frontier = stage(lists.selectExpr("via", "ends.related_id AS ends", "ends.moved AS masses"), length="avg(size(ends))")
+    packed = lists.selectExpr("via", "ends.related_id AS ends", "ends.moved AS masses")
+    frontier = stage(packed, length="avg(size(ends))")
     reached = links.join(frontier)
     if not frontier.fits_broadcast:
         tasks = task_count(state.sparkSession, edge_count * frontier.measures["length"])

@@ -9,7 +9,7 @@ from cotaste.operators.profiles import user_profiles
 from cotaste.operators.scoring import Scorer
 from cotaste.scaling.staging import stage
 from cotaste.sources import layouts
-from cotaste.sources.textfiles import read_lines, write_listing
+from cotaste.sources.textfiles import write_listing
 from cotaste.stores.base import Commit, Store
 
 
@@ -33,9 +33,8 @@ def recommend_from_files(
     """
     outputs = [profiles_output, matrix_output, scores_output, recommendations_output]
     intake = stages.open_job(spark, outputs, quarantine, strict)
-    rated = intake.load(read_lines(spark, ratings), layouts.RATINGS)
-    watched = intake.load(read_lines(spark, history), layouts.HISTORY)
-    catalogue = intake.load(read_lines(spark, titles), layouts.TITLES, keep_seq=True)
+    inputs = {layouts.RATINGS: ratings, layouts.HISTORY: history, layouts.TITLES: titles}
+    rated, watched, catalogue = intake.load_files(spark, inputs)
 
     write_listing(user_profiles(rated), layouts.PROFILE_LISTING, profiles_output)
     scorer = Scorer.from_ratings(rated)
@@ -95,18 +94,13 @@ class ResumableRun:
         return self.store.commit(f"{name}-{self._digests[self.ratings]}", write).path("lines")
 
     def _last_stage(self) -> Commit:
-        scores = self.scores()
+        # Ratings serving as history are read as ratings: a line with a bad value would pass as a viewing.
+        seen = {layouts.HISTORY: self.history} if self.history else {layouts.RATINGS: self.ratings}
+        paths = {layouts.SCORES: self.scores(), **seen, layouts.TITLES: self.titles}
 
         def write(commit: Commit) -> None:
-            intake = commit.intake(self._strict)
-            if self.history:
-                watched = intake.load(read_lines(self.spark, self.history), layouts.HISTORY)
-            else:
-                # Read as ratings: a line with a bad rating would pass as history, but was never scored.
-                watched = layouts.RATINGS.well_formed(read_lines(self.spark, self.ratings))
-            catalogue = intake.load(read_lines(self.spark, self.titles), layouts.TITLES, keep_seq=True)
-            scored = intake.load(read_lines(self.spark, scores), layouts.SCORES)
-            rows = stages.write_recommendations(scored, watched, catalogue, commit.path("lines"))
+            inputs = commit.intake(self._strict).load_files(self.spark, paths)
+            rows = stages.write_recommendations(*inputs, commit.path("lines"))
             rows.write.parquet(commit.path("rows"))
 
         return self.store.commit("-".join(["recommendations", *self._digests.values()]), write)

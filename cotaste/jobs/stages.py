@@ -50,7 +50,7 @@ def cooccurrence_job(
 ) -> None:
     """Stage two: write the co-occurrence matrix of profile lines. Each line is a profile of its own."""
     intake = open_job(spark, [output], quarantine, strict)
-    baskets = intake.load(read_lines(spark, profiles), layouts.PROFILES, keep_seq=True)
+    baskets = intake.load(read_lines(spark, profiles), layouts.PROFILES)
     write_listing(profile_cooccurrence(baskets), layouts.MATRIX_LISTING, output)
 
 
@@ -59,8 +59,7 @@ def scoring_job(
 ) -> None:
     """Stage three: write the scores of ratings against a stored matrix, which need not come from them."""
     intake = open_job(spark, [output], quarantine, strict)
-    cells = intake.load(read_lines(spark, matrix), layouts.MATRIX)
-    rated = intake.load(read_lines(spark, ratings), layouts.RATINGS)
+    cells, rated = intake.load_files(spark, {layouts.MATRIX: matrix, layouts.RATINGS: ratings})
     write_listing(stage(Scorer.from_stored(cells).scores(rated)).frame, layouts.SCORE_LISTING, output)
 
 
@@ -79,9 +78,8 @@ def recommendations_job(
     The lines no longer name the item, so the rows (user_id, item_id, title, score) are returned as well.
     """
     intake = open_job(spark, [output], quarantine, strict)
-    watched = intake.load(read_lines(spark, history), layouts.HISTORY)
-    catalogue = intake.load(read_lines(spark, titles), layouts.TITLES, keep_seq=True)
-    return write_recommendations(intake.load(read_lines(spark, scores), layouts.SCORES), watched, catalogue, output)
+    inputs = intake.load_files(spark, {layouts.SCORES: scores, layouts.HISTORY: history, layouts.TITLES: titles})
+    return write_recommendations(*inputs, output)
 
 
 def write_recommendations(scores: DataFrame | Staged, history: DataFrame, titles: DataFrame, output: str) -> DataFrame:

@@ -73,5 +73,5 @@ def fit_biases(ratings: DataFrame, penalty: float = 5.0, error: float = 2e-4, de
         rating_count="sum(times)",
         bias=f"sum(excess - times * x) / (sum(times) + {penalty!r}D)",
     )
-    item_biases = items.frame.selectExpr("item_id", f"bigint(rint(diagonal - {penalty!r}D)) AS rating_count", "x AS bias")
-    return Biases(mean, user_biases, item_biases)
+    item_count = f"bigint(rint(diagonal - {penalty!r}D)) AS rating_count"
+    return Biases(mean, user_biases, items.frame.selectExpr("item_id", item_count, "x AS bias"))

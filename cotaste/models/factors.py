@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cotaste.frames import summarize
 from cotaste.scaling.budgets import task_rows
-from cotaste.scaling.joins import lookup
+from cotaste.scaling.joins import lookup, sized
 from cotaste.scaling.ranking import with_position
 from cotaste.scaling.staging import Staged, stage, staged
 from cotaste.sources.tables import write_table
@@ -95,10 +95,11 @@ class FactorTrainer:
 
     def _by_id(self, fitted: DataFrame, side: str, divisor: str) -> DataFrame:
         numbered = fitted.selectExpr("bigint(id) AS position", "CAST(features AS array<double>) AS factors")
-        parts = numbered.join(self._index[side].frame.hint("merge"), "position").withColumnRenamed("id", f"{side}_id")
+        parts = numbered.join(sized(self._index[side]), "position").withColumnRenamed("id", f"{side}_id")
         whole = parts.where("parts = 1").select(f"{side}_id", "factors")
         if not self._index[side].measures["divided"]:
             return whole
         values = parts.where("parts > 1").selectExpr(f"{side}_id", "parts", "posexplode(factors) AS (place, value)")
         sums = summarize(values, [f"{side}_id", "place"], value=f"sum(value / {divisor})")
-        return whole.union(summarize(sums, f"{side}_id", factors="sort_array(collect_list(struct(place, value))).value"))
+        in_order = "sort_array(collect_list(struct(place, value))).value"
+        return whole.union(summarize(sums, f"{side}_id", factors=in_order))

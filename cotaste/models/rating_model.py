@@ -1,19 +1,18 @@
 """Predicting ratings as mean + user bias + item bias + the product of user and item factors."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from itertools import product
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from cotaste.frames import USER_ITEM, summarize
 from cotaste.models.biases import fit_biases
 from cotaste.models.factors import Factors, FactorTrainer
 from cotaste.operators.ratings import HIGHEST_RATING, LOWEST_RATING
-from cotaste.scaling.joins import lookup
+from cotaste.scaling.joins import lookup, sized
+from cotaste.scaling.overlap import overlapped
 from cotaste.scaling.staging import stage
 
 # The factors are fitted to whatever the biases leave over, so these need not be precise.
@@ -43,7 +42,8 @@ class RatingModel:
             weights = table.selectExpr(f"{side}_id", f"bias AS {side}_bias", f"factors AS {side}_factors")
             rows = lookup(rows, weights, f"{side}_id", "left")
         affinity = " + ".join(f"user_factors[{k}] * item_factors[{k}]" for k in range(self.settings.factors))
-        estimate = f"{self.settings.mean!r}D + coalesce(user_bias, 0) + coalesce(item_bias, 0) + coalesce({affinity}, 0)"
+        baseline = f"{self.settings.mean!r}D + coalesce(user_bias, 0) + coalesce(item_bias, 0)"
+        estimate = f"{baseline} + coalesce({affinity}, 0)"
         return rows.selectExpr(
             *pairs.columns,
             "user_bias IS NULL OR item_bias IS NULL AS is_cold",
@@ -82,8 +82,9 @@ class RatingModelTrainer:
 
     def fit(self, factors: int = 8, regularization: float = 0.2) -> RatingModel:
         fitted = self._factors.fit(factors, regularization)
-        weights = Factors(fitted.users.join(self._users.frame, "user_id"), fitted.items.join(self._items.frame, "item_id"))
-        return RatingModel(Settings(factors, regularization, self._mean), weights)
+        users = fitted.users.join(sized(self._users), "user_id")
+        items = fitted.items.join(sized(self._items), "item_id")
+        return RatingModel(Settings(factors, regularization, self._mean), Factors(users, items))
 
 
 def tune(
@@ -91,7 +92,6 @@ def tune(
     validation: DataFrame,
     factors: Sequence[int] = (4, 16),
     regularizations: Sequence[float] = (0.05, 0.2),
-    parallelism: int = 4,
 ) -> tuple[RatingModel, DataFrame]:
     """Fit every combination of settings and return the best model with a report on all of them.
 
@@ -101,15 +101,14 @@ def tune(
     spark = train.sparkSession
     trainer = RatingModelTrainer(train)
 
-    @inheritable_thread_target(spark)
     def trial(settings: tuple[int, float]) -> tuple[RatingModel, int, float | None]:
         model = trainer.fit(*settings)
         warm = model.predict(validation).where("NOT is_cold")
         return model, *warm.selectExpr("count(*)", "sqrt(avg(pow(predicted - rating, 2)))").first()
 
-    with ThreadPoolExecutor(parallelism) as pool:
-        models, row_counts, errors = zip(*pool.map(trial, product(factors, regularizations)))
-    _, best = min(zip(errors, models), key=lambda x: (x[0] or 0, x[1].settings.factors, -x[1].settings.regularization))
+    simplest_first = product(sorted(factors), sorted(regularizations, reverse=True))
+    models, row_counts, errors = zip(*overlapped(spark, trial, simplest_first))
+    best = models[0] if None in errors else models[errors.index(min(errors))]
     report = {
         "factors": pa.array([model.settings.factors for model in models], pa.int32()),
         "regularization": [float(model.settings.regularization) for model in models],

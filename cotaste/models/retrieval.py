@@ -89,7 +89,8 @@ def _page_search(page: Broadcast) -> Callable[[Batches], Batches]:
                 all_scores = np.hstack([scores[rows], offered])
                 all_items = np.hstack([items[rows], np.broadcast_to(item_ids[first : first + step], offered.shape)])
                 best = np.argpartition(all_scores, len(chunk), axis=1)[:, len(chunk) :]
-                scores[rows], items[rows] = np.take_along_axis(all_scores, best, 1), np.take_along_axis(all_items, best, 1)
+                scores[rows] = np.take_along_axis(all_scores, best, axis=1)
+                items[rows] = np.take_along_axis(all_items, best, axis=1)
                 searching[rows] = scores[rows].min(axis=1) < lengths[rows] * np.linalg.norm(chunk[-1])
             columns = [batch["user_id"], batch["factors"], as_lists(items), as_lists(scores), pa.array(~searching)]
             yield pa.record_batch(columns, names=["user_id", "factors", "items", "scores", "finished"])

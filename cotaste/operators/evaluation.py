@@ -10,8 +10,7 @@ from cotaste.functions.numbers import hundredths
 from cotaste.functions.times import instant
 from cotaste.operators.matrix import cooccurrence, with_totals
 from cotaste.operators.ratings import current_ratings, distinct_pairs
-from cotaste.operators.recommendations import top_items
-from cotaste.operators.scoring import RAW_TERM, Scorer
+from cotaste.operators.scoring import RAW_TERM
 from cotaste.scaling.groups import with_group_values
 from cotaste.scaling.joins import fan_out, lookup, tiled_join
 from cotaste.scaling.staging import stage
@@ -36,32 +35,36 @@ def actual_ratings(test: DataFrame) -> DataFrame:
     return summarize(test, USER_ITEM, actual="avg(rating)")
 
 
-def ranking_metrics(train: DataFrame, test: DataFrame, depths: Sequence[int] = (1, 5, 10)) -> DataFrame:
-    """Precision, recall and hit rate of lists built from ``train``, at each list length ``k`` in ``depths``.
+class Backtest:
+    """Measures lists built from ``train`` against what users rated in ``test``.
 
-    A user's targets are their test items that they had not rated before. The means are over the users
-    with both training rows and targets, and only those users are scored.
+    A user's targets are their test items that they had not rated before. Only the ``users`` with both
+    training rows and targets are measured, so only their ``ratings`` need to be scored.
     """
-    marked = stack(train.selectExpr(*USER_ITEM, "true AS known"), test.selectExpr(*USER_ITEM, "false AS known"))
-    pairs = stage(summarize(marked, USER_ITEM, known="max(known)")).frame
-    users = stage(
-        summarize(pairs, "user_id", trained="max(known)", targets="count_if(NOT known)"), keep="trained AND targets > 0"
-    )
-    their_ratings = lookup(train, users, "user_id", "left_semi")
-    lists = top_items(Scorer.from_ratings(train).scores(their_ratings, seen=their_ratings), max(depths))
-    found = lists.join(pairs.where("NOT known"), USER_ITEM, "left_semi")
-    per_user = summarize(
-        stack(users.frame, found),
-        "user_id",
-        targets="max(targets)",
-        **{f"hits_{k}": f"count_if(rank <= {k})" for k in depths},
-    )
-    rows = ", ".join(
-        f"struct({k} AS k, count(*) AS user_count, avg(hits_{k} / {k}) AS precision,"
-        f" avg(hits_{k} / targets) AS recall, avg(least(hits_{k}, 1)) AS hit_rate)"
-        for k in depths
-    )
-    return summarize(per_user, [], by_depth=f"array({rows})").selectExpr("inline(by_depth)")
+
+    def __init__(self, train: DataFrame, test: DataFrame):
+        marked = stack(train.selectExpr(*USER_ITEM, "true AS known"), test.selectExpr(*USER_ITEM, "false AS known"))
+        pairs = stage(summarize(marked, USER_ITEM, known="max(known)")).frame
+        per_user = summarize(pairs, "user_id", trained="max(known)", targets="count_if(NOT known)")
+        measured = stage(per_user, keep="trained AND targets > 0")
+        self.users = measured.frame
+        self.ratings = lookup(train, measured, "user_id", "left_semi", rescan=True)
+        self._targets = pairs.where("NOT known")
+
+    def metrics(self, lists: DataFrame, depths: Sequence[int] = (1, 5, 10)) -> DataFrame:
+        """The users' mean precision, recall and hit rate at each list length ``k`` in ``depths``."""
+        per_user = summarize(
+            stack(self.users, lists.join(self._targets, USER_ITEM, "left_semi")),
+            "user_id",
+            targets="max(targets)",
+            **{f"hits_{k}": f"count_if(rank <= {k})" for k in depths},
+        )
+        rows = ", ".join(
+            f"struct({k} AS k, count(*) AS user_count, avg(hits_{k} / {k}) AS precision,"
+            f" avg(hits_{k} / targets) AS recall, avg(least(hits_{k}, 1)) AS hit_rate)"
+            for k in depths
+        )
+        return summarize(per_user, [], by_depth=f"array({rows})").selectExpr("inline(by_depth)")
 
 
 def predict_from_neighbors(train: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -75,7 +78,8 @@ def predict_from_neighbors(train: DataFrame, wanted: DataFrame) -> DataFrame:
     items = stage(
         summarize(rated, "item_id", times="sum(times)", points="sum(points)"), mean="sum(points) / sum(times)"
     )
-    cells = cooccurrence(train).where("item_a <> item_b").selectExpr("item_a AS source_item", "item_b AS item_id", "cnt")
+    neighbors = cooccurrence(train).where("item_a <> item_b")
+    cells = neighbors.selectExpr("item_a AS source_item", "item_b AS item_id", "cnt")
     evidence = tiled_join(wanted.select(*USER_ITEM), rated.withColumnRenamed("item_id", "source_item"), "user_id")
     weighted = summarize(
         lookup(evidence, cells, ["source_item", "item_id"]), USER_ITEM, estimate="sum(points * cnt) / sum(times * cnt)"

@@ -31,7 +31,9 @@ def rating_entries(ratings: DataFrame) -> DataFrame:
 
 def user_profiles(ratings: DataFrame) -> DataFrame:
     """Per user, one of ``entries`` for each rating, by item and then rating, and their ``entry_count``."""
-    runs = summarize(ratings, [*USER_ITEM, "rating"], times="count(*)")
+    # A grouping key loses the sign of a zero, which a profile line has to keep.
+    keyed = ratings.selectExpr("*", "rating AS level", "IF(rating = 0, string(rating), NULL) AS zero")
+    runs = summarize(keyed, [*USER_ITEM, "level", "zero"], rating="max(rating)", times="count(*)")
     return nest_runs(runs, "user_id", "struct(item_id, rating)", "entries", entry_count="sum(times)")
 
 

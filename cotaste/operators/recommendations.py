@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from cotaste import schemas
 from cotaste.frames import ITEM_PAIR, USER_ITEM, stack, summarize
-from cotaste.functions.numbers import billionths, hundredths
+from cotaste.functions.numbers import billionths
 from cotaste.operators.ratings import audience_sizes, distinct_pairs, identified, usable_ratings
-from cotaste.operators.scoring import RAW_TERM, Scorer
+from cotaste.operators.scoring import Scorer
 from cotaste.operators.titles import attach_titles
-from cotaste.scaling.joins import lookup, tiled_join
+from cotaste.scaling.joins import lookup
 from cotaste.scaling.ranking import top_per_group, with_position
 from cotaste.scaling.staging import Staged, stage
 
@@ -61,7 +61,7 @@ def fill_with_popular(
     ``count`` of its start or of a place that is blocked for them, so only those places are tried.
     """
     lists = stage(lists).frame
-    lengths = summarize(stack(users.select("user_id"), lists.select("user_id", "rank")), "user_id", listed="count(rank)")
+    lengths = summarize(stack(users.select("user_id"), lists), "user_id", listed="count(rank)")
     short = stage(lengths, keep=f"listed < {count}")
     popularity = stage(audience_sizes(ratings, "raters")).frame
     chart = stage(with_position(popularity, F.desc("raters"), "item_id").select("item_id", "position"))

@@ -102,7 +102,7 @@ class Scorer:
         return self._sum_terms(ratings, seen, score="sum(rating * cnt * (times * copies)) / max(total)")
 
     def contributions(self, ratings: DataFrame, lists: DataFrame) -> DataFrame:
-        """For each (user_id, item_id) of short ``lists``, the ``hundredths`` that each ``source_item`` adds to its score."""
+        """The ``hundredths`` that each ``source_item`` adds to the scores of the items in users' short ``lists``."""
         wanted = summarize(lists, "user_id", wanted="collect_list(item_id)")
         rows = stage(lookup(_rated(ratings), wanted, "user_id", rescan=True)).frame
         return stack(
@@ -137,7 +137,8 @@ class Scorer:
         rows = _rated(ratings)
         if seen is not None:
             rows = stack(rows, seen.selectExpr("user_id", "item_id AS seen_item"))
-        parts = (summarize(terms, USER_ITEM, unseen="every(seen_item IS NULL)", **sums) for terms in self._terms_by_user(rows))
+        aggregates = {**sums, "unseen": "every(seen_item IS NULL)"}
+        parts = (summarize(terms, USER_ITEM, **aggregates) for terms in self._terms_by_user(rows))
         return stack(*parts).where("unseen").drop("unseen")
 
     def _terms_by_user(self, rows: DataFrame) -> list[DataFrame]:

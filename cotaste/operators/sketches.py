@@ -1,5 +1,7 @@
 """Summaries whose size does not grow with the data."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from cotaste.frames import ITEM_PAIR, stack, summarize
@@ -27,7 +29,9 @@ def item_reach(sketches: DataFrame) -> DataFrame:
         sketches.where("month IS NOT NULL").selectExpr("item_id", "month AS period", "sketch"),
         sketches.selectExpr("item_id", "'all' AS period", "sketch"),
     )
-    return summarize(periods, ["item_id", "period"], viewers="hll_sketch_estimate(hll_union_agg(sketch))")
+    merged = summarize(periods, ["item_id", "period"], sketch="hll_union_agg(sketch)")
+    # A sketch that was never merged estimates from the order of its updates; the self-union discards that.
+    return merged.selectExpr("item_id", "period", "hll_sketch_estimate(hll_union(sketch, sketch)) AS viewers")
 
 
 def score_quantiles(scores: DataFrame, accuracy: int = 2000) -> DataFrame:
@@ -54,6 +58,7 @@ def heavy_pairs(ratings: DataFrame, share: float = 0.0005) -> DataFrame:
     )
     # The margin keeps a cell that lies exactly on the threshold from being lost to floating point.
     threshold = f"{rows.measures['mass'] * share * (1 - 1e-12)!r}D"
-    contenders = lookup(ratings, rows.frame.where(f"mass > 0 AND mass >= {threshold}"), "item_id", "left_semi")
+    heavy_rows = rows.where(f"mass > 0 AND mass >= {threshold}", rows=math.ceil(2 / share))
+    contenders = lookup(ratings, heavy_rows, "item_id", "left_semi", rescan=True)
     cells = pair_counts(contenders).where(f"item_a < item_b AND cnt >= {threshold}")
     return cells.selectExpr(*ITEM_PAIR, "cnt AS estimate")

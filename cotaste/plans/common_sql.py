@@ -112,6 +112,15 @@ scores AS (SELECT user_id, item_id, sum(term)::DOUBLE AS score FROM terms GROUP
 unrounded_scores AS (SELECT user_id, item_id, sum(rating * cnt) / max(total) AS score FROM terms GROUP BY ALL)"""
 
 
+def decayed_of(rows: str) -> str:
+    """The dated ratings ``rows``, halved for every 90 days before their user's latest, as the table ``decayed``."""
+    return f"""decayed AS (
+    SELECT user_id, item_id,
+           rating * pow(0.5, (epoch_us(max(rated_at) OVER (PARTITION BY user_id)) - epoch_us(rated_at)) / 864e8 / 90)
+           AS rating
+    FROM {rows} WHERE rated_at IS NOT NULL)"""
+
+
 def lists_of(scores: str, seen: str, length: int = 10) -> str:
     """Each user's ``length`` best ``scores`` outside ``seen`` as the table ``lists``."""
     return f"""lists AS (

@@ -14,6 +14,7 @@ from cotaste.operators.evaluation import split_by_time
 from cotaste.operators.ratings import usable_ratings
 from cotaste.operators.recommendations import top_lists
 from cotaste.plans.workspace import Workspace
+from cotaste.scaling.overlap import overlapped
 from cotaste.sources import layouts
 from cotaste.sources.textfiles import read_lines
 from cotaste.stores.inputs import HistoryStore, ProfileStore, RatingStore, TitleStore
@@ -83,13 +84,18 @@ def expire_cooccurrence(
 
 
 def refresh_recommendations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, label: str = _DELIVERY, since: datetime = LAST_REFRESH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    label: str = _DELIVERY,
+    since: datetime = LAST_REFRESH,
 ) -> DataFrame:
     """Refresh the served top-ten lists with the ratings received since they were built; returns the changed slots."""
     space = Workspace(spark, data_dir, out_dir)
     ratings = usable_ratings(space.table("ratings", schemas.DELIVERED_RATINGS))
     earlier, _ = split_by_time(ratings, since, "received_at")
     store = ServingStore(spark, space.output("served_lists"))
-    if not store.find(_START):
-        store.add(_START, top_lists(earlier, seen=earlier))
-    return store.changes(store.find(label) or store.add(label, top_lists(ratings, seen=ratings)))
+    pending = {name: rows for name, rows in ((_START, earlier), (label, ratings)) if not store.find(name)}
+    for name, lists in zip(pending, overlapped(spark, lambda rows: top_lists(rows, seen=rows), pending.values())):
+        store.add(name, lists)
+    return store.changes(store.find(label))

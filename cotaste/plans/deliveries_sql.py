@@ -26,7 +26,8 @@ FROM current_ratings c FULL JOIN delivered d USING (user_id, item_id)"""
 MERGE_WATCH_HISTORY = f"""
 WITH {WATCHED}, {HISTORY_FILE}
 SELECT user_id, item_id, bool_and(delivered) AS is_new
-FROM (SELECT user_id, item_id, false AS delivered FROM watched UNION ALL SELECT user_id, item_id, true FROM history_file)
+FROM (SELECT user_id, item_id, false AS delivered FROM watched
+      UNION ALL SELECT user_id, item_id, true FROM history_file)
 GROUP BY ALL"""
 
 MERGE_TITLES = f"""

@@ -15,7 +15,7 @@ from cotaste.sources.textfiles import Intake, read_lines, read_numbered_lines, w
 def recommend_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run all four stages on the raw rating, history and title files, for every user and unwatched item."""
     space = Workspace(spark, data_dir, out_dir)
-    inputs = map(space.text_folder, (layouts.RATINGS, layouts.HISTORY, layouts.TITLES))
+    inputs = space.text_folders(layouts.RATINGS, layouts.HISTORY, layouts.TITLES)
     outputs = map(space.output, ("profiles", "matrix", "scores", "recommendations"))
     return full_run.recommend_from_files(spark, *inputs, *outputs)
 
@@ -39,7 +39,7 @@ def job_cooccurrence(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def job_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score rating lines against a stored matrix into a folder of score lines, and return what it holds."""
     space = Workspace(spark, data_dir, out_dir)
-    inputs = map(space.text_folder, (layouts.MATRIX, layouts.RATINGS))
+    inputs = space.text_folders(layouts.MATRIX, layouts.RATINGS)
     stages.scoring_job(spark, *inputs, space.output("scores"))
     return layouts.SCORES.well_formed(read_lines(spark, space.output("scores"))).drop("seq")
 
@@ -47,7 +47,7 @@ def job_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def job_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Drop the watched from stored scores and write them with titles; returns each row with its line."""
     space = Workspace(spark, data_dir, out_dir)
-    inputs = map(space.text_folder, (layouts.HISTORY, layouts.TITLES, layouts.SCORES))
+    inputs = space.text_folders(layouts.HISTORY, layouts.TITLES, layouts.SCORES)
     rows = stages.recommendations_job(spark, *inputs, space.output("recommendations"))
     return rows.selectExpr("*", f"{layouts.RECOMMENDATION_LISTING.line} AS line")
 
@@ -105,7 +105,7 @@ def scan_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """The title file as typed rows, with the line's place as ``seq``, since the last line for an item wins."""
     space = Workspace(spark, data_dir, out_dir)
     lines = read_numbered_lines(spark, space.text_folder(layouts.TITLES))
-    return Intake(space.output("quarantine")).load(lines, layouts.TITLES, keep_seq=True)
+    return Intake(space.output("quarantine")).load(lines, layouts.TITLES)
 
 
 def sink_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

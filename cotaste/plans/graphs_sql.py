@@ -5,7 +5,8 @@ from cotaste.plans.common_sql import RATED, RATER_OVERLAPS
 ITEM_COMPONENTS = f"""
 WITH RECURSIVE {RATED}, {RATER_OVERLAPS},
 reached(origin, item_id) AS (
-    SELECT item_id, item_id FROM audiences WHERE item_id NOT IN (SELECT item_a FROM rater_overlaps WHERE item_b < item_a)
+    SELECT item_id, item_id FROM audiences
+    WHERE item_id NOT IN (SELECT item_a FROM rater_overlaps WHERE item_b < item_a)
     UNION
     SELECT origin, item_b FROM reached JOIN rater_overlaps ON item_a = item_id WHERE item_b > origin)
 SELECT *, count(*) OVER (PARTITION BY component_id) AS component_size

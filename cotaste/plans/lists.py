@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cotaste.frames import ITEM_PAIR, stack
 from cotaste.operators import recommendations
+from cotaste.operators.accounts import suspicious_accounts
 from cotaste.operators.matrix import cooccurrence, mirrored, pair_counts, row_totals
 from cotaste.operators.ratings import decayed_ratings, distinct_pairs
 from cotaste.operators.recommendations import top_items, top_lists
@@ -11,6 +12,7 @@ from cotaste.operators.scoring import Scorer
 from cotaste.operators.similarity import best_neighbors, item_overlaps
 from cotaste.operators.titles import attach_titles
 from cotaste.plans.workspace import Workspace
+from cotaste.scaling.joins import lookup
 from cotaste.scaling.staging import stage
 from cotaste.sources import layouts
 
@@ -65,7 +67,7 @@ def recommend_from_watches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_time_decayed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten unrated items per user by present taste: a rating's weight halves every 90 days. The matrix is not decayed."""
+    """Ten unrated items per user by present taste: in scoring, a rating's weight halves every 90 days."""
     dated = Workspace(spark, data_dir).timed_ratings.where("rated_at IS NOT NULL")
     return top_items(Scorer.from_ratings(dated).unrounded_scores(decayed_ratings(dated), seen=dated))
 
@@ -78,6 +80,14 @@ def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.fill_with_popular(personal, users, space.ratings, space.watches)
 
 
+def recommend_without_attacks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ten unwatched items for every rater, from a matrix without the suspicious accounts, which are stored."""
+    space = Workspace(spark, data_dir, out_dir)
+    flagged = space.publish("suspicious_accounts", suspicious_accounts(space.timed_ratings, space.watches))
+    trusted = lookup(space.ratings, flagged.select("user_id"), "user_id", "left_anti", rescan=True)
+    return top_items(Scorer.from_ratings(trusted).scores(space.ratings, seen=space.watches))
+
+
 def item_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each item, the hundred best-scoring users who have not watched it."""
     space = Workspace(spark, data_dir)

@@ -8,6 +8,7 @@ from cotaste.plans.common_sql import (
     RATER_OVERLAPS,
     RATING_FILE,
     WATCHED,
+    decayed_of,
     lists_of,
     matrix_of,
     scores_of,
@@ -51,12 +52,7 @@ WITH {WATCHED}, viewings AS (SELECT DISTINCT user_id, item_id, 1::DOUBLE AS rati
 SELECT * FROM lists"""
 
 RECOMMEND_TIME_DECAYED = f"""
-WITH {RATED},
-decayed AS (
-    SELECT user_id, item_id,
-           rating * pow(0.5, (epoch_us(max(rated_at) OVER (PARTITION BY user_id)) - epoch_us(rated_at)) / 864e8 / 90)
-           AS rating
-    FROM rated WHERE rated_at IS NOT NULL),
+WITH {RATED}, {decayed_of("rated")},
 {matrix_of("decayed")}, {scores_of("decayed")}, {lists_of("unrounded_scores", "decayed")}
 SELECT * FROM lists"""
 

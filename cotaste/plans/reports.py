@@ -8,8 +8,9 @@ from cotaste import schemas
 from cotaste.frames import stack
 from cotaste.operators import evaluation, quality, sketches
 from cotaste.operators.matrix import cooccurrence
-from cotaste.operators.ratings import USABLE, rating_statistics
-from cotaste.operators.recommendations import top_lists
+from cotaste.operators.ratings import USABLE, decayed_ratings, rating_statistics
+from cotaste.operators.recommendations import fill_with_popular, top_items, top_lists
+from cotaste.operators.scoring import Scorer
 from cotaste.operators.titles import attach_titles
 from cotaste.plans.workspace import TRAINING_CUTOFF, Workspace
 from cotaste.scaling.staging import stage
@@ -73,7 +74,24 @@ def holdout_split(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def ranking_metrics(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """How well lists built from the ratings before the cutoff foresee what users rated later."""
-    return evaluation.ranking_metrics(*evaluation.split_by_time(Workspace(spark, data_dir).timed_ratings, cutoff))
+    train, test = evaluation.split_by_time(Workspace(spark, data_dir).timed_ratings, cutoff)
+    backtest = evaluation.Backtest(train, test)
+    return backtest.metrics(top_items(Scorer.from_ratings(train).scores(backtest.ratings, seen=backtest.ratings)))
+
+
+def compare_scoring_rules(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
+    """The same backtest for rounded, unrounded and time-decayed scores and for plain popularity, to choose by."""
+    train, test = evaluation.split_by_time(Workspace(spark, data_dir).timed_ratings, cutoff)
+    backtest, scorer = evaluation.Backtest(train, test), Scorer.from_ratings(train)
+    known = stage(backtest.ratings).frame
+    rounded = top_items(scorer.scores(known, seen=known))
+    lists = {
+        "rounded": rounded,
+        "unrounded": top_items(scorer.unrounded_scores(known, seen=known)),
+        "time_decayed": top_items(scorer.unrounded_scores(decayed_ratings(known), seen=known)),
+        "popularity": fill_with_popular(rounded.where("false"), backtest.users, train, seen=known),
+    }
+    return stack(*(backtest.metrics(rows).selectExpr(f"'{rule}' AS rule", "*") for rule, rows in lists.items()))
 
 
 def predict_ratings_neighbors(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:

@@ -12,6 +12,7 @@ from cotaste.plans.common_sql import (
     TITLE_FILE,
     TRAINING_CUTOFF,
     WATCHED,
+    decayed_of,
     lists_of,
     matrix_of,
     scores_of,
@@ -103,8 +104,11 @@ SELECT *, if(count(*) OVER (PARTITION BY user_id) > 1
              'test', 'train') AS split
 FROM current_ratings"""
 
-RANKING_METRICS = f"""
-WITH {_BACKTEST}, {scores_of("train")}, {lists_of("scores", "train")},
+
+def _metrics(tables: str, scores: str) -> str:
+    """The backtest of the table ``scores``, which ``tables`` defines."""
+    return f"""
+WITH {_BACKTEST}, {tables}, {lists_of(scores, "train")},
 targets AS (
     SELECT DISTINCT user_id, item_id FROM test ANTI JOIN train USING (user_id, item_id)
     WHERE user_id IN (SELECT user_id FROM train)),
@@ -116,6 +120,20 @@ SELECT k, count(user_id) AS user_count, avg(hits / k) AS "precision", avg(hits /
        avg(sign(hits)) AS hit_rate
 FROM depths LEFT JOIN per_user USING (k) GROUP BY k"""
 
+
+_POPULARITY = """popularity AS (
+    FROM (SELECT DISTINCT user_id FROM train SEMI JOIN test USING (user_id)),
+         (SELECT item_id, count(DISTINCT user_id) AS score FROM train GROUP BY ALL))"""
+
+RANKING_METRICS = _metrics(scores_of("train"), "scores")
+
+COMPARE_SCORING_RULES = f"""
+SELECT 'rounded' AS rule, * FROM ({RANKING_METRICS})
+UNION ALL SELECT 'unrounded', * FROM ({_metrics(scores_of("train"), "unrounded_scores")})
+UNION ALL SELECT 'time_decayed', *
+          FROM ({_metrics(decayed_of("train") + ", " + scores_of("decayed"), "unrounded_scores")})
+UNION ALL SELECT 'popularity', * FROM ({_metrics(_POPULARITY, "popularity")})"""
+
 PREDICT_RATINGS_NEIGHBORS = f"""
 WITH {_BACKTEST},
 wanted AS (SELECT user_id, item_id, avg(rating) AS actual FROM test GROUP BY ALL),

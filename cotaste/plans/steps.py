@@ -82,7 +82,8 @@ def weighted_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rounded_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Just the two-decimal value with which each of the ``score_terms`` enters its score."""
-    return score_terms(spark, data_dir).selectExpr("user_id", "source_item", "item_id", "term_hundredths / 100D AS term")
+    terms = score_terms(spark, data_dir)
+    return terms.selectExpr("user_id", "source_item", "item_id", "term_hundredths / 100D AS term")
 
 
 def user_item_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ ROUNDED_TERMS = f"WITH {_STORED_TERMS} SELECT user_id, source_item, item_id, ter
 USER_ITEM_SCORES = f"WITH {OWN_SCORES} SELECT * FROM scores"
 
 UNWATCHED_SCORES = f"""
-WITH {SCORE_FILE}, {WATCHED} SELECT user_id, item_id, score FROM score_file ANTI JOIN watched USING (user_id, item_id)"""
+WITH {SCORE_FILE}, {WATCHED}
+SELECT user_id, item_id, score FROM score_file ANTI JOIN watched USING (user_id, item_id)"""
 
 TITLED_SCORES = f"""
 WITH {SCORE_FILE}, {CATALOGUE}

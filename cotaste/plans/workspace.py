@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cotaste import schemas
 from cotaste.operators.ratings import identified, usable_ratings
+from cotaste.scaling.overlap import overlapped
 from cotaste.scaling.staging import scratch_path
 from cotaste.sources.layouts import Layout
 from cotaste.sources.tables import read_table, write_table
@@ -62,11 +63,15 @@ class Workspace:
 
     def text_folder(self, layout: Layout) -> str:
         """That table written out as the text folder that a file job reads."""
-        return export_lines(self.lines(layout), scratch_path(self._spark, layout.feed))
+        return export_lines(self.lines(layout), scratch_path(self._spark, layout.feed), ordered=layout.needs_seq)
 
-    def load_text(self, layout: Layout, keep_seq: bool = False) -> DataFrame:
+    def text_folders(self, *layouts: Layout) -> list[str]:
+        return overlapped(self._spark, self.text_folder, layouts)
+
+    def load_text(self, layout: Layout) -> DataFrame:
         """The typed rows of ``text_folder``; malformed lines go to the output ``quarantine``."""
-        return Intake(self.output("quarantine")).load(read_lines(self._spark, self.text_folder(layout)), layout, keep_seq)
+        lines = read_lines(self._spark, self.text_folder(layout))
+        return Intake(self.output("quarantine")).load(lines, layout).select(*layout.columns)
 
     def output(self, name: str) -> str:
         """The path of the output called ``name``."""

@@ -4,9 +4,9 @@ from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from cotaste.frames import Keys, key_list, summarize
+from cotaste.scaling.budgets import broadcast_bytes
 from cotaste.scaling.staging import stage
 
 
@@ -38,5 +38,6 @@ def number_runs(rows: DataFrame, run: list[str], serial: str) -> DataFrame:
     runs = lengths.toArrow().sort_by([(column, "ascending") for column in run])
     starts = accumulate(runs["length"].to_pylist(), initial=1)
     shifts = pa.array([start - first for start, first in zip(starts, runs["first"].to_pylist())], pa.int64())
+    strategy = "broadcast" if runs.nbytes <= broadcast_bytes(rows.sparkSession) else "merge"
     by_run = rows.sparkSession.createDataFrame(runs.select(run).append_column("_shift", shifts))
-    return rows.join(F.broadcast(by_run), run).selectExpr(*rows.columns, f"{serial} + _shift AS position")
+    return rows.join(by_run.hint(strategy), run).selectExpr(*rows.columns, f"{serial} + _shift AS position")

@@ -20,6 +20,7 @@ from cotaste.sources.tables import write_table
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _run_folders: dict[tuple[str, str | None], str] = {}
 
 
@@ -69,8 +70,8 @@ class Staged:
         return replace(self, frame=self.frame.selectExpr(*columns))
 
     def where(self, condition: str, rows: int | None = None) -> "Staged":
-        """A view of some rows. The sizes remain upper bounds, and are tightened if the number of ``rows`` is known."""
-        rows = self.rows if rows is None else rows
+        """A view of some rows. The sizes remain upper bounds, and a known bound on the ``rows`` tightens them."""
+        rows = self.rows if rows is None else min(rows, self.rows)
         return replace(self, frame=self.frame.where(condition), rows=rows, bytes=min(self.bytes, rows * self.widest))
 
     def discard(self) -> None:
@@ -90,7 +91,7 @@ def stage(frame: DataFrame, keep: str = "true", **measures: str) -> Staged:
     observation = Observation()
     observed = frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in wanted.items()))
     path = scratch_path(spark, "staged")
-    stored = write_table(observed.where(keep), path)
+    stored = write_table(observed.where(keep), path, _NO_SUCCESS_MARKER)
     taken = observation.get
     return Staged(stored, taken.pop("_rows"), taken.pop("_bytes") or 0, taken.pop("_widest") or 0, taken, path)
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegralType, NumericType, StringType, TimestampType
+from pyspark.sql.types import DataType, IntegralType, NumericType, StringType, TimestampNTZType, TimestampType
 
 HISTORY = {"user_id": "bigint", "item_id": "bigint"}
 RATINGS = {**HISTORY, "rating": "double"}
@@ -13,7 +13,12 @@ DELIVERED_RATINGS = {**TIMED_RATINGS, "received_at": "timestamp"}
 TIMED_WATCHES = {**HISTORY, "watched_at": "timestamp"}
 LINES = {"line_no": "bigint", "line": "string"}
 
-_ACCEPTED = {"bigint": IntegralType, "double": NumericType, "string": StringType, "timestamp": TimestampType}
+_ACCEPTED = {
+    "bigint": IntegralType,
+    "double": NumericType,
+    "string": StringType,
+    "timestamp": (TimestampType, TimestampNTZType),
+}
 
 
 class SchemaError(ValueError):
@@ -31,4 +36,11 @@ def conform(table: DataFrame, columns: Mapping[str, str], name: str) -> DataFram
             problems.append(f"column {column} is {found[column].simpleString()}, not {wanted}")
     if problems:
         raise SchemaError(f"{name}: {'; '.join(problems)}")
-    return table.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in columns.items()))
+    return table.selectExpr(*(_widened(column, found[column], wanted) for column, wanted in columns.items()))
+
+
+def _widened(column: str, found: DataType, wanted: str) -> str:
+    if isinstance(found, TimestampNTZType):
+        # A time without a zone is taken as UTC; a cast would use the session's zone.
+        return f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', {column})) AS {column}"
+    return f"CAST({column} AS {wanted}) AS {column}"

@@ -31,10 +31,14 @@ class Field:
 
 @dataclass(frozen=True)
 class Layout:
-    """How lines of one kind, the ``feed``, turn into typed columns."""
+    """How lines of one kind, the ``feed``, turn into typed columns.
+
+    With ``needs_seq``, rows make sense only together with their line's identity or place in the file.
+    """
 
     feed: str
     fields: tuple[Field, ...]
+    needs_seq: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -87,8 +91,8 @@ RATINGS = Layout(
     "rating_lines", (_integer("user_id", _FIRST), _integer("item_id", _SECOND), _decimal("rating", _THIRD))
 )
 HISTORY = Layout("history_lines", (_integer("user_id", _FIRST), _integer("item_id", _SECOND)))
-TITLES = Layout("title_lines", (_integer("item_id", _FIRST), _words("title", _SECOND)))
-PROFILES = Layout("profile_lines", (_integer("user_id", _KEY), _entries("entries", _VALUE)))
+TITLES = Layout("title_lines", (_integer("item_id", _FIRST), _words("title", _SECOND)), needs_seq=True)
+PROFILES = Layout("profile_lines", (_integer("user_id", _KEY), _entries("entries", _VALUE)), needs_seq=True)
 MATRIX = Layout(
     "matrix_lines",
     (_integer("item_a", field(_KEY, ":", 1)), _integer("item_b", field(_KEY, ":", 2)), _integer("cnt", _VALUE)),

@@ -1,11 +1,14 @@
 """Text files and folders: reading them with a quarantine for malformed lines, and writing them in order."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotaste.scaling.budgets import shuffle_partitions
+from cotaste.scaling.overlap import overlapped
 from cotaste.scaling.ranking import number_runs
 from cotaste.scaling.staging import stage
 from cotaste.sources.layouts import Layout, Listing
@@ -21,6 +24,8 @@ QUARANTINE_COLUMNS = {
 # Part files are numbered with five digits; any more would no longer sort by name.
 _MOST_PARTS = 100_000
 _BYTE_ORDER_MARK = r"'\ufeff'"
+# Two writes that append to one folder at the same time would remove each other's temporary files.
+_QUARANTINE_LOCK = Lock()
 
 
 class MalformedLineError(ValueError):
@@ -53,8 +58,13 @@ class Intake:
     quarantine: str
     strict: bool = False
 
+    def load_files(self, spark: SparkSession, paths: Mapping[Layout, str]) -> list[DataFrame]:
+        """The typed rows of each layout's file or folder, loaded side by side."""
+        return overlapped(spark, lambda layout: self.load(read_lines(spark, paths[layout]), layout), paths)
+
     def load(self, lines: DataFrame, layout: Layout, keep_seq: bool = False) -> DataFrame:
         """The typed rows of the well-formed ``lines``, parsed once however often they are used."""
+        keep_seq = keep_seq or layout.needs_seq
         parsed = stage(
             layout.parse(lines).selectExpr(
                 *layout.columns,
@@ -70,7 +80,8 @@ class Intake:
 
     def _reject(self, malformed: DataFrame, count: int, layout: Layout) -> None:
         report = [f"'{layout.feed}' AS feed", "string(seq) AS place", "line", "reason", "now() AS rejected_at"]
-        malformed.selectExpr(*report).write.mode("append").parquet(self.quarantine)
+        with _QUARANTINE_LOCK:
+            malformed.selectExpr(*report).write.mode("append").parquet(self.quarantine)
         if self.strict:
             first = malformed.orderBy("seq").selectExpr(*report).first()
             raise MalformedLineError(
@@ -86,11 +97,14 @@ def write_listing(rows: DataFrame, listing: Listing, path: str) -> None:
     _sorted(rows, listing.order).selectExpr(listing.line).write.text(path)
 
 
-def export_lines(lines: DataFrame, path: str) -> str:
-    """Write ``lines`` (seq, line) as a new text folder that reads back unchanged, and return its path."""
+def export_lines(lines: DataFrame, path: str, ordered: bool = True) -> str:
+    """Write ``lines`` (seq, line) as a new text folder that reads back unchanged, and return its path.
+
+    Where their order does not matter, ``ordered=False`` spares the sort.
+    """
     # Readers drop a byte order mark at the start of a file, so a first line that has one gets a second.
     opens_file = "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)"
-    marked = _sorted(lines, ("seq",)).selectExpr("line", f"{opens_file} AS opens_file")
+    marked = (_sorted(lines, ("seq",)) if ordered else lines).selectExpr("line", f"{opens_file} AS opens_file")
     text = f"IF(opens_file AND startswith(line, {_BYTE_ORDER_MARK}), {_BYTE_ORDER_MARK} || line, line)"
     marked.selectExpr(text).write.option("maxRecordsPerFile", 0).text(path)
     return path

@@ -42,17 +42,18 @@ class TrendingStore(Store):
         fresh = commit.write(self.VIEWINGS, self.unknown(self.VIEWINGS, rows.where("watched_at IS NOT NULL")))
         by_day = fresh.selectExpr(f"{period_number('watched_at', DAY)} AS day", "item_id")
         added = commit.write(self.DAILY, summarize(by_day, ["day", "item_id"], viewings="count(*)"))
-        touched = summarize(self._in_windows(added), "first_day")
-        counts = self._in_windows(stack(self.read(self.DAILY), added))
-        totals = summarize(
-            lookup(counts, touched, "first_day", "left_semi"), ["first_day", "item_id"], viewings="sum(viewings)"
+        # The windows that hold a changed day start up to ``reach`` days before it and end as many after.
+        reach = self._days - 1
+        around = summarize(added, "day").selectExpr("day", f"explode(sequence({-reach}, {reach})) AS shift")
+        nearby = stage(summarize(around.selectExpr("day + shift AS day", "shift"), "day", touched="min(shift) <= 0"))
+        counts = stack(self.read(self.DAILY, within=nearby.select("day")), added).selectExpr(
+            f"explode(sequence(day - {reach}, day)) AS first_day", "item_id", "viewings"
         )
+        changed = lookup(counts, nearby.where("touched").select("day AS first_day"), "first_day")
+        totals = summarize(changed, ["first_day", "item_id"], viewings="sum(viewings)")
         ranked = top_per_group(totals, "first_day", "viewings DESC, item_id", self._length)
         commit.write(self.RANKINGS, ranked.selectExpr("*", f"timestamp_micros(first_day * {DAY}L) AS window_start"))
 
-    def _in_windows(self, daily: DataFrame) -> DataFrame:
-        return daily.selectExpr(f"explode(sequence(day - {self._days - 1}, day)) AS first_day", "item_id", "viewings")
-
 
 def rating_and_watch_events(ratings: DataFrame, watches: DataFrame) -> DataFrame:
     """Dated ratings and watches, batch or stream, as one feed for ``ConfirmedRatingStore``; a watch has no rating."""

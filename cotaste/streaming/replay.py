@@ -21,4 +21,5 @@ def replay(table: DataFrame, inbox: str, batches: int = 3) -> DataFrame:
 
     folder = Store(spark, inbox).commit("copy", copy).folder
     files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(folder)
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches))
+    return reader.parquet(folder)

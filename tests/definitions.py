@@ -91,6 +91,7 @@ DEFINITIONS = {
     reports.item_exposure: reports_sql.ITEM_EXPOSURE,
     reports.holdout_split: reports_sql.HOLDOUT_SPLIT,
     reports.ranking_metrics: reports_sql.RANKING_METRICS,
+    reports.compare_scoring_rules: reports_sql.COMPARE_SCORING_RULES,
     reports.predict_ratings_neighbors: reports_sql.PREDICT_RATINGS_NEIGHBORS,
     reports.approx_heavy_pairs: reports_sql.HEAVY_PAIRS,
     streams.stream_load_ratings: streams_sql.STREAM_LOAD_RATINGS,

@@ -14,6 +14,7 @@ ITEMS = [HIT, 0, -3, 10, 100, 2, 21, 3_000_000_000, LARGEST, SMALLEST, *range(30
 USERS = [-1, 1, 10, 11, 2, 4_000_000_000, LARGEST, SMALLEST, *range(100, 134)]
 STARS = [half / 2 for half in range(1, 11)]
 ODD_RATINGS = [None, math.nan, math.inf, -math.inf, 0.0, -1.0, 7.0, 4.3, 0.025]
+ODD_NUMBERS = ["4", "4.", ".5", "+2e-1", "-1", "0", "1.0E7", "2.5E-4", "0.1234567890123"]
 ODD_TITLES = [None, "", " ", "null", "Red, Blue", "Part: Two", '"Quoted"', " padded\t", "Ошрю ペヴォ 🎬", "x" * 1100]
 
 _INT, _TIME = pa.int64(), pa.timestamp("us", "UTC")
@@ -73,7 +74,7 @@ def _lines(draw: random.Random) -> dict[str, list[str]]:
         return [pair for pair in _pairs(draw) if None not in pair][::2] + [(650, 651)] + [(STUCK, HIT)] * 70
 
     def number() -> str:
-        return draw.choice([*map(str, STARS), "4", "4.", ".5", "+2e-1", "-1", "0", "1.0E7", "2.5E-4", "0.1234567890123"])
+        return draw.choice([*map(str, STARS), *ODD_NUMBERS])
 
     def entries(count: int) -> str:
         return ",".join(f"{draw.choice(ITEMS)}:{number()}" for _ in range(count))

@@ -10,7 +10,9 @@ import pytest
 
 from cotaste.operators import accounts, profiles, ratings, sketches
 from cotaste.plans import files_sql, related, reports, steps
-from tests.support import rows, sets_of, table
+from cotaste.plans.common_sql import RATED, lists_of, matrix_of, scores_of
+from cotaste.plans.lists import recommend_without_attacks
+from tests.support import assert_same_table, rows, sets_of, table
 
 
 def jaccard(first, second):
@@ -36,6 +38,16 @@ def test_sketches_of_overlapping_deliveries_merge(spark):
     assert reach == pytest.approx({"1970-01": 150_000, "1970-02": 150_000, "all": 300_000}, rel=0.05)
 
 
+def test_reach_does_not_depend_on_the_order_or_repeats_of_rows(spark):
+    columns = ["id AS user_id", "bigint(log2(id)) AS item_id", "timestamp_seconds(0) AS watched_at"]
+    watches = spark.range(1, 100_000, numPartitions=1).selectExpr(*columns)
+    once, again = (
+        rows(sketches.item_reach(sketches.monthly_viewer_sketches(delivery)))
+        for delivery in (watches, watches.union(watches).repartition(5))
+    )
+    assert once == again
+
+
 def test_score_quantiles_are_scores_of_the_right_rank(dataset):
     scores = dataset.sql(files_sql.TYPED_SCORE_LINES).to_pandas()
     ascending = {item: sorted(values) for item, values in scores.groupby("item_id").score}
@@ -58,7 +70,8 @@ def test_the_median_of_an_item_with_countless_distinct_ratings_is_exact(cramped,
 def test_similar_items_are_exact_and_nearly_complete(dataset):
     watches = dataset.watches()
     viewers = sets_of(watches, "item_id", "user_id")
-    linked = {pair for items in sets_of(watches, "user_id", "item_id").values() for pair in combinations(sorted(items), 2)}
+    histories = sets_of(watches, "user_id", "item_id").values()
+    linked = {pair for items in histories for pair in combinations(sorted(items), 2)}
     exact = {(a, b, overlap) for a, b in linked if (overlap := jaccard(viewers[a], viewers[b])) >= 0.4}
     found = rows(dataset.run(related.approx_similar_items))
     assert set(found) <= exact
@@ -81,14 +94,16 @@ def test_lookalikes_are_exactly_measured_and_nearly_the_best(dataset):
     rated = dataset.ratings()
     items = sets_of(rated, "user_id", "item_id")
     lists = defaultdict(list)
-    for user, rank, neighbor, overlap in rows(dataset.run(related.lookalike_users)["user_id", "rank", "neighbor_id", "jaccard"]):
+    result = dataset.run(related.lookalike_users).select("user_id", "rank", "neighbor_id", "jaccard")
+    for user, rank, neighbor, overlap in rows(result):
         assert user != neighbor and overlap == jaccard(items[user], items[neighbor]) > 0
         lists[user].append((-overlap, neighbor))
         assert rank == len(lists[user]) <= 5
     assert all(found == sorted(set(found)) for found in lists.values())
 
     place = {user: number for number, user in enumerate(items)}
-    raters = {item: np.array([place[user] for user in users]) for item, users in sets_of(rated, "item_id", "user_id").items()}
+    audiences = sets_of(rated, "item_id", "user_id")
+    raters = {item: np.array([place[user] for user in users]) for item, users in audiences.items()}
     sizes, best = np.array([len(held) for held in items.values()]), 0.0
     for user, held in items.items():
         common = np.bincount(np.concatenate([raters[item] for item in held]), minlength=len(items))
@@ -145,3 +160,12 @@ def test_the_ring_and_the_stuck_client_among_the_odd_rows_are_flagged(datasets):
     reasons = dict(rows(datasets["odd"].run(related.detect_rating_attacks).select("user_id", "reasons")))
     assert all("cloned" in reasons[user] for user in range(900, 905)) and "flood" in reasons[5]
     assert datasets["empty"].run(related.detect_rating_attacks).count() == 0
+
+
+def test_flagged_accounts_are_kept_out_of_the_matrix_but_still_served(dataset, tmp_path):
+    result = dataset.run(recommend_without_attacks, out_dir=str(tmp_path))
+    expected = f"""
+        WITH {RATED}, trusted AS (FROM rated ANTI JOIN '{tmp_path}/suspicious_accounts/*.parquet' USING (user_id)),
+        {matrix_of("trusted")}, {scores_of("rated")}, {lists_of("scores", "watches")}
+        FROM lists"""
+    assert_same_table(result, dataset.sql(expected))

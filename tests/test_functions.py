@@ -9,6 +9,7 @@ import pyarrow as pa
 
 from cotaste.functions.numbers import hundredths, shortest_decimal
 from cotaste.functions.times import instant, utc_date, utc_month
+from cotaste.schemas import conform
 
 
 def evaluate(spark, values, expression):
@@ -16,6 +17,10 @@ def evaluate(spark, values, expression):
     return zip(*table.selectExpr("x", f"{expression} AS y").toArrow().to_pydict().values())
 
 
+def digit_count(text):
+    return len(Decimal(text).normalize().as_tuple().digits)
+
+
 def test_hundredths_of_the_documented_cases(spark):
     cases = {1.125: 112, 0.375: 38, 0.025: 3, 0.075: 7, 0.005: 1, 0.0025: 0, 1234.5: 123450, -0.025: -3, -1.125: -112}
     assert dict(evaluate(spark, cases.keys(), hundredths("x"))) == cases
@@ -51,11 +56,17 @@ def test_shortest_decimal_reads_back_and_has_no_spare_digit(spark):
     values = [float(f"{draw.randrange(1, 10 ** draw.randint(1, 17))}e{draw.randint(-40, 25)}") for _ in range(30_000)]
     for value, text in evaluate(spark, values, shortest_decimal("x")):
         assert float(text) == value
-        assert len(Decimal(text).normalize().as_tuple().digits) == len(Decimal(repr(value)).normalize().as_tuple().digits)
+        assert digit_count(text) == digit_count(repr(value))
 
 
 def test_dates_are_utc_in_any_session_zone(cramped):
-    late = datetime(2024, 2, 1, 5, 0, tzinfo=timezone(timedelta(hours=5, minutes=45)))
-    before_epoch = datetime(1969, 12, 31, 23, 59, 59, 999999)
-    row = cramped.range(1).selectExpr(utc_date(instant(late)), utc_month(instant(late)), utc_date(instant(before_epoch)))
+    late = instant(datetime(2024, 2, 1, 5, 0, tzinfo=timezone(timedelta(hours=5, minutes=45))))
+    before_epoch = instant(datetime(1969, 12, 31, 23, 59, 59, 999999))
+    row = cramped.range(1).selectExpr(utc_date(late), utc_month(late), utc_date(before_epoch))
     assert tuple(row.first()) == (date(2024, 1, 31), "2024-01", date(1969, 12, 31))
+
+
+def test_times_without_a_zone_are_taken_as_utc(cramped):
+    zoneless = cramped.range(1).selectExpr("TIMESTAMP_NTZ'2024-01-01 00:00:00.000001' AS rated_at")
+    conformed = conform(zoneless, {"rated_at": "timestamp"}, "ratings")
+    assert conformed.selectExpr("unix_micros(rated_at)").first()[0] == 1_704_067_200_000_001

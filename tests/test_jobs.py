@@ -57,6 +57,12 @@ def test_the_four_jobs_chain_through_their_folders(spark, inputs, outputs):
     assert {name: read_text(path) for name, path in outputs.items()} == EXPECTED_LINES
 
 
+def test_profile_lines_keep_repeats_and_print_numbers_plainly(spark, tmp_path):
+    ratings = write_text(tmp_path / "ratings.txt", ["10,1,1e7", "+9, 010,5", "9,2,4.30", "09,10,5.", "9,2,-0"])
+    stages.profiles_job(spark, ratings, str(tmp_path / "out"))
+    assert read_text(tmp_path / "out") == ["9\t2:-0.0,2:4.3,10:5.0,10:5.0", "10\t1:1.0E7"]
+
+
 def test_the_full_run_writes_the_same_folders_and_a_quarantine(spark, inputs, outputs):
     assert cli.main(["run", inputs.ratings, inputs.history, inputs.titles, *outputs.values()]) == 0
     assert {name: read_text(path) for name, path in outputs.items()} == EXPECTED_LINES
@@ -130,5 +136,5 @@ def test_a_stopped_run_resumes_without_redoing_or_trusting_anything(spark, input
 def test_named_queries_run_from_the_command_line(spark, sample_dir, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "top_recommendations: " in capsys.readouterr().out
-    assert cli.main(["query", "cooccurrence", sample_dir, str(tmp_path / "out"), "--work-dir", str(tmp_path / "kept")]) == 0
+    assert cli.main(["query", "cooccurrence", sample_dir, f"{tmp_path}/out", "--work-dir", f"{tmp_path}/kept"]) == 0
     assert rows(spark.read.parquet(str(tmp_path / "out"))) == rows(spark.read.parquet(f"{tmp_path}/kept/cooccurrence"))

@@ -1,5 +1,7 @@
 """The learned models: their guarantees on any data, and their held-out accuracy where there is enough."""
 
+from itertools import filterfalse, islice
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -47,7 +49,8 @@ def test_baselines_minimise_the_penalised_error(dataset):
             left_over = rated.rating.to_numpy() - mean - biases[other][sides[other][1]]
             biases[kind] = np.bincount(sides[kind][1], left_over) / (sides[kind][2] + 5)
     result = rows(dataset.run(learned.rating_biases))
-    assert [row[:3] for row in result] == [(kind, *each) for kind, (ids, _, counts) in sides.items() for each in zip(ids, counts)]
+    counted = [(kind, *each) for kind, (ids, _, counts) in sides.items() for each in zip(ids, counts)]
+    assert [row[:3] for row in result] == counted
     assert [row[3] for row in result] == pytest.approx(mean + np.concatenate(list(biases.values())), abs=2e-4)
 
 
@@ -75,7 +78,8 @@ def test_tuning_reports_every_setting_and_saves_the_best(dataset, tmp_path):
     train, test = train_and_test(dataset)
     warm = test[test.user_id.isin(train.user_id) & test.item_id.isin(train.item_id)]
     report = rows(dataset.run(learned.tune_factor_model, out_dir=str(tmp_path)))
-    assert [row[:4] for row in report] == [(k, penalty, len(train), len(warm)) for k in (4, 16) for penalty in (0.05, 0.2)]
+    assert [row[:2] for row in report] == [(4, 0.05), (4, 0.2), (16, 0.05), (16, 0.2)]
+    assert {row[2:4] for row in report} == {(len(train), len(warm))}
     (best,) = (row for row in report if row[5])
     assert best == min(report, key=lambda row: (row[4] or 0, row[0], -row[1]))
     saved = RatingModel.load(dataset.spark, str(tmp_path / "best_rating_model"))
@@ -110,7 +114,7 @@ def test_factor_lists_are_the_exact_best_unseen_items_and_rival_popularity(datas
     new = {user: fresh for user in seen if (fresh := later.get(user, set()) - seen[user])}
     if len(new) >= ENOUGH:
         chart = train.groupby("item_id").user_id.nunique().sort_values(ascending=False, kind="stable").index.tolist()
-        popular = {user: [item for item in chart[: 10 + len(seen[user])] if item not in seen[user]][:10] for user in new}
+        popular = {user: list(islice(filterfalse(seen[user].__contains__, chart), 10)) for user in new}
         hits = sum(any(item in fresh for _, item in lists[user]) for user, fresh in new.items())
         assert hits >= 0.85 * sum(not fresh.isdisjoint(popular[user]) for user, fresh in new.items())
 

@@ -78,7 +78,8 @@ def test_scores_are_summed_filtered_and_ranked_after_a_single_shuffle(spark, sam
     assert "IsNotNull(user_id)" in plan and "ReadSchema: struct<user_id:bigint,item_id:bigint,rating:double>" in plan
 
     # Ranking within items needs a second shuffle, which only each task's best rows enter.
-    assert re.search(r"Exchange hashpartitioning\(item_id.*\n.*WindowGroupLimit .*Partial", plan_of(top_users(scores), capsys))
+    by_item = plan_of(top_users(scores), capsys)
+    assert re.search(r"Exchange hashpartitioning\(item_id.*\n.*WindowGroupLimit .*Partial", by_item)
 
 
 def test_staging_measures_what_it_keeps_and_uses_the_configured_folder(spark, tmp_path):

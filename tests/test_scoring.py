@@ -20,7 +20,8 @@ def ratings(spark):
 
 @pytest.fixture
 def titles(spark):
-    return table(spark, [(item, item, title) for item, title in example.TITLES.items()], "seq int, item_id int, title string")
+    entries = [(item, item, title) for item, title in example.TITLES.items()]
+    return table(spark, entries, "seq int, item_id int, title string")
 
 
 def test_matrix_and_totals_of_the_example(ratings):
@@ -39,8 +40,8 @@ def test_ratings_are_the_default_history(ratings, titles):
 
 
 def test_only_the_given_history_is_excluded(spark, ratings, titles):
-    result = recommend(ratings, titles, table(spark, [(1, 10001), (None, 10002), (9, 10003)], "user_id int, item_id int"))
-    assert rows(result.drop("title")) == example.SCORES[1:]
+    history = table(spark, [(1, 10001), (None, 10002), (9, 10003)], "user_id int, item_id int")
+    assert rows(recommend(ratings, titles, history).drop("title")) == example.SCORES[1:]
 
 
 def test_missing_and_mistyped_columns_are_named(ratings, titles):
