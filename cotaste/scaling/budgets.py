@@ -8,6 +8,8 @@ BROADCAST_BYTES = "spark.cotaste.broadcastBytes"
 TASK_ROWS = "spark.cotaste.taskRows"
 TASKS_PER_CORE = "spark.cotaste.tasksPerCore"
 
+_WRITERS_PER_CORE = 2
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured, uncompressed table that may be broadcast."""
@@ -16,7 +18,7 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 def task_rows(spark: SparkSession) -> int:
     """How many rows one task should produce in a step that multiplies rows."""
-    return int(spark.conf.get(TASK_ROWS, "1000000"))
+    return int(spark.conf.get(TASK_ROWS, "500000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -28,10 +30,15 @@ def task_count(spark: SparkSession, rows: float) -> int:
     """The number of tasks, in whole waves, for a step that produces about ``rows`` rows.
 
     Adaptive execution sizes partitions by the bytes going in, which is far too coarse ahead of a
-    step that turns each row into hundreds. Each task has a fixed cost and each large one a cost in
-    memory, so the number of waves and the size of their tasks grow alike.
+    step that turns each row into hundreds. Small partitions also keep hash tables in the processor's
+    cache, which about halves the cost of summing terms.
     """
     cores = spark.sparkContext.defaultParallelism
-    waves = max(1, math.ceil(math.sqrt(2 * rows / task_rows(spark) / cores)))
+    waves = max(1, math.ceil(rows / task_rows(spark) / cores))
     most = max(cores * int(spark.conf.get(TASKS_PER_CORE, "64")), shuffle_partitions(spark))
     return min(cores * waves, most)
+
+
+def writer_count(spark: SparkSession) -> int:
+    """The most tasks that should write one table. Each file has a fixed cost, so small partitions share a writer."""
+    return max(_WRITERS_PER_CORE * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,5 +18,5 @@ def overlapped(spark: SparkSession, job: Callable[[Argument], Result], arguments
     """``job`` of each of ``arguments``, in order. The jobs keep the caller's job group and tags."""
     with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
         # Each wrapping copies the caller's properties; threads that shared one copy would overwrite each other's.
-        running = [pool.submit(inheritable_thread_target(spark)(job), argument) for argument in arguments]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), each) for each in arguments]
         return [future.result() for future in running]

@@ -7,6 +7,9 @@ measures it on the way, so that later steps choose their plan from sizes rather
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -22,6 +25,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _run_folders: dict[tuple[str, str | None], str] = {}
+_scope: ContextVar[list["Staged"] | None] = ContextVar("staging_scope", default=None)
 
 
 def run_folder(spark: SparkSession) -> str:
@@ -93,7 +97,23 @@ def stage(frame: DataFrame, keep: str = "true", **measures: str) -> Staged:
     path = scratch_path(spark, "staged")
     stored = write_table(observed.where(keep), path, _NO_SUCCESS_MARKER)
     taken = observation.get
-    return Staged(stored, taken.pop("_rows"), taken.pop("_bytes") or 0, taken.pop("_widest") or 0, taken, path)
+    table = Staged(stored, taken.pop("_rows"), taken.pop("_bytes") or 0, taken.pop("_widest") or 0, taken, path)
+    if (scope := _scope.get()) is not None:
+        scope.append(table)
+    return table
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Discard at the end of the block what was staged inside it, so that a long-running job leaves nothing behind."""
+    tables: list[Staged] = []
+    token = _scope.set(tables)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for table in tables:
+            table.discard()
 
 
 def staged(table: DataFrame | Staged) -> Staged:

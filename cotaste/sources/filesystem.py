@@ -13,11 +13,13 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def entry_count(self) -> int:
+        """The number of files and folders directly inside this folder; 0 if it does not exist."""
+        return len(self._files.listStatus(self._path)) if self.exists() else 0
+
     def names(self) -> list[str]:
         """The names directly inside this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        return [status.getPath().getName() for status in self._files.listStatus(self._path)] if self.exists() else []
 
     def create_marker(self) -> None:
         """Create an empty file, which appears whole or not at all. Fails if it exists."""
@@ -31,6 +33,7 @@ class Location:
         self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:
+        """Delete the folder. Only for scratch folders that this application made itself."""
         self._files.delete(self._path, True)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cotaste.frames import summarize
 from cotaste.scaling.joins import lookup
-from cotaste.scaling.staging import Staged, stage
+from cotaste.scaling.staging import Staged, stage, staging_scope
 from cotaste.sources.filesystem import Location
 from cotaste.sources.layouts import Layout
 from cotaste.sources.tables import write_table
@@ -93,6 +93,8 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._markers = Location(spark, f"{self.path}/_commits")
+        self._commits: list[Commit] = []
 
     def add(self, label: str, rows: DataFrame) -> Commit:
         """Merge ``rows`` into the store, unless ``label`` has been applied before."""
@@ -114,11 +116,13 @@ class Store:
             return done
         commits = self.commits()
         commit = Commit(self.path, len(commits) + 1, uuid.uuid4().hex[:12], snapshot, label)
-        write(commit)
+        with staging_scope():
+            write(commit)
         if len(self.commits()) != len(commits):
             raise RuntimeError(f"another writer changed {self.path} while {label!r} was being written")
         Location(self.spark, f"{self.path}/_commits/{commit.marker}").create_marker()
-        if self.tables and len(_live([*commits, commit])) > self.compact_after:
+        self._commits = [*commits, commit]
+        if self.tables and len(_live(self._commits)) > self.compact_after:
             self.compact()
         return commit
 
@@ -128,8 +132,10 @@ class Store:
 
     def commits(self) -> list[Commit]:
         """All finished commits, oldest first."""
-        markers = Location(self.spark, f"{self.path}/_commits").names()
-        return [Commit.from_marker(self.path, marker) for marker in sorted(markers)]
+        # Markers are only ever added, so their names need fetching only when their number has changed.
+        if self._markers.entry_count() != len(self._commits):
+            self._commits = [Commit.from_marker(self.path, marker) for marker in sorted(self._markers.names())]
+        return list(self._commits)
 
     def read(self, table: Table, within: Staged | None = None, before: Commit | None = None) -> DataFrame:
         """The state of ``table``, now or just ``before`` a commit.

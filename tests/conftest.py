@@ -1,6 +1,7 @@
 """Sessions and data folders shared by all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -51,11 +52,34 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def datasets(spark, cramped, sample_dir, odd_dir, empty_dir):
+def datasets(spark, cramped, sample_dir, medium_dir, odd_dir, empty_dir):
     """Ordinary tables under the ordinary plans, odd ones under the plans for large data, and empty ones."""
-    return {"sample": Dataset(spark, sample_dir), "odd": Dataset(cramped, odd_dir), "empty": Dataset(spark, empty_dir)}
+    return {
+        "sample": Dataset(spark, sample_dir),
+        "medium": Dataset(spark, medium_dir),
+        "odd": Dataset(cramped, odd_dir),
+        "empty": Dataset(spark, empty_dir),
+    }
 
 
 @pytest.fixture(params=["sample", "odd", "empty"])
 def dataset(request, datasets):
     return datasets[request.param]
+
+
+@pytest.fixture(scope="module")
+def started(request, datasets, tmp_path_factory):
+    """The queries of a module's selected tests, run several at a time, since small Spark jobs mostly wait."""
+    pool, outcomes = ThreadPoolExecutor(5), {}
+    for item in request.session.items:
+        if item.module is request.module and "outcome" in item.fixturenames:
+            dataset, query = datasets[item.callspec.params["dataset"]], item.callspec.params["query"]
+            outcomes[item.name] = pool.submit(dataset.outcome, query, tmp_path_factory.mktemp("out"))
+    yield outcomes
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(request, started, query, dataset):
+    """What the test's ``query`` gives on its ``dataset``."""
+    return started[request.node.name].result()

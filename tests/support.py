@@ -1,5 +1,6 @@
 """Helpers for comparing Spark's results with DuckDB's and with plain Python."""
 
+import inspect
 import math
 from collections.abc import Iterable
 from contextlib import contextmanager
@@ -10,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +19,19 @@ from pyspark.sql.types import StructType
 from cotaste.plans.common_sql import RATED, WATCHED
 
 
+def runs(*queries):
+    """Mark a test as a check of the ``outcome`` of each of ``queries``."""
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """A query's result and the folder of whatever it wrote."""
+
+    result: pa.Table
+    out_dir: Path
+
+
 @dataclass(frozen=True)
 class Dataset:
     """A data folder and the session to query it with."""
@@ -27,6 +42,10 @@ class Dataset:
     def run(self, query, **options) -> DataFrame:
         return query(self.spark, self.folder, **options)
 
+    def outcome(self, query, out_dir: Path) -> Outcome:
+        options = {"out_dir": str(out_dir)} if "out_dir" in inspect.signature(query).parameters else {}
+        return Outcome(self.run(query, **options).toArrow(), out_dir)
+
     def sql(self, text: str) -> pa.Table:
         return run_sql(self.folder, text)
 
@@ -78,14 +97,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as sorted tuples, with structs and lists as tuples and times as epoch seconds."""
-    arrow = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = ([_plain(value) for value in column.to_pylist()] for column in arrow.columns)
+    columns = ([_plain(value) for value in column.to_pylist()] for column in _as_arrow(result).columns)
     return sorted(zip(*columns), key=lambda row: [_sort_key(value) for value in row])
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same column names and types, and the same rows in any order, doubles to nine digits."""
-    arrow = actual.toArrow()
+    arrow = _as_arrow(actual)
     assert [(f.name, _kind(f.type)) for f in arrow.schema] == [(f.name, _kind(f.type)) for f in expected.schema]
     assert arrow.num_rows == expected.num_rows, f"{arrow.num_rows} rows, not {expected.num_rows}"
     for got, wanted in zip(rows(arrow), rows(expected)):
@@ -108,6 +126,10 @@ def settings(spark: SparkSession, values: dict[str, object]):
                 spark.conf.set(key, value)
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))

@@ -12,18 +12,19 @@ from cotaste.operators import accounts, profiles, ratings, sketches
 from cotaste.plans import files_sql, related, reports, steps
 from cotaste.plans.common_sql import RATED, lists_of, matrix_of, scores_of
 from cotaste.plans.lists import recommend_without_attacks
-from tests.support import assert_same_table, rows, sets_of, table
+from tests.support import assert_same_table, rows, runs, sets_of, table
 
 
 def jaccard(first, second):
     return len(first & second) / len(first | second)
 
 
-def test_item_reach_is_close_to_the_distinct_viewers(dataset):
+@runs(reports.approx_item_reach)
+def test_item_reach_is_close_to_the_distinct_viewers(dataset, outcome):
     watches = dataset.watches()
     exact = watches.groupby(["item_id", watches.watched_at.dt.strftime("%Y-%m")]).user_id.nunique().to_dict()
     exact |= {(item, "all"): len(users) for item, users in sets_of(watches, "item_id", "user_id").items()}
-    estimates = rows(dataset.run(reports.approx_item_reach))
+    estimates = rows(outcome.result)
     assert [row[:2] for row in estimates] == sorted(exact)
     for item, period, viewers in estimates:
         assert viewers >= 1 and viewers == pytest.approx(exact[item, period], rel=0.05, abs=2)
@@ -48,10 +49,11 @@ def test_reach_does_not_depend_on_the_order_or_repeats_of_rows(spark):
     assert once == again
 
 
-def test_score_quantiles_are_scores_of_the_right_rank(dataset):
+@runs(reports.approx_score_quantiles)
+def test_score_quantiles_are_scores_of_the_right_rank(dataset, outcome):
     scores = dataset.sql(files_sql.TYPED_SCORE_LINES).to_pandas()
     ascending = {item: sorted(values) for item, values in scores.groupby("item_id").score}
-    result = rows(dataset.run(reports.approx_score_quantiles))
+    result = rows(outcome.result)
     assert [row[:2] for row in result] == [(item, len(values)) for item, values in ascending.items()]
     for item, count, *cuts in result:
         assert cuts == sorted(cuts)
@@ -67,34 +69,37 @@ def test_the_median_of_an_item_with_countless_distinct_ratings_is_exact(cramped,
     assert result.median_rating == np.median(np.sqrt(np.arange(size) * 7919 % 50021))
 
 
-def test_similar_items_are_exact_and_nearly_complete(dataset):
+@runs(related.approx_similar_items)
+def test_similar_items_are_exact_and_nearly_complete(dataset, outcome):
     watches = dataset.watches()
     viewers = sets_of(watches, "item_id", "user_id")
     histories = sets_of(watches, "user_id", "item_id").values()
     linked = {pair for items in histories for pair in combinations(sorted(items), 2)}
     exact = {(a, b, overlap) for a, b in linked if (overlap := jaccard(viewers[a], viewers[b])) >= 0.4}
-    found = rows(dataset.run(related.approx_similar_items))
+    found = rows(outcome.result)
     assert set(found) <= exact
     assert len(found) == len(set(found)) >= math.floor(0.95 * len(exact))
 
 
-def test_cloned_profiles_are_exact_and_include_all_identical_ones(dataset):
+@runs(related.cloned_profiles)
+def test_cloned_profiles_are_exact_and_include_all_identical_ones(dataset, outcome):
     items = {user: held for user, held in sets_of(dataset.ratings(), "user_id", "item_id").items() if len(held) >= 10}
     exact = {
         (a, b, common, overlap)
         for a, b in combinations(items, 2)
         if (common := len(items[a] & items[b])) >= 10 and (overlap := jaccard(items[a], items[b])) >= 0.8
     }
-    found = rows(dataset.run(related.cloned_profiles))
+    found = rows(outcome.result)
     assert {pair for pair in exact if pair[3] == 1} <= set(found) <= exact
     assert len(found) == len(set(found)) >= math.floor(0.95 * len(exact))
 
 
-def test_lookalikes_are_exactly_measured_and_nearly_the_best(dataset):
+@runs(related.lookalike_users)
+def test_lookalikes_are_exactly_measured_and_nearly_the_best(dataset, outcome):
     rated = dataset.ratings()
     items = sets_of(rated, "user_id", "item_id")
     lists = defaultdict(list)
-    result = dataset.run(related.lookalike_users).select("user_id", "rank", "neighbor_id", "jaccard")
+    result = outcome.result.select(["user_id", "rank", "neighbor_id", "jaccard"])
     for user, rank, neighbor, overlap in rows(result):
         assert user != neighbor and overlap == jaccard(items[user], items[neighbor]) > 0
         lists[user].append((-overlap, neighbor))
@@ -112,10 +117,11 @@ def test_lookalikes_are_exactly_measured_and_nearly_the_best(dataset):
     assert -sum(loss for found in lists.values() for loss, _ in found) >= 0.85 * best
 
 
-def test_sampled_profiles_keep_twenty_of_the_users_items(dataset):
+@runs(steps.sample_profiles)
+def test_sampled_profiles_keep_twenty_of_the_users_items(dataset, outcome):
     items = sets_of(dataset.ratings(), "user_id", "item_id")
     kept = defaultdict(list)
-    for user, item, size, weight in rows(dataset.run(steps.sample_profiles)):
+    for user, item, size, weight in rows(outcome.result):
         assert item in items[user] and item not in kept[user]
         assert (size, weight) == (len(items[user]), size / min(size, 20))
         kept[user].append(item)
@@ -162,10 +168,11 @@ def test_the_ring_and_the_stuck_client_among_the_odd_rows_are_flagged(datasets):
     assert datasets["empty"].run(related.detect_rating_attacks).count() == 0
 
 
-def test_flagged_accounts_are_kept_out_of_the_matrix_but_still_served(dataset, tmp_path):
-    result = dataset.run(recommend_without_attacks, out_dir=str(tmp_path))
+@runs(recommend_without_attacks)
+def test_flagged_accounts_are_kept_out_of_the_matrix_but_still_served(dataset, outcome):
     expected = f"""
-        WITH {RATED}, trusted AS (FROM rated ANTI JOIN '{tmp_path}/suspicious_accounts/*.parquet' USING (user_id)),
+        WITH {RATED},
+        trusted AS (FROM rated ANTI JOIN '{outcome.out_dir}/suspicious_accounts/*.parquet' USING (user_id)),
         {matrix_of("trusted")}, {scores_of("rated")}, {lists_of("scores", "watches")}
         FROM lists"""
-    assert_same_table(result, dataset.sql(expected))
+    assert_same_table(outcome.result, dataset.sql(expected))

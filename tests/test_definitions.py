@@ -1,26 +1,9 @@
 """Every exact query agrees with its SQL definition, on ordinary, odd and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-import pytest
-
 from tests.definitions import DEFINITIONS
-from tests.support import assert_same_table
-
-
-@pytest.fixture(scope="module")
-def comparisons(request, datasets):
-    """The selected comparisons, run several at a time, since small Spark jobs mostly wait on each other."""
-
-    def compare(query, dataset):
-        assert_same_table(datasets[dataset].run(query), datasets[dataset].sql(DEFINITIONS[query]))
-
-    selected = [item for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
-    pool.shutdown(cancel_futures=True)
+from tests.support import assert_same_table, runs
 
 
-@pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
-def test_query_matches_its_definition(request, comparisons, query, dataset):
-    comparisons[request.node.name].result()
+@runs(*DEFINITIONS)
+def test_query_matches_its_definition(query, dataset, outcome):
+    assert_same_table(outcome.result, dataset.sql(DEFINITIONS[query]))

@@ -8,7 +8,7 @@ import pytest
 from cotaste.graph.components import item_components
 from cotaste.graph.core import dense_core
 from cotaste.plans import graphs, steps_sql
-from tests.support import rows, table
+from tests.support import rows, runs, table
 
 PAIRS = "user_id bigint, item_id bigint"
 
@@ -21,20 +21,22 @@ def step_matrix(dataset):
     return items.tolist(), counts / counts.sum(axis=1, keepdims=True)
 
 
-def test_pagerank_solves_its_equations(dataset):
+@runs(graphs.item_pagerank)
+def test_pagerank_solves_its_equations(dataset, outcome):
     items, steps = step_matrix(dataset)
     exact = np.linalg.solve(np.eye(len(items)) - 0.85 * steps.T, np.full(len(items), 0.15) / len(items))
-    result = rows(dataset.run(graphs.item_pagerank))
+    result = rows(outcome.result)
     assert [item for item, _ in result] == items
     assert [rank for _, rank in result] == pytest.approx(exact, rel=1e-3)
 
 
-def test_random_walk_probabilities_are_within_their_error_and_complete(dataset):
+@runs(graphs.related_items_random_walk)
+def test_random_walk_probabilities_are_within_their_error_and_complete(dataset, outcome):
     items, steps = step_matrix(dataset)
     exact = 0.5 * np.linalg.inv(np.eye(len(items)) - 0.5 * steps)
     np.fill_diagonal(exact, 0)
     possible = {(items[a], items[b]): exact[a, b] for a, b in zip(*np.nonzero(exact >= 0.002))}
-    result = rows(dataset.run(graphs.related_items_random_walk))
+    result = rows(outcome.result)
     assert {pair for pair, chance in possible.items() if chance >= 0.005} <= {row[:2] for row in result}
     for start, end, chance in result:
         assert abs(chance - possible.pop((start, end))) <= 0.0015

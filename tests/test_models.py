@@ -15,7 +15,7 @@ from cotaste.models.viewing import item_embeddings
 from cotaste.operators.evaluation import split_by_time
 from cotaste.plans import learned, workspace
 from cotaste.plans.common_sql import RATED, TRAINING_CUTOFF, lists_of, matrix_of, scores_of
-from tests.support import Dataset, assert_same_table, rows, sets_of
+from tests.support import Dataset, assert_same_table, rows, runs, sets_of
 
 ON_SCALE = "rating BETWEEN 0.5 AND 5"
 PAIR = ["user_id", "item_id"]
@@ -39,7 +39,8 @@ def train_and_test(dataset):
     return (dataset.ratings(f"{ON_SCALE} AND rated_at {side} {TRAINING_CUTOFF}") for side in ("<", ">="))
 
 
-def test_baselines_minimise_the_penalised_error(dataset):
+@runs(learned.rating_biases)
+def test_baselines_minimise_the_penalised_error(dataset, outcome):
     rated = dataset.ratings(ON_SCALE)
     sides = {kind: np.unique(rated[f"{kind}_id"], return_inverse=True, return_counts=True) for kind in ("item", "user")}
     mean = rated.rating.mean()
@@ -48,15 +49,16 @@ def test_baselines_minimise_the_penalised_error(dataset):
         for kind, other in (("item", "user"), ("user", "item")):
             left_over = rated.rating.to_numpy() - mean - biases[other][sides[other][1]]
             biases[kind] = np.bincount(sides[kind][1], left_over) / (sides[kind][2] + 5)
-    result = rows(dataset.run(learned.rating_biases))
+    result = rows(outcome.result)
     counted = [(kind, *each) for kind, (ids, _, counts) in sides.items() for each in zip(ids, counts)]
     assert [row[:3] for row in result] == counted
     assert [row[3] for row in result] == pytest.approx(mean + np.concatenate(list(biases.values())), abs=2e-4)
 
 
-def test_the_factor_model_beats_item_means(dataset):
+@runs(learned.factorize_ratings)
+def test_the_factor_model_beats_item_means(dataset, outcome):
     train, test = train_and_test(dataset)
-    result = frame(dataset.run(learned.factorize_ratings)).sort_values(PAIR)
+    result = outcome.result.to_pandas().sort_values(PAIR)
     actual = test.groupby(PAIR).rating.mean()
     assert list(zip(result.user_id, result.item_id)) == list(actual.index) and np.allclose(result.actual, actual)
     assert (result.is_cold != (result.user_id.isin(train.user_id) & result.item_id.isin(train.item_id))).all()
@@ -74,15 +76,16 @@ def test_factors_learn_tastes_although_hot_items_are_divided(cramped):
     assert rmse(predictions.predicted, predictions.rating) < 0.7
 
 
-def test_tuning_reports_every_setting_and_saves_the_best(dataset, tmp_path):
+@runs(learned.tune_factor_model)
+def test_tuning_reports_every_setting_and_saves_the_best(dataset, outcome):
     train, test = train_and_test(dataset)
     warm = test[test.user_id.isin(train.user_id) & test.item_id.isin(train.item_id)]
-    report = rows(dataset.run(learned.tune_factor_model, out_dir=str(tmp_path)))
+    report = rows(outcome.result)
     assert [row[:2] for row in report] == [(4, 0.05), (4, 0.2), (16, 0.05), (16, 0.2)]
     assert {row[2:4] for row in report} == {(len(train), len(warm))}
     (best,) = (row for row in report if row[5])
     assert best == min(report, key=lambda row: (row[4] or 0, row[0], -row[1]))
-    saved = RatingModel.load(dataset.spark, str(tmp_path / "best_rating_model"))
+    saved = RatingModel.load(dataset.spark, str(outcome.out_dir / "best_rating_model"))
     assert (saved.settings.factors, saved.settings.regularization) == best[:2]
     if warm.empty:
         assert best[4] is None
@@ -92,14 +95,15 @@ def test_tuning_reports_every_setting_and_saves_the_best(dataset, tmp_path):
     assert len(warm) < ENOUGH or best[4] < 0.9 * rmse(train.rating.mean(), warm.rating)
 
 
-def test_factor_lists_are_the_exact_best_unseen_items_and_rival_popularity(dataset, tmp_path):
+@runs(learned.recommend_implicit_factors)
+def test_factor_lists_are_the_exact_best_unseen_items_and_rival_popularity(dataset, outcome):
     train = dataset.watches(f"watched_at < {TRAINING_CUTOFF}")
     seen = sets_of(train, "user_id", "item_id")
     lists = {user: [] for user in seen}
-    for user, rank, item, score in rows(dataset.run(learned.recommend_implicit_factors, out_dir=str(tmp_path))):
+    for user, rank, item, score in rows(outcome.result):
         lists[user].append((-score, item))
         assert rank == len(lists[user])
-    saved = Factors.load(dataset.spark, str(tmp_path / "viewing_factors"))
+    saved = Factors.load(dataset.spark, str(outcome.out_dir / "viewing_factors"))
     users, items = dict(rows(saved.users)), dict(rows(saved.items))
     assert users.keys() == seen.keys() and items.keys() == set(train.item_id)
     vectors, place = np.array(list(items.values())), {item: number for number, item in enumerate(items)}
@@ -119,9 +123,10 @@ def test_factor_lists_are_the_exact_best_unseen_items_and_rival_popularity(datas
         assert hits >= 0.85 * sum(not fresh.isdisjoint(popular[user]) for user, fresh in new.items())
 
 
-def test_embeddings_are_unit_vectors_that_bring_linked_items_together(dataset):
+@runs(learned.item_embeddings)
+def test_embeddings_are_unit_vectors_that_bring_linked_items_together(dataset, outcome):
     watches = dataset.watches()
-    result = rows(dataset.run(learned.item_embeddings))
+    result = rows(outcome.result)
     assert [row[:2] for row in result] == list(watches.groupby("item_id").user_id.nunique().items())
     vectors = np.array([row[2] for row in result]).reshape(len(result), 16)
     assert np.allclose(np.linalg.norm(vectors, axis=1), 1, rtol=0, atol=1e-9)
@@ -141,17 +146,18 @@ def test_embeddings_keep_the_links_that_one_huge_account_makes(spark):
     assert (vectors[:250] @ vectors[:250].T).mean() - (vectors[:250] @ vectors[250:].T).mean() > 0.2
 
 
-def test_segments_explain_taste_and_the_saved_model_assigns_alike(dataset, tmp_path):
+@runs(learned.user_segments)
+def test_segments_explain_taste_and_the_saved_model_assigns_alike(dataset, outcome):
     pairs = dataset.ratings()[PAIR].drop_duplicates()
     items = sets_of(pairs, "user_id", "item_id")
-    result = rows(dataset.run(learned.user_segments, out_dir=str(tmp_path)))
+    result = rows(outcome.result)
     assert [row[:2] for row in result] == [(user, len(held)) for user, held in items.items()]
     by_taste = {}
     for user, _, segment in result:
         assert by_taste.setdefault(frozenset(items[user]), segment) == segment and 0 <= segment < 8
     if result:
         ratings = workspace.Workspace(dataset.spark, dataset.folder).ratings
-        assert rows(assign_segments(ratings, str(tmp_path / "segment_model"))) == result
+        assert rows(assign_segments(ratings, str(outcome.out_dir / "segment_model"))) == result
     if len(by_taste) >= ENOUGH:
         pairs["value"] = pairs.groupby("user_id").item_id.transform("size") ** -0.5
 
@@ -164,21 +170,21 @@ def test_segments_explain_taste_and_the_saved_model_assigns_alike(dataset, tmp_p
         assert sum(scatter(members) for _, members in segments) <= 0.93 * scatter(pairs)
 
 
-def test_reranked_candidates_are_exact_and_their_probability_foretells_later_ratings(dataset, tmp_path):
-    result = dataset.run(learned.rerank_candidates, out_dir=str(tmp_path))
+@runs(learned.rerank_candidates)
+def test_reranked_candidates_are_exact_and_their_probability_foretells_later_ratings(dataset, outcome):
     candidates = f"""
         WITH {RATED}, train AS (FROM rated WHERE rated_at < {TRAINING_CUTOFF}),
         {matrix_of("train")}, {scores_of("train")}, {lists_of("unrounded_scores", "train", 20)}
         SELECT user_id, item_id, score FROM lists"""
-    assert_same_table(result.drop("probability"), dataset.sql(candidates))
-    judged = frame(result).set_index(PAIR)
+    assert_same_table(outcome.result.drop_columns("probability"), dataset.sql(candidates))
+    judged = outcome.result.to_pandas().set_index(PAIR)
     assert judged.probability.between(0, 1).all()
     rated_later = judged.index.isin(pd.MultiIndex.from_frame(dataset.ratings(f"rated_at >= {TRAINING_CUTOFF}")[PAIR]))
     hits, misses = rated_later.sum(), (~rated_later).sum()
     if min(hits, misses) >= ENOUGH:
         area_under_curve = (judged.probability.rank()[rated_later].mean() - (hits + 1) / 2) / misses
         assert area_under_curve > 0.7
-        assert LogisticRegressionModel.load(str(tmp_path / "reranker")).numFeatures > 0
+        assert LogisticRegressionModel.load(str(outcome.out_dir / "reranker")).numFeatures > 0
 
 
 def test_the_reranker_learns_nothing_from_after_the_cutoff(spark, sample_dir):

@@ -86,7 +86,8 @@ def test_staging_measures_what_it_keeps_and_uses_the_configured_folder(spark, tm
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set(CHECKPOINT_DIR, str(tmp_path))
-    staged = stage(session.range(10).selectExpr("id", "repeat('x', 1000) AS text"), keep="id < 4", last="max(id)")
+    texts = session.range(0, 10, numPartitions=50).selectExpr("id", "repeat('x', 1000) AS text")
+    staged = stage(texts, keep="id < 4", last="max(id)")
     assert (staged.rows, staged.frame.count(), staged.measures) == (4, 4, {"last": 9})
     assert 4000 < staged.bytes < 4500
     assert all(Path(path.removeprefix("file:")).is_relative_to(tmp_path) for path in staged.frame.inputFiles())
@@ -94,6 +95,12 @@ def test_staging_measures_what_it_keeps_and_uses_the_configured_folder(spark, tm
     assert not list(tmp_path.rglob("*.parquet"))
 
 
+def test_measures_cover_partitions_that_share_a_writer(spark):
+    staged = stage(spark.range(5000).repartition(100, "id"), total="sum(id)")
+    assert (staged.rows, staged.measures["total"]) == (5000, sum(range(5000)))
+    assert len(staged.frame.inputFiles()) < 100
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -7,6 +7,8 @@ from datetime import datetime, timezone
 import pytest
 
 from cotaste.plans import deliveries
+from cotaste.scaling.staging import run_folder
+from cotaste.sources.filesystem import Location
 from cotaste.sources.textfiles import MalformedLineError
 from cotaste.stores.base import Commit
 from cotaste.stores.inputs import RatingStore
@@ -87,6 +89,16 @@ def test_a_stop_between_two_tables_leaves_both_as_they_were(spark, tmp_path, mon
     assert_holds_matrix_of(store, old + new)
 
 
+def test_commits_leave_no_intermediate_tables_behind(spark, tmp_path):
+    scratch = Location(spark, run_folder(spark))
+    before = set(scratch.names())
+    store = MatrixStore(spark, str(tmp_path / "a store, with % and spaces"))
+    for label in ("first", "second"):
+        store.add_lines(label, table(spark, [(1, "1,2,5")], LINES))
+    assert rows(store.read(store.CELLS)) == [(2, 2, 4)]
+    assert set(scratch.names()) == before
+
+
 def test_a_delivery_quarantines_its_malformed_lines_once(spark, tmp_path):
     store = RatingStore(spark, str(tmp_path))
     lines = table(spark, [(3, "1,2,5"), (1, "1,2,4"), (2, "1,2")], LINES)
