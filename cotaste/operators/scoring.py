@@ -75,7 +75,7 @@ class Scorer:
             longest="coalesce(max(degree), 0)",
             typical="coalesce(ceil(sum(pow(degree, 2)) / sum(degree)), 1)",
         )
-        self.totals = self._row_sizes if totals is None else staged(totals)
+        self._totals = self._row_sizes if totals is None else staged(totals)
         self._block_cells = light_group_limit(by_row)
         self._blocks = stage(self._packed_rows())
 
@@ -117,7 +117,7 @@ class Scorer:
 
         A long row is hashed into several blocks, so that their size is bounded.
         """
-        cells = with_totals(self.cells, self.totals)
+        cells = with_totals(self.cells, self._totals)
         part = "0L"
         if self._row_sizes.measures["longest"] > self._block_cells:
             lengths = self._row_sizes.frame.selectExpr("item_id AS item_a", "degree")

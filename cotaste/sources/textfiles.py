@@ -3,8 +3,9 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from threading import Lock
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cotaste.scaling.budgets import shuffle_partitions
@@ -83,12 +84,21 @@ class Intake:
         with _QUARANTINE_LOCK:
             malformed.selectExpr(*report).write.mode("append").parquet(self.quarantine)
         if self.strict:
-            first = malformed.orderBy("seq").selectExpr(*report).first()
+            first = malformed.orderBy("seq").first()
+            place = _describe_place(malformed.sparkSession, first)
             raise MalformedLineError(
-                f"{layout.feed}: {count} malformed; the first is {first.line!r} at {first.place} ({first.reason})"
+                f"{layout.feed}: {count} malformed; the first is {first.line!r} in {place} ({first.reason})"
             )
 
 
+def _describe_place(spark: SparkSession, first: Row) -> str:
+    """Where a line first stands. Files are not numbered as they are read, so the one in question is now."""
+    if not isinstance(first.seq, Row):
+        return f"line {first.seq}"
+    copies = read_numbered_lines(spark, unquote(first.seq.file)).where(F.col("line") == first.line)
+    return f"line {copies.selectExpr('min(seq)').first()[0]} of {first.seq.file}"
+
+
 def write_listing(rows: DataFrame, listing: Listing, path: str) -> None:
     """Write ``rows`` as a new text folder whose files, in name order, hold the lines in the listing's order.
 

@@ -1,4 +1,4 @@
-"""A worked example of five users and seven items, with its matrix and scores computed by hand."""
+"""A worked example of five users and seven items, with the matrix and scores that the formulas give."""
 
 ITEMS = range(10001, 10008)
 TITLES = dict(zip(ITEMS, ["Alpha", "Bravo", "Charlie", "Delta", "Echo", "Foxtrot", "Golf"]))

@@ -65,8 +65,8 @@ def test_malformed_lines_are_quarantined_unchanged(spark, tmp_path):
 
 
 def test_strict_reading_names_the_first_malformed_line_and_its_file(spark, tmp_path):
-    path = write_text(tmp_path / "ratings.txt", ["1,2,3", "1,2,NaN", "x"])
-    with pytest.raises(MalformedLineError, match=r"2 malformed.*'1,2,NaN'.*ratings\.txt"):
+    path = write_text(tmp_path / "new ratings.txt", ["1,2,3", "1,2,NaN", "x"])
+    with pytest.raises(MalformedLineError, match=r"2 malformed.*'1,2,NaN' in line 2 of .*ratings\.txt"):
         Intake(str(tmp_path / "bad"), strict=True).load(read_lines(spark, path), layouts.RATINGS)
 
 
