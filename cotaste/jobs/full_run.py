@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cotaste.jobs import stages
 from cotaste.operators.profiles import user_profiles
+from cotaste.operators.recommendations import exclude_watched
 from cotaste.operators.scoring import Scorer
 from cotaste.scaling.staging import stage
 from cotaste.sources import layouts
@@ -39,9 +40,9 @@ def recommend_from_files(
     write_listing(user_profiles(rated), layouts.PROFILE_LISTING, profiles_output)
     scorer = Scorer.from_ratings(rated)
     write_listing(scorer.cells.frame, layouts.MATRIX_LISTING, matrix_output)
-    scores = stage(scorer.scores(rated))
+    scores = stage(scorer.marked_scores(rated, seen=watched))
     write_listing(scores.frame, layouts.SCORE_LISTING, scores_output)
-    return stages.write_recommendations(scores, watched, catalogue, recommendations_output)
+    return stages.write_recommendations(scores.where("unseen"), catalogue, recommendations_output)
 
 
 class ResumableRun:
@@ -99,8 +100,8 @@ class ResumableRun:
         paths = {layouts.SCORES: self.scores(), **seen, layouts.TITLES: self.titles}
 
         def write(commit: Commit) -> None:
-            inputs = commit.intake(self._strict).load_files(self.spark, paths)
-            rows = stages.write_recommendations(*inputs, commit.path("lines"))
+            scored, watched, catalogue = commit.intake(self._strict).load_files(self.spark, paths)
+            rows = stages.write_recommendations(exclude_watched(scored, watched), catalogue, commit.path("lines"))
             rows.write.parquet(commit.path("rows"))
 
         return self.store.commit("-".join(["recommendations", *self._digests.values()]), write)

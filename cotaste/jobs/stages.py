@@ -78,12 +78,13 @@ def recommendations_job(
     The lines no longer name the item, so the rows (user_id, item_id, title, score) are returned as well.
     """
     intake = open_job(spark, [output], quarantine, strict)
-    inputs = intake.load_files(spark, {layouts.SCORES: scores, layouts.HISTORY: history, layouts.TITLES: titles})
-    return write_recommendations(*inputs, output)
+    paths = {layouts.SCORES: scores, layouts.HISTORY: history, layouts.TITLES: titles}
+    scored, watched, catalogue = intake.load_files(spark, paths)
+    return write_recommendations(exclude_watched(scored, watched), catalogue, output)
 
 
-def write_recommendations(scores: DataFrame | Staged, history: DataFrame, titles: DataFrame, output: str) -> DataFrame:
-    """Stage four on typed rows."""
-    titled = attach_titles(exclude_watched(scores, history), titles).select(*USER_ITEM, "title", "score")
+def write_recommendations(unwatched: DataFrame | Staged, titles: DataFrame, output: str) -> DataFrame:
+    """Write the ``unwatched`` scores as recommendation lines and return them with their titles."""
+    titled = attach_titles(unwatched, titles).select(*USER_ITEM, "title", "score")
     write_listing(titled, layouts.RECOMMENDATION_LISTING, output)
     return titled

@@ -60,15 +60,7 @@ class FactorTrainer:
         if index.rows > _LARGEST_INDEX:
             raise ValueError(f"{index.rows} users and items are more than ALS can index")
         self._index = {side: index.where(f"side = '{side}'", rows=index.measures[side]) for side in _SIDES}
-        rows = observations.frame
-        # Each id is divided in its own way, or the parts would form separate models with unrelated axes.
-        for side in _SIDES:
-            divided = self._index[side].where("part = 1", rows=index.measures["divided"])
-            rows = lookup(rows, divided.select(f"id AS {side}_id", "parts"), f"{side}_id", "left").selectExpr(
-                *rows.columns, f"pmod(xxhash64('{side}', user_id, item_id), coalesce(parts, 1)) AS part"
-            )
-            numbers = self._index[side].select(f"id AS {side}_id", "part", f"int(position) AS {side}_number")
-            rows = lookup(rows, numbers, [f"{side}_id", "part"]).drop("part")
+        rows = self._numbered(self._numbered(observations.frame, "user"), "item")
         self._rows = stage(rows.select("user_number", "item_number", "value"))
 
     def fit(self, rank: int, regularization: float, passes: int = 5, confidence: float | None = None) -> Factors:
@@ -93,7 +85,20 @@ class FactorTrainer:
         divisor = "parts" if confidence is None else "1"
         return Factors(self._by_id(model.userFactors, "user", divisor), self._by_id(model.itemFactors, "item", divisor))
 
+    def _numbered(self, rows: DataFrame, side: str) -> DataFrame:
+        """Add the number under which ALS sees each row's user or item."""
+        ids, keys = self._index[side], [f"{side}_id"]
+        if ids.measures["divided"]:
+            divided = ids.where("part = 1", rows=ids.measures["divided"]).select(f"id AS {side}_id", "parts")
+            # Each id is divided in its own way, or the parts would form separate models with unrelated axes.
+            part = f"pmod(xxhash64('{side}', user_id, item_id), coalesce(parts, 1)) AS part"
+            rows = lookup(rows, divided, keys, "left").selectExpr(*rows.columns, part)
+            keys.append("part")
+        numbers = ids.select(f"id AS {side}_id", "part", f"int(position) AS {side}_number")
+        return lookup(rows, numbers, keys).drop("part")
+
     def _by_id(self, fitted: DataFrame, side: str, divisor: str) -> DataFrame:
+        """The ``fitted`` factors under their true ids; those of an id's parts are summed over ``divisor``."""
         numbered = fitted.selectExpr("bigint(id) AS position", "CAST(features AS array<double>) AS factors")
         parts = numbered.join(sized(self._index[side]), "position").withColumnRenamed("id", f"{side}_id")
         whole = parts.where("parts = 1").select(f"{side}_id", "factors")

@@ -31,7 +31,7 @@ def recommend(ratings: DataFrame, titles: DataFrame, history: DataFrame | None =
 
 def exclude_watched(scores: DataFrame | Staged, history: DataFrame) -> DataFrame:
     """The stored ``scores`` whose pair is not in ``history``. Users without history keep everything."""
-    return lookup(scores, distinct_pairs(history), USER_ITEM, "left_anti")
+    return lookup(scores, distinct_pairs(history), USER_ITEM, "left_anti", rescan=True)
 
 
 def top_items(scores: DataFrame, count: int = 10) -> DataFrame:

@@ -24,9 +24,10 @@ from cotaste.scaling.staging import Staged, stage, staged
 RAW_TERM = "(rating * cnt) / total"
 
 _ROUNDED_SUM = {"hundredths": f"sum({hundredths('raw_term')} * (times * copies))"}
+_SCORE = "hundredths / 100D AS score"
 
 # The block with which a seen pair enters the sums: its one candidate, adding nothing.
-_VETO = "struct(array(seen_item) AS items, array(0L) AS counts, array(1L) AS totals, 0L AS copies)"
+_SEEN_BLOCK = "struct(array(seen_item) AS items, array(0L) AS counts, array(1L) AS totals, 0L AS copies)"
 
 # The bytes of a packed block: three numbers per cell and a fixed part.
 _BLOCK_BYTES = "24L * size(block.items) + 120"
@@ -91,15 +92,21 @@ class Scorer:
 
     def scores(self, ratings: DataFrame, seen: DataFrame | None = None) -> DataFrame:
         """The ``score`` of every user and candidate with a term, except the pairs in ``seen``."""
-        return self.score_hundredths(ratings, seen).selectExpr(*USER_ITEM, "hundredths / 100D AS score")
+        return self.score_hundredths(ratings, seen).selectExpr(*USER_ITEM, _SCORE)
 
     def score_hundredths(self, ratings: DataFrame, seen: DataFrame | None = None) -> DataFrame:
         """As ``scores``, in whole ``hundredths``, which can be added to other runs' without error."""
-        return self._sum_terms(ratings, seen, **_ROUNDED_SUM)
+        return self._sum_terms(ratings, seen, **_ROUNDED_SUM).where("unseen").drop("unseen")
+
+    def marked_scores(self, ratings: DataFrame, seen: DataFrame) -> DataFrame:
+        """As ``scores``, but the pairs in ``seen`` stay, and ``unseen`` tells the others from them."""
+        sums = self._sum_terms(ratings, seen, **_ROUNDED_SUM, has_term="some(seen_item IS NULL)")
+        return sums.where("has_term").selectExpr(*USER_ITEM, _SCORE, "unseen")
 
     def unrounded_scores(self, ratings: DataFrame, seen: DataFrame | None = None) -> DataFrame:
         """As ``scores``, but no term is rounded."""
-        return self._sum_terms(ratings, seen, score="sum(rating * cnt * (times * copies)) / max(total)")
+        sums = self._sum_terms(ratings, seen, score="sum(rating * cnt * (times * copies)) / max(total)")
+        return sums.where("unseen").drop("unseen")
 
     def contributions(self, ratings: DataFrame, lists: DataFrame) -> DataFrame:
         """The ``hundredths`` that each ``source_item`` adds to the scores of the items in users' short ``lists``."""
@@ -129,17 +136,16 @@ class Scorer:
         return packed.selectExpr("source_item", block)
 
     def _sum_terms(self, ratings: DataFrame, seen: DataFrame | None, **sums: str) -> DataFrame:
-        """The aggregates ``sums`` over the terms of each user and unseen candidate.
+        """The aggregates ``sums`` over the terms of each user and candidate, and whether it is ``unseen``.
 
-        Seen pairs ride along in the ratings' shuffle and veto their candidate in the same aggregation,
+        Seen pairs ride along in the ratings' shuffle and mark their candidate in the same aggregation,
         which spares an anti join, and with it a shuffle, of the far larger scores.
         """
         rows = _rated(ratings)
         if seen is not None:
             rows = stack(rows, seen.selectExpr("user_id", "item_id AS seen_item"))
         aggregates = {**sums, "unseen": "every(seen_item IS NULL)"}
-        parts = (summarize(terms, USER_ITEM, **aggregates) for terms in self._terms_by_user(rows))
-        return stack(*parts).where("unseen").drop("unseen")
+        return stack(*(summarize(terms, USER_ITEM, **aggregates) for terms in self._terms_by_user(rows)))
 
     def _terms_by_user(self, rows: DataFrame) -> list[DataFrame]:
         """The terms of light users, each user within one task, and if there are any, those of heavy users.
@@ -177,12 +183,13 @@ class Scorer:
             )
             blocks = blocks.join(popular, "source_item", "left_semi")
             sources = "block, fetched"
+        # Either way ``blocks`` has been measured to fit the broadcast limit.
         # Sorting keeps a user's sums in the processor's cache while they are being added to.
         return (
             rows.repartition(task_count(rows.sparkSession, term_count), *spread_by)
             .sortWithinPartitions("user_id")
             .join(F.broadcast(blocks), "source_item", "left")
-            .selectExpr(*carried, f"inline(array(coalesce({sources}, IF(seen_item IS NULL, NULL, {_VETO}))))")
+            .selectExpr(*carried, f"inline(array(coalesce({sources}, IF(seen_item IS NULL, NULL, {_SEEN_BLOCK}))))")
             .selectExpr("*", "posexplode(items) AS (place, item_id)")
             .selectExpr(*carried, "item_id", "copies", "counts[place] AS cnt", "totals[place] AS total")
             .selectExpr("*", f"{RAW_TERM} AS raw_term")

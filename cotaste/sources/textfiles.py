@@ -37,7 +37,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines (seq, line) of a file or folder.
 
     ``seq`` is unique and sorts lines as they stand in the files, taken in name order. Only a line
-    feed ends a line; a carriage return is left to the layout, which treats it as padding.
+    feed ends a line; a carriage return is left to the layout, which treats it as padding. A byte order
+    mark that opens a file is not part of its first line.
     """
     return spark.read.text(path, lineSep="\n").selectExpr(
         "struct(_metadata.file_path AS file, _metadata.file_block_start AS split,"
@@ -92,7 +93,7 @@ class Intake:
 
 
 def _describe_place(spark: SparkSession, first: Row) -> str:
-    """Where a line first stands. Files are not numbered as they are read, so the one in question is now."""
+    """The line's number and file. Numbering takes extra passes, so it is done only here, for that one file."""
     if not isinstance(first.seq, Row):
         return f"line {first.seq}"
     copies = read_numbered_lines(spark, unquote(first.seq.file)).where(F.col("line") == first.line)
