@@ -11,6 +11,7 @@ from cotaste.models.retrieval import best_unseen_items
 from cotaste.operators.evaluation import actual_ratings, split_by_time
 from cotaste.operators.ratings import ON_SCALE
 from cotaste.plans.workspace import TRAINING_CUTOFF, Workspace
+from cotaste.scaling.overlap import overlapped
 
 
 def rating_biases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +66,9 @@ def rerank_candidates(
 ) -> DataFrame:
     """Each user's twenty best candidates at the cutoff, with a saved model's chance that they get rated later."""
     space = Workspace(spark, data_dir, out_dir)
-    model = reranker.fit_reranker(space.timed_ratings, cutoff)
+    ratings = space.timed_ratings
+    steps = (reranker.fit_reranker, reranker.candidate_features)
+    model, candidates = overlapped(spark, lambda step: step(ratings, cutoff), steps)
     if model is not None:
         model.save(space.output("reranker"))
-    return reranker.rerank(reranker.candidate_features(space.timed_ratings, cutoff), model)
+    return reranker.rerank(candidates, model)
