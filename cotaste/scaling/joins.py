@@ -125,10 +125,15 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Keys, row_cost: float =
         right = _place_on_grid(right, grids, keys, hashed="_width", copied="_height")
         keys = [*keys, "_height_at", "_width_at"]
     tasks = task_count(spark, grids.measures["joined"] * row_cost)
-    joined = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)
+    joined = _hashed(left, tasks, keys).join(_hashed(right, tasks, keys).hint("merge"), keys)
     return joined.drop("_height_at", "_width_at")
 
 
+def _hashed(rows: DataFrame, tasks: int, keys: list[str]) -> DataFrame:
+    # A join raises a bare repartition to the session's partition count; a rename in between keeps ``tasks``.
+    return rows.withColumnRenamed(keys[0], "_key").repartition(tasks, "_key", *keys[1:]).toDF(*rows.columns)
+
+
 def _place_on_grid(rows: DataFrame, grids: Staged, keys: list[str], hashed: str, copied: str) -> DataFrame:
     return lookup(rows, grids, keys, "left", rescan=True).selectExpr(
         *rows.columns,
@@ -139,9 +144,7 @@ def _place_on_grid(rows: DataFrame, grids: Staged, keys: list[str], hashed: str,
 
 def fan_out(rows: DataFrame, table: DataFrame | Staged, keys: Keys) -> DataFrame:
     """Join each of ``rows`` to all its matches in ``table``: by broadcast if that fits, else in tiles."""
-    spark = rows.sparkSession
     table = staged(table)
     if not table.fits_broadcast:
         return tiled_join(rows, table.frame, keys)
-    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks).join(sized(table), key_list(keys))
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism).join(sized(table), key_list(keys))

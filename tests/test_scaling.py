@@ -49,6 +49,12 @@ def test_a_tiled_join_equals_the_plain_join_and_spreads_the_hot_key(cramped):
     assert largest_task_share(joined) < 0.4
 
 
+def test_a_small_tiled_join_is_not_blown_up_to_the_sessions_partition_count(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": 200}):
+        joined = tiled_join(skewed(spark, 300), skewed(spark, 200).withColumnRenamed("id", "other"), "key")
+        assert joined.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_the_pairs_of_a_heavy_group_are_complete_and_spread(cramped):
     members = skewed(cramped, 300).dropna()
     pairs = member_pairs(members.union(members), "key", "id").selectExpr("key", "a.id AS a", "b.id AS b")

@@ -1,5 +1,8 @@
 """The recommender's arithmetic on cases small enough to work out by hand."""
 
+import random
+from collections import Counter
+
 import pytest
 
 from cotaste.operators.matrix import cooccurrence, item_totals, row_totals
@@ -82,6 +85,17 @@ def test_scores_against_a_stored_matrix(spark, cells, rated, expected):
     assert rows(Scorer.from_stored(table(spark, cells, CELLS)).scores(table(spark, [rated], RATINGS))) == expected
 
 
+def test_the_matrix_is_symmetric_and_scores_are_the_same_under_any_order_and_plan(spark, cramped):
+    draw = random.Random(5)
+    rated = [(draw.choice([0, draw.randrange(40)]), draw.randrange(25), draw.uniform(-1, 6)) for _ in range(300)]
+    ordered, scattered = table(spark, sorted(rated), RATINGS), table(cramped, rated, RATINGS).repartition(7)
+    cells = rows(cooccurrence(scattered))
+    assert cells == sorted((item_b, item_a, count) for item_a, item_b, count in cells)
+    assert sum(cell[2] for cell in cells) == sum(size**2 for size in Counter(row[0] for row in rated).values())
+    first, second = (rows(Scorer.from_ratings(each).scores(each)) for each in (ordered, scattered))
+    assert first == second
+
+
 def test_ids_and_totals_exceed_32_bits(spark):
     cells = table(spark, [(3_000_000_000, item, 2_000_000_000) for item in (1, 2)], CELLS)
     assert rows(row_totals(cells)) == [(3_000_000_000, 4_000_000_000)]
