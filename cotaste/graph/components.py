@@ -1,8 +1,10 @@
-"""Islands of the catalogue: the items that chains of common raters connect."""
+"""Connected components, and with them the islands of the catalogue."""
+
+from itertools import count
 
 from pyspark.sql import DataFrame
 
-from cotaste.frames import ITEM_PAIR, USER_ITEM, summarize
+from cotaste.frames import USER_ITEM, summarize
 from cotaste.scaling.groups import with_group_values
 from cotaste.scaling.joins import lookup
 from cotaste.scaling.staging import Staged, stage
@@ -11,38 +13,48 @@ from cotaste.scaling.staging import Staged, stage
 def item_components(ratings: DataFrame) -> DataFrame:
     """Each rated item's ``component_id``, the smallest item id in its island, and ``component_size``.
 
-    A user's items are tied to one of them, which connects the same items as all their pairs would. The
-    graph is then contracted: in each pass every item merges into the neighbour with the smallest hash.
-    That shrinks any graph by a constant factor on average, so even a long chain takes few passes.
+    A user's items are tied to one of them, which connects the same items as all their pairs would.
     """
     spokes = with_group_values(ratings.select(*USER_ITEM), "user_id", hub="min(item_id)")
-    links = stage(spokes.selectExpr("hub AS item_a", "item_id AS item_b").distinct(), open="count_if(item_a < item_b)")
-    items = links.frame.selectExpr("item_b AS item_id").distinct()
-    edges, remaining = links.where("item_a < item_b"), links.measures["open"]
-    merges = []
-    while remaining:
-        merges.append(_merge_targets(edges.frame, seed=len(merges)))
-        edges = _contract(edges, merges[-1])
-        remaining = edges.rows
+    return connected_components(spokes.selectExpr("hub AS a", "item_id AS b")).withColumnRenamed("node", "item_id")
 
-    roots = items.selectExpr("item_id", "item_id AS node")
-    for merge in merges:
-        roots = lookup(roots, merge, "node", "left").selectExpr("item_id", "coalesce(target, node) AS node")
-    labelled = with_group_values(stage(roots), "node", component_id="min(item_id)", component_size="count(*)")
-    return labelled.select("item_id", "component_id", "component_size")
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """Every ``node`` of the ``links`` (a, b) with its component's smallest node, ``component_id``, and its size.
 
-def _merge_targets(edges: DataFrame, seed: int) -> Staged:
-    """For every ``node`` with an edge, the ``target`` it merges into: itself or a neighbour."""
-    lower = f"IF(xxhash64({seed}, item_a) < xxhash64({seed}, item_b), item_a, item_b) AS lower"
-    ends = edges.selectExpr("explode(array(item_a, item_b)) AS node", lower)
-    return stage(summarize(ends, "node", target=f"min_by(lower, xxhash64({seed}, lower))"))
+    The graph is contracted: in each pass every node merges into its first neighbour. Passes alternate between
+    the order of ids, which collapses a star around its smallest node at once, and a hashed order, which shrinks
+    any graph by a constant factor on average, so that even a long chain takes few passes.
+    """
+    ordered = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    edges, merges = stage(ordered), []
+    for turn in count():
+        merges.append(_merge_targets(edges.frame, f"xxhash64({turn}, {{}})" if turn % 2 else "{}"))
+        edges, previous = _contract(edges, merges[-1]), edges
+        previous.discard()
+        if not edges.rows:
+            break
+
+    roots = merges[-1]
+    for merge in reversed(merges[:-1]):
+        followed = lookup(merge, roots.select("node AS target", "target AS root"), "target", "left")
+        roots, previous = stage(followed.selectExpr("node", "coalesce(root, target) AS target")), roots
+        previous.discard()
+        merge.discard()
+    components = summarize(roots.frame, "target", component_id="min(node)", component_size="count(*)")
+    return lookup(roots, components, "target").select("node", "component_id", "component_size")
+
+
+def _merge_targets(edges: DataFrame, order: str) -> Staged:
+    """For every ``node`` with an edge, the ``target`` it merges into: itself or a neighbour, the first in ``order``."""
+    lower = f"IF({order.format('a')} < {order.format('b')}, a, b) AS lower"
+    ends = edges.selectExpr("explode(array(a, b)) AS node", lower)
+    return stage(summarize(ends, "node", target=f"min_by(lower, {order.format('lower')})"))
 
 
 def _contract(edges: Staged, merge: Staged) -> Staged:
     """The distinct edges between different merge targets."""
-    for end in ITEM_PAIR:
+    for end in "ab":
         edges = lookup(edges, merge.select(f"node AS {end}", f"target AS {end}_target"), end)
-    targets = "item_a_target, item_b_target"
-    contracted = edges.selectExpr(f"least({targets}) AS item_a", f"greatest({targets}) AS item_b")
-    return stage(contracted.where("item_a < item_b").distinct())
+    contracted = edges.selectExpr("least(a_target, b_target) AS a", "greatest(a_target, b_target) AS b")
+    return stage(contracted.where("a < b").distinct())
