@@ -8,8 +8,6 @@ BROADCAST_BYTES = "spark.cotaste.broadcastBytes"
 TASK_ROWS = "spark.cotaste.taskRows"
 TASKS_PER_CORE = "spark.cotaste.tasksPerCore"
 
-_WRITERS_PER_CORE = 2
-
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured, uncompressed table that may be broadcast."""
@@ -37,8 +35,3 @@ def task_count(spark: SparkSession, rows: float) -> int:
     waves = max(1, math.ceil(rows / task_rows(spark) / cores))
     most = max(cores * int(spark.conf.get(TASKS_PER_CORE, "64")), shuffle_partitions(spark))
     return min(cores * waves, most)
-
-
-def writer_count(spark: SparkSession) -> int:
-    """The most tasks that should write one table. Each file has a fixed cost, so small partitions share a writer."""
-    return max(_WRITERS_PER_CORE * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
