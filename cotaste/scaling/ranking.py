@@ -1,12 +1,9 @@
 """Ranks within groups and positions within a whole table, without a single-task sort."""
 
-from itertools import accumulate
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cotaste.frames import Keys, key_list, summarize
-from cotaste.scaling.budgets import broadcast_bytes
 from cotaste.scaling.staging import stage
 
 
@@ -32,12 +29,8 @@ def number_runs(rows: DataFrame, run: list[str], serial: str) -> DataFrame:
     """Add a ``position`` from 1 to stored rows that form runs of consecutive ``serial`` numbers.
 
     A run is the output of one task or one file split; runs follow each other in the order of the
-    ``run`` columns. Only their lengths are collected, one row per run, to work out where each starts.
+    ``run`` columns. Only their lengths are brought together and broadcast, one row per task that wrote them.
     """
     lengths = summarize(rows, run, first=f"min({serial})", length="count(*)")
-    runs = lengths.toArrow().sort_by([(column, "ascending") for column in run])
-    starts = accumulate(runs["length"].to_pylist(), initial=1)
-    shifts = pa.array([start - first for start, first in zip(starts, runs["first"].to_pylist())], pa.int64())
-    strategy = "broadcast" if runs.nbytes <= broadcast_bytes(rows.sparkSession) else "merge"
-    by_run = rows.sparkSession.createDataFrame(runs.select(run).append_column("_shift", shifts))
-    return rows.join(by_run.hint(strategy), run).selectExpr(*rows.columns, f"{serial} + _shift AS position")
+    shifts = lengths.selectExpr(*run, f"sum(length) OVER (ORDER BY {', '.join(run)}) - length + 1 - first AS _shift")
+    return rows.join(F.broadcast(shifts), run).selectExpr(*rows.columns, f"{serial} + _shift AS position")

@@ -103,13 +103,22 @@ def stage(frame: DataFrame, keep: str = "true", **measures: str) -> Staged:
     return table
 
 
+class Scope(list[Staged]):
+    """The tables staged within a ``staging_scope``."""
+
+    def keep(self, table: Staged) -> Staged:
+        """Let ``table`` outlast the block."""
+        self[:] = [other for other in self if other is not table]
+        return table
+
+
 @contextmanager
-def staging_scope() -> Iterator[None]:
+def staging_scope() -> Iterator[Scope]:
     """Discard at the end of the block what was staged inside it, so that a long-running job leaves nothing behind."""
-    tables: list[Staged] = []
+    tables = Scope()
     token = _scope.set(tables)
     try:
-        yield
+        yield tables
     finally:
         _scope.reset(token)
         for table in tables:
