@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from cotaste.frames import summarize
 from cotaste.llm.batches import bounds_of, equal_runs, owners_of, ranges, text_slices
 from cotaste.llm.tables import TEXTS
-from cotaste.llm.tokenizer import CachingEncoder, Tokenizer
+from cotaste.llm.tokenizer import Tokenizer
 from cotaste.schemas import conform
 
-# The text that one task packs. The more it is, the more of its words the task has encoded before.
-_TASK_BYTES = 256 << 20
+# The text that one task packs: enough to make up for loading the tokenizer.
+_TASK_BYTES = 96 << 20
 
 
 class BestFitBins:
@@ -108,12 +108,12 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 def _pack(
     batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, end_id: int, length: int, open_bins: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder, shard, bins = CachingEncoder(tokenizer), None, None
+    shard = bins = None
     within_shards = (batch[run] for batch in batches for run in equal_runs(batch["shard"].to_numpy()))
     for rows, texts in text_slices(within_shards, 5 << 20):
         if rows["shard"][0].as_py() != shard:
             shard, bins = rows["shard"][0].as_py(), BestFitBins(length, open_bins)
-        ids, bounds = encoder.encode(texts)
+        ids, bounds = tokenizer.encode_texts(texts)
         ids, sizes = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
         counts = -(-sizes // length)
         owners, numbers = owners_of(bounds_of(counts)), ranges(np.zeros_like(counts), counts)

@@ -11,9 +11,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 
 from cotaste.llm.batches import cut_strings, lists, split_words, utf8_bytes
+from cotaste.llm.merges import WordMerges
 
 # No pre-token can hold this string, so it can keep the pre-tokens of one call apart.
 _SEPARATOR = "\x00a 0\x01"
@@ -22,6 +24,20 @@ _PRE_TOKENS_PER_CALL = 200
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _LETTER, _DIGIT, _OTHER, _SPACE = range(4)
 
+# The normalizer and the split pattern of byte-pair encoding with word ends, as tokenizer files state them.
+_LOWER_CASING = {
+    "type": "Sequence",
+    "normalizers": [
+        {"type": "NFC"},
+        {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+        {"type": "Lowercase"},
+    ],
+}
+_LETTER_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# A plain word has Latin, Greek or Cyrillic letters that NFC leaves alone and that lower-case one to one, then signs.
+_CLOSING_SIGNS = '.,;:!?")#$%&*'
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-įı-žΑ-ΡΣ-ώЀ-џ]{{1,32}}[{_CLOSING_SIGNS}]*$"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of the tokenizer file ``name`` in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -48,6 +64,7 @@ class Tokenizer:
         plain_added = not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
         if not plain_added or not (self._byte_level or self._drops_white_space()):
             raise ValueError(f"{path}: the tokenizer must be plain byte-level BPE or drop white space between words")
+        self._merges = WordMerges(settings["model"]) if _splits_into_letter_runs(settings) else None
 
     def _drops_white_space(self) -> bool:
         library = tokenizers.Tokenizer.from_str(self._definition)
@@ -64,7 +81,33 @@ class Tokenizer:
         return cut_strings(data, starts), np.searchsorted(starts, bounds)
 
     def encode(self, pre_tokens: pa.StringArray) -> pa.ListArray:
-        """The ids of each pre-token."""
+        """The ids of each pre-token.
+
+        The library spends most of its time per word on bookkeeping. So where the tokenizer allows it, plain words
+        are merged all at once, and the library encodes only their closing signs and all other pre-tokens.
+        """
+        if self._merges is None:
+            return self._encode_by_library(pre_tokens)
+        is_plain = pc.match_substring_regex(pre_tokens, _PLAIN_WORD).to_numpy(False)
+        data, bounds = utf8_bytes(pre_tokens)
+        letters = pc.binary_length(pc.ascii_rtrim(pre_tokens, _CLOSING_SIGNS)).to_numpy() * is_plain
+        halves = cut_strings(data, np.append(np.column_stack([bounds[:-1], bounds[:-1] + letters]), bounds[-1]))
+        words = pc.utf8_lower(halves.take(2 * np.flatnonzero(is_plain))).dictionary_encode()
+        rests = halves.take(np.arange(1, len(halves), 2)).dictionary_encode()
+        known = pa.concat_arrays([self._merges.encode(words.dictionary), self._encode_by_library(rests.dictionary)])
+        places = np.column_stack([np.full(len(pre_tokens), -1), len(words.dictionary) + rests.indices.to_numpy()])
+        places[is_plain, 0] = words.indices.to_numpy()
+        both = known.take(pa.array(places.ravel(), mask=places.ravel() < 0))
+        return lists(both.offsets.to_numpy()[::2], both.values)
+
+    def encode_texts(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts``, and the bounds of each text's share of them."""
+        pre_tokens, bounds = self.split(texts)
+        coded = pre_tokens.dictionary_encode()
+        running = self.encode(coded.dictionary).take(coded.indices)
+        return running.values.to_numpy(), running.offsets.to_numpy()[bounds].astype(np.int64)
+
+    def _encode_by_library(self, pre_tokens: pa.StringArray) -> pa.ListArray:
         library = self._library
         parts = [np.empty(0, np.uint32)]
         for start in range(0, len(pre_tokens), _PRE_TOKENS_PER_CALL):
@@ -142,21 +185,14 @@ def _character_kinds(data: np.ndarray) -> np.ndarray:
     return kinds
 
 
-class CachingEncoder:
-    """Encodes texts, remembering the ids of the first ``capacity`` distinct pre-tokens, which hold the common ones."""
-
-    def __init__(self, tokenizer: Tokenizer, capacity: int = 750_000):
-        self._tokenizer = tokenizer
-        self._capacity = capacity
-        self._known = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
-
-    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts``, and the bounds of each text's share of them."""
-        pre_tokens, bounds = self._tokenizer.split(texts)
-        coded = pa.concat_arrays([self._known, pre_tokens]).dictionary_encode()
-        known = len(self._known)
-        ids = pa.concat_arrays([self._ids, self._tokenizer.encode(coded.dictionary[known:])])
-        self._known, self._ids = coded.dictionary[: self._capacity], ids[: self._capacity]
-        running = ids.take(coded.indices[known:])
-        return running.values.to_numpy(), running.offsets.to_numpy()[bounds].astype(np.int64)
+def _splits_into_letter_runs(settings: dict) -> bool:
+    """Whether this is plain byte-pair encoding of lower-cased runs of letters, digits and signs, with word ends."""
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    steps = [(step["type"], step.get("pattern"), step.get("add_prefix_space")) for step in splitter.get("pretokenizers", [])]
+    return (
+        settings["normalizer"] == _LOWER_CASING
+        and steps == [("Split", {"Regex": _LETTER_RUNS}, None), ("ByteLevel", None, False)]
+        and bool(model.get("end_of_word_suffix"))
+        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
+        and all("<" in token["content"] for token in settings["added_tokens"])
+    )
