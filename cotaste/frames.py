@@ -23,6 +23,12 @@ def summarize(rows: DataFrame, keys: Keys, /, **aggregates: str) -> DataFrame:
     return rows.groupBy(*key_list(keys)).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A digest of all ``rows``, repeats counted, that depends on neither their order nor their files."""
+    sums = rows.selectExpr("count(*)", "coalesce(sum(CAST(xxhash64(*) AS decimal(38, 0))), 0)").first()
+    return f"{sums[0]}-{int(sums[1]) % 2**64:016x}"
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """The rows of all ``frames``, matched by column name; a column that one lacks is null there."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.cotaste.broadcastBytes"
 TASK_ROWS = "spark.cotaste.taskRows"
 TASKS_PER_CORE = "spark.cotaste.tasksPerCore"
+PARTITION_BYTES = "spark.cotaste.partitionBytes"
+
+MOST_PARTITIONS = 4096
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -35,3 +38,8 @@ def task_count(spark: SparkSession, rows: float) -> int:
     waves = max(1, math.ceil(rows / task_rows(spark) / cores))
     most = max(cores * int(spark.conf.get(TASKS_PER_CORE, "64")), shuffle_partitions(spark))
     return min(cores * waves, most)
+
+
+def partition_count(spark: SparkSession, size: int) -> int:
+    """Into how many folders a table of ``size`` bytes is divided if later steps read only some of its keys."""
+    return min(MOST_PARTITIONS, max(1, math.ceil(size / int(spark.conf.get(PARTITION_BYTES, str(32 << 20))))))

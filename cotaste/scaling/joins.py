@@ -94,6 +94,15 @@ def sized(table: Staged) -> DataFrame:
     return table.frame.hint("shuffle_hash" if partition_fits else "merge")
 
 
+def join_once(facts: DataFrame, table: DataFrame | Staged, keys: Keys, how: str = "inner") -> DataFrame:
+    """As ``lookup``, for facts that are too large to store or to read twice.
+
+    If the table is too large to broadcast, hot keys are left to adaptive execution, which sees the size of every
+    shuffled partition and splits the large ones over several tasks.
+    """
+    return facts.join(sized(staged(table)), key_list(keys), how)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Keys, row_cost: float = 1.0) -> DataFrame:
     """A many-to-many inner join whose tasks are balanced by the rows they put out.
 

@@ -83,8 +83,8 @@ class Staged:
         Location(self.frame.sparkSession, self._path).remove()
 
 
-def stage(frame: DataFrame, keep: str = "true", **measures: str) -> Staged:
-    """Store the rows of ``frame`` that satisfy ``keep``.
+def stage(frame: DataFrame, keep: str = "true", partition_by: str | None = None, **measures: str) -> Staged:
+    """Store the rows of ``frame`` that satisfy ``keep``, in a folder for each value of ``partition_by`` if given.
 
     ``measures`` are aggregate expressions over all rows, kept or not. They are taken in the same pass.
     """
@@ -95,7 +95,7 @@ def stage(frame: DataFrame, keep: str = "true", **measures: str) -> Staged:
     observation = Observation()
     observed = frame.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in wanted.items()))
     path = scratch_path(spark, "staged")
-    stored = write_table(observed.where(keep), path, _NO_SUCCESS_MARKER)
+    stored = write_table(observed.where(keep), path, _NO_SUCCESS_MARKER, partition_by)
     taken = observation.get
     table = Staged(stored, taken.pop("_rows"), taken.pop("_bytes") or 0, taken.pop("_widest") or 0, taken, path)
     if (scope := _scope.get()) is not None:
@@ -114,7 +114,7 @@ class Scope(list[Staged]):
 
 @contextmanager
 def staging_scope() -> Iterator[Scope]:
-    """Discard at the end of the block what was staged inside it, so that a long-running job leaves nothing behind."""
+    """Discard at the end of the block, or of the function that this decorates, what was staged inside it."""
     tables = Scope()
     token = _scope.set(tables)
     try:

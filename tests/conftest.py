@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from cotaste.scaling.budgets import BROADCAST_BYTES, TASK_ROWS, TASKS_PER_CORE
+from cotaste.scaling.budgets import BROADCAST_BYTES, PARTITION_BYTES, TASK_ROWS, TASKS_PER_CORE
 from cotaste.session import local_session
 from tests.odd_tables import write_odd_tables
 from tests.support import Dataset
@@ -25,6 +25,7 @@ def cramped(spark):
     session.conf.set(BROADCAST_BYTES, "900")
     session.conf.set(TASK_ROWS, "60")
     session.conf.set(TASKS_PER_CORE, "1")
+    session.conf.set(PARTITION_BYTES, "8000")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     session.conf.set("spark.sql.ansi.enabled", "false")
