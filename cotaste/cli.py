@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cotaste.jobs import full_run, stages
 from cotaste.plans import deliveries, files, graphs, learned, lists, related, reports, steps, streams
+from cotaste.scaling.staging import staging_scope
 from cotaste.schemas import SchemaError
 from cotaste.session import job_session
 from cotaste.sources.filesystem import refuse_existing
 from cotaste.sources.textfiles import MalformedLineError
+from cotaste.streaming.replay import ChangedInputError
 
 JOBS = {
     "run": full_run.recommend_from_files,
@@ -43,12 +45,16 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def run_query(spark: SparkSession, name: str, data_dir: str, output: str, work_dir: str | None = None) -> None:
+def run_query(
+    spark: SparkSession, name: str, data_dir: str, output: str, work_dir: str | None = None, label: str | None = None
+) -> None:
     """Run a named query on a folder of tables and write its result as a Parquet table."""
     query = named_queries()[name]
     refuse_existing(spark, output)
-    writes_files = "out_dir" in inspect.signature(query).parameters
-    query(spark, data_dir, **({"out_dir": work_dir} if writes_files else {})).write.parquet(output)
+    options = {"out_dir": work_dir, "label": label}
+    taken = {option: options[option] for option in inspect.signature(query).parameters if option in options}
+    with staging_scope():
+        query(spark, data_dir, **taken).write.parquet(output)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -62,7 +68,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job = run_query if command == "query" else JOBS[command]
     try:
         outcome = job(job_session(f"cotaste {command}"), **options)
-    except (FileExistsError, MalformedLineError, SchemaError, AnalysisException) as error:
+    except (FileExistsError, MalformedLineError, ChangedInputError, SchemaError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     if isinstance(outcome, str):
@@ -85,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir")
     query.add_argument("output")
     query.add_argument("--work-dir", help="where to keep the query's models, stores and quarantine (default: not kept)")
+    query.add_argument("--label", help="the name under which a delivery is applied once (default: its digest)")
     commands.add_parser("list", help="List the named queries.")
     return parser
 

@@ -1,7 +1,8 @@
 """The recommender's stages as streams.
 
 Each query replays its input tables in several micro-batches into a store and returns the final table,
-which does not depend on how rows fell into batches. Run again with the same ``out_dir``, it resumes.
+which does not depend on how rows fell into batches. Run again with the same ``out_dir``, it resumes
+and takes in the rows that the tables have gained since.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,29 +1,58 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
+_PUBLISHED = "/text"
+
 
 class Location:
     """A file or folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def entry_count(self) -> int:
-        """The number of files and folders directly inside this folder; 0 if it does not exist."""
-        return len(self._files.listStatus(self._path)) if self.exists() else 0
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
         """The names directly inside this folder; none if it does not exist."""
         return [status.getPath().getName() for status in self._files.listStatus(self._path)] if self.exists() else []
 
-    def create_marker(self) -> None:
-        """Create an empty file, which appears whole or not at all. Fails if it exists."""
-        self._files.create(self._path, False).close()
+    def starts_with(self, prefix: bytes) -> bool:
+        """Whether this file, decompressed if its name says so, opens with ``prefix``."""
+        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._files.getConf())
+        codec, raw = codecs.getCodec(self._path), self._files.open(self._path)
+        with closing(codec.createInputStream(raw) if codec else raw) as stream:
+            return bytes(stream.readNBytes(len(prefix))) == prefix
+
+    def publish(self, text: str) -> bool:
+        """Make this a folder that holds ``text``, whole or not at all. False if another writer was first.
+
+        A finished folder is renamed to here. If one is here already, the rename fails or nests the newcomer
+        inside it, and on any file system with atomic renames the first text stays.
+        """
+        draft = self._path.suffix(f"-draft-{uuid.uuid4().hex}")
+        with closing(self._files.create(draft.suffix(_PUBLISHED), False)) as stream:
+            stream.write(text.encode())
+        self._files.rename(draft, self._path)
+        return self.published_text() == text
+
+    def published_text(self) -> str:
+        with closing(self._files.open(self._path.suffix(_PUBLISHED))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def create_folder(self) -> None:
+        """Create this folder unless it exists."""
+        self._files.mkdirs(self._path)
 
     def create_temporary_folder(self) -> None:
         """Create a new folder that is removed when the application ends. Fails if it exists."""

@@ -8,7 +8,7 @@ from cotaste.functions.times import DAY, period_number
 from cotaste.scaling.joins import lookup
 from cotaste.scaling.ranking import top_per_group
 from cotaste.scaling.staging import stage
-from cotaste.stores.base import Commit, Store, Table, newest, summed
+from cotaste.stores.base import Commit, Merge, Store, Table, newest, summed
 
 _PERIOD = 4 * DAY
 _RATING = [*USER_ITEM, "rating", "rated_at"]
@@ -22,9 +22,18 @@ class TrendingStore(Store):
     the windows that a commit touches are ranked again.
     """
 
-    VIEWINGS = Table("viewings", {**schemas.HISTORY, "watched_at": "timestamp"})
+    VIEWINGS = Table(
+        "viewings",
+        {**schemas.HISTORY, "watched_at": "timestamp"},
+        index="watched_at",
+        partition_by=period_number("watched_at", DAY),
+    )
     DAILY = Table(
-        "daily", {"day": "bigint", "item_id": "bigint", "viewings": "bigint"}, summed(["day", "item_id"], "viewings")
+        "daily",
+        {"day": "bigint", "item_id": "bigint", "viewings": "bigint"},
+        summed(["day", "item_id"], "viewings"),
+        index="day",
+        partition_by="day",
     )
     RANKINGS = Table(
         "rankings",
@@ -71,11 +80,17 @@ class ConfirmedRatingStore(Store):
     In a group, a running maximum finds each rating's viewing, so ratings and watches are never multiplied out.
     """
 
-    EVENTS = Table("events", _EVENT_COLUMNS, lambda rows: summarize(rows, list(_EVENT_COLUMNS)))
+    EVENTS = Table(
+        "events",
+        _EVENT_COLUMNS,
+        Merge(lambda rows: summarize(rows, list(_EVENT_COLUMNS))),
+        index="user_id",
+        partition_by="period",
+    )
     CONFIRMED = Table(
         "confirmed",
         {**schemas.RATINGS, "rated_at": "timestamp", "watched_at": "timestamp"},
-        lambda rows: summarize(rows, _RATING, watched_at="max(watched_at)"),
+        Merge(lambda rows: summarize(rows, _RATING, watched_at="max(watched_at)")),
     )
     tables = (EVENTS, CONFIRMED)
 
@@ -94,4 +109,4 @@ class ConfirmedRatingStore(Store):
         matches = events.selectExpr(*USER_ITEM, "rating", "happened_at AS rated_at", last_watch).where(
             f"rating IS NOT NULL AND unix_micros(rated_at) - unix_micros(watched_at) <= {DAY}L"
         )
-        commit.write(self.CONFIRMED, self.CONFIRMED.merge(matches))
+        commit.write(self.CONFIRMED, self.CONFIRMED.merge.reduce(matches))

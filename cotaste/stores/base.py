@@ -1,45 +1,67 @@
 """A folder of Parquet tables that change together, in labelled commits.
 
-A commit writes only its changes, to a folder of its own, and then creates one empty marker file.
-Readers see the folders that have a marker and merge them. Hence a stop at any point leaves the last
-state readable, a label that has a marker is never applied again, and nothing is renamed, overwritten
-or deleted, which also suits object stores. A store takes one writer at a time.
+A commit writes only its changes, to a folder of its own, and then publishes one marker. Readers merge
+the runs of rows that the latest marker names. Hence a stop at any point leaves the last state readable,
+a label that has a marker is never applied again, and no data is moved, overwritten or deleted.
+
+An update costs in proportion to its own size. Large runs are partitioned by key and sorted, so it reads
+only the partitions that it touches, and compaction merges runs of similar size and leaves the others.
 """
 
+import math
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cotaste.frames import summarize
+from cotaste.frames import stack, summarize
+from cotaste.scaling.budgets import MOST_PARTITIONS, partition_count
 from cotaste.scaling.joins import lookup
 from cotaste.scaling.staging import Staged, stage, staging_scope
 from cotaste.sources.filesystem import Location
 from cotaste.sources.layouts import Layout
 from cotaste.sources.tables import write_table
 from cotaste.sources.textfiles import QUARANTINE_COLUMNS, Intake
+from cotaste.stores.log import CommitLog, Entry, Run
+
+# Up to so many keys are also pushed into the scan, which then skips the row groups and pages without them.
+_MOST_PUSHED_KEYS = 1000
+
+
+@dataclass(frozen=True)
+class Merge:
+    """How the rows of several commits, told apart by ``version``, reduce to one, and which of those still count."""
+
+    reduce: Callable[[DataFrame], DataFrame]
+    alive: str = "true"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. ``merge`` reduces the rows of several commits, told apart by ``version``, to one state."""
+    """A table of a store. Large runs are sorted by its ``index`` and divided by ``partition_by`` or the index's hash."""
 
     name: str
     columns: dict[str, str]
-    merge: Callable[[DataFrame], DataFrame] | None = None
+    merge: Merge = Merge(lambda rows: rows)
+    index: str | None = None
+    partition_by: str | None = None
 
+    def partition(self, count: int) -> str:
+        """An expression for a row's partition among ``count``."""
+        return f"int(pmod({self.partition_by or f'xxhash64({self.index})'}, {count}))"
 
-def summed(keys: list[str], value: str, keep_zero: bool = False) -> Callable[[DataFrame], DataFrame]:
+
+def summed(keys: list[str], value: str, keep_zero: bool = False) -> Merge:
     """Merge by adding up ``value``. A key whose sum reaches zero is deleted, unless ``keep_zero``."""
-    return lambda rows: summarize(rows, keys, **{value: f"sum({value})"}).where(f"{keep_zero} OR {value} <> 0")
+    return Merge(lambda rows: summarize(rows, keys, **{value: f"sum({value})"}), f"{keep_zero} OR {value} <> 0")
 
 
-def newest(keys: list[str], *values: str) -> Callable[[DataFrame], DataFrame]:
+def newest(keys: list[str], *values: str) -> Merge:
     """Merge by taking each key's latest ``values``. A null in the first of them deletes the key."""
     latest = {value: f"max_by({value}, version)" for value in values}
-    return lambda rows: summarize(rows, keys, **latest).where(f"{values[0]} IS NOT NULL")
+    return Merge(lambda rows: summarize(rows, keys, **latest), f"{values[0]} IS NOT NULL")
 
 
 QUARANTINE = Table("quarantine", QUARANTINE_COLUMNS)
@@ -47,36 +69,25 @@ QUARANTINE = Table("quarantine", QUARANTINE_COLUMNS)
 
 @dataclass(frozen=True)
 class Commit:
-    """One change to a store. A ``snapshot`` holds the whole state and supersedes all earlier commits."""
+    """One change to a store, whose tables lie in ``folder``."""
 
-    store_path: str
     version: int
-    attempt: str
-    snapshot: bool
+    folder: str
     label: str
-
-    @classmethod
-    def from_marker(cls, store_path: str, marker: str) -> "Commit":
-        version, attempt, kind, label = marker.split(".", 3)
-        return cls(store_path, int(version), attempt, kind == "snapshot", unquote(label))
-
-    @property
-    def marker(self) -> str:
-        kind = "snapshot" if self.snapshot else "change"
-        return f"{self.version:010d}.{self.attempt}.{kind}.{quote(self.label, safe='')}"
-
-    @property
-    def folder(self) -> str:
-        return f"{self.store_path}/{self.version:010d}-{self.attempt}"
+    partitions: dict[str, int] = field(default_factory=dict, compare=False)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def write(self, table: Table, rows: DataFrame) -> DataFrame:
+    def write(self, table: Table, rows: DataFrame, partitions: int = 1) -> DataFrame:
         """Store this commit's rows of ``table``, already reduced to one per key, and return them."""
         columns = (f"CAST({column} AS {kind}) AS {column}" for column, kind in table.columns.items())
-        versioned = rows.selectExpr(*columns, f"{self.version}L AS version")
-        return write_table(versioned, self.path(table.name)).drop("version")
+        rows, by = rows.selectExpr(*columns, f"{self.version}L AS version"), None
+        if partitions > 1:
+            self.partitions[table.name], by = partitions, "part"
+            rows = rows.selectExpr("*", f"{table.partition(partitions)} AS part")
+            rows = rows.repartitionByRange("part", table.index).sortWithinPartitions("part", table.index)
+        return write_table(rows, self.path(table.name), partition_by=by).select(*table.columns)
 
     def intake(self, strict: bool = False) -> Intake:
         """An intake whose quarantined lines become part of this commit."""
@@ -93,8 +104,7 @@ class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._markers = Location(spark, f"{self.path}/_commits")
-        self._commits: list[Commit] = []
+        self._log = CommitLog(spark, self.path)
 
     def add(self, label: str, rows: DataFrame) -> Commit:
         """Merge ``rows`` into the store, unless ``label`` has been applied before."""
@@ -110,58 +120,48 @@ class Store:
         """Write what ``rows`` change. Reads made here still see the store as it was before."""
         raise NotImplementedError
 
-    def commit(self, label: str, write: Callable[[Commit], object], snapshot: bool = False) -> Commit:
+    def commit(self, label: str, write: Callable[[Commit], object]) -> Commit:
         """The commit called ``label``. If there is none yet, ``write`` fills one, which counts once it returns."""
+        # The version is taken first: a rival that commits the label after the search then also takes that version.
+        base = self._log.latest()
         if done := self.find(label):
             return done
-        commits = self.commits()
-        commit = Commit(self.path, len(commits) + 1, uuid.uuid4().hex[:12], snapshot, label)
-        with staging_scope():
-            write(commit)
-        if len(self.commits()) != len(commits):
-            raise RuntimeError(f"another writer changed {self.path} while {label!r} was being written")
-        Location(self.spark, f"{self.path}/_commits/{commit.marker}").create_marker()
-        self._commits = [*commits, commit]
-        if self.tables and len(_live(self._commits)) > self.compact_after:
-            self.compact()
+        commit = self._append(base, label, write, base.runs)
+        self._compact()
         return commit
 
     def find(self, label: str) -> Commit | None:
         """The finished commit called ``label``, if there is one."""
-        return next((commit for commit in self.commits() if commit.label == label), None)
+        return (entry := self._log.find(label)) and self._commit_of(entry)
 
     def commits(self) -> list[Commit]:
-        """All finished commits, oldest first."""
-        # Markers are only ever added, so their names need fetching only when their number has changed.
-        if self._markers.entry_count() != len(self._commits):
-            self._commits = [Commit.from_marker(self.path, marker) for marker in sorted(self._markers.names())]
-        return list(self._commits)
+        """All finished commits, oldest first. This reads the whole history, which no update does."""
+        return [self._commit_of(entry) for entry in self._history()]
 
     def read(self, table: Table, within: Staged | None = None, before: Commit | None = None) -> DataFrame:
         """The state of ``table``, now or just ``before`` a commit.
 
-        ``within`` holds distinct values of some key columns. Only the matching rows are merged, so a small
-        update shuffles its own keys and not the table.
+        ``within`` holds distinct values of some key columns, those that order the table among them. Only their
+        partitions are read and only their rows are merged, so a small update does not pay for the table.
         """
-        commits = _live([each for each in self.commits() if before is None or each.version < before.version])
-        rows = self.written(table, *commits, versioned=True)
+        state = self._log.at(before.version - 1) if before else self._log.latest()
+        runs = state.runs.get(table.name, [])
+        rows = self._scan(table, runs, within)
         if within is not None:
             rows = lookup(rows, within, within.frame.columns, "left_semi", rescan=True)
-        if table.merge and len(commits) > 1:
-            rows = table.merge(rows)
-        return rows.select(*table.columns)
+        if len(runs) > 1:
+            rows = table.merge.reduce(rows)
+        return rows.where(table.merge.alive).select(*table.columns)
 
-    def written(self, table: Table, *commits: Commit, versioned: bool = False) -> DataFrame:
-        """The rows that ``commits`` wrote to ``table``, unmerged."""
-        columns = {**table.columns, "version": "bigint"} if versioned else table.columns
-        schema = ", ".join(f"{column} {kind}" for column, kind in columns.items())
-        paths = [commit.path(table.name) for commit in commits]
-        return self.spark.read.schema(schema).parquet(*(path for path in paths if Location(self.spark, path).exists()))
+    def written(self, table: Table, commit: Commit) -> DataFrame:
+        """The rows that ``commit`` wrote to ``table``."""
+        paths = [path for path in [commit.path(table.name)] if Location(self.spark, path).exists()]
+        return self._parquet(table.columns, *paths)
 
     def unknown(self, table: Table, rows: DataFrame) -> DataFrame:
         """The distinct ``rows`` that ``table``, a set of whole rows without nulls, does not hold yet."""
-        rows = rows.select(*table.columns).distinct()
-        if not self.commits():
+        rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items())).distinct()
+        if not self._log.latest().version:
             return rows
         offered = stage(rows)
         return offered.frame.join(self.read(table, within=offered), list(table.columns), "left_anti")
@@ -170,22 +170,78 @@ class Store:
         """The malformed lines of all deliveries."""
         return self.read(QUARANTINE)
 
-    def compact(self) -> Commit:
-        """Write the merged state as one snapshot, so that readers have nothing left to merge."""
-
-        def write(commit: Commit) -> None:
-            for table in (*self.tables, QUARANTINE):
-                commit.write(table, self.read(table))
-
-        return self.commit(f"compaction-{uuid.uuid4().hex}", write, snapshot=True)
-
     def superseded_folders(self) -> list[str]:
-        """The folders that the present state no longer needs, for a retention policy to act on."""
-        commits = self.commits()
-        return [commit.folder for commit in commits[: len(commits) - len(_live(commits))]]
+        """The tables' folders that compaction has replaced, for a retention policy to act on."""
+        states = [
+            {f"{self.path}/{run.folder}/{name}" for name, runs in entry.runs.items() for run in runs}
+            for entry in self._history()
+        ]
+        return sorted(set().union(*states) - states[-1]) if states else []
+
+    def _history(self) -> list[Entry]:
+        return [self._log.at(version) for version in range(1, self._log.latest().version + 1)]
+
+    def _commit_of(self, entry: Entry) -> Commit:
+        return Commit(entry.version, f"{self.path}/{entry.folder}", entry.label)
+
+    def _append(self, base: Entry, label: str, write: Callable[[Commit], object], kept: dict[str, list[Run]]) -> Commit:
+        """Commit the version after ``base``, which consists of the ``kept`` runs and those that ``write`` adds."""
+        folder = f"{base.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        commit = Commit(base.version + 1, f"{self.path}/{folder}", label)
+        with staging_scope():
+            write(commit)
+        runs = dict(kept)
+        for name in (table.name for table in (*self.tables, QUARANTINE)):
+            if (written := Location(self.spark, commit.path(name))).exists():
+                runs[name] = [*runs.get(name, []), Run(folder, written.size(), commit.partitions.get(name, 1))]
+        if not self._log.append(Entry(commit.version, folder, label, runs)):
+            raise RuntimeError(f"another writer changed {self.path} while {label!r} was being written")
+        return commit
 
+    def _compact(self) -> None:
+        """Rewrite the newest runs of each table that has too many, or a large one that is not partitioned yet."""
+        base = self._log.latest()
+        runs = {table.name: base.runs.get(table.name, []) for table in (*self.tables, QUARANTINE)}
+        starts = {table.name: self._first_to_rewrite(table, runs[table.name]) for table in (*self.tables, QUARANTINE)}
 
-def _live(commits: list[Commit]) -> list[Commit]:
-    """The latest snapshot and the changes after it."""
-    start = max((place for place, commit in enumerate(commits) if commit.snapshot), default=0)
-    return commits[start:]
+        def write(commit: Commit) -> None:
+            for table in (*self.tables, QUARANTINE):
+                if merged := runs[table.name][starts[table.name] :]:
+                    # A deletion must outlive the merge while an older run may still hold the key.
+                    alive = "true" if starts[table.name] else table.merge.alive
+                    partitions = self._partitions(table, sum(run.bytes for run in merged))
+                    commit.write(table, table.merge.reduce(self._scan(table, merged)).where(alive), partitions)
+
+        kept = {name: runs[name][:start] for name, start in starts.items()}
+        if kept != runs:
+            self._append(base, f"compaction-{base.version}", write, base.runs | kept)
+
+    def _first_to_rewrite(self, table: Table, runs: list[Run]) -> int:
+        """Where the runs to merge start. One joins only newer ones of its own size, so a row moves log n times."""
+        unordered = (at for at, run in enumerate(runs) if run.partitions == 1 < self._partitions(table, run.bytes))
+        start = next(unordered, len(runs))
+        if len(runs) <= self.compact_after:
+            return start
+        shares = [run.bytes / max(1, sum(newer.bytes for newer in runs[at + 1 :])) for at, run in enumerate(runs[:-1])]
+        return min(start, next(at for at, share in enumerate(shares) if share <= max(1, min(shares))))
+
+    def _partitions(self, table: Table, size: int) -> int:
+        return 2 ** math.ceil(math.log2(partition_count(self.spark, size))) if table.index else 1
+
+    def _scan(self, table: Table, runs: list[Run], within: Staged | None = None) -> DataFrame:
+        """The rows of ``runs`` with their ``version``; of partitioned runs, the partitions that ``within`` touches."""
+        columns = {**table.columns, "version": "bigint"}
+        paths = {run: f"{self.path}/{run.folder}/{table.name}" for run in runs}
+        parts = {run: self._parquet({**columns, "part": "int"}, paths[run]) for run in runs if run.partitions > 1}
+        if parts and within is not None:
+            pushed = f"collect_set({table.index})" if within.rows <= _MOST_PUSHED_KEYS else "NULL"
+            touched = within.frame.selectExpr(f"collect_set({table.partition(MOST_PARTITIONS)})", pushed).toArrow()
+            numbers, keys = (column[0].as_py() for column in touched)
+            wanted = F.lit(True) if keys is None else F.col(table.index).isin(keys)
+            for run, rows in parts.items():
+                parts[run] = rows.where(F.col("part").isin(list({n % run.partitions for n in numbers})) & wanted)
+        whole = self._parquet(columns, *(paths[run] for run in runs if run not in parts))
+        return stack(whole, *(rows.drop("part") for rows in parts.values()))
+
+    def _parquet(self, columns: dict[str, str], *paths: str) -> DataFrame:
+        return self.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in columns.items())).parquet(*paths)

@@ -8,7 +8,7 @@ from cotaste.operators.profiles import nest_runs, profile_items
 from cotaste.operators.ratings import current_ratings
 from cotaste.operators.titles import latest_titles
 from cotaste.sources import layouts
-from cotaste.stores.base import Commit, Store, Table, newest, summed
+from cotaste.stores.base import Commit, Merge, Store, Table, newest, summed
 
 
 def _upsert_report(store: Store, table: Table, keys: list[str], value: str, commit: Commit) -> DataFrame:
@@ -39,7 +39,7 @@ class RatingStore(Store):
 class CurrentRatingStore(Store):
     """One rating per user and item, chosen by ``rated_at``, so that rows may arrive in any order or twice."""
 
-    RATINGS = Table("ratings", {**schemas.RATINGS, "rated_at": "timestamp"}, current_ratings)
+    RATINGS = Table("ratings", {**schemas.RATINGS, "rated_at": "timestamp"}, Merge(current_ratings))
     tables = (RATINGS,)
 
     def _absorb(self, commit: Commit, rows: DataFrame) -> None:
@@ -105,7 +105,7 @@ class ProfileStore(Store):
 class HistoryStore(Store):
     """The set of watched (user_id, item_id) pairs."""
 
-    WATCHED = Table("watched", schemas.HISTORY)
+    WATCHED = Table("watched", schemas.HISTORY, index="user_id")
     tables = (WATCHED,)
     layout = layouts.HISTORY
 

@@ -25,6 +25,7 @@ class MatrixStore(Store):
         "rated",
         {**schemas.HISTORY, "rated_at": "timestamp", "times": "bigint"},
         summed([*USER_ITEM, "rated_at"], "times"),
+        index="user_id",
     )
     CELLS = Table("cells", {"item_a": "bigint", "item_b": "bigint", "cnt": "bigint"}, summed(ITEM_PAIR, "cnt"))
     TOTALS = Table("totals", {"item_id": "bigint", "total": "bigint"}, summed(["item_id"], "total"))

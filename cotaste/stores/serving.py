@@ -8,7 +8,7 @@ from cotaste.operators.ratings import distinct_pairs
 from cotaste.scaling.ranking import top_per_group
 from cotaste.scaling.staging import stage
 from cotaste.sources import layouts
-from cotaste.stores.base import Commit, Store, Table, newest
+from cotaste.stores.base import Commit, Merge, Store, Table, newest
 
 _SLOT = ["user_id", "rank"]
 _SLOT_COLUMNS = {"user_id": "bigint", "rank": "int"}
@@ -35,9 +35,14 @@ class ServingStore(Store):
 class UnwatchedListStore(Store):
     """Each user's best items under fixed scores. ``add`` takes watched pairs and moves the next items up."""
 
-    SCORES = Table("scores", {**schemas.HISTORY, "score": "double"})
-    WATCHED = Table("watched", schemas.HISTORY, distinct_pairs)
-    LISTS = Table("lists", {**_SLOT_COLUMNS, "item_id": "bigint", "score": "double"}, newest(_SLOT, "item_id", "score"))
+    SCORES = Table("scores", {**schemas.HISTORY, "score": "double"}, index="user_id")
+    WATCHED = Table("watched", schemas.HISTORY, Merge(distinct_pairs), index="user_id")
+    LISTS = Table(
+        "lists",
+        {**_SLOT_COLUMNS, "item_id": "bigint", "score": "double"},
+        newest(_SLOT, "item_id", "score"),
+        index="user_id",
+    )
     tables = (SCORES, WATCHED, LISTS)
     layout = layouts.HISTORY
 

@@ -4,22 +4,42 @@ import math
 
 from pyspark.sql import DataFrame
 
-from cotaste.stores.base import Commit, Store
+from cotaste.frames import content_digest, stack, summarize
+from cotaste.scaling.staging import stage, staging_scope
+from cotaste.sources.filesystem import Location
+
+
+class ChangedInputError(ValueError):
+    """Rows that a stream has been given were changed or removed afterwards."""
 
 
 def replay(table: DataFrame, inbox: str, batches: int = 3) -> DataFrame:
     """The rows of ``table`` as a file stream of about ``batches`` micro-batches.
 
     A file source cannot split a file between batches, so the rows are first copied to ``inbox`` in files
-    of at most one batch. A finished copy is reused, which lets an interrupted replay resume.
+    of at most one batch. A later call adds just the rows that the inbox lacks, so an interrupted replay
+    resumes and rows that arrived meanwhile come once. If the table has lost or changed a row that the
+    inbox holds, the stream cannot take it back, and ``ChangedInputError`` is raised.
     """
     spark = table.sparkSession
-
-    def copy(commit: Commit) -> None:
-        rows_per_batch = max(1, math.ceil(table.count() / batches))
-        table.write.option("maxRecordsPerFile", rows_per_batch).parquet(commit.folder)
-
-    folder = Store(spark, inbox).commit("copy", copy).folder
-    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(files / batches))
-    return reader.parquet(folder)
+    reader = spark.read.schema(table.schema)
+    with staging_scope():
+        fresh = _not_copied(table, reader.parquet(inbox), inbox) if Location(spark, inbox).exists() else table
+        if count := fresh.count():
+            fresh.write.mode("append").option("maxRecordsPerFile", math.ceil(count / batches)).parquet(inbox)
+    Location(spark, inbox).create_folder()
+    files_per_batch = max(1, math.ceil(len(reader.parquet(inbox).inputFiles()) / batches))
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+
+
+def _not_copied(table: DataFrame, copied: DataFrame, inbox: str) -> DataFrame:
+    """The rows of ``table`` beyond those ``copied``, repeats counted. An unchanged table is not shuffled."""
+    if content_digest(table) == content_digest(copied):
+        return table.limit(0)
+    signed = stack(table.selectExpr("*", "1 AS _times"), copied.selectExpr("*", "-1 AS _times"))
+    surplus = stage(
+        summarize(signed, table.columns, _times="sum(_times)"), keep="_times > 0", lost="sum(greatest(-_times, 0))"
+    )
+    if surplus.measures["lost"]:
+        raise ChangedInputError(f"{surplus.measures['lost']} rows that were replayed from {inbox} have left the table")
+    return surplus.frame.selectExpr(*table.columns, "explode(sequence(1, _times)) AS _copy").drop("_copy")
