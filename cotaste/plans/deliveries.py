@@ -1,75 +1,91 @@
 """Bringing stored tables up to date with a delivery.
 
 Each query starts a store from the existing data, applies one change and reports its effect. Run again
-with the same ``out_dir``, it finds both steps done and changes nothing.
+with the same ``out_dir``, it continues that store. A delivery is known by its ``label``, by default a
+digest of its content: the same delivery again changes nothing, and any other is applied.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cotaste import schemas
-from cotaste.frames import ITEM_PAIR
+from cotaste.frames import ITEM_PAIR, content_digest, stack
+from cotaste.jobs.erasure import Erasure
 from cotaste.operators.evaluation import split_by_time
 from cotaste.operators.ratings import usable_ratings
 from cotaste.operators.recommendations import top_lists
 from cotaste.plans.workspace import Workspace
 from cotaste.scaling.overlap import overlapped
+from cotaste.scaling.staging import scratch_path
 from cotaste.sources import layouts
-from cotaste.sources.textfiles import read_lines
+from cotaste.sources.filesystem import Location
+from cotaste.sources.tables import read_table
+from cotaste.sources.textfiles import export_lines, read_lines
+from cotaste.stores.base import Commit, Store
 from cotaste.stores.inputs import HistoryStore, ProfileStore, RatingStore, TitleStore
 from cotaste.stores.model import MatrixStore
 from cotaste.stores.serving import ServingStore
 
 EXPIRY = datetime(2024, 4, 1, tzinfo=timezone.utc)
+ACTIVE_SINCE = datetime(2024, 7, 1, tzinfo=timezone.utc)
 LAST_REFRESH = datetime(2024, 12, 1, tzinfo=timezone.utc)
 
 _START = "start"
-_DELIVERY = "delivery"
 
 
-def upsert_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None, label: str = _DELIVERY) -> DataFrame:
+def upsert_ratings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, label: str | None = None
+) -> DataFrame:
     """Merge delivered rating lines into the table of each user's current rating of each item."""
     space = Workspace(spark, data_dir, out_dir)
     store = RatingStore(spark, space.output("current_ratings"))
     store.add(_START, space.timed_ratings.selectExpr("*", "struct(rated_at, rating) AS seq"))
-    return store.report(store.add_lines(label, space.lines(layouts.RATINGS)))
+    return store.report(_deliver(space, store, label))
 
 
 def merge_watch_history(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, label: str = _DELIVERY
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, label: str | None = None
 ) -> DataFrame:
     """Add a delivered history file to the set of watched pairs that recommendations exclude."""
     space = Workspace(spark, data_dir, out_dir)
     store = HistoryStore(spark, space.output("watch_history"))
     store.add(_START, space.watches)
+    label = label or _label_of(space.lines(layouts.HISTORY))
     return store.report(store.add_lines(label, read_lines(spark, space.text_folder(layouts.HISTORY))))
 
 
-def merge_titles(spark: SparkSession, data_dir: str, out_dir: str | None = None, label: str = _DELIVERY) -> DataFrame:
+def merge_titles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, label: str | None = None
+) -> DataFrame:
     """Merge a new edition of the title lines into the catalogue; an item's last line wins."""
     space = Workspace(spark, data_dir, out_dir)
     store = TitleStore(spark, space.output("catalogue"))
     store.add(_START, space.titles)
-    return store.report(store.add_lines(label, space.lines(layouts.TITLES)))
+    return store.report(_deliver(space, store, label))
 
 
-def merge_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None, label: str = _DELIVERY) -> DataFrame:
+def merge_profiles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, label: str | None = None
+) -> DataFrame:
     """Fold delivered rating lines into the archived profiles, giving one nested profile per user."""
     space = Workspace(spark, data_dir, out_dir)
     store = ProfileStore(spark, space.output("profiles"))
     store.add_archive(_START, space.lines(layouts.PROFILES))
-    return store.report(store.add_lines(label, space.lines(layouts.RATINGS)))
+    return store.report(_deliver(space, store, label))
 
 
 def update_cooccurrence(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, label: str = _DELIVERY
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, label: str | None = None
 ) -> DataFrame:
     """Add delivered rating lines to the stored matrix and its totals, without rebuilding them."""
     space = Workspace(spark, data_dir, out_dir)
     store = MatrixStore(spark, space.output("matrix"))
     store.add(_START, space.timed_ratings)
-    return store.report(store.add_lines(label, space.lines(layouts.RATINGS))).withColumnRenamed("change", "added")
+    return store.report(_deliver(space, store, label)).withColumnRenamed("change", "added")
 
 
 def expire_cooccurrence(
@@ -87,7 +103,7 @@ def refresh_recommendations(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    label: str = _DELIVERY,
+    label: str | None = None,
     since: datetime = LAST_REFRESH,
 ) -> DataFrame:
     """Refresh the served top-ten lists with the ratings received since they were built; returns the changed slots."""
@@ -95,7 +111,52 @@ def refresh_recommendations(
     ratings = usable_ratings(space.table("ratings", schemas.DELIVERED_RATINGS))
     earlier, _ = split_by_time(ratings, since, "received_at")
     store = ServingStore(spark, space.output("served_lists"))
+    label = label or _label_of(ratings)
     pending = {name: rows for name, rows in ((_START, earlier), (label, ratings)) if not store.find(name)}
     for name, lists in zip(pending, overlapped(spark, lambda rows: top_lists(rows, seen=rows), pending.values())):
         store.add(name, lists)
     return store.changes(store.find(label))
+
+
+def erase_dormant_users(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: datetime = ACTIVE_SINCE
+) -> DataFrame:
+    """Erase the users with no recent row and no delivered line from four stored data sets; returns the receipt.
+
+    Each data set is first stored whole in the application's own folder. That copy is removed when its step ends,
+    finished or not, so that only the erased one in ``out_dir`` remains. The input tables are left as they are.
+    """
+    space = Workspace(spark, data_dir, out_dir)
+    tables = {name: read_table(spark, data_dir, name) for name in ("ratings", "watches")}
+    texts = {layout.feed: space.lines(layout) for layout in (layouts.PROFILES, layouts.SCORES)}
+    arrivals = (space.table(name, {"user_id": "bigint", "received_at": "timestamp"}) for name in tables)
+    signs = [split_by_time(rows, since, "received_at")[1] for rows in arrivals]
+    signs += [space.typed(layout) for layout in (layouts.RATINGS, layouts.HISTORY)]
+    active = stack(*(rows.select("user_id") for rows in signs))
+    label = "+".join(overlapped(spark, content_digest, [active, *tables.values(), *texts.values()]))
+    erasure = Erasure(spark, space.output("erasure"), active, label)
+
+    @contextmanager
+    def stored_copy(name: str) -> Iterator[str]:
+        path = scratch_path(spark, name)
+        try:
+            if name in texts:
+                export_lines(texts[name], path)
+            else:
+                tables[name].write.parquet(path)
+            yield path
+        finally:
+            Location(spark, path).remove()
+
+    for name in (*tables, *texts):
+        erasure.erase(name, partial(stored_copy, name), text=name in texts)
+    return erasure.receipt()
+
+
+def _deliver(space: Workspace, store: Store, label: str | None) -> Commit:
+    lines = space.lines(store.layout)
+    return store.add_lines(label or _label_of(lines), lines)
+
+
+def _label_of(delivery: DataFrame) -> str:
+    return f"delivery-{content_digest(delivery)}"

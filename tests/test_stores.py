@@ -1,19 +1,26 @@
 """Deliveries are applied once, whole or not at all. The corrupted lines are made up for the tests."""
 
 import random
+import re
+import shutil
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from threading import Barrier
 
 import pytest
 
+from cotaste import cli
 from cotaste.plans import deliveries
-from cotaste.scaling.staging import run_folder
+from cotaste.scaling.budgets import PARTITION_BYTES
+from cotaste.scaling.staging import run_folder, stage
 from cotaste.sources.filesystem import Location
 from cotaste.sources.textfiles import MalformedLineError
 from cotaste.stores.base import Commit
-from cotaste.stores.inputs import RatingStore
+from cotaste.stores.inputs import HistoryStore, RatingStore
 from cotaste.stores.model import MatrixStore
 from cotaste.stores.serving import ServingStore
+from cotaste.streaming.feed import catch_up
 from tests.support import file_times, rows, table
 
 TIMED = "user_id bigint, item_id bigint, rated_at timestamp"
@@ -66,7 +73,8 @@ def test_the_matrix_equals_a_rebuild_after_additions_expiries_and_compaction(spa
         assert_holds_matrix_of(store, held)
     store.expire("the same expiry under another label", month(5))
     assert_holds_matrix_of(store, held)
-    assert len(store.superseded_folders()) == 4
+    live = [file for each in store.tables for file in store.read(each).inputFiles()]
+    assert store.superseded_folders() and not any(old in file for old in store.superseded_folders() for file in live)
     assert store.find("delivery 0/a.txt").version == 1
 
 
@@ -126,3 +134,57 @@ def test_a_commit_that_another_writer_overtakes_is_refused(spark, tmp_path):
     with pytest.raises(RuntimeError, match="another writer"):
         store.commit("slow", lambda _: store.commit("fast", lambda _: None))
     assert [commit.label for commit in store.commits()] == ["fast"]
+
+
+def test_of_racing_writers_exactly_one_commits(spark, tmp_path):
+    together = Barrier(6)
+
+    def attempt(_):
+        return RatingStore(spark, str(tmp_path)).commit("the same batch", lambda _: together.wait(60))
+
+    with ThreadPoolExecutor(6) as pool:
+        errors = [future.exception() for future in [pool.submit(attempt, writer) for writer in range(6)]]
+    assert errors.count(None) == 1 and all("another writer" in str(error) for error in errors if error)
+    assert len(RatingStore(spark, str(tmp_path)).commits()) == 1
+
+
+def test_a_new_delivery_is_applied_and_a_repeated_one_is_not(spark, odd_dir, tmp_path):
+    for name, line in (("a", "-7,-1,4"), ("b", "-7,-2,5")):
+        table(spark, [(1, line)], "line_no bigint, line string").write.parquet(f"{tmp_path}/{name}/rating_lines.parquet")
+        shutil.copy(f"{odd_dir}/ratings.parquet", tmp_path / name)
+    work = str(tmp_path / "work")
+    deliveries.update_cooccurrence(spark, f"{tmp_path}/a", work)
+    assert cli.main(["query", "update_cooccurrence", f"{tmp_path}/b", f"{tmp_path}/out", "--work-dir", work]) == 0
+    again = deliveries.update_cooccurrence(spark, f"{tmp_path}/b", work)
+    assert rows(again) == rows(spark.read.parquet(f"{tmp_path}/out"))
+    assert rows(again.where("item_a IN (-1, -2)")) == [(-2, -2, 1, 1), (-2, -1, 1, 1), (-1, -2, 1, 1), (-1, -1, 1, 0)]
+
+
+def test_forty_small_batches_neither_read_nor_rewrite_the_bulk_of_the_store(spark, tmp_path):
+    session, columns = spark.newSession(), ("id DIV 10 AS user_id", "hash(id) AS item_id")
+    session.conf.set(PARTITION_BYTES, 40_000)
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    store = HistoryStore(session, str(tmp_path / "history"))
+    store.add("backfill", session.range(100_000).selectExpr(*columns))
+    bulk = set(store.read(store.WATCHED).inputFiles())
+
+    one_user = store.read(store.WATCHED, within=stage(table(session, [(77,)], "user_id bigint")))
+    plan = one_user._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*part#\d+ = \d+", plan) and "EqualTo(user_id,77)" in plan
+    assert len(bulk) >= 16 and one_user.count() == 10
+
+    late = session.range(99_980, 100_060, numPartitions=40).selectExpr(*columns)
+    late.write.parquet(str(tmp_path / "inbox"))
+    catch_up(session.readStream.schema(late.schema).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/inbox"), store)
+    assert rows(store.read(store.WATCHED)) == rows(session.range(100_060).selectExpr(*columns))
+    assert len(store.superseded_folders()) > 30 and bulk <= set(store.read(store.WATCHED).inputFiles())
+
+
+def test_a_deletion_outlives_a_compaction_that_leaves_the_older_rows(spark, tmp_path):
+    store = ServingStore(spark, str(tmp_path))
+    store.compact_after = 2
+    for gone in range(4):
+        lists = spark.range(gone, 20_000).selectExpr("id AS user_id", "1 AS rank", "hash(id) AS item_id")
+        store.add(f"without {gone}", lists)
+    assert rows(store.read(store.SLOTS)) == rows(lists)
+    assert store.superseded_folders() and not any("/0000000001-" in folder for folder in store.superseded_folders())
