@@ -1,17 +1,22 @@
 """Text files and folders: reading them with a quarantine for malformed lines, and writing them in order."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import compress
 from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cotaste.frames import summarize
 from cotaste.scaling.budgets import shuffle_partitions
 from cotaste.scaling.overlap import overlapped
 from cotaste.scaling.ranking import number_runs
 from cotaste.scaling.staging import stage
+from cotaste.sources.filesystem import Location
 from cotaste.sources.layouts import Layout, Listing
 
 QUARANTINE_COLUMNS = {
@@ -24,10 +29,14 @@ QUARANTINE_COLUMNS = {
 
 # Part files are numbered with five digits; any more would no longer sort by name.
 _MOST_PARTS = 100_000
-_BYTE_ORDER_MARK = r"'\ufeff'"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_URI_START = r"^\w+:/+"
+_FILES_OPENED_AT_ONCE = 32
 # Two writes that append to one folder at the same time would remove each other's temporary files.
 _QUARANTINE_LOCK = Lock()
 
+Widening = Callable[[DataFrame], DataFrame]
+
 
 class MalformedLineError(ValueError):
     """Strict reading met a line that does not fit its layout."""
@@ -38,13 +47,29 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     ``seq`` is unique and sorts lines as they stand in the files, taken in name order. Only a line
     feed ends a line; a carriage return is left to the layout, which treats it as padding. A byte order
-    mark that opens a file is not part of its first line.
+    mark that opens a file stays in its first line, like one anywhere else, and makes that line malformed.
     """
-    return spark.read.text(path, lineSep="\n").selectExpr(
+    files = spark.read.text(path, lineSep="\n")
+    lines = files.selectExpr(
         "struct(_metadata.file_path AS file, _metadata.file_block_start AS split,"
         " monotonically_increasing_id() AS serial) AS seq",
         "value AS line",
     )
+    marked = _marked_files(spark, files.inputFiles())
+    if not marked:
+        return lines
+    # Spark's reader drops the mark, so it is put back. Only inputs that have one pay for this further pass.
+    openings = summarize(lines.selectExpr("seq.file", "seq"), "file", seq="min(seq)")
+    openings = openings.where(F.regexp_replace("file", _URI_START, "").isin(marked))
+    restored = f"IF(file IS NULL, line, '{_BYTE_ORDER_MARK}' || line) AS line"
+    return lines.join(F.broadcast(openings), "seq", "left").selectExpr("seq", restored)
+
+
+def _marked_files(spark: SparkSession, uris: list[str]) -> list[str]:
+    """Those of the files that open with a byte order mark, without their scheme. Three bytes of each are read."""
+    with ThreadPoolExecutor(_FILES_OPENED_AT_ONCE) as pool:
+        marks = pool.map(lambda uri: Location(spark, unquote(uri)).starts_with(_BYTE_ORDER_MARK.encode()), uris)
+        return [re.sub(_URI_START, "", uri) for uri in compress(uris, marks)]
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -100,12 +125,13 @@ def _describe_place(spark: SparkSession, first: Row) -> str:
     return f"line {copies.selectExpr('min(seq)').first()[0]} of {first.seq.file}"
 
 
-def write_listing(rows: DataFrame, listing: Listing, path: str) -> None:
+def write_listing(rows: DataFrame, listing: Listing, path: str, widen: Widening | None = None) -> None:
     """Write ``rows`` as a new text folder whose files, in name order, hold the lines in the listing's order.
 
-    The sort samples its input before it shuffles, so stage ``rows`` first if they are costly.
+    The sort samples its input before it shuffles, so stage ``rows`` first if they are costly. ``widen``
+    adds columns by broadcast after that shuffle, which then need not carry them.
     """
-    _sorted(rows, listing.order).selectExpr(listing.line).write.text(path)
+    _sorted(rows, listing.order, widen).selectExpr(listing.line).write.text(path)
 
 
 def export_lines(lines: DataFrame, path: str, ordered: bool = True) -> str:
@@ -113,18 +139,13 @@ def export_lines(lines: DataFrame, path: str, ordered: bool = True) -> str:
 
     Where their order does not matter, ``ordered=False`` spares the sort.
     """
-    # Readers drop a byte order mark at the start of a file, so a first line that has one gets a second.
-    opens_file = "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)"
-    marked = (_sorted(lines, ("seq",)) if ordered else lines).selectExpr("line", f"{opens_file} AS opens_file")
-    text = f"IF(opens_file AND startswith(line, {_BYTE_ORDER_MARK}), {_BYTE_ORDER_MARK} || line, line)"
-    marked.selectExpr(text).write.option("maxRecordsPerFile", 0).text(path)
+    (_sorted(lines, ("seq",)) if ordered else lines).select("line").write.text(path)
     return path
 
 
-def _sorted(rows: DataFrame, order: tuple[str, ...]) -> DataFrame:
+def _sorted(rows: DataFrame, order: tuple[str, ...], widen: Widening | None = None) -> DataFrame:
     # The source partition breaks ties, so a flood of equal rows can span several ranges.
     keys = {f"_key{place}": F.expr(key) for place, key in enumerate([*order, "spark_partition_id()"])}
-    keyed = rows.withColumns(keys)
-    if shuffle_partitions(rows.sparkSession) > _MOST_PARTS:
-        return keyed.repartitionByRange(_MOST_PARTS, *keys).sortWithinPartitions(*keys)
-    return keyed.orderBy(*keys)
+    most = [_MOST_PARTS] if shuffle_partitions(rows.sparkSession) > _MOST_PARTS else []
+    ranges = rows.withColumns(keys).repartitionByRange(*most, *keys)
+    return (widen(ranges) if widen else ranges).sortWithinPartitions(*keys)

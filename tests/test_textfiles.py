@@ -70,6 +70,17 @@ def test_strict_reading_names_the_first_malformed_line_and_its_file(spark, tmp_p
         Intake(str(tmp_path / "bad"), strict=True).load(read_lines(spark, path), layouts.RATINGS)
 
 
+@pytest.mark.parametrize(("name", "encode"), [("my ratings 100%.txt", bytes), ("ratings.txt.gz", gzip.compress)])
+def test_a_byte_order_mark_that_opens_a_file_makes_its_first_line_malformed(spark, tmp_path, name, encode):
+    write_text(tmp_path / "in" / "clean.txt", ["7,8,1"])
+    (tmp_path / "in" / name).write_bytes(encode(b"\xef\xbb\xbf1,2,3\n1,2,3\n4,5,2\n"))
+    lines = read_lines(spark, str(tmp_path / "in"))
+    assert rows(Intake(str(tmp_path / "bad")).load(lines, layouts.RATINGS)) == [(1, 2, 3), (4, 5, 2), (7, 8, 1)]
+    assert rows(spark.read.parquet(str(tmp_path / "bad")).select("line")) == [(f"{MARK}1,2,3",)]
+    with pytest.raises(MalformedLineError, match="1 malformed.* in line 1 of "):
+        Intake(str(tmp_path / "bad"), strict=True).load(lines, layouts.RATINGS)
+
+
 def test_the_last_title_wins_across_splits_and_files(spark, tmp_path):
     write_text(tmp_path / "titles" / "a.txt", ["1,First file", "2,First file", "3,First file"])
     write_text(tmp_path / "titles" / "b.txt", [f"{1 + edition % 2},Edition {edition}" for edition in range(400)])
@@ -84,6 +95,7 @@ def test_exported_lines_read_back_unchanged_and_in_order(spark, tmp_path):
     with settings(spark, MANY_PARTS):
         folder = export_lines(numbered(spark, lines), str(tmp_path / "lines"))
         assert rows(read_numbered_lines(spark, folder)) == list(enumerate(lines, 1))
+    assert read_text(folder) == lines
 
 
 def test_pair_listings_ascend_bytewise_across_files(spark, tmp_path):
