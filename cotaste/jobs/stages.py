@@ -14,8 +14,8 @@ from cotaste.operators.matrix import profile_cooccurrence
 from cotaste.operators.profiles import user_profiles
 from cotaste.operators.recommendations import exclude_watched
 from cotaste.operators.scoring import Scorer
-from cotaste.operators.titles import attach_titles
-from cotaste.scaling.staging import Staged, stage
+from cotaste.operators.titles import attach_titles, title_table
+from cotaste.scaling.staging import Staged, frame_of, stage
 from cotaste.sources import layouts
 from cotaste.sources.filesystem import refuse_existing
 from cotaste.sources.tables import write_table
@@ -85,6 +85,10 @@ def recommendations_job(
 
 def write_recommendations(unwatched: DataFrame | Staged, titles: DataFrame, output: str) -> DataFrame:
     """Write the ``unwatched`` scores as recommendation lines and return them with their titles."""
-    titled = attach_titles(unwatched, titles).select(*USER_ITEM, "title", "score")
-    write_listing(titled, layouts.RECOMMENDATION_LISTING, output)
+    scores, catalogue = frame_of(unwatched).select(*USER_ITEM, "score"), title_table(titles)
+    titled = attach_titles(scores, catalogue).select(*USER_ITEM, "title", "score")
+    if catalogue.fits_broadcast:
+        write_listing(scores, layouts.RECOMMENDATION_LISTING, output, lambda rows: attach_titles(rows, catalogue))
+    else:
+        write_listing(titled, layouts.RECOMMENDATION_LISTING, output)
     return titled

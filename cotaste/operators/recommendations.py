@@ -9,7 +9,7 @@ from cotaste.functions.numbers import billionths
 from cotaste.operators.ratings import audience_sizes, distinct_pairs, identified, usable_ratings
 from cotaste.operators.scoring import Scorer
 from cotaste.operators.titles import attach_titles
-from cotaste.scaling.joins import lookup
+from cotaste.scaling.joins import join_once, lookup
 from cotaste.scaling.ranking import top_per_group, with_position
 from cotaste.scaling.staging import Staged, stage
 
@@ -114,6 +114,6 @@ def diversify(pools: DataFrame, similarity: DataFrame, count: int = 5) -> DataFr
             "greatest(item_id, pick) AS item_b",
         )
         if rank < count:
-            compared = lookup(pool, similarity, ITEM_PAIR, "left")
+            compared = join_once(pool, similarity, ITEM_PAIR, "left")
             pool = compared.selectExpr(*USER_ITEM, "score", "greatest(closeness, jaccard) AS closeness", "rank")
     return pool.where("rank IS NOT NULL").select(*LIST_COLUMNS)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from cotaste.frames import summarize
-from cotaste.scaling.joins import lookup
-from cotaste.scaling.staging import Staged, frame_of
+from cotaste.scaling.joins import join_once
+from cotaste.scaling.staging import Staged, frame_of, stage
 
 
 def latest_titles(titles: DataFrame) -> DataFrame:
@@ -13,7 +13,18 @@ def latest_titles(titles: DataFrame) -> DataFrame:
     return summarize(entries, "item_id", title="max_by(title, seq)", seq="max(seq)", entry_count="count(*)")
 
 
-def attach_titles(rows: DataFrame | Staged, titles: DataFrame, item: str = "item_id", name: str = "title") -> DataFrame:
-    """Add each ``item``'s latest title as the column ``name``, null if it has none. No row is lost or doubled."""
-    catalogue = latest_titles(titles).selectExpr(f"item_id AS {item}", f"title AS {name}")
-    return lookup(rows, catalogue, item, "left").select(*frame_of(rows).columns, name)
+def title_table(titles: DataFrame) -> Staged:
+    """(item_id, title) for the latest titles, measured."""
+    return stage(latest_titles(titles).select("item_id", "title"))
+
+
+def attach_titles(
+    rows: DataFrame | Staged, titles: DataFrame | Staged, item: str = "item_id", name: str = "title"
+) -> DataFrame:
+    """Add each ``item``'s latest title as the column ``name``, null if it has none. No row is lost or doubled.
+
+    ``titles`` are the catalogue's entries or their ``title_table``. The rows pass through once and are not stored.
+    """
+    catalogue = titles if isinstance(titles, Staged) else title_table(titles)
+    named = catalogue.select(f"item_id AS {item}", f"title AS {name}")
+    return join_once(frame_of(rows), named, item, "left").select(*frame_of(rows).columns, name)
