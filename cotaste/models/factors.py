@@ -1,21 +1,26 @@
-"""Latent factors by MLlib's alternating least squares, for 64-bit ids and skewed data."""
+"""Latent factors by alternating least squares: one algorithm for any number of ids and any skew.
 
-import math
+With one side fixed, an id's factors solve normal equations that are sums over its observations. Those of a hot
+id are summed in several tasks and then added up, which gives the same solution as summing them in one.
+"""
+
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cotaste.frames import summarize
-from cotaste.scaling.budgets import task_rows
-from cotaste.scaling.joins import lookup, sized
-from cotaste.scaling.ranking import with_position
+from cotaste.scaling.budgets import task_count, task_rows
+from cotaste.scaling.joins import lookup
 from cotaste.scaling.staging import Staged, stage, staged
 from cotaste.sources.tables import write_table
 
-_LARGEST_INDEX = 2**31 - 1
-_TASK_SHARES_PER_BLOCK = 10
-_SIDES = ("user", "item")
+_OTHER_SIDE = {"user": "item", "item": "user"}
+_BIAS_PENALTY = 5.0
+
+Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -35,76 +40,120 @@ class Factors:
 
 
 class FactorTrainer:
-    """Observations (user_id, item_id, value), one per pair, indexed once for any number of fits.
+    """Observations (user_id, item_id, value), one per pair, prepared once for any number of fits.
 
-    ALS wants 32-bit ids and holds all observations of a user or item in one task. So ids are numbered
-    densely, and one with more observations than a block should hold gets several numbers, whose
-    factors are put together again after the fit.
+    Fits start from a hash of the ids, so they depend on neither the partitions nor the size limits.
     """
 
     def __init__(self, observations: DataFrame | Staged):
-        observations = staged(observations)
-        spark = observations.frame.sparkSession
-        needed = math.ceil(observations.rows / (_TASK_SHARES_PER_BLOCK * task_rows(spark)))
-        self._blocks = max(spark.sparkContext.defaultParallelism, needed)
-        limit = max(task_rows(spark), observations.rows // (2 * self._blocks))
-        ends = observations.frame.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (side, id)")
-        parts = summarize(ends, ["side", "id"], parts=f"ceil(count(*) / {limit})").selectExpr(
-            "*", "explode(sequence(0, parts - 1)) AS part"
-        )
-        index = stage(
-            with_position(parts, "side", "id", "part"),
-            **{side: f"count_if(side = '{side}')" for side in _SIDES},
-            divided="count_if(part = 1)",
-        )
-        if index.rows > _LARGEST_INDEX:
-            raise ValueError(f"{index.rows} users and items are more than ALS can index")
-        self._index = {side: index.where(f"side = '{side}'", rows=index.measures[side]) for side in _SIDES}
-        rows = self._numbered(self._numbered(observations.frame, "user"), "item")
-        self._rows = stage(rows.select("user_number", "item_number", "value"))
-
-    def fit(self, rank: int, regularization: float, passes: int = 5, confidence: float | None = None) -> Factors:
-        """Fit the values themselves or, given a ``confidence`` in each observation, an implicit-feedback model."""
-        if not self._rows.rows:
-            no_factors = "CAST(array() AS array<double>) AS factors"
-            return Factors(*(ids.frame.selectExpr(f"id AS {side}_id", no_factors) for side, ids in self._index.items()))
-        model = ALS(
-            userCol="user_number",
-            itemCol="item_number",
-            ratingCol="value",
-            rank=rank,
-            regParam=regularization,
-            maxIter=passes,
-            implicitPrefs=confidence is not None,
-            alpha=confidence or 1.0,
-            numUserBlocks=self._blocks,
-            numItemBlocks=self._blocks,
-            seed=1,
-        ).fit(self._rows.frame)
-        # Each part estimates the same ratings, but accounts for only its share of an audience.
-        divisor = "parts" if confidence is None else "1"
-        return Factors(self._by_id(model.userFactors, "user", divisor), self._by_id(model.itemFactors, "item", divisor))
-
-    def _numbered(self, rows: DataFrame, side: str) -> DataFrame:
-        """Add the number under which ALS sees each row's user or item."""
-        ids, keys = self._index[side], [f"{side}_id"]
-        if ids.measures["divided"]:
-            divided = ids.where("part = 1", rows=ids.measures["divided"]).select(f"id AS {side}_id", "parts")
-            # Each id is divided in its own way, or the parts would form separate models with unrelated axes.
-            part = f"pmod(xxhash64('{side}', user_id, item_id), coalesce(parts, 1)) AS part"
-            rows = lookup(rows, divided, keys, "left").selectExpr(*rows.columns, part)
-            keys.append("part")
-        numbers = ids.select(f"id AS {side}_id", "part", f"int(position) AS {side}_number")
-        return lookup(rows, numbers, keys).drop("part")
-
-    def _by_id(self, fitted: DataFrame, side: str, divisor: str) -> DataFrame:
-        """The ``fitted`` factors under their true ids; those of an id's parts are summed over ``divisor``."""
-        numbered = fitted.selectExpr("bigint(id) AS position", "CAST(features AS array<double>) AS factors")
-        parts = numbered.join(sized(self._index[side]), "position").withColumnRenamed("id", f"{side}_id")
-        whole = parts.where("parts = 1").select(f"{side}_id", "factors")
-        if not self._index[side].measures["divided"]:
-            return whole
-        values = parts.where("parts > 1").selectExpr(f"{side}_id", "parts", "posexplode(factors) AS (place, value)")
-        sums = summarize(values, [f"{side}_id", "place"], value=f"sum(value / {divisor})")
-        in_order = "sort_array(collect_list(struct(place, value))).value"
-        return whole.union(summarize(sums, f"{side}_id", factors=in_order))
+        self._rows = staged(observations)
+        ends = self._rows.frame.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (side, id)")
+        limit = task_rows(ends.sparkSession)
+        self._hot = None
+        if self._rows.rows > limit:
+            hot = stage(summarize(ends, ["side", "id"], parts=f"ceil(count(*) / {limit})"), keep="parts > 1")
+            self._hot = hot if hot.rows else None
+
+    def fit_values(self, rank: int, regularization: float, passes: int = 4) -> Factors:
+        """Each id's ``bias`` and ``factors``, so that both biases and the product of the factors add up to the value.
+
+        The factors' penalty is ``regularization`` for each of the id's observations.
+        """
+
+        def step(side: str, others: Staged) -> Staged:
+            penalties = np.diag([_BIAS_PENALTY] + [0] * rank), np.diag([0] + [regularization] * rank)
+            return self._solve(side, others, f"concat(array(1D), slice(w, 2, {rank}), array(value - w[0]))", *penalties)
+
+        return self._alternate(rank + 1, passes, step, f"slice(w, 2, {rank}) AS factors", "w[0] AS bias")
+
+    def fit_presence(self, rank: int, regularization: float, confidence: float, passes: int = 4) -> Factors:
+        """``factors`` whose product is 1 for an observed pair and 0 for any other, which weighs ``confidence`` less."""
+
+        def step(side: str, others: Staged) -> Staged:
+            penalties = _gram_matrix(others.frame, rank) / confidence, np.eye(rank) * regularization / confidence
+            return self._solve(side, others, f"array_append(w, {1 + 1 / confidence}D)", *penalties)
+
+        return self._alternate(rank, passes, step, "w AS factors")
+
+    def _alternate(self, width: int, passes: int, step: Callable[[str, Staged], Staged], *columns: str) -> Factors:
+        start = ", ".join(f"xxhash64({place}, id) / {2.0**63 * width**0.5}D" for place in range(width))
+        items = self._rows.frame.selectExpr("item_id AS id").distinct()
+        weights = {"item": stage(items.selectExpr("id", f"array({start}) AS w"))}
+        for side in ["user", "item"] * passes:
+            previous, weights[side] = weights.get(side), step(side, weights[_OTHER_SIDE[side]])
+            if previous:
+                previous.discard()
+        return Factors(*(weights[side].frame.selectExpr(f"id AS {side}_id", *columns) for side in _OTHER_SIDE))
+
+    def _solve(self, side: str, others: Staged, example: str, fixed: np.ndarray, per_row: np.ndarray) -> Staged:
+        """The weights ``w`` of each ``id`` of ``side``, given those of the ``others``.
+
+        ``example`` gives an observation's features and then its target. The matrix of the normal equations gets
+        ``fixed`` added to it, and ``per_row`` for each observation.
+        """
+        spark, partner = others.frame.sparkSession, f"{_OTHER_SIDE[side]}_id"
+        rows = lookup(self._rows, others.select(f"id AS {partner}", "w"), partner)
+        rows = rows.selectExpr(f"{side}_id AS id", partner, f"{example} AS example")
+        if self._hot:
+            rows = lookup(rows, self._hot.where(f"side = '{side}'"), "id", "left", rescan=True)
+        parts = "coalesce(parts, 1)" if self._hot else "1L"
+        dealt = rows.selectExpr("id", f"pmod(xxhash64({partner}), {parts}) AS part", f"{parts} = 1 AS whole", "example")
+        ordered = dealt.repartition(task_count(spark, self._rows.rows), "id", "part").sortWithinPartitions("id")
+        accumulate, finish = _least_squares(fixed, per_row)
+        solved = stage(ordered.mapInArrow(accumulate, "id long, w array<double>, whole boolean"))
+        if not self._hot:
+            return solved.select("id", "w")
+        cells = solved.frame.where("NOT whole").selectExpr("id", "posexplode(w) AS (place, cell)")
+        sums = summarize(cells, ["id", "place"], cell="sum(cell)")
+        sums = summarize(sums, "id", sums="sort_array(collect_list(struct(place, cell))).cell")
+        complete = stage(solved.frame.where("whole").drop("whole").union(sums.mapInArrow(finish, "id long, w array<double>")))
+        solved.discard()
+        return complete
+
+
+def _least_squares(fixed: np.ndarray, per_row: np.ndarray) -> tuple[Callable[[Batches], Batches], ...]:
+    """Two tasks. One sums the equations of sorted ids and solves those that are whole; the other solves added-up sums."""
+    width = len(fixed)
+
+    def as_matrix(lists: pa.Array) -> np.ndarray:
+        return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+    def as_lists(matrix: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32), matrix.ravel())
+
+    def solve(sums: np.ndarray) -> np.ndarray:
+        counts, equations = sums[:, :1, None], sums[:, 1:].reshape(-1, width, width + 1)
+        return np.linalg.solve(equations[:, :, :-1] + fixed + counts * per_row, equations[:, :, -1:])[:, :, 0]
+
+    def results(ids: np.ndarray, whole: np.ndarray, sums: np.ndarray) -> Batches:
+        for chosen, values in ((whole, solve(sums[whole])), (~whole, sums[~whole])):
+            yield pa.record_batch({"id": ids[chosen], "w": as_lists(values), "whole": whole[chosen]})
+
+    def accumulate(batches: Batches) -> Batches:
+        last = None
+        for batch in (large[start : start + 2048] for large in batches for start in range(0, len(large), 2048)):
+            ids, starts, counts = np.unique(batch["id"].to_numpy(), return_index=True, return_counts=True)
+            examples, whole = as_matrix(batch["example"]).T.copy(), batch["whole"].to_numpy(False)[starts]
+            products = (examples[:-1, None] * examples).reshape(-1, len(batch))
+            sums = np.column_stack([counts, np.add.reduceat(products, starts, axis=1).T])
+            if last and last[0][0] == ids[0]:
+                sums[0] += last[2][0]
+            elif last:
+                yield from results(*last)
+            yield from results(ids[:-1], whole[:-1], sums[:-1])
+            last = ids[-1:], whole[-1:], sums[-1:]
+        if last:
+            yield from results(*last)
+
+    def finish(batches: Batches) -> Batches:
+        for batch in batches:
+            yield pa.record_batch({"id": batch["id"], "w": as_lists(solve(as_matrix(batch["sums"])))})
+
+    return accumulate, finish
+
+
+def _gram_matrix(weights: DataFrame, rank: int) -> np.ndarray:
+    """The sum of the outer products of all vectors ``w``."""
+    rows = weights.selectExpr("w", "posexplode(w) AS (place, value)")
+    sums = summarize(rows, "place", cells=f"array({', '.join(f'sum(value * w[{k}])' for k in range(rank))})")
+    return np.array([row.cells for row in sorted(sums.collect())] or np.zeros((rank, rank)))

@@ -8,16 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cotaste.frames import USER_ITEM, summarize
-from cotaste.models.biases import fit_biases
 from cotaste.models.factors import Factors, FactorTrainer
 from cotaste.operators.ratings import HIGHEST_RATING, LOWEST_RATING
-from cotaste.scaling.joins import lookup, sized
+from cotaste.scaling.joins import lookup
 from cotaste.scaling.overlap import overlapped
 from cotaste.scaling.staging import stage
 
-# The factors are fitted to whatever the biases leave over, so these need not be precise.
-_BIAS_ERROR = 0.05
-
 
 @dataclass(frozen=True)
 class Settings:
@@ -62,29 +58,20 @@ class RatingModel:
 
 
 class RatingModelTrainer:
-    """Training ratings with their biases taken out, ready for factor models of any size.
-
-    Repeats weigh on the biases. The factors see each pair once, at its mean.
-    """
+    """Training ratings, ready for factor models of any size. Each pair counts once, at its mean rating."""
 
     def __init__(self, ratings: DataFrame):
-        biases = fit_biases(ratings, error=_BIAS_ERROR, default_mean=(LOWEST_RATING + HIGHEST_RATING) / 2)
-        self._mean = biases.mean
-        self._users = stage(biases.users.select("user_id", "bias"))
-        self._items = stage(biases.items, ratings="coalesce(sum(rating_count), 0)").select("item_id", "bias")
-        self.rating_count = self._items.measures["ratings"]
-        rows = summarize(ratings, USER_ITEM, rating="avg(rating)")
-        rows = lookup(rows, self._items.select("item_id", "bias AS item_bias"), "item_id")
-        rows = lookup(rows, self._users.select("user_id", "bias AS user_bias"), "user_id")
-        self._factors = FactorTrainer(
-            rows.selectExpr(*USER_ITEM, f"rating - {self._mean!r}D - user_bias - item_bias AS value")
+        pairs = stage(
+            summarize(ratings, USER_ITEM, rating="avg(rating)", times="count(*)"),
+            ratings="coalesce(sum(times), 0)",
+            mean=f"coalesce(avg(rating), {(LOWEST_RATING + HIGHEST_RATING) / 2}D)",
         )
+        self.rating_count, self._mean = pairs.measures["ratings"], pairs.measures["mean"]
+        self._factors = FactorTrainer(pairs.select(*USER_ITEM, f"rating - {self._mean!r}D AS value"))
 
     def fit(self, factors: int = 8, regularization: float = 0.2) -> RatingModel:
-        fitted = self._factors.fit(factors, regularization)
-        users = fitted.users.join(sized(self._users), "user_id")
-        items = fitted.items.join(sized(self._items), "item_id")
-        return RatingModel(Settings(factors, regularization, self._mean), Factors(users, items))
+        weights = self._factors.fit_values(factors, regularization)
+        return RatingModel(Settings(factors, regularization, self._mean), weights)
 
 
 def tune(

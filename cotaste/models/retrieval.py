@@ -29,6 +29,8 @@ Batches = Iterator[pa.RecordBatch]
 def best_unseen_items(model: Factors, seen: DataFrame, count: int = 10) -> DataFrame:
     """Rows (user_id, rank, item_id, score) with each user's ``count`` best items outside ``seen``.
 
+    Of equal scores the smaller item id comes first.
+
     Items are broadcast a page at a time, each page within the broadcast limit, and only the unfinished
     users go on to the next page.
     """
@@ -88,10 +90,11 @@ def _page_search(page: Broadcast) -> Callable[[Batches], Batches]:
                 offered[np.searchsorted(rows, seen_by[barred]), seen_at[barred] - first] = -np.inf
                 all_scores = np.hstack([scores[rows], offered])
                 all_items = np.hstack([items[rows], np.broadcast_to(item_ids[first : first + step], offered.shape)])
-                best = np.argpartition(all_scores, len(chunk), axis=1)[:, len(chunk) :]
+                best = np.lexsort((all_items, -all_scores), axis=1)[:, : scores.shape[1]]
                 scores[rows] = np.take_along_axis(all_scores, best, axis=1)
                 items[rows] = np.take_along_axis(all_items, best, axis=1)
-                searching[rows] = scores[rows].min(axis=1) < lengths[rows] * np.linalg.norm(chunk[-1])
+                # A later item that could only equal the last score, rounding included, may still have a smaller id.
+                searching[rows] = scores[rows, -1] <= lengths[rows] * np.linalg.norm(chunk[-1]) * (1 + 1e-12)
             columns = [batch["user_id"], batch["factors"], as_lists(items), as_lists(scores), pa.array(~searching)]
             yield pa.record_batch(columns, names=["user_id", "factors", "items", "scores", "finished"])
 

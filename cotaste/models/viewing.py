@@ -16,7 +16,7 @@ def fit_viewing_factors(
 ) -> Factors:
     """Implicit-feedback factors, for which a watched pair weighs ``confidence`` times more than an unwatched one."""
     viewings = distinct_pairs(watches).selectExpr("*", "1D AS value")
-    return FactorTrainer(viewings).fit(rank, regularization, passes=4, confidence=confidence)
+    return FactorTrainer(viewings).fit_presence(rank, regularization, confidence)
 
 
 def item_embeddings(watches: DataFrame, size: int = 16) -> DataFrame:
@@ -27,7 +27,7 @@ def item_embeddings(watches: DataFrame, size: int = 16) -> DataFrame:
     projection is summed by way of the users, so no pair of items is formed.
     """
     viewings = stage(distinct_pairs(watches).selectExpr("*", "1D AS value"))
-    factors = FactorTrainer(viewings).fit(size, regularization=1.0, passes=4, confidence=40.0).items
+    factors = FactorTrainer(viewings).fit_presence(size, regularization=1.0, confidence=40.0).items
     axes = {f"axis_{axis}": f"sum(signum(xxhash64({axis}, item_id)))" for axis in range(size)}
     projection = f"array({', '.join(f'sum({axis})' for axis in axes)})"
     rows = summarize(with_group_values(viewings, "user_id", **axes), "item_id", viewers="count(*)", context=projection)
