@@ -1,52 +1,88 @@
-"""Taste segments: k-means over users as unit vectors of the items they rated."""
+"""Taste segments: k-means over users as unit vectors of the items they rated.
+
+The centres are a table with a row for each item and a column for each segment, so a catalogue of any size has a
+dimension for every item, and nothing as wide as the catalogue is gathered or broadcast unmeasured.
+"""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cotaste.frames import summarize
 from cotaste.operators.ratings import distinct_pairs
-from cotaste.scaling.budgets import task_count
-from cotaste.scaling.staging import stage
+from cotaste.scaling.joins import Lookup, lookup
+from cotaste.scaling.staging import Staged, stage
+from cotaste.sources.tables import write_table
 
-# Items are hashed into this many dimensions, which bounds the centres and every user's vector.
-_DIMENSIONS = 1 << 14
-_ATTEMPTS = 3
+# Weights are whole multiples of 1 / _UNIT. Their sums are then exact, so equal tastes get equal distances.
+_UNIT = 2**28
+_MOST_RESTARTS = 8
 
 
-def segment_users(ratings: DataFrame, model_path: str, segments: int = 8) -> DataFrame:
-    """Learn the segments, save the model, and return each user's ``distinct_items`` and ``segment``.
+def segment_users(ratings: DataFrame, model_path: str, segments: int = 8, passes: int = 3) -> DataFrame:
+    """Learn the segments, save their centres, and return each user's ``distinct_items`` and ``segment``.
 
-    A start that leaves a segment empty is tried again with another seed. Without users nothing is saved.
+    The first segment starts at the origin and each other one at a much-rated item. A segment that ends up empty
+    starts again from the taste that fits its own segment worst.
     """
-    tastes = stage(_tastes(ratings))
-    if not tastes.rows:
-        return tastes.frame.selectExpr("user_id", "distinct_items", "0 AS segment")
-    # A fixed order makes the random start, and so the model, the same in every run.
-    ordered = tastes.frame.repartition(task_count(ratings.sparkSession, tastes.rows), "user_id")
-    vectors = _vectors(ordered.sortWithinPartitions("user_id"))
-    for seed in range(1, _ATTEMPTS + 1):
-        model = KMeans(k=segments, maxIter=10, seed=seed, predictionCol="segment").fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == segments:
+    pairs = stage(distinct_pairs(ratings))
+    by_item = Lookup(pairs, "item_id")
+    popular = summarize(pairs.frame, "item_id", raters="count(*)").orderBy(F.desc("raters"), "item_id")
+    seeds = dict(enumerate((row.item_id for row in popular.take(segments - 1)), 1))
+    weights = (f"IF(item_id = {seeds.get(k, 'NULL')}, {_UNIT // 4}L, 0L) AS weight_{k}" for k in range(segments))
+    centres = _measured(popular.limit(segments - 1).selectExpr("item_id", *weights))
+    for done in range(passes + _MOST_RESTARTS + 1):
+        counts = ", ".join(f"count_if(segment = {k})" for k in range(segments))
+        users = stage(_assigned(by_item, centres), sizes=f"array({counts})")
+        members, sizes = _with_restarts(users)
+        if done == passes + _MOST_RESTARTS or (done >= passes and sizes == users.measures["sizes"]):
             break
-    model.save(model_path)
-    return _assign(model, tastes.frame)
+        mean = f"bigint(sum(IF(segment = {{}}, bigint({_UNIT} / sqrt(distinct_items)), 0)) DIV {{}})".format
+        means = {f"weight_{k}": mean(k, max(1, size)) for k, size in enumerate(sizes)}
+        previous, centres = centres, _measured(summarize(lookup(pairs, members, "user_id"), "item_id", **means))
+        previous.discard()
+        users.discard()
+    write_table(centres.frame, model_path)
+    return users.frame.select("user_id", "distinct_items", "segment")
 
 
 def assign_segments(ratings: DataFrame, model_path: str) -> DataFrame:
     """Place any users, new ones too, in the segments of a saved model."""
-    return _assign(KMeansModel.load(model_path), _tastes(ratings))
+    centres = _measured(ratings.sparkSession.read.parquet(model_path))
+    return _assigned(Lookup(distinct_pairs(ratings), "item_id"), centres).select("user_id", "distinct_items", "segment")
 
 
-def _tastes(ratings: DataFrame) -> DataFrame:
-    slots = f"collect_set(int(pmod(xxhash64(item_id), {4 * _DIMENSIONS})))"
-    return summarize(distinct_pairs(ratings), "user_id", distinct_items="count(*)", slots=slots)
+def _measured(centres: DataFrame) -> Staged:
+    squares = ", ".join(f"coalesce(sum(pow({weight} / {_UNIT}, 2)), 0)" for weight in centres.columns[1:])
+    return stage(centres, squared_lengths=f"array({squares})")
 
 
-def _vectors(tastes: DataFrame) -> DataFrame:
-    marks = HashingTF(inputCol="slots", outputCol="marks", numFeatures=_DIMENSIONS, binary=True).transform(tastes)
-    return Normalizer(inputCol="marks", outputCol="features").transform(marks)
+def _assigned(pairs: Lookup, centres: Staged) -> DataFrame:
+    """Each user's nearest ``segment``, the squared ``distance`` to it, and a digest of their ``taste``."""
+    distances = (
+        f"{1 + round(square, 12)}D - 2 / {_UNIT}D * coalesce(sum(weight_{k}), 0) / sqrt(count(*))"
+        for k, square in enumerate(centres.measures["squared_lengths"])
+    )
+    users = summarize(
+        pairs.join(centres, "left"),
+        "user_id",
+        distinct_items="count(*)",
+        taste="bit_xor(xxhash64(item_id))",
+        distances=f"array({', '.join(distances)})",
+    )
+    return users.selectExpr(
+        "* EXCEPT (distances)",
+        "array_min(distances) AS distance",
+        "int(array_position(distances, array_min(distances)) - 1) AS segment",
+    )
 
 
-def _assign(model: KMeansModel, tastes: DataFrame) -> DataFrame:
-    return model.transform(_vectors(tastes)).select("user_id", "distinct_items", "segment")
+def _with_restarts(users: Staged) -> tuple[Staged, list[int]]:
+    """``users`` with the worst-fitting tastes moved to the empty segments, one to each, and the sizes after that."""
+    sizes = list(users.measures["sizes"])
+    empty, segment = [k for k, size in enumerate(sizes) if not size], "segment"
+    if empty:
+        tastes = summarize(users.frame.where("distance > 1e-6"), ["distance", "taste", "segment"], users="count(*)")
+        for target, row in zip(empty, tastes.orderBy(F.desc("distance"), "taste").take(len(empty))):
+            segment = f"IF(taste = {row.taste}L, {target}, {segment})"
+            sizes[target], sizes[row.segment] = row.users, sizes[row.segment] - row.users
+    return users.select("user_id", "distinct_items", f"{segment} AS segment"), sizes

@@ -7,15 +7,16 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 
-from cotaste.models.factors import Factors
+from cotaste.models.factors import Factors, FactorTrainer
 from cotaste.models.rating_model import RatingModel, RatingModelTrainer
 from cotaste.models.reranker import fit_reranker
-from cotaste.models.segments import assign_segments
+from cotaste.models.retrieval import best_unseen_items
+from cotaste.models.segments import assign_segments, segment_users
 from cotaste.models.viewing import item_embeddings
 from cotaste.operators.evaluation import split_by_time
 from cotaste.plans import learned, workspace
 from cotaste.plans.common_sql import RATED, TRAINING_CUTOFF, lists_of, matrix_of, scores_of
-from tests.support import Dataset, assert_same_table, rows, runs, sets_of
+from tests.support import Dataset, assert_same_table, rows, runs, sets_of, table
 
 ON_SCALE = "rating BETWEEN 0.5 AND 5"
 PAIR = ["user_id", "item_id"]
@@ -27,6 +28,24 @@ def dataset(request, spark, datasets, medium_dir):
     return Dataset(spark, medium_dir) if request.param == "medium" else datasets[request.param]
 
 
+def enough(dataset, *counts):
+    """Whether accuracy can be judged. On the medium tables it must be, so that no check is skipped unnoticed."""
+    assert min(counts) >= ENOUGH or not dataset.folder.endswith("sf0.01")
+    return min(counts) >= ENOUGH
+
+
+def scatter(pairs):
+    """The sum of squared distances from the users of ``pairs``, as unit vectors, to their mean."""
+    values, users = pairs.groupby("user_id").item_id.transform("size") ** -0.5, pairs.user_id.nunique()
+    return users - (values.groupby(pairs.item_id).sum() ** 2).sum() / users
+
+
+def assert_segments_explain_taste(pairs, result):
+    segments = pairs.groupby(pairs.user_id.map({user: segment for user, _, segment in result}))
+    assert len(segments) == 8
+    assert sum(scatter(members) for _, members in segments) <= 0.93 * scatter(pairs)
+
+
 def frame(result):
     return result.toArrow().to_pandas()
 
@@ -64,7 +83,7 @@ def test_the_factor_model_beats_item_means(dataset, outcome):
     assert (result.is_cold != (result.user_id.isin(train.user_id) & result.item_id.isin(train.item_id))).all()
     assert result.predicted.between(0.5, 5).all()
     warm = result[~result.is_cold]
-    if len(warm) >= ENOUGH:
+    if enough(dataset, len(warm)):
         item_means = warm.item_id.map(train.groupby("item_id").rating.mean())
         assert rmse(warm.predicted, warm.actual) < 0.95 * rmse(item_means, warm.actual)
 
@@ -76,6 +95,23 @@ def test_factors_learn_tastes_although_hot_items_are_divided(cramped):
     assert rmse(predictions.predicted, predictions.rating) < 0.7
 
 
+def test_size_limits_do_not_change_the_factors(spark, cramped):
+    def fits(session):
+        pairs = session.range(900).selectExpr("id DIV 3 AS user_id", "IF(id % 3 = 0, -1, id % 41) AS item_id", "sin(id) value")
+        trainer = FactorTrainer(pairs)
+        models = trainer.fit_values(3, 0.1, passes=1), trainer.fit_presence(3, 1.0, 20.0, passes=1)
+        return np.concatenate([row[1] for model in models for side in (model.users, model.items) for row in rows(side)])
+
+    assert fits(cramped) == pytest.approx(fits(spark), abs=1e-9)
+
+
+def test_equal_scores_give_the_smallest_items_across_chunks_and_pages(spark):
+    items = spark.range(5000).selectExpr("id AS item_id", "array(1D, double(id)) AS factors")
+    users = table(spark, [(1, [2.0, 0.0])], "user_id bigint, factors array<double>")
+    lists = best_unseen_items(Factors(users, items), table(spark, [(1, 3)], "user_id bigint, item_id bigint"))
+    assert [row[2] for row in rows(lists)] == [0, 1, 2, 4, 5, 6, 7, 8, 9, 10]
+
+
 @runs(learned.tune_factor_model)
 def test_tuning_reports_every_setting_and_saves_the_best(dataset, outcome):
     train, test = train_and_test(dataset)
@@ -92,7 +128,7 @@ def test_tuning_reports_every_setting_and_saves_the_best(dataset, outcome):
         return
     again = frame(saved.predict(dataset.spark.createDataFrame(warm[[*PAIR, "rating"]])))
     assert rmse(again.predicted, again.rating) == pytest.approx(best[4])
-    assert len(warm) < ENOUGH or best[4] < 0.9 * rmse(train.rating.mean(), warm.rating)
+    assert not enough(dataset, len(warm)) or best[4] < 0.9 * rmse(train.rating.mean(), warm.rating)
 
 
 @runs(learned.recommend_implicit_factors)
@@ -116,7 +152,7 @@ def test_factor_lists_are_the_exact_best_unseen_items_and_rival_popularity(datas
 
     later = sets_of(dataset.watches(f"watched_at >= {TRAINING_CUTOFF}"), "user_id", "item_id")
     new = {user: fresh for user in seen if (fresh := later.get(user, set()) - seen[user])}
-    if len(new) >= ENOUGH:
+    if enough(dataset, len(new)):
         chart = train.groupby("item_id").user_id.nunique().sort_values(ascending=False, kind="stable").index.tolist()
         popular = {user: list(islice(filterfalse(seen[user].__contains__, chart), 10)) for user in new}
         hits = sum(any(item in fresh for _, item in lists[user]) for user, fresh in new.items())
@@ -136,7 +172,7 @@ def test_embeddings_are_unit_vectors_that_bring_linked_items_together(dataset, o
         linked[np.ix_(places, places)] = True
     products = vectors @ vectors.T
     near, far = products[np.triu(linked, 1)], products[np.triu(~linked, 1)]
-    assert min(len(near), len(far)) < ENOUGH or near.mean() - far.mean() > 0.2
+    assert not enough(dataset, len(near), len(far)) or near.mean() - far.mean() > 0.2
 
 
 def test_embeddings_keep_the_links_that_one_huge_account_makes(spark):
@@ -158,16 +194,15 @@ def test_segments_explain_taste_and_the_saved_model_assigns_alike(dataset, outco
     if result:
         ratings = workspace.Workspace(dataset.spark, dataset.folder).ratings
         assert rows(assign_segments(ratings, str(outcome.out_dir / "segment_model"))) == result
-    if len(by_taste) >= ENOUGH:
-        pairs["value"] = pairs.groupby("user_id").item_id.transform("size") ** -0.5
+    if enough(dataset, len(by_taste)):
+        assert_segments_explain_taste(pairs, result)
 
-        def scatter(members):
-            users = members.user_id.nunique()
-            return users - (members.groupby("item_id").value.sum() ** 2).sum() / users
 
-        segments = pairs.groupby(pairs.user_id.map({user: segment for user, _, segment in result}))
-        assert len(segments) == 8
-        assert sum(scatter(members) for _, members in segments) <= 0.93 * scatter(pairs)
+def test_segments_explain_taste_in_a_catalogue_of_any_width(spark, tmp_path):
+    favourite = "IF(id % 4 = 0, id + 100, id DIV 4 % 9 * 4 + id % 4)"
+    pairs = spark.range(400_000).selectExpr("id DIV 4 AS user_id", f"{favourite} AS item_id")
+    assert_segments_explain_taste(frame(pairs), rows(segment_users(pairs, str(tmp_path / "model"))))
+    assert spark.read.parquet(str(tmp_path / "model")).count() == 100_027
 
 
 @runs(learned.rerank_candidates)
@@ -181,7 +216,7 @@ def test_reranked_candidates_are_exact_and_their_probability_foretells_later_rat
     assert judged.probability.between(0, 1).all()
     rated_later = judged.index.isin(pd.MultiIndex.from_frame(dataset.ratings(f"rated_at >= {TRAINING_CUTOFF}")[PAIR]))
     hits, misses = rated_later.sum(), (~rated_later).sum()
-    if min(hits, misses) >= ENOUGH:
+    if enough(dataset, hits, misses):
         area_under_curve = (judged.probability.rank()[rated_later].mean() - (hits + 1) / 2) / misses
         assert area_under_curve > 0.7
         assert LogisticRegressionModel.load(str(outcome.out_dir / "reranker")).numFeatures > 0
