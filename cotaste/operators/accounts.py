@@ -17,7 +17,7 @@ def lookalike_users(ratings: DataFrame, count: int = 5) -> DataFrame:
 def cloned_profiles(ratings: DataFrame, min_common: int = 10, min_jaccard: float = 0.8) -> DataFrame:
     """The pairs user_a < user_b who rated nearly the same items, with ``common_items`` and ``jaccard``."""
     profiles = pack_sets(ratings, "user_id", "item_id", min_size=min_common)
-    pairs = similar_pairs(profiles, min_jaccard, band_width=8).where(f"common >= {min_common}")
+    pairs = similar_pairs(profiles, min_jaccard).where(f"common >= {min_common}")
     return pairs.selectExpr("id_a AS user_a", "id_b AS user_b", "common AS common_items", "jaccard")
 
 
@@ -28,7 +28,8 @@ def suspicious_accounts(
 
     Each reason needs at least ``evidence`` items or rows:
 
-    - ``cloned``: another account rated nearly the same items (see ``closest_user``).
+    - ``cloned``: another account rated nearly the same items (see ``closest_user``). The search is
+      approximate; it finds at least 95 in 100 of the accounts that have such a partner.
     - ``flood``: one item was rated over and over, which enters the matrix squared.
     - ``burst``: many items were rated within one clock minute. Times cut to midnight are ignored.
     - ``unwatched_extremes``: nine in ten rated items were never watched, and nine in ten ratings lie

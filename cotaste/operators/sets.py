@@ -1,24 +1,22 @@
 """Finding similar sets, such as users' items or items' viewers, without comparing every two.
 
-Hashing proposes candidates and every candidate is then measured exactly, so a pair may be missed,
-but no reported value is an estimate.
+Candidates are proposed from a few members of each set, and every candidate is then measured exactly.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 
 from cotaste.frames import stack, summarize
-from cotaste.scaling.budgets import task_count
 from cotaste.scaling.groups import split_heavy
-from cotaste.scaling.joins import lookup, sized, tiled_join
-from cotaste.scaling.pairs import light_group_limit, member_pairs
+from cotaste.scaling.joins import join_once, lookup, tiled_join
+from cotaste.scaling.pairs import light_group_limit
 from cotaste.scaling.ranking import top_per_group, with_position
 from cotaste.scaling.staging import Staged, stage
 
-# How many of a set's smallest hashes place it in a sort order, and how many neighbours share a window.
-_SORT_KEY_HASHES = 8
-_STRETCH = 10_000
+# Keeps a bound that is a whole number from being rounded past itself.
+_ROUNDING = 1e-9
+# A bucket is refined if it would give so many times more pairs than refining it gives rows.
+_PAIRS_PER_REFINED_ROW = 8
+_STEPS_AT_ONCE = 4096
 
 
 def pack_sets(rows: DataFrame, owner: str, member: str, min_size: int = 1) -> Staged:
@@ -43,52 +41,107 @@ def pack_sets(rows: DataFrame, owner: str, member: str, min_size: int = 1) -> St
     return stage(wanted, members="coalesce(sum(size(members)), 0)", divided="count_if(blocks > 1)")
 
 
-def similar_pairs(sets: Staged, min_jaccard: float, band_width: int, recall: float = 0.995) -> DataFrame:
-    """The pairs id_a < id_b with at least ``min_jaccard``, with their ``common`` members and ``jaccard``.
-
-    MinHash bands of ``band_width`` hashes propose the candidates. There are as many bands as it takes to
-    find a pair right on the threshold with probability ``recall``; closer pairs are found more surely.
-    Wider bands cost more hashing and propose fewer false candidates.
+def similar_pairs(sets: Staged, min_jaccard: float) -> DataFrame:
+    """All pairs id_a < id_b with at least ``min_jaccard``, with their ``common`` members and ``jaccard``.
 
-    Identical sets are always found. They are searched as one, and only the result is multiplied out.
+    Identical sets are searched as one, and only the result is multiplied out.
     """
     copies = _copies(sets)
     originals = stage(summarize(copies.frame, "contents", id="min(id)", copies="count(*)"))
-    bands = math.ceil(math.log(1 - recall) / math.log(1 - min_jaccard**band_width)) if min_jaccard < 1 else 1
-    distinct_sets = lookup(sets, originals.select("id"), "id", "left_semi")
-    tasks = task_count(sets.frame.sparkSession, sets.measures["members"] * bands)
-    buckets = stage(_band_buckets(distinct_sets.repartition(tasks, "id", "block"), bands, band_width))
-    candidates = (
-        member_pairs(buckets.frame, "bucket", "id", size="max(size)", blocks="max(blocks)")
-        .where(f"least(a.size, b.size) / greatest(a.size, b.size) >= {min_jaccard}D")
-        .selectExpr(*_pair_columns("a", "b"))
-        .distinct()
-    )
-    matches = _overlaps(candidates, sets).where(f"jaccard >= {min_jaccard}D")
+    candidates = prefix_candidates(lookup(sets, originals.select("id"), "id", "left_semi"), min_jaccard)
+    matches = _overlaps(candidates.distinct(), sets).where(f"jaccard >= {min_jaccard}D")
     return matches if originals.rows == copies.rows else _multiply_out(matches, copies, originals)
 
 
-def nearest_sets(sets: Staged, count: int, orders: int = 4, reach: int = 4) -> DataFrame:
+def prefix_candidates(sets: DataFrame, min_jaccard: float) -> DataFrame:
+    """Pairs of packed ``sets``, among them all that reach ``min_jaccard``. No bucket is capped or dropped.
+
+    Members are ordered from the rarest to the commonest. Two similar sets need so many common members that the
+    first of those stands early in both, and even earlier in the smaller one, so sets meet in the buckets of their
+    early members. A member that nearly everyone has comes last and fills no bucket. Where a bucket is crowded all
+    the same, it is refined by the second common member, then the third, for as long as that is cheaper than pairing.
+    """
+    as_larger = f"ceil({min_jaccard}D * size - {_ROUNDING}D)"
+    as_smaller = f"ceil({2 * min_jaccard / (1 + min_jaccard)}D * size - {_ROUNDING}D)"
+    members = _ordered_members(sets)
+    rows = members.selectExpr("xxhash64(member) AS bucket", "* EXCEPT (member)", "1 AS shared")
+    rows, steps = rows.where(f"shared + later >= {as_larger}"), f"least(later, shared + later + 1 - {as_larger})"
+    smaller, larger = [], []
+    while True:
+        rows = stage(rows)
+        crowded = stage(
+            summarize(
+                rows.frame,
+                "bucket",
+                pairs=f"(count(*) - 1D) * count_if(shared + later >= {as_smaller})",
+                refined=f"sum({steps} + 1)",
+            ),
+            keep=f"pairs > {_PAIRS_PER_REFINED_ROW} * refined AND pairs > {light_group_limit(sets)}",
+        )
+        calm = lookup(rows, crowded, "bucket", "left_anti") if crowded.rows else rows.frame
+        smaller.append(calm.where(f"shared + later >= {as_smaller}"))
+        larger.append(calm)
+        if not crowded.rows:
+            break
+        # Sets so small that the members shared so far may be all they need must meet here.
+        busy = lookup(rows, crowded, "bucket", "left_semi")
+        smaller.append(busy.where(f"shared >= {as_smaller}"))
+        larger.append(busy.where(f"shared >= {as_larger}"))
+        reach = busy.where(f"{steps} > 0").selectExpr("bucket", "shared", "position", f"position + {steps} AS last")
+        following = reach.selectExpr("*", f"explode(sequence(position + 1, last, {_STEPS_AT_ONCE})) AS first").selectExpr(
+            "bucket", "shared", f"explode(sequence(first, least(last, first + {_STEPS_AT_ONCE - 1}))) AS position"
+        )
+        rows = following.join(members, "position").selectExpr(
+            "xxhash64(bucket, member) AS bucket", "* EXCEPT (bucket, member, shared)", "shared + 1 AS shared"
+        )
+
+    entry = "struct(size, id, blocks, shared + later AS most)"
+    pairs = tiled_join(
+        stack(*smaller).selectExpr("bucket", f"{entry} AS x"), stack(*larger).selectExpr("bucket", f"{entry} AS y"), "bucket"
+    )
+    needed = f"{min_jaccard / (1 + min_jaccard)}D * (x.size + y.size) - {_ROUNDING}D"
+    possible = pairs.where(f"(x.size < y.size OR x.size = y.size AND x.id < y.id) AND least(x.most, y.most) >= {needed}")
+    in_order = possible.selectExpr("IF(x.id < y.id, x, y) AS a", "IF(x.id < y.id, y, x) AS b")
+    return in_order.selectExpr(*_pair_columns("a", "b"))
+
+
+def _ordered_members(sets: DataFrame) -> DataFrame:
+    """Each set's members at consecutive ``position`` numbers, rarest first, with the number of ``later`` ones."""
+    members = stage(sets.selectExpr("id", "size", "blocks", "explode(members) AS member"))
+    counted = stage(lookup(members, summarize(members.frame, "member", holders="count(*)"), "member"))
+    numbered = with_position(counted.frame, "id", "holders", "member")
+    members.discard()
+    counted.discard()
+    ends = lookup(numbered, summarize(numbered, "id", last="max(position)"), "id", rescan=True)
+    return ends.selectExpr("id", "size", "blocks", "member", "position", "last - position AS later")
+
+
+def nearest_sets(
+    sets: Staged, count: int, orders: int = 4, reach: int = 4, key_hashes: int = 8, stretch: int = 10_000
+) -> DataFrame:
     """About the ``count`` most similar sets of each: (id, neighbor_id, rank, common, jaccard).
 
-    Sets are sorted by their smallest member hashes, in several independent ``orders``. The more two
-    sets overlap, the closer they tend to stand, so each is measured against the ``reach`` sets on either
-    side. The work is linear in the number of sets, even if one member belongs to most of them.
+    Sets are sorted by their ``key_hashes`` smallest member hashes, in several independent ``orders``. The
+    more two sets overlap, the closer they tend to stand, so each is measured against the ``reach`` sets on
+    either side. The work is linear in the number of sets, even if one member belongs to most of them.
+
+    The sorted sets are cut into windows of ``stretch``. These overlap by ``reach``, so the cuts change nothing.
     """
     keyed = sets.frame.selectExpr("*", f"explode(sequence(1, {orders})) AS ordering").selectExpr(
         "ordering",
         "struct(id, size, blocks) AS owner",
-        f"slice(sort_array(transform(members, member -> hash(ordering, member))), 1, {_SORT_KEY_HASHES}) AS smallest",
+        f"slice(sort_array(transform(members, member -> hash(ordering, member))), 1, {key_hashes}) AS smallest",
     )
-    merged = f"slice(sort_array(flatten(collect_list(smallest))), 1, {_SORT_KEY_HASHES})"
+    merged = f"slice(sort_array(flatten(collect_list(smallest))), 1, {key_hashes})"
     keyed = stack(
         keyed.where("owner.blocks = 1"),
         summarize(keyed.where("owner.blocks > 1"), ["ordering", "owner"], smallest=merged),
     ).selectExpr("*", "xxhash64(ordering, owner.id) AS lot")
-    stretch = f"OVER (PARTITION BY position DIV {_STRETCH} ORDER BY position)"
-    following = ", ".join(f"lead(owner, {step}) {stretch}" for step in range(1, reach + 1))
+    windows = f"explode(sequence(greatest(position - {reach}, 0) DIV {stretch}, position DIV {stretch})) AS window"
+    following = ", ".join(f"lead(owner, {step + 1}) OVER (PARTITION BY window ORDER BY position)" for step in range(reach))
     candidates = (
         with_position(keyed, "ordering", "smallest", "lot")
+        .selectExpr("owner", "position", windows)
         .selectExpr("owner", f"array({following}) AS following")
         .selectExpr("owner", "explode(following) AS other")
         .where("owner.id <> other.id")
@@ -115,15 +168,6 @@ def _copies(sets: Staged) -> Staged:
     return stage(summarize(members, "id", contents=digest))
 
 
-def _band_buckets(blocks: DataFrame, bands: int, band_width: int) -> DataFrame:
-    """Each set's ``bucket`` in every band. Minima combine across blocks, so no large set is gathered."""
-    hashed = blocks.selectExpr("*", f"explode(sequence(1, {bands})) AS band").selectExpr(
-        "id", "size", "blocks", "band", "explode(members) AS member"
-    )
-    minima = ", ".join(f"min(xxhash64(band * {band_width} + {place}, member))" for place in range(band_width))
-    return summarize(hashed, ["id", "size", "blocks", "band"], bucket=f"xxhash64({minima})").drop("band")
-
-
 def _overlaps(candidates: DataFrame, sets: Staged) -> DataFrame:
     """The exact ``common`` and ``jaccard`` of candidate pairs, block by block."""
     pieces = candidates.selectExpr("*", "explode(sequence(0, greatest(blocks_a, blocks_b) - 1)) AS piece").selectExpr(
@@ -131,8 +175,7 @@ def _overlaps(candidates: DataFrame, sets: Staged) -> DataFrame:
     )
     for side in "ab":
         blocks = sets.select(f"id AS id_{side}", f"block AS block_{side}", f"members AS members_{side}")
-        # No key is hot: a set has few candidates unless its whole bucket has as many.
-        pieces = pieces.join(sized(blocks), [f"id_{side}", f"block_{side}"])
+        pieces = join_once(pieces, blocks, [f"id_{side}", f"block_{side}"])
     shared = pieces.selectExpr("id_a", "id_b", "sizes", "bigint(size(array_intersect(members_a, members_b))) AS common")
     if sets.measures["divided"]:
         shared = summarize(shared, ["id_a", "id_b", "sizes"], common="sum(common)")

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cotaste import schemas
 from cotaste.operators import accounts, itemsets, sequences, sets, similarity
+from cotaste.operators.ratings import usable_ratings
 from cotaste.operators.titles import attach_titles
 from cotaste.plans.workspace import Workspace
 from cotaste.scaling.joins import lookup
@@ -50,9 +52,9 @@ def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all item pairs whose viewers overlap by a Jaccard of 0.4 or more, each with its exact value."""
+    """The item pairs whose viewers overlap by a Jaccard of 0.4 or more, each with its exact value."""
     audiences = sets.pack_sets(Workspace(spark, data_dir).watches, "item_id", "user_id")
-    pairs = sets.similar_pairs(audiences, min_jaccard=0.4, band_width=2)
+    pairs = sets.similar_pairs(audiences, min_jaccard=0.4)
     return pairs.selectExpr("id_a AS item_a", "id_b AS item_b", "jaccard")
 
 
@@ -70,3 +72,9 @@ def detect_rating_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts whose ratings look coordinated or automated, with the reasons, to keep them out of the matrix."""
     space = Workspace(spark, data_dir)
     return accounts.suspicious_accounts(space.timed_ratings, space.watches)
+
+
+def detect_web_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts of the public web form that look scripted, with the reasons, before their ratings are let in."""
+    space = Workspace(spark, data_dir)
+    return accounts.suspicious_accounts(usable_ratings(space.table("web_ratings", schemas.TIMED_RATINGS)), space.watches)
