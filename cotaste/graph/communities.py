@@ -31,7 +31,10 @@ def item_communities(ratings: DataFrame, passes: int = 10) -> DataFrame:
             else:
                 ballots = edges.frame.withColumnRenamed("voter", "label")
             votes = summarize(ballots, ["item_id", "label"], weight="sum(weight)")
+            previous = labels
             labels = stage(summarize(votes, "item_id", label="min(struct(-weight, label)).label"), digest=_DIGEST)
+            if done:
+                previous.discard()
             done += 1
             first_seen = seen_after.setdefault(tuple(labels.measures["digest"]), done)
             if first_seen < done:

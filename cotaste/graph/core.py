@@ -3,34 +3,69 @@
 from pyspark.sql import DataFrame
 
 from cotaste.frames import USER_ITEM, stack, summarize
-from cotaste.scaling.joins import Lookup, lookup
-from cotaste.scaling.staging import stage
+from cotaste.scaling.budgets import partition_count
+from cotaste.scaling.joins import lookup
+from cotaste.scaling.staging import Staged, stage, staging_scope
 
 _NODE = ["is_user", "id"]
+# The pairs are stored anew once this share of them has fallen.
+_RESTAGED_AT = 0.25
 
 
 def dense_core(ratings: DataFrame, min_items: int = 5, min_users: int = 5) -> DataFrame:
     """The largest set of pairs in which every user has ``min_items`` items and every item ``min_users`` users.
 
-    Users and items that fall short are peeled off until none does. The pairs are never rewritten: each
-    pass looks up only the pairs of those who just fell, and lowers their partners' counts.
+    Users and items that fall short are peeled off until none does. A pass reads only the partitions that hold
+    the pairs of those who just fell, and rewrites only the users and items that have lost a partner. When enough
+    has fallen, the pairs that are left are stored anew, so later passes read less.
     """
-    pairs = stage(summarize(ratings, USER_ITEM, rating_count="count(*)"))
-    ends = stack(
-        pairs.frame.selectExpr("true AS is_user", "user_id AS id", "item_id AS partner"),
-        pairs.frame.selectExpr("false AS is_user", "item_id AS id", "user_id AS partner"),
-    )
-    short = f"degree < IF(is_user, {min_items}, {min_users})"
-    nodes = stage(summarize(ends, _NODE, degree="count(*)"), falling=f"count_if({short})")
-    with Lookup(ends, _NODE, rescan=True) as links:
-        while falling := nodes.measures["falling"]:
-            losses = links.join(nodes.where(short, rows=falling), "left_semi").selectExpr(
-                "NOT is_user AS is_user", "partner AS id", "-1L AS degree"
-            )
-            # Nodes that fell earlier have only losses, so their sums are negative.
-            counts = summarize(stack(nodes.frame.where(f"NOT {short}"), losses), _NODE, degree="sum(degree)")
-            previous, nodes = nodes, stage(counts.where("degree > 0"), falling=f"count_if({short})")
-            previous.discard()
-    core = lookup(pairs, nodes.frame.where("NOT is_user").selectExpr("id AS item_id"), "item_id", "left_semi")
-    core = lookup(core, nodes.where("is_user").select("id AS user_id"), "user_id", "left_semi")
-    return core.select(*USER_ITEM, "rating_count")
+    pairs, settled = stage(summarize(ratings, USER_ITEM, rating_count="count(*)")), False
+    while not settled:
+        with staging_scope() as scope:
+            fallen, settled = _peel(pairs, f"IF(is_user, {min_items}, {min_users})")
+            left = lookup(pairs, fallen.where("NOT is_user").select("id AS item_id"), "item_id", "left_anti")
+            left = lookup(left, fallen.where("is_user").select("id AS user_id"), "user_id", "left_anti")
+            previous, pairs = pairs, scope.keep(stage(left.select(*USER_ITEM, "rating_count")))
+        previous.discard()
+    return pairs.frame
+
+
+def _peel(pairs: Staged, needed: str) -> tuple[Staged, bool]:
+    """The nodes that fall until it pays to store the pairs anew, and whether no others would follow."""
+    ends = pairs.frame.selectExpr("stack(2, true, user_id, item_id, false, item_id, user_id) AS (is_user, id, partner)")
+    partitions = partition_count(ends.sparkSession, 2 * pairs.bytes)
+    part = f"int(pmod(xxhash64(id), {partitions}))"
+    measures = {
+        "falling": "count_if(falls)",
+        "their_pairs": "sum(IF(falls, degree, 0))",
+        "their_parts": f"collect_set(IF(falls, {part}, NULL))",
+    }
+    degrees = summarize(ends, _NODE, degree="count(*)").selectExpr("*", "0L AS lost", f"degree < {needed} AS falls")
+    degrees = stage(degrees, **measures)
+    touched = degrees.where("falls", rows=degrees.measures["falling"])
+    if not touched.rows:
+        return touched, True
+
+    # A link carries its partner's degree, so that a pass needs no table of all nodes.
+    links = lookup(ends, degrees, _NODE, rescan=True).selectExpr("NOT is_user", "partner", "id", "degree")
+    links = links.toDF(*_NODE, "partner", "degree").selectExpr("*", f"{part} AS part")
+    links = stage(links.hint("rebalance", "part") if partitions > 1 else links, partition_by="part")
+    fallen_pairs = rewritten = 0
+    while (falling := touched.measures["falling"]) and rewritten < links.rows:
+        fallen_pairs += touched.measures["their_pairs"]
+        if fallen_pairs > _RESTAGED_AT * pairs.rows:
+            break
+        near = links.where(f"part IN ({', '.join(map(str, touched.measures['their_parts']))})")
+        losses = lookup(near, touched.where("falls", rows=falling), _NODE, "left_semi").selectExpr(
+            "NOT is_user AS is_user", "partner AS id", "degree", "1L AS lost"
+        )
+        counts = summarize(
+            stack(touched.frame.selectExpr("*", "lost AS lost_before"), losses),
+            [*_NODE, "degree"],
+            lost="sum(lost)",
+            falls=f"degree - sum(lost) < {needed} AND degree - coalesce(max(lost_before), 0) >= {needed}",
+        )
+        previous, touched = touched, stage(counts, **measures)
+        previous.discard()
+        rewritten += touched.rows
+    return touched.where(f"degree - lost < {needed}"), not touched.measures["falling"]
