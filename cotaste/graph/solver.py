@@ -4,34 +4,36 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cotaste.frames import stack, summarize
+from cotaste.frames import Keys, key_list, stack, summarize
 from cotaste.scaling.staging import Staged, stage
 
-_CONSTANT = ["item_id", "diagonal", "slack"]
-
 
 class NotConverged(RuntimeError):
     """An iteration did not reach its stated accuracy."""
 
 
-def solve(system: DataFrame, coupling: Callable[[Staged], DataFrame], max_passes: int = 200) -> Staged:
+def solve(
+    system: DataFrame, coupling: Callable[[Staged], DataFrame], max_passes: int = 200, keys: Keys = "item_id"
+) -> Staged:
     """Solve ``diagonal × x - W x = target``, which must be symmetric and positive definite.
 
-    ``system`` has one row (item_id, diagonal, target, slack) per unknown. ``coupling`` applies W: given
-    (item_id, value) it returns rows (item_id, flow) that sum to the product. The result holds (item_id,
+    ``system`` has one row (keys, diagonal, target, slack) per unknown. ``coupling`` applies W: given
+    (keys, value) it returns rows (keys, flow) that sum to the product. The result holds (keys,
     diagonal, x), with every equation met to within its ``slack``.
 
     Both inner products of a step are taken while its one table is written (the Chronopoulos-Gear form),
     so a pass is one join and one aggregation, and only three numbers leave the cluster.
     """
+    keys = key_list(keys)
+    constant = [*keys, "diagonal", "slack"]
     carried = ["diagonal", "slack", "x", "residual", "direction", "image"]
-    state = stage(system.selectExpr(*_CONSTANT, "0D AS x", "target AS residual", "0D AS direction", "0D AS image"))
+    state = stage(system.selectExpr(*constant, "0D AS x", "target AS residual", "0D AS direction", "0D AS image"))
     step = energy = None
     for _ in range(max_passes):
-        flows = coupling(state.select("item_id", "residual / diagonal AS value"))
+        flows = coupling(state.select(*keys, "residual / diagonal AS value"))
         merged = summarize(
             stack(state.frame, flows),
-            "item_id",
+            keys,
             response="max(residual) - coalesce(sum(flow), 0D)",
             **{column: f"max({column})" for column in carried},
         )
@@ -43,14 +45,14 @@ def solve(system: DataFrame, coupling: Callable[[Staged], DataFrame], max_passes
         )
         previous.discard()
         if not state.measures["unmet"]:
-            return state.select("item_id", "diagonal", "x")
+            return state.select(*keys, "diagonal", "x")
         momentum = state.measures["energy"] / energy if energy else 0.0
         energy = state.measures["energy"]
         step = energy / (state.measures["curvature"] - (momentum * energy / step if step else 0.0))
         direction = f"residual / diagonal + {momentum!r}D * direction"
         image = f"response + {momentum!r}D * image"
         state = state.select(
-            *_CONSTANT,
+            *constant,
             f"x + {step!r}D * ({direction}) AS x",
             f"residual - {step!r}D * ({image}) AS residual",
             f"{direction} AS direction",

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cotaste.models import reranker, segments, viewing
 from cotaste.models.biases import fit_biases
+from cotaste.models.item_weights import fit_item_weights
 from cotaste.models.rating_model import RatingModel, RatingModelTrainer, tune
 from cotaste.models.retrieval import best_unseen_items
 from cotaste.operators.evaluation import actual_ratings, split_by_time
 from cotaste.operators.ratings import ON_SCALE
 from cotaste.plans.workspace import TRAINING_CUTOFF, Workspace
 from cotaste.scaling.overlap import overlapped
+from cotaste.scaling.staging import staging_scope
 
 
 def rating_biases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,16 +21,25 @@ def rating_biases(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_biases(Workspace(spark, data_dir).ratings.where(ON_SCALE)).baselines()
 
 
+@staging_scope()
+def learn_item_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store item-to-item weights that are fitted jointly, as a replacement for normalised counts."""
+    space = Workspace(spark, data_dir, out_dir)
+    return space.publish("item_weights", fit_item_weights(space.ratings))
+
+
 def factorize_ratings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """Fit and save a factor model on the ratings before the cutoff, and predict the later ones from the saved model."""
     space = Workspace(spark, data_dir, out_dir)
     train, test = split_by_time(space.timed_ratings.where(ON_SCALE), cutoff)
-    RatingModelTrainer(train).fit().save(space.output("rating_model"))
+    with staging_scope():
+        RatingModelTrainer(train).fit().save(space.output("rating_model"))
     return RatingModel.load(spark, space.output("rating_model")).predict(actual_ratings(test))
 
 
+@staging_scope()
 def tune_factor_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
@@ -39,6 +50,7 @@ def tune_factor_model(
     return report
 
 
+@staging_scope()
 def recommend_implicit_factors(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
@@ -49,6 +61,7 @@ def recommend_implicit_factors(
     return space.publish("factor_lists", best_unseen_items(factors, seen=train))
 
 
+@staging_scope()
 def item_embeddings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store a short vector per watched item, as a compact stand-in for the matrix."""
     space = Workspace(spark, data_dir, out_dir)
