@@ -5,24 +5,27 @@ from pyspark.sql import DataFrame, SparkSession
 from cotaste.frames import ITEM_PAIR, stack
 from cotaste.operators import recommendations
 from cotaste.operators.accounts import suspicious_accounts
+from cotaste.operators.allocation import allocate
 from cotaste.operators.matrix import cooccurrence, mirrored, pair_counts, row_totals
-from cotaste.operators.ratings import decayed_ratings, distinct_pairs
+from cotaste.operators.ratings import audience_sizes, decayed_ratings, distinct_pairs
 from cotaste.operators.recommendations import top_items, top_lists
 from cotaste.operators.scoring import Scorer
 from cotaste.operators.similarity import best_neighbors, item_overlaps
 from cotaste.operators.titles import attach_titles
 from cotaste.plans.workspace import Workspace
 from cotaste.scaling.joins import lookup
-from cotaste.scaling.staging import stage
+from cotaste.scaling.staging import stage, staging_scope
 from cotaste.sources import layouts
 
 
+@staging_scope()
 def recommend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every user's scored, unwatched items with their titles."""
     space = Workspace(spark, data_dir, out_dir)
     return space.publish("recommendations", recommendations.recommend(space.ratings, space.titles, space.watches))
 
 
+@staging_scope()
 def top_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each user's ten best unwatched items, with titles, as a serving table."""
     space = Workspace(spark, data_dir, out_dir)
@@ -69,7 +72,8 @@ def recommend_from_watches(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_time_decayed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated items per user by present taste: in scoring, a rating's weight halves every 90 days."""
     dated = Workspace(spark, data_dir).timed_ratings.where("rated_at IS NOT NULL")
-    return top_items(Scorer.from_ratings(dated).unrounded_scores(decayed_ratings(dated), seen=dated))
+    decayed = stage(decayed_ratings(dated)).frame
+    return top_items(Scorer.from_ratings(dated).unrounded_scores(decayed, seen=dated))
 
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,6 +92,13 @@ def recommend_without_attacks(spark: SparkSession, data_dir: str, out_dir: str |
     return top_items(Scorer.from_ratings(trusted).scores(space.ratings, seen=space.watches))
 
 
+def allocate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three unwatched items per user, best scores first, each item to at most as many users as rated it."""
+    space = Workspace(spark, data_dir)
+    scores = Scorer.from_ratings(space.ratings).scores(space.ratings, seen=space.watches)
+    return allocate(scores, audience_sizes(space.ratings, "quota"))
+
+
 def item_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each item, the hundred best-scoring users who have not watched it."""
     space = Workspace(spark, data_dir)

@@ -8,7 +8,7 @@ from cotaste.operators import matrix, profiles, recommendations, scoring, titles
 from cotaste.operators.ratings import distinct_pairs
 from cotaste.plans.workspace import Workspace
 from cotaste.scaling.ranking import with_position
-from cotaste.scaling.staging import stage
+from cotaste.scaling.staging import stage, staging_scope
 from cotaste.sources import layouts
 
 
@@ -42,6 +42,7 @@ def item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.profile_pair_counts(stage(Workspace(spark, data_dir).typed(layouts.PROFILES)).frame)
 
 
+@staging_scope()
 def cooccurrence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and store the item co-occurrence matrix of the ratings."""
     space = Workspace(spark, data_dir, out_dir)

@@ -6,14 +6,17 @@ from unittest.mock import Mock
 
 import pytest
 
-from cotaste.operators.recommendations import top_items, top_users
+from cotaste.operators.recommendations import recommend, top_items, top_users
 from cotaste.operators.scoring import Scorer
+from cotaste.plans import lists
 from cotaste.plans.workspace import Workspace
+from cotaste.scaling.budgets import BROADCAST_BYTES
 from cotaste.scaling.groups import with_group_values
 from cotaste.scaling.joins import lookup, tiled_join
 from cotaste.scaling.pairs import member_pairs
 from cotaste.scaling.ranking import with_position
-from cotaste.scaling.staging import CHECKPOINT_DIR, run_folder, stage
+from cotaste.scaling.staging import CHECKPOINT_DIR, run_folder, stage, staging_scope
+from cotaste.sources.filesystem import Location
 from tests.support import rows, settings
 
 
@@ -113,3 +116,21 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         run_folder(cluster)
+
+
+def test_titles_too_large_to_broadcast_do_not_make_the_scores_be_stored(spark, sample_dir):
+    space = Workspace(spark, sample_dir)
+    with settings(spark, {BROADCAST_BYTES: 900}), staging_scope() as stored:
+        results = recommend(space.ratings, space.titles, space.watches).count()
+    assert max(table.rows for table in stored) < results
+
+
+def test_a_write_keeps_the_planned_number_of_tasks(spark):
+    assert len(stage(spark.range(5200).repartition(52)).frame.inputFiles()) == 52
+
+
+def test_a_published_query_frees_its_intermediate_tables(spark, odd_dir, tmp_path):
+    scratch = Location(spark, run_folder(spark))
+    before = set(scratch.names())
+    assert lists.top_recommendations(spark, odd_dir, str(tmp_path)).count() > 0
+    assert set(scratch.names()) == before
