@@ -51,7 +51,7 @@ class _Page:
         parts = [top]
         for part in parts:
             parts.extend(child for child in part.children if child.label[0] != FURNITURE or self._wraps_page(child))
-        return [part for part in parts if part.label == TEXT]
+        return [part for part in parts if part.blocks]
 
     def _wraps_page(self, part: Part) -> bool:
         """Whether an element that is named like furniture holds the article, as a form around the whole body does."""
@@ -83,7 +83,7 @@ class _Page:
     def _is_paragraph(self, part: Part) -> bool:
         if self._tags[part] in PROSE or self._tags[part] in (TEXT, GROUP):
             return True
-        return self._site[part].repeated and [child.label for child in part.children] == [TEXT]
+        return self._site[part].repeated and all(child.blocks for child in part.children)
 
     def _in_group(self, part: Part) -> bool:
         return part is not self._root and self._tags[self._parents[part]] == GROUP
@@ -109,7 +109,7 @@ class _Page:
         blocks = [
             block
             for slot in self._parts
-            if slot.label == TEXT and self._tags[self._parents[slot]] == "h1"
+            if slot.blocks and self._tags[self._parents[slot]] == "h1"
             if len(self._site[slot].digests) > 1 or (region is not self._root and region in self._lineage(slot))
             for block in slot.blocks
             if block < before

@@ -120,7 +120,10 @@ class _Reader:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 linked = min(self._link_chars, len(text))
-                self._open[-1].children.append(Part(TEXT, chars=len(text), link_chars=linked, blocks=[(self._blocks, text)]))
+                # A text that is all link is a token of its own, so that a menu and a list never share a slot.
+                label = TEXT + "link" * (linked == len(text))
+                block = Part(label, chars=len(text), link_chars=linked, blocks=[(self._blocks, text)])
+                self._open[-1].children.append(block)
                 self._blocks += 1
             self._pieces, self._link_chars = [], 0
 

@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+# The marks that start the label of a text and of a group. Any other label is an element's.
 TEXT = "#"
 GROUP = "("
 
@@ -54,7 +55,7 @@ class Part:
     def pattern(self) -> str:
         """The expression in readable form, with ``#text`` for a slot and ``#fixed`` for text that never differed."""
         inner = " ".join(child.pattern() for child in self.children)
-        if self.label == TEXT:
+        if self.label[0] == TEXT:
             inner = "#fixed" if len(self.digests) == 1 < self.pages else "#text"
         elif not self.label.startswith(GROUP):
             inner = f"<{self.label}> {inner} </>"
@@ -111,14 +112,15 @@ def generalise(wrapper: Part, sample: Part) -> Part:
     wrapper.repeated |= sample.repeated
     wrapper.pages += sample.pages
     wrapper.uses += sample.uses
-    if wrapper.label == TEXT:
+    if wrapper.label[0] == TEXT:
         wrapper.chars += sample.chars
         wrapper.link_chars += sample.link_chars
         wrapper.digests = sorted({*wrapper.digests, *sample.digests})[:_DIGESTS]
         wrapper.blocks += sample.blocks
         return wrapper
+    left, right = _grouped(wrapper.children, sample.children), _grouped(sample.children, wrapper.children)
     children = []
-    for own, other in _aligned(_grouped(wrapper.children, sample.children), _grouped(sample.children, wrapper.children)):
+    for own, other in _aligned(left, right):
         children.append(generalise(own, other) if own and other else own or other)
         children[-1].optional |= not (own and other)
     wrapper.children = children
