@@ -28,7 +28,8 @@ class NGrams:
         """One n-gram ending in each character of the lower-cased ``texts``, and one in a space after each text."""
         padded = pc.binary_join_element_wise(" " * (order - 1), pc.utf8_lower(texts), " ", "")
         content = utf8_bytes(padded)[0].tobytes().translate(_FOLDED)
-        windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(content.decode().encode("utf-32-le"), "<u4"), order)
+        points = np.frombuffer(content.decode().encode("utf-32-le"), "<u4")
+        windows = np.lib.stride_tricks.sliding_window_view(points, order)
         lengths = pc.utf8_length(padded).to_numpy()
         starts = ranges(bounds_of(lengths)[:-1], lengths - order + 1)
         coded = pa.array(_row_hashes(windows)[starts]).dictionary_encode()

@@ -51,8 +51,8 @@ class LanguageModels:
         """The language, its probability, the cross-entropy and whether to reject, for each text."""
         letterless = ~_has_letter(texts)
         if not self.languages:
-            nothing = [[UNDETERMINED] * len(texts), np.zeros(len(texts)), pa.nulls(len(texts), pa.float64()), letterless]
-            return [pa.array(column) for column in nothing]
+            unknown = (UNDETERMINED, 0.0, pa.scalar(None, pa.float64()))
+            return [*(pa.repeat(value, len(texts)) for value in unknown), pa.array(letterless)]
         entropies = self.cross_entropies(texts)
         best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
         scores = np.where(letterless, 0.0, _posteriors(entropies, texts, self.sharpness).max(axis=1))
@@ -103,13 +103,15 @@ def identify_languages(docs: DataFrame, models: LanguageModels, min_score: float
     any of the same name, and no rows give no rows.
     """
     added = StructType.fromDDL(_PREDICTION)
-    rows = docs.drop(*added.names)
+    kept = docs.drop(*added.names)
+    # Python tasks cannot be handed a column whose name holds a dot, so the others travel under numbers.
+    rows = kept.toDF(*(name if name == "text" else f"column_{place}" for place, name in enumerate(kept.columns)))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches, 2 << 20):
             yield pa.record_batch([*batch.columns, *models.predict(texts, min_score)], batch.schema.names + added.names)
 
-    return rows.mapInArrow(predict, StructType([*rows.schema, *added]))
+    return rows.mapInArrow(predict, StructType([*rows.schema, *added])).toDF(*kept.columns, *added.names)
 
 
 def _frequent_ngrams(labelled: DataFrame, order: int, max_ngrams: int) -> pa.Table:
@@ -118,7 +120,8 @@ def _frequent_ngrams(labelled: DataFrame, order: int, max_ngrams: int) -> pa.Tab
     with staging_scope():
         counts = stage(summarize(seen, ["lang", "gram"], count="sum(count)", trial_count="sum(trial_count)"))
         totals = stage(summarize(counts.frame, "lang", total="sum(count)"))
-        return lookup(counts, totals, "lang").where(f"count / total >= {totals.rows / max_ngrams}D").drop("total").toArrow()
+        frequent = lookup(counts, totals, "lang").where(f"count / total >= {totals.rows / max_ngrams}D")
+        return frequent.drop("total").toArrow()
 
 
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
@@ -126,11 +129,12 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
     for rows, texts in text_slices(by_language, 2 << 20):
         ngrams = NGrams.of(texts, order)
         in_trial = np.repeat(~rows["calibrates"].to_numpy(False), np.diff(ngrams.bounds))
-        grams = pa.py_buffer(np.ascontiguousarray(ngrams.distinct))
+        points = pa.py_buffer(np.ascontiguousarray(ngrams.distinct))
+        grams = pa.Array.from_buffers(pa.binary(4 * order), len(ngrams.distinct), [None, points])
         yield pa.record_batch(
             {
                 "lang": pa.repeat(rows["lang"][0], len(ngrams.distinct)),
-                "gram": pa.Array.from_buffers(pa.binary(4 * order), len(ngrams.distinct), [None, grams]).cast(pa.binary()),
+                "gram": grams.cast(pa.binary()),
                 "count": np.bincount(ngrams.running),
                 "trial_count": np.bincount(ngrams.running[in_trial], minlength=len(ngrams.distinct)),
             }
@@ -168,7 +172,8 @@ def _limit(histogram: list, false_rejections: float) -> float:
     if not histogram:
         return math.inf
     reached = np.cumsum([row.texts for row in histogram])
-    median, high = (histogram[np.searchsorted(reached, share * reached[-1])].step for share in (0.5, 1 - false_rejections))
+    places = np.searchsorted(reached / reached[-1], [0.5, 1 - false_rejections])
+    median, high = (histogram[place].step for place in places)
     return max(high, _LEAST_LIMIT * median) * _ENTROPY_STEP
 
 
