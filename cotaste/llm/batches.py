@@ -79,5 +79,5 @@ def string_hashes(strings: pa.StringArray) -> np.ndarray:
 
 def extend_hashes(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The 64-bit hashes of sequences, from those without their last element and the ``values`` of that element."""
-    mixed = (hashes ^ values) * _MIXER + _MIXER
+    mixed = (hashes * _MIXER + values + np.uint64(1)) * _MIXER
     return mixed ^ (mixed >> np.uint64(29))

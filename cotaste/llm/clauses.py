@@ -57,7 +57,7 @@ class ClauseMatcher:
         symbols, strengths = self._classify(words.vocabulary)
         candidates = np.unique(words.clauses[np.isin(symbols, (INSULT, HARM))[words.codes]])
         owners, clauses = [], []
-        for start, end in zip(np.searchsorted(words.clauses, candidates), np.searchsorted(words.clauses, candidates + 1)):
+        for start, end in zip(*np.searchsorted(words.clauses, [candidates, candidates + 1])):
             codes = words.codes[start:end]
             if weight := sum(strengths[codes[at]] * each for at, each in self.grammar.matches(symbols[codes].tolist())):
                 owners.append(words.owners[start])

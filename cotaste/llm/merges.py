@@ -53,7 +53,8 @@ class WordMerges:
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair. The -1 of a pair that never merges becomes the largest number."""
-        return self._pairs.get_indexer((left.astype(np.int64) << 32 | right).ravel()).astype(np.uint32).reshape(left.shape)
+        pairs = left.astype(np.int64) << 32 | right
+        return self._pairs.get_indexer(pairs.ravel()).astype(np.uint32).reshape(left.shape)
 
 
 def _byte_symbols() -> list[str]:

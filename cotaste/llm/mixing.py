@@ -105,8 +105,8 @@ def plan_mix(
         f"least(quota * {block}, {max_repeats} * words) AS run_length",
     )
 
-    in_ring = "OVER (PARTITION BY party, shard ORDER BY draw ROWS UNBOUNDED PRECEDING)"
-    placed = lookup(rows, runs, ["party", "shard"], rescan=True).selectExpr("*", f"sum(size) {in_ring} - size AS before")
+    before = "sum(size) OVER (PARTITION BY party, shard ORDER BY draw ROWS UNBOUNDED PRECEDING) - size AS before"
+    placed = lookup(rows, runs, ["party", "shard"], rescan=True).selectExpr("*", before)
     taken = placed.selectExpr(
         "*",
         f"{_covered('before', 'size')} AS taken",

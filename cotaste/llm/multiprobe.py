@@ -57,7 +57,8 @@ class HashTables:
         random = np.random.default_rng([seed, hashes])
         directions = random.normal(size=(dimension + 1, tables * hashes)) / width
         multipliers = random.integers(1 << 62, size=(tables, hashes + 1)) * 2 + 1
-        return cls(longest, directions, random.random((tables, hashes)), multipliers, perturbations(hashes, _MOST_PROBES))
+        shifts = random.random((tables, hashes))
+        return cls(longest, directions, shifts, multipliers, perturbations(hashes, _MOST_PROBES))
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each vector in each table."""
@@ -98,7 +99,8 @@ def tune_tables(
     """
     everyone, stands_for = np.concatenate(neighbours), rows / len(others)
     bounds = np.cumsum([0, *map(len, neighbours)])
-    cosines = np.concatenate([rows @ query / np.linalg.norm(query) for query, rows in zip(queries, neighbours)]) / longest
+    directions = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+    cosines = np.concatenate([rows @ direction / longest for direction, rows in zip(directions, neighbours)])
     distance = max(1e-3, np.quantile(np.sqrt(np.maximum(0, 2 - 2 * cosines)), 0.9))
     choices = []
     for hashes, width in itertools.product(_HASH_COUNTS, _WIDTHS):

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cotaste.frames import stack, summarize
@@ -24,6 +24,8 @@ from cotaste.scaling.staging import Staged, stage
 _FOUND = "query_id long, found array<struct<loss double, vec_id long>>"
 _NORM = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * double(x)))"
 _PROBES_AT_ONCE = 1 << 20
+# The lowest bits of a bucket's linear hash are poorly mixed, so they play no part in choosing its cell.
+_WEAK_BITS = 16
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -73,9 +75,11 @@ def nearest_neighbours(
                 yield _probes_by_cell(batch[span], hashing, cells, dimension)
 
     index = stage(corpus.vectors.mapInArrow(with_buckets, f"{corpus.vectors.schema.toDDL()}, buckets array<long>"))
-    entries = index.frame.selectExpr("vec_id", "vector", "explode(buckets) AS bucket")
+    entries = index.frame.selectExpr("vec_id", "vector", "explode(buckets) AS bucket").selectExpr(
+        "*", f"pmod(shiftright(bucket, {_WEAK_BITS}), {cells}) AS cell"
+    )
     probes = stage(asked.mapInArrow(by_cell, f"{asked.schema.toDDL()}, cell long, buckets array<long>"))
-    found = stage(corpus.search(entries.selectExpr("*", f"pmod(shiftright(bucket, 16), {cells}) AS cell"), probes.frame))
+    found = stage(corpus.search(entries, probes.frame))
     index.discard()
     probes.discard()
 
@@ -103,7 +107,8 @@ class _Corpus:
     @classmethod
     def of(cls, rows: DataFrame, count: int, tile_bytes: int) -> "_Corpus":
         vectors = usable_vectors(rows)
-        size, dimension, longest = vectors.selectExpr("count(*)", "coalesce(max(size(vector)), 1)", f"max({_NORM})").first()
+        measures = vectors.selectExpr("count(*)", "coalesce(max(size(vector)), 1)", f"max({_NORM})")
+        size, dimension, longest = measures.first()
         return cls(vectors, size, dimension, longest, count, max(1, tile_bytes // (8 * dimension)))
 
     def exhaustive(self, queries: DataFrame) -> DataFrame:
@@ -134,7 +139,7 @@ class _Corpus:
         return summarize(found, "query_id", found=merged)
 
 
-def _on_grid(rows: DataFrame, grids: Staged, key: str, hashed: str, copied: str):
+def _on_grid(rows: DataFrame, grids: Staged, key: str, hashed: str, copied: str) -> GroupedData:
     """``rows`` grouped by tile: hashed to one line of their cell's grid, and copied along it."""
     placed = lookup(rows, grids, "cell", rescan=True).selectExpr(
         *(f"{name} AS {name}" for name in rows.columns),
@@ -164,7 +169,7 @@ def _tuned(corpus: _Corpus, asked: DataFrame, sample: int, tables: int, recall:
 def _probes_by_cell(queries: pa.RecordBatch, hashing: HashTables, cells: int, dimension: int) -> pa.RecordBatch:
     """Each query once for every ``cell`` that it visits, with the ``buckets`` that it probes there."""
     buckets = hashing.probed_buckets(as_matrix(queries["vector"], dimension)).reshape(len(queries), -1)
-    visits = (np.arange(len(queries))[:, None] * cells + (buckets >> 16) % cells).ravel()
+    visits = (np.arange(len(queries))[:, None] * cells + (buckets >> _WEAK_BITS) % cells).ravel()
     order = np.argsort(visits, kind="stable")
     distinct, starts = np.unique(visits[order], return_index=True)
     visiting = queries.take(distinct // cells).append_column("cell", pa.array(distinct % cells))

@@ -84,7 +84,7 @@ def pack_documents(
     shards = math.ceil(total / shard_bytes)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     tasks = min(shards, cores * math.ceil(total / _TASK_BYTES / cores))
-    dealt = texts.selectExpr("*", f"xxhash64({seed}, doc_id, text) AS draw").selectExpr("*", f"pmod(draw, {shards}) shard")
+    dealt = texts.selectExpr("*", f"xxhash64({seed}, doc_id, text) AS draw", f"pmod(draw, {shards}) AS shard")
     ordered = dealt.repartitionById(tasks, F.expr(f"int(shard % {tasks})")).sortWithinPartitions(
         "shard", F.desc("size"), "draw"
     )

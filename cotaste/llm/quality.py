@@ -73,7 +73,8 @@ def _repeated_words() -> str:
     suspects = _with_equal_neighbour(keys, "shiftright({}, width)")
     places = f"transform({suspects}, key -> int(key & (shiftleft(1L, width) - 1)))"
     runs = f"sort_array(transform({places}, at -> struct(concat_ws(' ', slice(words, at + 1, 3)) AS run, at AS at)))"
-    covered = f"flatten(transform({_with_equal_neighbour(runs, '{}.run')}, one -> array(one.at, one.at + 1, one.at + 2)))"
+    repeats = _with_equal_neighbour(runs, "{}.run")
+    covered = f"flatten(transform({repeats}, one -> array(one.at, one.at + 1, one.at + 2)))"
     return f"IF(size(words) < 3, 0, {_let('width', bits, f'size(array_distinct({covered}))')})"
 
 

@@ -71,7 +71,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens, and give each piece's place and checksum."""
-    pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    docs = read_table(spark, data_dir, "documents")
+    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
     return pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset")
 
 

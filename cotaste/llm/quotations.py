@@ -39,7 +39,8 @@ def link_quotations(messages: DataFrame, min_chars: int = 12) -> DataFrame:
     written = numbered.selectExpr("position", "explode(written) AS passage")
     originals = summarize(written, "passage", source="min(position)", writers="count(*)")
     quoted = lookup(numbered.selectExpr("position", "inline(quoted)"), originals, "passage", rescan=True)
-    votes = summarize(quoted.where("source < position"), ["position", "depth", "source"], chars="sum(chars DIV writers)")
+    earlier = quoted.where("source < position")
+    votes = summarize(earlier, ["position", "depth", "source"], chars="sum(chars DIV writers)")
     links = summarize(
         votes,
         "position",
@@ -73,18 +74,25 @@ def build_conversations(linked: DataFrame, max_messages: int = 256, template: st
         replies_to="min_by(parent, position)",
         messages="sort_array(collect_list(struct(position, turn, role, text, quotes)))",
     )
-    rendered = F.transform("messages", lambda one: F.format_string(template, F.nvl(one.role, F.lit("unknown")), one.text))
+    unknown = F.lit("unknown")
+    rendered = F.transform("messages", lambda one: F.format_string(template, F.nvl(one.role, unknown), one.text))
     return parts.withColumns({"n_messages": F.size("messages"), "text": F.array_join(rendered, "\n")})
 
 
 def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
-    """Each message with its own ``text``, the hashes of what is ``written`` there, and the passages it has ``quoted``."""
+    """Each message with its own ``text``, the hashes of what is ``written`` there, and its ``quoted`` passages.
+
+    Lines get their depth, attributions go, consecutive lines of one depth form runs, and runs give the passages.
+    """
     line = f"""struct(
         regexp_count(regexp_extract(raw, {_QUOTE_MARKS}, 0), '>') AS depth,
         regexp_replace(raw, {_QUOTE_MARKS}, '') AS body)"""
     deeper = "coalesce(get(lines, i + {}).depth > line.depth, false)".format
-    introduces = f"({deeper(1)} OR {deeper(2)} AND lines[i + 1].body NOT RLIKE r'\\S') AND line.body RLIKE {_ATTRIBUTION}"
-    run = "slice(lines, start + 1, coalesce(get(starts, i + 1), size(lines)) - start).body"
+    before_quote = rf"{deeper(1)} OR {deeper(2)} AND lines[i + 1].body NOT RLIKE r'\S'"
+    introduces = f"({before_quote}) AND line.body RLIKE {_ATTRIBUTION}"
+    run = """struct(
+        lines[start].depth AS depth,
+        slice(lines, start + 1, coalesce(get(starts, i + 1), size(lines)) - start).body AS bodies)"""
     pieces = r"concat(run.bodies, split(array_join(run.bodies, ' '), r'(?<=[.!?])\s+'))"
     plain = rf"array_distinct(transform({pieces}, piece -> regexp_replace(lower(piece), r'[^\p{{L}}\p{{N}}]+', '')))"
     passages = f"""transform(filter({plain}, key -> length(key) >= {min_chars}),
@@ -98,7 +106,7 @@ def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
         .selectExpr(
             "*", "filter(sequence(0, size(lines) - 1), i -> NOT lines[i].depth <=> get(lines, i - 1).depth) AS starts"
         )
-        .selectExpr(*keys, f"transform(starts, (start, i) -> struct(lines[start].depth AS depth, {run} AS bodies)) runs")
+        .selectExpr(*keys, f"transform(starts, (start, i) -> {run}) AS runs")
         .selectExpr("*", f"flatten(transform(runs, run -> {passages})) AS passages")
         .selectExpr(
             *keys,
@@ -117,7 +125,10 @@ def _places_in_branches(replies: DataFrame) -> DataFrame:
     """
     first_replies = summarize(replies, "parent", position="min(position)").where("parent IS NOT NULL")
     pointers = replies.select("position").join(first_replies, "position", "left").selectExpr(
-        "position", "coalesce(parent, position) AS branch", "bigint(parent IS NOT NULL) AS step", "isnull(parent) AS done"
+        "position",
+        "coalesce(parent, position) AS branch",
+        "bigint(parent IS NOT NULL) AS step",
+        "parent IS NULL AS done",
     )
     finished = []
     while True:

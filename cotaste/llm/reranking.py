@@ -2,8 +2,9 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from cotaste.llm.batches import bounds_of, equal_runs, lists, owners_of, ranges, spans
+from cotaste.llm.batches import bounds_of, equal_runs, lists, ranges, spans
 
 _CELLS_AT_ONCE = 1 << 21
 # Matrix products round differently from row to row. Scores this close, relative to the norms, may be ties.
@@ -11,7 +12,7 @@ _ROUNDING = 1e-12
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
-    """``vectors`` as rows of ``dimension`` doubles. Shorter ones end in zeros; what longer ones have more is left out."""
+    """``vectors`` as rows of ``dimension`` doubles. Shorter ones end in zeros, and longer ones are cut."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), max(dimension, lengths.max(initial=0))))
@@ -26,15 +27,16 @@ def best_in_tile(entries: pa.Table, probes: pa.Table, count: int, dimension: int
     """
     ids, rows, buckets = _without_surplus_copies(entries, count + 1, dimension)
     query_ids, queries = probes["query_id"].to_numpy(), as_matrix(probes["vector"], dimension)
-    visited = probes["buckets"].combine_chunks()
-    order = np.argsort(visited.flatten().to_numpy(), kind="stable")
-    visits, visitors = visited.flatten().to_numpy()[order], owners_of(bounds_of(visited.value_lengths().to_numpy()))[order]
+    visits, visitors = pc.list_flatten(probes["buckets"]), pc.list_parent_indices(probes["buckets"])
+    order = pc.sort_indices(visits)
+    visits, visitors = visits.take(order).to_numpy(), visitors.take(order).to_numpy()
     slack = _ROUNDING * np.linalg.norm(queries, axis=1) * np.linalg.norm(rows, axis=1).max(initial=0)
 
     best = np.full((len(queries), count), np.finfo(float).min / 2)
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     for run in equal_runs(buckets):
-        here = visitors[np.searchsorted(visits, buckets[run.start]) : np.searchsorted(visits, buckets[run.start], "right")]
+        bucket = buckets[run.start]
+        here = visitors[np.searchsorted(visits, bucket) : np.searchsorted(visits, bucket, "right")]
         step = max(1, _CELLS_AT_ONCE // (run.stop - run.start))
         for asking in (here[start : start + step] for start in range(0, len(here), step)):
             scores = queries[asking] @ rows[run].T
@@ -56,8 +58,9 @@ def best_in_tile(entries: pa.Table, probes: pa.Table, count: int, dimension: int
 
 
 def _without_surplus_copies(entries: pa.Table, most: int, dimension: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, vectors and buckets, sorted by bucket. Of equal vectors only the ``most`` smallest ids can ever be chosen."""
-    ids, rows, buckets = entries["vec_id"].to_numpy(), as_matrix(entries["vector"], dimension), entries["bucket"].to_numpy()
+    """Ids, vectors and buckets, sorted by bucket. Of equal vectors only the ``most`` smallest ids can win."""
+    ids, buckets = entries["vec_id"].to_numpy(), entries["bucket"].to_numpy()
+    rows = as_matrix(entries["vector"], dimension)
     kinds = np.unique(np.ascontiguousarray(rows).view(f"V{8 * dimension}").ravel(), return_inverse=True)[1]
     keys, order = np.unique(np.column_stack([buckets, kinds, ids]), axis=0, return_index=True)
     surplus = np.zeros(len(order), bool)

@@ -41,7 +41,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, common_bytes: int = 8 <<
     rare = documents.selectExpr("doc_id", "edition", "inline(rare)").join(pieces.frame, "pre_token")
     parts = stack(documents.drop("rare"), rare.selectExpr("doc_id", "edition", "uses * pieces AS n_tokens"))
     totals = summarize(parts, ["doc_id", "edition"], rows="count(n_bytes)", size="max(n_bytes)", total="sum(n_tokens)")
-    return totals.selectExpr("doc_id", "size AS n_bytes", "explode(array_repeat(total DIV rows, int(rows))) AS n_tokens")
+    # Equal rows were summed together and now share their total.
+    share = "explode(array_repeat(total DIV rows, int(rows))) AS n_tokens"
+    return totals.selectExpr("doc_id", "size AS n_bytes", share)
 
 
 def piece_counts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:

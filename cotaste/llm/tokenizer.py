@@ -7,6 +7,7 @@ import json
 import os
 import re
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -165,30 +166,32 @@ class Tokenizer:
         if not any(string in content for string in self._special):
             return []
         pattern = re.compile(b"|".join(map(re.escape, self._special)))
-        return [match.span() for start, end in zip(bounds, bounds[1:]) for match in pattern.finditer(content, start, end)]
+        return [match.span() for start, end in pairwise(bounds) for match in pattern.finditer(content, start, end)]
 
 
 def _character_kinds(data: np.ndarray) -> np.ndarray:
     """For each UTF-8 byte, the kind of its character. The library is asked, so its Unicode version applies."""
     splitter = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False)
 
-    def kinds_of(points: list[int]) -> np.ndarray:
-        examples = {_LETTER: "a", _DIGIT: "0", _OTHER: "!"}
-        joins = lambda example, point: len(splitter.pre_tokenize_str(example + chr(point))) == 1
-        return np.array([next((k for k, e in examples.items() if joins(e, point)), _SPACE) for point in points], np.uint8)
+    def kind_of(point: int) -> int:
+        for kind, example in ((_LETTER, "a"), (_DIGIT, "0"), (_OTHER, "!")):
+            if len(splitter.pre_tokenize_str(example + chr(point))) == 1:
+                return kind
+        return _SPACE
 
-    kinds = kinds_of(list(range(128)))[data & 127]
+    kinds = np.fromiter(map(kind_of, range(128)), np.uint8)[data & 127]
     wide = np.flatnonzero(data > 127)
     points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
     distinct, index = np.unique(points, return_inverse=True)
-    kinds[wide] = np.repeat(kinds_of(distinct.tolist())[index], 2 + (points > 0x7FF) + (points > 0xFFFF))
+    widths = 2 + (points > 0x7FF) + (points > 0xFFFF)
+    kinds[wide] = np.repeat(np.fromiter(map(kind_of, distinct), np.uint8)[index], widths)
     return kinds
 
 
 def _splits_into_letter_runs(settings: dict) -> bool:
     """Whether this is plain byte-pair encoding of lower-cased runs of letters, digits and signs, with word ends."""
-    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
-    steps = [(step["type"], step.get("pattern"), step.get("add_prefix_space")) for step in splitter.get("pretokenizers", [])]
+    model, splitters = settings["model"], (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
+    steps = [(step["type"], step.get("pattern"), step.get("add_prefix_space")) for step in splitters]
     return (
         settings["normalizer"] == _LOWER_CASING
         and steps == [("Split", {"Regex": _LETTER_RUNS}, None), ("ByteLevel", None, False)]

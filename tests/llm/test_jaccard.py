@@ -83,6 +83,7 @@ def test_hashed_sets_overlap_as_the_true_ones_do(texts, length):
 
 def test_the_product_is_right_in_sparse_and_in_dense_columns():
     draw = random.Random(2)
-    left, right = ([{*draw.sample(range(5), 3), *draw.sample(range(900), 20)} for _ in range(size)] for size in (70, 50))
+    sets = [{*draw.sample(range(5), 3), *draw.sample(range(900), 20)} for _ in range(120)]
+    left, right = sets[:70], sets[70:]
     counts = overlap_counts(*(pa.array([sorted(each) for each in side]) for side in (left, right)))
     assert counts.tolist() == [[len(a & b) for b in right] for a in left]

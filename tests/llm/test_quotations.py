@@ -67,8 +67,9 @@ def test_a_long_thread_of_rewrapped_nested_quotations_comes_back_as_it_was_writt
 
 def test_odd_rows_each_have_their_place(spark):
     long = "word " * 100_000
-    messages = [(None, 1, None, None), (None, None, "b", ""), (None, 0, "a", long), (3, 1, "b", "x"), (3, 1, "a", "> y")]
-    conversations = build_conversations(link_quotations(table(spark, [*messages, messages[3]], MESSAGES)), template="%s:%s")
+    messages = [(None, 1, None, None), (None, None, "b", ""), (None, 0, "a", long)]
+    messages += [(3, 1, "b", "x"), (3, 1, "a", "> y"), (3, 1, "b", "x")]
+    conversations = build_conversations(link_quotations(table(spark, messages, MESSAGES)), template="%s:%s")
     assert rows(conversations.select("conv_id", "text")) == [(None, f"a:{long}\nunknown:\nb:"), (3, "a:\nb:x")]
 
 

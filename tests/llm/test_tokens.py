@@ -53,7 +53,7 @@ def test_encoding_by_pre_tokens_gives_the_ids_of_the_library(name, texts):
 
 
 def test_words_of_every_early_character_give_the_ids_of_the_library():
-    words = [word for point in range(0x21, 0x500) for word in (chr(point) * 5, f"The{chr(point)}ing", f"a{chr(point)}?!")]
+    words = [word for sign in map(chr, range(0x21, 0x500)) for word in (sign * 5, f"The{sign}ing", f"a{sign}?!")]
     encoded = encoder(PACKING_TOKENIZER).encode(pa.array(words))
     assert encoded.to_pylist() == [ids_of(PACKING_TOKENIZER, word) for word in words]
 
@@ -81,7 +81,8 @@ def test_packed_pieces_hold_every_token_once_in_nearly_full_sequences(spark, doc
     pieces = rows(packed)
     whole = [(doc_id, np.array([*ids_of(PACKING_TOKENIZER, text), 1], "<u4")) for doc_id, text in docs]
     cut = [(doc_id, at, ids[at : at + 256]) for doc_id, ids in whole for at in range(0, len(ids), 256)]
-    assert Counter(row[:5] for row in pieces) == Counter((d, at // 256, at, len(ids), ids.tobytes()) for d, at, ids in cut)
+    expected = Counter((doc_id, at // 256, at, len(ids), ids.tobytes()) for doc_id, at, ids in cut)
+    assert Counter(row[:5] for row in pieces) == expected
 
     sequences = defaultdict(bytes)
     for *_, ids, sequence_id, offset in sorted(pieces, key=lambda row: row[5:]):
