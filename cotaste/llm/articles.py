@@ -1,23 +1,27 @@
 """Choosing the slots of a page that hold its article, from what its site's wrapper knows about them."""
 
 import math
+from bisect import bisect_right
+from collections import defaultdict
 
-from cotaste.llm.markup import FURNITURE, HEADINGS, PROSE, tag_of
+from cotaste.llm.markup import FURNITURE, HEADINGS, NAMELESS, PROSE, tag_of
 from cotaste.llm.wrappers import GROUP, TEXT, Part, match
 
-# How much more the text of a box counts if the markup calls it an article or gives it the headline.
+# How much more the text of a box counts if the markup calls it an article or if it starts at a headline.
 _DECLARED = 4
 # A slot is template if it varies this much less than the article's text, and a menu if so much of it is links.
 _TEMPLATE_VARIETY = 0.25
 _MENU_LINKS = 0.7
+# Bare text in a box of its own among paragraphs is an insert, unless it has this share of their length.
+_INSERT_SHARE = 0.25
 
 
 def article_text(page: Part, wrapper: Part) -> str:
     """The blocks of the article in ``page``, one to a line.
 
     The article is the box whose paragraphs hold the most text that is outside links and differs from page to page,
-    widened to the ``article`` element or the list of sections that it belongs to. Furniture, template text and
-    menus inside it are left out, and a headline that stands just outside is taken in.
+    with the boxes of its kind that continue it, or the ``article`` element around it. Furniture, template text,
+    menus and inserts in there are left out, and a headline that stands just outside is taken in.
     """
     return _Page(page, match(wrapper, page)).article()
 
@@ -31,20 +35,36 @@ class _Page:
         self._site = {part: matches.get(part, part) for part in self._parts}
         self._tags = {part: tag_of(part) for part in self._parts}
         self._parents = {child: part for part in self._parts for child in part.children}
+        self._titles = [slot for slot in self._parts if slot.blocks and self._holder(slot) == "h1"]
+        self._title_places = sorted(number for title in self._titles for number, _ in title.blocks)
         self._chars = sum(part.chars for part in self._parts)
 
     def article(self) -> str:
         weights = {slot: self._weight(slot) for slot in self._slots(self._root)}
         if not any(weights.values()):
             return ""
-        region = self._region(weights)
-        slots = self._slots(region)
-        main = max(slots, key=weights.get)
-        chosen = [slot for slot in slots if slot is main or not self._is_template(slot, main)]
-        blocks = sorted(block for slot in chosen for block in slot.blocks)
-        if not any(self._tags[self._parents[slot]] == "h1" for slot in chosen):
-            blocks = sorted([*blocks, *self._headline(region, before=main.blocks[0])])
-        return "\n".join([text for _, text in blocks])
+        boxes = {slot: self._box_of(slot) for slot in weights}
+        contents = defaultdict(list)
+        for slot, box in boxes.items():
+            contents[box].append(slot)
+        body = max(contents, key=lambda box: sum(map(weights.get, contents[box])) * self._standing(box, contents[box]))
+        main = max(contents[body], key=weights.get)
+        sections = {box for box in contents if box is body or self._continues(box, body)}
+        article = next((part for part in self._lineage(body) if self._tags[part] == "article"), None)
+
+        slots = [slot for region in ([article] if article else sections) for slot in self._slots(region)]
+        if not article and (len(sections) > 1 or self._site[body].uses > self._site[body].pages):
+            slots += [slot for slot in contents[self._box_of(self._parents[body])] if self._holder(slot) in PROSE]
+        chosen = [
+            slot
+            for slot in slots
+            if slot is main or not self._is_template(slot, main)
+            if boxes[slot] in sections or not self._is_insert(slot, main)
+        ]
+        blocks = [block for slot in chosen for block in slot.blocks]
+        if set(self._titles).isdisjoint(chosen):
+            blocks += self._headline(article or body, before=main.blocks[0])
+        return "\n".join([text for _, text in sorted(blocks)])
 
     def _slots(self, top: Part) -> list[Part]:
         """The texts under ``top`` that are outside furniture."""
@@ -70,32 +90,34 @@ class _Page:
             parts.append(self._parents[parts[-1]])
         return parts
 
-    def _region(self, weights: dict[Part, float]) -> Part:
-        boxes: dict[Part, float] = {}
-        for slot, weight in weights.items():
-            box = next(part for part in self._lineage(slot) if not self._is_paragraph(part))
-            boxes[box] = boxes.get(box, 0) + weight
-        lineage = self._lineage(max(boxes, key=lambda box: boxes[box] * self._standing(box)))
-        articles = (part for part in lineage if self._tags[part] == "article")
-        wholes = (part for part in lineage if not self._site[part].repeated and not self._in_group(part))
-        return next(articles, None) or next(wholes)
+    def _holder(self, slot: Part) -> str:
+        """The tag of the element that a text stands in."""
+        parent = self._parents[slot]
+        return self._holder(parent) if self._tags[parent] == GROUP else self._tags[parent]
+
+    def _box_of(self, part: Part) -> Part:
+        return next(each for each in self._lineage(part) if not self._is_paragraph(each))
+
+    def _continues(self, box: Part, body: Part) -> bool:
+        """Whether ``box`` has the same name and the same place as ``body``, like the part of a text after an advert."""
+        paths = ([part.label for part in self._lineage(each) if self._tags[part] != GROUP] for each in (box, body))
+        return box.label == body.label and not box.label.startswith(NAMELESS) and next(paths) == next(paths)
 
     def _is_paragraph(self, part: Part) -> bool:
         if self._tags[part] in PROSE or self._tags[part] in (TEXT, GROUP):
             return True
         return self._site[part].repeated and all(child.blocks for child in part.children)
 
-    def _in_group(self, part: Part) -> bool:
-        return part is not self._root and self._tags[self._parents[part]] == GROUP
-
-    def _standing(self, box: Part) -> float:
+    def _standing(self, box: Part, slots: list[Part]) -> float:
         """A factor for the text of a box. One of many records, such as a reader's comment, counts for its share."""
         declared = any(self._tags[part] == "article" for part in self._lineage(box))
-        headed = any(self._tags[child] == "h1" for child in box.children)
-        return _DECLARED ** (declared + headed) * self._site[box].pages / self._site[box].uses
+        start = min(min(slot.blocks)[0] for slot in slots)
+        earlier = bisect_right(self._title_places, start)
+        closeness = 1 / max(1, start - self._title_places[earlier - 1]) if earlier else 0
+        return _DECLARED ** (declared + closeness) * self._site[box].pages / self._site[box].uses
 
     def _is_template(self, slot: Part, main: Part) -> bool:
-        site, article, tag = self._site[slot], self._site[main], self._tags[self._parents[slot]]
+        site, article, tag = self._site[slot], self._site[main], self._holder(slot)
         if tag in HEADINGS:
             return False
         usual = 5 * site.pages >= article.pages
@@ -104,14 +126,23 @@ class _Page:
             return True
         return site.link_chars > _MENU_LINKS * site.chars and (tag != "p" or (usual and site.pages > 2))
 
+    def _is_insert(self, slot: Part, main: Part) -> bool:
+        site, article = self._site[slot], self._site[main]
+        short = site.chars / site.uses < _INSERT_SHARE * article.chars / article.pages
+        return short and self._holder(slot) == "div" and self._holder(main) == "p"
+
     def _headline(self, region: Part, before: tuple[int, str]) -> list[tuple[int, str]]:
-        """The last top heading before the article's text, if it is in the region or differs from page to page."""
+        """The last top heading before the article's text, if it differs from page to page or is no site's name."""
         blocks = [
             block
-            for slot in self._parts
-            if slot.blocks and self._tags[self._parents[slot]] == "h1"
-            if len(self._site[slot].digests) > 1 or (region is not self._root and region in self._lineage(slot))
+            for slot in self._titles
+            if len(self._site[slot].digests) > 1 or self._is_local(slot, region)
             for block in slot.blocks
             if block < before
         ]
         return sorted(blocks)[-1:]
+
+    def _is_local(self, title: Part, region: Part) -> bool:
+        """Whether a heading stands in the region or, if no other page can tell, at least outside furniture."""
+        lineage = self._lineage(title)[:-1]
+        return region in lineage or (self._site[title].pages == 1 and all(p.label[0] != FURNITURE for p in lineage))

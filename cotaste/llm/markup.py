@@ -7,6 +7,8 @@ from cotaste.llm.wrappers import TEXT, Part, as_page, fold_repeats
 
 # A label starts with this mark if the element's tag, role, id or class says that it is not part of an article.
 FURNITURE = "!"
+# The labels of boxes without a name start so, and go on with the label of their first part, which tells them apart.
+NAMELESS = ("div:", "td:")
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The elements that make up running text, and those that only hold other blocks.
@@ -130,8 +132,7 @@ class _Reader:
     def _close(self) -> str:
         element = self._open.pop()
         if element.children:
-            if element.label in ("div", "td"):
-                # Boxes without a name are told apart by what they start with.
+            if f"{element.label}:" in NAMELESS:
                 element.label += f":{element.children[0].label[:24]}"
             if len(element.children) > 1:
                 element.children = fold_repeats(element.children)

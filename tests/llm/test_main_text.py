@@ -25,6 +25,9 @@ LAYOUTS = {
         <div class="qd">{body}<div class="qe">{fixed}</div></div></div>
         <div class="qf"><h3>More</h3>{menu}<p>{teaser}</p></div></div>
         <div class="qg">{comments}</div><div class="qh">{fixed}</div>""",
+    "split": """<div class="top">{menu}</div><div class="w"><div class="t"><h1>{title}</h1></div>{sections}
+        <div class="k">{comments}</div></div><div class="end">{fixed}</div>""",
+    "inserts": """<article><h1>{title}</h1><div class="by">{name}</div>{sections}</article><div>{comments}</div>""",
     "nameless": "<div>{menu}</div>{notice}<div><h1>{title}</h1>{body}</div><div>{comments}</div><div><p>{fixed}</div>",
     "table": """<form><table><tr><td colspan=2>{fixed}<tr><td>{menu}<td><h1>{title}</h1>{body}{menu}<td>{teaser}
         <tr><td>{fixed}</table></form>""",
@@ -40,6 +43,8 @@ def made_page(draw, layout):
     html = LAYOUTS[layout].format(
         title=title,
         body="".join((draw.choice(shapes) if place else shapes[0]).format(text) for place, text in enumerate(blocks)),
+        sections=f"<div class=z>{line(3)}</div>".join(f"<div class=s><p>{text}</div>" for text in blocks),
+        name=line(2),
         menu="<ul>" + "".join(f"<li><a href='/{number}'>{line(4)}</a>" for number in range(6)) + "</ul>",
         comments="".join(f"<div class=r><h4>{line(1)}</h4><p>{line(25)}</p></div>" for _ in range(draw.randint(0, 9))),
         notice=draw.choice(["", "<div>We are closed on Sunday.</div>"]),
