@@ -19,10 +19,11 @@ from cotaste.llm.multiprobe import HashTables, tune_tables
 from cotaste.llm.reranking import as_matrix, best_in_tile
 from cotaste.scaling.budgets import task_rows
 from cotaste.scaling.joins import lookup
-from cotaste.scaling.staging import Staged, stage
+from cotaste.scaling.staging import stage
 
 _FOUND = "query_id long, found array<struct<loss double, vec_id long>>"
 _NORM = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * double(x)))"
+_VISITED = "height > 0 AND width > 0"
 _PROBES_AT_ONCE = 1 << 20
 # The lowest bits of a bucket's linear hash are poorly mixed, so they play no part in choosing its cell.
 _WEAK_BITS = 16
@@ -113,12 +114,13 @@ class _Corpus:
 
     def exhaustive(self, queries: DataFrame) -> DataFrame:
         """A search in which all rows share one bucket."""
-        entries = self.vectors.selectExpr("*", "0L AS bucket", "0L AS cell")
-        return self.search(entries, queries.selectExpr("*", "0L AS cell", "array(0L) AS buckets"))
+        height, width = (math.ceil(rows / self.tile_rows) for rows in (self.size, queries.count()))
+        grid = "0L AS cell", f"{height}L AS height", f"{width}L AS width"
+        entries = self.vectors.selectExpr("*", "0L AS bucket", *grid).where(_VISITED)
+        return self._best(entries, queries.selectExpr("*", "array(0L) AS buckets", *grid).where(_VISITED), height)
 
     def search(self, entries: DataFrame, probes: DataFrame) -> DataFrame:
         """Each query's sorted list ``found`` of the best ``entries`` in the buckets of its ``probes``."""
-        count, dimension = self.count, self.dimension
         sides = stack(entries.selectExpr("cell", "true AS is_entry"), probes.selectExpr("cell", "false AS is_entry"))
         grids = summarize(
             sides,
@@ -126,23 +128,28 @@ class _Corpus:
             height=f"ceil(count_if(is_entry) / {self.tile_rows})",
             width=f"ceil(count_if(NOT is_entry) / {self.tile_rows})",
         )
-        grids = stage(grids, keep="height > 0 AND width > 0", most_lists="coalesce(sum(height), 0)")
-        tiles = _on_grid(entries, grids, "vec_id", "height", "width").cogroup(
-            _on_grid(probes, grids, "query_id", "width", "height")
-        )
+        grids = stage(grids, keep=_VISITED, most_lists="coalesce(sum(height), 0)")
+        entries, probes = (lookup(side, grids, "cell", rescan=True) for side in (entries, probes))
+        return self._best(entries, probes, grids.measures["most_lists"])
+
+    def _best(self, entries: DataFrame, probes: DataFrame, most_lists: int) -> DataFrame:
+        """Search every tile and merge each query's lists, in two steps if ``most_lists`` would overfill a task."""
+        count, dimension = self.count, self.dimension
+        tiles = _on_grid(entries, "vec_id", "height", "width").cogroup(_on_grid(probes, "query_id", "width", "height"))
         found = tiles.applyInArrow(lambda rows, asking: best_in_tile(rows, asking, count, dimension), _FOUND)
         merged = f"slice(array_distinct(sort_array(flatten(collect_list(found)))), 1, {count})"
-        lanes = math.ceil(grids.measures["most_lists"] * count / task_rows(entries.sparkSession))
+        lanes = math.ceil(most_lists * count / task_rows(entries.sparkSession))
         if lanes > 1:
             in_lanes = found.selectExpr("*", f"pmod(xxhash64(found), {lanes}) AS lane")
             found = summarize(in_lanes, ["query_id", "lane"], found=merged)
         return summarize(found, "query_id", found=merged)
 
 
-def _on_grid(rows: DataFrame, grids: Staged, key: str, hashed: str, copied: str) -> GroupedData:
+def _on_grid(rows: DataFrame, key: str, hashed: str, copied: str) -> GroupedData:
     """``rows`` grouped by tile: hashed to one line of their cell's grid, and copied along it."""
-    placed = lookup(rows, grids, "cell", rescan=True).selectExpr(
-        *(f"{name} AS {name}" for name in rows.columns),
+    # Both sides may stem from one table, and the new names let Spark tell their columns apart.
+    placed = rows.selectExpr(
+        *(f"{name} AS {name}" for name in rows.columns if name not in (hashed, copied)),
         f"pmod(xxhash64({key}), {hashed}) AS {hashed}_at",
         f"explode(sequence(0, {copied} - 1)) AS {copied}_at",
     )
