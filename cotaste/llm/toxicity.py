@@ -22,11 +22,12 @@ from cotaste.schemas import conform
 _TERMS = ("1D", "log1p(evidence)", "log1p(1000 * evidence / (n_words + 50))")
 # Their coefficients before any label is seen: one aimed insult or two plain ones make a short text toxic.
 _PRIOR = (-6.0, 2.5, 1.0)
+_PRIOR_VARIANCE = 16
 
 # An insult is at least so many times commoner in toxic texts, and has its full weight from the second ratio on.
 _LEAST_RATIO, _FULL_RATIO = 8, 20
-# Its log likelihood ratio against being equally common in both kinds of text is at least this.
-_LEAST_SURPRISE = 8
+# A word with fewer uses can hardly stand out, by chance or otherwise.
+_TESTABLE_USES = 4
 _LONGEST_ENTRY = 64
 
 
@@ -80,7 +81,8 @@ def _matched(rows: DataFrame, matcher: ClauseMatcher) -> DataFrame:
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
-            yield pa.record_batch({name: batch[name] for name in batch.schema.names if name != "text"} | matcher.match(texts))
+            others = {name: batch[name] for name in batch.schema.names if name != "text"}
+            yield pa.record_batch(others | matcher.match(texts))
 
     found = "n_words long, evidence double, clauses array<struct<text string, weight double>>"
     return rows.mapInArrow(match, f"{rows.drop('text').schema.toDDL()}, {found}")
@@ -95,7 +97,10 @@ def _learn_insults(labelled: DataFrame, max_entries: int) -> dict[str, float]:
     uses = labelled.mapInArrow(_word_uses, "word string, context long, clean long")
     contexts = summarize(uses, ["word", "context"], clean="sum(clean)")
     words = stage(
-        summarize(contexts, "word", toxic="count(context)", clean="sum(clean)"), toxic="sum(toxic)", clean="sum(clean)"
+        summarize(contexts, "word", toxic="count(context)", clean="sum(clean)"),
+        toxic="sum(toxic)",
+        clean="sum(clean)",
+        tested=f"count_if(toxic + clean >= {_TESTABLE_USES})",
     )
     if not (words.measures["toxic"] and words.measures["clean"]):
         return {}
@@ -115,7 +120,9 @@ def _learn_insults(labelled: DataFrame, max_entries: int) -> dict[str, float]:
         f"hits / (others + 0.5D) * {(1 - share) / share}D AS ratio",
         f"{part('hits', share)} + {part('others', 1 - share)} AS surprise",
     )
-    chosen = graded.where(f"ratio >= {_LEAST_RATIO} AND surprise >= {_LEAST_SURPRISE}")
+    # The more words and stems are tested, the larger the log likelihood ratio that one of them reaches by chance.
+    by_chance = math.log1p((1 + len(STEM_LENGTHS)) * words.measures["tested"])
+    chosen = graded.where(f"ratio >= {_LEAST_RATIO} AND surprise >= {by_chance}D")
     best = chosen.orderBy(F.desc("surprise"), "entry").limit(max_entries).collect()
     return {row.entry: min(1.0, math.log(row.ratio, _FULL_RATIO)) for row in best}
 
@@ -125,12 +132,9 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in text_slices(batches):
         words = Words.of(texts)
         hashes = string_hashes(words.vocabulary)[words.codes]
-        contexts = hashes
-        for shift in (1, -1):
-            neighbours = np.where(np.roll(words.owners, shift) == words.owners, np.roll(hashes, shift), 0)
-            neighbours[:1] *= shift < 0
-            neighbours[-1:] *= shift > 0
-            contexts = extend_hashes(contexts * np.uint64(3), neighbours)
+        before, after, same_text = np.zeros_like(hashes), np.zeros_like(hashes), words.owners[1:] == words.owners[:-1]
+        before[1:], after[:-1] = hashes[:-1] * same_text, hashes[1:] * same_text
+        contexts = extend_hashes(extend_hashes(before, hashes), after)
         _, once = np.unique(extend_hashes(contexts, words.owners.astype(np.uint64)), return_index=True)
         codes, is_toxic = words.codes[once], rows["label"].to_numpy()[words.owners[once]] == 1
         clean_codes, clean_uses = np.unique(codes[~is_toxic], return_counts=True)
@@ -142,13 +146,14 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _logistic_fit(histogram: list) -> tuple[float, ...]:
-    """The likeliest coefficients for rows (terms, texts, toxic) under a unit normal prior, by damped Newton steps."""
+    """The likeliest coefficients for rows (terms, texts, toxic) under a normal prior, by damped Newton steps."""
     terms = np.array([row.terms for row in histogram]).reshape(-1, len(_TERMS))
     texts, toxic = np.array([row.texts for row in histogram]), np.array([row.toxic for row in histogram])
     coefficients = prior = np.array(_PRIOR)
     for _ in range(200):
         chances = 1 / (1 + np.exp(-terms @ coefficients))
-        curvature = (terms.T * (texts * chances * (1 - chances))) @ terms + np.eye(len(prior))
-        step = np.linalg.solve(curvature, terms.T @ (toxic - texts * chances) - (coefficients - prior))
+        curvature = (terms.T * (texts * chances * (1 - chances))) @ terms + np.eye(len(prior)) / _PRIOR_VARIANCE
+        slope = terms.T @ (toxic - texts * chances) - (coefficients - prior) / _PRIOR_VARIANCE
+        step = np.linalg.solve(curvature, slope)
         coefficients = coefficients + step / max(1, np.abs(terms @ step).max(initial=0))
     return tuple(coefficients.tolist())
