@@ -23,20 +23,18 @@ _CACHED_WRAPPERS = 256
 def infer_wrappers(pages: DataFrame, fan_in: int = 256, most_parts: int = 2000) -> DataFrame:
     """For each ``host`` of ``pages`` (page_id, url, html): its ``wrapper`` and that as a readable ``pattern``.
 
-    Every page takes part. It is reduced to its structure where it is read, so no HTML is shuffled. The structures of
-    a host are aligned in batches of about ``fan_in``, and the results again, until one is left; a host of any size
-    is spread over many tasks that way. A wrapper keeps its ``most_parts`` commonest parts.
+    Every page takes part, copies once. It is reduced to its structure where it is read, so no HTML is shuffled. The
+    structures of a host are aligned in batches of about ``fan_in``, and the results again, until one is left; a host
+    of any size is spread over many tasks that way. A wrapper keeps its ``most_parts`` commonest parts.
     """
     sited = _with_hosts(pages)
     hosts = stage(summarize(sited, "host", batches=f"ceil(count(*) / {fan_in})"), most="coalesce(max(batches), 1)")
-    dealt = lookup(sited, hosts, "host", rescan=True).selectExpr(
-        "host", "pmod(xxhash64(page_id, url), batches) AS batch", "text"
-    )
+    counted = lookup(sited, hosts, "host", rescan=True).select("host", "batches", "text")
 
     def structures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, sources in text_slices(batches):
             wrappers = pa.array([read_page(source).to_json() for source in sources.to_pylist()])
-            yield rows.select(["host", "batch"]).append_column("wrapper", wrappers)
+            yield rows.select(["host", "batches"]).append_column("wrapper", wrappers)
 
     def aligned(batch: pa.Table) -> pa.Table:
         samples = map(Part.from_json, sorted(batch["wrapper"].to_pylist()))
@@ -47,7 +45,8 @@ def infer_wrappers(pages: DataFrame, fan_in: int = 256, most_parts: int = 2000)
         keys = {"host": batch["host"][:1], "batch": [batch["batch"][0].as_py() // fan_in]}
         return pa.table({**keys, "wrapper": [wrapper.to_json()], "pattern": [wrapper.pattern()]})
 
-    wrappers, unmerged = dealt.mapInArrow(structures, "host string, batch long, wrapper string"), hosts.measures["most"]
+    distinct = counted.mapInArrow(structures, "host string, batches long, wrapper string").distinct()
+    wrappers, unmerged = distinct.selectExpr("*", "pmod(xxhash64(wrapper), batches) AS batch"), hosts.measures["most"]
     while unmerged:
         wrappers = wrappers.select("host", "batch", "wrapper").groupBy("host", "batch")
         wrappers = wrappers.applyInArrow(aligned, "host string, batch long, wrapper string, pattern string")
@@ -62,8 +61,9 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     Character references are decoded, white space within a block becomes one space, and blocks are joined by line
     feeds. What a wrapper does not cover, or a page of an unknown host, is judged on that page's own evidence.
 
-    Null HTML is empty, and a page without an article has an empty text. Null and unreadable addresses share one
-    host. Repeated rows each keep their own result row. Other columns are ignored, and no rows give no rows.
+    Null HTML is empty, a page without an article has an empty text, and no page is cut, however long. Of two boxes
+    that tie for the article, the outer or earlier wins. Null and unreadable addresses share one host. Repeated rows
+    each keep their own result row. Other columns are ignored, and no rows give no rows.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,8 +30,8 @@ def link_quotations(messages: DataFrame, min_chars: int = 12) -> DataFrame:
     several messages wrote counts that much less. A message that quotes nothing known replies to the one before it.
 
     Equal rows count once. Messages with the same turn follow each other in the order of role and content hash, and
-    null turns come last. A null ``conv_id`` is a thread of its own, and a null text is empty. Other columns are
-    ignored, and no rows give no rows.
+    null turns come last. A null ``conv_id`` is a thread of its own, a null text is empty, and a long one is read
+    whole. Other columns are ignored, and no rows give no rows.
     """
     parsed = _parsed(conform(messages, MESSAGES, "messages"), min_chars).distinct()
     numbered = with_position(parsed, "conv_id", F.asc_nulls_last("turn"), "role", "edition")
