@@ -47,10 +47,11 @@ class FactorTrainer:
 
     def __init__(self, observations: DataFrame | Staged):
         self._rows = staged(observations)
-        ends = self._rows.frame.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (side, id)")
-        limit = task_rows(ends.sparkSession)
+        items = summarize(self._rows.frame.selectExpr("item_id AS id"), "id", observations="count(*)")
+        self._items = stage(items, most="coalesce(max(observations), 1)")
         self._hot = None
-        if self._rows.rows > limit:
+        if self._rows.rows > (limit := task_rows(items.sparkSession)):
+            ends = self._rows.frame.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (side, id)")
             hot = stage(summarize(ends, ["side", "id"], parts=f"ceil(count(*) / {limit})"), keep="parts > 1")
             self._hot = hot if hot.rows else None
 
@@ -64,7 +65,8 @@ class FactorTrainer:
             penalties = np.diag([_BIAS_PENALTY] + [0] * rank), np.diag([0] + [regularization] * rank)
             return self._solve(side, others, f"concat(array(1D), slice(w, 2, {rank}), array(value - w[0]))", *penalties)
 
-        return self._alternate(rank + 1, passes, step, f"slice(w, 2, {rank}) AS factors", "w[0] AS bias")
+        start = self._items.select("id", f"{_random_vector(rank + 1)} AS w")
+        return _alternate(start, passes, step, f"slice(w, 2, {rank}) AS factors", "w[0] AS bias")
 
     def fit_presence(self, rank: int, regularization: float, confidence: float, passes: int = 4) -> Factors:
         """``factors`` whose product is 1 for an observed pair and 0 for any other, which weighs ``confidence`` less."""
@@ -73,17 +75,11 @@ class FactorTrainer:
             penalties = _gram_matrix(others.frame, rank) / confidence, np.eye(rank) * regularization / confidence
             return self._solve(side, others, f"array_append(w, {1 + 1 / confidence}D)", *penalties)
 
-        return self._alternate(rank, passes, step, "w AS factors")
-
-    def _alternate(self, width: int, passes: int, step: Callable[[str, Staged], Staged], *columns: str) -> Factors:
-        start = ", ".join(f"xxhash64({place}, id) / {2.0**63 * width**0.5}D" for place in range(width))
-        items = self._rows.frame.selectExpr("item_id AS id").distinct()
-        weights = {"item": stage(items.selectExpr("id", f"array({start}) AS w"))}
-        for side in ["user", "item"] * passes:
-            previous, weights[side] = weights.get(side), step(side, weights[_OTHER_SIDE[side]])
-            if previous:
-                previous.discard()
-        return Factors(*(weights[side].frame.selectExpr(f"id AS {side}_id", *columns) for side in _OTHER_SIDE))
+        # Items start along a shared first axis, as long as their audience is large. Otherwise countless rare
+        # items would outweigh the popular ones at first, and the more so the larger the catalogue.
+        length = f"sqrt(observations / {self._items.measures['most']})"
+        start = self._items.select("id", f"transform({_random_vector(rank, first=1)}, value -> value * {length}) AS w")
+        return _alternate(start, passes, step, "w AS factors")
 
     def _solve(self, side: str, others: Staged, example: str, fixed: np.ndarray, per_row: np.ndarray) -> Staged:
         """The weights ``w`` of each ``id`` of ``side``, given those of the ``others``.
@@ -106,13 +102,30 @@ class FactorTrainer:
         cells = solved.frame.where("NOT whole").selectExpr("id", "posexplode(w) AS (place, cell)")
         sums = summarize(cells, ["id", "place"], cell="sum(cell)")
         sums = summarize(sums, "id", sums="sort_array(collect_list(struct(place, cell))).cell")
-        complete = stage(solved.frame.where("whole").drop("whole").union(sums.mapInArrow(finish, "id long, w array<double>")))
+        added_up = sums.mapInArrow(finish, "id long, w array<double>")
+        complete = stage(solved.frame.where("whole").drop("whole").union(added_up))
         solved.discard()
         return complete
 
 
+def _random_vector(width: int, first: float | None = None) -> str:
+    """An expression for ``width`` small numbers that depend on ``id`` alone, the ``first`` of them perhaps fixed."""
+    values = [f"xxhash64({place}, id) / {2.0**63}D" if place or first is None else first for place in range(width)]
+    return f"array({', '.join(f'{value} / {width**0.5}D' for value in values)})"
+
+
+def _alternate(items: Staged, passes: int, step: Callable[[str, Staged], Staged], *columns: str) -> Factors:
+    """The ``columns`` of the weights that ``passes`` steps for either side give, starting from those of ``items``."""
+    weights = {"item": stage(items.frame)}
+    for side in ["user", "item"] * passes:
+        previous, weights[side] = weights.get(side), step(side, weights[_OTHER_SIDE[side]])
+        if previous:
+            previous.discard()
+    return Factors(*(weights[side].frame.selectExpr(f"id AS {side}_id", *columns) for side in _OTHER_SIDE))
+
+
 def _least_squares(fixed: np.ndarray, per_row: np.ndarray) -> tuple[Callable[[Batches], Batches], ...]:
-    """Two tasks. One sums the equations of sorted ids and solves those that are whole; the other solves added-up sums."""
+    """Two tasks: one sums the equations of sorted ids and solves the whole ones, the other solves added-up sums."""
     width = len(fixed)
 
     def as_matrix(lists: pa.Array) -> np.ndarray:

@@ -12,9 +12,13 @@ from cotaste.scaling.staging import stage
 
 
 def fit_viewing_factors(
-    watches: DataFrame, rank: int = 8, regularization: float = 3.0, confidence: float = 100.0
+    watches: DataFrame, rank: int = 8, regularization: float = 30.0, confidence: float = 100.0
 ) -> Factors:
-    """Implicit-feedback factors, for which a watched pair weighs ``confidence`` times more than an unwatched one."""
+    """Implicit-feedback factors, for which a watched pair weighs ``confidence`` times more than an unwatched one.
+
+    The strong penalty makes the lists fall back to popularity where the factors cannot tell more, as happens when
+    the niches come to outnumber them by far.
+    """
     viewings = distinct_pairs(watches).selectExpr("*", "1D AS value")
     return FactorTrainer(viewings).fit_presence(rank, regularization, confidence)
 

@@ -97,8 +97,8 @@ def test_factors_learn_tastes_although_hot_items_are_divided(cramped):
 
 def test_size_limits_do_not_change_the_factors(spark, cramped):
     def fits(session):
-        pairs = session.range(900).selectExpr("id DIV 3 AS user_id", "IF(id % 3 = 0, -1, id % 41) AS item_id", "sin(id) value")
-        trainer = FactorTrainer(pairs)
+        columns = "id DIV 3 AS user_id", "IF(id % 3 = 0, -1, id % 41) AS item_id", "sin(id) AS value"
+        trainer = FactorTrainer(session.range(900).selectExpr(*columns))
         models = trainer.fit_values(3, 0.1, passes=1), trainer.fit_presence(3, 1.0, 20.0, passes=1)
         return np.concatenate([row[1] for model in models for side in (model.users, model.items) for row in rows(side)])
 
