@@ -13,8 +13,9 @@ from tests.support import rows, table
 @pytest.mark.parametrize("session", ["spark", "cramped"])
 def test_grants_equal_one_greedy_pass(request, session):
     spark, draw = request.getfixturevalue(session), random.Random(1)
-    scores = [(user, item, draw.randint(-2, 6) / 2) for user in range(40) for item in {0, *draw.sample(range(12), 5)}]
-    quotas = {0: 25, 1: 0, **{item: draw.randint(1, 9) for item in range(2, 11)}}
+    scores = [(user, item, draw.randint(-2, 6) / 2) for user in range(70) for item in {0, *draw.sample(range(12), 2)}]
+    scores += [(99, item, draw.randint(-2, 6) / 2) for item in range(80)]
+    quotas = {0: 35, 1: 0, **{item: draw.randint(1, 9) for item in range(3, 80)}}
     granted, by_user, by_item = [], Counter(), Counter()
     for user, item, score in sorted(scores, key=lambda row: (-row[2], row)):
         if by_user[user] < 2 and by_item[item] < quotas.get(item, 0):
