@@ -35,7 +35,7 @@ class Erasure(Store):
         self.commit(label, lambda commit: commit.write(self.ACTIVE, active.select("user_id").dropna().distinct()))
 
     def erase(self, dataset: str, source: Callable[[], AbstractContextManager[str]], text: bool = False) -> str:
-        """The folder that replaces a Parquet table with a ``user_id``, or a ``text`` folder of lines that open with one.
+        """The folder that replaces a Parquet table with a ``user_id``, or ``text`` lines that open with one.
 
         Rows of nobody stay, and lines keep their order. Unless this step is done already, ``source`` is entered for
         the path to read. Disposing of those old files is up to it.
@@ -47,7 +47,7 @@ class Erasure(Store):
                 owned = rows.selectExpr("*", f"{_LINE_OWNER if text else 'user_id'} AS _owner")
                 by_owner = Lookup(owned.where("_owner IS NOT NULL"), "_owner", rescan=True)
                 active = stage(self.read(self.ACTIVE).toDF("_owner"))
-                kept = by_owner.join(active, "left_semi").unionByName(owned.where("_owner IS NULL")).select(rows.columns)
+                kept = by_owner.join(active, "left_semi").unionByName(owned.where("_owner IS NULL")).drop("_owner")
                 if text:
                     export_lines(kept, commit.path("kept"))
                 else:

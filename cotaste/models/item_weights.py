@@ -35,8 +35,9 @@ def fit_item_weights(ratings: DataFrame, penalty: float = 10.0, error: float = 1
     rows = stage(_half_rows(cells))
     links = lookup(cells, rows.select("source_item", "size(cells) AS cost"), "source_item")
     fits = f"count(*) <= {light_group_limit(ratings)} AND sum(cost) <= {task_rows(ratings.sparkSession)}"
+    anchor = "min(xxhash64(source_item))"
     items = stage(
-        summarize(links, "item_id", fits=fits, sources="count(*)", cost="sum(cost)", anchor="min(xxhash64(source_item))"),
+        summarize(links, "item_id", fits=fits, sources="count(*)", cost="sum(cost)", anchor=anchor),
         large="count_if(NOT fits)",
         work="coalesce(sum(IF(fits, cost, 0)), 0)",
     )
@@ -45,9 +46,9 @@ def fit_item_weights(ratings: DataFrame, penalty: float = 10.0, error: float = 1
     batches = with_position(items.frame.where("fits"), "anchor", "item_id")
     asked = lookup(wanted, batches.selectExpr("item_id", f"position DIV {_ITEMS_PER_BATCH} AS batch"), "item_id")
     needs = summarize(asked, ["batch", "source_item"], targets="collect_list(struct(item_id, common_users))")
-    fetched = join_once(needs, rows, "source_item")
-    grouped = fetched.repartition(task_count(ratings.sparkSession, items.measures["work"] / _ITEMS_PER_BATCH), "batch")
-    direct = grouped.groupBy("batch").applyInArrow(_direct_solver(penalty), f"{cells.frame.schema.toDDL()}, weight double")
+    tasks = task_count(ratings.sparkSession, items.measures["work"] / _ITEMS_PER_BATCH)
+    fetched = join_once(needs, rows, "source_item").repartition(tasks, "batch").groupBy("batch")
+    direct = fetched.applyInArrow(_direct_solver(penalty), f"{cells.frame.schema.toDDL()}, weight double")
     if not items.measures["large"]:
         return direct
     unknowns = stage(lookup(wanted, items.where("NOT fits").select("item_id", "sources"), "item_id"))
@@ -58,7 +59,8 @@ def fit_item_weights(ratings: DataFrame, penalty: float = 10.0, error: float = 1
 def _half_rows(cells: Staged) -> DataFrame:
     """Each cell once, in the row of whichever item has fewer. No such row is longer than the root of all cells."""
     degrees = stage(summarize(cells.frame, "item_id", degree="count(*)"))
-    ranked = lookup(lookup(cells, degrees, "item_id"), degrees.select("item_id AS source_item", "degree AS own"), "source_item")
+    own_degrees = degrees.select("item_id AS source_item", "degree AS own")
+    ranked = lookup(lookup(cells, degrees, "item_id"), own_degrees, "source_item")
     upwards = ranked.where("own < degree OR own = degree AND source_item <= item_id")
     return summarize(upwards, "source_item", cells="collect_list(struct(item_id, common_users))")
 
@@ -91,7 +93,7 @@ def _direct_solver(penalty: float) -> Callable[[pa.Table], pa.Table]:
 
 
 def _iterate(pairs: Staged, unknowns: DataFrame, penalty: float, error: float) -> DataFrame:
-    """The weights of ``unknowns``. The matrix is applied by way of the users, so its part for an item is never formed."""
+    """The weights of ``unknowns``. The matrix is applied by way of the users, so no item's part is ever formed."""
     terms = fan_out(pairs.frame.withColumnRenamed("item_id", "source_item"), unknowns.select(*_WEIGHT), "source_item")
     terms = stage(terms).frame
     # Only users with two or more of an item's sources tie its equations together.

@@ -88,7 +88,8 @@ def prefix_candidates(sets: DataFrame, min_jaccard: float) -> DataFrame:
         smaller.append(busy.where(f"shared >= {as_smaller}"))
         larger.append(busy.where(f"shared >= {as_larger}"))
         reach = busy.where(f"{steps} > 0").selectExpr("bucket", "shared", "position", f"position + {steps} AS last")
-        following = reach.selectExpr("*", f"explode(sequence(position + 1, last, {_STEPS_AT_ONCE})) AS first").selectExpr(
+        stretches = reach.selectExpr("*", f"explode(sequence(position + 1, last, {_STEPS_AT_ONCE})) AS first")
+        following = stretches.selectExpr(
             "bucket", "shared", f"explode(sequence(first, least(last, first + {_STEPS_AT_ONCE - 1}))) AS position"
         )
         rows = following.join(members, "position").selectExpr(
@@ -96,11 +97,10 @@ def prefix_candidates(sets: DataFrame, min_jaccard: float) -> DataFrame:
         )
 
     entry = "struct(size, id, blocks, shared + later AS most)"
-    pairs = tiled_join(
-        stack(*smaller).selectExpr("bucket", f"{entry} AS x"), stack(*larger).selectExpr("bucket", f"{entry} AS y"), "bucket"
-    )
+    sides = (stack(*side).selectExpr("bucket", f"{entry} AS {name}") for side, name in ((smaller, "x"), (larger, "y")))
+    pairs = tiled_join(*sides, "bucket").where("x.size < y.size OR x.size = y.size AND x.id < y.id")
     needed = f"{min_jaccard / (1 + min_jaccard)}D * (x.size + y.size) - {_ROUNDING}D"
-    possible = pairs.where(f"(x.size < y.size OR x.size = y.size AND x.id < y.id) AND least(x.most, y.most) >= {needed}")
+    possible = pairs.where(f"least(x.most, y.most) >= {needed}")
     in_order = possible.selectExpr("IF(x.id < y.id, x, y) AS a", "IF(x.id < y.id, y, x) AS b")
     return in_order.selectExpr(*_pair_columns("a", "b"))
 
@@ -138,7 +138,8 @@ def nearest_sets(
         summarize(keyed.where("owner.blocks > 1"), ["ordering", "owner"], smallest=merged),
     ).selectExpr("*", "xxhash64(ordering, owner.id) AS lot")
     windows = f"explode(sequence(greatest(position - {reach}, 0) DIV {stretch}, position DIV {stretch})) AS window"
-    following = ", ".join(f"lead(owner, {step + 1}) OVER (PARTITION BY window ORDER BY position)" for step in range(reach))
+    in_window = "OVER (PARTITION BY window ORDER BY position)"
+    following = ", ".join(f"lead(owner, {step}) {in_window}" for step in range(1, reach + 1))
     candidates = (
         with_position(keyed, "ordering", "smallest", "lot")
         .selectExpr("owner", "position", windows)

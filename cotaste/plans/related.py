@@ -77,4 +77,5 @@ def detect_rating_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_web_attacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts of the public web form that look scripted, with the reasons, before their ratings are let in."""
     space = Workspace(spark, data_dir)
-    return accounts.suspicious_accounts(usable_ratings(space.table("web_ratings", schemas.TIMED_RATINGS)), space.watches)
+    submitted = usable_ratings(space.table("web_ratings", schemas.TIMED_RATINGS))
+    return accounts.suspicious_accounts(submitted, space.watches)

@@ -40,7 +40,7 @@ class Merge:
 
 @dataclass(frozen=True)
 class Table:
-    """A table of a store. Large runs are sorted by its ``index`` and divided by ``partition_by`` or the index's hash."""
+    """A table of a store. Large runs are sorted by its ``index`` and divided by ``partition_by``, or by its hash."""
 
     name: str
     columns: dict[str, str]
@@ -48,6 +48,11 @@ class Table:
     index: str | None = None
     partition_by: str | None = None
 
+    @property
+    def casts(self) -> list[str]:
+        """Expressions for the columns in their stored types."""
+        return [f"CAST({column} AS {kind}) AS {column}" for column, kind in self.columns.items()]
+
     def partition(self, count: int) -> str:
         """An expression for a row's partition among ``count``."""
         return f"int(pmod({self.partition_by or f'xxhash64({self.index})'}, {count}))"
@@ -81,8 +86,7 @@ class Commit:
 
     def write(self, table: Table, rows: DataFrame, partitions: int = 1) -> DataFrame:
         """Store this commit's rows of ``table``, already reduced to one per key, and return them."""
-        columns = (f"CAST({column} AS {kind}) AS {column}" for column, kind in table.columns.items())
-        rows, by = rows.selectExpr(*columns, f"{self.version}L AS version"), None
+        rows, by = rows.selectExpr(*table.casts, f"{self.version}L AS version"), None
         if partitions > 1:
             self.partitions[table.name], by = partitions, "part"
             rows = rows.selectExpr("*", f"{table.partition(partitions)} AS part")
@@ -160,7 +164,7 @@ class Store:
 
     def unknown(self, table: Table, rows: DataFrame) -> DataFrame:
         """The distinct ``rows`` that ``table``, a set of whole rows without nulls, does not hold yet."""
-        rows = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items())).distinct()
+        rows = rows.selectExpr(*table.casts).distinct()
         if not self._log.latest().version:
             return rows
         offered = stage(rows)

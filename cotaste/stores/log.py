@@ -60,7 +60,7 @@ class CommitLog:
         return Entry(**fields | {"runs": {name: [Run(**run) for run in runs] for name, runs in fields["runs"].items()}})
 
     def find(self, label: str) -> Entry | None:
-        """The commit called ``label``. Its writer left a note of the version it tried, which may have gone to another."""
+        """The commit called ``label``. Its writer noted the version it tried, which may have gone to another."""
         tried = map(int, Location(self._spark, self._notes(label)).names())
         entries = (self.at(version) for version in tried if self._marker(version).exists())
         return next((entry for entry in entries if entry.label == label), None)

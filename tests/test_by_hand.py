@@ -23,10 +23,10 @@ WATCHES = [(user, item, START) for user, item, _ in [*RATINGS, (9, 1, None)] if
 @pytest.fixture
 def run(spark, tmp_path):
     def run_on(query, ratings=DATED, watches=WATCHES):
-        rating_columns = ["user_id", "item_id", "rating", "rated_at"]
-        tables = {"watches": (watches, ["user_id", "item_id", "watched_at"])}
-        for name, (values, columns) in (tables | dict.fromkeys(["ratings", "web_ratings"], (ratings, rating_columns))).items():
-            pq.write_table(pa.table(list(zip(*values)), columns), tmp_path / f"{name}.parquet")
+        rated = pa.table(list(zip(*ratings)), ["user_id", "item_id", "rating", "rated_at"])
+        watched = pa.table(list(zip(*watches)), ["user_id", "item_id", "watched_at"])
+        for name, content in (("ratings", rated), ("web_ratings", rated), ("watches", watched)):
+            pq.write_table(content, tmp_path / f"{name}.parquet")
         return rows(query(spark, str(tmp_path)))
 
     return run_on
@@ -54,7 +54,8 @@ def test_popular_items_follow_personal_ones_until_items_run_out(run):
 
 
 def test_a_similar_item_is_picked_later_and_wins_a_tie_by_its_id(spark):
-    pool = table(spark, [(1, 10, 4.0), (1, 11, 3.0), (1, 12, 1.5), (1, 13, 2.0)], "user_id long, item_id long, score double")
+    scores = [(1, 10, 4.0), (1, 11, 3.0), (1, 12, 1.5), (1, 13, 2.0)]
+    pool = table(spark, scores, "user_id long, item_id long, score double")
     alike = table(spark, [(10, 11, 0.5)], "item_a long, item_b long, jaccard double")
     assert [row[2] for row in rows(diversify(pool, alike))] == [10, 13, 11, 12]
 
@@ -95,7 +96,8 @@ def test_a_week_holds_its_first_midnight_and_not_its_last(run):
 
 def test_a_watch_confirms_a_rating_from_exactly_a_day_before_to_the_same_moment(run):
     ratings = [(1, item, 4.0, START) for item in (1, 1, 2, 3, 4)]
-    watches = [(1, 1, START - DAY), (1, 2, START - DAY - TICK), (1, 3, START - HOUR), (1, 3, START), (1, 4, START + TICK)]
+    watches = [(1, 1, START - DAY), (1, 2, START - DAY - TICK)]
+    watches += [(1, 3, START - HOUR), (1, 3, START), (1, 4, START + TICK)]
     assert run(streams.stream_rated_after_watch, ratings, watches) == [
         (1, 1, 4.0, START.timestamp(), (START - DAY).timestamp()),
         (1, 3, 4.0, START.timestamp(), START.timestamp()),

@@ -104,10 +104,10 @@ def test_staging_measures_what_it_keeps_and_uses_the_configured_folder(spark, tm
     assert not list(tmp_path.rglob("*.parquet"))
 
 
-def test_measures_cover_partitions_that_share_a_writer(spark):
+def test_a_write_keeps_the_planned_tasks_and_its_measures_cover_them_all(spark):
     staged = stage(spark.range(5000).repartition(100, "id"), total="sum(id)")
     assert (staged.rows, staged.measures["total"]) == (5000, sum(range(5000)))
-    assert len(staged.frame.inputFiles()) < 100
+    assert len(staged.frame.inputFiles()) == 100
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -125,10 +125,6 @@ def test_titles_too_large_to_broadcast_do_not_make_the_scores_be_stored(spark, s
     assert max(table.rows for table in stored) < results
 
 
-def test_a_write_keeps_the_planned_number_of_tasks(spark):
-    assert len(stage(spark.range(5200).repartition(52)).frame.inputFiles()) == 52
-
-
 def test_a_published_query_frees_its_intermediate_tables(spark, odd_dir, tmp_path):
     scratch = Location(spark, run_folder(spark))
     before = set(scratch.names())

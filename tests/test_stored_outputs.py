@@ -33,7 +33,8 @@ def test_the_pruned_model_holds_the_strongest_cells_and_the_whole_totals(odd, tm
     rated = odd.ratings()[["user_id", "item_id"]]
     cells = rated.merge(rated, on="user_id").groupby(["item_id_x", "item_id_y"]).size().reset_index(name="cnt")
     others = cells.query("item_id_x != item_id_y").sort_values(["cnt", "item_id_y"], ascending=[False, True])
-    assert rows(pq.read_table(tmp_path / "pruned_matrix")) == sorted(map(tuple, others.groupby("item_id_x").head(3).values))
+    strongest = others.groupby("item_id_x").head(3)
+    assert rows(pq.read_table(tmp_path / "pruned_matrix")) == sorted(map(tuple, strongest.values))
     assert rows(pq.read_table(tmp_path / "totals")) == list(cells.groupby("item_id_x").cnt.sum().items())
 
 

@@ -150,7 +150,8 @@ def test_of_racing_writers_exactly_one_commits(spark, tmp_path):
 
 def test_a_new_delivery_is_applied_and_a_repeated_one_is_not(spark, odd_dir, tmp_path):
     for name, line in (("a", "-7,-1,4"), ("b", "-7,-2,5")):
-        table(spark, [(1, line)], "line_no bigint, line string").write.parquet(f"{tmp_path}/{name}/rating_lines.parquet")
+        lines = table(spark, [(1, line)], "line_no bigint, line string")
+        lines.write.parquet(f"{tmp_path}/{name}/rating_lines.parquet")
         shutil.copy(f"{odd_dir}/ratings.parquet", tmp_path / name)
     work = str(tmp_path / "work")
     deliveries.update_cooccurrence(spark, f"{tmp_path}/a", work)

@@ -49,7 +49,8 @@ def test_a_stream_stopped_before_and_after_a_commit_loses_and_doubles_nothing(
 def test_rows_that_arrive_between_two_runs_come_once_and_changed_ones_are_refused(spark, tmp_path):
     def run(*lines):
         pq.write_table(pa.table({"line_no": range(len(lines)), "line": lines}), tmp_path / "rating_lines.parquet")
-        return rows(streams.stream_load_ratings(spark, str(tmp_path), str(tmp_path / "work")).select("line_no", "user_id"))
+        statuses = streams.stream_load_ratings(spark, str(tmp_path), str(tmp_path / "work"))
+        return rows(statuses.select("line_no", "user_id"))
 
     assert run("1,1,4") == [(0, 1)]
     assert run("1,1,4", "2,2,5") == run("1,1,4", "2,2,5") == [(0, 1), (1, 2)]
