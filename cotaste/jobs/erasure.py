@@ -30,9 +30,7 @@ class Erasure(Store):
     def __init__(self, spark: SparkSession, path: str, active: DataFrame, label: str):
         """Begin or continue the erasure called ``label``, which spares the ``active`` users."""
         super().__init__(spark, path)
-        if self.commits() and not self.find(label):
-            raise FileExistsError(f"{path} holds another erasure")
-        self.commit(label, lambda commit: commit.write(self.ACTIVE, active.select("user_id").dropna().distinct()))
+        self.begin(label, lambda commit: commit.write(self.ACTIVE, active.select("user_id").dropna().distinct()))
 
     def erase(self, dataset: str, source: Callable[[], AbstractContextManager[str]], text: bool = False) -> str:
         """The folder that replaces a Parquet table with a ``user_id``, or ``text`` lines that open with one.

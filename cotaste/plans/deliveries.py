@@ -1,8 +1,9 @@
 """Bringing stored tables up to date with a delivery.
 
 Each query starts a store from the existing data, applies one change and reports its effect. Run again
-with the same ``out_dir``, it continues that store. A delivery is known by its ``label``, by default a
-digest of its content: the same delivery again changes nothing, and any other is applied.
+with the same ``out_dir``, it continues that store, which has by then taken the place of the existing data.
+A delivery is known by its ``label``, by default a digest of its content: the same delivery again changes
+nothing, and any other is applied.
 """
 
 from collections.abc import Iterator

@@ -134,6 +134,12 @@ class Store:
         self._compact()
         return commit
 
+    def begin(self, label: str, write: Callable[[Commit], object]) -> Commit:
+        """As ``commit``, for what all later commits rest on. A store that began otherwise is refused."""
+        if self._log.latest().version and not self.find(label):
+            raise FileExistsError(f"{self.path} was begun from other input")
+        return self.commit(label, write)
+
     def find(self, label: str) -> Commit | None:
         """The finished commit called ``label``, if there is one."""
         return (entry := self._log.find(label)) and self._commit_of(entry)

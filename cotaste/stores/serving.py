@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cotaste import schemas
-from cotaste.frames import USER_ITEM, stack, summarize
+from cotaste.frames import USER_ITEM, content_digest, stack, summarize
 from cotaste.operators.ratings import distinct_pairs
 from cotaste.scaling.ranking import top_per_group
 from cotaste.scaling.staging import stage
@@ -57,7 +57,7 @@ class UnwatchedListStore(Store):
             best = commit.write(self.SCORES, summarize(scores, USER_ITEM, score="max(score)"))
             commit.write(self.LISTS, self._ranked(best))
 
-        return self.commit("scores", write)
+        return self.begin(f"scores-{content_digest(scores.select(*self.SCORES.columns))}", write)
 
     def _absorb(self, commit: Commit, rows: DataFrame) -> None:
         watched = commit.write(self.WATCHED, distinct_pairs(rows))
