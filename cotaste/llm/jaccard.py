@@ -19,12 +19,13 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from cotaste.frames import summarize
+from cotaste.frames import stack, summarize
 from cotaste.graph.components import connected_components
 from cotaste.llm.batches import bounds_of, extend_hashes, lists, split_words, string_hashes, text_slices
 from cotaste.llm.overlaps import tile_links
 from cotaste.llm.tables import TEXTS, set_aside, take_back
 from cotaste.scaling.joins import lookup
+from cotaste.scaling.ranking import top_per_group
 from cotaste.scaling.staging import Staged, stage
 from cotaste.schemas import conform
 
@@ -78,13 +79,12 @@ def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     """
     verdicts = jaccard_classes(docs, words, percent).selectExpr("doc_id", "doc_id = component_id AS stays", "n_rows")
     touched = stage(verdicts, keep="NOT stays OR n_rows > 1", repeated="count_if(stays AND n_rows > 1)")
-    rows = set_aside(docs, "bigint(doc_id) AS doc_id")
+    rows = set_aside(docs, "bigint(doc_id) AS doc_id", "struct(xxhash64(text), xxhash64(string(struct(*)))) AS edition")
     kept = lookup(rows, touched.select("doc_id"), "doc_id", "left_anti", rescan=True)
     if touched.measures["repeated"]:
         repeats = lookup(rows, touched.where("stays").select("doc_id"), "doc_id", "left_semi", rescan=True)
-        chosen = "max_by(original, struct(xxhash64(original.text), xxhash64(string(original))))"
-        kept = kept.unionByName(summarize(repeats, "doc_id", original=chosen))
-    return take_back(kept)
+        kept = stack(kept, top_per_group(repeats, "doc_id", "edition DESC", 1))
+    return take_back(kept, docs.columns)
 
 
 def _screened(texts: DataFrame, words: int, percent: int) -> Staged:
@@ -154,7 +154,8 @@ def _memberships(sets: Staged, percent: int) -> DataFrame:
         "doc_id", "n_shingles", "explode(shingles) AS shingle"
     )
     frequencies = stage(summarize(entries, "shingle", holders="count(*)"), keep="holders > 1")
-    shared = lookup(entries, frequencies, "shingle", rescan=True)
+    # This table grows with the corpus, so it is never broadcast. Adaptive execution splits a hot shingle's rows.
+    shared = entries.join(frequencies.frame, "shingle")
     # Shingles that no other set holds come first in the order, so the prefix is what the commonest ones leave.
     commonness = "row_number() OVER (PARTITION BY doc_id ORDER BY holders DESC, shingle DESC) AS commonness"
     in_prefix = f"100L * commonness >= {percent}L * n_shingles"
@@ -171,7 +172,7 @@ def shingle_hashes(texts: pa.StringArray, words: int) -> list[np.ndarray]:
     coded = tokens.dictionary_encode()
     runs = [string_hashes(coded.dictionary)[coded.indices.to_numpy()]]
     for length in range(1, words):
-        runs.append(extend_hashes(runs[-1][:-1] * np.uint64(3), runs[0][length:]))
+        runs.append(extend_hashes(runs[-1][:-1], runs[0][length:]))
     sets = []
     for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
         length = max(1, min(words, end - start))

@@ -82,7 +82,7 @@ def plan_mix(
             f"xxhash64({seed}, doc_id, text) AS draw",
         )
         .join(F.broadcast(dealing), F.expr("source <=> name"))
-        .selectExpr("original", "size", "draw", "party", "pmod(draw, shards) AS shard")
+        .selectExpr("*", "pmod(draw, shards) AS shard")
     )
     shards = stage(summarize(rows, ["party", "shard"], words="sum(size)")).frame
     sizes = [row.words for row in sorted(summarize(shards, "party", words="sum(words)").collect())]
@@ -112,7 +112,7 @@ def plan_mix(
         f"{_covered('before', 'size')} AS taken",
         f"int({_covered('before + size DIV 2', 'least(size, 1)')}) AS copies",
     )
-    return take_back(taken, "size", "source_size", "target", "taken", "copies")
+    return take_back(taken, docs.columns, "size", "source_size", "target", "taken", "copies")
 
 
 def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:

@@ -55,10 +55,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     }
     # A generator keeps the optimizer from copying these costly expressions into every filter that uses them.
     fields = ", ".join(f"bigint({sql}) AS {name}" for name, sql in counts.items())
-    counted = parts.selectExpr("original", f"inline(array(struct({fields})))")
+    counted = parts.selectExpr("*", f"inline(array(struct({fields})))")
     features = (f"{sql} AS {name}" for name, sql in FEATURES.items())
     described = counted.selectExpr("*", *features, f"{BASE_FAILED} AS base_failed")
-    return take_back(described, *COUNTS, *FEATURES, "base_failed")
+    return take_back(described, docs.columns, *COUNTS, *FEATURES, "base_failed")
 
 
 def _repeated_words() -> str:

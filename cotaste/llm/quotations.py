@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cotaste.frames import stack, summarize
 from cotaste.llm.tables import MESSAGES
-from cotaste.scaling.joins import lookup
 from cotaste.scaling.ranking import with_position
 from cotaste.scaling.staging import stage
 from cotaste.schemas import conform
@@ -38,7 +37,8 @@ def link_quotations(messages: DataFrame, min_chars: int = 12) -> DataFrame:
 
     written = numbered.selectExpr("position", "explode(written) AS passage")
     originals = summarize(written, "passage", source="min(position)", writers="count(*)")
-    quoted = lookup(numbered.selectExpr("position", "inline(quoted)"), originals, "passage", rescan=True)
+    # The originals grow with the corpus, so they are never broadcast. Adaptive execution splits a much-quoted one.
+    quoted = numbered.selectExpr("position", "inline(quoted)").join(originals, "passage")
     earlier = quoted.where("source < position")
     votes = summarize(earlier, ["position", "depth", "source"], chars="sum(chars DIV writers)")
     links = summarize(

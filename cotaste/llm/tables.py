@@ -14,14 +14,15 @@ WORD = r"r'\S+'"
 
 
 def set_aside(rows: DataFrame, *working: str) -> DataFrame:
-    """Each row as the struct ``original``, beside ``working`` expressions whose names then cannot clash with it."""
-    return rows.selectExpr("struct(*) AS original", *working)
+    """``rows`` with their columns under numbers, beside ``working`` expressions whose names then cannot clash."""
+    both = rows.selectExpr("*", *working)
+    return both.toDF(*(f"_{place}" for place in range(len(rows.columns))), *both.columns[len(rows.columns) :])
 
 
-def take_back(rows: DataFrame, *added: str) -> DataFrame:
-    """The columns of ``original`` and then the ``added`` ones, which replace any of the same name."""
-    names = [name for name in rows.schema["original"].dataType.names if name.lower() not in added]
-    return rows.select(*(F.col("original")[name].alias(name) for name in names), *added)
+def take_back(rows: DataFrame, names: list[str], *added: str) -> DataFrame:
+    """The columns set aside, under their ``names``, and then the ``added`` ones, which replace any of the same name."""
+    own = (F.col(f"_{place}").alias(name) for place, name in enumerate(names) if name.lower() not in added)
+    return rows.select(*own, *added)
 
 
 def binary_labels(labels: DataFrame) -> DataFrame:

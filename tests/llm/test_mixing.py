@@ -72,3 +72,10 @@ def test_whole_documents_are_repeated_and_dropped_by_named_weights(spark, docs):
 
 def test_no_documents_give_no_rows(spark):
     assert rows(plan_mix(table(spark, [], SOURCED), [1])) == []
+
+
+def test_texts_are_not_shuffled_unless_they_are_asked_for(spark, docs):
+    plan = plan_mix(table(spark, docs, SOURCED), [1]).select("doc_id", "taken")._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Window":
+        plan = plan.children().head()
+    assert "string" not in plan.schema().catalogString()
