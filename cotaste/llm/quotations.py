@@ -1,22 +1,38 @@
-"""Turning threads whose messages quote each other into linear conversations without quotes, by SQL functions only."""
+"""Turning threads whose messages quote each other into linear conversations without quotes, by SQL functions only.
+
+Threads are counted first. The short ones are shuffled once, by thread, and every later step runs where they land.
+The long ones are spread over all tasks by message and by passage. Both ways give the same rows.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cotaste.frames import stack, summarize
 from cotaste.llm.tables import MESSAGES
+from cotaste.scaling.joins import lookup
 from cotaste.scaling.ranking import with_position
 from cotaste.scaling.staging import stage
 from cotaste.schemas import conform
 
 CHAT_TEMPLATE = "<|%s|>\n%s<|end|>"
+SHORT_THREAD = 256
 
 # The marks that open a quoted line, one > for each level, and the line that introduces a quotation.
-_QUOTE_MARKS = r"r'^[ \t]*>[> \t]*'"
+_QUOTE_MARKS = r"r'^[> \t]*'"
 _ATTRIBUTION = r"r'(?i)\b(wrote|writes|schrieb|a écrit|escribió)\b[^.!?]{0,80}:\s*$'"
 
+# A join key under which the messages without a conv_id meet too.
+_THREAD = "coalesce(string(conv_id), '') AS thread"
+
+# One row for a parsed message itself, one for each passage that it wrote (depth 0) and one for each that it quotes.
+_ENTRIES = """inline(concat(
+    array(struct(NULL AS depth, NULL AS passage, NULL AS chars, struct(turn, role, text) AS message)),
+    transform(written, one -> struct(0 AS depth, one AS passage, 0 AS chars, NULL AS message)),
+    transform(quoted, one -> struct(one.depth AS depth, one.passage AS passage, one.chars AS chars, NULL AS message))
+))"""
+
 
-def link_quotations(messages: DataFrame, min_chars: int = 12) -> DataFrame:
+def link_quotations(messages: DataFrame, min_chars: int = 12, short_thread: int = SHORT_THREAD) -> DataFrame:
     """``messages`` (conv_id, turn, role, text) without their quotations, each linked to the one it replies to.
 
     Lines that start with ``>`` are quoted, one level for each mark; they go, with the "… wrote:" line before them.
@@ -24,38 +40,20 @@ def link_quotations(messages: DataFrame, min_chars: int = 12) -> DataFrame:
     hashed, if ``min_chars`` are left. A passage's original is the first message of the thread that wrote it, which
     must come before the quotation.
 
-    ``position`` numbers all messages by thread and turn. ``quotes`` lists the originals as (depth, source, chars), and
-    ``parent`` is the position of the one quoted most at the shallowest level, the latest on a tie. A passage that
+    ``position`` numbers a thread's messages by turn, from 1. ``quotes`` lists the originals as (depth, source, chars),
+    and ``parent`` is the position of the one quoted most at the shallowest level, the latest on a tie. A passage that
     several messages wrote counts that much less. A message that quotes nothing known replies to the one before it.
+    ``spread`` marks the threads of more than ``short_thread`` rows, a limit that changes no other column.
 
     Equal rows count once. Messages with the same turn follow each other in the order of role and content hash, and
     null turns come last. A null ``conv_id`` is a thread of its own, a null text is empty, and a long one is read
     whole. Other columns are ignored, and no rows give no rows.
     """
-    parsed = _parsed(conform(messages, MESSAGES, "messages"), min_chars).distinct()
-    numbered = with_position(parsed, "conv_id", F.asc_nulls_last("turn"), "role", "edition")
-
-    written = numbered.selectExpr("position", "explode(written) AS passage")
-    originals = summarize(written, "passage", source="min(position)", writers="count(*)")
-    # The originals grow with the corpus, so they are never broadcast. Adaptive execution splits a much-quoted one.
-    quoted = numbered.selectExpr("position", "inline(quoted)").join(originals, "passage")
-    earlier = quoted.where("source < position")
-    votes = summarize(earlier, ["position", "depth", "source"], chars="sum(chars DIV writers)")
-    links = summarize(
-        votes,
-        "position",
-        quotes="sort_array(collect_list(struct(depth, source, chars)))",
-        quoted_parent="max_by(source, struct(-depth, chars, source))",
-    )
-    openers = summarize(numbered, "conv_id", position="min(position)").selectExpr("position", "true AS opens")
-    # A thread's first message has nothing before it to quote, so no position occurs twice here.
-    marks = stage(stack(links, openers))
-    return numbered.join(marks.frame, "position", "left").selectExpr(
-        *MESSAGES,
-        "position",
-        "IF(opens, NULL, coalesce(quoted_parent, position - 1)) AS parent",
-        "coalesce(quotes, array()) AS quotes",
-    )
+    short, long = split_threads(conform(messages, MESSAGES, "messages"), short_thread)
+    linked = _with_parents(_matched_in_place(_parsed(short, min_chars))).withColumn("spread", F.lit(False))
+    if long is None:
+        return linked
+    return stack(linked, _with_parents(_matched_by_shuffle(_parsed(long, min_chars))).withColumn("spread", F.lit(True)))
 
 
 def build_conversations(linked: DataFrame, max_messages: int = 256, template: str = CHAT_TEMPLATE) -> DataFrame:
@@ -63,41 +61,54 @@ def build_conversations(linked: DataFrame, max_messages: int = 256, template: st
 
     A message's first reply continues its conversation, and each later one starts a new ``branch``, so every message
     appears once. A branch is named by the position of its first message, and ``replies_to`` is that message's parent.
-    A long branch continues in further ``part`` rows of ``max_messages`` each, so no row or task holds a whole thread.
+    A long branch continues in further ``part`` rows of ``max_messages`` each, so no row or task holds a long thread.
     ``messages`` lists (position, turn, role, text, quotes), and ``text`` renders role and text of each by ``template``.
     A null role is rendered as ``unknown``.
     """
-    placed = linked.join(_places_in_branches(linked.select("position", "parent")), "position")
-    parts = summarize(
-        placed.selectExpr("*", f"int(step DIV {max_messages}) AS part"),
-        ["conv_id", "branch", "part"],
-        replies_to="min_by(parent, position)",
-        messages="sort_array(collect_list(struct(position, turn, role, text, quotes)))",
+    parts = (
+        summarize(
+            placed.selectExpr("*", f"int(step DIV {max_messages}) AS part"),
+            ["conv_id", "branch", "part"],
+            replies_to="min_by(parent, position)",
+            messages="sort_array(collect_list(struct(position, turn, role, text, quotes)))",
+        )
+        for placed in (_branches_in_place(linked.where("NOT spread")), _branches_by_doubling(linked.where("spread")))
     )
     unknown = F.lit("unknown")
     rendered = F.transform("messages", lambda one: F.format_string(template, F.nvl(one.role, unknown), one.text))
-    return parts.withColumns({"n_messages": F.size("messages"), "text": F.array_join(rendered, "\n")})
+    return stack(*parts).withColumns({"n_messages": F.size("messages"), "text": F.array_join(rendered, "\n")})
+
+
+def split_threads(messages: DataFrame, limit: int = SHORT_THREAD) -> tuple[DataFrame, DataFrame | None]:
+    """The ``messages`` of the threads with at most ``limit`` rows, and those of the others, if there are any."""
+    keyed = messages.selectExpr("*", _THREAD)
+    long = stage(summarize(keyed, "thread", length="count(*)"), keep=f"length > {limit}").select("thread")
+    if not long.rows:
+        return messages, None
+    return tuple(lookup(keyed, long, "thread", how, rescan=True).drop("thread") for how in ("left_anti", "left_semi"))
 
 
 def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
     """Each message with its own ``text``, the hashes of what is ``written`` there, and its ``quoted`` passages.
 
-    Lines get their depth, attributions go, consecutive lines of one depth form runs, and runs give the passages.
+    Lines get their depth, attributions go, and consecutive lines of one depth form runs. A run is normalised once,
+    down to its letters, digits, line feeds and sentence ends, and then cut at either of the last two.
     """
-    line = f"""struct(
-        regexp_count(regexp_extract(raw, {_QUOTE_MARKS}, 0), '>') AS depth,
-        regexp_replace(raw, {_QUOTE_MARKS}, '') AS body)"""
+    line = f"struct(regexp_count(regexp_extract(raw, {_QUOTE_MARKS}, 0), '>') AS depth, raw AS body)"
     deeper = "coalesce(get(lines, i + {}).depth > line.depth, false)".format
-    before_quote = rf"{deeper(1)} OR {deeper(2)} AND lines[i + 1].body NOT RLIKE r'\S'"
-    introduces = f"({before_quote}) AND line.body RLIKE {_ATTRIBUTION}"
-    run = """struct(
+    before_quote = rf"{deeper(1)} OR {deeper(2)} AND lines[i + 1].body NOT RLIKE r'[^>\s]'"
+    introduces = f"({before_quote}) AND contains(line.body, ':') AND line.body RLIKE {_ATTRIBUTION}"
+    run = r"""struct(
         lines[start].depth AS depth,
-        slice(lines, start + 1, coalesce(get(starts, i + 1), size(lines)) - start).body AS bodies)"""
-    pieces = r"concat(run.bodies, split(array_join(run.bodies, ' '), r'(?<=[.!?])\s+'))"
-    plain = rf"array_distinct(transform({pieces}, piece -> regexp_replace(lower(piece), r'[^\p{{L}}\p{{N}}]+', '')))"
-    passages = f"""transform(filter({plain}, key -> length(key) >= {min_chars}),
+        array_join(slice(lines, start + 1, coalesce(get(starts, i + 1), size(lines)) - start).body, '\n') AS body)"""
+    compact = "replace(replace(replace(lower(run.body), ' '), '!', '.'), '?', '.')"
+    plain = rf"regexp_replace({compact}, r'[^\p{{L}}\p{{N}}.\n]', '')"
+    cut = r"concat(split(replace(plain, '.'), '\n'), split(replace(plain, '\n'), r'\.'))"
+    pieces = f"array_distinct(transform(array({plain}), plain -> {cut})[0])"
+    passages = f"""transform({pieces},
         key -> struct(run.depth AS depth, xxhash64(conv_id, key) AS passage, length(key) AS chars))"""
-    own = r"array_join(flatten(filter(runs, run -> run.depth = 0).bodies), '\n')"
+    all_passages = f"filter(flatten(transform(runs, run -> {passages})), one -> one.chars >= {min_chars})"
+    own = r"array_join(filter(runs, run -> run.depth = 0).body, '\n')"
     keys = ["conv_id", "turn", "role", "edition"]
     return (
         messages.selectExpr("*", "xxhash64(coalesce(text, '')) AS edition")
@@ -107,7 +118,7 @@ def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
             "*", "filter(sequence(0, size(lines) - 1), i -> NOT lines[i].depth <=> get(lines, i - 1).depth) AS starts"
         )
         .selectExpr(*keys, f"transform(starts, (start, i) -> {run}) AS runs")
-        .selectExpr("*", f"flatten(transform(runs, run -> {passages})) AS passages")
+        .selectExpr("*", f"{all_passages} AS passages")
         .selectExpr(
             *keys,
             rf"btrim({own}, IF(exists(runs, run -> run.depth > 0), '\r\n', '')) AS text",
@@ -117,29 +128,91 @@ def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
-def _places_in_branches(replies: DataFrame) -> DataFrame:
-    """Each ``position`` with its ``branch`` and its ``step`` along it, by pointer doubling.
+def _matched_in_place(parsed: DataFrame) -> DataFrame:
+    """The entries of short threads, with the ``source`` and the number of ``writers`` of each passage.
+
+    Both sides of the join lie in the same task already, so sorting them together by passage is all that it takes.
+    """
+    by_turn = "OVER (PARTITION BY conv_id ORDER BY turn NULLS LAST, role, edition)"
+    numbered = parsed.selectExpr(
+        "*", f"bigint(dense_rank() {by_turn}) AS position", f"rank() {by_turn} < row_number() {by_turn} AS repeated"
+    )
+    entries = numbered.where("NOT repeated").selectExpr("conv_id", "position", _ENTRIES)
+    by_passage = "OVER (PARTITION BY conv_id, passage)"
+    source = f"min(IF(depth = 0, position, NULL)) {by_passage} AS source"
+    return entries.selectExpr("*", source, f"sum(int(depth = 0)) {by_passage} AS writers")
+
+
+def _matched_by_shuffle(parsed: DataFrame) -> DataFrame:
+    """As ``_matched_in_place``, for threads of any length."""
+    distinct = parsed.distinct().selectExpr("*", _THREAD)
+    serial = with_position(distinct, "thread", F.asc_nulls_last("turn"), "role", "edition")
+    numbered = lookup(serial, summarize(serial, "thread", before="min(position) - 1"), "thread", rescan=True)
+    entries = numbered.selectExpr("conv_id", "position - before AS position", _ENTRIES)
+    originals = summarize(entries.where("depth = 0"), "passage", source="min(position)", writers="count(*)")
+    quoted = lookup(entries.where("depth > 0"), originals, "passage", rescan=True)
+    return stack(quoted, entries.where("message IS NOT NULL"))
+
+
+def _with_parents(entries: DataFrame) -> DataFrame:
+    """One row per message, in which its matched passages have voted for its ``parent``."""
+    votes = summarize(
+        entries.where("message IS NOT NULL OR depth > 0 AND source < position"),
+        ["conv_id", "position", "depth", "source"],
+        chars="sum(chars DIV writers)",
+        message="first(message)",
+    )
+    links = summarize(
+        votes,
+        ["conv_id", "position"],
+        message="first(message, true)",
+        quotes="sort_array(collect_list(struct(depth, source, chars)) FILTER (WHERE source IS NOT NULL))",
+        quoted="max_by(source, struct(-depth, chars, source))",
+    )
+    parent = "coalesce(quoted, nullif(position - 1, 0)) AS parent"
+    return links.selectExpr("conv_id", "message.*", "position", parent, "quotes")
+
+
+def _branches_in_place(linked: DataFrame) -> DataFrame:
+    """The messages of short threads, each with its ``branch`` and its ``step`` along it, in one walk per thread."""
+    message = "struct(position, parent, turn, role, text, quotes)"
+    threads = summarize(linked, "conv_id", rows=f"sort_array(collect_list({message}))")
+    place = """IF(array_position(parents, parent) = size(known) + 1,
+        struct(known[int(parent) - 1].branch AS branch, known[int(parent) - 1].step + 1 AS step),
+        struct(size(known) + 1L AS branch, 0L AS step))"""
+    none = "CAST(array() AS array<struct<branch bigint, step bigint>>)"
+    places = f"aggregate(parents, {none}, (known, parent) -> concat(known, array({place})))"
+    return (
+        threads.selectExpr("*", "rows.parent AS parents")
+        .selectExpr("conv_id", f"inline(arrays_zip(rows, {places})) AS (message, place)")
+        .select("conv_id", "message.*", "place.*")
+    )
+
+
+def _branches_by_doubling(linked: DataFrame) -> DataFrame:
+    """As ``_branches_in_place``, for threads of any length, by pointer doubling.
 
     A message points some steps up its branch and learns in each pass where the message there points. The passes
     number the logarithm of the longest branch, and a message takes part only until it has reached the top.
     """
-    first_replies = summarize(replies, "parent", position="min(position)").where("parent IS NOT NULL")
-    pointers = replies.select("position").join(first_replies, "position", "left").selectExpr(
-        "position",
-        "coalesce(parent, position) AS branch",
-        "bigint(parent IS NOT NULL) AS step",
-        "parent IS NULL AS done",
+    keyed, keys = linked.selectExpr("*", _THREAD), ["thread", "position"]
+    replies = stage(keyed.select(*keys, "parent"))
+    if not replies.rows:
+        return keyed.selectExpr("*", "position AS branch", "0L AS step")
+    first_replies = summarize(replies.frame.where("parent IS NOT NULL"), ["thread", "parent"], position="min(position)")
+    pointers = replies.frame.select(*keys).join(first_replies, keys, "left").selectExpr(
+        *keys, "coalesce(parent, position) AS branch", "bigint(parent IS NOT NULL) AS step", "parent IS NULL AS done"
     )
     finished = []
     while True:
         current = stage(pointers, climbing="count_if(NOT done)")
         finished.append(current.frame.where("done"))
         if not current.measures["climbing"]:
-            return stack(*finished).drop("done")
-        above = stack(*finished[:-1], current.frame).toDF("branch", "further", "more", "done")
+            return keyed.join(stack(*finished), keys)
+        above = stack(*finished[:-1], current.frame).toDF("thread", "branch", "further", "more", "done")
         pointers = (
             current.frame.where("NOT done")
             .drop("done")
-            .join(above, "branch")
-            .selectExpr("position", "further AS branch", "step + more AS step", "done")
+            .join(above, ["thread", "branch"])
+            .selectExpr(*keys, "further AS branch", "step + more AS step", "done")
         )

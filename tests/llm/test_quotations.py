@@ -4,6 +4,8 @@ import random
 import re
 import textwrap
 
+import pytest
+
 from cotaste.llm.quotations import build_conversations, link_quotations
 from tests.llm.corpus import physical_plan, prose, with_clashes
 from tests.support import rows, table
@@ -27,7 +29,7 @@ def chains(conversations):
 
 def test_replies_follow_what_they_quote_and_lose_their_quotations(spark):
     linked = link_quotations(with_clashes(table(spark, THREAD[::-1], MESSAGES), "position", "parent", "lines"))
-    assert [(text, parent, [quote[:2] for quote in quotes]) for *_, text, _, parent, quotes in rows(linked)] == [
+    assert [(text, parent, [quote[:2] for quote in quotes]) for *_, text, _, parent, quotes, _ in rows(linked)] == [
         (THREAD[0][3], None, []),
         ("At the station, by the clock.", 1, [(1, 1)]),
         ("The harbour is closed.", 1, [(1, 1)]),
@@ -43,7 +45,8 @@ def test_replies_follow_what_they_quote_and_lose_their_quotations(spark):
     assert not re.search("Python|Arrow|Pandas", physical_plan(conversations))
 
 
-def test_a_long_thread_of_rewrapped_nested_quotations_comes_back_as_it_was_written(cramped):
+@pytest.mark.parametrize("short_thread", [256, 300])
+def test_a_long_thread_of_rewrapped_nested_quotations_comes_back_as_it_was_written(cramped, short_thread):
     draw = random.Random(1)
     own = [f"Message number {turn} says {prose(draw, 12).replace('.', '')}." for turn in range(300)]
     parents = [None, *(turn - 1 if draw.random() < 0.93 else draw.randrange(turn) for turn in range(1, 300))]
@@ -55,7 +58,7 @@ def test_a_long_thread_of_rewrapped_nested_quotations_comes_back_as_it_was_writt
         return quoted(parents[turn], depth + 1) + textwrap.indent(textwrap.fill(own[turn], 30), marks) + "\n"
 
     messages = [(7, turn, "user", quoted(parents[turn], 1) + own[turn]) for turn in range(300)]
-    linked = link_quotations(table(cramped, messages, MESSAGES))
+    linked = link_quotations(table(cramped, messages, MESSAGES), short_thread=short_thread)
     assert rows(linked.selectExpr("turn", "text", "parent - 1")) == list(zip(range(300), own, parents))
 
     ends = {}
@@ -65,6 +68,18 @@ def test_a_long_thread_of_rewrapped_nested_quotations_comes_back_as_it_was_writt
     assert chains(build_conversations(linked, max_messages=8)) == sorted(parts)
 
 
+def test_short_and_long_threads_are_linked_alike(spark):
+    unnamed = [(None, *message[1:]) for message in THREAD]
+    messages = table(spark, [*THREAD, *THREAD[:2], *unnamed, (None, None, None, None)], MESSAGES)
+    in_place, mixed = (build_conversations(link_quotations(messages, short_thread=limit)) for limit in (100, 2))
+    assert rows(mixed) == rows(in_place)
+
+
+def test_short_threads_are_shuffled_once(spark):
+    conversations = build_conversations(link_quotations(table(spark, THREAD, MESSAGES).repartition(3)))
+    assert physical_plan(conversations).count("hashpartitioning") == 1
+
+
 def test_odd_rows_each_have_their_place(spark):
     long = "word " * 100_000
     messages = [(None, 1, None, None), (None, None, "b", ""), (None, 0, "a", long)]
