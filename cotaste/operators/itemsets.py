@@ -8,40 +8,33 @@ from pyspark.sql import DataFrame
 from cotaste.frames import stack, summarize
 from cotaste.operators.ratings import distinct_pairs
 from cotaste.scaling.joins import lookup
+from cotaste.scaling.pairs import member_pairs
 from cotaste.scaling.staging import Staged, stage
 
 
 def frequent_itemsets(pairs: Staged, min_support: int, max_size: int) -> DataFrame:
     """The sets of up to ``max_size`` sorted ``items`` that at least ``min_support`` users hold, with that ``support``.
 
-    Sets grow by one item per pass. Each frequent set carries the ``rest`` of the baskets that hold it,
-    and equal remainders are merged, so a crowd of identical profiles counts as one weighted row. Rare
-    items come first, which ends hopeless sets early. Unlike FP-growth this stops at ``max_size``, so a
-    ring of accounts sharing thirty items does not yield 2^30 sets.
-
-    A basket holds frequent items only, and of those there are at most ``pairs.rows / min_support``.
+    ``pairs`` are distinct rows (user_id, item_id). Sets grow by one item per pass: two frequent sets that a user holds
+    and that differ only in their last item make a candidate. A user with many sets is spread over many tasks, and
+    candidates are counted where they are formed. Unlike FP-growth this stops at ``max_size``, so a ring of accounts
+    sharing thirty items does not yield 2^30 sets.
     """
-    singles = stage(summarize(pairs.frame, "item_id", support="count(*)"), keep=f"support >= {min_support}")
-    rarest_first = "sort_array(collect_list(struct(support, item_id))).item_id"
-    baskets = summarize(lookup(pairs, singles, "item_id"), "user_id", rest=rarest_first)
-    grown = _grow(baskets.selectExpr("CAST(array() AS array<bigint>) AS items", "rest", "1L AS users"))
-    found = [singles.frame.selectExpr("array(item_id) AS items", "support")]
-    for size in range(2, max_size + 1):
-        remainders = stage(summarize(grown.where("size(rest) > 0"), ["items", "rest"], users="sum(users)"))
-        grown = _grow(remainders.frame)
-        frequent = stage(summarize(grown, "items", support="sum(users)"), keep=f"support >= {min_support}")
+    candidates, found = pairs.frame.selectExpr("user_id", "array(item_id) AS items"), []
+    for size in range(1, max_size + 1):
+        frequent = stage(summarize(candidates, "items", support="count(*)"), keep=f"support >= {min_support}")
         found.append(frequent.frame)
         if not frequent.rows or size == max_size:
             break
-        grown = lookup(grown, frequent, "items", "left_semi")
-    return stack(*found).selectExpr("sort_array(items) AS items", "support")
+        candidates = _grown(lookup(candidates, frequent, "items", "left_semi", rescan=True))
+    return stack(*found)
 
 
-def _grow(sets: DataFrame) -> DataFrame:
-    """Each set extended by each item of its ``rest``, of which the later items remain."""
-    return sets.selectExpr("*", "posexplode(rest) AS (place, item)").selectExpr(
-        "concat(items, array(item)) AS items", "slice(rest, place + 2, size(rest)) AS rest", "users"
-    )
+def _grown(held: DataFrame) -> DataFrame:
+    """The union of every two sets ``items`` of one user that agree in all but their last item."""
+    parts = held.selectExpr("user_id", "slice(items, 1, size(items) - 1) AS stem", "element_at(items, -1) AS item_id")
+    siblings = member_pairs(stage(parts).frame, ["user_id", "stem"], "item_id")
+    return siblings.selectExpr("user_id", "concat(stem, array(a.item_id, b.item_id)) AS items")
 
 
 def association_rules(
