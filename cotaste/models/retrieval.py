@@ -5,97 +5,132 @@ longest vector down, and a user is finished once their list beats all that the n
 Popular items have the long vectors, so most users finish within the first few hundred.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cotaste.frames import USER_ITEM, stack, summarize
 from cotaste.functions.numbers import vector_length
 from cotaste.models.factors import Factors
-from cotaste.scaling.budgets import broadcast_bytes, task_count
 from cotaste.scaling.joins import lookup
 from cotaste.scaling.ranking import with_position
-from cotaste.scaling.staging import stage
-
-_FIRST_PAGE = 4096
-_SEARCH_STATE = "user_id bigint, factors array<double>, items array<bigint>, scores array<double>, finished boolean"
-
-Batches = Iterator[pa.RecordBatch]
-
-
-def best_unseen_items(model: Factors, seen: DataFrame, count: int = 10) -> DataFrame:
+from cotaste.scaling.staging import Staged, stage
+
+_FIRST_STRETCH = 4096
+_GROWTH = 8
+# A list is sorted by loss, which is minus the score. Its places that are still free have an infinite loss.
+_FREE_PLACES = "array_repeat(struct(double('inf') AS loss, 0L AS item_id), {})"
+_SEARCH_STATE = pa.schema(
+    {
+        "user_id": pa.int64(),
+        "factors": pa.list_(pa.float64()),
+        "best": pa.list_(pa.struct({"loss": pa.float64(), "item_id": pa.int64()})),
+        "finished": pa.bool_(),
+    }
+)
+
+
+def best_unseen_items(model: Factors, seen: DataFrame, count: int = 10, tile_bytes: int = 32 << 20) -> DataFrame:
     """Rows (user_id, rank, item_id, score) with each user's ``count`` best items outside ``seen``.
 
     Of equal scores the smaller item id comes first.
 
-    Items are broadcast a page at a time, each page within the broadcast limit, and only the unfinished
-    users go on to the next page.
+    Each pass tries a stretch of items eight times as long as the one before, and only the unfinished users go on to
+    the next. Users and items meet in tiles that hold about ``tile_bytes`` of each, a size that changes no result.
     """
-    spark = seen.sparkSession
     by_length = model.items.selectExpr("item_id", "factors", f"-{vector_length('factors')} AS shortness")
     items = stage(with_position(by_length, "shortness", "item_id"))
-    largest_page = max(1, broadcast_bytes(spark) // max(1, items.widest))
-    searching = model.users.selectExpr(
-        "user_id", "factors", f"array_repeat(0L, {count}) AS items", f"array_repeat(double('-inf'), {count}) AS scores"
-    )
+    tile_rows = max(1, tile_bytes // max(1, items.widest))
+    searching = model.users.selectExpr("user_id", "factors", f"{_FREE_PLACES.format(count)} AS best")
     unfinished, finished = model.users.count(), []
-    start, size = 1, min(_FIRST_PAGE, largest_page)
-    while unfinished and start <= items.rows:
-        page = items.where(f"position >= {start} AND position < {start + size}", rows=size)
-        vectors = spark.sparkContext.broadcast(page.frame.toArrow().sort_by("position"))
-        places = lookup(seen.select(*USER_ITEM), page.select("item_id", f"position - {start} AS place"), "item_id")
-        users = searching.join(summarize(places, "user_id", seen="collect_set(place)"), "user_id", "left")
-        searched = users.repartition(task_count(spark, unfinished)).mapInArrow(_page_search(vectors), _SEARCH_STATE)
-        state = stage(searched, unfinished="count_if(NOT finished)")
-        vectors.destroy()
+    tried = 0
+    while unfinished and tried < items.rows:
+        end = min(items.rows, _GROWTH * tried + _FIRST_STRETCH)
+        stretch = items.where(f"position > {tried} AND position <= {end}", rows=end - tried).select(
+            "item_id", "factors AS vector", f"position - {tried + 1} AS place"
+        )
+        improved = _improved_lists(searching, unfinished, stretch, seen, count, tile_rows)
+        state = stage(improved, unfinished="count_if(NOT finished)")
         finished.append(state.frame.where("finished"))
-        searching, unfinished = state.frame.where("NOT finished"), state.measures["unfinished"]
-        start, size = start + size, min(8 * size, largest_page)
-    in_order = "sort_array(zip_with(scores, items, (score, item) -> struct(-score AS loss, item AS item_id)))"
+        searching, unfinished, tried = state.frame.where("NOT finished"), state.measures["unfinished"], end
     return (
         stack(searching, *finished)
-        .selectExpr("user_id", f"posexplode({in_order}) AS (place, entry)")
+        .selectExpr("user_id", "posexplode(best) AS (place, entry)")
         .where("entry.loss < double('inf')")
         .selectExpr("user_id", "place + 1 AS rank", "entry.item_id", "-entry.loss AS score")
     )
 
 
-def _page_search(page: Broadcast) -> Callable[[Batches], Batches]:
+def _improved_lists(
+    users: DataFrame, user_count: int, stretch: Staged, seen: DataFrame, count: int, tile_rows: int
+) -> DataFrame:
+    """The ``users`` after they have tried a ``stretch`` of items, in tiles of a block of users and a page of items."""
+    pages = math.ceil(stretch.rows / tile_rows)
+    blocks = max(users.sparkSession.sparkContext.defaultParallelism // pages, math.ceil(user_count / tile_rows))
+    paged = stretch.select("item_id", "vector", f"place DIV {tile_rows} AS page", f"place % {tile_rows} AS at")
+    seen_here = lookup(seen.select(*USER_ITEM), paged.select("item_id", "page", "at"), "item_id", rescan=True)
+    visits = (
+        users.selectExpr("user_id", "factors", "best", f"explode(sequence(0L, {pages - 1})) AS page")
+        .join(summarize(seen_here, ["user_id", "page"], seen="collect_set(at)"), ["user_id", "page"], "left")
+        .selectExpr("*", f"pmod(xxhash64(user_id), {blocks}) AS block")
+    )
+    offers = paged.frame.selectExpr("*", f"explode(sequence(0L, {blocks - 1})) AS block")
+    # Adaptive execution would merge the tiles by their small input, whatever the work in them.
+    visits, offers = (
+        side.selectExpr("*", f"page * {blocks} + block AS tile").repartition(pages * blocks, "tile").groupBy("tile")
+        for side in (visits, offers)
+    )
+    merged = "array_distinct(sort_array(flatten(collect_list(best))))"
+    return summarize(
+        visits.cogroup(offers).applyInArrow(_tile_search(count), from_arrow_schema(_SEARCH_STATE)),
+        "user_id",
+        factors="first(factors)",
+        best=f"slice(concat({merged}, {_FREE_PLACES.format(count)}), 1, {count})",
+        finished="bool_or(finished)",
+    )
+
+
+def _tile_search(count: int, users_at_once: int = 8192, step: int = 128) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The task that improves users' lists with one page of items. It needs only NumPy and Arrow on the executors."""
 
-    def as_matrix(lists: pa.Array) -> np.ndarray:
-        return lists.flatten().to_numpy().reshape(len(lists), -1).copy()
-
-    def as_lists(matrix: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32), matrix.ravel())
-
-    def search(batches: Batches) -> Batches:
-        item_ids = page.value["item_id"].to_numpy()
-        vectors = as_matrix(page.value["factors"].combine_chunks())
-        step = 128
-        for batch in batches:
-            users, items, scores = (as_matrix(batch[name]) for name in ("factors", "items", "scores"))
-            lengths = np.linalg.norm(users, axis=1)
-            seen_by, seen_at = batch["seen"].value_parent_indices().to_numpy(), batch["seen"].flatten().to_numpy()
-            searching = np.ones(len(users), dtype=bool)
-            for first in range(0, len(item_ids), step):
-                rows, chunk = np.flatnonzero(searching), vectors[first : first + step]
-                if not rows.size:
-                    break
-                offered = np.einsum("uk,ik->ui", users[rows], chunk)
-                barred = searching[seen_by] & (seen_at >= first) & (seen_at < first + step)
-                offered[np.searchsorted(rows, seen_by[barred]), seen_at[barred] - first] = -np.inf
-                all_scores = np.hstack([scores[rows], offered])
-                all_items = np.hstack([items[rows], np.broadcast_to(item_ids[first : first + step], offered.shape)])
-                best = np.lexsort((all_items, -all_scores), axis=1)[:, : scores.shape[1]]
-                scores[rows] = np.take_along_axis(all_scores, best, axis=1)
-                items[rows] = np.take_along_axis(all_items, best, axis=1)
-                # A later item that could only equal the last score, rounding included, may still have a smaller id.
-                searching[rows] = scores[rows, -1] <= lengths[rows] * np.linalg.norm(chunk[-1]) * (1 + 1e-12)
-            columns = [batch["user_id"], batch["factors"], as_lists(items), as_lists(scores), pa.array(~searching)]
-            yield pa.record_batch(columns, names=["user_id", "factors", "items", "scores", "finished"])
+    def as_matrix(values: pa.Array, height: int) -> np.ndarray:
+        return values.to_numpy().reshape(height, -1).copy()
+
+    def improve(batch: pa.RecordBatch, item_ids: np.ndarray, vectors: np.ndarray) -> pa.Table:
+        users = as_matrix(batch["factors"].flatten(), len(batch))
+        losses, items = (as_matrix(field, len(batch)) for field in batch["best"].flatten().flatten())
+        lengths = np.linalg.norm(users, axis=1)
+        seen_by, seen_at = batch["seen"].value_parent_indices().to_numpy(), batch["seen"].flatten().to_numpy()
+        searching = np.ones(len(users), dtype=bool)
+        for first in range(0, len(item_ids), step):
+            rows, chunk = np.flatnonzero(searching), vectors[first : first + step]
+            if not rows.size:
+                break
+            offered = -np.einsum("uk,ik->ui", users[rows], chunk)
+            barred = searching[seen_by] & (seen_at >= first) & (seen_at < first + step)
+            offered[np.searchsorted(rows, seen_by[barred]), seen_at[barred] - first] = np.inf
+            gains = offered.min(axis=1) <= losses[rows, -1]
+            gaining, offered = rows[gains], offered[gains]
+            all_losses = np.hstack([losses[gaining], offered])
+            all_items = np.hstack([items[gaining], np.broadcast_to(item_ids[first : first + step], offered.shape)])
+            best = np.lexsort((all_items, all_losses), axis=1)[:, :count]
+            losses[gaining] = np.take_along_axis(all_losses, best, axis=1)
+            items[gaining] = np.take_along_axis(all_items, best, axis=1)
+            # A later item that could only equal the last score, rounding included, may still have a smaller id.
+            searching[rows] = -losses[rows, -1] <= lengths[rows] * np.linalg.norm(chunk[-1]) * (1 + 1e-12)
+        entries = pa.StructArray.from_arrays([losses.ravel(), items.ravel()], ["loss", "item_id"])
+        lists = pa.ListArray.from_arrays(np.arange(0, losses.size + 1, count, dtype=np.int32), entries)
+        return pa.table([batch["user_id"], batch["factors"], lists, ~searching], schema=_SEARCH_STATE)
+
+    def search(visits: pa.Table, page: pa.Table) -> pa.Table:
+        if not len(visits):
+            return _SEARCH_STATE.empty_table()
+        page = page.sort_by("at")
+        item_ids, vectors = page["item_id"].to_numpy(), as_matrix(page["vector"].combine_chunks().flatten(), len(page))
+        return pa.concat_tables(improve(batch, item_ids, vectors) for batch in visits.to_batches(users_at_once))
 
     return search

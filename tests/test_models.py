@@ -112,6 +112,23 @@ def test_equal_scores_give_the_smallest_items_across_chunks_and_pages(spark):
     assert [row[2] for row in rows(lists)] == [0, 1, 2, 4, 5, 6, 7, 8, 9, 10]
 
 
+@pytest.mark.parametrize("tile_bytes", [50_000, 32 << 20])
+def test_tiles_of_any_size_find_the_best_items_when_lengths_rule_none_out(spark, tile_bytes):
+    random = np.random.default_rng(1)
+    users, items = random.normal(size=(30, 6)), random.normal(size=(6000, 6))
+    items /= np.linalg.norm(items, axis=1, keepdims=True)
+    ranked = np.argsort(-users @ items.T).tolist()
+    seen = [(user, item) for user, order in enumerate(ranked) for item in order[: 3 if user else -2]]
+    model = Factors(
+        table(spark, list(enumerate(users.tolist())), "user_id bigint, factors array<double>"),
+        table(spark, list(enumerate(items.tolist())), "item_id bigint, factors array<double>"),
+    )
+    lists = best_unseen_items(model, table(spark, seen, "user_id bigint, item_id bigint"), tile_bytes=tile_bytes)
+    best = [order[3:13] if user else order[-2:] for user, order in enumerate(ranked)]
+    expected = [(user, rank, item) for user, order in enumerate(best) for rank, item in enumerate(order, 1)]
+    assert [row[:3] for row in rows(lists)] == expected
+
+
 @runs(learned.tune_factor_model)
 def test_tuning_reports_every_setting_and_saves_the_best(dataset, outcome):
     train, test = train_and_test(dataset)
