@@ -44,6 +44,8 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Classes that describe an element's topic or state, not what it is.
 _QUALIFIER = re.compile(r"(?<!\S)(?:tag|category|has|with|no|is)[-_]\S*")
+# Eight digits are beyond Unicode already, and Python refuses to read a number that has thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _TAG = re.compile(r"!?([#(]|\w*)")
 
 
@@ -79,7 +81,7 @@ class _Reader:
 
     def text(self, text: str) -> None:
         if self._hidden_by is None:
-            self._pieces.append(html.unescape(text))
+            self._pieces.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             self._link_chars += len(text) if self._in_link else 0
 
     def start(self, tag: str, attributes: str) -> None:

@@ -81,8 +81,9 @@ def test_a_wrapper_stays_bounded_and_keeps_its_commonest_parts():
         ("<p>cut <a href='unfinished", "cut"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<article>" + "<p>a<h2>b</h2><p>c<ul><li>d</ul>" * 5000, "\n".join("abcd" * 5000)),
+        (f"<p>&#{'9' * 5000};&#{'0' * 5000}65;", "\N{REPLACEMENT CHARACTER}A"),
     ],
-    ids=["references", "hidden", "no article", "no markup", "truncated", "deep", "long"],
+    ids=["references", "hidden", "no article", "no markup", "truncated", "deep", "long", "long references"],
 )
 def test_a_single_page_is_read_whole(html, text):
     assert article_text(read_page(html), read_page(html)) == text
