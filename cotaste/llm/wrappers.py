@@ -88,22 +88,38 @@ def as_page(root: Part) -> Part:
 
 def fold_repeats(parts: list[Part]) -> list[Part]:
     """``parts`` with every run that directly repeats itself folded into one repeated part or group."""
-    folded: list[Part] = []
+    runs: list[list[Part]] = []
     for part in parts:
-        if folded and folded[-1].label == part.label:
-            generalise(folded[-1], part).repeated = True
+        if runs and runs[-1][0].label == part.label:
+            runs[-1].append(part)
+        else:
+            runs.append([part])
+            _fold_last_group(runs)
+    return [_merged(run) for run in runs]
+
+
+def _fold_last_group(runs: list[list[Part]]) -> None:
+    """If the last few ``runs`` repeat those before them, or the group before them, make them a use of that group."""
+    heads = [run[0] for run in runs[-2 * _LONGEST_GROUP :]]
+    labels = _labels(heads)
+    for length in range(2, min(_LONGEST_GROUP, len(runs) - 1) + 1):
+        before, last = heads[-length - 1], labels[-length:]
+        if labels[-2 * length : -length] == last:
+            runs[-2 * length : -length] = [[_group([_merged(run) for run in runs[-2 * length : -length]])]]
+        elif not before.label.startswith(GROUP) or _labels(before.children) != last:
             continue
-        folded.append(part)
-        for length in range(2, min(_LONGEST_GROUP, len(folded) - 1) + 1):
-            before = folded[-length - 1].label
-            if before == part.label and _labels(folded[-2 * length : -length]) == _labels(folded[-length:]):
-                folded[-2 * length : -length] = [_group(folded[-2 * length : -length])]
-            elif not before.startswith(GROUP) or _labels(folded[-length - 1].children) != _labels(folded[-length:]):
-                continue
-            generalise(folded[-length - 1], _group(folded[-length:])).repeated = True
-            del folded[-length:]
-            break
-    return folded
+        runs[-length - 1].append(_group([_merged(run) for run in runs[-length:]]))
+        del runs[-length:]
+        return
+
+
+def _merged(run: list[Part]) -> Part:
+    """One part for all of a run. Merging by halves takes n log n steps even if each adds something of its own."""
+    if len(run) == 1:
+        return run[0]
+    merged = generalise(_merged(run[: len(run) // 2]), _merged(run[len(run) // 2 :]))
+    merged.repeated = True
+    return merged
 
 
 def generalise(wrapper: Part, sample: Part) -> Part:

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from functools import reduce
+from itertools import product
 
 import pytest
 
@@ -89,6 +90,13 @@ def test_a_single_page_is_read_whole(html, text):
     assert article_text(read_page(html), read_page(html)) == text
 
 
+@pytest.mark.parametrize("entry", ["<li><p class={0}>{0}</p></li>", "<dt>{0}</dt><dd><p class={0}>{0}</p></dd>"])
+def test_a_long_list_of_entries_that_all_differ_inside_is_read_whole(entry):
+    names = ["".join(letters) for letters in product("qvwxz", repeat=6)]
+    page = read_page("<article>" + "".join(map(entry.format, names)))
+    assert list(dict.fromkeys(article_text(page, page).split("\n"))) == names
+
+
 def test_every_article_of_every_layout_comes_back_exactly(cramped):
     draw = random.Random(1)
     hosts = [layout for layout in LAYOUTS for _ in range(40)]
