@@ -10,6 +10,7 @@ from cotaste.llm.batches import bounds_of, extend_hashes, ranges, utf8_bytes
 
 DISCOUNT = 0.75
 CODE_POINTS = 0x110000
+POINT_BYTES = 4
 
 # All digits count as one character, and so does all ASCII white space.
 _FOLDED = bytes.maketrans(b"123456789\t\n\v\f\r", b"000000000     ")
@@ -37,6 +38,11 @@ class NGrams:
         examples[running] = starts
         return cls(windows[examples], running, bounds_of(lengths - order + 1))
 
+    def as_bytes(self) -> pa.BinaryArray:
+        """The distinct n-grams, with ``POINT_BYTES`` for each character."""
+        (count, order), points = self.distinct.shape, pa.py_buffer(np.ascontiguousarray(self.distinct))
+        return pa.Array.from_buffers(pa.binary(POINT_BYTES * order), count, [None, points]).cast(pa.binary())
+
 
 @dataclass(frozen=True)
 class _HashArray:

@@ -1,7 +1,8 @@
 """Language identification: the language whose character model finds a text least surprising."""
 
+import json
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,13 +15,13 @@ from pyspark.sql.types import StructType
 from cotaste.frames import summarize
 from cotaste.llm.batches import text_slices
 from cotaste.llm.kneser_ney import KneserNey, NGrams
-from cotaste.scaling.joins import lookup
+from cotaste.llm.stored_models import StoredModels
 from cotaste.scaling.staging import stage, staging_scope
 from cotaste.schemas import conform
 
 UNDETERMINED = "und"
 
-_PREDICTION = "lang_pred string, score double, cross_entropy double, rejected boolean"
+_PREDICTION = {"lang_pred": "string", "score": "double", "cross_entropy": "double", "rejected": "boolean"}
 _CALIBRATION_SHARE = 10
 _ENTROPY_STEP = 0.01
 # The factors among which calibration chooses, from the one that it takes without evidence.
@@ -37,31 +38,26 @@ class LanguageModels:
     """
 
     languages: list[str]
-    models: list[KneserNey]
+    models: list[KneserNey] | StoredModels
     order: int
     limits: list[float]
     sharpness: float
 
-    def cross_entropies(self, texts: pa.StringArray) -> np.ndarray:
-        """Bits per character, by text and language."""
-        ngrams = NGrams.of(texts, self.order)
-        return np.column_stack([model.cross_entropies(ngrams) for model in self.models])
-
-    def predict(self, texts: pa.StringArray, min_score: float) -> list[pa.Array]:
-        """The language, its probability, the cross-entropy and whether to reject, for each text."""
-        letterless = ~_has_letter(texts)
-        if not self.languages:
-            unknown = (UNDETERMINED, 0.0, pa.scalar(None, pa.float64()))
-            return [*(pa.repeat(value, len(texts)) for value in unknown), pa.array(letterless)]
-        entropies = self.cross_entropies(texts)
-        best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
-        scores = np.where(letterless, 0.0, _posteriors(entropies, texts, self.sharpness).max(axis=1))
-        return [
-            pa.array([*self.languages, UNDETERMINED]).take(np.where(letterless, len(self.languages), best)),
-            pa.array(scores),
-            pa.array(lowest, mask=letterless),
-            pa.array(letterless | (scores < min_score) | (lowest > np.array(self.limits)[best])),
-        ]
+    def map_scored(self, rows: DataFrame, judge: Callable[..., pa.RecordBatch], schema: StructType | str) -> DataFrame:
+        """What ``judge`` makes of each slice of ``rows``, its texts, and their bits per character by language."""
+        stored = isinstance(self.models, StoredModels)
+        sent, order = [] if stored else self.models, self.order
+
+        def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, texts in text_slices(batches, 2 << 20):
+                if stored:
+                    entropies = batch["entropies"].flatten().to_numpy().reshape(len(batch), -1)
+                    yield judge(batch.drop_columns("entropies"), texts, entropies)
+                else:
+                    ngrams = NGrams.of(texts, order)
+                    yield judge(batch, texts, np.array([model.cross_entropies(ngrams) for model in sent]).T)
+
+        return (self.models.with_entropies(rows) if stored else rows).mapInArrow(judged, schema)
 
 
 def train_language_models(
@@ -69,8 +65,9 @@ def train_language_models(
 ) -> LanguageModels:
     """Models of the character n-grams of length ``order`` in all ``docs`` (text, lang) with a language and a letter.
 
-    N-grams are counted over all these rows. Each language keeps those that make up at least ``languages /
-    max_ngrams`` of its text, so the models never hold more than ``max_ngrams`` and can be sent to every task.
+    N-grams are counted over all these rows, and every one is kept. If there are at most ``max_ngrams``, the models
+    go to every task whole. Otherwise they stay in a table, and the rarer n-grams are scored by a join. That choice
+    changes no result beyond the rounding of sums.
 
     A tenth of the texts, chosen by hash so that copies stay together, is first scored by models of the rest. That
     sets the sharpness with the least log loss, and each language's limit, which about ``false_rejections`` of its
@@ -80,16 +77,27 @@ def train_language_models(
     labelled = labelled.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'").selectExpr(
         "*", f"pmod(xxhash64(text), {_CALIBRATION_SHARE}) = 0 AS calibrates"
     )
-    counts = _frequent_ngrams(labelled, order, max_ngrams)
-    languages = sorted(counts["lang"].unique().to_pylist())
-
-    def models_of(column: str) -> list[KneserNey]:
-        tables = (counts.filter((pc.field("lang") == name) & (pc.field(column) > 0)) for name in languages)
+    seen = labelled.mapInArrow(partial(_count, order=order), "lang string, gram binary, count long, trial_count long")
+    counts = stage(
+        summarize(seen, ["lang", "gram"], count="sum(count)", trial_count="sum(trial_count)"),
+        languages="to_json(collect_set(lang))",
+    )
+    languages = sorted(json.loads(counts.measures["languages"]))
+    whole = counts.frame.toArrow() if counts.rows <= max_ngrams else None
+
+    def models_of(column: str) -> list[KneserNey] | StoredModels:
+        if whole is None:
+            used = counts.frame.selectExpr("lang", "gram", f"{column} AS count").where("count > 0")
+            return StoredModels(used, languages, order, max_ngrams)
+        tables = (whole.filter((pc.field("lang") == name) & (pc.field(column) > 0)) for name in languages)
         return [KneserNey(_code_points(table["gram"], order), table[column].to_numpy()) for table in tables]
 
-    trial = LanguageModels(languages, models_of("trial_count"), order, [], _SHARPNESSES[0])
-    limits, sharpness = _calibrate(trial, labelled.where("calibrates"), false_rejections)
-    return LanguageModels(languages, models_of("count"), order, limits, sharpness)
+    with staging_scope():
+        trial = LanguageModels(languages, models_of("trial_count"), order, [], _SHARPNESSES[0])
+        limits, sharpness = _calibrate(trial, labelled.where("calibrates"), false_rejections)
+    models = models_of("count")
+    counts.discard()
+    return LanguageModels(languages, models, order, limits, sharpness)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels, min_score: float = 0.5) -> DataFrame:
@@ -102,39 +110,50 @@ def identify_languages(docs: DataFrame, models: LanguageModels, min_score: float
     is ``und`` and only those are rejected. Every row is judged on its own, repeated or not. The new columns replace
     any of the same name, and no rows give no rows.
     """
-    added = StructType.fromDDL(_PREDICTION)
+    added = StructType.fromDDL(", ".join(map(" ".join, _PREDICTION.items())))
     kept = docs.drop(*added.names)
     # Python tasks cannot be handed a column whose name holds a dot, so the others travel under numbers.
     rows = kept.toDF(*(name if name == "text" else f"column_{place}" for place, name in enumerate(kept.columns)))
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches, 2 << 20):
-            yield pa.record_batch([*batch.columns, *models.predict(texts, min_score)], batch.schema.names + added.names)
-
-    return rows.mapInArrow(predict, StructType([*rows.schema, *added])).toDF(*kept.columns, *added.names)
-
-
-def _frequent_ngrams(labelled: DataFrame, order: int, max_ngrams: int) -> pa.Table:
-    """At most ``max_ngrams`` rows (lang, gram, count, trial_count); the last leaves out the texts that calibrate."""
-    seen = labelled.mapInArrow(partial(_count, order=order), "lang string, gram binary, count long, trial_count long")
-    with staging_scope():
-        counts = stage(summarize(seen, ["lang", "gram"], count="sum(count)", trial_count="sum(trial_count)"))
-        totals = stage(summarize(counts.frame, "lang", total="sum(count)"))
-        frequent = lookup(counts, totals, "lang").where(f"count / total >= {totals.rows / max_ngrams}D")
-        return frequent.drop("total").toArrow()
+    predict = partial(_predict, models.languages, models.limits, models.sharpness, min_score)
+    return models.map_scored(rows, predict, StructType([*rows.schema, *added])).toDF(*kept.columns, *added.names)
+
+
+def _predict(
+    languages: list[str],
+    limits: list[float],
+    sharpness: float,
+    min_score: float,
+    rows: pa.RecordBatch,
+    texts: pa.StringArray,
+    entropies: np.ndarray,
+) -> pa.RecordBatch:
+    """``rows`` with the language, its probability, the cross-entropy and whether to reject, for each text."""
+    letterless = ~_has_letter(texts)
+    if languages:
+        best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
+        scores = np.where(letterless, 0.0, _posteriors(entropies, texts, sharpness).max(axis=1))
+        added = [
+            pa.array([*languages, UNDETERMINED]).take(np.where(letterless, len(languages), best)),
+            pa.array(scores),
+            pa.array(lowest, mask=letterless),
+            pa.array(letterless | (scores < min_score) | (lowest > np.array(limits)[best])),
+        ]
+    else:
+        unknown = (UNDETERMINED, 0.0, pa.scalar(None, pa.float64()))
+        added = [*(pa.repeat(value, len(texts)) for value in unknown), pa.array(letterless)]
+    return pa.record_batch([*rows.columns, *added], [*rows.schema.names, *_PREDICTION])
 
 
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
+    """Rows (lang, gram, count, trial_count); the last leaves out the texts that calibrate."""
     by_language = (batch.filter(pc.equal(batch["lang"], name)) for batch in batches for name in batch["lang"].unique())
     for rows, texts in text_slices(by_language, 2 << 20):
         ngrams = NGrams.of(texts, order)
         in_trial = np.repeat(~rows["calibrates"].to_numpy(False), np.diff(ngrams.bounds))
-        points = pa.py_buffer(np.ascontiguousarray(ngrams.distinct))
-        grams = pa.Array.from_buffers(pa.binary(4 * order), len(ngrams.distinct), [None, points])
         yield pa.record_batch(
             {
                 "lang": pa.repeat(rows["lang"][0], len(ngrams.distinct)),
-                "gram": grams.cast(pa.binary()),
+                "gram": ngrams.as_bytes(),
                 "count": np.bincount(ngrams.running),
                 "trial_count": np.bincount(ngrams.running[in_trial], minlength=len(ngrams.distinct)),
             }
@@ -148,19 +167,17 @@ def _code_points(grams: pa.ChunkedArray, order: int) -> np.ndarray:
 def _calibrate(trial: LanguageModels, held_out: DataFrame, false_rejections: float) -> tuple[list[float], float]:
     """The limits and the sharpness, from a histogram of how the ``trial`` models fare on ``held_out`` texts."""
     losses = [f"loss_{number}" for number in range(len(_SHARPNESSES))]
+    languages = trial.languages
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches, 2 << 20):
-            truth = np.arange(len(rows)), pc.index_in(rows["lang"], pa.array(trial.languages)).to_numpy()
-            entropies = trial.cross_entropies(texts)
-            # The floor keeps a few wrong labels from deciding the sharpness.
-            each = [-np.log(np.maximum(_posteriors(entropies, texts, factor)[truth], 1e-3)) for factor in _SHARPNESSES]
-            steps = np.ceil(entropies[truth] / _ENTROPY_STEP).astype(np.int32)
-            yield pa.record_batch([truth[1], steps, *each], ["language", "step", *losses])
-
-    measured = held_out.where(held_out["lang"].isin(trial.languages)).mapInArrow(
-        measure, ", ".join(["language int", "step int", *(f"{name} double" for name in losses)])
-    )
+    def measure(rows: pa.RecordBatch, texts: pa.StringArray, entropies: np.ndarray) -> pa.RecordBatch:
+        truth = np.arange(len(rows)), pc.index_in(rows["lang"], pa.array(languages)).to_numpy()
+        # The floor keeps a few wrong labels from deciding the sharpness.
+        each = [-np.log(np.maximum(_posteriors(entropies, texts, factor)[truth], 1e-3)) for factor in _SHARPNESSES]
+        steps = np.ceil(entropies[truth] / _ENTROPY_STEP).astype(np.int32)
+        return pa.record_batch([truth[1], steps, *each], ["language", "step", *losses])
+
+    schema = ", ".join(["language int", "step int", *(f"{name} double" for name in losses)])
+    measured = trial.map_scored(held_out.where(held_out["lang"].isin(languages)), measure, schema)
     sums = {name: f"sum(decimal({name} * 1000))" for name in losses}
     histogram = sorted(summarize(measured, ["language", "step"], texts="count(*)", **sums).collect())
     sharpness = _SHARPNESSES[int(np.argmin([sum(row[name] for row in histogram) for name in losses]))]

@@ -75,3 +75,22 @@ def test_a_tie_goes_to_the_first_language_by_name(spark):
     twins = table(spark, [("same text", "zz"), ("same text", "mm")], LABELLED)
     predicted = identify_languages(twins, train_language_models(twins))
     assert rows(predicted.select("lang_pred", "score")) == [("mm", 0.5)] * 2
+
+
+@pytest.mark.parametrize(("session", "max_ngrams"), [("spark", 1), ("cramped", 600)])
+def test_models_too_large_to_send_keep_every_ngram(request, session, max_ngrams):
+    # The languages and texts are made up for the test.
+    spark, draw = request.getfixturevalue(session), random.Random(3)
+    known = [(prose(draw, 12, lang).replace("\n", " "), lang) for lang in SYLLABLES for _ in range(30)]
+    known.append(("kalo жук", "aa"))
+    texts = ["жук", "жук", "zebra 🙂 kalo", known[0][0], f"{known[40][0]} {known[70][0]}", "", None]
+    labelled, docs = table(spark, known, LABELLED), table(spark, list(enumerate(texts)), TEXTS)
+    sent, stored = train_language_models(labelled, 3), train_language_models(labelled, 3, max_ngrams)
+    assert (stored.limits, stored.sharpness) == (sent.limits, sent.sharpness)
+    result = rows(identify_languages(docs, stored))
+    whole = rows(identify_languages(docs, sent))
+    assert result == [tuple(pytest.approx(x, rel=1e-9) if isinstance(x, float) else x for x in row) for row in whole]
+    for _, text, guess, _, entropy, _ in result[:5]:
+        counts = Counter(gram for other, lang in known if lang == guess for gram in grams_of(other))
+        expected = np.mean([-math.log2(probability(counts, gram)) for gram in grams_of(text)])
+        assert entropy == pytest.approx(expected, rel=1e-5)
