@@ -26,9 +26,10 @@ _THREAD = "coalesce(string(conv_id), '') AS thread"
 
 # One row for a parsed message itself, one for each passage that it wrote (depth 0) and one for each that it quotes.
 _ENTRIES = """inline(concat(
-    array(struct(NULL AS depth, NULL AS passage, NULL AS chars, struct(turn, role, text) AS message)),
-    transform(written, one -> struct(0 AS depth, one AS passage, 0 AS chars, NULL AS message)),
-    transform(quoted, one -> struct(one.depth AS depth, one.passage AS passage, one.chars AS chars, NULL AS message))
+    array(struct(NULL AS depth, NULL AS passage, NULL AS chars, NULL AS needed, struct(turn, role, text) AS message)),
+    transform(written, one -> struct(0 AS depth, one AS passage, 0 AS chars, 0 AS needed, NULL AS message)),
+    transform(quoted, one -> struct(
+        one.depth AS depth, one.passage AS passage, one.chars AS chars, one.needed AS needed, NULL AS message))
 ))"""
 
 
@@ -36,9 +37,11 @@ def link_quotations(messages: DataFrame, min_chars: int = 12, short_thread: int
     """``messages`` (conv_id, turn, role, text) without their quotations, each linked to the one it replies to.
 
     Lines that start with ``>`` are quoted, one level for each mark; they go, with the "… wrote:" line before them.
-    Their passages (lines, and sentences however they were wrapped) are reduced to lower-case letters and digits and
-    hashed, if ``min_chars`` are left. A passage's original is the first message of the thread that wrote it, which
-    must come before the quotation.
+    Their passages (the whole, its lines, and its sentences however they were wrapped) are reduced to lower-case
+    letters and digits and hashed, however short; a text of symbols alone is hashed by those. A passage's original is
+    the first message of the thread that wrote it, which must come before the quotation. A quotation is known if its
+    passages with an original add up to all of it or to ``min_chars``, so a stray "Thanks." in a text from elsewhere
+    makes no link.
 
     ``position`` numbers a thread's messages by turn, from 1. ``quotes`` lists the originals as (depth, source, chars),
     and ``parent`` is the position of the one quoted most at the shallowest level, the latest on a tie. A passage that
@@ -92,7 +95,8 @@ def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
     """Each message with its own ``text``, the hashes of what is ``written`` there, and its ``quoted`` passages.
 
     Lines get their depth, attributions go, and consecutive lines of one depth form runs. A run is normalised once,
-    down to its letters, digits, line feeds and sentence ends, and then cut at either of the last two.
+    down to its letters, digits, line feeds and sentence ends, and then cut at either of the last two. The whole run
+    is hashed apart from its pieces, so that a message which is just the quotation outvotes one which contains it.
     """
     line = f"struct(regexp_count(regexp_extract(raw, {_QUOTE_MARKS}, 0), '>') AS depth, raw AS body)"
     deeper = "coalesce(get(lines, i + {}).depth > line.depth, false)".format
@@ -104,10 +108,12 @@ def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
     compact = "replace(replace(replace(lower(run.body), ' '), '!', '.'), '?', '.')"
     plain = rf"regexp_replace({compact}, r'[^\p{{L}}\p{{N}}.\n]', '')"
     cut = r"concat(split(replace(plain, '.'), '\n'), split(replace(plain, '\n'), r'\.'))"
-    pieces = f"array_distinct(transform(array({plain}), plain -> {cut})[0])"
-    passages = f"""transform({pieces},
-        key -> struct(run.depth AS depth, xxhash64(conv_id, key) AS passage, length(key) AS chars))"""
-    all_passages = f"filter(flatten(transform(runs, run -> {passages})), one -> one.chars >= {min_chars})"
+    whole = r"IF(plain RLIKE r'[^.\n]', replace(replace(plain, '.'), '\n'), regexp_replace(run.body, r'[>\s]', ''))"
+    pieces = f"transform(array({plain}), plain -> concat(array({whole}), array_distinct({cut})))"
+    passages = f"""transform({pieces}, pieces -> transform(pieces, (key, i) -> struct(
+        run.depth AS depth, xxhash64(conv_id, i = 0, key) AS passage, length(key) AS chars,
+        length(substring(pieces[0], 1, {min_chars})) AS needed)))[0]"""
+    all_passages = f"filter(flatten(transform(runs, run -> {passages})), one -> one.chars > 0)"
     own = r"array_join(filter(runs, run -> run.depth = 0).body, '\n')"
     keys = ["conv_id", "turn", "role", "edition"]
     return (
@@ -160,10 +166,14 @@ def _with_parents(entries: DataFrame) -> DataFrame:
         entries.where("message IS NOT NULL OR depth > 0 AND source < position"),
         ["conv_id", "position", "depth", "source"],
         chars="sum(chars DIV writers)",
+        matched="sum(chars)",
+        needed="min(needed)",
         message="first(message)",
     )
+    by_level = "OVER (PARTITION BY conv_id, position, depth)"
+    weighed = votes.selectExpr("*", f"sum(matched) {by_level} >= min(needed) {by_level} AS known")
     links = summarize(
-        votes,
+        weighed.where("known OR message IS NOT NULL"),
         ["conv_id", "position"],
         message="first(message, true)",
         quotes="sort_array(collect_list(struct(depth, source, chars)) FILTER (WHERE source IS NOT NULL))",

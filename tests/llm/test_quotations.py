@@ -68,6 +68,29 @@ def test_a_long_thread_of_rewrapped_nested_quotations_comes_back_as_it_was_writt
     assert chains(build_conversations(linked, max_messages=8)) == sorted(parts)
 
 
+@pytest.mark.parametrize("short_thread", [256, 2])
+def test_quotations_are_linked_however_short_they_are(spark, short_thread):
+    # The messages are made up for the test. Each stands beside the position of its parent.
+    thread = [
+        ("Shall we paint the fence on Sunday? Why not? It needs it.", None),
+        ("Why not?", 1),
+        ("Yes. Do it.", 2),
+        ("brush\ntape\nladder", 3),
+        ("👍", 4),
+        ("Red? I have some of that left over. Thanks.", 5),
+        ("Count me in as well.", 6),
+        ("> > Shall we paint the fence on Sunday?\n> Why not?\nIt may rain.", 2),
+        ("> Yes. Do\n> it.\nI will.", 3),
+        ("> tape\n> ladder\nI have those.", 4),
+        ("> 👍\nGood.", 5),
+        ("> Red?\nGreen.", 6),
+        ("> The shop is closed until further notice. Thanks.\nThat was on their door.", 12),
+    ]
+    messages = table(spark, [(1, turn, "user", text) for turn, (text, _) in enumerate(thread)], MESSAGES)
+    linked = link_quotations(messages, short_thread=short_thread)
+    assert rows(linked.select("turn", "parent")) == [(turn, parent) for turn, (_, parent) in enumerate(thread)]
+
+
 def test_short_and_long_threads_are_linked_alike(spark):
     unnamed = [(None, *message[1:]) for message in THREAD]
     messages = table(spark, [*THREAD, *THREAD[:2], *unnamed, (None, None, None, None)], MESSAGES)
