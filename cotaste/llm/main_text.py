@@ -1,7 +1,7 @@
 """Extracting the articles of web pages with wrappers that are inferred from all pages of each host."""
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from cotaste.llm.markup import read_page
 from cotaste.llm.tables import PAGES
 from cotaste.llm.wrappers import Part, generalise, prune
 from cotaste.scaling.joins import lookup
+from cotaste.scaling.ranking import with_position
 from cotaste.scaling.staging import stage
 from cotaste.schemas import conform
 
@@ -24,34 +25,37 @@ def infer_wrappers(pages: DataFrame, fan_in: int = 256, most_parts: int = 2000)
     """For each ``host`` of ``pages`` (page_id, url, html): its ``wrapper`` and that as a readable ``pattern``.
 
     Every page takes part, copies once. It is reduced to its structure where it is read, so no HTML is shuffled. The
-    structures of a host are aligned in batches of about ``fan_in``, and the results again, until one is left; a host
-    of any size is spread over many tasks that way. A wrapper keeps its ``most_parts`` commonest parts.
+    structures of a host are sorted by layout and aligned in batches of ``fan_in``, and the results again, until one
+    is left; a host of any size is spread over many tasks that way. Nothing is forgotten on the way. A finished
+    wrapper of more than ``most_parts`` sheds only the parts of single pages, so it grows with the host's layouts.
     """
-    sited = _with_hosts(pages)
-    hosts = stage(summarize(sited, "host", batches=f"ceil(count(*) / {fan_in})"), most="coalesce(max(batches), 1)")
-    counted = lookup(sited, hosts, "host", rescan=True).select("host", "batches", "text")
 
     def structures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, sources in text_slices(batches):
-            wrappers = pa.array([read_page(source).to_json() for source in sources.to_pylist()])
-            yield rows.select(["host", "batches"]).append_column("wrapper", wrappers)
+            layouts, wrappers = zip(*((page.layout(), page.to_json()) for page in map(read_page, sources.to_pylist())))
+            yield pa.record_batch({"host": rows["host"], "layout": pa.array(layouts), "wrapper": pa.array(wrappers)})
 
     def aligned(batch: pa.Table) -> pa.Table:
-        samples = map(Part.from_json, sorted(batch["wrapper"].to_pylist()))
-        wrapper = next(samples)
-        for sample in samples:
-            prune(generalise(wrapper, sample), most_parts)
-        prune(wrapper, most_parts)
-        keys = {"host": batch["host"][:1], "batch": [batch["batch"][0].as_py() // fan_in]}
+        wrapper = reduce(generalise, map(Part.from_json, sorted(batch["wrapper"].to_pylist())))
+        number, batches = batch["batch"][0].as_py(), batch["batches"][0].as_py()
+        if batches == 1:
+            prune(wrapper, most_parts)
+        keys = {"host": batch["host"][:1], "batch": [number // fan_in], "batches": [-(-batches // fan_in)]}
         return pa.table({**keys, "wrapper": [wrapper.to_json()], "pattern": [wrapper.pattern()]})
 
-    distinct = counted.mapInArrow(structures, "host string, batches long, wrapper string").distinct()
-    wrappers, unmerged = distinct.selectExpr("*", "pmod(xxhash64(wrapper), batches) AS batch"), hosts.measures["most"]
+    read = _with_hosts(pages).select("host", "text").mapInArrow(structures, "host string, layout long, wrapper string")
+    numbered = with_position(read.distinct().selectExpr("*", "xxhash64(wrapper) AS lot"), "host", "layout", "lot")
+    hosts = stage(
+        summarize(numbered, "host", start="min(position)", batches=f"ceil(count(*) / {fan_in})"),
+        most="coalesce(max(batches), 1)",
+    )
+    wrappers = lookup(numbered, hosts, "host", rescan=True).selectExpr("*", f"(position - start) DIV {fan_in} AS batch")
+    unmerged, schema = hosts.measures["most"], "host string, batch long, batches long, wrapper string, pattern string"
     while unmerged:
-        wrappers = wrappers.select("host", "batch", "wrapper").groupBy("host", "batch")
-        wrappers = wrappers.applyInArrow(aligned, "host string, batch long, wrapper string, pattern string")
+        wrappers = wrappers.select("host", "batch", "batches", "wrapper").groupBy("host", "batch")
+        wrappers = wrappers.applyInArrow(aligned, schema)
         unmerged = -(-unmerged // fan_in) if unmerged > 1 else 0
-    return wrappers.drop("batch")
+    return wrappers.drop("batch", "batches")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:

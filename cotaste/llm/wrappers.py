@@ -52,6 +52,10 @@ class Part:
         few = len(self.digests) < _DIGESTS
         return min(1.0, (len(self.digests) if few else (_DIGESTS - 1) * 2**32 / self.digests[-1]) / self.pages)
 
+    def layout(self) -> int:
+        """A hash of the labels that occur in this part, equal for pages that are built alike."""
+        return zlib.crc32(" ".join(sorted({part.label for part in self.walk()})).encode())
+
     def pattern(self) -> str:
         """The expression in readable form, with ``#text`` for a slot and ``#fixed`` for text that never differed."""
         inner = " ".join(child.pattern() for child in self.children)
@@ -154,12 +158,14 @@ def match(wrapper: Part, page: Part) -> dict[Part, Part]:
 
 
 def prune(wrapper: Part, most_parts: int) -> None:
-    """Forget the parts that the fewest pages have, so that at most ``most_parts`` remain."""
+    """If a finished wrapper exceeds ``most_parts``, drop the parts of a single page, which that page tells itself.
+
+    Parts that pages share all stay, however many they are.
+    """
     parts = wrapper.walk()
     if len(parts) > most_parts:
-        kept = set(sorted(parts, key=lambda part: -part.pages)[:most_parts])
-        for part in kept:
-            part.children = [child for child in part.children if child in kept]
+        for part in parts:
+            part.children = [child for child in part.children if child.pages > 1]
 
 
 def _labels(parts: list[Part]) -> list[str]:

@@ -109,6 +109,21 @@ def test_every_article_of_every_layout_comes_back_exactly(cramped):
     assert Counter(rows(extract_main_text(given, wrappers))) == Counter((page[0], page[1], page[3]) for page in pages)
 
 
+@pytest.mark.parametrize("fan_in", [256, 12])
+def test_a_host_with_many_layouts_loses_the_fixed_notice_of_each(spark, fan_in):
+    # The site is made up for the test: 125 layouts, whose pages together share more than 4,000 parts.
+    draw, made = random.Random(3), []
+    for name in map("".join, product("qvwxz", repeat=3)):
+        menu = "".join(f"<div class={name}{letter}><a href=/>{letter}</a></div>" for letter in "bcdfghjklmnpqrs")
+        for _ in range(6):
+            title, body = (" ".join(prose(draw, words).split()) for words in (5, 60))
+            article = f"<div class=qc><h1>{title}</h1><p>{body}</p><blockquote>Printed by {name}.</blockquote></div>"
+            made.append((f"<div class={name}>{menu}{article}</div>", f"{title}\n{body}"))
+    pages = table(spark, [(number, "http://a.example", html) for number, (html, _) in enumerate(made)], PAGES)
+    texts = [row[2] for row in rows(extract_main_text(pages, infer_wrappers(pages, fan_in)))]
+    assert sum(text != expected for text, (_, expected) in zip(texts, made, strict=True)) == 0
+
+
 def test_a_site_of_copies_keeps_its_article_and_no_pages_give_no_rows(spark):
     html, text = made_page(random.Random(2), "semantic")
     copies = table(spark, [(number, "http://a.example", html) for number in range(9)], PAGES)
