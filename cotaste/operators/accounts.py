@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from cotaste.frames import USER_ITEM, stack, summarize
 from cotaste.functions.times import DAY, MINUTE, period_number
 from cotaste.operators.ratings import HIGHEST_RATING, LOWEST_RATING
-from cotaste.operators.sets import nearest_sets, pack_sets, similar_pairs
+from cotaste.operators.sets import closest_partners, nearest_sets, pack_sets, similar_pairs
 
 
 def lookalike_users(ratings: DataFrame, count: int = 5) -> DataFrame:
@@ -28,8 +28,7 @@ def suspicious_accounts(
 
     Each reason needs at least ``evidence`` items or rows:
 
-    - ``cloned``: another account rated nearly the same items (see ``closest_user``). The search is
-      approximate; it finds at least 95 in 100 of the accounts that have such a partner.
+    - ``cloned``: another account rated nearly the same items (see ``closest_user``). The search is exact.
     - ``flood``: one item was rated over and over, which enters the matrix squared.
     - ``burst``: many items were rated within one clock minute. Times cut to midnight are ignored.
     - ``unwatched_extremes``: nine in ten rated items were never watched, and nine in ten ratings lie
@@ -42,9 +41,9 @@ def suspicious_accounts(
         *USER_ITEM, f"{period_number('rated_at', MINUTE)} AS minute"
     )
     minutes = summarize(timed.distinct(), ["user_id", "minute"], items_in_minute="count(*)")
-    # Only the closest partner is sought, so a ring of any size costs no more than its accounts.
-    closest = nearest_sets(pack_sets(ratings, "user_id", "item_id", min_size=evidence), count=1, orders=16, reach=2)
-    clones = closest.where(f"common >= {evidence} AND jaccard >= {min_jaccard}D").withColumnRenamed("id", "user_id")
+    # Only the closest partner is sought, so a ring of identical accounts costs no more than its accounts.
+    profiles = pack_sets(ratings, "user_id", "item_id", min_size=evidence)
+    clones = closest_partners(profiles, min_jaccard, evidence).withColumnRenamed("id", "user_id")
     accounts = summarize(
         stack(pairs.where("times > 0"), minutes, clones),
         "user_id",

@@ -46,11 +46,29 @@ def similar_pairs(sets: Staged, min_jaccard: float) -> DataFrame:
 
     Identical sets are searched as one, and only the result is multiplied out.
     """
+    copies, originals, matches = _matches_of_originals(sets, min_jaccard)
+    return matches if originals.rows == copies.rows else _multiply_out(matches, copies, originals)
+
+
+def closest_partners(sets: Staged, min_jaccard: float, min_common: int = 1) -> DataFrame:
+    """Exactly the most similar partner of each set that has one within both bounds: (id, neighbor_id, jaccard).
+
+    A tie goes to the smallest id. Identical sets are paired only with the first of them, never with each other.
+    """
+    copies, originals, matches = _matches_of_originals(sets, min_jaccard)
+    families = lookup(copies, originals.select("contents", "id AS id_a"), "contents").where("id <> id_a")
+    twins = families.selectExpr("id_a", "id AS id_b", "contents.size AS common", "1D AS jaccard")
+    pairs = stack(matches, twins).where(f"common >= {min_common}")
+    both_ways = pairs.selectExpr("stack(2, id_a, id_b, id_b, id_a) AS (id, other)", "jaccard")
+    return summarize(both_ways, "id", neighbor_id="min_by(other, struct(-jaccard, other))", jaccard="max(jaccard)")
+
+
+def _matches_of_originals(sets: Staged, min_jaccard: float) -> tuple[Staged, Staged, DataFrame]:
+    """All sets' contents, the first set with each of them, and the pairs of those that reach ``min_jaccard``."""
     copies = _copies(sets)
     originals = stage(summarize(copies.frame, "contents", id="min(id)", copies="count(*)"))
     candidates = prefix_candidates(lookup(sets, originals.select("id"), "id", "left_semi"), min_jaccard)
-    matches = _overlaps(candidates.distinct(), sets).where(f"jaccard >= {min_jaccard}D")
-    return matches if originals.rows == copies.rows else _multiply_out(matches, copies, originals)
+    return copies, originals, _overlaps(candidates.distinct(), sets).where(f"jaccard >= {min_jaccard}D")
 
 
 def prefix_candidates(sets: DataFrame, min_jaccard: float) -> DataFrame:

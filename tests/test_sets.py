@@ -55,3 +55,18 @@ def test_nearly_all_cloned_accounts_are_flagged(spark):
     ratings = ratings_of(spark, sets).selectExpr("*", "3D AS rating", "timestamp(NULL) AS rated_at")
     flagged = {row[0] for row in rows(suspicious_accounts(ratings, ratings).where("reasons = 'cloned'"))}
     assert flagged <= cloned and len(flagged) >= 0.95 * len(cloned) > 500
+
+
+def test_a_clone_is_flagged_among_any_number_of_lookalikes(spark):
+    # All accounts are made up for the test: 200 whose only partner is the first, at exactly 0.8, and a ring.
+    core = set(range(12))
+    sets = [core, *(core | {own, own + 1, own + 2} for own in range(100, 700, 3))]
+    sets += [set(range(20, 32))] * 3 + [set(range(20, 33))]
+    closest = {}
+    for a, b, _, jaccard in sorted(true_pairs(sets, 0.8), key=lambda pair: -pair[3]):
+        closest.setdefault(a, (a, b, jaccard))
+        closest.setdefault(b, (b, a, jaccard))
+    ratings = ratings_of(spark, sets).selectExpr("*", "3D AS rating", "timestamp(NULL) AS rated_at")
+    flagged = rows(suspicious_accounts(ratings, ratings).select("user_id", "closest_user", "closest_jaccard"))
+    assert len(flagged) == len(sets)
+    assert flagged == sorted(closest.values())
