@@ -1,10 +1,7 @@
 """Text files and folders: reading them with a quarantine for malformed lines, and writing them in order."""
 
-import re
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from itertools import compress
 from threading import Lock
 from urllib.parse import unquote
 
@@ -13,11 +10,12 @@ from pyspark.sql import functions as F
 
 from cotaste.frames import summarize
 from cotaste.scaling.budgets import shuffle_partitions
+from cotaste.scaling.joins import join_once
 from cotaste.scaling.overlap import overlapped
 from cotaste.scaling.ranking import number_runs
 from cotaste.scaling.staging import stage
-from cotaste.sources.filesystem import Location
 from cotaste.sources.layouts import Layout, Listing
+from cotaste.sources.marks import BYTE_ORDER_MARK, marked_files
 
 QUARANTINE_COLUMNS = {
     "feed": "string",
@@ -29,9 +27,8 @@ QUARANTINE_COLUMNS = {
 
 # Part files are numbered with five digits; any more would no longer sort by name.
 _MOST_PARTS = 100_000
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_URI_START = r"^\w+:/+"
-_FILES_OPENED_AT_ONCE = 32
+# Spark spells the start of a file's address in more than one way.
+_FILE = r"regexp_replace(uri, r'^\w+:/+', '') AS file"
 # Two writes that append to one folder at the same time would remove each other's temporary files.
 _QUARANTINE_LOCK = Lock()
 
@@ -55,21 +52,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         " monotonically_increasing_id() AS serial) AS seq",
         "value AS line",
     )
-    marked = _marked_files(spark, files.inputFiles())
-    if not marked:
-        return lines
-    # Spark's reader drops the mark, so it is put back. Only inputs that have one pay for this further pass.
-    openings = summarize(lines.selectExpr("seq.file", "seq"), "file", seq="min(seq)")
-    openings = openings.where(F.regexp_replace("file", _URI_START, "").isin(marked))
-    restored = f"IF(file IS NULL, line, '{_BYTE_ORDER_MARK}' || line) AS line"
-    return lines.join(F.broadcast(openings), "seq", "left").selectExpr("seq", restored)
-
-
-def _marked_files(spark: SparkSession, uris: list[str]) -> list[str]:
-    """Those of the files that open with a byte order mark, without their scheme. Three bytes of each are read."""
-    with ThreadPoolExecutor(_FILES_OPENED_AT_ONCE) as pool:
-        marks = pool.map(lambda uri: Location(spark, unquote(uri)).starts_with(_BYTE_ORDER_MARK.encode()), uris)
-        return [re.sub(_URI_START, "", uri) for uri in compress(uris, marks)]
+    marked = marked_files(spark, files.inputFiles())
+    return lines if marked is None else _with_marks(lines, marked)
+
+
+def _with_marks(lines: DataFrame, marked: DataFrame) -> DataFrame:
+    """Put back the marks that Spark's reader dropped. Only an input that has one pays for this further pass."""
+    starts = summarize(lines.where("seq.split = 0").selectExpr("seq.file AS uri", "seq"), "uri", seq="min(seq)")
+    openings = join_once(starts.selectExpr(_FILE, "seq"), marked.selectExpr(_FILE), "file")
+    restored = f"IF(file IS NULL, line, '{BYTE_ORDER_MARK}' || line) AS line"
+    return join_once(lines, openings, "seq", "left").selectExpr("seq", restored)
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

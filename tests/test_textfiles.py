@@ -1,6 +1,8 @@
 """Line layouts, quarantine and ordered text folders. All corrupted lines here are made up for the tests."""
 
+import bz2
 import gzip
+import zlib
 
 import pyarrow as pa
 import pytest
@@ -8,6 +10,7 @@ import pytest
 from cotaste.operators.titles import latest_titles
 from cotaste.plans import files, files_sql
 from cotaste.sources import layouts
+from cotaste.sources.filesystem import Location
 from cotaste.sources.textfiles import (
     Intake,
     MalformedLineError,
@@ -81,6 +84,32 @@ def test_a_byte_order_mark_that_opens_a_file_makes_its_first_line_malformed(spar
         Intake(str(tmp_path / "bad"), strict=True).load(lines, layouts.RATINGS)
 
 
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_the_marks_of_many_files_are_found_by_tasks(request, session, tmp_path, monkeypatch):
+    spark, opened, starts_with = request.getfixturevalue(session), [], Location.starts_with
+    monkeypatch.setattr(Location, "starts_with", lambda *call: opened.append(call) or starts_with(*call))
+    encodings = {"txt": bytes, "gz": gzip.compress, "bz2": bz2.compress}
+    marks = {f"{number:03d} é%41+.{suffix}": number % 4 == 0 for number in range(60) for suffix in encodings}
+    marks |= {"marked.deflate": True, "plain.deflate": False}
+    write_text(tmp_path / "in" / "empty.txt", [])
+    write_text(tmp_path / "in" / "short.txt", ["7"])
+    for name, marked in marks.items():
+        encode = encodings.get(name.rpartition(".")[2], zlib.compress)
+        (tmp_path / "in" / name).write_bytes(encode(f"{MARK * marked}1,2,3\n1,2,3\n".encode()))
+    expected = [line for name in sorted(marks) for line in (MARK * marks[name] + "1,2,3", "1,2,3")]
+    assert [line for _, line in rows(read_lines(spark, str(tmp_path / "in")))] == [*expected, "7"]
+    assert len(opened) == 2
+
+
+def test_many_files_without_a_mark_are_read_in_one_pass_without_a_join(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Location, "starts_with")
+    for number in range(100):
+        write_text(tmp_path / "in" / f"{number:03d}.txt", [str(number), f"{MARK}later"])
+    lines = read_lines(spark, str(tmp_path / "in"))
+    assert "Join" not in lines._jdf.queryExecution().optimizedPlan().toString()
+    assert [line for _, line in rows(lines)] == [line for n in range(100) for line in (str(n), f"{MARK}later")]
+
+
 def test_the_last_title_wins_across_splits_and_files(spark, tmp_path):
     write_text(tmp_path / "titles" / "a.txt", ["1,First file", "2,First file", "3,First file"])
     write_text(tmp_path / "titles" / "b.txt", [f"{1 + edition % 2},Edition {edition}" for edition in range(400)])
