@@ -1,19 +1,31 @@
 """Taking dormant accounts out of stored data sets, with a receipt of what was removed."""
 
-from collections.abc import Callable
-from contextlib import AbstractContextManager
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cotaste.frames import summarize
 from cotaste.functions.text import field, parse_integer, strip
 from cotaste.scaling.joins import Lookup
-from cotaste.scaling.staging import stage
+from cotaste.scaling.staging import scratch_path, stage
+from cotaste.sources.filesystem import Location
 from cotaste.sources.layouts import TAB
 from cotaste.sources.textfiles import export_lines, read_lines
 from cotaste.stores.base import Commit, Store, Table
 
 _LINE_OWNER = parse_integer(field(strip("line"), TAB, 1))
+_COPY_NOTES = "_copies"
+_NOTE_SUFFIX = ".path"
+
+
+class LeftoverCopyError(RuntimeError):
+    """Copies that still hold the erased rows outlived the run that made them."""
+
+    def __init__(self, paths: list[str]):
+        super().__init__(f"the erasure is not complete until these copies of a stopped run are gone: {', '.join(paths)}")
+        self.paths = paths
 
 
 class Erasure(Store):
@@ -55,6 +67,30 @@ class Erasure(Store):
 
         return self.commit(dataset, write).path("kept")
 
+    @contextmanager
+    def working_copy(self, write: Callable[[str], object]) -> Iterator[str]:
+        """The path of an unerased copy that ``write`` makes, which is removed at the end of the block.
+
+        The path is noted in the store before anything is written, so a copy is never forgotten, even if the
+        application is killed.
+        """
+        path = scratch_path(self.spark, "unerased")
+        Location(self.spark, f"{self.path}/{_COPY_NOTES}/{uuid.uuid4().hex}{_NOTE_SUFFIX}").publish(path)
+        try:
+            write(path)
+            yield path
+        finally:
+            Location(self.spark, path).remove()
+
+    def leftover_copies(self) -> list[str]:
+        """The working copies of any run that still exist. Removing those of a stopped run is up to its operator."""
+        folder = f"{self.path}/{_COPY_NOTES}"
+        notes = (name for name in Location(self.spark, folder).names() if name.endswith(_NOTE_SUFFIX))
+        paths = (Location(self.spark, f"{folder}/{name}").published_text() for name in notes)
+        return sorted(path for path in paths if Location(self.spark, path).exists())
+
     def receipt(self) -> DataFrame:
-        """How many rows of each user left each data set."""
+        """How many rows of each user left each data set. It is refused while a working copy is left anywhere."""
+        if leftovers := self.leftover_copies():
+            raise LeftoverCopyError(leftovers)
         return self.read(self.RECEIPT)

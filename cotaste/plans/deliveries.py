@@ -6,8 +6,6 @@ A delivery is known by its ``label``, by default a digest of its content: the sa
 nothing, and any other is applied.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import partial
 
@@ -21,9 +19,7 @@ from cotaste.operators.ratings import usable_ratings
 from cotaste.operators.recommendations import top_lists
 from cotaste.plans.workspace import Workspace
 from cotaste.scaling.overlap import overlapped
-from cotaste.scaling.staging import scratch_path
 from cotaste.sources import layouts
-from cotaste.sources.filesystem import Location
 from cotaste.sources.tables import read_table
 from cotaste.sources.textfiles import export_lines, read_lines
 from cotaste.stores.base import Commit, Store
@@ -126,6 +122,8 @@ def erase_dormant_users(
 
     Each data set is first stored whole in the application's own folder. That copy is removed when its step ends,
     finished or not, so that only the erased one in ``out_dir`` remains. The input tables are left as they are.
+    If a killed run left its copy behind, a restart finishes the erasure and then fails with that copy's path. It
+    gives the receipt once the copy is gone.
     """
     space = Workspace(spark, data_dir, out_dir)
     tables = {name: read_table(spark, data_dir, name) for name in ("ratings", "watches")}
@@ -136,21 +134,10 @@ def erase_dormant_users(
     active = stack(*(rows.select("user_id") for rows in signs))
     label = "+".join(overlapped(spark, content_digest, [active, *tables.values(), *texts.values()]))
     erasure = Erasure(spark, space.output("erasure"), active, label)
-
-    @contextmanager
-    def stored_copy(name: str) -> Iterator[str]:
-        path = scratch_path(spark, name)
-        try:
-            if name in texts:
-                export_lines(texts[name], path)
-            else:
-                tables[name].write.parquet(path)
-            yield path
-        finally:
-            Location(spark, path).remove()
-
-    for name in (*tables, *texts):
-        erasure.erase(name, partial(stored_copy, name), text=name in texts)
+    for name, rows in tables.items():
+        erasure.erase(name, partial(erasure.working_copy, rows.write.parquet))
+    for name, lines in texts.items():
+        erasure.erase(name, partial(erasure.working_copy, partial(export_lines, lines)), text=True)
     return erasure.receipt()
 
 

@@ -6,6 +6,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
+from cotaste.jobs.erasure import LeftoverCopyError
 from cotaste.operators import sketches
 from cotaste.plans import deliveries, files_sql, lists, reports
 from cotaste.scaling.staging import run_folder
@@ -80,3 +81,21 @@ def test_an_erasure_that_was_stopped_ends_with_the_whole_receipt_and_no_erased_r
     written = file_times(tmp_path)
     assert rows(odd.run(deliveries.erase_dormant_users, out_dir=str(tmp_path))) == receipt
     assert file_times(tmp_path) == written and set(scratch.names()) == before
+
+
+def test_a_restart_names_the_copy_that_a_killed_erasure_left_behind(odd, tmp_path, monkeypatch):
+    append = CommitLog.append
+    with monkeypatch.context() as killed, pytest.raises(RuntimeError):
+        killed.setattr(CommitLog, "append", lambda log, entry: entry.label != "watches" and append(log, entry))
+        remove = Location.remove
+        killed.setattr(Location, "remove", lambda path: list(tmp_path.glob("erasure/*3-*")) or remove(path))
+        odd.run(deliveries.erase_dormant_users, out_dir=str(tmp_path))
+    with pytest.raises(LeftoverCopyError) as refusal:
+        odd.run(deliveries.erase_dormant_users, out_dir=str(tmp_path))
+    (leftover,) = refusal.value.paths
+    assert leftover in str(refusal.value) and rows(odd.spark.read.parquet(leftover)) == rows(odd.sql("FROM watches"))
+
+    Location(odd.spark, leftover).remove()
+    written = file_times(tmp_path)
+    receipt = rows(odd.run(deliveries.erase_dormant_users, out_dir=str(tmp_path)))
+    assert receipt == rows(odd.run(deliveries.erase_dormant_users)) and file_times(tmp_path) == written
