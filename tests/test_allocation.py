@@ -1,13 +1,30 @@
-"""The allocation in parallel steps against the greedy pass that defines it."""
+"""Deferred acceptance on a frontier against the greedy pass that defines the allocation."""
 
 import random
 from collections import Counter
 
 import pytest
 
+from cotaste.operators import allocation
 from cotaste.operators.allocation import allocate
+from cotaste.plans.common_sql import OWN_SCORES
 from cotaste.plans.lists import allocate_recommendations
-from tests.support import rows, table
+from tests.support import rows, runs, table
+
+SCORES, QUOTAS = "user_id long, item_id long, score double", "item_id long, quota long"
+
+
+def greedy(scores, quotas, per_user):
+    granted, by_user, by_item = [], Counter(), Counter()
+    for user, item, score in sorted(scores, key=lambda row: (-row[2], row)):
+        if by_user[user] < per_user and by_item[item] < quotas.get(item, 0):
+            by_user[user], by_item[item] = by_user[user] + 1, by_item[item] + 1
+            granted.append((user, by_user[user], item, score))
+    return sorted(granted)
+
+
+def allocated(spark, scores, quotas, per_user):
+    return rows(allocate(table(spark, scores, SCORES), table(spark, list(quotas.items()), QUOTAS), per_user))
 
 
 @pytest.mark.parametrize("session", ["spark", "cramped"])
@@ -16,14 +33,27 @@ def test_grants_equal_one_greedy_pass(request, session):
     scores = [(user, item, draw.randint(-2, 6) / 2) for user in range(70) for item in {0, *draw.sample(range(12), 2)}]
     scores += [(99, item, draw.randint(-2, 6) / 2) for item in range(80)]
     quotas = {0: 35, 1: 0, **{item: draw.randint(1, 9) for item in range(3, 80)}}
-    granted, by_user, by_item = [], Counter(), Counter()
-    for user, item, score in sorted(scores, key=lambda row: (-row[2], row)):
-        if by_user[user] < 2 and by_item[item] < quotas.get(item, 0):
-            by_user[user], by_item[item] = by_user[user] + 1, by_item[item] + 1
-            granted.append((user, by_user[user], item, score))
-    given = table(spark, scores, "user_id long, item_id long, score double")
-    assert rows(allocate(given, table(spark, list(quotas.items()), "item_id long, quota long"), 2)) == sorted(granted)
+    assert allocated(spark, scores, quotas, 2) == greedy(scores, quotas, 2)
+
+
+def test_users_who_all_want_the_same_items_read_their_lists_to_the_end(spark):
+    scores = [(user, item, float(-item)) for user in range(16) for item in range(30)]
+    quotas = {item: int(item >= 16) for item in range(30)}
+    assert allocated(spark, scores, quotas, 1) == [(user, 1, 16 + user, -16.0 - user) for user in range(14)]
+
+
+def test_the_steps_handle_only_a_small_part_of_the_pairs(spark, monkeypatch):
+    draw, handled, settled = random.Random(2), [], allocation._settled
+    monkeypatch.setattr(allocation, "_settled", lambda *call: handled.append(call[0].count()) or settled(*call))
+    scores = [(user, item, draw.random()) for user in range(200) for item in range(400)]
+    quotas = dict.fromkeys(range(400), 2)
+    assert allocated(spark, scores, quotas, 3) == greedy(scores, quotas, 3)
+    assert sum(handled) < len(scores) / 10
 
 
-def test_no_ratings_give_no_grants(spark, empty_dir):
-    assert rows(allocate_recommendations(spark, empty_dir)) == []
+@runs(allocate_recommendations)
+@pytest.mark.parametrize("dataset", ["sample", "medium", "odd", "empty"], indirect=True)
+def test_the_query_grants_unwatched_pairs_under_the_number_of_raters(query, dataset, outcome):
+    scores = rows(dataset.sql(f"WITH {OWN_SCORES} FROM scores ANTI JOIN watches USING (user_id, item_id)"))
+    quotas = dataset.ratings().groupby("item_id").user_id.nunique().to_dict()
+    assert rows(outcome.result) == greedy(scores, quotas, 3)
