@@ -6,6 +6,7 @@ from cotaste.frames import ITEM_PAIR, stack
 from cotaste.operators import recommendations
 from cotaste.operators.accounts import suspicious_accounts
 from cotaste.operators.allocation import allocate
+from cotaste.operators.coverage import covering_items
 from cotaste.operators.matrix import cooccurrence, mirrored, pair_counts, row_totals
 from cotaste.operators.ratings import audience_sizes, decayed_ratings, distinct_pairs
 from cotaste.operators.recommendations import top_items, top_lists
@@ -99,6 +100,11 @@ def allocate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return allocate(scores, audience_sizes(space.ratings, "quota"))
 
 
+def onboarding_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirty items for a sign-up questionnaire, chosen so that as many viewers as possible have seen one of them."""
+    return covering_items(Workspace(spark, data_dir).watches, picks=30)
+
+
 def item_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each item, the hundred best-scoring users who have not watched it."""
     space = Workspace(spark, data_dir)

@@ -8,8 +8,9 @@ from cotaste import schemas
 from cotaste.frames import stack
 from cotaste.operators import evaluation, quality, sketches
 from cotaste.operators.matrix import cooccurrence
-from cotaste.operators.ratings import USABLE, decayed_ratings, rating_statistics
+from cotaste.operators.ratings import USABLE, decayed_ratings, rating_statistics, usable_ratings
 from cotaste.operators.recommendations import fill_with_popular, top_items, top_lists
+from cotaste.operators.replay import scores_on_arrival
 from cotaste.operators.scoring import Scorer
 from cotaste.operators.titles import attach_titles
 from cotaste.plans.workspace import TRAINING_CUTOFF, Workspace
@@ -94,6 +95,12 @@ def compare_scoring_rules(spark: SparkSession, data_dir: str, cutoff: datetime =
     return stack(*(backtest.metrics(rows).selectExpr(f"'{rule}' AS rule", "*") for rule, rows in lists.items()))
 
 
+def replay_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every rated item, the score that its user had for it just before the rating arrived."""
+    delivered = Workspace(spark, data_dir).table("ratings", {**schemas.RATINGS, "received_at": "timestamp"})
+    return scores_on_arrival(usable_ratings(delivered))
+
+
 def predict_ratings_neighbors(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """Later ratings beside their prediction as co-occurrence-weighted means of the user's earlier ones."""
     train, test = evaluation.split_by_time(Workspace(spark, data_dir).timed_ratings, cutoff)

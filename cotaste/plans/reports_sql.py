@@ -149,3 +149,25 @@ FROM wanted LEFT JOIN weighted USING (user_id, item_id) LEFT JOIN means USING (i
 HEAVY_PAIRS = f"""
 WITH {RATED}, {matrix_of("rated")}
 SELECT item_a, item_b, cnt AS estimate FROM cells WHERE item_a < item_b QUALIFY cnt * 2000 >= sum(cnt) OVER ()"""
+
+SCORES_ON_ARRIVAL = f"""
+WITH {RATED},
+growth AS (
+    SELECT a.item_id AS source_item, b.item_id, greatest(a.received_at, b.received_at) AS since, count(*) AS step
+    FROM rated a JOIN rated b USING (user_id) GROUP BY ALL),
+cells AS (SELECT *, sum(step) OVER (PARTITION BY source_item, item_id ORDER BY since)::BIGINT AS cnt FROM growth),
+totals AS (
+    SELECT item_id, since, sum(sum(step)) OVER (PARTITION BY item_id ORDER BY since)::BIGINT AS total
+    FROM growth GROUP BY item_id, since),
+firsts AS (
+    SELECT f.*, coalesce(total, 0) AS item_total
+    FROM (SELECT user_id, item_id, min(received_at) AS received_at FROM rated GROUP BY ALL) f
+    ASOF LEFT JOIN totals t ON t.item_id = f.item_id AND f.received_at > t.since),
+pasts AS (
+    SELECT f.*, r.item_id AS source_item, r.rating
+    FROM firsts f LEFT JOIN rated r ON r.user_id = f.user_id AND r.received_at < f.received_at)
+SELECT user_id, p.item_id, received_at, count(rating) AS prior_ratings, item_total,
+       sum(printf('%.2f', (rating * cnt) / item_total)::DECIMAL(30, 2))::DOUBLE AS score
+FROM pasts p ASOF LEFT JOIN cells c
+    ON c.source_item = p.source_item AND c.item_id = p.item_id AND p.received_at > c.since
+GROUP BY ALL"""

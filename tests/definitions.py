@@ -92,6 +92,7 @@ DEFINITIONS = {
     reports.holdout_split: reports_sql.HOLDOUT_SPLIT,
     reports.ranking_metrics: reports_sql.RANKING_METRICS,
     reports.compare_scoring_rules: reports_sql.COMPARE_SCORING_RULES,
+    reports.replay_scores: reports_sql.SCORES_ON_ARRIVAL,
     reports.predict_ratings_neighbors: reports_sql.PREDICT_RATINGS_NEIGHBORS,
     reports.approx_heavy_pairs: reports_sql.HEAVY_PAIRS,
     streams.stream_load_ratings: streams_sql.STREAM_LOAD_RATINGS,
