@@ -1,9 +1,8 @@
 """Language identification: the language whose character model finds a text least surprising."""
 
 import json
-import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -12,9 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from cotaste.frames import summarize
-from cotaste.llm.batches import text_slices
+from cotaste.frames import stack, summarize
+from cotaste.llm.batches import lists, text_slices
 from cotaste.llm.kneser_ney import KneserNey, NGrams
+from cotaste.llm.rejection import Limit, least_score
 from cotaste.llm.stored_models import StoredModels
 from cotaste.scaling.staging import stage, staging_scope
 from cotaste.schemas import conform
@@ -22,26 +22,28 @@ from cotaste.schemas import conform
 UNDETERMINED = "und"
 
 _PREDICTION = {"lang_pred": "string", "score": "double", "cross_entropy": "double", "rejected": "boolean"}
-_CALIBRATION_SHARE = 10
-_ENTROPY_STEP = 0.01
+_FOLDS = 3
+# The steps of the calibration's histograms: in bits per character, in score, and in octaves of length.
+_ENTROPY_STEP, _SCORE_STEP, _LENGTH_STEP = 0.01, 0.01, 0.5
 # The factors among which calibration chooses, from the one that it takes without evidence.
 _SHARPNESSES = (1.0, 0.5, 2.0, 0.25, 4.0, 0.125, 8.0, 0.0625, 16.0)
-# However few texts calibrate a language, its limit is at least this multiple of their median cross-entropy.
-_LEAST_LIMIT = 1.75
+# A language that is likelier than all others together is never in doubt.
+_CLEAR_SCORE = 0.5
 
 
 @dataclass(frozen=True)
 class LanguageModels:
     """A model for each of ``languages``, with the cross-entropy ``limits`` above which a text is not in it.
 
-    ``sharpness`` turns differences in cross-entropy into probabilities.
+    ``sharpness`` turns differences in cross-entropy into probabilities, and one under ``min_score`` is in doubt.
     """
 
     languages: list[str]
     models: list[KneserNey] | StoredModels
     order: int
-    limits: list[float]
-    sharpness: float
+    limits: tuple[Limit, ...] = ()
+    sharpness: float = _SHARPNESSES[0]
+    min_score: float = 0.0
 
     def map_scored(self, rows: DataFrame, judge: Callable[..., pa.RecordBatch], schema: StructType | str) -> DataFrame:
         """What ``judge`` makes of each slice of ``rows``, its texts, and their bits per character by language."""
@@ -61,7 +63,7 @@ class LanguageModels:
 
 
 def train_language_models(
-    docs: DataFrame, order: int = 4, max_ngrams: int = 2_000_000, false_rejections: float = 0.001
+    docs: DataFrame, order: int = 4, max_ngrams: int = 2_000_000, false_rejections: float = 0.001, leeway: float = 1.75
 ) -> LanguageModels:
     """Models of the character n-grams of length ``order`` in all ``docs`` (text, lang) with a language and a letter.
 
@@ -69,42 +71,45 @@ def train_language_models(
     go to every task whole. Otherwise they stay in a table, and the rarer n-grams are scored by a join. That choice
     changes no result beyond the rounding of sums.
 
-    A tenth of the texts, chosen by hash so that copies stay together, is first scored by models of the rest. That
-    sets the sharpness with the least log loss, and each language's limit, which about ``false_rejections`` of its
-    own texts exceed. The final models count all texts.
+    Every text calibrates, copies once: it is scored by models of the two thirds of the texts that it does not hash
+    to. That sets the sharpness with the least log loss. The texts whose language is then recognised set each language's
+    limit, which rises as texts get shorter, and the least score; each test rejects half of ``false_rejections`` of
+    them. A limit is at least ``leeway`` times the language's median, which leaves room for passages in another one.
     """
     labelled = conform(docs, {"text": "string", "lang": "string"}, "docs")
     labelled = labelled.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'").selectExpr(
-        "*", f"pmod(xxhash64(text), {_CALIBRATION_SHARE}) = 0 AS calibrates"
-    )
-    seen = labelled.mapInArrow(partial(_count, order=order), "lang string, gram binary, count long, trial_count long")
-    counts = stage(
-        summarize(seen, ["lang", "gram"], count="sum(count)", trial_count="sum(trial_count)"),
-        languages="to_json(collect_set(lang))",
+        "*", "xxhash64(text) AS edition", f"pmod(edition, {_FOLDS}) AS fold"
     )
+    outside = [f"outside_{fold}" for fold in range(_FOLDS)]
+    schema = "lang string, gram binary, " + ", ".join(f"{name} long" for name in outside)
+    seen = labelled.mapInArrow(partial(_count, order=order), schema)
+    sums = summarize(seen, ["lang", "gram"], **{name: f"sum({name})" for name in outside})
+    count = f"({' + '.join(outside)}) DIV {_FOLDS - 1} AS count"
+    counts = stage(sums.selectExpr("*", count), languages="to_json(collect_set(lang))")
     languages = sorted(json.loads(counts.measures["languages"]))
     whole = counts.frame.toArrow() if counts.rows <= max_ngrams else None
 
-    def models_of(column: str) -> list[KneserNey] | StoredModels:
+    def models_of(column: str) -> LanguageModels:
         if whole is None:
             used = counts.frame.selectExpr("lang", "gram", f"{column} AS count").where("count > 0")
-            return StoredModels(used, languages, order, max_ngrams)
+            return LanguageModels(languages, StoredModels(used, languages, order, max_ngrams), order)
         tables = (whole.filter((pc.field("lang") == name) & (pc.field(column) > 0)) for name in languages)
-        return [KneserNey(_code_points(table["gram"], order), table[column].to_numpy()) for table in tables]
+        models = [KneserNey(_code_points(table["gram"], order), table[column].to_numpy()) for table in tables]
+        return LanguageModels(languages, models, order)
 
     with staging_scope():
-        trial = LanguageModels(languages, models_of("trial_count"), order, [], _SHARPNESSES[0])
-        limits, sharpness = _calibrate(trial, labelled.where("calibrates"), false_rejections)
-    models = models_of("count")
+        trials = (_tried(models_of(name), labelled.where(f"fold = {fold}")) for fold, name in enumerate(outside))
+        calibration = _calibrate(stack(*trials), len(languages), false_rejections / 2, leeway)
+    models = replace(models_of("count"), **calibration)
     counts.discard()
-    return LanguageModels(languages, models, order, limits, sharpness)
+    return models
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels, min_score: float = 0.5) -> DataFrame:
+def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """``docs`` with ``lang_pred``, its probability ``score``, its ``cross_entropy`` and ``rejected``.
 
     Only ``text`` is read, and all of it. The lowest cross-entropy per character wins, on a tie the first language
-    by name. A text is rejected if that exceeds the language's limit or the score is under ``min_score``.
+    by name. A text is rejected if that exceeds the language's limit for its length, or if its score is in doubt.
 
     A null text or one without a letter is ``und``, scores 0 and is rejected. If no language was learned, every text
     is ``und`` and only those are rejected. Every row is judged on its own, repeated or not. The new columns replace
@@ -114,13 +119,13 @@ def identify_languages(docs: DataFrame, models: LanguageModels, min_score: float
     kept = docs.drop(*added.names)
     # Python tasks cannot be handed a column whose name holds a dot, so the others travel under numbers.
     rows = kept.toDF(*(name if name == "text" else f"column_{place}" for place, name in enumerate(kept.columns)))
-    predict = partial(_predict, models.languages, models.limits, models.sharpness, min_score)
+    predict = partial(_predict, models.languages, models.limits, models.sharpness, models.min_score)
     return models.map_scored(rows, predict, StructType([*rows.schema, *added])).toDF(*kept.columns, *added.names)
 
 
 def _predict(
     languages: list[str],
-    limits: list[float],
+    limits: tuple[Limit, ...],
     sharpness: float,
     min_score: float,
     rows: pa.RecordBatch,
@@ -132,11 +137,13 @@ def _predict(
     if languages:
         best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
         scores = np.where(letterless, 0.0, _posteriors(entropies, texts, sharpness).max(axis=1))
+        lengths = _lengths(texts)
+        allowed = np.array([limit.at(lengths) for limit in limits])[best, np.arange(len(best))]
         added = [
             pa.array([*languages, UNDETERMINED]).take(np.where(letterless, len(languages), best)),
             pa.array(scores),
             pa.array(lowest, mask=letterless),
-            pa.array(letterless | (scores < min_score) | (lowest > np.array(limits)[best])),
+            pa.array(letterless | (scores < min_score) | (lowest > allowed)),
         ]
     else:
         unknown = (UNDETERMINED, 0.0, pa.scalar(None, pa.float64()))
@@ -145,58 +152,65 @@ def _predict(
 
 
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    """Rows (lang, gram, count, trial_count); the last leaves out the texts that calibrate."""
+    """Rows (lang, gram) with the n-gram's count in the texts ``outside`` each fold."""
     by_language = (batch.filter(pc.equal(batch["lang"], name)) for batch in batches for name in batch["lang"].unique())
     for rows, texts in text_slices(by_language, 2 << 20):
         ngrams = NGrams.of(texts, order)
-        in_trial = np.repeat(~rows["calibrates"].to_numpy(False), np.diff(ngrams.bounds))
-        yield pa.record_batch(
-            {
-                "lang": pa.repeat(rows["lang"][0], len(ngrams.distinct)),
-                "gram": ngrams.as_bytes(),
-                "count": np.bincount(ngrams.running),
-                "trial_count": np.bincount(ngrams.running[in_trial], minlength=len(ngrams.distinct)),
-            }
-        )
+        folds, kinds = np.repeat(rows["fold"].to_numpy(), np.diff(ngrams.bounds)), len(ngrams.distinct)
+        inside = np.bincount(folds * kinds + ngrams.running, minlength=_FOLDS * kinds).reshape(_FOLDS, kinds)
+        outside = {f"outside_{fold}": counts for fold, counts in enumerate(inside.sum(axis=0) - inside)}
+        yield pa.record_batch({"lang": pa.repeat(rows["lang"][0], kinds), "gram": ngrams.as_bytes(), **outside})
 
 
 def _code_points(grams: pa.ChunkedArray, order: int) -> np.ndarray:
     return np.frombuffer(b"".join(grams.to_numpy()), "<u4").reshape(-1, order)
 
 
-def _calibrate(trial: LanguageModels, held_out: DataFrame, false_rejections: float) -> tuple[list[float], float]:
-    """The limits and the sharpness, from a histogram of how the ``trial`` models fare on ``held_out`` texts."""
-    losses = [f"loss_{number}" for number in range(len(_SHARPNESSES))]
+def _tried(trial: LanguageModels, held_out: DataFrame) -> DataFrame:
+    """How each distinct text of ``held_out`` fares under the ``trial`` models, with a score for each sharpness."""
     languages = trial.languages
 
     def measure(rows: pa.RecordBatch, texts: pa.StringArray, entropies: np.ndarray) -> pa.RecordBatch:
         truth = np.arange(len(rows)), pc.index_in(rows["lang"], pa.array(languages)).to_numpy()
-        # The floor keeps a few wrong labels from deciding the sharpness.
-        each = [-np.log(np.maximum(_posteriors(entropies, texts, factor)[truth], 1e-3)) for factor in _SHARPNESSES]
-        steps = np.ceil(entropies[truth] / _ENTROPY_STEP).astype(np.int32)
-        return pa.record_batch([truth[1], steps, *each], ["language", "step", *losses])
+        scores = np.column_stack([_posteriors(entropies, texts, factor)[truth] for factor in _SHARPNESSES])
+        return pa.record_batch(
+            {
+                "edition": rows["edition"],
+                "language": truth[1],
+                "recognised": entropies.argmin(axis=1) == truth[1],
+                "entropy": np.ceil(entropies[truth] / _ENTROPY_STEP) * _ENTROPY_STEP,
+                "length": np.exp2(np.rint(np.log2(_lengths(texts)) / _LENGTH_STEP) * _LENGTH_STEP),
+                "scores": lists(np.arange(len(rows) + 1) * len(_SHARPNESSES), scores.ravel().astype(np.float32)),
+            }
+        )
+
+    schema = "edition long, language int, recognised boolean, entropy double, length double, scores array<float>"
+    return stage(trial.map_scored(held_out, measure, schema).dropDuplicates(["edition", "language"])).frame
+
 
-    schema = ", ".join(["language int", "step int", *(f"{name} double" for name in losses)])
-    measured = trial.map_scored(held_out.where(held_out["lang"].isin(languages)), measure, schema)
-    sums = {name: f"sum(decimal({name} * 1000))" for name in losses}
-    histogram = sorted(summarize(measured, ["language", "step"], texts="count(*)", **sums).collect())
-    sharpness = _SHARPNESSES[int(np.argmin([sum(row[name] for row in histogram) for name in losses]))]
-    by_language = ([row for row in histogram if row.language == number] for number in range(len(trial.languages)))
-    return [_limit(rows, false_rejections) for rows in by_language], sharpness
+def _calibrate(tried: DataFrame, languages: int, rate: float, leeway: float) -> dict[str, object]:
+    """The ``limits``, ``sharpness`` and ``min_score``, from histograms of all ``tried`` texts."""
+    # The floor keeps a few wrong labels from deciding the sharpness.
+    loss = "coalesce(sum(bigint(-1000 * ln(greatest(scores[{}], 0.001F)))), 0)".format
+    best = int(np.argmin(tried.selectExpr(*map(loss, range(len(_SHARPNESSES)))).first()))
+    right = tried.where("recognised").selectExpr("*", f"floor(scores[{best}] / {_SCORE_STEP}) AS score")
+    by_score = summarize(right, "score", texts="count(*)").toArrow()
+    doubtful = _SCORE_STEP * least_score(by_score["score"].to_numpy(), by_score["texts"].to_numpy(), rate)
+    cell = ["language", "entropy", "length"]
+    cells = summarize(right, cell, texts="count(*)").toArrow().sort_by([(name, "ascending") for name in cell])
+    histograms = (cells.filter(pc.field("language") == number).columns[1:] for number in range(languages))
+    limits = tuple(Limit.fit(*(column.to_numpy() for column in columns), rate, leeway) for columns in histograms)
+    return {"limits": limits, "sharpness": _SHARPNESSES[best], "min_score": min(_CLEAR_SCORE, doubtful)}
 
 
-def _limit(histogram: list, false_rejections: float) -> float:
-    if not histogram:
-        return math.inf
-    reached = np.cumsum([row.texts for row in histogram])
-    places = np.searchsorted(reached / reached[-1], [0.5, 1 - false_rejections])
-    median, high = (histogram[place].step for place in places)
-    return max(high, _LEAST_LIMIT * median) * _ENTROPY_STEP
+def _lengths(texts: pa.StringArray) -> np.ndarray:
+    """The number of n-grams in each text."""
+    return pc.utf8_length(texts).to_numpy() + 1.0
 
 
 def _posteriors(entropies: np.ndarray, texts: pa.StringArray, sharpness: float) -> np.ndarray:
     """Probabilities by text and language. A mean over n characters is about √n times surer than one character."""
-    sureness = sharpness * np.sqrt(pc.utf8_length(texts).to_numpy() + 1.0)
+    sureness = sharpness * np.sqrt(_lengths(texts))
     odds = np.exp2((entropies.min(axis=1, keepdims=True) - entropies) * sureness[:, None])
     return odds / odds.sum(axis=1, keepdims=True)
 

@@ -10,6 +10,7 @@ import pytest
 
 from cotaste.llm.kneser_ney import CODE_POINTS, DISCOUNT, KneserNey, NGrams
 from cotaste.llm.language import identify_languages, train_language_models
+from cotaste.llm.rejection import Limit, least_score
 from tests.llm.corpus import SYLLABLES, TEXTS, prose, with_clashes
 from tests.support import rows, table
 
@@ -94,3 +95,35 @@ def test_models_too_large_to_send_keep_every_ngram(request, session, max_ngrams)
         counts = Counter(gram for other, lang in known if lang == guess for gram in grams_of(other))
         expected = np.mean([-math.log2(probability(counts, gram)) for gram in grams_of(text)])
         assert entropy == pytest.approx(expected, rel=1e-5)
+
+
+@pytest.mark.parametrize("texts", [300, 100_000])
+def test_a_limit_rejects_the_asked_share_at_every_length(texts):
+    random_numbers = np.random.default_rng(4)
+
+    def entropies(lengths):
+        return 2 + 0.1 * np.sqrt(1 + 400 / lengths) * random_numbers.laplace(size=len(lengths))
+
+    lengths = np.exp2(random_numbers.integers(3, 14, texts))
+    limit = Limit.fit(entropies(lengths), lengths, np.ones(texts, int), rate=0.005, leeway=1)
+    for length in (8, 200, 8000):
+        unseen = np.full(100_000, length)
+        assert 0.001 < np.mean(entropies(unseen) > limit.at(unseen)) < 0.015
+
+
+def test_no_score_is_in_doubt_until_enough_texts_can_tell():
+    scores = np.array([0.9, 0.2, 0.4])
+    assert [least_score(scores, np.array([texts, 1, 1]), 0.01) for texts in (90, 120, 220, 320)] == [0, 0.2, 0.4, 0.9]
+
+
+@pytest.mark.parametrize("quarter", [0, 1, 3])
+def test_good_texts_of_any_split_and_length_stay_and_foreign_ones_go(spark, medium_dir, quarter):
+    docs, labels = (spark.read.parquet(f"{medium_dir}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = f"crc32(string(doc_id)) % 4 = {quarter}"
+    forms = docs.where(held_out).join(labels.where("quality = 1"), "doc_id").selectExpr(
+        """stack(4, 'whole', text, 'short', substring_index(text, ' ', 3), 'longer', substring_index(text, ' ', 12),
+            'foreign', translate(lower(text), 'abcdefghilmnoprstuv', 'абцдефгхилмнопрстув')) AS (form, text)"""
+    )
+    judged = identify_languages(forms, train_language_models(docs.where(f"NOT {held_out}")))
+    rejected = judged.select("form", "rejected").toArrow().to_pandas().groupby("form").rejected.mean()
+    assert rejected.pop("foreign") >= 0.95 and rejected.max() <= 0.02
