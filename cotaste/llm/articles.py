@@ -2,13 +2,18 @@
 
 import math
 from bisect import bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
+from dataclasses import dataclass
+from functools import cached_property
 
-from cotaste.llm.markup import FURNITURE, HEADINGS, NAMELESS, PROSE, tag_of
+from cotaste.llm.markup import FURNITURE, HEADINGS, HINT, NAMELESS, PROSE, forget_names, names_of, tag_of
 from cotaste.llm.wrappers import GROUP, TEXT, Part, match
 
 # How much more the text of a box counts if the markup calls it an article or if it starts at a headline.
 _DECLARED = 4
+# How much less it counts for each name around it that hints at furniture, and the least that overrules such a name.
+_HINTED = 4
+_CONVINCING_CHARS = 100
 # A slot is template if it varies this much less than the article's text, and a menu if so much of it is links.
 _TEMPLATE_VARIETY = 0.25
 _MENU_LINKS = 0.7
@@ -17,132 +22,211 @@ _INSERT_SHARE = 0.25
 
 
 def article_text(page: Part, wrapper: Part) -> str:
-    """The blocks of the article in ``page``, one to a line.
+    """The blocks of the article in ``page``, one to a line. ``page`` is used up.
 
     The article is the box whose paragraphs hold the most text that is outside links and differs from page to page,
     with the boxes of its kind that continue it, or the ``article`` element around it. Furniture, template text,
-    menus and inserts in there are left out, and a headline that stands just outside is taken in.
+    menus and inserts in there are left out, and a headline that stands just outside is taken in. An id or a class
+    that sounds like furniture is only a hint: it is overruled if the site keeps its best text there.
     """
-    return _Page(page, match(wrapper, page)).article()
+    return Site(wrapper).article_text(page)
 
 
-class _Page:
-    """The parts of a page, each with what the site's wrapper knows of it. Other parts speak for themselves."""
+@dataclass(slots=True)
+class _Place:
+    """Where a part stands: the nearest ``element`` above it, and the nearest ``box`` and ``article`` from itself up.
 
-    def __init__(self, root: Part, matches: dict[Part, Part]):
-        self._root = root
-        self._parts = root.walk()
-        self._site = {part: matches.get(part, part) for part in self._parts}
-        self._tags = {part: tag_of(part) for part in self._parts}
-        self._parents = {child: part for part in self._parts for child in part.children}
-        self._titles = [slot for slot in self._parts if slot.blocks and self._holder(slot) == "h1"]
+    ``path`` is a hash of the labels down to it, and ``hints`` of them hint at furniture. It is ``vouched`` for if an
+    ``article`` or ``main`` element stands within the last of those.
+    """
+
+    tag: str
+    parent: Part | None
+    element: Part
+    box: Part
+    article: Part | None = None
+    path: int = 0
+    in_furniture: bool = False
+    hints: int = 0
+    vouched: bool = False
+
+
+class _Outline:
+    """The places of the parts under ``root``, each with what the wrapper knows of it. Others speak for themselves."""
+
+    def __init__(self, root: Part, matches: dict[Part, Part], own_labels: dict[Part, str]):
+        self.root = root
+        self.parts = root.walk()
+        self.known = {part: matches.get(part, part) for part in self.parts}
+        self.places = {root: _Place(tag_of(root), None, root, root)}
+        for parent in self.parts:
+            for part in parent.children:
+                self.places[part] = self._place(part, parent, own_labels.get(part, part.label))
+
+    def _place(self, part: Part, parent: Part, label: str) -> _Place:
+        above, tag, hinted = self.places[parent], tag_of(part), label[0] == HINT
+        is_paragraph = tag in PROSE or tag in (TEXT, GROUP)
+        is_paragraph |= self.known[part].repeated and all(child.label[0] == TEXT for child in part.children)
+        return _Place(
+            tag,
+            parent,
+            element=above.element if above.tag == GROUP else parent,
+            box=above.box if is_paragraph else part,
+            article=part if tag == "article" else above.article,
+            path=above.path if tag == GROUP else hash((above.path, label)),
+            in_furniture=above.in_furniture or label[0] == FURNITURE,
+            hints=above.hints + hinted,
+            vouched=tag in ("article", "main") or (above.vouched and not hinted),
+        )
+
+    def holder(self, slot: Part) -> str:
+        """The tag of the element that a text stands in."""
+        return self.places[self.places[slot].element].tag
+
+    @cached_property
+    def worths(self) -> dict[Part, float]:
+        """How well each box would serve as the article, by the varying, unlinked text of one of its uses on the site.
+
+        A box under a hint is listed only if the markup vouches for it or its text is long. On a single page, where
+        nothing is known to vary, long text also needs a heading.
+        """
+        texts, headings = Counter(), defaultdict(set)
+        for slot in self.parts:
+            place, known = self.places[slot], self.known[slot]
+            if place.tag == TEXT and not place.in_furniture and not known.is_fixed:
+                texts[place.box] += known.variety * (known.chars - known.link_chars) / self.known[place.box].uses
+                headings[place.box] |= HEADINGS & {self.holder(slot)}
+        worths = {}
+        for box, chars in texts.items():
+            place = self.places[box]
+            declared = place.vouched + ("h1" in headings[box])
+            convincing = chars >= _CONVINCING_CHARS and (self.known[box].pages > 1 or headings[box])
+            if declared or convincing or not place.hints:
+                worths[box] = chars * _DECLARED**declared * _HINTED**-place.hints
+        return worths
+
+
+class Site(_Outline):
+    """A ``wrapper``, prepared to extract the articles of many pages."""
+
+    def __init__(self, wrapper: Part):
+        super().__init__(wrapper, {}, {})
+        self._names = names_of(wrapper)
+
+    def article_text(self, page: Part) -> str:
+        own_labels = {}
+        if unknown := names_of(page) - self._names:
+            own_labels = {part: part.label for part in page.walk()}
+            forget_names(page, unknown)
+        return _Page(page, match(self.root, page), own_labels, self).article()
+
+
+class _Page(_Outline):
+    """The outline of one page, beside that of its ``site``."""
+
+    def __init__(self, root: Part, matches: dict[Part, Part], own_labels: dict[Part, str], site: Site):
+        super().__init__(root, matches, own_labels)
+        self._titles = [slot for slot in self.parts if slot.blocks and self.holder(slot) == "h1"]
         self._title_places = sorted(number for title in self._titles for number, _ in title.blocks)
-        self._chars = sum(part.chars for part in self._parts)
+        self._overruled = self._around_the_page() | self._around_the_best_box(site)
 
     def article(self) -> str:
-        weights = {slot: self._weight(slot) for slot in self._slots(self._root)}
+        weights = {slot: self._weight(slot) for slot in self._slots(self.root)}
         if not any(weights.values()):
             return ""
-        boxes = {slot: self._box_of(slot) for slot in weights}
         contents = defaultdict(list)
-        for slot, box in boxes.items():
-            contents[box].append(slot)
+        for slot in weights:
+            contents[self.places[slot].box].append(slot)
         body = max(contents, key=lambda box: sum(map(weights.get, contents[box])) * self._standing(box, contents[box]))
-        main = max(contents[body], key=weights.get)
+        main, place = max(contents[body], key=weights.get), self.places[body]
         sections = {box for box in contents if box is body or self._continues(box, body)}
-        article = next((part for part in self._lineage(body) if self._tags[part] == "article"), None)
 
-        slots = [slot for region in ([article] if article else sections) for slot in self._slots(region)]
-        if not article and (len(sections) > 1 or self._site[body].uses > self._site[body].pages):
-            slots += [slot for slot in contents[self._box_of(self._parents[body])] if self._holder(slot) in PROSE]
+        slots = [slot for region in ([place.article] if place.article else sections) for slot in self._slots(region)]
+        if not place.article and (len(sections) > 1 or self.known[body].uses > self.known[body].pages):
+            slots += [slot for slot in contents[self.places[place.parent].box] if self.holder(slot) in PROSE]
         chosen = [
             slot
             for slot in slots
             if slot is main or not self._is_template(slot, main)
-            if boxes[slot] in sections or not self._is_insert(slot, main)
+            if self.places[slot].box in sections or not self._is_insert(slot, main)
         ]
         blocks = [block for slot in chosen for block in slot.blocks]
         if set(self._titles).isdisjoint(chosen):
-            blocks += self._headline(article or body, before=main.blocks[0])
+            blocks += self._headline(place.article or body, main.blocks[0], set(weights))
         return "\n".join([text for _, text in sorted(blocks)])
 
     def _slots(self, top: Part) -> list[Part]:
         """The texts under ``top`` that are outside furniture."""
         parts = [top]
         for part in parts:
-            parts.extend(child for child in part.children if child.label[0] != FURNITURE or self._wraps_page(child))
+            parts += (one for one in part.children if one.label[0] not in (FURNITURE, HINT) or one in self._overruled)
         return [part for part in parts if part.blocks]
 
-    def _wraps_page(self, part: Part) -> bool:
-        """Whether an element that is named like furniture holds the article, as a form around the whole body does."""
-        inside = part.walk()
-        tags = {self._tags[each] for each in inside}
-        return ("main" in tags or {"h1", "p"} <= tags) and 2 * sum(each.chars for each in inside) > self._chars
+    def _around_the_page(self) -> set[Part]:
+        """The elements that hold the article whatever they are called, as a form around the whole body does."""
+        chars, tags = Counter(), defaultdict(set)
+        for part in reversed(self.parts):
+            place = self.places[part]
+            chars[part] += part.chars
+            chars[place.parent] += chars[part]
+            if place.tag in ("main", "h1", "p"):
+                tags[part].add(place.tag)
+            if part in tags:
+                tags[place.parent] |= tags[part]
+        holders = (part for part, inside in tags.items() if "main" in inside or {"h1", "p"} <= inside)
+        return {part for part in holders if 2 * chars[part] > chars[self.root]}
+
+    def _around_the_best_box(self, site: Site) -> set[Part]:
+        """The elements around the page's best box, unless the site usually has a better one on the same pages."""
+        if not any(place.hints for place in self.places.values()) or not self.worths:
+            return set()
+        best = max(self.worths, key=self.worths.get)
+        elsewhere = site.root.pages - self.known[best].pages
+        rivals = (worth for box, worth in site.worths.items() if box is not self.known[best] and box.pages > elsewhere)
+        if max(rivals, default=0) > site.worths.get(self.known[best], self.worths[best]):
+            return set()
+        around = [best]
+        while parent := self.places[around[-1]].parent:
+            around.append(parent)
+        return set(around)
 
     def _weight(self, slot: Part) -> float:
         """The unlinked characters of a slot, between this page's and the site's mean, as far as they vary."""
-        site = self._site[slot]
+        site = self.known[slot]
         return site.variety * math.sqrt((slot.chars - slot.link_chars) * (site.chars - site.link_chars) / site.pages)
 
-    def _lineage(self, part: Part) -> list[Part]:
-        parts = [part]
-        while parts[-1] is not self._root:
-            parts.append(self._parents[parts[-1]])
-        return parts
-
-    def _holder(self, slot: Part) -> str:
-        """The tag of the element that a text stands in."""
-        parent = self._parents[slot]
-        return self._holder(parent) if self._tags[parent] == GROUP else self._tags[parent]
-
-    def _box_of(self, part: Part) -> Part:
-        return next(each for each in self._lineage(part) if not self._is_paragraph(each))
-
     def _continues(self, box: Part, body: Part) -> bool:
         """Whether ``box`` has the same name and the same place as ``body``, like the part of a text after an advert."""
-        paths = ([part.label for part in self._lineage(each) if self._tags[part] != GROUP] for each in (box, body))
-        return box.label == body.label and not box.label.startswith(NAMELESS) and next(paths) == next(paths)
-
-    def _is_paragraph(self, part: Part) -> bool:
-        if self._tags[part] in PROSE or self._tags[part] in (TEXT, GROUP):
-            return True
-        return self._site[part].repeated and all(child.blocks for child in part.children)
+        return self.places[box].path == self.places[body].path and not box.label.startswith(NAMELESS)
 
     def _standing(self, box: Part, slots: list[Part]) -> float:
         """A factor for the text of a box. One of many records, such as a reader's comment, counts for its share."""
-        declared = any(self._tags[part] == "article" for part in self._lineage(box))
+        declared = self.places[box].article is not None
         start = min(min(slot.blocks)[0] for slot in slots)
         earlier = bisect_right(self._title_places, start)
         closeness = 1 / max(1, start - self._title_places[earlier - 1]) if earlier else 0
-        return _DECLARED ** (declared + closeness) * self._site[box].pages / self._site[box].uses
+        return _DECLARED ** (declared + closeness) * self.known[box].pages / self.known[box].uses
 
     def _is_template(self, slot: Part, main: Part) -> bool:
-        site, article, tag = self._site[slot], self._site[main], self._holder(slot)
+        site, article, tag = self.known[slot], self.known[main], self.holder(slot)
         if tag in HEADINGS:
             return False
         usual = 5 * site.pages >= article.pages
-        fixed = len(site.digests) == 1 < min(len(article.digests), site.pages) and site.pages >= article.pages
+        fixed = site.is_fixed and len(article.digests) > 1 and site.pages >= article.pages
         if fixed or (usual and site.variety <= _TEMPLATE_VARIETY * article.variety):
             return True
         return site.link_chars > _MENU_LINKS * site.chars and (tag != "p" or (usual and site.pages > 2))
 
     def _is_insert(self, slot: Part, main: Part) -> bool:
-        site, article = self._site[slot], self._site[main]
+        site, article = self.known[slot], self.known[main]
         short = site.chars / site.uses < _INSERT_SHARE * article.chars / article.pages
-        return short and self._holder(slot) == "div" and self._holder(main) == "p"
-
-    def _headline(self, region: Part, before: tuple[int, str]) -> list[tuple[int, str]]:
-        """The last top heading before the article's text, if it differs from page to page or is no site's name."""
-        blocks = [
-            block
-            for slot in self._titles
-            if len(self._site[slot].digests) > 1 or self._is_local(slot, region)
-            for block in slot.blocks
-            if block < before
-        ]
-        return sorted(blocks)[-1:]
+        return short and self.holder(slot) == "div" and self.holder(main) == "p"
+
+    def _headline(self, region: Part, before: tuple[int, str], open_slots: set[Part]) -> list[tuple[int, str]]:
+        """The last top heading before the article's text, unless it is the site's name.
 
-    def _is_local(self, title: Part, region: Part) -> bool:
-        """Whether a heading stands in the region or, if no other page can tell, at least outside furniture."""
-        lineage = self._lineage(title)[:-1]
-        return region in lineage or (self._site[title].pages == 1 and all(p.label[0] != FURNITURE for p in lineage))
+        It must differ from page to page, stand in the region or, if no other page can tell, be outside furniture.
+        """
+        local = {*region.walk(), *(slot for slot in open_slots if self.known[slot].pages == 1)}
+        titles = (slot for slot in self._titles if len(self.known[slot].digests) > 1 or slot in local)
+        return sorted(block for slot in titles for block in slot.blocks if block < before)[-1:]

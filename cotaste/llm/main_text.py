@@ -7,80 +7,137 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cotaste.frames import summarize
-from cotaste.llm.articles import article_text
+from cotaste.llm.articles import Site
 from cotaste.llm.batches import text_slices
-from cotaste.llm.markup import read_page
+from cotaste.llm.markup import forget_names, names_of, read_page
 from cotaste.llm.tables import PAGES
 from cotaste.llm.wrappers import Part, generalise, prune
-from cotaste.scaling.joins import lookup
+from cotaste.scaling.groups import with_group_values
+from cotaste.scaling.joins import join_once, lookup
 from cotaste.scaling.ranking import with_position
-from cotaste.scaling.staging import stage
+from cotaste.scaling.staging import Staged, stage
 from cotaste.schemas import conform
 
 _HOST = r"lower(regexp_extract(coalesce(url, ''), r'^(?:[\w+.-]*:?//)?(?:[^/?#@]*@)?([^/?#:]*)', 1))"
+_LAYOUT = ["host", "layout"]
 _CACHED_WRAPPERS = 256
+# A name that fewer than one in so many pages of a host share sets those pages apart, if they are enough to compare.
+_RAREST_COMMON_NAME, _FEWEST_PAGES = 16, 3
+# A part that fewer than one in so many pages of a layout have tells nothing about the layout.
+_RAREST_PART = 128
 
 
-def infer_wrappers(pages: DataFrame, fan_in: int = 256, most_parts: int = 2000) -> DataFrame:
-    """For each ``host`` of ``pages`` (page_id, url, html): its ``wrapper`` and that as a readable ``pattern``.
+def infer_wrappers(pages: DataFrame, fan_in: int = 256) -> DataFrame:
+    """For each ``host`` and ``layout`` of ``pages`` (page_id, url, html): ``n_pages``, ``wrapper`` and ``pattern``.
 
     Every page takes part, copies once. It is reduced to its structure where it is read, so no HTML is shuffled. The
-    structures of a host are sorted by layout and aligned in batches of ``fan_in``, and the results again, until one
-    is left; a host of any size is spread over many tasks that way. Nothing is forgotten on the way. A finished
-    wrapper of more than ``most_parts`` sheds only the parts of single pages, so it grows with the host's layouts.
-    """
-
-    def structures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, sources in text_slices(batches):
-            layouts, wrappers = zip(*((page.layout(), page.to_json()) for page in map(read_page, sources.to_pylist())))
-            yield pa.record_batch({"host": rows["host"], "layout": pa.array(layouts), "wrapper": pa.array(wrappers)})
+    names of elements are then counted by host. One that a single page has is forgotten. One that a few pages share
+    marks a ``layout`` of their own, and all other pages have the layout ''.
 
-    def aligned(batch: pa.Table) -> pa.Table:
-        wrapper = reduce(generalise, map(Part.from_json, sorted(batch["wrapper"].to_pylist())))
-        number, batches = batch["batch"][0].as_py(), batch["batches"][0].as_py()
-        if batches == 1:
-            prune(wrapper, most_parts)
-        keys = {"host": batch["host"][:1], "batch": [number // fan_in], "batches": [-(-batches // fan_in)]}
-        return pa.table({**keys, "wrapper": [wrapper.to_json()], "pattern": [wrapper.pattern()]})
-
-    read = _with_hosts(pages).select("host", "text").mapInArrow(structures, "host string, layout long, wrapper string")
-    numbered = with_position(read.distinct().selectExpr("*", "xxhash64(wrapper) AS lot"), "host", "layout", "lot")
-    hosts = stage(
-        summarize(numbered, "host", start="min(position)", batches=f"ceil(count(*) / {fan_in})"),
-        most="coalesce(max(batches), 1)",
-    )
-    wrappers = lookup(numbered, hosts, "host", rescan=True).selectExpr("*", f"(position - start) DIV {fan_in} AS batch")
-    unmerged, schema = hosts.measures["most"], "host string, batch long, batches long, wrapper string, pattern string"
-    while unmerged:
-        wrappers = wrappers.select("host", "batch", "batches", "wrapper").groupBy("host", "batch")
-        wrappers = wrappers.applyInArrow(aligned, schema)
-        unmerged = -(-unmerged // fan_in) if unmerged > 1 else 0
-    return wrappers.drop("batch", "batches")
+    A layout's structures are aligned in batches of ``fan_in``, and the results again, until one is left. Rare parts
+    are shed on the way. So a host of any size is spread over many tasks, and no wrapper grows with its host.
+    """
+    return _inferred(_structures(pages), fan_in)
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """``page_id``, ``url`` and the ``text`` of the article for each row of ``pages`` (page_id, url, html).
 
-    Each page is matched whole against its host's row of ``wrappers``, which are inferred from ``pages`` unless given.
+    Each page is matched whole against its layout's row of ``wrappers``, which are inferred from ``pages`` unless given.
     Character references are decoded, white space within a block becomes one space, and blocks are joined by line
     feeds. What a wrapper does not cover, or a page of an unknown host, is judged on that page's own evidence.
 
-    Null HTML is empty, a page without an article has an empty text, and no page is cut, however long. Of two boxes
-    that tie for the article, the outer or earlier wins. Null and unreadable addresses share one host. Repeated rows
-    each keep their own result row. Other columns are ignored, and no rows give no rows.
+    Null HTML is empty, a page without an article has an empty text, and no page is cut, however long or deeply nested.
+    Of two boxes that tie for the article, the outer or earlier wins. Null and unreadable addresses share one host.
+    Repeated rows each keep their own result row. Other columns are ignored, and no rows give no rows.
     """
+    structures = _structures(pages) if wrappers is None else None
+    known = stage((_inferred(structures) if structures else wrappers).drop("pattern"), apart="count_if(layout <> '')")
+    placed = _with_hosts(pages).selectExpr("*", "'' AS layout")
+    if known.measures["apart"]:
+        names = (structures or _structures(pages)).frame.selectExpr("host", "edition", "explode(names) AS layout")
+        marked = lookup(names, known.frame.select(*_LAYOUT, "n_pages"), _LAYOUT, rescan=True)
+        layouts = summarize(marked, "edition", layout="max_by(layout, struct(n_pages, layout))")
+        placed = lookup(_with_hosts(pages), layouts, "edition", "left", rescan=True).fillna("", "layout")
+    wrapped = lookup(placed, known, _LAYOUT, "left", rescan=True).select("page_id", "url", "text", "wrapper")
+    return wrapped.mapInArrow(_extract, "page_id long, url string, text string")
+
+
+def _with_hosts(pages: DataFrame) -> DataFrame:
+    """The pages with their ``host``, their HTML as ``text``, and a hash of both, the ``edition``."""
+    hosted = conform(pages, PAGES, "pages").selectExpr("page_id", "url", f"{_HOST} AS host", "html AS text")
+    return hosted.selectExpr("*", "unhex(md5(concat_ws('/', host, text))) AS edition")
+
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        load = lru_cache(_CACHED_WRAPPERS)(lambda stored: Part.from_json(stored) if stored else None)
+def _structures(pages: DataFrame) -> Staged:
+    """Each edition's own expression as a ``wrapper``, with its ``shape``, its ``names`` and a hash, ``structure``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, sources in text_slices(batches):
-            read = zip(map(read_page, sources.to_pylist()), map(load, rows["wrapper"].to_pylist()))
-            texts = pa.array([article_text(page, wrapper or page) for page, wrapper in read], pa.string())
-            yield rows.select(["page_id", "url"]).append_column("text", texts)
+            read_pages = map(read_page, sources.to_pylist())
+            shapes, names, wrappers = zip(*((page.shape(), [*names_of(page)], page.to_json()) for page in read_pages))
+            found = {"shape": shapes, "names": pa.array(names, pa.list_(pa.string())), "wrapper": wrappers}
+            yield pa.record_batch({"host": rows["host"], "edition": rows["edition"], **found})
+
+    schema = "host string, edition binary, shape long, names array<string>, wrapper string"
+    structures = _with_hosts(pages).select("host", "edition", "text").mapInArrow(read, schema)
+    return stage(structures.selectExpr("*", "unhex(md5(host || '/' || wrapper)) AS structure"))
+
+
+def _with_layouts(structures: Staged) -> DataFrame:
+    """The distinct ``structures`` with their ``layout``, and the names that are their ``own``."""
+    pages = stage(summarize(structures.frame, ["host", "structure"], names="first(names)")).frame
+    uses = pages.selectExpr("host", "structure", "explode(names) AS name")
+    hosts = summarize(pages, "host", size="count(*)")
+    counts = lookup(summarize(uses, ["host", "name"], pages="count(*)"), hosts, "host")
+    rare = stage(counts, keep=f"pages = 1 AND size > 1 OR pages * {_RAREST_COMMON_NAME} < size")
+    distinct = structures.frame.select("host", "structure", "shape", "wrapper").distinct()
+    if not rare.rows:
+        return distinct.selectExpr("*", "'' AS layout", "CAST(NULL AS array<string>) AS own")
+    unusual = summarize(
+        lookup(uses, rare, ["host", "name"], rescan=True),
+        ["host", "structure"],
+        layout="max_by(name, struct(pages, name))",
+        own="collect_list(name) FILTER (WHERE pages = 1)",
+    )
+    apart = with_group_values(stage(unusual), _LAYOUT, pages="count(*)")
+    apart = apart.selectExpr("structure", "own", f"IF(pages >= {_FEWEST_PAGES}, layout, '') AS layout")
+    return join_once(distinct, apart, "structure", "left").fillna("", "layout")
 
-    known = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "wrapper")
-    wrapped = lookup(_with_hosts(pages), known, "host", "left", rescan=True)
-    return wrapped.mapInArrow(extract, "page_id long, url string, text string")
 
+def _inferred(structures: Staged, fan_in: int = 256) -> DataFrame:
+    def aligned(batch: pa.Table) -> pa.Table:
+        wrapper = reduce(generalise, map(_sample, batch.sort_by("wrapper").to_pylist()))
+        prune(wrapper, _RAREST_PART)
+        number, batches = batch["batch"][0].as_py(), batch["batches"][0].as_py()
+        place = {"batch": [number // fan_in], "batches": [-(-batches // fan_in)]}
+        merged = {"n_pages": [wrapper.pages], "wrapper": [wrapper.to_json()], "pattern": [wrapper.pattern()]}
+        return pa.table({"host": batch["host"][:1], "layout": batch["layout"][:1], **place, **merged})
 
-def _with_hosts(pages: DataFrame) -> DataFrame:
-    return conform(pages, PAGES, "pages").selectExpr("page_id", "url", f"{_HOST} AS host", "html AS text")
+    numbered = with_position(_with_layouts(structures), *_LAYOUT, "shape", "structure")
+    layouts = stage(
+        summarize(numbered, _LAYOUT, start="min(position)", batches=f"ceil(count(*) / {fan_in})"),
+        most="coalesce(max(batches), 1)",
+    )
+    batch = f"(position - start) DIV {fan_in} AS batch"
+    wrappers = lookup(numbered, layouts, _LAYOUT, rescan=True).selectExpr(*_LAYOUT, batch, "batches", "wrapper", "own")
+    schema = "host string, layout string, batch long, batches long, n_pages long, wrapper string, pattern string"
+    unmerged = layouts.measures["most"]
+    while unmerged:
+        wrappers = wrappers.drop("pattern").groupBy(*_LAYOUT, "batch").applyInArrow(aligned, schema)
+        unmerged = -(-unmerged // fan_in) if unmerged > 1 else 0
+    return wrappers.drop("batch", "batches")
+
+
+def _sample(row: dict) -> Part:
+    sample = Part.from_json(row["wrapper"])
+    forget_names(sample, set(row.get("own") or ()))
+    return sample
+
+
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    load = lru_cache(_CACHED_WRAPPERS)(lambda stored: stored and Site(Part.from_json(stored)))
+    for rows, sources in text_slices(batches):
+        read = zip(map(read_page, sources.to_pylist()), map(load, rows["wrapper"].to_pylist()))
+        texts = pa.array([(site or Site(page)).article_text(page) for page, site in read], pa.string())
+        yield rows.select(["page_id", "url"]).append_column("text", texts)

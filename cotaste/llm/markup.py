@@ -2,12 +2,16 @@
 
 import html
 import re
+from collections import Counter
+from collections.abc import Set
 
-from cotaste.llm.wrappers import TEXT, Part, as_page, fold_repeats
+from cotaste.llm.wrappers import GROUP, TEXT, Part, as_page, fingerprint, fold_repeats, group_label
 
-# A label starts with this mark if the element's tag, role, id or class says that it is not part of an article.
+# A label starts with the first mark if the element's tag or role says that it is no part of an article, or if it is
+# hidden. It starts with the second if only its id or a class hints at that.
 FURNITURE = "!"
-# The labels of boxes without a name start so, and go on with the label of their first part, which tells them apart.
+HINT = "?"
+# The labels of boxes without a name start so, and go on with a hash of their first part's, which tells them apart.
 NAMELESS = ("div:", "td:")
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -28,7 +32,6 @@ _FURNITURE_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies share sharing sidebar social sponsor sponsored
     subscribe widget""".split()
 )
-_DEEPEST = 64
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
@@ -42,11 +45,12 @@ _TOKEN = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MAY_HIDE = re.compile("hidden|none", re.IGNORECASE)
 # Classes that describe an element's topic or state, not what it is.
 _QUALIFIER = re.compile(r"(?<!\S)(?:tag|category|has|with|no|is)[-_]\S*")
 # Eight digits are beyond Unicode already, and Python refuses to read a number that has thousands.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-_TAG = re.compile(r"!?([#(]|\w*)")
+_TAG = re.compile(r"[!?]?([#(]|\w*)")
 
 
 def tag_of(part: Part) -> str:
@@ -54,6 +58,22 @@ def tag_of(part: Part) -> str:
     return _TAG.match(part.label)[1]
 
 
+def names_of(root: Part) -> set[str]:
+    """The labels under ``root`` that hold an element's name."""
+    return {part.label for part in root.walk() if "." in part.label}
+
+
+def forget_names(root: Part, names: Set[str]) -> None:
+    """Let the elements with these ``names`` match any other element of their tag whose name is forgotten."""
+    for part in reversed(root.walk() if names else []):
+        if part.label in names:
+            part.label = f"{part.label.partition('.')[0]}.*"
+        elif part.label[0] == GROUP:
+            part.label = group_label(part.children)
+        elif part.label.startswith(NAMELESS):
+            part.label = _nameless_label(part)
+
+
 def read_page(source: str) -> Part:
     """The expression that matches just this page. Inline tags dissolve into their text, and empty elements go."""
     reader = _Reader()
@@ -77,10 +97,12 @@ class _Reader:
         self._pieces: list[str] = []
         self._blocks = self._link_chars = 0
         self._in_link = False
-        self._hidden_by: str | None = None
+        self._open_tags = Counter()
+        # The inline element that hides what is being read, how often its tag is open, and the blocks around it.
+        self._hidden_by, self._hidden_depth, self._hidden_in = "", 0, 0
 
     def text(self, text: str) -> None:
-        if self._hidden_by is None:
+        if not self._hidden_depth:
             self._pieces.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             self._link_chars += len(text) if self._in_link else 0
 
@@ -89,28 +111,29 @@ class _Reader:
             self._end_block()
             while self._tags[-1] == "p" or self._tags[-1] in HEADINGS or self._tags[-1] in _ENDS.get(tag, ()):
                 self._close()
-            if len(self._tags) > _DEEPEST:
-                self._close()
             self._tags.append(tag)
+            self._open_tags[tag] += 1
             self._open.append(Part(_label(tag, attributes)))
-        elif tag == "a":
-            self._in_link = "href" in attributes.lower()
+        elif self._hidden_depth:
+            self._hidden_depth += tag == self._hidden_by
         elif tag in _BREAKS:
             self._end_block()
-        elif attributes and tag not in _VOID and self._hidden_by is None and _is_hidden(_parsed(attributes)):
-            self._hidden_by = tag
+        elif attributes and tag not in _VOID and _MAY_HIDE.search(attributes) and _is_hidden(_parsed(attributes)):
+            self._hidden_by, self._hidden_depth, self._hidden_in = tag, 1, len(self._tags)
+        elif tag == "a":
+            self._in_link = "href" in attributes.lower()
 
     def end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_block()
             self._in_link = False
-            if tag in self._tags:
+            if self._open_tags[tag]:
                 while self._close() != tag:
                     pass
+        elif self._hidden_depth:
+            self._hidden_depth -= tag == self._hidden_by
         elif tag == "a":
             self._in_link = False
-        elif tag == self._hidden_by:
-            self._hidden_by = None
 
     def finish(self) -> Part:
         self._end_block()
@@ -120,7 +143,6 @@ class _Reader:
         return as_page(self._open[0])
 
     def _end_block(self) -> None:
-        self._hidden_by = None
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 linked = min(self._link_chars, len(text))
@@ -132,26 +154,37 @@ class _Reader:
             self._pieces, self._link_chars = [], 0
 
     def _close(self) -> str:
-        element = self._open.pop()
+        element, tag = self._open.pop(), self._tags.pop()
+        self._open_tags[tag] -= 1
+        if len(self._tags) < self._hidden_in:
+            self._hidden_depth = 0
         if element.children:
             if f"{element.label}:" in NAMELESS:
-                element.label += f":{element.children[0].label[:24]}"
+                element.label = _nameless_label(element)
             if len(element.children) > 1:
                 element.children = fold_repeats(element.children)
             self._open[-1].children.append(element)
-        return self._tags.pop()
+        return tag
+
+
+def _nameless_label(box: Part) -> str:
+    first = box.children[0]
+    while first.label[0] == GROUP:
+        first = first.children[0]
+    return f"{tag_of(box)}:{fingerprint(first.label)}"
 
 
 def _label(tag: str, attributes: str) -> str:
     """The tag with the first of its names, less any digits, which mostly differ from page to page."""
-    furniture, name = tag in _FURNITURE_TAGS, ""
-    if attributes:
-        values = _parsed(attributes)
-        names = _QUALIFIER.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
-        words = [word.lower() for word in _NAME_WORD.findall(names)]
-        furniture |= _is_hidden(values) or (tag not in HEADINGS and not _FURNITURE_WORDS.isdisjoint(words))
-        name = "." + "-".join(_NAME_WORD.findall(names.split()[0]))[:40] if words else ""
-    return FURNITURE * furniture + tag + name
+    if not attributes:
+        return FURNITURE * (tag in _FURNITURE_TAGS) + tag
+    values = _parsed(attributes)
+    names = _QUALIFIER.sub("", " ".join(values.get(key, "") for key in ("class", "id", "role")))
+    words = [word.lower() for word in _NAME_WORD.findall(names)]
+    name = "." + "-".join(_NAME_WORD.findall(names.split()[0])) if words else ""
+    if tag in _FURNITURE_TAGS or _is_hidden(values) or values.get("role", "").lower() in _FURNITURE_WORDS:
+        return FURNITURE + tag + name
+    return HINT * (tag not in HEADINGS and not _FURNITURE_WORDS.isdisjoint(words)) + tag + name
 
 
 def _parsed(attributes: str) -> dict[str, str]:

@@ -11,13 +11,17 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
+from operator import attrgetter
+
+import xxhash
 
 # The marks that start the label of a text and of a group. Any other label is an element's.
 TEXT = "#"
 GROUP = "("
 
-_LONGEST_GROUP = 4
 _DIGESTS = 16
+_COUNTS = attrgetter("pages", "uses", "chars", "link_chars", "digests")
 
 
 @dataclass(slots=True, eq=False)
@@ -46,39 +50,60 @@ class Part:
             parts.extend(part.children)
         return parts
 
+    @property
+    def is_fixed(self) -> bool:
+        """Whether this text stood on several pages and never differed."""
+        return len(self.digests) == 1 < self.pages
+
     @property
     def variety(self) -> float:
         """The estimated number of different values of this text for each page that has it: near 0 for fixed text."""
         few = len(self.digests) < _DIGESTS
         return min(1.0, (len(self.digests) if few else (_DIGESTS - 1) * 2**32 / self.digests[-1]) / self.pages)
 
-    def layout(self) -> int:
+    def shape(self) -> int:
         """A hash of the labels that occur in this part, equal for pages that are built alike."""
         return zlib.crc32(" ".join(sorted({part.label for part in self.walk()})).encode())
 
     def pattern(self) -> str:
         """The expression in readable form, with ``#text`` for a slot and ``#fixed`` for text that never differed."""
-        inner = " ".join(child.pattern() for child in self.children)
-        if self.label[0] == TEXT:
-            inner = "#fixed" if len(self.digests) == 1 < self.pages else "#text"
-        elif not self.label.startswith(GROUP):
-            inner = f"<{self.label}> {inner} </>"
-        quantifier = ["", "?", "+", "*"][self.optional + 2 * self.repeated]
-        return f"({inner}){quantifier}" if quantifier else inner
+        pieces, waiting = [], [self]
+        while waiting:
+            part = waiting.pop()
+            if isinstance(part, str):
+                pieces.append(part)
+                continue
+            inner = [piece for child in part.children for piece in (" ", child)][1:]
+            if part.label[0] == TEXT:
+                inner = ["#fixed" if part.is_fixed else "#text"]
+            elif part.label[0] != GROUP:
+                inner = [f"<{part.label}> ", *inner, " </>"]
+            quantifier = ["", "?", "+", "*"][part.optional + 2 * part.repeated]
+            waiting += reversed(["(", *inner, f"){quantifier}"] if quantifier else inner)
+        return "".join(pieces)
 
     def to_json(self) -> str:
-        def nested(part: Part) -> list:
-            counts = [part.pages, part.uses, part.chars, part.link_chars, part.digests]
-            return [part.label, [nested(child) for child in part.children], +part.optional, +part.repeated, *counts]
-
-        return json.dumps(nested(self), separators=(",", ":"))
+        """The parts in the order of ``walk``, each with its number of children, so that depth needs no nesting."""
+        rows = [(one.label, len(one.children), +one.optional, +one.repeated, *_COUNTS(one)) for one in self.walk()]
+        return json.dumps(rows, separators=(",", ":"))
 
     @staticmethod
     def from_json(text: str) -> "Part":
-        def part(nested: list) -> Part:
-            return Part(nested[0], [part(child) for child in nested[1]], *nested[2:])
+        stored = json.loads(text)
+        parts = [Part(label, [], *fields) for label, _, *fields in stored]
+        below = islice(parts, 1, None)
+        for part, fields in zip(parts, stored):
+            part.children = list(islice(below, fields[1]))
+        return parts[0]
 
-        return part(json.loads(text))
+
+def fingerprint(*labels: str) -> str:
+    """A short hash of ``labels``, for a label that is made from others and must not grow with them."""
+    return xxhash.xxh3_64_hexdigest(" ".join(labels).encode())
+
+
+def group_label(parts: list[Part]) -> str:
+    return GROUP + fingerprint(*_labels(parts))
 
 
 def as_page(root: Part) -> Part:
@@ -91,30 +116,75 @@ def as_page(root: Part) -> Part:
 
 
 def fold_repeats(parts: list[Part]) -> list[Part]:
-    """``parts`` with every run that directly repeats itself folded into one repeated part or group."""
-    runs: list[list[Part]] = []
+    """``parts`` with every run of any length that directly repeats itself folded into one repeated part or group."""
+    folding = _Folding()
     for part in parts:
-        if runs and runs[-1][0].label == part.label:
-            runs[-1].append(part)
+        folding.add([part])
+    return [_merged(run) for run in folding.runs]
+
+
+class _Folding:
+    """Runs of parts with equal labels, in which no stretch directly repeats itself.
+
+    If the last n runs repeat those before them, then for the largest power of two within n, that many last labels
+    were last seen just n runs ago. Remembering where each such ending was seen finds every repeat in log n steps.
+    """
+
+    def __init__(self):
+        self.runs: list[list[Part]] = []
+        self._endings: list[list[int]] = []
+        self._numbers: dict[str | tuple[int, int], int] = {}
+        self._seen: dict[int, list[int]] = defaultdict(list)
+        self._groups_due: dict[int, list[int]] = defaultdict(list)
+
+    def add(self, run: list[Part]) -> None:
+        if self.runs and self.runs[-1][0].label == run[0].label:
+            self.runs[-1] += run
+            return
+        self._push(run)
+        last = len(self.runs) - 1
+        lengths = {last - place for place in self._groups_due.get(last, ())}
+        for power, ending in enumerate(self._endings[-1]):
+            lengths.update(last - place for place in self._seen[ending][-2:-1] if last - place < 2 << power)
+        for length in sorted(lengths):
+            if self._fold_last(length):
+                break
+
+    def _fold_last(self, length: int) -> bool:
+        """If so many last runs repeat those before them, or the group before them, make them a use of that group."""
+        heads = [run[0] for run in self.runs[-2 * length :]]
+        if _labels(heads[:-length]) == _labels(heads[-length:]):
+            second, first = self._pop_group(length), self._pop_group(length)
+            self.add([first, second])
+        elif heads[-length - 1].label == group_label(heads[-length:]):
+            use = self._pop_group(length)
+            self.runs[-1].append(use)
         else:
-            runs.append([part])
-            _fold_last_group(runs)
-    return [_merged(run) for run in runs]
-
-
-def _fold_last_group(runs: list[list[Part]]) -> None:
-    """If the last few ``runs`` repeat those before them, or the group before them, make them a use of that group."""
-    heads = [run[0] for run in runs[-2 * _LONGEST_GROUP :]]
-    labels = _labels(heads)
-    for length in range(2, min(_LONGEST_GROUP, len(runs) - 1) + 1):
-        before, last = heads[-length - 1], labels[-length:]
-        if labels[-2 * length : -length] == last:
-            runs[-2 * length : -length] = [[_group([_merged(run) for run in runs[-2 * length : -length]])]]
-        elif not before.label.startswith(GROUP) or _labels(before.children) != last:
-            continue
-        runs[-length - 1].append(_group([_merged(run) for run in runs[-length:]]))
-        del runs[-length:]
-        return
+            return False
+        return True
+
+    def _push(self, run: list[Part]) -> None:
+        place, endings = len(self.runs), [self._numbers.setdefault(run[0].label, len(self._numbers))]
+        for power in range((place + 1).bit_length() - 1):
+            halves = self._endings[place - (1 << power)][power], endings[power]
+            endings.append(self._numbers.setdefault(halves, len(self._numbers)))
+        for ending in endings:
+            self._seen[ending].append(place)
+        if run[0].label[0] == GROUP:
+            self._groups_due[place + len(run[0].children)].append(place)
+        self.runs.append(run)
+        self._endings.append(endings)
+
+    def _pop_group(self, length: int) -> Part:
+        parts = []
+        for _ in range(length):
+            run = self.runs.pop()
+            for ending in self._endings.pop():
+                self._seen[ending].pop()
+            if run[0].label[0] == GROUP:
+                self._groups_due[len(self.runs) + len(run[0].children)].pop()
+            parts.append(_merged(run))
+        return _group(parts[::-1])
 
 
 def _merged(run: list[Part]) -> Part:
@@ -128,44 +198,45 @@ def _merged(run: list[Part]) -> Part:
 
 def generalise(wrapper: Part, sample: Part) -> Part:
     """Widen ``wrapper`` so that it also matches what ``sample`` does, and return it. ``sample`` is used up."""
-    wrapper.optional |= sample.optional
-    wrapper.repeated |= sample.repeated
-    wrapper.pages += sample.pages
-    wrapper.uses += sample.uses
-    if wrapper.label[0] == TEXT:
-        wrapper.chars += sample.chars
-        wrapper.link_chars += sample.link_chars
-        wrapper.digests = sorted({*wrapper.digests, *sample.digests})[:_DIGESTS]
-        wrapper.blocks += sample.blocks
-        return wrapper
-    left, right = _grouped(wrapper.children, sample.children), _grouped(sample.children, wrapper.children)
-    children = []
-    for own, other in _aligned(left, right):
-        children.append(generalise(own, other) if own and other else own or other)
-        children[-1].optional |= not (own and other)
-    wrapper.children = children
+    pairs = [(wrapper, sample)]
+    for part, twin in pairs:
+        part.optional |= twin.optional
+        part.repeated |= twin.repeated
+        part.pages += twin.pages
+        part.uses += twin.uses
+        if part.label[0] == TEXT:
+            part.chars += twin.chars
+            part.link_chars += twin.link_chars
+            part.digests = sorted({*part.digests, *twin.digests})[:_DIGESTS]
+            part.blocks += twin.blocks
+            continue
+        left, right = _grouped(part.children, twin.children), _grouped(twin.children, part.children)
+        part.children = []
+        for own, other in _aligned(left, right):
+            part.children.append(own or other)
+            if own and other:
+                pairs.append((own, other))
+            else:
+                part.children[-1].optional = True
     return wrapper
 
 
 def match(wrapper: Part, page: Part) -> dict[Part, Part]:
     """The part of ``wrapper`` that matches each part of ``page``, for those that it covers."""
-    matches = {page: wrapper}
-    page.children = _grouped(page.children, wrapper.children)
-    for own, other in _aligned(wrapper.children, page.children):
-        if own and other:
-            matches |= match(own, other)
-    return matches
+    pairs = [(page, wrapper)]
+    for part, known in pairs:
+        part.children = _grouped(part.children, known.children)
+        pairs += ((other, own) for own, other in _aligned(known.children, part.children) if own and other)
+    return dict(pairs)
 
 
-def prune(wrapper: Part, most_parts: int) -> None:
-    """If a finished wrapper exceeds ``most_parts``, drop the parts of a single page, which that page tells itself.
+def prune(wrapper: Part, rarest: int) -> None:
+    """Drop the parts that fewer than one in ``rarest`` of a wrapper's pages have; such pages tell those themselves.
 
-    Parts that pages share all stay, however many they are.
+    What is left has at most ``rarest`` times the parts of an average page, however many pages there are.
     """
-    parts = wrapper.walk()
-    if len(parts) > most_parts:
-        for part in parts:
-            part.children = [child for child in part.children if child.pages > 1]
+    for part in wrapper.walk():
+        part.children = [child for child in part.children if child.pages * rarest >= wrapper.pages]
 
 
 def _labels(parts: list[Part]) -> list[str]:
@@ -173,8 +244,8 @@ def _labels(parts: list[Part]) -> list[str]:
 
 
 def _group(parts: list[Part]) -> Part:
-    label = GROUP + " ".join(_labels(parts))
-    return Part(label, parts, pages=max(part.pages for part in parts), uses=min(part.uses for part in parts))
+    pages, uses = max(part.pages for part in parts), min(part.uses for part in parts)
+    return Part(group_label(parts), parts, pages=pages, uses=uses)
 
 
 def _grouped(parts: list[Part], others: list[Part]) -> list[Part]:

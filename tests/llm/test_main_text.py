@@ -2,7 +2,9 @@
 
 import random
 from collections import Counter
-from functools import reduce
+from functools import partial, reduce
+from html import escape
+from html.parser import HTMLParser
 from itertools import product
 
 import pytest
@@ -10,7 +12,8 @@ import pytest
 from cotaste.llm.articles import article_text
 from cotaste.llm.main_text import extract_main_text, infer_wrappers
 from cotaste.llm.markup import read_page
-from cotaste.llm.wrappers import Part, generalise, prune
+from cotaste.llm.queries import page_texts
+from cotaste.llm.wrappers import Part, fold_repeats, generalise, prune
 from tests.llm.corpus import prose, with_clashes
 from tests.support import rows, table
 
@@ -35,10 +38,12 @@ LAYOUTS = {
 }
 
 
-def made_page(draw, layout):
-    def line(words):
-        return " ".join(prose(draw, words).split())
+def one_line(draw, words):
+    return " ".join(prose(draw, words).split())
+
 
+def made_page(draw, layout):
+    line = partial(one_line, draw)
     shapes = ["<p>{}</p>"] * 5 + ["<p><b>{}", "<h2>{}</h2>", "<ul><li>{}</ul>", "<blockquote><p>{}</p></blockquote>"]
     title, blocks = line(5), [line(draw.randint(15, 60)) for _ in range(draw.randint(1, 12))]
     html = LAYOUTS[layout].format(
@@ -129,3 +134,127 @@ def test_a_site_of_copies_keeps_its_article_and_no_pages_give_no_rows(spark):
     copies = table(spark, [(number, "http://a.example", html) for number in range(9)], PAGES)
     assert {row[2] for row in rows(extract_main_text(copies))} == {text}
     assert rows(extract_main_text(table(spark, [], PAGES))) == []
+
+
+def letters(number):
+    return "q" + str(number).translate(str.maketrans("0123456789", "bcdfghjklm"))
+
+
+def site_texts(sources):
+    wrapper = Part.from_json(reduce(generalise, map(read_page, sources)).to_json())
+    assert wrapper.pattern().startswith("<page>")
+    return [article_text(read_page(source), wrapper) for source in sources]
+
+
+@pytest.mark.parametrize("depth", [5, 70, 5000])
+def test_the_depth_of_a_page_does_not_change_its_text(depth):
+    draw = random.Random(4)
+    sources, texts = zip(*(made_page(draw, "semantic") for _ in range(3)))
+    assert site_texts([html.replace("<body>", "<body>" + "<div>" * depth) for html in sources]) == list(texts)
+
+
+@pytest.mark.parametrize("length", [2, 5, 37])
+def test_a_repeated_group_of_any_length_is_folded(length):
+    group = "".join(f"<p class={letters(number)}>text" for number in range(length))
+    inner = " ".join(f"<p.{letters(number)}> #text </>" for number in range(length))
+    assert pattern_of(f"<h1>top</h1>{group * 3}") == f"<page> <h1> #text </> ({inner})+ </>"
+
+
+def test_folding_leaves_no_stretch_that_repeats_itself_and_loses_no_text():
+    draw = random.Random(5)
+    for _ in range(200):
+        motif = draw.choices("abcdef", k=draw.randint(1, 12))
+        marks = [*draw.choices("abc", k=20), *motif * draw.randint(1, 4), *draw.choices("abc", k=20)]
+        folded = fold_repeats([Part(f"#{mark}", blocks=[(number, mark)]) for number, mark in enumerate(marks)])
+        labels = [part.label for part in folded]
+        assert not any(labels[a:b] == labels[b : 2 * b - a] for b in range(len(labels)) for a in range(b))
+        assert sorted(block for part in Part("", folded).walk() for block in part.blocks) == list(enumerate(marks))
+
+
+def test_boxes_whose_long_names_differ_only_at_the_end_stay_apart():
+    assert "+" not in pattern_of("".join(f"<div><div class={'q' * 60}{end}>text</div></div>" for end in "xy"))
+
+
+@pytest.mark.parametrize(
+    "hidden", ["<span hidden>x <span>y</span> z</span>", "<a href=/ style='display:none'>x<br>y</a>"]
+)
+def test_all_that_a_hidden_element_holds_is_hidden(hidden):
+    assert site_texts([f"<p>a {hidden} b<p>c <i hidden>never closed<p>d"]) == ["a b\nc\nd"]
+
+
+@pytest.mark.parametrize("pages", [1, 30])
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<article class='post comments-open'>{}</article>{}",
+        "<div class='entry share-enabled'>{}</div>{}",
+        "<div class=content-sidebar-wrap><div class=text>{}</div>{}</div>",
+        "<article class='post {2}'>{0}</article>{1}",
+    ],
+)
+def test_long_varying_text_overrules_a_name_that_sounds_like_furniture(frame, pages):
+    draw, sources, texts = random.Random(6), [], []
+    line = partial(one_line, draw)
+    for number in range(pages):
+        title, *body = [line(5), line(50), line(60)] if number != 7 else [""]
+        article = f"<h2>{title}</h2>" + "".join(f"<p>{text}</p><div class=ad>{line(9)}</div>" for text in body)
+        comments = "".join(f"<div class=r><p>{line(40)}</p></div>" for _ in range(draw.randint(1, 12)))
+        beside = f"<div class=sidebar><p>{line(30)}</p></div><div id=comments>{comments}</div>"
+        sources.append("<div>A site</div>" + frame.format(article, beside, "comments-open" * (number % 3 == 0)))
+        texts.append("\n".join([title, *body]))
+    found = site_texts(sources)
+    assert found[:7] + found[8:] == texts[:7] + texts[8:] and found[7:8] in ([], [""], ["A site"])
+
+
+def test_wrappers_do_not_grow_with_the_layouts_or_the_pages_of_a_host(spark):
+    line, made = partial(one_line, random.Random(7)), []
+    for pages, kind in product((300, 3000), ("layouts", "slugs")):
+        for number in range(pages):
+            name, title, body = letters(number // 5 if kind == "layouts" else number), line(5), line(30)
+            article = f"<div class=z><h1>{title}</h1><p>{body}</p><blockquote>Printed here.</blockquote></div>"
+            made.append((f"http://{kind}.{pages}", f"<div id={name}>{article}</div>", f"{title}\n{body}"))
+    given = table(spark, [(number, *page[:2]) for number, page in enumerate(made)], PAGES)
+    parts = {(row.host, len(Part.from_json(row.wrapper).walk())) for row in infer_wrappers(given).collect()}
+    assert len(parts) == 4 and {size for _, size in parts} == {len(read_page(made[0][1]).walk())}
+    assert [row[2] for row in rows(extract_main_text(given))] == [page[2] for page in made]
+
+
+class PlainArticle(HTMLParser):
+    """The text of the ``article`` element of a page, by the standard library's parser."""
+
+    def __init__(self, source):
+        super().__init__()
+        self.blocks, self.open = [""], Counter()
+        self.feed(source or "")
+        self.close()
+        self.text = "\n".join(filter(None, (" ".join(block.split()) for block in self.blocks)))
+
+    def handle_starttag(self, tag, attrs, step=1):
+        self.open[tag] += step
+        if tag not in ("a", "b", "i", "script"):
+            self.blocks.append("")
+
+    def handle_endtag(self, tag):
+        self.handle_starttag(tag, [], -1)
+
+    def handle_data(self, data):
+        if self.open["article"] and not any(self.open[tag] for tag in ("script", "aside", "form")):
+            self.blocks[-1] += data
+
+
+def test_the_query_gives_what_a_plain_parser_finds_in_the_articles(spark, medium_dir, tmp_path):
+    draw = random.Random(8)
+    shapes = ["<p>{} <i>{}</i>", "<p>{}<br>{}</p>", "<h3>{}</h3><p>{}</p>", "<ol><li>{}<li>{}</ol>"]
+    shapes += ["<p>{}<script>'{}'</script></p>", "<p>{}</p><aside>{}</aside>", "<form>{}<!-- {} --></form>"]
+
+    def blocks(count):
+        texts = (escape(f"{prose(draw, 12, 'cc')} <&> \t'") for _ in range(2 * count))
+        return "".join(draw.choices(shapes, k=count)).format(*texts)
+
+    pages = rows(spark.read.parquet(f"{medium_dir}/pages.parquet"))
+    for number in range(200):
+        article = f"<article><h1>{one_line(draw, 4)}</h1>{blocks(draw.randint(1, 30))}</article>"
+        pages.append((-1 - number, "http://made.example", f"<nav>{blocks(2)}</nav>{article}<footer>{blocks(2)}"))
+    table(spark, pages, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    expected = [(page_id, url, PlainArticle(html).text) for page_id, url, html in sorted(pages)]
+    assert rows(page_texts(spark, str(tmp_path))) == [(*row, len(row[2])) for row in expected]
