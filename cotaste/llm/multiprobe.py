@@ -7,28 +7,32 @@ several hashes. Near vectors that miss a query's bucket mostly lie just across t
 
 import heapq
 import itertools
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from operator import itemgetter
 
 import numpy as np
 
-# What tuning chooses from: hashes per table, and slot widths in multiples of a typical distance to a neighbour.
-_HASH_COUNTS = (2, 4, 6, 8, 10, 12, 16, 20)
-_WIDTHS = (1.5, 2.5, 4, 8, 32)
-_MOST_PROBES = 1024
-# Visiting one more bucket costs about as much as scoring so many candidates.
-_PROBE_COST = 30
+# The slot widths that tuning chooses from, in multiples of a typical distance to a neighbour.
+_WIDTHS = (2, 4, 16)
+# A set of slot borders is kept in the bits of one integer.
+_MOST_HASHES = 31
+# Working out a probe, meeting a row in a table, and shuffling a row cost about as much as scoring so many candidates.
+_PROBE_COST, _MEETING_COST, _ENTRY_COST = 0.25, 0.1, 2
 
 
-def perturbations(hashes: int, count: int) -> np.ndarray:
+def perturbations(hashes: int, count: int, costs: Sequence[float] | None = None) -> np.ndarray:
     """The ``count`` most promising sets of slot borders to cross, as rows of flags, starting with none.
 
     Borders are numbered from the nearest to the farthest, so i and ``2 * hashes - 1 - i`` belong to one slot and
-    exclude each other. A set's promise falls with the sum of the expected squared distances to its borders.
+    exclude each other. A set's promise falls with the sum of its borders' ``costs``, their expected squared distances
+    from a query. By default they are those of a query that lies anywhere in its slots.
     """
-    ranks = np.arange(1, hashes + 1)
-    near = ranks * (ranks + 1) / (4 * (hashes + 1) * (hashes + 2))
-    costs = [*near, *(1 - ranks / (hashes + 1) + near)[::-1]]
-    chosen, waiting = [()], [(costs[0], (0,))]
+    if costs is None:
+        ranks = np.arange(1, hashes + 1)
+        near = ranks * (ranks + 1) / (4 * (hashes + 1) * (hashes + 2))
+        costs = [*near, *(1 - ranks / (hashes + 1) + near)[::-1]]
+    chosen, waiting = [()], [(cost, (0,)) for cost in costs[:1]]
     while waiting and len(chosen) < count:
         cost, borders = heapq.heappop(waiting)
         last = borders[-1]
@@ -39,41 +43,84 @@ def perturbations(hashes: int, count: int) -> np.ndarray:
             heapq.heappush(waiting, (cost - costs[last] + costs[last + 1], (*borders[:-1], last + 1)))
             if possible:
                 heapq.heappush(waiting, (cost + costs[last + 1], (*borders, last + 1)))
-    return np.array([[border in borders for border in range(2 * hashes)] for borders in chosen])
+    sets = np.array([sum(1 << border for border in borders) for borders in chosen])
+    return sets[:, None] >> np.arange(2 * hashes) & 1 == 1
 
 
 @dataclass(frozen=True)
 class HashTables:
-    """The hash functions of several tables, for vectors no longer than ``longest``, and the ``probes`` of each."""
+    """The hash functions of several tables, for vectors no longer than ``longest``, and the ``probes`` of each.
+
+    ``recall`` is the share of true neighbours that they found when they were tuned.
+    """
 
     longest: float
     directions: np.ndarray
     shifts: np.ndarray
     multipliers: np.ndarray
     probes: np.ndarray
+    recall: float = 1.0
 
     @classmethod
     def draw(cls, dimension: int, longest: float, tables: int, hashes: int, width: float, seed: int) -> "HashTables":
-        random = np.random.default_rng([seed, hashes])
-        directions = random.normal(size=(dimension + 1, tables * hashes)) / width
+        """Tables with one probe each.
+
+        Each direction is Gaussian, but as many as there is room for are orthogonal, so that none repeats what another
+        tells. A slot that is wider than the sphere has a border near its centre, or it would tell nothing.
+        """
+        random, size = np.random.default_rng([seed, hashes]), dimension + 1
+        directions = random.normal(size=(size, tables * hashes))
+        for start in range(0, tables * hashes, size):
+            block = directions[:, start : start + size]
+            block[:] = np.linalg.qr(block).Q * np.linalg.norm(block, axis=0)
         multipliers = random.integers(1 << 62, size=(tables, hashes + 1)) * 2 + 1
-        shifts = random.random((tables, hashes))
-        return cls(longest, directions, shifts, multipliers, perturbations(hashes, _MOST_PROBES))
+        shifts = (random.random((tables, hashes)) - 0.5) * min(1, 0.5 / width)
+        return cls(longest, directions / width, shifts, multipliers, perturbations(hashes, 1))
+
+    def __len__(self) -> int:
+        return len(self.shifts)
+
+    def first(self, tables: int) -> "HashTables":
+        """The first so many tables."""
+        shifts, multipliers = self.shifts[:tables], self.multipliers[:tables]
+        return replace(self, directions=self.directions[:, : shifts.size], shifts=shifts, multipliers=multipliers)
+
+    def probing(self, queries: np.ndarray, count: int) -> "HashTables":
+        """These tables with the ``count`` probes that promise most for queries like the given ones."""
+        costs = np.square(np.sort(_border_distances(self._query_positions(queries)), axis=2)).mean(axis=(0, 1))
+        return replace(self, probes=perturbations(self.shifts.shape[1], count, costs.tolist()))
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each vector in each table."""
-        scaled = vectors / self.longest
-        lifted = np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - np.square(scaled).sum(axis=1)))])
-        return self._keys(self._positions(lifted))
+        return self._keys(self._row_positions(vectors))
 
     def probed_buckets(self, queries: np.ndarray) -> np.ndarray:
         """The buckets that each query visits in each table, the most promising first."""
-        unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
-        positions = self._positions(np.column_stack([unit, np.zeros(len(unit))]))
-        nearest_first = np.argsort(np.concatenate([positions % 1, 1 - positions % 1], axis=2), axis=2)
+        positions = self._query_positions(queries)
         crossings = np.concatenate([-self.multipliers[:, 1:], self.multipliers[:, 1:]], axis=1)
-        steps = np.take_along_axis(crossings[None], nearest_first, axis=2)
-        return self._keys(positions)[:, :, None] + steps @ self.probes.T.astype(np.int64)
+        steps = np.take_along_axis(crossings[None], np.argsort(_border_distances(positions), axis=2), axis=2)
+        used = self.probes.any(axis=0)
+        return self._keys(positions)[:, :, None] + steps[:, :, used] @ self.probes.T[used].astype(np.int64)
+
+    def visits(self, queries: np.ndarray, vectors: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """For ``pairs`` (query, vector) and each table, the probe that meets the vector; their number if none does."""
+        positions, hashes = self._query_positions(queries), self.shifts.shape[1]
+        bits = 1 << np.argsort(np.argsort(_border_distances(positions), axis=2), axis=2)
+        slots = [np.floor(each).astype(np.int32) for each in (positions, self._row_positions(vectors))]
+        moves = slots[1][pairs[:, 1]] - slots[0][pairs[:, 0]]
+        crossed = np.einsum("ptb,ptb->pt", bits[pairs[:, 0]], np.concatenate([moves < 0, moves > 0], axis=2))
+        known = self.probes @ (1 << np.arange(2 * hashes))
+        order = np.argsort(known)
+        found = order[np.searchsorted(known[order], crossed).clip(max=len(known) - 1)]
+        return np.where((known[found] == crossed) & (np.abs(moves).max(axis=2) <= 1), found, len(known))
+
+    def _row_positions(self, vectors: np.ndarray) -> np.ndarray:
+        scaled = vectors / self.longest
+        return self._positions(np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - np.square(scaled).sum(axis=1)))]))
+
+    def _query_positions(self, queries: np.ndarray) -> np.ndarray:
+        unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+        return self._positions(np.column_stack([unit, np.zeros(len(unit))]))
 
     def _positions(self, points: np.ndarray) -> np.ndarray:
         return (points @ self.directions).reshape(len(points), *self.shifts.shape) + self.shifts
@@ -83,46 +130,55 @@ class HashTables:
         return self.multipliers[:, 0] + (np.floor(positions).astype(np.int64) * self.multipliers[:, 1:]).sum(axis=2)
 
 
-def tune_tables(
-    queries: np.ndarray,
-    neighbours: list[np.ndarray],
-    others: np.ndarray,
-    rows: int,
-    longest: float,
-    tables: int,
-    recall: float,
-    seed: int,
-) -> HashTables:
-    """The cheapest tables that find the share ``recall`` of the true ``neighbours`` of ``queries``.
+def _border_distances(positions: np.ndarray) -> np.ndarray:
+    return np.concatenate([positions % 1, 1 - positions % 1], axis=2)
 
-    ``others`` are a random few of all ``rows``. They tell how many candidates each choice would bring.
+
+@dataclass(frozen=True)
+class Trial:
+    """Some ``queries``, each with its true ``neighbours``, and a random few ``others`` of all ``rows``.
+
+    The whole search has ``all_queries`` queries, and each table fills so many ``cells``.
     """
-    everyone, stands_for = np.concatenate(neighbours), rows / len(others)
-    bounds = np.cumsum([0, *map(len, neighbours)])
-    directions = queries / np.linalg.norm(queries, axis=1, keepdims=True)
-    cosines = np.concatenate([rows @ direction / longest for direction, rows in zip(directions, neighbours)])
-    distance = max(1e-3, np.quantile(np.sqrt(np.maximum(0, 2 - 2 * cosines)), 0.9))
-    choices = []
-    for hashes, width in itertools.product(_HASH_COUNTS, _WIDTHS):
-        drawn = HashTables.draw(queries.shape[1], longest, tables, hashes, width * distance, seed)
-        near_buckets, other_buckets = drawn.buckets(everyone), drawn.buckets(others)
-        near_visits, other_visits = [], []
-        for probed, start, end in zip(drawn.probed_buckets(queries), bounds, bounds[1:]):
-            visits = _visit_numbers(probed, np.concatenate([near_buckets[start:end], other_buckets]))
-            near_visits.append(visits[: end - start].min(axis=1))
-            other_visits.append(visits[end - start :])
-        near_visits = np.concatenate(near_visits)
-        probes = min(len(drawn.probes), int(np.quantile(near_visits, recall, method="higher")) + 1)
-        found = float(np.mean(near_visits < probes))
-        candidates = stands_for * np.sum(np.array(other_visits) < probes) / len(queries)
-        cost = candidates + _PROBE_COST * tables * probes
-        choices.append((-min(found, recall), cost, replace(drawn, probes=drawn.probes[:probes])))
-    return min(choices, key=lambda choice: choice[:2])[2]
-
-
-def _visit_numbers(probed: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-    """At which of its ``probed`` (table, visit) a query reaches each of ``buckets``; after the last, if at none."""
-    keys, visits = probed.ravel(), probed.shape[1]
-    order = np.argsort(keys)
-    places = order[np.searchsorted(keys[order], buckets).clip(max=len(keys) - 1)]
-    return np.where(keys[places] == buckets, places % visits, visits)
+
+    queries: np.ndarray
+    neighbours: list[np.ndarray]
+    others: np.ndarray
+    longest: float
+    rows: int
+    all_queries: int
+    cells: int
+
+    def cheapest(self, recall: float, tables: Sequence[int], max_probes: int, seed: int) -> HashTables | None:
+        """The cheapest tables that find the share ``recall`` of the neighbours, if any do."""
+        return min(self._sufficient(recall, tables, max_probes, seed), key=itemgetter(0), default=(0, None))[1]
+
+    def _sufficient(
+        self, recall: float, tables: Sequence[int], max_probes: int, seed: int
+    ) -> Iterator[tuple[float, HashTables]]:
+        """Each choice of tables, hashes and width that reaches ``recall``, with just enough probes, and its cost."""
+        near, count = np.concatenate(self.neighbours), len(self.queries)
+        askers = np.repeat(np.arange(count), [len(rows) for rows in self.neighbours])
+        units = self.queries / np.linalg.norm(self.queries, axis=1, keepdims=True)
+        cosines = (near * units[askers]).sum(axis=1) / self.longest
+        distance = max(1e-3, np.quantile(np.sqrt(np.maximum(0, 2 - 2 * cosines)), 0.9))
+        chance = np.random.default_rng(seed).integers((count, len(self.others)), size=(len(near), 2))
+        hash_counts = range(2, min(_MOST_HASHES, self.rows.bit_length() + 2) + 1, 2)
+        for hashes, width in itertools.product(hash_counts, _WIDTHS):
+            drawn = HashTables.draw(self.queries.shape[1], self.longest, max(tables), hashes, width * distance, seed)
+            drawn = drawn.probing(self.queries, max_probes)
+            to_near = drawn.visits(self.queries, near, np.column_stack([askers, np.arange(len(near))]))
+            to_others = drawn.visits(self.queries, self.others, chance)
+            for used in tables:
+                earliest = to_near[:, :used].min(axis=1)
+                if (probes := int(np.quantile(earliest, recall, method="higher")) + 1) <= len(drawn.probes):
+                    met = to_others[:, :used] < probes
+                    work = self.rows * (met.any(axis=1).sum() + _MEETING_COST * met.sum() + 1) / len(chance)
+                    found = float(np.mean(earliest < probes))
+                    choice = replace(drawn.first(used), probes=drawn.probes[:probes], recall=found)
+                    yield work + self._overhead(used, probes), choice
+
+    def _overhead(self, tables: int, probes: int) -> float:
+        """What a query costs besides its candidates: its probes in each cell it visits, and its share of the index."""
+        visited = tables * min(probes, self.cells)
+        return _PROBE_COST * tables * probes * (visited + 1) + _ENTRY_COST * tables * self.rows / self.all_queries

@@ -5,7 +5,7 @@ cell with too many rows or visitors is cut into a grid of tiles, so that no buck
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 
 from cotaste.frames import stack, summarize
 from cotaste.llm.batches import equal_runs, lists, spans
-from cotaste.llm.multiprobe import HashTables, tune_tables
-from cotaste.llm.reranking import as_matrix, best_in_tile
+from cotaste.llm.multiprobe import HashTables, Trial
+from cotaste.llm.reranking import PROBES_AT_ONCE, as_matrix, best_in_tile
 from cotaste.scaling.budgets import task_rows
 from cotaste.scaling.joins import lookup
 from cotaste.scaling.staging import stage
 
-_FOUND = "query_id long, found array<struct<loss double, vec_id long>>"
+_FOUND = "query_id long, found array<struct<loss double, vec_id long>>, n_scored long"
+_RESULT = ["query_id", "rank", "vec_id", "score"]
 _NORM = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * double(x)))"
 _VISITED = "height > 0 AND width > 0"
-_PROBES_AT_ONCE = 1 << 20
 # The lowest bits of a bucket's linear hash are poorly mixed, so they play no part in choosing its cell.
 _WEAK_BITS = 16
 
@@ -40,30 +40,40 @@ def nearest_neighbours(
     rows: DataFrame,
     queries: DataFrame,
     count: int = 20,
-    recall: float = 0.96,
-    tables: int = 4,
+    recall: float = 0.94,
+    tables: Sequence[int] = (2, 3, 4),
+    max_probes: int = 1024,
     tuning_queries: int = 200,
     tile_bytes: int = 8 << 20,
     seed: int = 0,
+    costs: bool = False,
 ) -> DataFrame:
     """The ``count`` nearest found of ``rows`` for each of ``queries``, both (vec_id, embedding).
 
     A result row is (query_id, rank, vec_id, score), where the score is the exact inner product in double precision,
-    and ties go to the smaller id. A query never finds its own id.
+    and ties go to the smaller id. A query never finds its own id. ``costs`` adds ``n_scored``, the number of rows
+    that the query was multiplied with, and the ``tuned_recall``.
 
-    Every row is hashed into ``tables`` tables. Their number of hashes, slot width and probes are tuned on
-    ``tuning_queries`` queries and as many rows, chosen by hash: they are the cheapest that find the share ``recall``
-    of those queries' true neighbours among all rows. A query whose buckets hold too few rows searches all of them.
+    Every row is hashed into every table, and a row that a query meets in several is scored in the first. The number
+    of ``tables``, their hashes, slot width and up to ``max_probes`` probes are tuned on ``tuning_queries`` queries and
+    as many rows, chosen by hash: they are the cheapest that find the share ``recall`` of those queries' true
+    neighbours among all rows. If none do, the search widens to all rows, as it does for a query whose buckets hold
+    too few. How much the hashing saves depends on how far neighbours stand out from other rows.
 
     Rows and queries take no part if their id is null, or their vector is null, zero, or has a null or non-finite
     component. Shorter vectors end in zeros. Repeated rows count once. Other columns are ignored, and no rows or no
     queries give no rows.
     """
     corpus, asked = _Corpus.of(rows, count, tile_bytes), usable_vectors(queries).toDF("query_id", "vector")
-    hashing = _tuned(corpus, asked, tuning_queries, tables, recall, seed)
-    if hashing is None:
-        return _ranked(corpus.exhaustive(asked))
-    cells, dimension = tables * math.ceil(corpus.size / corpus.tile_rows), corpus.dimension
+    trial = _trial(corpus, asked, tuning_queries, seed)
+    hashing = trial and trial.cheapest(recall, tables, max_probes, seed)
+    ranked = _ranked(_hashed_search(corpus, asked, hashing) if hashing else corpus.exhaustive(asked))
+    return ranked.withColumn("tuned_recall", F.lit(hashing.recall if hashing else 1.0)) if costs else ranked[_RESULT]
+
+
+def _hashed_search(corpus: "_Corpus", asked: DataFrame, hashing: HashTables) -> DataFrame:
+    tables, count, dimension = len(hashing), corpus.count, corpus.dimension
+    cells = tables * corpus.cells
 
     def with_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,26 +82,27 @@ def nearest_neighbours(
 
     def by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for span in spans(np.full(len(batch), tables * len(hashing.probes)), _PROBES_AT_ONCE):
-                yield _probes_by_cell(batch[span], hashing, cells, dimension)
+            for span in spans(np.full(len(batch), tables * len(hashing.probes)), PROBES_AT_ONCE):
+                yield _visits(batch[span], hashing, cells, dimension)
 
     index = stage(corpus.vectors.mapInArrow(with_buckets, f"{corpus.vectors.schema.toDDL()}, buckets array<long>"))
     entries = index.frame.selectExpr("vec_id", "vector", "explode(buckets) AS bucket").selectExpr(
         "*", f"pmod(shiftright(bucket, {_WEAK_BITS}), {cells}) AS cell"
     )
-    probes = stage(asked.mapInArrow(by_cell, f"{asked.schema.toDDL()}, cell long, buckets array<long>"))
-    found = stage(corpus.search(entries, probes.frame))
+    probes = stage(asked.mapInArrow(by_cell, f"{asked.schema.toDDL()}, cell long"))
+    found = stage(corpus.search(entries, probes.frame, hashing))
     index.discard()
     probes.discard()
 
     complete = found.frame.where(f"size(found) = {count}")
     short = stage(asked.join(complete, "query_id", "left_anti"))
-    return _ranked(complete.unionByName(corpus.exhaustive(short.frame)) if short.rows else complete)
+    return complete.unionByName(corpus.exhaustive(short.frame)) if short.rows else complete
 
 
 def exact_neighbours(rows: DataFrame, queries: DataFrame, count: int = 20, tile_bytes: int = 8 << 20) -> DataFrame:
     """As ``nearest_neighbours``, but from all rows, block by block: the truth against which to measure recall."""
-    return _ranked(_Corpus.of(rows, count, tile_bytes).exhaustive(usable_vectors(queries).toDF("query_id", "vector")))
+    asked = usable_vectors(queries).toDF("query_id", "vector")
+    return _ranked(_Corpus.of(rows, count, tile_bytes).exhaustive(asked))[_RESULT]
 
 
 @dataclass(frozen=True)
@@ -112,15 +123,20 @@ class _Corpus:
         size, dimension, longest = measures.first()
         return cls(vectors, size, dimension, longest, count, max(1, tile_bytes // (8 * dimension)))
 
+    @property
+    def cells(self) -> int:
+        """How many cells one table fills."""
+        return math.ceil(self.size / self.tile_rows)
+
     def exhaustive(self, queries: DataFrame) -> DataFrame:
         """A search in which all rows share one bucket."""
-        height, width = (math.ceil(rows / self.tile_rows) for rows in (self.size, queries.count()))
+        height, width = self.cells, math.ceil(queries.count() / self.tile_rows)
         grid = "0L AS cell", f"{height}L AS height", f"{width}L AS width"
         entries = self.vectors.selectExpr("*", "0L AS bucket", *grid).where(_VISITED)
-        return self._best(entries, queries.selectExpr("*", "array(0L) AS buckets", *grid).where(_VISITED), height)
+        return self._best(entries, queries.selectExpr("*", *grid).where(_VISITED), height)
 
-    def search(self, entries: DataFrame, probes: DataFrame) -> DataFrame:
-        """Each query's sorted list ``found`` of the best ``entries`` in the buckets of its ``probes``."""
+    def search(self, entries: DataFrame, probes: DataFrame, hashing: HashTables) -> DataFrame:
+        """Each query's sorted list ``found`` of the best ``entries`` in the cells of its ``probes``."""
         sides = stack(entries.selectExpr("cell", "true AS is_entry"), probes.selectExpr("cell", "false AS is_entry"))
         grids = summarize(
             sides,
@@ -130,19 +146,22 @@ class _Corpus:
         )
         grids = stage(grids, keep=_VISITED, most_lists="coalesce(sum(height), 0)")
         entries, probes = (lookup(side, grids, "cell", rescan=True) for side in (entries, probes))
-        return self._best(entries, probes, grids.measures["most_lists"])
+        return self._best(entries, probes, grids.measures["most_lists"], hashing)
 
-    def _best(self, entries: DataFrame, probes: DataFrame, most_lists: int) -> DataFrame:
+    def _best(
+        self, entries: DataFrame, probes: DataFrame, most_lists: int, hashing: HashTables | None = None
+    ) -> DataFrame:
         """Search every tile and merge each query's lists, in two steps if ``most_lists`` would overfill a task."""
         count, dimension = self.count, self.dimension
         tiles = _on_grid(entries, "vec_id", "height", "width").cogroup(_on_grid(probes, "query_id", "width", "height"))
-        found = tiles.applyInArrow(lambda rows, asking: best_in_tile(rows, asking, count, dimension), _FOUND)
-        merged = f"slice(array_distinct(sort_array(flatten(collect_list(found)))), 1, {count})"
+        found = tiles.applyInArrow(lambda rows, asking: best_in_tile(rows, asking, count, dimension, hashing), _FOUND)
+        best = f"slice(array_distinct(sort_array(flatten(collect_list(found)))), 1, {count})"
+        merged = {"found": best, "n_scored": "sum(n_scored)"}
         lanes = math.ceil(most_lists * count / task_rows(entries.sparkSession))
         if lanes > 1:
             in_lanes = found.selectExpr("*", f"pmod(xxhash64(found), {lanes}) AS lane")
-            found = summarize(in_lanes, ["query_id", "lane"], found=merged)
-        return summarize(found, "query_id", found=merged)
+            found = summarize(in_lanes, ["query_id", "lane"], **merged)
+        return summarize(found, "query_id", **merged)
 
 
 def _on_grid(rows: DataFrame, key: str, hashed: str, copied: str) -> GroupedData:
@@ -156,8 +175,8 @@ def _on_grid(rows: DataFrame, key: str, hashed: str, copied: str) -> GroupedData
     return placed.groupBy("cell", "height_at", "width_at")
 
 
-def _tuned(corpus: _Corpus, asked: DataFrame, sample: int, tables: int, recall: float, seed: int) -> HashTables | None:
-    """Tables fitted to ``sample`` queries and their true neighbours; None if they have none."""
+def _trial(corpus: _Corpus, asked: DataFrame, sample: int, seed: int) -> Trial | None:
+    """``sample`` queries with their true neighbours, and as many other rows; None if they have no neighbours."""
     chosen = stage(asked.orderBy(F.expr(f"xxhash64({seed}, query_id, vector)")).limit(sample)).frame
     truth = corpus.exhaustive(chosen).selectExpr("query_id", "explode(found.vec_id) AS vec_id")
     pairs = summarize(corpus.vectors.join(F.broadcast(truth), "vec_id"), ["query_id", "vec_id"], vector="max(vector)")
@@ -170,19 +189,16 @@ def _tuned(corpus: _Corpus, asked: DataFrame, sample: int, tables: int, recall:
     queries = np.array([vector_of[query] for query in pairs["query_id"].unique().to_pylist()])
     others = corpus.vectors.orderBy(F.expr(f"xxhash64({seed + 1}, vec_id, vector)")).limit(sample).toArrow()
     others = as_matrix(others["vector"], corpus.dimension)
-    return tune_tables(queries, neighbours, others, corpus.size, corpus.longest, tables, recall, seed)
+    return Trial(queries, neighbours, others, corpus.longest, corpus.size, asked.count(), corpus.cells)
 
 
-def _probes_by_cell(queries: pa.RecordBatch, hashing: HashTables, cells: int, dimension: int) -> pa.RecordBatch:
-    """Each query once for every ``cell`` that it visits, with the ``buckets`` that it probes there."""
+def _visits(queries: pa.RecordBatch, hashing: HashTables, cells: int, dimension: int) -> pa.RecordBatch:
+    """Each query once for every ``cell`` that holds a bucket which it probes."""
     buckets = hashing.probed_buckets(as_matrix(queries["vector"], dimension)).reshape(len(queries), -1)
-    visits = (np.arange(len(queries))[:, None] * cells + (buckets >> _WEAK_BITS) % cells).ravel()
-    order = np.argsort(visits, kind="stable")
-    distinct, starts = np.unique(visits[order], return_index=True)
-    visiting = queries.take(distinct // cells).append_column("cell", pa.array(distinct % cells))
-    return visiting.append_column("buckets", lists(np.append(starts, len(order)), buckets.ravel()[order]))
+    visits = np.unique(np.arange(len(queries))[:, None] * cells + (buckets >> _WEAK_BITS) % cells)
+    return queries.take(visits // cells).append_column("cell", pa.array(visits % cells))
 
 
 def _ranked(found: DataFrame) -> DataFrame:
-    listed = found.selectExpr("query_id", "posexplode(found) AS (place, pair)")
-    return listed.selectExpr("query_id", "place + 1 AS rank", "pair.vec_id", "0D - pair.loss AS score")
+    listed = found.selectExpr("query_id", "n_scored", "posexplode(found) AS (place, pair)")
+    return listed.selectExpr("query_id", "place + 1 AS rank", "pair.vec_id", "0D - pair.loss AS score", "n_scored")

@@ -1,12 +1,16 @@
 """One tile of a vector search: the best rows for some queries among those in the buckets that they probe."""
 
+from collections.abc import Iterator
+from itertools import repeat
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cotaste.llm.batches import bounds_of, equal_runs, lists, ranges, spans
+from cotaste.llm.batches import bounds_of, lists, ranges, spans
+from cotaste.llm.multiprobe import HashTables
 
-_CELLS_AT_ONCE = 1 << 21
+PROBES_AT_ONCE = 1 << 20
 # Matrix products round differently from row to row. Scores this close, relative to the norms, may be ties.
 _ROUNDING = 1e-12
 
@@ -20,41 +24,60 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray
     return matrix[:, :dimension]
 
 
-def best_in_tile(entries: pa.Table, probes: pa.Table, count: int, dimension: int) -> pa.Table:
-    """For each of ``probes`` (query_id, vector, buckets), its ``count`` best of ``entries`` (vec_id, vector, bucket).
+def best_in_tile(
+    entries: pa.Table, probes: pa.Table, count: int, dimension: int, hashing: HashTables | None = None
+) -> pa.Table:
+    """For each of ``probes`` (query_id, vector), its ``count`` best of ``entries`` (vec_id, vector, bucket).
 
-    They are listed as (loss, vec_id), where the loss is minus the inner product, so that the best sort first.
+    They are listed in ``found`` as (loss, vec_id), where the loss is minus the inner product, so that the best sort
+    first. ``n_scored`` counts the candidates. Without ``hashing`` every entry is one.
     """
     ids, rows, buckets = _without_surplus_copies(entries, count + 1, dimension)
     query_ids, queries = probes["query_id"].to_numpy(), as_matrix(probes["vector"], dimension)
-    visits, visitors = pc.list_flatten(probes["buckets"]), pc.list_parent_indices(probes["buckets"])
-    order = pc.sort_indices(visits)
-    visits, visitors = visits.take(order).to_numpy(), visitors.take(order).to_numpy()
-    slack = _ROUNDING * np.linalg.norm(queries, axis=1) * np.linalg.norm(rows, axis=1).max(initial=0)
+    slacks = _ROUNDING * np.linalg.norm(queries, axis=1) * np.linalg.norm(rows, axis=1).max(initial=0)
+    merged = _first_meetings(hashing, rows, buckets, queries) if hashing else repeat(slice(None))
+    best_ids, best_losses, scored = [ids[:0]], [np.empty(0)], []
+    for query_id, query, slack, candidates in zip(query_ids, queries, slacks, merged):
+        others, vectors = ids[candidates], rows[candidates]
+        scores = np.where(others == query_id, -np.inf, vectors @ query)
+        least = np.partition(scores, -count)[-count] - slack if len(scores) > count else -np.inf
+        contends = (scores >= least) & (others != query_id)
+        losses = -(vectors[contends] * query).cumsum(axis=1)[:, -1]
+        best = np.lexsort((others[contends], losses))[:count]
+        best_ids.append(others[contends][best])
+        best_losses.append(losses[best])
+        scored.append(len(scores))
+    pairs = pa.StructArray.from_arrays([np.concatenate(best_losses), np.concatenate(best_ids)], ["loss", "vec_id"])
+    found = lists(np.cumsum([len(best) for best in best_ids]), pairs)
+    return pa.table({"query_id": query_ids, "found": found, "n_scored": pa.array(scored, pa.int64())})
+
 
-    best = np.full((len(queries), count), np.finfo(float).min / 2)
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    for run in equal_runs(buckets):
-        bucket = buckets[run.start]
-        here = visitors[np.searchsorted(visits, bucket) : np.searchsorted(visits, bucket, "right")]
-        step = max(1, _CELLS_AT_ONCE // (run.stop - run.start))
-        for asking in (here[start : start + step] for start in range(0, len(here), step)):
-            scores = queries[asking] @ rows[run].T
-            scores[query_ids[asking, None] == ids[run]] = -np.inf
-            best[asking] = np.partition(np.concatenate([best[asking], scores], axis=1), -count, axis=1)[:, -count:]
-            query, row = np.nonzero(scores >= (best[asking, 0] - slack[asking])[:, None])
-            found.append((asking[query], run.start + row, scores[query, row]))
+def _first_meetings(
+    hashing: HashTables, rows: np.ndarray, buckets: np.ndarray, queries: np.ndarray
+) -> Iterator[np.ndarray]:
+    """For each query, the ``rows`` whose sorted ``buckets`` it probes, less those that it meets in an earlier table.
 
-    query, row, scores = map(np.concatenate, zip(*found))
-    contends = scores >= (best[:, 0] - slack)[query]
-    query, row = query[contends], row[contends]
-    losses = np.empty(len(query))
-    for span in spans(np.full(len(query), dimension), _CELLS_AT_ONCE):
-        losses[span] = -(queries[query[span]] * rows[row[span]]).cumsum(axis=1)[:, -1]
-    sizes = np.bincount(query, minlength=len(queries))
-    kept = np.lexsort((ids[row], losses, query))[ranges(bounds_of(sizes)[:-1], sizes.clip(max=count))]
-    pairs = pa.StructArray.from_arrays([losses[kept], ids[row[kept]]], ["loss", "vec_id"])
-    return pa.table({"query_id": query_ids, "found": lists(bounds_of(sizes.clip(max=count)), pairs)})
+    That merges the candidates of all tables before they are scored, although the tables lie in different tasks.
+    """
+    if not len(rows):
+        yield from repeat(np.empty(0, np.int64), len(queries))
+        return
+    homes = hashing.buckets(rows)
+    earlier = np.arange(len(hashing)) < (homes == buckets[:, None]).argmax(axis=1)[:, None]
+    known = np.unique(np.concatenate([buckets, homes[earlier]]))
+    own = np.searchsorted(known, buckets)
+    rivals = np.where(earlier, np.searchsorted(known, homes), len(known)).T[:-1].copy()
+    bounds = bounds_of(np.bincount(own, minlength=len(known)))
+    for span in spans(np.full(len(queries), len(hashing) * len(hashing.probes)), PROBES_AT_ONCE):
+        probed = hashing.probed_buckets(queries[span]).reshape(span.stop - span.start, -1)
+        places = np.searchsorted(known, probed).clip(max=len(known) - 1)
+        for tried, present in zip(places, known[places] == probed):
+            visited, is_visited = tried[present], np.zeros(len(known) + 1, bool)
+            is_visited[visited] = True
+            candidates = ranges(bounds[visited], bounds[visited + 1] - bounds[visited])
+            for table in rivals:
+                candidates = candidates[~is_visited[table[candidates]]]
+            yield candidates
 
 
 def _without_surplus_copies(entries: pa.Table, most: int, dimension: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
