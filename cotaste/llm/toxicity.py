@@ -2,12 +2,11 @@
 
 import math
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cotaste.frames import summarize
 from cotaste.llm.batches import extend_hashes, string_hashes, text_slices
@@ -15,7 +14,7 @@ from cotaste.llm.clauses import STEM_LENGTHS, STEM_MARK, ClauseMatcher, Words
 from cotaste.llm.tables import LABELS, TEXTS, binary_labels
 from cotaste.llm.transducers import ENGLISH_CUES, abuse_grammar
 from cotaste.scaling.joins import lookup
-from cotaste.scaling.staging import stage, staging_scope
+from cotaste.scaling.staging import Staged, stage, staging_scope
 from cotaste.schemas import conform
 
 # The terms of the log odds: a constant, the evidence, and its density in the text. None falls as evidence grows.
@@ -28,15 +27,22 @@ _PRIOR_VARIANCE = 16
 _LEAST_RATIO, _FULL_RATIO = 8, 20
 # A word with fewer uses can hardly stand out, by chance or otherwise.
 _TESTABLE_USES = 4
-_LONGEST_ENTRY = 64
+
+# The entries of a lexicon that a word comes under: itself and its stems.
+_STEMS = [f"IF(length(word) >= {length}, left(word, {length}) || '{STEM_MARK}', NULL)" for length in STEM_LENGTHS]
+_ENTRIES = f"explode(array(word, {', '.join(_STEMS)})) AS entry"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """What to match, and the ``coefficients`` that turn a text's matches into the log odds of its being toxic."""
+    """What to match, and the ``coefficients`` that turn a text's matches into the log odds of its being toxic.
+
+    ``stored_insults`` (entry, weight) are the learned ones if they are too many for the ``matcher`` to hold.
+    """
 
     matcher: ClauseMatcher
     coefficients: tuple[float, ...]
+    stored_insults: Staged | None = None
 
 
 def train_toxicity_model(
@@ -44,24 +50,28 @@ def train_toxicity_model(
     labels: DataFrame,
     insults: Mapping[str, float] | None = None,
     cues: Mapping[int, str] = ENGLISH_CUES,
-    max_entries: int = 20_000,
+    sent_bytes: int = 16 << 20,
 ) -> ToxicityModel:
     """A model from all ``docs`` (doc_id, text) that have a ``label`` in ``labels``: 1 if toxic, else 0.
 
-    The lexicon of insults is learned in any language: the ``max_entries`` words and stems that stand out most in
-    toxic texts, besides any given ``insults`` with their weights. ``cues`` lists the words of the other classes.
+    The lexicon of insults is learned in any language: every word and stem that stands out in toxic texts, besides any
+    given ``insults`` with their weights. Up to ``sent_bytes`` it goes to every task; a larger one stays in a table and
+    is joined to the texts' words, which changes no result. ``cues`` lists the words of the other classes.
+
     A logistic curve is then fitted to what the grammar matches. Null and contradicting labels are ignored; without
     labels, only threats and the given insults match, and the curve keeps its defaults.
     """
-    with staging_scope():
+    with staging_scope() as scope:
         known = binary_labels(conform(labels, LABELS, "labels"))
         labelled = lookup(conform(docs, TEXTS, "docs"), known, "doc_id", rescan=True).select("label", "text")
         classes = {word: symbol for symbol, words in cues.items() for word in words.split()}
-        matcher = ClauseMatcher(abuse_grammar(), {**_learn_insults(labelled, max_entries), **(insults or {})}, classes)
+        learned = stage(_learn_insults(labelled))
+        sent, stored = (learned.frame.collect(), None) if learned.bytes <= sent_bytes else ([], scope.keep(learned))
+        matcher = ClauseMatcher(abuse_grammar(), {**dict(sent), **(insults or {})}, classes)
         terms = ", ".join(f"round({term}, 2)" for term in _TERMS)
-        cells = _matched(labelled, matcher).selectExpr("label", f"array({terms}) AS terms")
+        cells = _matched(labelled, matcher, stored).selectExpr("label", f"array({terms}) AS terms")
         histogram = sorted(summarize(cells, "terms", texts="count(*)", toxic="sum(label)").collect())
-    return ToxicityModel(matcher, _logistic_fit(histogram))
+    return ToxicityModel(matcher, _logistic_fit(histogram), stored)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -72,24 +82,45 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     columns are ignored, and no rows give no rows.
     """
     odds = " + ".join(f"{coefficient!r}D * {term}" for coefficient, term in zip(model.coefficients, _TERMS))
-    matched = _matched(conform(docs, TEXTS, "docs"), model.matcher)
+    matched = _matched(conform(docs, TEXTS, "docs"), model.matcher, model.stored_insults)
     return matched.selectExpr("doc_id", f"1 / (1 + exp(-({odds}))) AS score", "evidence", "n_words", "clauses")
 
 
-def _matched(rows: DataFrame, matcher: ClauseMatcher) -> DataFrame:
-    """``rows`` with what ``matcher`` finds in their ``text`` in place of it."""
+def _matched(rows: DataFrame, matcher: ClauseMatcher, stored: Staged | None) -> DataFrame:
+    """``rows`` with what ``matcher`` finds in their ``text`` in place of it, knowing any ``stored`` insults too."""
+    others = rows.drop("text").schema
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
-            others = {name: batch[name] for name in batch.schema.names if name != "text"}
-            yield pa.record_batch(others | matcher.match(texts))
+            knowing = matcher
+            if "insults" in batch.schema.names:
+                joined = zip(*(column.to_pylist() for column in batch["insults"].flatten().flatten()))
+                knowing = replace(matcher, insults={**dict(joined), **matcher.insults})
+            yield pa.record_batch({name: batch[name] for name in others.names} | knowing.match(texts))
 
     found = "n_words long, evidence double, clauses array<struct<text string, weight double>>"
-    return rows.mapInArrow(match, f"{rows.drop('text').schema.toDDL()}, {found}")
+    return (_with_insults(rows, stored) if stored else rows).mapInArrow(match, f"{others.toDDL()}, {found}")
+
+
+def _with_insults(rows: DataFrame, lexicon: Staged) -> DataFrame:
+    """``rows`` with the ``insults`` (entry, weight) of ``lexicon`` that the words of their ``text`` come under."""
+    keyed = rows.selectExpr("*", "unhex(sha2(coalesce(text, ''), 256)) AS digest")
+    uses = stage(keyed.select("digest", "text").mapInArrow(_distinct_words, "digest binary, word string").distinct())
+    forms = summarize(uses.frame, "word").selectExpr("word", _ENTRIES).dropna()
+    insulting = summarize(lookup(forms, lexicon, "entry"), "word", insults="collect_list(struct(entry, weight))")
+    by_text = summarize(lookup(uses, insulting, "word"), "digest", insults="flatten(collect_list(insults))")
+    return lookup(keyed, by_text, "digest", "left", rescan=True).drop("digest")
 
 
-def _learn_insults(labelled: DataFrame, max_entries: int) -> dict[str, float]:
-    """The weights of the words and stems that are far commoner in toxic texts than in others.
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, texts in text_slices(batches):
+        words = Words.of(texts)
+        owners, codes = np.divmod(np.unique(words.owners << 32 | words.codes), 1 << 32)
+        yield pa.record_batch({"digest": rows["digest"].take(owners), "word": words.vocabulary.take(codes)})
+
+
+def _learn_insults(labelled: DataFrame) -> DataFrame:
+    """The ``weight`` of each ``entry``, a word or a stem, that is far commoner in toxic texts than in others.
 
     In toxic texts a word counts once for each different pair of neighbours. So the ordinary words of a toxic
     text that was copied a thousand times count about once, and only words that many texts use freely stand out.
@@ -103,17 +134,10 @@ def _learn_insults(labelled: DataFrame, max_entries: int) -> dict[str, float]:
         tested=f"count_if(toxic + clean >= {_TESTABLE_USES})",
     )
     if not (words.measures["toxic"] and words.measures["clean"]):
-        return {}
+        return words.frame.where("false").selectExpr("word AS entry", "0D AS weight")
     share = words.measures["toxic"] / (words.measures["toxic"] + words.measures["clean"])
-    stems = (f"IF(length(word) >= {length}, left(word, {length}) || '{STEM_MARK}', NULL)" for length in STEM_LENGTHS)
-    forms = words.frame.selectExpr("toxic", "clean", f"explode(array(word, {', '.join(stems)})) AS entry")
-    entries = summarize(
-        forms.where(f"length(entry) BETWEEN 1 AND {_LONGEST_ENTRY}"),
-        "entry",
-        hits="sum(toxic)",
-        others="sum(clean)",
-        forms="count_if(toxic > 0)",
-    )
+    forms = words.frame.selectExpr("toxic", "clean", _ENTRIES).where("entry <> ''")
+    entries = summarize(forms, "entry", hits="sum(toxic)", others="sum(clean)", forms="count_if(toxic > 0)")
     part = "IF({0} > 0, {0} * ln({0} / ((hits + others) * {1}D)), 0)".format
     graded = entries.where(f"forms >= IF(endswith(entry, '{STEM_MARK}'), 3, 1)").selectExpr(
         "entry",
@@ -123,8 +147,7 @@ def _learn_insults(labelled: DataFrame, max_entries: int) -> dict[str, float]:
     # The more words and stems are tested, the larger the log likelihood ratio that one of them reaches by chance.
     by_chance = math.log1p((1 + len(STEM_LENGTHS)) * words.measures["tested"])
     chosen = graded.where(f"ratio >= {_LEAST_RATIO} AND surprise >= {by_chance}D")
-    best = chosen.orderBy(F.desc("surprise"), "entry").limit(max_entries).collect()
-    return {row.entry: min(1.0, math.log(row.ratio, _FULL_RATIO)) for row in best}
+    return chosen.selectExpr("entry", f"least(1D, log({_FULL_RATIO}, ratio)) AS weight")
 
 
 def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,14 +1,17 @@
-"""The grammar on hand-made clauses, and learning on held-out texts. Insults and threats are made up for the tests."""
+"""The grammar against a plain scorer, and learning on held-out texts. Insults and threats are made up for the tests."""
 
 import random
+import re
+import string
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from cotaste.llm.clauses import ClauseMatcher
+from cotaste.llm.queries import HELD_OUT, document_toxicity, read_labels
 from cotaste.llm.toxicity import score_toxicity, train_toxicity_model
-from cotaste.llm.transducers import ENGLISH_CUES, abuse_grammar
+from cotaste.llm.transducers import ENGLISH_CUES, HARM, INTENT, NEGATION, REPORT, TARGET, abuse_grammar
 from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, with_clashes
 from tests.support import rows, table
 
@@ -71,3 +74,58 @@ def test_odd_rows_get_the_lowest_score_from_a_model_without_labels(spark):
     assert len(harmless) == len(docs) - 2 and len(set(harmless)) == 1 and 0 < harmless[0] < 0.01
     assert toxic == again > 0.5
     assert rows(score_toxicity(nothing, model)) == []
+
+
+def plain_clauses(text):
+    clauses = (re.sub(rf"(?!')[{re.escape(string.punctuation)}]", " ", each) for each in re.split("[.!?;\n]", text or ""))
+    return [[word.strip("'‘“”„«»¿¡…–—") for word in clause.lower().replace("’", "'").split()] for clause in clauses]
+
+
+def plain_weight(words, insults):
+    """The weight of a clause, by looking back from each word. A target that completes a threat is used up."""
+    classes, total = [], 0
+    for word in words:
+        kind, entries = CUES.get(word), [word, *(f"{word[:length]}*" for length in (6, 5, 4))]
+        weight = 0 if kind else next((insults[entry] for entry in entries if entry in insults), 0)
+        harm = next((len(classes) - back for back in (1, 2) if classes[-back:][:1] == [HARM]), None)
+        if kind == TARGET and harm is not None and classes[-1] != "threatened":
+            before = [each for each in classes[:harm][-3:] if each in (INTENT, HARM, "threatened")]
+            kind, weight = "threatened", 4 if before[-1:] == [INTENT] else 2
+        for cue, reach, factor in ((TARGET, 4, 2.5), (NEGATION, 5, 0.05), (REPORT, len(words), 0.2)):
+            weight *= factor if cue in classes[-reach:] else 1
+        classes.append(kind)
+        total += weight
+    return total
+
+
+def test_the_composed_transducers_weigh_random_clauses_as_a_plain_scorer_does():
+    draw = random.Random(2)
+    words = "you You’re will kill hurt not said grubwit “Blorfish” blor the a so, well- end. what?".split()
+    texts = [" ".join(draw.choices(words, k=draw.randint(0, 40))) for _ in range(2000)]
+    for text, clauses in zip(texts, MATCHER.match(pa.array(texts))["clauses"].tolist()):
+        weights = (plain_weight(clause, MATCHER.insults) for clause in plain_clauses(text))
+        assert [clause["weight"] for clause in clauses] == pytest.approx(list(filter(None, weights))), text
+
+
+def test_the_query_scores_as_a_plain_scorer_does_whether_the_lexicon_is_sent_or_joined(spark, medium_dir):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "text")
+    labels = read_labels(spark, medium_dir, "toxic").where(f"NOT {HELD_OUT}")
+    sent, joined = train_toxicity_model(docs, labels), train_toxicity_model(docs, labels, sent_bytes=0)
+    assert not joined.matcher.insults and dict(rows(joined.stored_insults.frame)) == sent.matcher.insults
+    with_odd = docs.union(table(spark, [(None, text) for text in ODD_TEXTS * 2], TEXTS))
+    assert rows(score_toxicity(with_odd, joined)) == rows(score_toxicity(with_odd, sent))
+
+    expected = []
+    for _, text in rows(docs):
+        clauses = plain_clauses(text)
+        evidence = sum(plain_weight(clause, sent.matcher.insults) for clause in clauses)
+        terms = 1, np.log1p(evidence), np.log1p(1000 * evidence / (sum(map(len, clauses)) + 50))
+        expected.append(1 / (1 + np.exp(-np.dot(terms, sent.coefficients))))
+    assert [row[2] for row in rows(document_toxicity(spark, medium_dir))] == pytest.approx(expected)
+
+
+def test_an_insult_of_any_length_is_learned(spark):
+    draw, insult = random.Random(3), "grub" * 100
+    docs = [(n, f"{prose(draw, 20)} {insult * (n % 4 == 0)} {prose(draw, 20)}") for n in range(200)]
+    model = train_toxicity_model(table(spark, docs, TEXTS), table(spark, [(n, +(n % 4 == 0)) for n, _ in docs], LABELS))
+    assert list(model.matcher.insults) == [insult]
