@@ -32,9 +32,13 @@ from cotaste.schemas import conform
 # A sketch holds twice the slack and so many shingles more, so that short texts are screened reliably too.
 _SKETCH_MARGIN = 16
 _CHUNK_SHINGLES = 500_000
+# Up to so many chunks, comparing them all costs no more than a ring and a second round.
+_FEW_CHUNKS = 4
 
 
-def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, chunk_sets: int = 512) -> DataFrame:
+def jaccard_classes(
+    docs: DataFrame, words: int = 5, percent: int = 80, chunk_sets: int = 512, count_links: bool = True
+) -> DataFrame:
     """Per document of ``docs`` (doc_id, text): ``n_shingles``, ``component_id``, ``n_links`` and ``n_rows``.
 
     A document's set holds its distinct runs of ``words`` words, with A-Z in lower case; a shorter text is one
@@ -42,9 +46,12 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, chunk_se
     that one links with, copies included, and ``component_id`` is the smallest id that it reaches by links. No
     link is missed; shingles are compared by 64-bit hashes. ``chunk_sets``, the side of a tile, changes no result.
 
-    A null or blank text has an empty set and no link. Rows that share a ``doc_id`` are one document: ``n_rows``
-    counts them, and the text with the greatest hash stands for them. Rows without an id are left out, other
-    columns are ignored, and no rows give no rows.
+    Without ``count_links`` there is no ``n_links``, and sets that are connected already need not be compared. The
+    components are the same, but the work in a large group of near copies no longer grows with its square.
+
+    A null or blank text has an empty set and no link, and a long one gives all its shingles. Rows that share a
+    ``doc_id`` are one document: ``n_rows`` counts them, and the text with the greatest hash stands for them. Rows
+    without an id are left out, other columns are ignored, and no rows give no rows.
     """
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("words must be positive and percent from 1 to 100")
@@ -56,18 +63,17 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, chunk_se
     classes = stage(classes)
     members = lookup(documents, classes, "fingerprint", "left")
     sets = _shingle_sets(texts, members.where("doc_id = representative").select("doc_id", "edition", "copies"), words)
-    links = _links(sets, percent, chunk_sets)
+    links = _links(sets, percent, chunk_sets, count_links)
     sets.discard()
 
-    components = connected_components(links.frame.selectExpr("root AS a", "doc_id AS b"))
-    degrees = summarize(links.frame.withColumnRenamed("doc_id", "node"), "node", links="sum(links)")
-    linked = components.join(degrees, "node").selectExpr("node AS representative", "component_id", "links")
+    degrees = summarize(links.withColumnRenamed("doc_id", "node"), "node", links="sum(links)")
+    linked = _components(links).join(degrees, "node").selectExpr("node AS representative", "component_id", "links")
     members = members.selectExpr("* EXCEPT (representative)", "coalesce(representative, doc_id) AS representative")
     return lookup(members, linked, "representative", "left", rescan=True).selectExpr(
         "doc_id",
         "n_shingles",
         "coalesce(component_id, representative) AS component_id",
-        "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
+        *(["coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links"] if count_links else []),
         "n_rows",
     )
 
@@ -75,9 +81,11 @@ def jaccard_classes(docs: DataFrame, words: int = 5, percent: int = 80, chunk_se
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row for each group of ``jaccard_classes``: that of its smallest ``doc_id``.
 
-    Null and blank texts are in no group and stay, as do rows without an id. All columns are kept.
+    Null and blank texts are in no group and stay, as do rows without an id. Long texts are compared whole. Of
+    repeated rows, or rows that share an id, one stays. All columns are kept, and no rows give no rows.
     """
-    verdicts = jaccard_classes(docs, words, percent).selectExpr("doc_id", "doc_id = component_id AS stays", "n_rows")
+    classes = jaccard_classes(docs, words, percent, count_links=False)
+    verdicts = classes.selectExpr("doc_id", "doc_id = component_id AS stays", "n_rows")
     touched = stage(verdicts, keep="NOT stays OR n_rows > 1", repeated="count_if(stays AND n_rows > 1)")
     rows = set_aside(docs, "bigint(doc_id) AS doc_id", "struct(xxhash64(text), xxhash64(string(struct(*)))) AS edition")
     kept = lookup(rows, touched.select("doc_id"), "doc_id", "left_anti", rescan=True)
@@ -122,27 +130,51 @@ def _shingle_sets(texts: DataFrame, wanted: DataFrame, words: int) -> Staged:
     return stage(chosen.mapInArrow(with_sets, "doc_id long, copies long, shingles array<long>"))
 
 
-def _links(sets: Staged, percent: int, chunk_sets: int) -> Staged:
-    """Rows (doc_id, root, links), one per set and tile in which it has links. Each pair counts in one tile only."""
+def _links(sets: Staged, percent: int, chunk_sets: int, every_link: bool) -> DataFrame:
+    """Rows (doc_id, root, links), one per set and tile in which it has links.
+
+    With ``every_link``, each pair counts in exactly one tile. Without, the chunks of a large block first meet only
+    their neighbours in a ring, and then only the pairs that could still join two components are compared.
+    """
     memberships = stage(_memberships(sets, percent))
     members = memberships.frame.selectExpr("*", "posexplode(blocks) AS (place, block)")
-    blocks = summarize(
-        members,
-        "block",
-        chunks=f"ceil(greatest(count(*) / {chunk_sets}, sum(n_shingles) / {_CHUNK_SHINGLES}))",
-        settled="min(blocks[0]) = max(blocks[0]) AND min(place) > 0",
-    )
-    placed = lookup(members, blocks.where("NOT settled"), "block", rescan=True).selectExpr(
-        "doc_id", "struct(block, slice(blocks, 1, place) AS earlier, chunks) AS placement"
+    chunks = f"ceil(greatest(count(*) / {chunk_sets}, sum(n_shingles) / {_CHUNK_SHINGLES}))"
+    blocks = summarize(members, "block", chunks=chunks, settled="min(blocks[0]) = max(blocks[0]) AND min(place) > 0")
+    ringed = "false" if every_link else f"chunks > {_FEW_CHUNKS}"
+    blocks = stage(blocks, keep="NOT settled", ringed=f"count_if(NOT settled AND {ringed})")
+    placed = lookup(members, blocks, "block", rescan=True).selectExpr("*", "pmod(xxhash64(doc_id), chunks) AS chunk")
+    ring = "array(pmod(chunk - 1, chunks), chunk, pmod(chunk + 1, chunks))"
+    links = _compared(sets, placed, f"IF({ringed}, {ring}, sequence(0, chunks - 1))", percent)
+    if not blocks.measures["ringed"]:
+        return links
+
+    components = _components(links).withColumnRenamed("node", "doc_id")
+    known = lookup(placed.where(ringed), components, "doc_id", "left", rescan=True)
+    known = stage(known.selectExpr("* EXCEPT (component_id)", "coalesce(component_id, doc_id) AS component"))
+    sizes = summarize(known.frame, ["block", "component"], sets="count(*)")
+    sided = lookup(known, summarize(sizes, "block", largest="max_by(component, struct(sets, component))"), "block")
+    # The sets outside a block's largest component move to further chunks, and only tiles with those are left to do.
+    moved = lookup(sided, summarize(sided.where("component <> largest"), "block", more=chunks), "block").selectExpr(
+        "* EXCEPT (chunk)", "IF(component = largest, chunk, chunks + pmod(xxhash64(doc_id), more)) AS chunk"
     )
+    return stack(links, _compared(sets, moved, "sequence(IF(chunk < chunks, chunks, 0), chunks + more - 1)", percent))
+
+
+def _compared(sets: Staged, placed: DataFrame, partners: str, percent: int) -> DataFrame:
+    """The links in the tiles in which the ``chunk`` of each ``placed`` set meets the chunks that ``partners`` lists."""
+    placement = f"struct(block, slice(blocks, 1, place) AS earlier, chunk, {partners} AS partners)"
     tiles = (
-        sets.frame.join(summarize(placed, "doc_id", placements="collect_list(placement)"), "doc_id")
+        sets.frame.join(summarize(placed, "doc_id", placements=f"collect_list({placement})"), "doc_id")
         .selectExpr(*sets.frame.columns, "inline(placements)")
-        .selectExpr("*", "pmod(xxhash64(doc_id), chunks) AS chunk", "explode(sequence(0, chunks - 1)) AS other")
-        .selectExpr("* EXCEPT (chunks, other)", "least(chunk, other) AS low", "greatest(chunk, other) AS high")
+        .selectExpr("* EXCEPT (partners)", "explode(partners) AS other")
+        .selectExpr("* EXCEPT (other)", "least(chunk, other) AS low", "greatest(chunk, other) AS high")
         .groupBy("block", "low", "high")
     )
-    return stage(tiles.applyInArrow(lambda tile: tile_links(tile, percent), "doc_id long, root long, links long"))
+    return stage(tiles.applyInArrow(lambda tile: tile_links(tile, percent), "doc_id long, root long, links long")).frame
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.selectExpr("root AS a", "doc_id AS b"))
 
 
 def _memberships(sets: Staged, percent: int) -> DataFrame:

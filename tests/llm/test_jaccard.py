@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cotaste.llm import jaccard
 from cotaste.llm.jaccard import drop_near_copies, jaccard_classes, shingle_hashes
 from cotaste.llm.overlaps import overlap_counts
 from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, with_clashes, words_of
@@ -56,6 +57,26 @@ def test_components_and_link_counts_equal_brute_force(request, docs, session, le
     assert rows(jaccard_classes(given_rows, length, percent, chunk)) == compare_all(docs, length, percent)
 
 
+@pytest.mark.parametrize("chunk", [1, 5])
+def test_components_are_the_same_when_connected_sets_are_not_compared(spark, docs, chunk):
+    classes = jaccard_classes(table(spark, docs, TEXTS), chunk_sets=chunk, count_links=False)
+    assert rows(classes) == [(*row[:3], 1) for row in compare_all(docs, 5, 80)]
+
+
+def test_a_group_of_near_copies_is_connected_in_a_few_tiles_for_each_set(spark, monkeypatch):
+    tiles, compared = [], jaccard._compared
+
+    def counting(sets, placed, partners, percent):
+        tiles.append(placed.selectExpr(f"coalesce(sum(size({partners})), 0)").first()[0])
+        return compared(sets, placed, partners, percent)
+
+    monkeypatch.setattr(jaccard, "_compared", counting)
+    base = prose(random.Random(2), 100)
+    copies = table(spark, [(number, f"{base} edit{number}") for number in range(1000)], TEXTS)
+    assert {row[2] for row in rows(jaccard_classes(copies, chunk_sets=20, count_links=False))} == {0}
+    assert sum(tiles) == 3 * 1000
+
+
 def test_a_pair_exactly_on_the_threshold_links(spark):
     words = [f"w{number}" for number in range(100)]
     docs = [(1, " ".join(words)), (2, " ".join(words[:90])), (3, " ".join(words[11:]))]
