@@ -51,6 +51,9 @@ def learn_rules(examples: np.ndarray, wanted: np.ndarray, min_precision: float,
     Each rule is grown on two thirds of the examples that are left and pruned on the rest. What it covers is then
     removed. Learning ends with the first rule that the pruning set does not confirm or whose smoothed precision is
     under ``min_precision``, so that noise in the labels gives no rules.
+
+    Of thresholds with equal gain, the strictest wins within a feature; between features, the one in the widest gap,
+    and then the first feature. Equal values are never separated, repeated examples each count, and none give no rules.
     """
     rules = []
     while wanted.any() and len(rules) < max_rules:

@@ -64,9 +64,9 @@ def plan_mix(
     ``taken`` counts the words of a document in those blocks, repeats included; at most two documents of a shard are
     cut. ``copies`` is for whole documents: how often the blocks cover its middle word. Reruns agree.
 
-    A null source is a source of its own. A null or blank text has size 0 and is never taken. Repeated rows are
-    separate documents. The five new columns replace any of the same name, and no rows give no rows. The list of
-    sources must fit a broadcast; a hot source costs nothing extra.
+    A null source is a source of its own. A null or blank text has size 0 and is never taken; a long one counts whole
+    and may span many blocks. Repeated rows are separate documents. The five new columns replace any of the same name,
+    and no rows give no rows. The list of sources must fit a broadcast; a hot source costs nothing extra.
     """
     spark = docs.sparkSession
     sources = _sources(docs)

@@ -95,7 +95,12 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence of ``pack_documents``: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """One row per sequence of ``pack_documents``: its ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces.
+
+    Pieces follow their offsets, which never tie, so a row holds one sequence's tokens however long the documents are.
+    A null ``doc_id`` stays null in its list, and a repeated row is a piece of its own. Other columns are ignored, and
+    no pieces give no rows.
+    """
     sequences = summarize(pieces, "sequence_id", parts="sort_array(collect_list(struct(offset, doc_id, length, ids)))")
     return sequences.selectExpr(
         "sequence_id",

@@ -1,14 +1,16 @@
 """Source mixing: the apportionment, the targets, and what is taken."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import cycle, islice
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cotaste.llm.mixing import capped_targets, mix_sources, plan_mix, sainte_lague
+from cotaste.llm.queries import source_mix
 from tests.llm.corpus import ODD_TEXTS, TEXTS, prose, with_clashes, words_of
 from tests.support import rows, table
 
@@ -24,13 +26,17 @@ def docs():
     return [*((doc_id, *doc) for doc_id, doc in enumerate(made)), (5, *made[5]), (None, *made[6])]
 
 
+def one_by_one(votes, seats):
+    won = [0] * len(votes)
+    for _ in range(seats):
+        won[max(range(len(votes)), key=lambda party: Fraction(votes[party]) / (2 * won[party] + 1))] += 1
+    return won
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 40), min_size=1, max_size=6).filter(any), st.integers(0, 60))
 def test_seats_go_as_if_one_by_one_to_the_highest_quotient(votes, seats):
-    won = [0] * len(votes)
-    for _ in range(seats):
-        won[max(range(len(votes)), key=lambda party: Fraction(votes[party], 2 * won[party] + 1))] += 1
-    assert sainte_lague(votes, seats) == won
+    assert sainte_lague(votes, seats) == one_by_one(votes, seats)
 
 
 def test_the_excess_over_a_cap_is_shared_until_none_is_above():
@@ -79,3 +85,36 @@ def test_texts_are_not_shuffled_unless_they_are_asked_for(spark, docs):
     while plan.nodeName() != "Window":
         plan = plan.children().head()
     assert "string" not in plan.schema().catalogString()
+
+
+def walked_word_by_word(docs, targets, shard_docs):
+    """Each document's words and middle words that its shard's blocks hold. Spark only supplies the seeded hashes."""
+    drawn = rows(docs.selectExpr("xxhash64(0, doc_id, text)", "doc_id", "text", "source"))
+    sources = sorted(targets, key=lambda source: (source is None, source))
+    block = max(1, int(min(filter(None, targets.values())) // 1000))
+    seats = sainte_lague([Fraction(targets[source]) for source in sources], round(sum(targets.values()) / block))
+    grid = table(docs.sparkSession, [(p, s) for p in range(len(sources)) for s in range(20)], "party int, shard long")
+    starts = {row[:2]: row[2] for row in rows(grid.selectExpr("*", "xxhash64(0, party, shard)"))}
+    taken, copies = Counter(), Counter()
+    for party, source in enumerate(sources):
+        members, rings = [row for row in drawn if row[3] == source], defaultdict(list)
+        shards = -(-len(members) // shard_docs)
+        for draw, doc_id, text, _ in members:
+            size = len(words_of(text))
+            rings[draw % shards] += [(doc_id, word == size // 2) for word in range(size)]
+        for shard, quota in enumerate(one_by_one([len(rings[shard]) for shard in range(shards)], seats[party])):
+            ring = rings[shard]
+            start = starts[party, shard] % max(1, len(ring) // block) * block
+            for doc_id, is_middle in islice(cycle(ring), start, start + min(quota * block, 3 * len(ring))):
+                taken[doc_id] += 1
+                copies[doc_id] += is_middle
+    return sorted((row[1], taken[row[1]], copies[row[1]]) for row in drawn)
+
+
+def test_the_chosen_blocks_equal_a_walk_around_each_shard(spark, docs, sample_dir):
+    made, stored = table(spark, docs[:-2], SOURCED), spark.read.parquet(f"{sample_dir}/documents.parquet")
+    plans = [(made, plan_mix(made, [5, 2, 1], shard_docs=50), 50), (stored, source_mix(spark, sample_dir), 8192)]
+    for given_rows, plan, shard_docs in plans:
+        result = plan.toArrow()
+        expected = walked_word_by_word(given_rows, dict(rows(result.select(["source", "target"]))), shard_docs)
+        assert rows(result.select(["doc_id", "taken", "copies"])) == expected

@@ -47,7 +47,9 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, tmp_path):
     assert kept[1] == clean + Counter([7, COPY, NEAR_COPY])
     assert kept[2] == clean
     assert kept[3].keys() < clean.keys() and 1 < max(kept[3].values()) <= 3
-    assert Counter(row[0] for row in rows(corpus_pipeline.run(spark, folder).where("piece = 0"))) == kept[3]
+    packed = rows(corpus_pipeline.run(spark, folder))
+    assert Counter(doc_id for doc_id, piece, *_ in packed if piece == 0) == kept[3]
+    assert rows(corpus_pipeline.STAGES[-1][1](spark, with_clashes(docs, "size", "shard", "ids"), folder)) == packed
 
 
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, tmp_path):

@@ -1,13 +1,17 @@
 """Text statistics against plain Python, and the rules that are learned from them. The junk is made up for the tests."""
 
+import math
 import random
 import re
 from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
+import pytest
 
 from cotaste.llm.decision_lists import Condition, Rule, learn_rules
-from cotaste.llm.quality import COUNTS, judge_quality, learn_quality_rules
+from cotaste.llm.quality import COUNTS, FEATURES, judge_quality, learn_quality_rules, text_statistics
+from cotaste.llm.queries import HELD_OUT, document_quality, read_labels
 from tests.llm.corpus import ODD_TEXTS, TEXTS, physical_plan, prose, with_clashes, words_of
 from tests.support import rows, table
 
@@ -67,3 +71,65 @@ def test_covering_finds_a_conjunction_and_nothing_in_noise():
 def test_no_documents_give_no_rules_and_no_rows(spark):
     nothing = table(spark, [], TEXTS)
     assert learn_quality_rules(nothing, table(spark, [], LABELS)) == rows(judge_quality(nothing, [])) == []
+
+
+def covered_by_trying_every_threshold(examples, wanted):
+    """The numbers of the examples that each rule covers, when every cut of every feature is counted from scratch."""
+
+    def cuts(growing):
+        base = np.mean(wanted[growing])
+        for name, above in product(examples.dtype.names, (True, False)):
+            values = examples[name][growing]
+            for one, other in pairwise(sorted(set(values), reverse=above)):
+                gap = abs(one - other)
+                holds = (examples[name] > round((one + other) / 2, 1 - math.floor(math.log10(gap)))) == above
+                hits = wanted[growing & holds]
+                yield hits.sum() * np.log2(max(hits.sum(), 0.5) / len(hits) / base), gap / values.std(), holds
+
+    left, found = np.ones(len(wanted), bool), []
+    while wanted[left].any():
+        pruning = np.zeros_like(left)
+        for label in (True, False):
+            pruning[np.flatnonzero(left & (wanted == label))[1::3]] = True
+        covers = [left]
+        while 0 < wanted[covers[-1] & ~pruning].mean() < 1 and len(covers) <= 4:
+            gain, _, holds = max(cuts(covers[-1] & ~pruning), key=lambda cut: cut[:2])
+            if gain <= 0:
+                break
+            covers.append(covers[-1] & holds)
+        best = max([left & False, *covers[1:]], key=lambda cover: (2 * wanted[cover & pruning] - 1).sum())
+        if (wanted[best].sum() + 1) / (best.sum() + 2) < 0.7:
+            break
+        found.append(set(np.flatnonzero(best)))
+        left = left & ~best
+    return found
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_learner_covers_what_a_search_of_every_threshold_does(seed):
+    random_numbers = np.random.default_rng(seed)
+    examples = np.array([tuple(row) for row in random_numbers.random((300, 3))], [(name, float) for name in "xyz"])
+    wanted = (examples["x"] > 0.6) & (examples["y"] < 0.5) | (examples["z"] < 0.1) | (random_numbers.random(300) < 0.03)
+    left, covered = set(range(300)), []
+    for rule in learn_rules(examples, wanted, 0.7, 16):
+        covered.append({n for n in left if all(condition.holds(examples[n]) for condition in rule.conditions)})
+        left -= covered[-1]
+    assert len(covered) >= 2 and covered == covered_by_trying_every_threshold(examples, wanted)
+
+
+def test_the_query_rejects_the_labelled_documents_that_such_a_search_covers(spark, medium_dir):
+    docs, labels = spark.read.parquet(f"{medium_dir}/documents.parquet"), read_labels(spark, medium_dir, "quality")
+    described = text_statistics(docs.join(labels.dropna(), "doc_id")).where("NOT base_failed")
+    known = rows(described.selectExpr("xxhash64(doc_id)", "doc_id", "label = 0", *FEATURES))
+    examples = np.array([row[3:] for row in known], [(name, float) for name in FEATURES])
+    covered = set().union(*covered_by_trying_every_threshold(examples, np.array([row[2] for row in known])))
+    kept = dict(rows(document_quality(spark, medium_dir).select("doc_id", "kept")))
+    assert covered and {number for number, row in enumerate(known) if not kept[row[1]]} == covered
+
+
+def test_rules_agree_with_labels_that_they_were_not_learned_from(spark, medium_dir):
+    docs, labels = spark.read.parquet(f"{medium_dir}/documents.parquet"), read_labels(spark, medium_dir, "quality")
+    rules = learn_quality_rules(docs, labels.where(f"NOT {HELD_OUT}"))
+    judged = judge_quality(docs.join(labels.dropna(), "doc_id").where(HELD_OUT), rules).where("NOT base_failed")
+    verdicts = rows(judged.selectExpr("label = 1", "kept"))
+    assert not all(good for good, _ in verdicts) and np.mean([good == kept for good, kept in verdicts]) >= 0.98

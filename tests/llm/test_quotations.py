@@ -8,6 +8,7 @@ import pytest
 
 from cotaste.llm.quotations import build_conversations, link_quotations
 from tests.llm.corpus import physical_plan, prose, with_clashes
+from tests.llm.plain_threads import linked_thread
 from tests.support import rows, table
 
 MESSAGES = "conv_id bigint, turn bigint, role string, text string"
@@ -113,3 +114,30 @@ def test_odd_rows_each_have_their_place(spark):
 
 def test_no_messages_give_no_rows(spark):
     assert rows(build_conversations(link_quotations(table(spark, [], MESSAGES)))) == []
+
+
+def random_thread(draw):
+    """Messages that quote parts of others, of later ones and of nobody's, with other wrapping, case and commas."""
+    stock, texts = ["Thanks.", "Why not?", "👍", prose(draw, 9, "cc")], []
+    for _ in range(draw.randint(1, 25)):
+        blocks = []
+        for _ in range(draw.randint(1, 3)):
+            lines = draw.choice([*texts[-6:], *texts[-2:], draw.choice(stock), prose(draw, 8)]).split("\n")
+            quote = "\n".join(lines[draw.randrange(len(lines)) :][: draw.randint(1, 6)])
+            quote = draw.choice([quote, quote, quote.upper(), quote.replace(",", " -"), textwrap.fill(quote, 25)])
+            opening = draw.choice(["", "Ann wrote:\n", "On Monday, Bo wrote:\n\n"])
+            blocks += [opening + "> " + quote.replace("\n", draw.choice(["\n> ", "\n>"]))] * (draw.random() < 0.7)
+            blocks += [draw.choice([draw.choice(stock), prose(draw, 30, "cc"), prose(draw, 5), ""])]
+        texts.append("\n".join(blocks))
+    return texts
+
+
+@pytest.mark.parametrize("short_thread", [256, 10])
+def test_links_equal_those_of_comparing_all_messages(spark, short_thread):
+    draw = random.Random(2)
+    threads = [random_thread(draw) for _ in range(40)]
+    messages = [(conv_id, turn, "user", text) for conv_id, each in enumerate(threads) for turn, text in enumerate(each)]
+    linked = link_quotations(table(spark, messages, MESSAGES), short_thread=short_thread)
+    expected = [link for texts in threads for link in linked_thread(texts)]
+    assert [row[2:] for row in rows(linked.select("conv_id", "turn", "text", "parent", "quotes"))] == expected
+    assert sum(len(quotes) > 1 for _, _, quotes in expected) > 50

@@ -111,3 +111,4 @@ def test_each_item_goes_to_the_tightest_open_bin_and_the_fullest_closes_first(si
 def test_no_documents_give_no_rows(spark):
     nothing, path = table(spark, [], TEXTS), tokenizer_file(COUNTING_TOKENIZER)
     assert rows(count_tokens(nothing, path)) == rows(pack_documents(nothing, path, 1)) == []
+    assert rows(assemble_sequences(pack_documents(nothing, path, 1))) == []
