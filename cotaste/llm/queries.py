@@ -1,15 +1,19 @@
 """Each operator applied to its table in a data folder. All take ``(spark, data_dir)`` and return a DataFrame."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cotaste.llm.jaccard import jaccard_classes
 from cotaste.llm.language import identify_languages, train_language_models
 from cotaste.llm.main_text import extract_main_text
+from cotaste.llm.manifest import build_manifest
 from cotaste.llm.mixing import plan_mix
 from cotaste.llm.neighbours import nearest_neighbours
 from cotaste.llm.packing import pack_documents
+from cotaste.llm.prefix_trie import build_prefix_trie
 from cotaste.llm.quality import COUNTS, judge_quality, learn_quality_rules
 from cotaste.llm.quotations import build_conversations, link_quotations
+from cotaste.llm.secret_scan import GENERIC_RULES, find_secrets, redact_secrets
 from cotaste.llm.token_counts import count_tokens
 from cotaste.llm.tokenizer import tokenizer_file
 from cotaste.llm.toxicity import score_toxicity, train_toxicity_model
@@ -66,7 +70,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the twenty embeddings with the largest inner product for every twentieth one."""
     rows = read_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), count=20)
+    return nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), count=20, costs=True)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +94,31 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     rules = learn_quality_rules(docs, read_labels(spark, data_dir, "quality"))
     return judge_quality(docs, rules).select("doc_id", *COUNTS, "base_failed", "kept", "rejected_by")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the places of every document's secrets, with counts and a digest of those that the generic rules find."""
+    kinds = tuple(rule.kind for rule in GENERIC_RULES)
+    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')".format
+    return find_secrets(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
+        f"sha2({listed(f'filter(spans, span -> span.kind IN {kinds})')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the secrets in every document by the names of their kinds."""
+    return redact_secrets(read_table(spark, data_dir, "documents"))
+
+
+def source_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the Merkle root of each source's documents, and that of all of them."""
+    manifest = build_manifest(read_table(spark, data_dir, "documents"))
+    return manifest.sources.drop("tree").withColumn("root", F.lit(manifest.root).cast("string"))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the runs of turns that conversations begin with, and the characters that sharing them would save."""
+    return build_prefix_trie(read_table(spark, data_dir, "conversations")).nodes

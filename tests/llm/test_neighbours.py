@@ -6,8 +6,9 @@ from itertools import product
 import numpy as np
 import pytest
 
-from cotaste.llm.multiprobe import perturbations
+from cotaste.llm.multiprobe import Trial, perturbations
 from cotaste.llm.neighbours import exact_neighbours, nearest_neighbours
+from cotaste.llm.queries import embedding_neighbours
 from tests.llm.corpus import with_clashes
 from tests.support import rows, table
 
@@ -66,3 +67,34 @@ def test_probes_cover_all_adjacent_buckets_in_order_of_expected_distance():
     near = np.sort(np.random.default_rng(3).random((200_000, 3)) / 2, axis=1)
     distances = probes @ np.square(np.hstack([near, 1 - near[:, ::-1]])).mean(axis=0)
     assert (np.diff(distances) > -0.002).all()
+
+
+def test_a_row_is_scored_once_however_many_tables_it_meets_a_query_in(spark, monkeypatch):
+    tuned, cheapest = [], Trial.cheapest
+    monkeypatch.setattr(Trial, "cheapest", lambda *call: tuned.append(cheapest(*call)) or tuned[0])
+    vectors = np.random.default_rng(4).normal(size=(6000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    given = table(spark, list(enumerate(vectors.tolist())), VECTORS)
+    found = nearest_neighbours(given, given.where("vec_id % 20 = 0"), count=10, tile_bytes=200_000, costs=True)
+    scored = rows(found.select("query_id", "n_scored", "tuned_recall").distinct())
+
+    (hashing,) = tuned
+    met = np.array([np.isin(hashing.buckets(vectors), probed) for probed in hashing.probed_buckets(vectors[::20])])
+    assert [row[1] for row in scored] == met.any(axis=2).sum(axis=1).tolist()
+    assert met.sum() > met.any(axis=2).sum() and met.any(axis=2).mean() < 1 / 6
+    assert {row[2] for row in scored} == {hashing.recall} and hashing.recall >= 0.94
+
+
+def test_a_recall_that_no_tables_reach_widens_the_search_to_all_rows(spark):
+    vectors = np.random.default_rng(5).normal(size=(300, 40))
+    given = table(spark, list(enumerate(vectors.tolist())), VECTORS)
+    found = nearest_neighbours(given, given.where("vec_id < 50"), count=5, recall=0.999, max_probes=1, costs=True)
+    assert rows(found) == [(*row, 300, 1.0) for query in range(50) for row in true_neighbours(vectors, query, 5)]
+
+
+def test_the_query_finds_nine_tenths_of_the_true_neighbours_without_scoring_every_row(spark, medium_dir):
+    vectors = np.array([row[1] for row in rows(spark.read.parquet(f"{medium_dir}/embeddings.parquet"))])
+    found = rows(embedding_neighbours(spark, medium_dir))
+    truth = {(row[0], row[2]) for query in range(0, len(vectors), 20) for row in true_neighbours(vectors, query, 20)}
+    assert len(found) == len(truth) and len({(row[0], row[2]) for row in found} & truth) >= 0.9 * len(truth)
+    assert np.mean([row[4] for row in found]) < 0.9 * len(vectors)
