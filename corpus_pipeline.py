@@ -23,7 +23,7 @@ from cotaste.sources.tables import read_table
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the base checks or the rules learned from ``labels`` reject, null and empty texts among it.
 
-    Repeated rows are judged alike, and nulls in other columns play no part.
+    A long text is measured whole. Repeated rows are judged alike, and nulls in other columns play no part.
     """
     docs = conform(docs, DOCUMENTS, "docs")
     rules = learn_quality_rules(docs, read_labels(spark, sf_dir, "quality"))
@@ -33,7 +33,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that have no letter or fit none of the languages that ``lang`` names in these documents.
 
-    A document whose own ``lang`` is null or wrong stays if its text fits one. Repeated rows are judged alike.
+    A document whose own ``lang`` is null or wrong stays if its text fits one. A long text is scored whole, and
+    repeated rows are judged alike.
     """
     docs = conform(docs, DOCUMENTS, "docs")
     return identify_languages(docs, train_language_models(docs)).where("NOT rejected").select(*DOCUMENTS)
@@ -42,7 +43,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by sharing four fifths of their five-word shingles, keep the one with the smallest id.
 
-    Repeated rows become one. Texts without words and rows without an id stay.
+    Long texts are compared whole. Repeated rows become one. Texts without words and rows without an id stay.
     """
     return drop_near_copies(conform(docs, DOCUMENTS, "docs"), words=5, percent=80)
 
@@ -50,13 +51,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop and repeat whole documents, each at most three times, until the sources have their weights.
 
-    A null source is one more source, repeated rows are separate documents, and texts without words go.
+    A null source is one more source, repeated rows are separate documents, and texts without words go. A long text
+    counts with all its words and is never cut.
     """
     return mix_sources(conform(docs, DOCUMENTS, "docs"), SOURCE_WEIGHTS)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeats included, and place its pieces in sequences. A null text is packed as empty."""
+    """Tokenize every row, repeats included, and place its pieces in sequences.
+
+    A null text is packed as empty, and a long one fills as many sequences as it needs.
+    """
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
 
 
