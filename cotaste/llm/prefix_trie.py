@@ -90,8 +90,9 @@ def ending_digests(ends: DataFrame) -> DataFrame:
     if split.heavy is None:
         return digests
     numbered = with_position(split.heavy, "node", "conv_id").selectExpr("*", f"position DIV {_IDS_PER_ROW} AS piece")
-    pieces = summarize(numbered, ["node", "piece"], ids=joined).repartition("node").sortWithinPartitions("node", "piece")
-    return stack(digests, pieces.mapInArrow(_streamed_digests, "node binary, digest string"))
+    pieces = summarize(numbered, ["node", "piece"], ids=joined)
+    in_order = pieces.repartition("node").sortWithinPartitions("node", "piece")
+    return stack(digests, in_order.mapInArrow(_streamed_digests, "node binary, digest string"))
 
 
 def _streamed_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +138,7 @@ def _running_sums(turns: Staged, stretch: int = 1024) -> DataFrame:
         starts = (f"{so_far(lane, 'conv_id', 'stretch')} AS {lane}_start" for lane in _LANES)
         full = sums.where(f"(last + 1) % {stretch} = 0").selectExpr("conv_id", "stretch + 1 AS following", *starts)
         started = lookup(cut, full.withColumnRenamed("following", "stretch"), keys, "left")
-    totals = (f"coalesce({lane}_start, 0) + {so_far(lane, 'conv_id, stretch', 'depth')} AS {lane}_sum" for lane in _LANES)
+    totals = (f"nvl({lane}_start, 0) + {so_far(lane, ', '.join(keys), 'depth')} AS {lane}_sum" for lane in _LANES)
     return started.selectExpr("*", *totals)
 
 
@@ -148,7 +149,8 @@ def _subtree_totals(paths: DataFrame, own: DataFrame, deepest: int, band: int) -
     """
     sums = {name: f"sum({name})" for name in _TOTALS}
     in_band = f"PARTITION BY conv_id, (depth + {band - 1}) DIV {band} ORDER BY depth ROWS UNBOUNDED PRECEDING"
-    traced = stage(paths.selectExpr("conv_id", "depth", "node", f"collect_list(parent) OVER ({in_band}) AS above")).frame
+    above = f"collect_list(parent) OVER ({in_band}) AS above"
+    traced = stage(paths.selectExpr("conv_id", "depth", "node", above)).frame
     nodes, is_root = traced.drop("conv_id").distinct(), f"depth % {band} = 0"
     reached = f"explode(IF({is_root}, array(node), array_append(above, node))) AS node"
     within = summarize(nodes.join(own, "node").selectExpr(reached, *_TOTALS), "node", **sums)

@@ -13,7 +13,7 @@ _TAIL_TEXTS = 10
 
 @dataclass(frozen=True)
 class Limit:
-    """The most bits per character for a text of a language: its ``typical`` ones and a ``margin`` that shortness widens.
+    """The most bits per character in a language: its ``typical`` ones and a ``margin``, wider for short texts.
 
     The cross-entropy of n characters varies by √(1 + ``noisy_length`` / n). The limit is never under ``least``.
     """

@@ -18,7 +18,8 @@ def described(trie):
 
 
 def messages_of(conversations):
-    return [(conv_id, 3 * n - 7, *turn) for conv_id, turns in conversations.items() for n, turn in enumerate(turns)][::-1]
+    made = [(conv_id, 3 * n - 7, *turn) for conv_id, turns in conversations.items() for n, turn in enumerate(turns)]
+    return made[::-1]
 
 
 @pytest.mark.parametrize(("session", "band", "longest"), [("spark", 16, 2100), ("cramped", 4, 63)])

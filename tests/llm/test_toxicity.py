@@ -77,7 +77,8 @@ def test_odd_rows_get_the_lowest_score_from_a_model_without_labels(spark):
 
 
 def plain_clauses(text):
-    clauses = (re.sub(rf"(?!')[{re.escape(string.punctuation)}]", " ", each) for each in re.split("[.!?;\n]", text or ""))
+    separator = f"(?!')[{re.escape(string.punctuation)}]"
+    clauses = (re.sub(separator, " ", each) for each in re.split("[.!?;\n]", text or ""))
     return [[word.strip("'‘“”„«»¿¡…–—") for word in clause.lower().replace("’", "'").split()] for clause in clauses]
 
 
