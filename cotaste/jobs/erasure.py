@@ -24,7 +24,7 @@ class LeftoverCopyError(RuntimeError):
     """Copies that still hold the erased rows outlived the run that made them."""
 
     def __init__(self, paths: list[str]):
-        super().__init__(f"the erasure is not complete until these copies of a stopped run are gone: {', '.join(paths)}")
+        super().__init__(f"the erasure is unfinished until these copies of a stopped run are gone: {', '.join(paths)}")
         self.paths = paths
 
 

@@ -54,7 +54,8 @@ def _certain_picks(pairs: DataFrame, most: int, shortlist: int) -> list[Row]:
     baskets, picked = stage(summarize(baskets, "items", users="count(*)")).frame, leaders[:1]
     while len(picked) < most:
         taken = F.lit([row.item_id for row in picked]).cast("array<bigint>")
-        best = _leaders(baskets.where(~F.arrays_overlap("items", taken)).selectExpr("explode(items) AS item_id", "*"), 1)
+        uncovered = baskets.where(~F.arrays_overlap("items", taken))
+        best = _leaders(uncovered.selectExpr("explode(items) AS item_id", "users"), 1)
         if not best or any(_standing(outsider) < _standing(best[0]) for outsider in leaders[shortlist:]):
             break
         picked += best

@@ -28,7 +28,7 @@ def with_group_position(rows: DataFrame | Staged, keys: Keys, *order: str) -> Da
 
 
 def with_total_before(asks: DataFrame | Staged, steps: DataFrame | Staged, keys: Keys, name: str) -> DataFrame:
-    """``asks`` (keys, at, ...) with the sum ``name`` of their key's ``steps`` (keys, at, step) that are strictly earlier.
+    """``asks`` (keys, at, ...) with the sum ``name`` of their key's strictly earlier ``steps`` (keys, at, step).
 
     Times and steps are integers, and without an earlier step the sum is 0. A light key's rows are sorted together in
     one task. A heavy key's moments are cut into slices, each of which starts from the total of those before it.
@@ -40,7 +40,8 @@ def with_total_before(asks: DataFrame | Staged, steps: DataFrame | Staged, keys:
     if heavy is None:
         return answered
     moments = with_position(summarize(heavy, [*keys, "at"], step="sum(step)"), *keys, "at")
-    moments, sliced = moments.selectExpr("*", f"position DIV {task_rows(heavy.sparkSession)} AS slice"), [*keys, "slice"]
+    moments = moments.selectExpr("*", f"position DIV {task_rows(heavy.sparkSession)} AS slice")
+    sliced = [*keys, "slice"]
     starts = summarize(moments, sliced, step="sum(step)").selectExpr(*sliced, f"{_earlier(keys, 'slice')} AS start")
     totals = lookup(moments, starts, sliced, rescan=True)
     totals = totals.selectExpr(*keys, "at", f"start + {_earlier(sliced, 'at')} AS {name}")

@@ -48,6 +48,6 @@ def test_totals_of_a_hot_key_leave_out_the_steps_of_the_same_moment(cramped):
 
 def test_positions_run_without_gaps_through_light_and_hot_groups(cramped):
     sizes = {0: 200, 1: 3, 2: 61}
-    given = table(cramped, [(value // 2, key) for key, size in sizes.items() for value in range(size)], "v long, k long")
     expected = [(value // 2, key, size - value) for key, size in sizes.items() for value in range(size)]
+    given = table(cramped, [row[:2] for row in expected], "v long, k long")
     assert rows(with_group_position(given, "k", "-v")) == sorted(expected)
