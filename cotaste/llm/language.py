@@ -16,6 +16,7 @@ from cotaste.llm.batches import lists, text_slices
 from cotaste.llm.kneser_ney import KneserNey, NGrams
 from cotaste.llm.rejection import Limit, least_score
 from cotaste.llm.stored_models import StoredModels
+from cotaste.scaling.overlap import overlapped
 from cotaste.scaling.staging import stage, staging_scope
 from cotaste.schemas import conform
 
@@ -97,9 +98,12 @@ def train_language_models(
         models = [KneserNey(_code_points(table["gram"], order), table[column].to_numpy()) for table in tables]
         return LanguageModels(languages, models, order)
 
+    def trial(fold: int) -> DataFrame:
+        return _tried(models_of(outside[fold]), labelled.where(f"fold = {fold}"))
+
     with staging_scope():
-        trials = (_tried(models_of(name), labelled.where(f"fold = {fold}")) for fold, name in enumerate(outside))
-        calibration = _calibrate(stack(*trials), len(languages), false_rejections / 2, leeway)
+        tried = stack(*overlapped(docs.sparkSession, trial, range(_FOLDS)))
+        calibration = _calibrate(tried, len(languages), false_rejections / 2, leeway)
     models = replace(models_of("count"), **calibration)
     counts.discard()
     return models
