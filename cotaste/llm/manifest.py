@@ -16,7 +16,7 @@ from cotaste.llm.tables import DOCUMENTS
 from cotaste.scaling.groups import with_group_values
 from cotaste.scaling.joins import join_once, lookup
 from cotaste.scaling.ranking import with_position
-from cotaste.scaling.staging import Staged, stage
+from cotaste.scaling.staging import Scope, Staged, stage, staging_scope
 from cotaste.schemas import conform
 from cotaste.sources.filesystem import refuse_existing
 
@@ -71,19 +71,21 @@ def build_manifest(docs: DataFrame, fan_out: int = 16) -> Manifest:
     """
     if fan_out < 2:
         raise ValueError("fan_out must be at least 2")
-    hashed = stage(_hashed(docs))
-    serial = with_position(hashed.frame, "source", "doc_id", "digest").selectExpr("*", f"{_field('source')} AS name")
-    hashed.discard()
-    extents = summarize(serial, ["name", "source"], start="min(position)", n_leaves="count(*)")
-    extents = stage(extents, most="coalesce(max(n_leaves), 0)")
-    trees = with_position(extents.frame, "source").selectExpr("* EXCEPT (position)", "position - 1 AS tree")
-    leaves = lookup(serial.drop("source"), trees, "name", rescan=True)
-    leaves = leaves.selectExpr("doc_id", "tree", "position - start AS place", "digest", "n_leaves AS width")
-    lower, subroots = _levels(leaves, extents.measures["most"], fan_out)
-    crown = subroots.selectExpr(f"{_TOP_TREE}L AS tree", "tree AS place", "digest", f"{extents.rows}L AS width")
-    upper, roots = _levels(crown, extents.rows, fan_out)
-    sources = trees.join(subroots, "tree").selectExpr("tree", "source", "n_leaves", "digest AS subroot")
-    return Manifest(roots.agg(F.max("digest")).first()[0], fan_out, leaves.drop("width"), stack(lower, upper), sources)
+    with staging_scope() as scope:
+        serial = with_position(stage(_hashed(docs)).frame, "source", "doc_id", "digest")
+        serial = serial.selectExpr("*", f"{_field('source')} AS name")
+        extents = stage(summarize(serial, ["name", "source"], start="min(position)", width="count(*)")).frame
+        trees = with_position(extents, "source").selectExpr(*extents.columns, "position - 1 AS tree")
+        trees = stage(trees, widest="coalesce(max(width), 0)")
+        leaves = lookup(serial.drop("source"), trees, "name", rescan=True)
+        leaves = scope.keep(stage(leaves.selectExpr("doc_id", "tree", "position - start AS place", "digest", "width")))
+        lower, subroots = _levels(leaves.frame, trees.measures["widest"], fan_out, scope)
+        sources = trees.frame.join(subroots, "tree")
+        sources = scope.keep(stage(sources.selectExpr("tree", "source", "width AS n_leaves", "root AS subroot"))).frame
+        crown = f"{_TOP_TREE}L AS tree", "tree AS place", "subroot AS digest", f"{trees.rows}L AS width"
+        upper, roots = _levels(sources.selectExpr(*crown), trees.rows, fan_out, scope)
+    root = roots.agg(F.max("root")).first()[0]
+    return Manifest(root, fan_out, leaves.frame.drop("width"), stack(lower, upper), sources)
 
 
 def verify_documents(docs: DataFrame, manifest: Manifest, proofs: bool = False) -> DataFrame:
@@ -97,7 +99,7 @@ def verify_documents(docs: DataFrame, manifest: Manifest, proofs: bool = False)
     leaves with one id, a row meets the first that it equals, or else the first. Repeated rows each get their result.
     Other columns are ignored, and no rows give no rows.
     """
-    placed, fan_out = _placed(stage(_hashed(docs).drop("source")), manifest.leaves), manifest.fan_out
+    placed, fan_out = _placed(_hashed(docs), manifest.leaves), manifest.fan_out
     known = placed.where("tree IS NOT NULL").select(
         "tree", f"place DIV {fan_out} AS place", f"int(place % {fan_out}) AS slot", "doc_id", "digest", "leaf", "serial"
     )
@@ -125,27 +127,34 @@ def _hashed(docs: DataFrame) -> DataFrame:
     return conform(docs, DOCUMENTS, "docs").selectExpr("doc_id", "source", leaf)
 
 
-def _levels(leaves: DataFrame, widest: int, fan_out: int) -> tuple[DataFrame, DataFrame]:
-    """All parents above ``leaves`` (tree, place, digest, width), and the ``digest`` of each ``tree``."""
+def _levels(leaves: DataFrame, widest: int, fan_out: int, scope: Scope) -> tuple[DataFrame, DataFrame]:
+    """The parents above ``leaves`` (tree, place, digest, width), kept beyond ``scope``, and each tree's ``root``."""
     levels = [leaves]
     while widest > 1 or len(levels) == 1:
         below = levels[-1].where("width > 1")
         runs = below.selectExpr("tree", f"place DIV {fan_out} AS place", "struct(place, digest) AS child", "width")
         children = "array_join(sort_array(collect_list(child)).digest, '')"
         parents = summarize(runs, _NODE, children=children, width=f"(max(width) - 1) DIV {fan_out} + 1")
-        levels.append(stage(parents.selectExpr(f"{len(levels)} AS level", "*", "sha2(children, 256) AS digest")).frame)
+        level = stage(parents.selectExpr(f"{len(levels)} AS level", "*", "sha2(children, 256) AS digest"))
+        levels.append(scope.keep(level).frame)
         widest = -(-widest // fan_out)
-    return stack(*levels[1:]).drop("width"), stage(stack(*levels).where("width = 1").select("tree", "digest")).frame
+    return stack(*levels[1:]).drop("width"), stack(*levels).where("width = 1").selectExpr("tree", "digest AS root")
 
 
-def _placed(hashed: Staged, leaves: DataFrame) -> Staged:
+def _placed(hashed: DataFrame, leaves: DataFrame) -> Staged:
     """The ``hashed`` rows with the ``tree``, ``place`` and ``leaf`` that they claim to be, and a ``serial`` number."""
-    listed = leaves.selectExpr(f"{_field('doc_id')} AS id", "digest", "struct(tree, place, digest AS leaf) AS node")
-    matched = stage(lookup(hashed, summarize(listed, "digest", node="min(node)"), "digest", "left"))
-    changed = matched.where("node IS NULL").select("doc_id", "digest", f"{_field('doc_id')} AS id")
-    by_id = lookup(changed, summarize(listed, "id", node="min(node)"), "id", "left")
-    rows = stack(matched.frame.where("node IS NOT NULL"), by_id)
-    return stage(rows.selectExpr("doc_id", "digest", "node.*", "monotonically_increasing_id() AS serial"))
+    named = f"{_field('doc_id')} AS id"
+    listed = leaves.selectExpr(named, "digest", "struct(tree, place, digest AS leaf) AS node")
+    with staging_scope() as scope:
+        firsts = stage(summarize(listed, "id", node="min(node)", leaves="count(*)"), shared="count_if(leaves > 1)")
+        # This table grows with the corpus, so it is never broadcast. Adaptive execution splits a hot id's rows.
+        rows = hashed.selectExpr("doc_id", "digest", named).join(firsts.frame.hint("merge"), "id", "left")
+        if firsts.measures["shared"]:
+            sharing = join_once(listed, firsts.frame.where("leaves > 1").select("id"), "id")
+            rows = join_once(rows, summarize(sharing, "digest", equal="min(node)"), "digest", "left")
+            rows = rows.withColumn("node", F.coalesce("equal", "node"))
+        placed = rows.selectExpr("doc_id", "digest", "node.*", "monotonically_increasing_id() AS serial")
+        return scope.keep(stage(placed))
 
 
 def _with_paths(runs: DataFrame, manifest: Manifest) -> DataFrame:
