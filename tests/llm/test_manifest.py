@@ -8,6 +8,7 @@ import pytest
 
 from cotaste.llm import midstates
 from cotaste.llm.manifest import Manifest, build_manifest, verify_documents
+from cotaste.llm.queries import source_roots
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, with_clashes
 from tests.llm.plain_trees import leaf_of, sha256, verified_rows
 from tests.support import rows, table
@@ -48,6 +49,12 @@ def test_a_single_document_is_its_own_root_and_no_documents_have_none(spark):
     assert rows(verify_documents(one, empty)) == [(1, None, None, None, None, False)]
 
 
+def test_the_query_gives_the_root_of_every_source(spark, sample_dir):
+    docs = rows(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    sizes = Counter((doc[3], *row[2:4]) for doc, row in zip(docs, verified_rows(docs, docs)))
+    assert set(rows(source_roots(spark, sample_dir))) == {(name, n, *roots) for (name, *roots), n in sizes.items()}
+
+
 def test_folding_hashes_only_the_replacement_and_what_is_right_of_it(monkeypatch):
     fed = []
 

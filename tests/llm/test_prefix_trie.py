@@ -5,6 +5,7 @@ import random
 import pytest
 
 from cotaste.llm.prefix_trie import build_prefix_trie, ending_digests
+from cotaste.llm.queries import conversation_prefixes
 from tests.llm.corpus import with_clashes
 from tests.llm.plain_trees import sha256, trie_rows
 from tests.support import rows, table
@@ -44,5 +45,13 @@ def test_odd_rows_each_have_their_place(spark):
     assert described(build_prefix_trie(table(spark, messages, MESSAGES))) == trie_rows({1: turns, 2: turns})
 
 
+def test_the_query_describes_the_stored_conversations(spark, sample_dir):
+    conversations = {}
+    for conv_id, _, role, text in rows(spark.read.parquet(f"{sample_dir}/conversations.parquet")):
+        conversations.setdefault(conv_id, []).append((role, text))
+    nodes = conversation_prefixes(spark, sample_dir).select(FIGURES[:-1])
+    assert rows(nodes) == [row[:-1] for row in trie_rows(conversations)]
+
+
 def test_no_conversations_give_no_nodes(spark):
     assert described(build_prefix_trie(table(spark, [], MESSAGES))) == []
