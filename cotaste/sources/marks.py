@@ -10,10 +10,10 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from cotaste.frames import stack
+from cotaste.frames import stack, summarize
 from cotaste.scaling.budgets import task_count
-from cotaste.scaling.staging import stage
-from cotaste.sources.filesystem import Location
+from cotaste.scaling.staging import Staged, stage
+from cotaste.sources.filesystem import LONG_SUFFIXES, Location
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -25,17 +25,21 @@ _ROWS_PER_OPENING = 2000
 _SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _CODECS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
 _HADOOP_CODECS = (".deflate", ".snappy", ".lz4", ".lzo")
+_COMPRESSED = f"'.' || lower(substring_index(uri, '.', -1)) IN {(*_CODECS, *LONG_SUFFIXES, *_HADOOP_CODECS)}"
 
 
-def marked_files(spark: SparkSession, uris: list[str]) -> DataFrame | None:
-    """The ``uri`` of each of the files that opens with a byte order mark, or None if none does.
+def marked_files(files: DataFrame) -> DataFrame | None:
+    """The ``uri`` of each file of the text scan ``files`` that opens with a byte order mark, or None if none does.
 
-    Tasks read the first three bytes of the files, decompressed if their names say so. The application itself opens
-    files only if they are too few to be worth a job, or if they need Hadoop's own connectors, credentials or codecs.
+    Tasks read the first three bytes of the files, decompressed if their names say so. Where that takes Hadoop's own
+    connectors or credentials, a further scan tells by the bytes that it misses. The application itself opens files
+    only if they are too few to be worth a job, or if they are compressed and only Hadoop can read them.
     """
-    found, unread = [], uris
-    if len(uris) > _FILES_OPENED_AT_ONCE:
-        probed = stage(_probed(spark, uris), keep="marked IS NOT FALSE", marked="count_if(marked)")
+    spark, found, unread = files.sparkSession, [], files.inputFiles()
+    if len(unread) > _FILES_OPENED_AT_ONCE:
+        probed = _suspects(_probed(spark, unread))
+        if probed.measures["unreached"] > _FILES_OPENED_AT_ONCE:
+            probed = _suspects(stack(probed.frame.where(_COMPRESSED), _weighed(files)))
         if probed.measures["marked"]:
             found.append(probed.frame.where("marked").select("uri"))
         failed = probed.rows > probed.measures["marked"]
@@ -47,6 +51,21 @@ def marked_files(spark: SparkSession, uris: list[str]) -> DataFrame | None:
     return stack(*found) if found else None
 
 
+def _suspects(findings: DataFrame) -> Staged:
+    """The files that are ``marked`` or could not be read. Of the latter, ``unreached`` counts the uncompressed."""
+    unreached = f"count_if(marked IS NULL AND NOT {_COMPRESSED})"
+    return stage(findings, keep="marked IS NOT FALSE", marked="count_if(marked)", unreached=unreached)
+
+
+def _weighed(files: DataFrame) -> DataFrame:
+    """Each uncompressed ``uri`` with whether it is ``marked``, which its lines show by falling short of its size.
+
+    Every line is counted with a line feed. The last may have none, and then the mark's three bytes look like two.
+    """
+    lines = files.selectExpr("_metadata.file_path AS uri", "_metadata.file_size AS size", "value")
+    return summarize(lines.where(f"NOT {_COMPRESSED}"), "uri", marked="max(size) > sum(octet_length(value) + 1L)")
+
+
 def _probed(spark: SparkSession, uris: list[str]) -> DataFrame:
     """Each ``uri`` with whether it is ``marked``, which is null if its task could not read it."""
     mark = BYTE_ORDER_MARK.encode()
@@ -54,7 +73,7 @@ def _probed(spark: SparkSession, uris: list[str]) -> DataFrame:
     def is_marked(uri: str, systems: dict[str, tuple[FileSystem, str]]) -> bool | None:
         parts = urlsplit(uri)
         scheme, suffix = _SCHEMES.get(parts.scheme, parts.scheme), splitext(parts.path)[1].lower()
-        if suffix in _HADOOP_CODECS:
+        if (suffix := LONG_SUFFIXES.get(suffix, suffix)) in _HADOOP_CODECS:
             return None
         try:
             if (root := f"{scheme}://{parts.netloc}/") not in systems:

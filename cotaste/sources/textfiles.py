@@ -52,7 +52,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         " monotonically_increasing_id() AS serial) AS seq",
         "value AS line",
     )
-    marked = marked_files(spark, files.inputFiles())
+    marked = marked_files(files)
     return lines if marked is None else _with_marks(lines, marked)
 
 

@@ -73,7 +73,10 @@ def test_strict_reading_names_the_first_malformed_line_and_its_file(spark, tmp_p
         Intake(str(tmp_path / "bad"), strict=True).load(read_lines(spark, path), layouts.RATINGS)
 
 
-@pytest.mark.parametrize(("name", "encode"), [("my ratings 100%.txt", bytes), ("ratings.txt.gz", gzip.compress)])
+@pytest.mark.parametrize(
+    ("name", "encode"),
+    [("my ratings 100%.txt", bytes), ("ratings.txt.gz", gzip.compress), ("ratings.txt.gzip", gzip.compress)],
+)
 def test_a_byte_order_mark_that_opens_a_file_makes_its_first_line_malformed(spark, tmp_path, name, encode):
     write_text(tmp_path / "in" / "clean.txt", ["7,8,1"])
     (tmp_path / "in" / name).write_bytes(encode(b"\xef\xbb\xbf1,2,3\n1,2,3\n4,5,2\n"))
@@ -88,7 +91,7 @@ def test_a_byte_order_mark_that_opens_a_file_makes_its_first_line_malformed(spar
 def test_the_marks_of_many_files_are_found_by_tasks(request, session, tmp_path, monkeypatch):
     spark, opened, starts_with = request.getfixturevalue(session), [], Location.starts_with
     monkeypatch.setattr(Location, "starts_with", lambda *call: opened.append(call) or starts_with(*call))
-    encodings = {"txt": bytes, "gz": gzip.compress, "bz2": bz2.compress}
+    encodings = {"txt": bytes, "gz": gzip.compress, "gzip": gzip.compress, "bz2": bz2.compress}
     marks = {f"{number:03d} é%41+.{suffix}": number % 4 == 0 for number in range(60) for suffix in encodings}
     marks |= {"marked.deflate": True, "plain.deflate": False}
     write_text(tmp_path / "in" / "empty.txt", [])
@@ -101,6 +104,23 @@ def test_the_marks_of_many_files_are_found_by_tasks(request, session, tmp_path,
     assert len(opened) == 2
 
 
+def test_tasks_find_the_marks_on_a_file_system_that_only_hadoop_reads(spark, tmp_path, monkeypatch):
+    opened, starts_with = [], Location.starts_with
+    monkeypatch.setattr(Location, "starts_with", lambda *call: opened.append(call) or starts_with(*call))
+    bodies = ["1,2,3", "é🙂\r\n1,2,3\r", f"\n{MARK}later", f"{MARK}twice", "\n".join(map(str, range(900)))]
+    texts = [mark + body + end for mark in ("", MARK) for body in bodies for end in ("", "\n", "\n\n")] * 2
+    write_text(tmp_path / "in" / "empty.txt", [])
+    for number, text in enumerate(texts):
+        (tmp_path / "in" / f"{number:03d} é.txt").write_bytes(text.encode())
+    (tmp_path / "in" / "packed.gz").write_bytes(gzip.compress(f"{MARK}packed\n".encode()))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.deliveries.link./mounted", tmp_path.as_uri())
+    expected = [line for text in texts for line in text.removesuffix("\n").split("\n")]
+    with settings(spark, MANY_PARTS):
+        lines = rows(read_lines(spark, "viewfs://deliveries/mounted/in"))
+    assert [line for _, line in lines] == [*expected, f"{MARK}packed"]
+    assert len(opened) == 1
+
+
 def test_many_files_without_a_mark_are_read_in_one_pass_without_a_join(spark, tmp_path, monkeypatch):
     monkeypatch.delattr(Location, "starts_with")
     for number in range(100):
