@@ -31,8 +31,10 @@ _WEAK_BITS = 16
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """(vec_id, vector) of the ``rows`` (vec_id, embedding) that have an id and a finite vector other than zero."""
-    finite = "forall(embedding, x -> coalesce(abs(double(x)) < double('inf'), false))"
-    usable = rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)")
+    # A search that finds nothing gives null, not false, in an array that holds a null.
+    all_numbers = "NOT array_contains(embedding, float('nan'))"
+    largest = "greatest(double(array_max(embedding)), -double(array_min(embedding)))"
+    usable = rows.where(f"vec_id IS NOT NULL AND {all_numbers} AND {largest} > 0 AND {largest} < double('inf')")
     return usable.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector")
 
 
@@ -155,7 +157,9 @@ class _Corpus:
         count, dimension = self.count, self.dimension
         tiles = _on_grid(entries, "vec_id", "height", "width").cogroup(_on_grid(probes, "query_id", "width", "height"))
         found = tiles.applyInArrow(lambda rows, asking: best_in_tile(rows, asking, count, dimension, hashing), _FOUND)
-        best = f"slice(array_distinct(sort_array(flatten(collect_list(found)))), 1, {count})"
+        # Repeats are neighbours once sorted. array_distinct would compare every two structs instead.
+        leading = f"slice(filter(pairs, (pair, i) -> NOT pair <=> get(pairs, i - 1)), 1, {count})"
+        best = f"transform(array(sort_array(flatten(collect_list(found)))), pairs -> {leading})[0]"
         merged = {"found": best, "n_scored": "sum(n_scored)"}
         lanes = math.ceil(most_lists * count / task_rows(entries.sparkSession))
         if lanes > 1:

@@ -11,8 +11,8 @@ from cotaste.llm.batches import bounds_of, lists, ranges, spans
 from cotaste.llm.multiprobe import HashTables
 
 PROBES_AT_ONCE = 1 << 20
-# Matrix products round differently from row to row. Scores this close, relative to the norms, may be ties.
-_ROUNDING = 1e-12
+# A single-precision product of vectors no longer than 1 is off by less than this for each of its roundings.
+_ROUNDING = 2.0**-23
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
@@ -31,27 +31,38 @@ def best_in_tile(
 
     They are listed in ``found`` as (loss, vec_id), where the loss is minus the inner product, so that the best sort
     first. ``n_scored`` counts the candidates. Without ``hashing`` every entry is one.
+
+    Candidates are multiplied in single precision, which moves half the bytes. All that could be among the best within
+    its bound on rounding are then ranked by their exact product, so the result is that of double precision.
     """
     ids, rows, buckets = _without_surplus_copies(entries, count + 1, dimension)
     query_ids, queries = probes["query_id"].to_numpy(), as_matrix(probes["vector"], dimension)
-    slacks = _ROUNDING * np.linalg.norm(queries, axis=1) * np.linalg.norm(rows, axis=1).max(initial=0)
-    merged = _first_meetings(hashing, rows, buckets, queries) if hashing else repeat(slice(None))
+    rough_rows, rough_queries, slack = _shrunk(rows, None), _shrunk(queries, 1), 2 * _ROUNDING * (dimension + 2)
+    ordered = np.sort(ids)
+    places = count + ordered.searchsorted(query_ids, "right") - ordered.searchsorted(query_ids)
+    merged = _first_meetings(hashing, rows, buckets, queries) if hashing else repeat(np.arange(len(rows)))
     best_ids, best_losses, scored = [ids[:0]], [np.empty(0)], []
-    for query_id, query, slack, candidates in zip(query_ids, queries, slacks, merged):
-        others, vectors = ids[candidates], rows[candidates]
-        scores = np.where(others == query_id, -np.inf, vectors @ query)
-        least = np.partition(scores, -count)[-count] - slack if len(scores) > count else -np.inf
-        contends = (scores >= least) & (others != query_id)
-        losses = -(vectors[contends] * query).cumsum(axis=1)[:, -1]
-        best = np.lexsort((others[contends], losses))[:count]
-        best_ids.append(others[contends][best])
+    for query_id, query, rough_query, place, candidates in zip(query_ids, queries, rough_queries, places, merged):
+        scored.append(len(candidates))
+        if len(candidates) > place:
+            rough = (rough_rows.take(candidates, axis=0) if hashing else rough_rows) @ rough_query
+            candidates = candidates[rough >= np.partition(rough, -place)[-place] - slack]
+        contenders = candidates[ids[candidates] != query_id]
+        losses = -(rows[contenders] * query).cumsum(axis=1)[:, -1]
+        best = np.lexsort((ids[contenders], losses))[:count]
+        best_ids.append(ids[contenders[best]])
         best_losses.append(losses[best])
-        scored.append(len(scores))
     pairs = pa.StructArray.from_arrays([np.concatenate(best_losses), np.concatenate(best_ids)], ["loss", "vec_id"])
     found = lists(np.cumsum([len(best) for best in best_ids]), pairs)
     return pa.table({"query_id": query_ids, "found": found, "n_scored": pa.array(scored, pa.int64())})
 
 
+def _shrunk(vectors: np.ndarray, axis: int | None) -> np.ndarray:
+    """``vectors`` in single precision and no longer than 1, by one factor for all, or along ``axis`` for each."""
+    largest = np.abs(vectors).max(axis, keepdims=True, initial=np.finfo(float).tiny)
+    return (vectors / largest / np.sqrt(vectors.shape[1])).astype(np.float32)
+
+
 def _first_meetings(
     hashing: HashTables, rows: np.ndarray, buckets: np.ndarray, queries: np.ndarray
 ) -> Iterator[np.ndarray]:
@@ -75,9 +86,7 @@ def _first_meetings(
             visited, is_visited = tried[present], np.zeros(len(known) + 1, bool)
             is_visited[visited] = True
             candidates = ranges(bounds[visited], bounds[visited + 1] - bounds[visited])
-            for table in rivals:
-                candidates = candidates[~is_visited[table[candidates]]]
-            yield candidates
+            yield candidates.compress(~is_visited.take(rivals.take(candidates, axis=1)).any(axis=0))
 
 
 def _without_surplus_copies(entries: pa.Table, most: int, dimension: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -13,7 +13,7 @@ from tests.llm.corpus import with_clashes
 from tests.support import rows, table
 
 VECTORS = "vec_id bigint, embedding array<double>"
-UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
+UNUSABLE = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, -math.inf]]
 
 
 def true_neighbours(vectors, query, count):
@@ -55,6 +55,22 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert rows(nearest_neighbours(given, given)) == expected
 
 
+@pytest.mark.parametrize("scale", [1e-120, 1.0, 1e120])
+def test_rows_that_single_precision_cannot_tell_apart_or_hold_are_ranked_exactly(spark, scale):
+    random = np.random.default_rng(6)
+    vectors = random.normal(size=(200, 8))
+    vectors[::2] = 2 * vectors[0] + 1e-9 * random.normal(size=(100, 8))
+    vectors *= scale
+    given = table(spark, list(enumerate(vectors.tolist())), VECTORS)
+    truth = [row for query in range(10) for row in true_neighbours(vectors, query, 5)]
+    assert rows(exact_neighbours(given, given.where("vec_id < 10"), count=5)) == truth
+
+
+def test_several_vectors_under_the_id_of_a_query_crowd_out_no_neighbour(spark):
+    given = table(spark, [(0, [9.0]), (0, [8.0]), (0, [7.0]), (1, [3.0]), (2, [2.0]), (3, [1.0])], VECTORS)
+    assert rows(exact_neighbours(given, table(spark, [(0, [1.0])], VECTORS), count=2)) == [(0, 1, 1, 3), (0, 2, 2, 2)]
+
+
 def test_no_rows_or_no_queries_give_no_rows(spark):
     nothing, one = table(spark, [], VECTORS), table(spark, [(1, [1.0])], VECTORS)
     assert [rows(nearest_neighbours(*pair)) for pair in ((nothing, one), (one, nothing), (one, one))] == [[]] * 3
