@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from cotaste.frames import stack, summarize
 from cotaste.llm.tables import MESSAGES
-from cotaste.scaling.joins import lookup
+from cotaste.scaling.joins import join_once, lookup
 from cotaste.scaling.ranking import with_position
-from cotaste.scaling.staging import stage
+from cotaste.scaling.staging import stage, staging_scope
 from cotaste.schemas import conform
 
 CHAT_TEMPLATE = "<|%s|>\n%s<|end|>"
@@ -23,6 +23,7 @@ _ATTRIBUTION = r"r'(?i)\b(wrote|writes|schrieb|a écrit|escribió)\b[^.!?]{0,80}
 
 # A join key under which the messages without a conv_id meet too.
 _THREAD = "coalesce(string(conv_id), '') AS thread"
+_MESSAGE = ["conv_id", "position"]
 
 # One row for a parsed message itself, one for each passage that it wrote (depth 0) and one for each that it quotes.
 _ENTRIES = """inline(concat(
@@ -46,17 +47,17 @@ def link_quotations(messages: DataFrame, min_chars: int = 12, short_thread: int
     ``position`` numbers a thread's messages by turn, from 1. ``quotes`` lists the originals as (depth, source, chars),
     and ``parent`` is the position of the one quoted most at the shallowest level, the latest on a tie. A passage that
     several messages wrote counts that much less. A message that quotes nothing known replies to the one before it.
-    ``spread`` marks the threads of more than ``short_thread`` rows, a limit that changes no other column.
+    ``spread`` marks the threads of more than ``short_thread`` rows, a limit that changes no other column. The texts
+    are read once, or twice if there are threads on both sides of it.
 
     Equal rows count once. Messages with the same turn follow each other in the order of role and content hash, and
     null turns come last. A null ``conv_id`` is a thread of its own, a null text is empty, and a long one is read
     whole. Other columns are ignored, and no rows give no rows.
     """
     short, long = split_threads(conform(messages, MESSAGES, "messages"), short_thread)
-    linked = _with_parents(_matched_in_place(_parsed(short, min_chars))).withColumn("spread", F.lit(False))
-    if long is None:
-        return linked
-    return stack(linked, _with_parents(_matched_by_shuffle(_parsed(long, min_chars))).withColumn("spread", F.lit(True)))
+    routes = (short, _linked_in_place, False), (long, _linked_by_shuffle, True)
+    taken = [(threads, link, F.lit(spread)) for threads, link, spread in routes if threads is not None]
+    return stack(*(link(_parsed(threads, min_chars)).withColumn("spread", spread) for threads, link, spread in taken))
 
 
 def build_conversations(linked: DataFrame, max_messages: int = 256, template: str = CHAT_TEMPLATE) -> DataFrame:
@@ -82,12 +83,18 @@ def build_conversations(linked: DataFrame, max_messages: int = 256, template: st
     return stack(*parts).withColumns({"n_messages": F.size("messages"), "text": F.array_join(rendered, "\n")})
 
 
-def split_threads(messages: DataFrame, limit: int = SHORT_THREAD) -> tuple[DataFrame, DataFrame | None]:
-    """The ``messages`` of the threads with at most ``limit`` rows, and those of the others, if there are any."""
+def split_threads(messages: DataFrame, limit: int = SHORT_THREAD) -> tuple[DataFrame | None, DataFrame | None]:
+    """The ``messages`` of the threads with at most ``limit`` rows, and those of the others.
+
+    If one side has all the messages, the other is None, so that nothing reads them again only to find no row.
+    """
     keyed = messages.selectExpr("*", _THREAD)
-    long = stage(summarize(keyed, "thread", length="count(*)"), keep=f"length > {limit}").select("thread")
+    lengths = summarize(keyed, "thread", length="count(*)")
+    long = stage(lengths, keep=f"length > {limit}", threads="count(*)").select("thread")
     if not long.rows:
         return messages, None
+    if long.rows == long.measures["threads"]:
+        return None, messages
     return tuple(lookup(keyed, long, "thread", how, rescan=True).drop("thread") for how in ("left_anti", "left_semi"))
 
 
@@ -107,9 +114,10 @@ def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
         array_join(slice(lines, start + 1, coalesce(get(starts, i + 1), size(lines)) - start).body, '\n') AS body)"""
     compact = "replace(replace(replace(lower(run.body), ' '), '!', '.'), '?', '.')"
     plain = rf"regexp_replace({compact}, r'[^\p{{L}}\p{{N}}.\n]', '')"
-    cut = r"concat(split(replace(plain, '.'), '\n'), split(replace(plain, '\n'), r'\.'))"
-    whole = r"IF(plain RLIKE r'[^.\n]', replace(replace(plain, '.'), '\n'), regexp_replace(run.body, r'[>\s]', ''))"
-    pieces = f"transform(array({plain}), plain -> concat(array({whole}), array_distinct({cut})))"
+    cuts = r"struct(split(replace(plain, '.'), '\n') AS lines, split(replace(plain, '\n'), r'\.') AS sentences)"
+    whole = r"IF(array_max(cut.lines) = '', regexp_replace(run.body, r'[>\s]', ''), array_join(cut.lines, ''))"
+    whole_and_parts = f"concat(array({whole}), array_distinct(concat(cut.lines, cut.sentences)))"
+    pieces = f"transform(transform(array({plain}), plain -> {cuts}), cut -> {whole_and_parts})"
     passages = f"""transform({pieces}, pieces -> transform(pieces, (key, i) -> struct(
         run.depth AS depth, xxhash64(conv_id, i = 0, key) AS passage, length(key) AS chars,
         length(substring(pieces[0], 1, {min_chars})) AS needed)))[0]"""
@@ -134,8 +142,8 @@ def _parsed(messages: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
-def _matched_in_place(parsed: DataFrame) -> DataFrame:
-    """The entries of short threads, with the ``source`` and the number of ``writers`` of each passage.
+def _linked_in_place(parsed: DataFrame) -> DataFrame:
+    """The linked messages of short threads, from the ``source`` and the number of ``writers`` of each passage.
 
     Both sides of the join lie in the same task already, so sorting them together by passage is all that it takes.
     """
@@ -146,25 +154,32 @@ def _matched_in_place(parsed: DataFrame) -> DataFrame:
     entries = numbered.where("NOT repeated").selectExpr("conv_id", "position", _ENTRIES)
     by_passage = "OVER (PARTITION BY conv_id, passage)"
     source = f"min(IF(depth = 0, position, NULL)) {by_passage} AS source"
-    return entries.selectExpr("*", source, f"sum(int(depth = 0)) {by_passage} AS writers")
+    return _with_parents(entries.selectExpr("*", source, f"sum(int(depth = 0)) {by_passage} AS writers"))
 
 
-def _matched_by_shuffle(parsed: DataFrame) -> DataFrame:
-    """As ``_matched_in_place``, for threads of any length."""
-    distinct = parsed.distinct().selectExpr("*", _THREAD)
-    serial = with_position(distinct, "thread", F.asc_nulls_last("turn"), "role", "edition")
-    numbered = lookup(serial, summarize(serial, "thread", before="min(position) - 1"), "thread", rescan=True)
-    entries = numbered.selectExpr("conv_id", "position - before AS position", _ENTRIES)
-    originals = summarize(entries.where("depth = 0"), "passage", source="min(position)", writers="count(*)")
-    quoted = lookup(entries.where("depth > 0"), originals, "passage", rescan=True)
-    return stack(quoted, entries.where("message IS NOT NULL"))
+def _linked_by_shuffle(parsed: DataFrame) -> DataFrame:
+    """As ``_linked_in_place``, for threads of any length.
+
+    The messages are parsed once and stored, and only their keys are sorted. A text meets its votes in one shuffle.
+    """
+    with staging_scope() as scope:
+        stored = stage(parsed.selectExpr("*", _THREAD, "monotonically_increasing_id() AS copy")).frame
+        distinct = summarize(stored, ["thread", "turn", "role", "edition"], copy="min(copy)")
+        serial = with_position(distinct, "thread", F.asc_nulls_last("turn"), "role", "edition")
+        started = lookup(serial, summarize(serial, "thread", before="min(position) - 1"), "thread", rescan=True)
+        numbered = join_once(stored, started.selectExpr("copy", "position - before AS position"), "copy")
+        written = numbered.selectExpr("position", "explode(written) AS passage")
+        originals = summarize(written, "passage", source="min(position)", writers="count(*)")
+        quoted = lookup(numbered.selectExpr(*_MESSAGE, "inline(quoted)"), originals, "passage", rescan=True)
+        entries = stack(quoted, numbered.selectExpr(*_MESSAGE, "struct(turn, role, text) AS message"))
+        return scope.keep(stage(_with_parents(entries.repartition(*_MESSAGE)))).frame
 
 
 def _with_parents(entries: DataFrame) -> DataFrame:
     """One row per message, in which its matched passages have voted for its ``parent``."""
     votes = summarize(
         entries.where("message IS NOT NULL OR depth > 0 AND source < position"),
-        ["conv_id", "position", "depth", "source"],
+        [*_MESSAGE, "depth", "source"],
         chars="sum(chars DIV writers)",
         matched="sum(chars)",
         needed="min(needed)",
@@ -174,7 +189,7 @@ def _with_parents(entries: DataFrame) -> DataFrame:
     weighed = votes.selectExpr("*", f"sum(matched) {by_level} >= min(needed) {by_level} AS known")
     links = summarize(
         weighed.where("known OR message IS NOT NULL"),
-        ["conv_id", "position"],
+        _MESSAGE,
         message="first(message, true)",
         quotes="sort_array(collect_list(struct(depth, source, chars)) FILTER (WHERE source IS NOT NULL))",
         quoted="max_by(source, struct(-depth, chars, source))",

@@ -5,6 +5,7 @@ import re
 import textwrap
 
 import pytest
+from pyspark.sql import functions as F
 
 from cotaste.llm.quotations import build_conversations, link_quotations
 from tests.llm.corpus import physical_plan, prose, with_clashes
@@ -104,6 +105,16 @@ def test_short_threads_are_shuffled_once(spark):
     assert physical_plan(conversations).count("hashpartitioning") == 1
 
 
+@pytest.mark.parametrize(("short_thread", "kinds"), [(100, 1), (0, 1), (2, 2)], ids=["short", "long", "both"])
+def test_the_texts_are_read_once_for_each_kind_of_thread_that_occurs(spark, short_thread, kinds):
+    computed = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda text: computed.add(1) or text, "string")
+    messages = table(spark, THREAD, MESSAGES).withColumn("text", counting("text"))
+    conversations = build_conversations(link_quotations(messages, short_thread=short_thread))
+    assert sum(len(turns) for _, turns in chains(conversations)) == len(THREAD)
+    assert computed.value == kinds * len(THREAD)
+
+
 def test_odd_rows_each_have_their_place(spark):
     long = "word " * 100_000
     messages = [(None, 1, None, None), (None, None, "b", ""), (None, 0, "a", long)]
