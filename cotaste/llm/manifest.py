@@ -118,6 +118,19 @@ def verify_documents(docs: DataFrame, manifest: Manifest, proofs: bool = False)
     )
 
 
+def missing_documents(docs: DataFrame, manifest: Manifest) -> DataFrame:
+    """Each ``doc_id`` of which ``docs`` has fewer rows than ``manifest`` has leaves, with ``n_listed`` and ``n_found``.
+
+    Verification speaks only of the rows that are there; this names those that a copy has lost. Only ids are read, so
+    a changed row counts as found. A null id is an id like any other, and each of repeated rows counts. Other columns
+    are ignored. Without rows every listed id is missing, and an empty manifest misses nothing.
+    """
+    found = conform(docs, {"doc_id": "bigint"}, "docs").selectExpr("doc_id", "false AS listed")
+    ids = stack(manifest.leaves.selectExpr("doc_id", "true AS listed"), found)
+    counts = summarize(ids, "doc_id", n_listed="count_if(listed)", n_found="count_if(NOT listed)")
+    return counts.where("n_found < n_listed")
+
+
 def _field(name: str) -> str:
     return f"coalesce(octet_length(string({name})) || ':' || {name}, '-')"
 

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from cotaste.llm import midstates
-from cotaste.llm.manifest import Manifest, build_manifest, verify_documents
+from cotaste.llm.manifest import Manifest, build_manifest, missing_documents, verify_documents
 from cotaste.llm.queries import source_roots
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, with_clashes
 from tests.llm.plain_trees import leaf_of, sha256, verified_rows
@@ -49,6 +49,17 @@ def test_a_single_document_is_its_own_root_and_no_documents_have_none(spark):
     assert rows(verify_documents(one, empty)) == [(1, None, None, None, None, False)]
 
 
+def test_the_documents_that_a_copy_has_lost_are_named(spark):
+    docs = [(doc_id, "text", None, "web", 4) for doc_id in (1, 2, 3, 3, 3, None)]
+    whole, nothing = table(spark, docs, DOCUMENTS), table(spark, [], DOCUMENTS)
+    copy = table(spark, [(1, "changed", None, "web", 7), docs[2], (4, None, None, None, None)], DOCUMENTS)
+    manifest = build_manifest(whole)
+    lost = missing_documents(with_clashes(copy, "listed", "n_found"), manifest)
+    assert set(rows(lost)) == {(2, 1, 0), (3, 3, 1), (None, 1, 0)}
+    assert set(rows(missing_documents(nothing, manifest))) == {(1, 1, 0), (2, 1, 0), (3, 3, 0), (None, 1, 0)}
+    assert rows(missing_documents(whole, manifest)) == rows(missing_documents(whole, build_manifest(nothing))) == []
+
+
 def test_the_query_gives_the_root_of_every_source(spark, sample_dir):
     docs = rows(spark.read.parquet(f"{sample_dir}/documents.parquet"))
     sizes = Counter((doc[3], *row[2:4]) for doc, row in zip(docs, verified_rows(docs, docs)))
