@@ -51,8 +51,20 @@ class Automaton:
         examples = np.unique(blocks, return_index=True)[1]
         return Automaton(self.classes, blocks[self.transitions[examples]], self.accepts[examples])
 
-    def scan(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places in ``data`` after which the automaton accepts, in order, and the bits that it accepts there.
+    def scan(self, data: np.ndarray, lanes: int = 4096) -> np.ndarray:
+        """The runs of places in ``data`` after which the automaton accepts alike: their starts, lengths and bits.
+
+        The state is carried from one window of ``lanes`` lanes to the next, so a longer text takes no more room.
+        """
+        state, runs, window = 0, [np.empty((3, 0), np.int64)], lanes * _LANE_BYTES
+        for offset in range(0, len(data), window):
+            places, bits, state = self._scan_window(data[offset : offset + window], state)
+            firsts = np.flatnonzero((np.diff(places, prepend=-2) > 1) | (np.diff(bits, prepend=0) != 0))
+            runs.append([offset + places[firsts], np.diff(firsts, append=len(places)), bits[firsts]])
+        return np.concatenate(runs, axis=1)
+
+    def _scan_window(self, data: np.ndarray, state: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """From ``state`` on: the places after which the automaton accepts, the bits there, and the last lane's state.
 
         The bytes are cut into lanes that all advance together, each from the start state. Each lane is then read
         again from the state in which the one before really ended, until both readings agree, mostly within a word.
@@ -63,6 +75,7 @@ class Automaton:
         # A state is held as the offset of its row, so that a step is one addition and one lookup.
         table = (self.transitions * width).astype(np.int32).ravel()
         states, current = np.empty(symbols.shape, np.int32), np.zeros(lanes, np.int32)
+        current[0] = state * width
         for step in range(_LANE_BYTES):
             current = table.take(current + symbols[step], out=states[step], mode="clip")
         cells, following = memoryview(states), memoryview(table)
@@ -76,18 +89,19 @@ class Automaton:
         steps, found = np.nonzero(np.repeat(self.accepts > 0, width).take(states))
         order = np.argsort(found, kind="stable")
         steps, found = steps[order], found[order]
-        return found * _LANE_BYTES + steps, self.accepts[states[steps, found] // width]
+        return found * _LANE_BYTES + steps, self.accepts[states[steps, found] // width], cells[-1, -1] // width
 
-    def ends(self, data: bytes, start: int) -> list[int]:
-        """The ends of all matches that begin at ``start``, the shortest first."""
+    def ends(self, data: bytes, start: int) -> Iterator[int]:
+        """The ends of all matches that begin at ``start``, the longest first. They are held as one byte a place."""
         rows, accepting, dead = self._by_byte
-        ends, state = [start] * accepting[0], 0
-        for end in range(start + 1, len(data) + 1):
-            if (state := rows[state][data[end - 1]]) == dead:
+        is_end, state = bytearray(accepting[:1]), 0
+        for byte in memoryview(data)[start:]:
+            if (state := rows[state][byte]) == dead:
                 break
-            if accepting[state]:
-                ends.append(end)
-        return ends
+            is_end.append(accepting[state])
+        length = len(is_end)
+        while (length := is_end.rfind(True, 0, length)) >= 0:
+            yield start + length
 
     @cached_property
     def _by_byte(self) -> tuple[list[list[int]], list[bool], int]:

@@ -115,18 +115,19 @@ class SecretScanner:
 
     def _matches(self, data: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The first byte, the rule's number and the end of the secret of every match."""
-        from_end, accepted = self._starts.scan(data[::-1])
-        places, accepted, content = (len(data) - 1 - from_end)[::-1], accepted[::-1], data.tobytes()
+        from_end, lengths, accepted = self._starts.scan(data[::-1])[:, ::-1]
+        limits, content = len(data) - from_end, data.tobytes()
         for number, (before, secret, after) in enumerate(self._parts):
-            starts, done = places[accepted >> number & 1 == 1], 0
-            while (at := starts.searchsorted(done)) < len(starts):
-                start, end, done = next(
-                    (start, end, stop)
-                    for start in reversed(before.ends(content, int(starts[at])))
-                    for end in reversed(secret.ends(content, start))
-                    for stop in reversed(after.ends(content, end))
-                )
-                yield start, number, end
+            own, done = accepted >> number & 1 == 1, 0
+            for limit, length in zip(limits[own].tolist(), lengths[own].tolist()):
+                while done < limit:
+                    start, end, done = next(
+                        (start, end, stop)
+                        for start in before.ends(content, max(done, limit - length))
+                        for end in secret.ends(content, start)
+                        for stop in after.ends(content, end)
+                    )
+                    yield start, number, end
 
 
 @lru_cache(maxsize=8)
