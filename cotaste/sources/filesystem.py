@@ -2,13 +2,9 @@
 
 import uuid
 from contextlib import closing
-from os.path import splitext
 
 from pyspark.sql import SparkSession
 
-# Suffixes by which Spark decompresses a file too, and those that Hadoop knows the same formats by.
-LONG_SUFFIXES = {".gzip": ".gz", ".zstd": ".zst"}
-
 _PUBLISHED = "/text"
 
 
@@ -33,10 +29,9 @@ class Location:
 
     def starts_with(self, prefix: bytes) -> bool:
         """Whether this file, decompressed if its name says so, opens with ``prefix``."""
-        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._files.getConf())
-        usual_name = self._path.suffix(LONG_SUFFIXES.get(splitext(self._path.getName())[1].lower(), ""))
-        codec, raw = codecs.getCodec(usual_name), self._files.open(self._path)
-        with closing(codec.createInputStream(raw) if codec else raw) as stream:
+        # Spark knows more suffixes than Hadoop, and reads Zstandard without Hadoop's native library.
+        streams = getattr(self._jvm, "org.apache.spark.io.HadoopCodecStreams")
+        with closing(streams.createInputStream(self._files.getConf(), self._path)) as stream:
             return bytes(stream.readNBytes(len(prefix))) == prefix
 
     def publish(self, text: str) -> bool:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cotaste.frames import stack, summarize
 from cotaste.scaling.budgets import task_count
 from cotaste.scaling.staging import Staged, stage
-from cotaste.sources.filesystem import LONG_SUFFIXES, Location
+from cotaste.sources.filesystem import Location
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -23,9 +23,9 @@ _FILES_OPENED_AT_ONCE = 32
 _ROWS_PER_OPENING = 2000
 # Arrow's names for Hadoop's file systems and compression formats, and the formats that only Hadoop reads.
 _SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_CODECS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
+_CODECS = {".gz": "gzip", ".gzip": "gzip", ".bz2": "bz2", ".zst": "zstd", ".zstd": "zstd"}
 _HADOOP_CODECS = (".deflate", ".snappy", ".lz4", ".lzo")
-_COMPRESSED = f"'.' || lower(substring_index(uri, '.', -1)) IN {(*_CODECS, *LONG_SUFFIXES, *_HADOOP_CODECS)}"
+_COMPRESSED = f"'.' || lower(substring_index(uri, '.', -1)) IN {(*_CODECS, *_HADOOP_CODECS)}"
 
 
 def marked_files(files: DataFrame) -> DataFrame | None:
@@ -73,7 +73,7 @@ def _probed(spark: SparkSession, uris: list[str]) -> DataFrame:
     def is_marked(uri: str, systems: dict[str, tuple[FileSystem, str]]) -> bool | None:
         parts = urlsplit(uri)
         scheme, suffix = _SCHEMES.get(parts.scheme, parts.scheme), splitext(parts.path)[1].lower()
-        if (suffix := LONG_SUFFIXES.get(suffix, suffix)) in _HADOOP_CODECS:
+        if suffix in _HADOOP_CODECS:
             return None
         try:
             if (root := f"{scheme}://{parts.netloc}/") not in systems:

@@ -46,6 +46,10 @@ CASES = {
 }
 
 
+def zstd_compress(data):
+    return pa.compress(data, "zstd", asbytes=True)
+
+
 def numbered(spark, lines):
     return spark.createDataFrame(pa.table({"seq": range(len(lines)), "line": list(lines)}))
 
@@ -75,7 +79,13 @@ def test_strict_reading_names_the_first_malformed_line_and_its_file(spark, tmp_p
 
 @pytest.mark.parametrize(
     ("name", "encode"),
-    [("my ratings 100%.txt", bytes), ("ratings.txt.gz", gzip.compress), ("ratings.txt.gzip", gzip.compress)],
+    [
+        ("my ratings 100%.txt", bytes),
+        ("ratings.txt.gz", gzip.compress),
+        ("ratings.txt.gzip", gzip.compress),
+        ("ratings.txt.zst", zstd_compress),
+        ("ratings.txt.zstd", zstd_compress),
+    ],
 )
 def test_a_byte_order_mark_that_opens_a_file_makes_its_first_line_malformed(spark, tmp_path, name, encode):
     write_text(tmp_path / "in" / "clean.txt", ["7,8,1"])
@@ -91,7 +101,7 @@ def test_a_byte_order_mark_that_opens_a_file_makes_its_first_line_malformed(spar
 def test_the_marks_of_many_files_are_found_by_tasks(request, session, tmp_path, monkeypatch):
     spark, opened, starts_with = request.getfixturevalue(session), [], Location.starts_with
     monkeypatch.setattr(Location, "starts_with", lambda *call: opened.append(call) or starts_with(*call))
-    encodings = {"txt": bytes, "gz": gzip.compress, "gzip": gzip.compress, "bz2": bz2.compress}
+    encodings = {"txt": bytes, "gz": gzip.compress, "gzip": gzip.compress, "bz2": bz2.compress, "zstd": zstd_compress}
     marks = {f"{number:03d} é%41+.{suffix}": number % 4 == 0 for number in range(60) for suffix in encodings}
     marks |= {"marked.deflate": True, "plain.deflate": False}
     write_text(tmp_path / "in" / "empty.txt", [])
