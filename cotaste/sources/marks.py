@@ -1,5 +1,6 @@
 """Finding the text files that open with a byte order mark, which Spark's line reader drops without a trace."""
 
+import json
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from itertools import compress
@@ -8,7 +9,8 @@ from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cotaste.frames import stack, summarize
 from cotaste.scaling.budgets import task_count
@@ -25,21 +27,27 @@ _ROWS_PER_OPENING = 2000
 _SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _CODECS = {".gz": "gzip", ".gzip": "gzip", ".bz2": "bz2", ".zst": "zstd", ".zstd": "zstd"}
 _HADOOP_CODECS = (".deflate", ".snappy", ".lz4", ".lzo")
-_COMPRESSED = f"'.' || lower(substring_index(uri, '.', -1)) IN {(*_CODECS, *_HADOOP_CODECS)}"
+_SUFFIX = "'.' || lower(substring_index(uri, '.', -1))"
+_COMPRESSED = f"{_SUFFIX} IN {(*_CODECS, *_HADOOP_CODECS)}"
+# So read, a file bypasses the line reader. Every byte is a character, and none is the separator or the quote.
+_VERBATIM_CSV = {"multiLine": True, "encoding": "ISO-8859-1", "lineSep": "\n", "sep": "\u0100", "quote": "\u0101"}
 
 
-def marked_files(files: DataFrame) -> DataFrame | None:
-    """The ``uri`` of each file of the text scan ``files`` that opens with a byte order mark, or None if none does.
+def marked_files(files: DataFrame, path: str) -> DataFrame | None:
+    """The ``uri`` of each of the ``files``, a text scan of ``path``, that opens with a byte order mark, or None.
 
     Tasks read the first three bytes of the files, decompressed if their names say so. Where that takes Hadoop's own
-    connectors or credentials, a further scan tells by the bytes that it misses. The application itself opens files
-    only if they are too few to be worth a job, or if they are compressed and only Hadoop can read them.
+    connectors, credentials or codecs, a further scan tells by the bytes that the line reader misses. The application
+    itself opens files only if they are too few to be worth a job: 64 at most, however many there are.
     """
     spark, found, unread = files.sparkSession, [], files.inputFiles()
     if len(unread) > _FILES_OPENED_AT_ONCE:
         probed = _suspects(_probed(spark, unread))
-        if probed.measures["unreached"] > _FILES_OPENED_AT_ONCE:
+        if probed.measures["plain"] > _FILES_OPENED_AT_ONCE:
             probed = _suspects(stack(probed.frame.where(_COMPRESSED), _weighed(files)))
+        if probed.measures["packed"] > _FILES_OPENED_AT_ONCE:
+            chosen = F.expr(_SUFFIX).isin(json.loads(probed.measures["formats"]))
+            probed = _suspects(stack(probed.frame.where(~chosen), _recounted(files, path, chosen)))
         if probed.measures["marked"]:
             found.append(probed.frame.where("marked").select("uri"))
         failed = probed.rows > probed.measures["marked"]
@@ -52,9 +60,16 @@ def marked_files(files: DataFrame) -> DataFrame | None:
 
 
 def _suspects(findings: DataFrame) -> Staged:
-    """The files that are ``marked`` or could not be read. Of the latter, ``unreached`` counts the uncompressed."""
-    unreached = f"count_if(marked IS NULL AND NOT {_COMPRESSED})"
-    return stage(findings, keep="marked IS NOT FALSE", marked="count_if(marked)", unreached=unreached)
+    """The files that are ``marked`` or could not be read. The latter are ``plain``, or ``packed`` in ``formats``."""
+    packed = f"marked IS NULL AND {_COMPRESSED}"
+    return stage(
+        findings,
+        keep="marked IS NOT FALSE",
+        marked="count_if(marked)",
+        plain=f"count_if(marked IS NULL AND NOT {_COMPRESSED})",
+        packed=f"count_if({packed})",
+        formats=f"to_json(collect_set(IF({packed}, {_SUFFIX}, NULL)))",
+    )
 
 
 def _weighed(files: DataFrame) -> DataFrame:
@@ -66,6 +81,22 @@ def _weighed(files: DataFrame) -> DataFrame:
     return summarize(lines.where(f"NOT {_COMPRESSED}"), "uri", marked="max(size) > sum(octet_length(value) + 1L)")
 
 
+def _recounted(files: DataFrame, path: str, chosen: Column) -> DataFrame:
+    """Each ``chosen`` file that holds a mark anywhere, ``marked`` if the line reader finds fewer than there are.
+
+    The size of a compressed file says nothing about its lines, so its marks are counted by a reader that drops none.
+    """
+
+    def marks(scan: DataFrame, mark: str, sign: int) -> DataFrame:
+        lines = scan.selectExpr("_metadata.file_path AS uri", "value").where(chosen & F.col("value").contains(mark))
+        return lines.selectExpr("uri", f"{sign} * regexp_count(value, '{mark}') AS marks")
+
+    verbatim = files.sparkSession.read.csv(path, "value string", **_VERBATIM_CSV)
+    held = stage(summarize(marks(verbatim, BYTE_ORDER_MARK.encode().decode("latin-1"), 1), "uri", marks="sum(marks)"))
+    counts = stack(held.frame, marks(files, BYTE_ORDER_MARK, -1)) if held.rows else held.frame
+    return summarize(counts, "uri", marked="sum(marks) > 0")
+
+
 def _probed(spark: SparkSession, uris: list[str]) -> DataFrame:
     """Each ``uri`` with whether it is ``marked``, which is null if its task could not read it."""
     mark = BYTE_ORDER_MARK.encode()

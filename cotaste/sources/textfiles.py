@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cotaste.frames import summarize
+from cotaste.frames import stack, summarize
 from cotaste.scaling.budgets import shuffle_partitions
 from cotaste.scaling.joins import join_once
 from cotaste.scaling.overlap import overlapped
@@ -28,7 +28,9 @@ QUARANTINE_COLUMNS = {
 # Part files are numbered with five digits; any more would no longer sort by name.
 _MOST_PARTS = 100_000
 # Spark spells the start of a file's address in more than one way.
-_FILE = r"regexp_replace(uri, r'^\w+:/+', '') AS file"
+_FILE = r"regexp_replace({}, r'^\w+:/+', '')"
+# Files hash to so few groups that any set of them fits in a filter, which Spark applies to its list of files.
+_FILE_GROUP = f"pmod(xxhash64({_FILE}), 16384)"
 # Two writes that append to one folder at the same time would remove each other's temporary files.
 _QUARANTINE_LOCK = Lock()
 
@@ -45,23 +47,36 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     ``seq`` is unique and sorts lines as they stand in the files, taken in name order. Only a line
     feed ends a line; a carriage return is left to the layout, which treats it as padding. A byte order
     mark that opens a file stays in its first line, like one anywhere else, and makes that line malformed.
+    Only such files, and the few that hash to the same groups, take a second pass for that.
     """
     files = spark.read.text(path, lineSep="\n")
-    lines = files.selectExpr(
+    marked = marked_files(files, path)
+    if marked is None:
+        return _lines_of(files)
+    groups = marked.selectExpr(f"array_join(collect_set(string({_FILE_GROUP.format('uri')})), ', ')").first()[0]
+    suspect = F.expr(f"{_FILE_GROUP.format('_metadata.file_path')} IN ({groups})")
+    return stack(_lines_of(files.where(~suspect)), _with_marks(_lines_of(files.where(suspect)), marked))
+
+
+def _lines_of(files: DataFrame) -> DataFrame:
+    return files.selectExpr(
         "struct(_metadata.file_path AS file, _metadata.file_block_start AS split,"
         " monotonically_increasing_id() AS serial) AS seq",
         "value AS line",
     )
-    marked = marked_files(files)
-    return lines if marked is None else _with_marks(lines, marked)
 
 
 def _with_marks(lines: DataFrame, marked: DataFrame) -> DataFrame:
-    """Put back the marks that Spark's reader dropped. Only an input that has one pays for this further pass."""
-    starts = summarize(lines.where("seq.split = 0").selectExpr("seq.file AS uri", "seq"), "uri", seq="min(seq)")
-    openings = join_once(starts.selectExpr(_FILE, "seq"), marked.selectExpr(_FILE), "file")
-    restored = f"IF(file IS NULL, line, '{BYTE_ORDER_MARK}' || line) AS line"
-    return join_once(lines, openings, "seq", "left").selectExpr("seq", restored)
+    """Put back the marks that Spark's reader dropped from the first ``lines`` of the ``marked`` files.
+
+    The lines are stored first, as their serial numbers depend on how a scan deals files to tasks.
+    """
+    stored, file = stage(lines).frame.selectExpr("*", "seq.serial"), f"{_FILE.format('uri')} AS file"
+    firsts = stored.where("seq.split = 0").selectExpr("seq.file AS uri", "serial")
+    starts = summarize(firsts, "uri", serial="min(serial)")
+    openings = join_once(starts.selectExpr(file, "serial"), marked.selectExpr(file), "file")
+    flagged = join_once(stored, openings.selectExpr("serial", "true AS opens"), "serial", "left")
+    return flagged.selectExpr("seq", f"IF(opens, '{BYTE_ORDER_MARK}' || line, line) AS line")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -131,6 +131,40 @@ def test_tasks_find_the_marks_on_a_file_system_that_only_hadoop_reads(spark, tmp
     assert len(opened) == 1
 
 
+@pytest.mark.parametrize("marks", [("", MARK), ("",)], ids=["marked", "unmarked"])
+def test_tasks_find_the_marks_of_compressed_files_that_only_hadoop_reads(spark, tmp_path, monkeypatch, marks):
+    monkeypatch.delattr(Location, "starts_with")
+    encodings = {"gz": gzip.compress, "bz2": bz2.compress, "zst": zstd_compress, "deflate": zlib.compress}
+    bodies = ["1,2,3", "é🙂\r\n1,2,3\r", "\n{0}later", "{0}twice", '"open\\\n#{0}\n\0{0},', "1:2," * 3000 + "{0}"]
+    texts = [mark + body.format(marks[-1]) + end for mark in marks for body in bodies for end in ("", "\n")]
+    (tmp_path / "in").mkdir()
+    for suffix, encode in encodings.items():
+        for number, text in enumerate(texts):
+            (tmp_path / "in" / f"{suffix}-{number:03d} é%41.{suffix}").write_bytes(encode(text.encode()))
+    mount = f"packed{len(marks)}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./mounted", tmp_path.as_uri())
+    expected = [line for text in texts for line in text.removesuffix("\n").split("\n")]
+    assert [line for _, line in rows(read_lines(spark, f"viewfs://{mount}/mounted/in"))] == expected * len(encodings)
+
+
+def test_a_marked_file_costs_no_further_pass_over_the_others(spark, tmp_path):
+    write_text(tmp_path / "in" / "marked.txt", [f"{MARK}1,2,3"])
+    # This file breaks off, so any pass over it fails.
+    (tmp_path / "in" / "other.gz").write_bytes(gzip.compress("\n".join(map(str, range(200_000))).encode())[:-1000])
+    lines = read_lines(spark, str(tmp_path / "in"))
+    with settings(spark, {"spark.sql.files.ignoreCorruptFiles": True}):
+        assert rows(lines.where("line LIKE '%,%'").select("line")) == [(f"{MARK}1,2,3",)]
+
+
+def test_marks_stay_in_place_when_a_later_scan_deals_the_files_differently(spark, tmp_path):
+    texts = [[MARK * (number % 2) + "first", *map(str, range(300))] for number in range(12)]
+    for number, text in enumerate(texts):
+        write_text(tmp_path / "in" / f"{number:02d}.txt", text)
+    lines = read_lines(spark, str(tmp_path / "in"))
+    with settings(spark, MANY_PARTS):
+        assert [line for _, line in rows(lines)] == [line for text in texts for line in text]
+
+
 def test_many_files_without_a_mark_are_read_in_one_pass_without_a_join(spark, tmp_path, monkeypatch):
     monkeypatch.delattr(Location, "starts_with")
     for number in range(100):
