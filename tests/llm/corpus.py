@@ -2,10 +2,14 @@
 
 import random
 import re
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support import table
+
 TEXTS = "doc_id bigint, text string"
 DOCUMENTS = f"{TEXTS}, lang string, source string, n_chars bigint"
 
@@ -32,5 +36,11 @@ def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in (*names, "original", "odd.name")})
 
 
+def write_table(spark: SparkSession, path: Path, values: list[tuple], schema: str) -> str:
+    """Write ``values`` as one Parquet file, and return its folder."""
+    pq.write_table(table(spark, values, schema).toArrow(), path)
+    return str(path.parent)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
