@@ -54,6 +54,8 @@ def _parsed(name: str, feed: str, condition: str = "true", **columns: str) -> st
 _FIRST, _SECOND, _THIRD = (_part("body", ",", place) for place in (1, 2, 3))
 _KEY, _VALUE = _part("body", "\t", 1), _part("body", "\t", 2)
 
+LINE_OWNER = _integer(_part(f"regexp_replace(line, '^{_PAD}', '')", "\t", 1))
+
 RATING_FILE = _parsed(
     "rating_file", "rating_lines", user_id=_integer(_FIRST), item_id=_integer(_SECOND), rating=_decimal(_THIRD)
 )

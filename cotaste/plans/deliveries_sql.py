@@ -5,6 +5,7 @@ from cotaste.plans.common_sql import (
     CURRENT_RATINGS,
     EDITION,
     HISTORY_FILE,
+    LINE_OWNER,
     PROFILE,
     PROFILE_ENTRIES,
     RATED,
@@ -64,3 +65,16 @@ WITH {RATED}, earlier AS (SELECT * FROM rated WHERE received_at < TIMESTAMPTZ '2
 o AS {_unrated_lists("earlier")}, n AS {_unrated_lists("rated")}
 SELECT user_id, rank, o.item_id AS old_item_id, n.item_id AS new_item_id
 FROM o FULL JOIN n USING (user_id, rank) WHERE o.item_id IS DISTINCT FROM n.item_id"""
+
+ERASURE_RECEIPT = f"""
+WITH {RATING_FILE}, {HISTORY_FILE},
+held AS (
+    SELECT user_id, 'ratings' AS dataset, received_at FROM ratings
+    UNION ALL SELECT user_id, 'watches', received_at FROM watches
+    UNION ALL SELECT {LINE_OWNER}, 'profile_lines', NULL FROM profile_lines
+    UNION ALL SELECT {LINE_OWNER}, 'score_lines', NULL FROM score_lines),
+active AS (
+    SELECT user_id FROM held WHERE received_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00'
+    UNION SELECT user_id FROM rating_file UNION SELECT user_id FROM history_file)
+SELECT user_id, dataset, count(*) AS erased_rows
+FROM held ANTI JOIN active USING (user_id) WHERE user_id IS NOT NULL GROUP BY ALL"""

@@ -90,3 +90,35 @@ DIVERSIFY_RECOMMENDATIONS = f"""
 WITH {OWN_SCORES}, {RATER_OVERLAPS}, {lists_of("scores", "rated", 20)},
 pool_1 AS (SELECT user_id, item_id, score, 0::DOUBLE AS closeness FROM lists), {_PICKS}
 FROM pick_1 UNION ALL FROM pick_2 UNION ALL FROM pick_3 UNION ALL FROM pick_4 UNION ALL FROM pick_5"""
+
+# A pair is granted once too few live pairs precede it to fill its user or its item, and dies when others have.
+ALLOCATE_RECOMMENDATIONS = f"""
+WITH RECURSIVE {OWN_SCORES},
+quotas AS (SELECT item_id, count(DISTINCT user_id) AS quota FROM rated GROUP BY ALL),
+live AS (
+    SELECT 0 AS step, user_id, item_id, score, quota
+    FROM scores ANTI JOIN watches USING (user_id, item_id) JOIN quotas USING (item_id)
+    UNION ALL
+    SELECT step + 1, user_id, item_id, score, quota
+    FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) <= 3
+                    AND row_number() OVER (PARTITION BY item_id ORDER BY score DESC, user_id) <= quota AS granted
+          FROM live)
+    QUALIFY NOT bool_and(granted) OVER () AND (granted OR count_if(granted) OVER (PARTITION BY user_id) < 3
+                                                          AND count_if(granted) OVER (PARTITION BY item_id) < quota))
+SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id)::INT AS rank, item_id, score
+FROM (FROM live QUALIFY step = max(step) OVER ())"""
+
+ONBOARDING_ITEMS = f"""
+WITH RECURSIVE {WATCHED},
+uncovered AS (
+    SELECT DISTINCT 1 AS rank, user_id, item_id FROM watched
+    UNION ALL
+    SELECT rank + 1, user_id, item_id
+    FROM (SELECT *, item_id = first_value(item_id) OVER (ORDER BY users DESC, item_id) AS picked
+          FROM (SELECT *, count(*) OVER (PARTITION BY item_id) AS users FROM uncovered WHERE rank < 30))
+    QUALIFY NOT bool_or(picked) OVER (PARTITION BY user_id)),
+picks AS (
+    SELECT rank, item_id, count(*) AS new_users FROM uncovered GROUP BY rank, item_id
+    QUALIFY row_number() OVER (PARTITION BY rank ORDER BY new_users DESC, item_id) = 1)
+SELECT *, covered_users / (SELECT count(DISTINCT user_id) FROM watched) AS coverage
+FROM (SELECT *, sum(new_users) OVER (ORDER BY rank)::BIGINT AS covered_users FROM picks)"""

@@ -29,6 +29,8 @@ DEFINITIONS = {
     lists.recommend_from_watches: lists_sql.RECOMMEND_FROM_WATCHES,
     lists.recommend_time_decayed: lists_sql.RECOMMEND_TIME_DECAYED,
     lists.recommend_with_fallback: lists_sql.RECOMMEND_WITH_FALLBACK,
+    lists.allocate_recommendations: lists_sql.ALLOCATE_RECOMMENDATIONS,
+    lists.onboarding_items: lists_sql.ONBOARDING_ITEMS,
     lists.item_audiences: lists_sql.ITEM_AUDIENCES,
     lists.diversify_recommendations: lists_sql.DIVERSIFY_RECOMMENDATIONS,
     files.recommend_from_files: files_sql.RECOMMEND_FROM_FILES,
@@ -74,6 +76,7 @@ DEFINITIONS = {
     deliveries.update_cooccurrence: deliveries_sql.UPDATE_COOCCURRENCE,
     deliveries.expire_cooccurrence: deliveries_sql.EXPIRE_COOCCURRENCE,
     deliveries.refresh_recommendations: deliveries_sql.REFRESH_RECOMMENDATIONS,
+    deliveries.erase_dormant_users: deliveries_sql.ERASURE_RECEIPT,
     related.similar_items: related_sql.SIMILAR_ITEMS,
     related.item_rating_similarity: related_sql.ITEM_RATING_SIMILARITY,
     related.significant_item_pairs: related_sql.SIGNIFICANT_ITEM_PAIRS,
