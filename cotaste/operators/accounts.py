@@ -41,7 +41,7 @@ def suspicious_accounts(
         *USER_ITEM, f"{period_number('rated_at', MINUTE)} AS minute"
     )
     minutes = summarize(timed.distinct(), ["user_id", "minute"], items_in_minute="count(*)")
-    # Only the closest partner is sought, so a ring of identical accounts costs no more than its accounts.
+    # Only the closest partner is sought, so the accounts of a ring need not all be compared with each other.
     profiles = pack_sets(ratings, "user_id", "item_id", min_size=evidence)
     clones = closest_partners(profiles, min_jaccard, evidence).withColumnRenamed("id", "user_id")
     accounts = summarize(

@@ -10,6 +10,7 @@ from cotaste.scaling.groups import split_heavy
 from cotaste.scaling.joins import join_once, lookup, tiled_join
 from cotaste.scaling.pairs import light_group_limit
 from cotaste.scaling.ranking import top_per_group, with_position
+from cotaste.scaling.running import with_total_before
 from cotaste.scaling.staging import Staged, stage
 
 # Keeps a bound that is a whole number from being rounded past itself.
@@ -53,9 +54,10 @@ def similar_pairs(sets: Staged, min_jaccard: float) -> DataFrame:
 def closest_partners(sets: Staged, min_jaccard: float, min_common: int = 1) -> DataFrame:
     """Exactly the most similar partner of each set that has one within both bounds: (id, neighbor_id, jaccard).
 
-    A tie goes to the smallest id. Identical sets are paired only with the first of them, never with each other.
+    A tie goes to the smallest id. Identical sets are paired only with the first of them, never with each other,
+    and those that differ only in their rarer members with the smallest two.
     """
-    copies, originals, matches = _matches_of_originals(sets, min_jaccard)
+    copies, originals, matches = _matches_of_originals(sets, min_jaccard, closest_only=True)
     families = lookup(copies, originals.select("contents", "id AS id_a"), "contents").where("id <> id_a")
     twins = families.selectExpr("id_a", "id AS id_b", "contents.size AS common", "1D AS jaccard")
     pairs = stack(matches, twins).where(f"common >= {min_common}")
@@ -63,41 +65,48 @@ def closest_partners(sets: Staged, min_jaccard: float, min_common: int = 1) -> D
     return summarize(both_ways, "id", neighbor_id="min_by(other, struct(-jaccard, other))", jaccard="max(jaccard)")
 
 
-def _matches_of_originals(sets: Staged, min_jaccard: float) -> tuple[Staged, Staged, DataFrame]:
+def _matches_of_originals(
+    sets: Staged, min_jaccard: float, closest_only: bool = False
+) -> tuple[Staged, Staged, DataFrame]:
     """All sets' contents, the first set with each of them, and the pairs of those that reach ``min_jaccard``."""
     copies = _copies(sets)
     originals = stage(summarize(copies.frame, "contents", id="min(id)", copies="count(*)"))
-    candidates = prefix_candidates(lookup(sets, originals.select("id"), "id", "left_semi"), min_jaccard)
+    candidates = prefix_candidates(lookup(sets, originals.select("id"), "id", "left_semi"), min_jaccard, closest_only)
     return copies, originals, _overlaps(candidates.distinct(), sets).where(f"jaccard >= {min_jaccard}D")
 
 
-def prefix_candidates(sets: DataFrame, min_jaccard: float) -> DataFrame:
+def prefix_candidates(sets: DataFrame, min_jaccard: float, closest_only: bool = False) -> DataFrame:
     """Pairs of packed ``sets``, among them all that reach ``min_jaccard``. No bucket is capped or dropped.
 
     Members are ordered from the rarest to the commonest. Two similar sets need so many common members that the
     first of those stands early in both, and even earlier in the smaller one, so sets meet in the buckets of their
     early members. A member that nearly everyone has comes last and fills no bucket. Where a bucket is crowded all
     the same, it is refined by the second common member, then the third, for as long as that is cheaper than pairing.
+
+    With ``closest_only``, just the pair of each set with its closest partner is sure to be there. Sets that go on
+    alike after a bucket's members have the same to offer in it, so only the smallest can be anybody's closest, and
+    the second smallest that one's. Only pairs with one of these two are formed, so a ring's are linear in its size.
     """
     as_larger = f"ceil({min_jaccard}D * size - {_ROUNDING}D)"
     as_smaller = f"ceil({2 * min_jaccard / (1 + min_jaccard)}D * size - {_ROUNDING}D)"
-    members = _ordered_members(sets)
+    members = _with_tails(_ordered_members(sets)) if closest_only else _ordered_members(sets)
     rows = members.selectExpr("xxhash64(member) AS bucket", "* EXCEPT (member)", "1 AS shared")
     rows, steps = rows.where(f"shared + later >= {as_larger}"), f"least(later, shared + later + 1 - {as_larger})"
-    smaller, larger = [], []
+    smaller, larger, early = [], [], f"shared + later >= {as_smaller}"
     while True:
-        rows = stage(rows)
+        rows = _with_leaders(rows) if closest_only else stage(rows).select("*", "true AS leads")
         crowded = stage(
             summarize(
                 rows.frame,
                 "bucket",
-                pairs=f"(count(*) - 1D) * count_if(shared + later >= {as_smaller})",
+                pairs=f"(count(*) - 1D) * count_if({early} AND leads)"
+                f" + double(count_if(leads)) * count_if({early} AND NOT leads)",
                 refined=f"sum({steps} + 1)",
             ),
             keep=f"pairs > {_PAIRS_PER_REFINED_ROW} * refined AND pairs > {light_group_limit(sets)}",
         )
         calm = lookup(rows, crowded, "bucket", "left_anti") if crowded.rows else rows.frame
-        smaller.append(calm.where(f"shared + later >= {as_smaller}"))
+        smaller.append(calm.where(early))
         larger.append(calm)
         if not crowded.rows:
             break
@@ -113,10 +122,18 @@ def prefix_candidates(sets: DataFrame, min_jaccard: float) -> DataFrame:
         rows = following.join(members, "position").selectExpr(
             "xxhash64(bucket, member) AS bucket", "* EXCEPT (bucket, member, shared)", "shared + 1 AS shared"
         )
+    return _paired(stack(*smaller), stack(*larger), min_jaccard, closest_only)
 
+
+def _paired(smaller: DataFrame, larger: DataFrame, min_jaccard: float, has_followers: bool) -> DataFrame:
+    """The pairs within a bucket of which one set ``leads`` and both have enough members left to be similar."""
     entry = "struct(size, id, blocks, shared + later AS most)"
-    sides = (stack(*side).selectExpr("bucket", f"{entry} AS {name}") for side, name in ((smaller, "x"), (larger, "y")))
-    pairs = tiled_join(*sides, "bucket").where("x.size < y.size OR x.size = y.size AND x.id < y.id")
+    meets = "explode(IF(leads, array(true, false), array(true)))" if has_followers else "leads"
+    pairs = tiled_join(
+        smaller.selectExpr("bucket", "leads", f"{entry} AS x"),
+        larger.selectExpr("bucket", f"{meets} AS leads", f"{entry} AS y"),
+        ["bucket", "leads"],
+    ).where("x.size < y.size OR x.size = y.size AND x.id < y.id")
     needed = f"{min_jaccard / (1 + min_jaccard)}D * (x.size + y.size) - {_ROUNDING}D"
     possible = pairs.where(f"least(x.most, y.most) >= {needed}")
     in_order = possible.selectExpr("IF(x.id < y.id, x, y) AS a", "IF(x.id < y.id, y, x) AS b")
@@ -134,6 +151,25 @@ def _ordered_members(sets: DataFrame) -> DataFrame:
     return ends.selectExpr("id", "size", "blocks", "member", "position", "last - position AS later")
 
 
+def _with_tails(members: DataFrame) -> DataFrame:
+    """The ordered ``members``, each with a digest of its set's later ones as ``tail``."""
+    places = stage(members.selectExpr("*", "later AS at"))
+    hashes = places.select("id", "at", "CAST(xxhash64(member) AS decimal(19)) AS step")
+    tails = stage(with_total_before(places, hashes, "id", "tail").select(*members.columns, "tail"))
+    places.discard()
+    return tails.frame
+
+
+def _with_leaders(rows: DataFrame) -> Staged:
+    """``rows`` with whether their set ``leads``, being one of the two smallest with that ``tail`` in its bucket."""
+    entries, alike = stage(rows), ["bucket", "tail"]
+    seconds = top_per_group(entries.frame, alike, "size, id", 2).where("rank = 2")
+    compared = lookup(entries, seconds.selectExpr(*alike, "struct(size, id) AS second"), alike, "left")
+    marked = stage(compared.selectExpr(*rows.columns, "(struct(size, id) > second) IS NOT TRUE AS leads"))
+    entries.discard()
+    return marked
+
+
 def nearest_sets(
     sets: Staged, count: int, orders: int = 4, reach: int = 4, key_hashes: int = 8, stretch: int = 10_000
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from cotaste.operators.accounts import suspicious_accounts
-from cotaste.operators.sets import nearest_sets, pack_sets, prefix_candidates, similar_pairs
+from cotaste.operators.sets import closest_partners, nearest_sets, pack_sets, prefix_candidates, similar_pairs
 from tests.support import rows, table
 
 
@@ -41,6 +41,27 @@ def test_false_candidates_among_few_members_do_not_grow_with_the_square(spark):
     assert many <= 16 * few and many <= 20 * len(sets)
 
 
+@pytest.mark.parametrize(("session", "core", "least"), [("spark", 18, 0.8), ("cramped", 5, 0.6)])
+def test_closest_partners_in_and_around_a_ring_are_those_of_comparing_all(request, session, core, least):
+    draw, closest = random.Random(5), {}
+    sets = [
+        {*draw.sample(range(core), core - draw.choice([0, 0, 1])), *draw.sample(range(50, 200), draw.randint(0, 3))}
+        for _ in range(500)
+    ]
+    sets += [set(draw.sample(range(core - 3, core + 6), draw.randint(1, 5))) for _ in range(150)]
+    for a, b, common, jaccard in sorted(true_pairs(sets, least), key=lambda pair: -pair[3]):
+        if common >= 3:
+            closest.setdefault(a, (a, b, jaccard))
+            closest.setdefault(b, (b, a, jaccard))
+    assert rows(closest_partners(packed(request.getfixturevalue(session), sets), least, 3)) == sorted(closest.values())
+
+
+def test_a_ring_of_near_copies_is_not_paired_with_itself(spark):
+    draw = random.Random(6)
+    ring = [{*range(20), *draw.sample(range(100, 5000), 2)} for _ in range(6000)]
+    assert prefix_candidates(packed(spark, ring).frame, 0.8, closest_only=True).count() <= 20 * len(ring)
+
+
 def test_the_windows_of_the_nearest_search_change_nothing(spark):
     draw = random.Random(3)
     sets = packed(spark, [set(draw.sample(range(30), draw.randint(1, 8))) for _ in range(400)])
