@@ -14,21 +14,21 @@ SEPARATOR = 0xFF
 _ATOM = r"\[\^?\]?(?:\\.|[^\]\\])*\]|\\x[0-9a-fA-F]{2}|\\[dDsSwWtnrfv\W]|[^\\^$\[{]"
 _TOKEN = re.compile(rf"\(\?i?:|\{{\d+(?:,\d*)?\}}|{_ATOM}", re.DOTALL)
 _QUANTIFIERS = {"?": "{0,1}", "*": "{0,}", "+": "{1,}"}
-_MOST_PATTERNS = 63
 _MOST_STATES = 100_000
 _LANE_BYTES = 512
 
 
 @dataclass(frozen=True)
 class Automaton:
-    """``transitions[state, classes[byte]]`` is the next state, and ``accepts`` has a bit for each pattern that is met.
+    """``transitions[state, classes[byte]]`` is the next state, and the start is state 0.
 
-    The start is state 0.
+    ``outcomes[accepts[state]]`` has a bit for each pattern that is met there. Outcome 0 is that none is.
     """
 
     classes: np.ndarray
     transitions: np.ndarray
     accepts: np.ndarray
+    outcomes: tuple[int, ...]
 
     @classmethod
     def anchored(cls, pattern: str) -> "Automaton":
@@ -38,8 +38,6 @@ class Automaton:
     @classmethod
     def of_starts(cls, patterns: Sequence[str]) -> "Automaton":
         """The automaton that, reading a text backwards, accepts for each pattern wherever a match of it starts."""
-        if len(patterns) > _MOST_PATTERNS:
-            raise ValueError(f"one automaton holds at most {_MOST_PATTERNS} patterns")
         return _Positions(patterns, backwards=True).determinised(anywhere=True).minimised()
 
     def minimised(self) -> "Automaton":
@@ -49,22 +47,22 @@ class Automaton:
             count = blocks.max() + 1
             blocks = _numbered(np.column_stack([blocks, blocks[self.transitions]]))
         examples = np.unique(blocks, return_index=True)[1]
-        return Automaton(self.classes, blocks[self.transitions[examples]], self.accepts[examples])
+        return Automaton(self.classes, blocks[self.transitions[examples]], self.accepts[examples], self.outcomes)
 
     def scan(self, data: np.ndarray, lanes: int = 4096) -> np.ndarray:
-        """The runs of places in ``data`` after which the automaton accepts alike: their starts, lengths and bits.
+        """The runs of places in ``data`` after which the automaton accepts alike: their starts, lengths and outcomes.
 
         The state is carried from one window of ``lanes`` lanes to the next, so a longer text takes no more room.
         """
         state, runs, window = 0, [np.empty((3, 0), np.int64)], lanes * _LANE_BYTES
         for offset in range(0, len(data), window):
-            places, bits, state = self._scan_window(data[offset : offset + window], state)
-            firsts = np.flatnonzero((np.diff(places, prepend=-2) > 1) | (np.diff(bits, prepend=0) != 0))
-            runs.append([offset + places[firsts], np.diff(firsts, append=len(places)), bits[firsts]])
+            places, met, state = self._scan_window(data[offset : offset + window], state)
+            firsts = np.flatnonzero((np.diff(places, prepend=-2) > 1) | (np.diff(met, prepend=0) != 0))
+            runs.append([offset + places[firsts], np.diff(firsts, append=len(places)), met[firsts]])
         return np.concatenate(runs, axis=1)
 
     def _scan_window(self, data: np.ndarray, state: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """From ``state`` on: the places after which the automaton accepts, the bits there, and the last lane's state.
+        """From ``state`` on: the places after which the automaton accepts, their outcomes, and the last state.
 
         The bytes are cut into lanes that all advance together, each from the start state. Each lane is then read
         again from the state in which the one before really ended, until both readings agree, mostly within a word.
@@ -147,7 +145,9 @@ class _Positions:
             if len(states) > _MOST_STATES:
                 raise ValueError("the patterns need too many states; replace counted repeats by a least length")
         classes = np.array([kinds.index(readers) for readers in self._readers], np.uint8)
-        return Automaton(classes, np.array(transitions), np.array([accepts for _, accepts in states]))
+        outcomes = {0: 0}
+        accepts = [outcomes.setdefault(met, len(outcomes)) for _, met in states]
+        return Automaton(classes, np.array(transitions), np.array(accepts), tuple(outcomes))
 
     def _whole(self, pattern: str) -> _Fragment:
         tokens = _TOKEN.findall(pattern)

@@ -99,6 +99,7 @@ class SecretScanner:
         if any(secret.accepts[0] for _, secret, _ in self._parts):
             raise ValueError("the pattern of a secret must not match the empty text")
         self._starts = Automaton.of_starts(["({})({})({})".format(*patterns) for patterns in parts])
+        self._met = [np.array([met >> rule & 1 for met in self._starts.outcomes], bool) for rule in range(len(rules))]
 
     def spans(self, texts: pa.StringArray) -> pa.ListArray:
         """The sorted spans of each text."""
@@ -118,7 +119,7 @@ class SecretScanner:
         from_end, lengths, accepted = self._starts.scan(data[::-1])[:, ::-1]
         limits, content = len(data) - from_end, data.tobytes()
         for number, (before, secret, after) in enumerate(self._parts):
-            own, done = accepted >> number & 1 == 1, 0
+            own, done = self._met[number][accepted], 0
             for limit, length in zip(limits[own].tolist(), lengths[own].tolist()):
                 while done < limit:
                     start, end, done = next(
