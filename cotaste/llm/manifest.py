@@ -27,6 +27,8 @@ _TABLES = ("leaves", "parents", "sources")
 _TOP_TREE = -1
 _NODE = ["tree", "place"]
 _CLAIMS_PER_ROW = 256
+# A join key under which the rows without an id meet too.
+_ID = "coalesce(string(doc_id), '') AS id"
 
 
 @dataclass(frozen=True)
@@ -71,21 +73,40 @@ def build_manifest(docs: DataFrame, fan_out: int = 16) -> Manifest:
     """
     if fan_out < 2:
         raise ValueError("fan_out must be at least 2")
-    with staging_scope() as scope:
-        serial = with_position(stage(_hashed(docs)).frame, "source", "doc_id", "digest")
-        serial = serial.selectExpr("*", f"{_field('source')} AS name")
-        extents = stage(summarize(serial, ["name", "source"], start="min(position)", width="count(*)")).frame
-        trees = with_position(extents, "source").selectExpr(*extents.columns, "position - 1 AS tree")
-        trees = stage(trees, widest="coalesce(max(width), 0)")
-        leaves = lookup(serial.drop("source"), trees, "name", rescan=True)
-        leaves = scope.keep(stage(leaves.selectExpr("doc_id", "tree", "position - start AS place", "digest", "width")))
-        lower, subroots = _levels(leaves.frame, trees.measures["widest"], fan_out, scope)
-        sources = trees.frame.join(subroots, "tree")
-        sources = scope.keep(stage(sources.selectExpr("tree", "source", "width AS n_leaves", "root AS subroot"))).frame
-        crown = f"{_TOP_TREE}L AS tree", "tree AS place", "subroot AS digest", f"{trees.rows}L AS width"
-        upper, roots = _levels(sources.selectExpr(*crown), trees.rows, fan_out, scope)
-    root = roots.agg(F.max("root")).first()[0]
-    return Manifest(root, fan_out, leaves.frame.drop("width"), stack(lower, upper), sources)
+    return _grown(_hashed(docs), fan_out)
+
+
+def revise_manifest(manifest: Manifest, changed: DataFrame, removed: DataFrame | None = None) -> Manifest:
+    """What ``build_manifest`` would give after a revision, although only the texts of the ``changed`` rows are read.
+
+    Every leaf with an id of ``changed`` or ``removed`` (doc_id) goes, and every row of ``changed`` becomes a leaf,
+    repeated or not. So an id in both is replaced, and removing an unlisted one does nothing. A null id is an id like
+    any other. Other columns are ignored, and no rows leave the root as it is.
+    """
+    hashed = stage(_hashed(changed))
+    gone = [] if removed is None else [conform(removed, {"doc_id": "bigint"}, "removed")]
+    ids = stack(hashed.frame, *gone).selectExpr(_ID).distinct()
+    kept = lookup(manifest.leaves.selectExpr("*", _ID), ids, "id", "left_anti", rescan=True)
+    named = join_once(kept, manifest.sources.select("tree", "source"), "tree")
+    revised = _grown(stack(hashed.frame, named.select(hashed.frame.columns)), manifest.fan_out)
+    hashed.discard()
+    return revised
+
+
+def compare_manifests(old: Manifest, new: Manifest) -> DataFrame:
+    """Each ``doc_id`` whose leaves differ, with its ``change``: ``added``, ``removed``, or ``changed`` if both.
+
+    No text is read, and the leaves of a source whose root is the same in both are not even shuffled. A document that
+    moved to another source has changed, and a further copy of a row is added. A null id is an id like any other.
+    """
+
+    def unmatched(manifest: Manifest, other: Manifest, sign: int) -> DataFrame:
+        trees = manifest.sources.join(other.sources.select("subroot"), "subroot", "left_anti").select("tree")
+        return lookup(manifest.leaves, trees, "tree", "left_semi", rescan=True).selectExpr("*", f"{sign} AS sign")
+
+    leaves = summarize(stack(unmatched(old, new, -1), unmatched(new, old, 1)), ["doc_id", "digest"], gain="sum(sign)")
+    change = "CASE WHEN min(gain) > 0 THEN 'added' WHEN max(gain) < 0 THEN 'removed' ELSE 'changed' END"
+    return summarize(leaves.where("gain <> 0"), "doc_id", change=change)
 
 
 def verify_documents(docs: DataFrame, manifest: Manifest, proofs: bool = False) -> DataFrame:
@@ -140,6 +161,25 @@ def _hashed(docs: DataFrame) -> DataFrame:
     return conform(docs, DOCUMENTS, "docs").selectExpr("doc_id", "source", leaf)
 
 
+def _grown(hashed: DataFrame, fan_out: int) -> Manifest:
+    """The manifest whose leaves are ``hashed`` (doc_id, source, digest)."""
+    with staging_scope() as scope:
+        serial = with_position(stage(hashed).frame, "source", "doc_id", "digest")
+        serial = serial.selectExpr("*", f"{_field('source')} AS name")
+        extents = stage(summarize(serial, ["name", "source"], start="min(position)", width="count(*)")).frame
+        trees = with_position(extents, "source").selectExpr(*extents.columns, "position - 1 AS tree")
+        trees = stage(trees, widest="coalesce(max(width), 0)")
+        leaves = lookup(serial.drop("source"), trees, "name", rescan=True)
+        leaves = scope.keep(stage(leaves.selectExpr("doc_id", "tree", "position - start AS place", "digest", "width")))
+        lower, subroots = _levels(leaves.frame, trees.measures["widest"], fan_out, scope)
+        sources = trees.frame.join(subroots, "tree")
+        sources = scope.keep(stage(sources.selectExpr("tree", "source", "width AS n_leaves", "root AS subroot"))).frame
+        crown = f"{_TOP_TREE}L AS tree", "tree AS place", "subroot AS digest", f"{trees.rows}L AS width"
+        upper, roots = _levels(sources.selectExpr(*crown), trees.rows, fan_out, scope)
+    root = roots.agg(F.max("root")).first()[0]
+    return Manifest(root, fan_out, leaves.frame.drop("width"), stack(lower, upper), sources)
+
+
 def _levels(leaves: DataFrame, widest: int, fan_out: int, scope: Scope) -> tuple[DataFrame, DataFrame]:
     """The parents above ``leaves`` (tree, place, digest, width), kept beyond ``scope``, and each tree's ``root``."""
     levels = [leaves]
@@ -156,12 +196,11 @@ def _levels(leaves: DataFrame, widest: int, fan_out: int, scope: Scope) -> tuple
 
 def _placed(hashed: DataFrame, leaves: DataFrame) -> Staged:
     """The ``hashed`` rows with the ``tree``, ``place`` and ``leaf`` that they claim to be, and a ``serial`` number."""
-    named = f"{_field('doc_id')} AS id"
-    listed = leaves.selectExpr(named, "digest", "struct(tree, place, digest AS leaf) AS node")
+    listed = leaves.selectExpr(_ID, "digest", "struct(tree, place, digest AS leaf) AS node")
     with staging_scope() as scope:
         firsts = stage(summarize(listed, "id", node="min(node)", leaves="count(*)"), shared="count_if(leaves > 1)")
         # This table grows with the corpus, so it is never broadcast. Adaptive execution splits a hot id's rows.
-        rows = hashed.selectExpr("doc_id", "digest", named).join(firsts.frame.hint("merge"), "id", "left")
+        rows = hashed.selectExpr("doc_id", "digest", _ID).join(firsts.frame.hint("merge"), "id", "left")
         if firsts.measures["shared"]:
             sharing = join_once(listed, firsts.frame.where("leaves > 1").select("id"), "id")
             rows = join_once(rows, summarize(sharing, "digest", equal="min(node)"), "digest", "left")

@@ -7,7 +7,14 @@ from collections import Counter
 import pytest
 
 from cotaste.llm import midstates
-from cotaste.llm.manifest import Manifest, build_manifest, missing_documents, verify_documents
+from cotaste.llm.manifest import (
+    Manifest,
+    build_manifest,
+    compare_manifests,
+    missing_documents,
+    revise_manifest,
+    verify_documents,
+)
 from cotaste.llm.queries import source_roots
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, with_clashes
 from tests.llm.plain_trees import leaf_of, sha256, verified_rows
@@ -60,6 +67,30 @@ def test_the_documents_that_a_copy_has_lost_are_named(spark):
     assert rows(missing_documents(whole, manifest)) == rows(missing_documents(whole, build_manifest(nothing))) == []
 
 
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_a_revised_manifest_is_that_of_the_revised_documents_and_differs_by_them(request, session):
+    spark, docs = request.getfixturevalue(session), made_documents()
+    moved, fresh = (*docs[7][:3], "moved", 8), (2000, "", None, None, 0)
+    changed = [(None, "found", None, None, 5), (docs[1][0], "merged", "aa", "hot", 6), moved, fresh, fresh, docs[9]]
+    removed = [(docs[0][0],), (docs[7][0],), (docs[300][0],), (9999,)]
+    revised = [doc for doc in docs if doc[0] not in {row[0] for row in changed + removed}] + changed
+    old = build_manifest(table(spark, docs, DOCUMENTS))
+    delivery = with_clashes(table(spark, changed, DOCUMENTS), "id", "digest", "tree")
+    new = revise_manifest(old, delivery, with_clashes(table(spark, removed, "doc_id bigint"), "id", "source"))
+    assert new.root == verified_rows(revised, revised[:1])[0][3] != old.root
+    expected = dict.fromkeys([None, docs[1][0], docs[7][0]], "changed") | {2000: "added"}
+    assert dict(rows(compare_manifests(old, new))) == expected | dict.fromkeys([docs[0][0], docs[300][0]], "removed")
+
+
+def test_revisions_of_and_by_nothing(spark):
+    doc = (1, "text", None, None, 4)
+    one, nothing = table(spark, [doc], DOCUMENTS), table(spark, [], DOCUMENTS)
+    first = revise_manifest(build_manifest(nothing), one)
+    emptied = revise_manifest(first, nothing, removed=one)
+    assert (first.root, revise_manifest(first, nothing).root, emptied.root) == (leaf_of(doc), leaf_of(doc), None)
+    assert (rows(compare_manifests(first, first)), rows(compare_manifests(first, emptied))) == ([], [(1, "removed")])
+
+
 def test_the_query_gives_the_root_of_every_source(spark, sample_dir):
     docs = rows(spark.read.parquet(f"{sample_dir}/documents.parquet"))
     sizes = Counter((doc[3], *row[2:4]) for doc, row in zip(docs, verified_rows(docs, docs)))
