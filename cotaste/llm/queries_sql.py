@@ -1,16 +1,17 @@
 """DuckDB definitions of the queries in ``queries`` that SQL can state; each takes the plainest way to its result."""
 
 from cotaste.llm.manifest import HASHED_FIELDS
-from cotaste.llm.secret_scan import DEFAULT_RULES, GENERIC_RULES, SecretRule
+from cotaste.llm.secret_scan import GENERIC_RULES, REPORT_RULES, SecretRule
 
 
 def _secrets_of(number: int, rule: SecretRule) -> str:
     """The spans of one rule. A match lies as far into its text as the gaps and matches before it are long."""
     pattern = f"({rule.before})({rule.pattern})({rule.after})".replace("'", "''")
     whole, lead, secret = (f"length(unnest(regexp_extract_all(text, '{pattern}', {group})))" for group in range(3))
+    skipped, extent = ("0", "whole") if rule.whole_match else ("lead", "secret")
     return f"""
-    SELECT doc_id, {number} AS rule, '{rule.kind}' AS kind, secret,
-           sum(gap + whole) OVER (PARTITION BY doc_id ORDER BY place) - whole + lead AS start
+    SELECT doc_id, {number} AS rule, '{rule.kind}' AS kind, secret, {extent} AS extent,
+           sum(gap + whole) OVER (PARTITION BY doc_id ORDER BY place) - whole + {skipped} AS start
     FROM (SELECT doc_id, generate_subscripts(gaps, 1) AS place, length(unnest(gaps)) AS gap,
                  {whole} AS whole, {lead} AS lead, {secret} AS secret
           FROM (SELECT doc_id, text, regexp_split_to_array(text, '{pattern}') AS gaps FROM documents))
@@ -18,12 +19,12 @@ def _secrets_of(number: int, rule: SecretRule) -> str:
 
 
 DOCUMENT_SECRETS = f"""
-WITH secrets AS ({" UNION ALL ".join(_secrets_of(number, rule) for number, rule in enumerate(DEFAULT_RULES))})
+WITH secrets AS ({" UNION ALL ".join(_secrets_of(number, rule) for number, rule in enumerate(REPORT_RULES))})
 SELECT doc_id, {", ".join(f"count(*) FILTER (kind = '{rule.kind}') AS n_{rule.kind}" for rule in GENERIC_RULES)},
        sha256(coalesce(string_agg(span, ',' ORDER BY start, rule) FILTER (rule < {len(GENERIC_RULES)}), ''))
        AS base_sha256,
        coalesce(string_agg(span, ',' ORDER BY start, rule), '') AS spans
-FROM documents LEFT JOIN (SELECT *, concat_ws(':', kind, start, start + secret) AS span FROM secrets) USING (doc_id)
+FROM documents LEFT JOIN (SELECT *, concat_ws(':', kind, start, start + extent) AS span FROM secrets) USING (doc_id)
 GROUP BY doc_id"""
 
 _FIELDS = (f"coalesce(strlen({name}::VARCHAR) || ':' || {name}, '-')" for name in HASHED_FIELDS)

@@ -1,7 +1,7 @@
 """Finding credentials in texts, with all rules compiled into one deterministic automaton that reads each byte once."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +23,8 @@ class SecretRule:
     A rule's matches are the leftmost that do not overlap, each of the three parts in turn as long as it can be. A
     match whose secret has fewer than ``min_chars`` characters uses up its text but is not reported. Patterns are ASCII
     and read UTF-8 bytes, so only a repeated negated class or dot matches other characters.
+
+    The span is that of the secret alone, or with ``whole_match`` that of all three parts.
     """
 
     kind: str
@@ -30,6 +32,7 @@ class SecretRule:
     min_chars: int = 1
     before: str = ""
     after: str = ""
+    whole_match: bool = False
 
 
 # Secrets that are known by their place or their alphabet.
@@ -50,6 +53,8 @@ FORMAT_RULES = (
     SecretRule("google", r"AIza[\w-]+", 39),
 )
 DEFAULT_RULES = GENERIC_RULES + FORMAT_RULES
+# A report points at an assignment from its keyword on, whereas redaction masks only the value.
+REPORT_RULES = (*(replace(rule, whole_match=True) for rule in GENERIC_RULES), *FORMAT_RULES)
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES) -> DataFrame:
@@ -105,30 +110,34 @@ class SecretScanner:
         """The sorted spans of each text."""
         data, bounds = utf8_bytes(texts)
         data, bounds = np.insert(data, bounds[1:], SEPARATOR), bounds + np.arange(len(bounds))
-        starts, numbers, ends = np.array(sorted(self._matches(data)), np.int64).reshape(-1, 3).T
+        starts, numbers, *places = np.array(sorted(self._matches(data)), np.int64).reshape(-1, 5).T
         owners = np.searchsorted(bounds, starts, "right") - 1
         continuations = np.flatnonzero(data >> 6 == 2)
-        origins, starts, ends = (at - np.searchsorted(continuations, at) for at in (bounds[owners], starts, ends))
-        kept = ends - starts >= np.array([rule.min_chars for rule in self._rules])[numbers]
+        origins, starts, ends, secret_starts, secret_ends = (
+            at - np.searchsorted(continuations, at) for at in (bounds[owners], starts, *places)
+        )
+        kept = secret_ends - secret_starts >= np.array([rule.min_chars for rule in self._rules])[numbers]
         kinds = pa.array([rule.kind for rule in self._rules], pa.string()).take(numbers)
         spans = pa.StructArray.from_arrays([kinds, starts - origins, ends - origins], ["kind", "start", "end"])
         return lists(bounds_of(np.bincount(owners[kept], minlength=len(texts))), spans.filter(kept))
 
-    def _matches(self, data: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The first byte, the rule's number and the end of the secret of every match."""
+    def _matches(self, data: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """For every match, in bytes: its span's start, the rule's number, the span's end and the secret's bounds."""
         from_end, lengths, accepted = self._starts.scan(data[::-1])[:, ::-1]
         limits, content = len(data) - from_end, data.tobytes()
         for number, (before, secret, after) in enumerate(self._parts):
             own, done = self._met[number][accepted], 0
             for limit, length in zip(limits[own].tolist(), lengths[own].tolist()):
                 while done < limit:
+                    first = max(done, limit - length)
                     start, end, done = next(
                         (start, end, stop)
-                        for start in before.ends(content, max(done, limit - length))
+                        for start in before.ends(content, first)
                         for end in secret.ends(content, start)
                         for stop in after.ends(content, end)
                     )
-                    yield start, number, end
+                    opens, closes = (first, done) if self._rules[number].whole_match else (start, end)
+                    yield opens, number, closes, start, end
 
 
 @lru_cache(maxsize=8)
