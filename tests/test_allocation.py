@@ -10,6 +10,7 @@ from cotaste.operators.allocation import allocate
 from cotaste.plans.common_sql import OWN_SCORES
 from cotaste.plans.lists import allocate_recommendations
 from tests.support import rows, runs, table
+from tests.traffic import traffic
 
 SCORES, QUOTAS = "user_id long, item_id long, score double", "item_id long, quota long"
 
@@ -51,6 +52,15 @@ def test_the_steps_handle_only_a_small_part_of_the_pairs(spark, monkeypatch):
     assert sum(handled) < len(scores) / 10
 
 
+def test_the_scored_pairs_are_stored_once_and_never_all_shuffled(spark):
+    draw = random.Random(3)
+    scores = [(user, item, draw.random()) for user in range(40) for item in range(300)]
+    quotas = dict.fromkeys(range(300), 1)
+    moved = traffic(spark, lambda: allocated(spark, scores, quotas, 3))
+    assert moved.result == greedy(scores, quotas, 3)
+    assert max(moved.shuffled) < len(scores) / 4 and moved.written.count(len(scores)) == 1
+
+
 @runs(allocate_recommendations)
 @pytest.mark.parametrize("dataset", ["sample", "medium", "odd", "empty"], indirect=True)
 def test_the_query_grants_unwatched_pairs_under_the_number_of_raters(query, dataset, outcome):
