@@ -6,14 +6,18 @@ from pyspark.sql import functions as F
 from cotaste import schemas
 from cotaste.frames import ITEM_PAIR, USER_ITEM, stack, summarize
 from cotaste.functions.numbers import billionths
+from cotaste.operators.matrix import mirrored
 from cotaste.operators.ratings import audience_sizes, distinct_pairs, identified, usable_ratings
 from cotaste.operators.scoring import Scorer
 from cotaste.operators.titles import attach_titles
-from cotaste.scaling.joins import join_once, lookup
+from cotaste.scaling.groups import split_heavy
+from cotaste.scaling.joins import join_by_demand, join_once, lookup, most_used
+from cotaste.scaling.pairs import light_group_limit
 from cotaste.scaling.ranking import top_per_group, with_position
 from cotaste.scaling.staging import Staged, stage
 
 LIST_COLUMNS = ["user_id", "rank", "item_id", "score"]
+_ALIKE = ("alike.item_id AS others", "alike.jaccard AS jaccards")
 
 
 def recommend(ratings: DataFrame, titles: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -98,22 +102,54 @@ def diversify(pools: DataFrame, similarity: DataFrame, count: int = 5) -> DataFr
     """Pick ``count`` items from each user's short pool, discounting those that resemble earlier picks.
 
     Each pick has the greatest gain, score × (1 - highest similarity to an earlier pick), compared to
-    nine decimals with ties to the smaller id. ``similarity`` holds (item_a < item_b, jaccard). Only the
-    latest pick is looked up against the pool in each step, not every two items in it.
+    nine decimals with ties to the smaller id. ``similarity`` holds (item_a < item_b, jaccard). A pool
+    is one row, which in each step meets the similarities of its latest pick alone; pools with a hot pick do not move.
     """
-    similarity = stage(similarity.select(*ITEM_PAIR, "jaccard"))
-    pool = pools.selectExpr(*USER_ITEM, "score", "0D AS closeness", "int(NULL) AS rank")
-    contender = f"IF(rank IS NULL, struct({billionths('-score * (1 - closeness)')} AS loss, item_id), NULL)"
+    triangle = stage(similarity.select(*ITEM_PAIR, "jaccard")).frame
+    cells = mirrored(triangle, "jaccard").toDF("pick", "item_id", "jaccard")
+    split = split_heavy(cells, "pick", light_group_limit(cells))
+    alike = "collect_list(struct(item_id, jaccard))"
+    short_rows = summarize(split.light.repartition("pick"), "pick", alike=alike)
+    short_rows = stage(short_rows.selectExpr("pick", *_ALIKE))
+    long_rows = None if split.heavy is None else stage(split.heavy)
+    widely_linked = long_rows and stage(summarize(long_rows.frame, "pick"))
+
+    def with_similarities(state: Staged, common: DataFrame | None) -> DataFrame:
+        rest = lookup(state, widely_linked, "pick", "left_anti") if long_rows else state.frame
+        if common is None:
+            compared = join_once(rest, short_rows, "pick", "left")
+        else:
+            compared = join_by_demand(rest, short_rows, common, "pick")
+        if not long_rows:
+            return compared
+        # A row that is too long to gather gives only the cells that the pool asks for.
+        asking = lookup(state, widely_linked, "pick", "left_semi")
+        asked = asking.selectExpr("user_id", "pick", "explode(array_distinct(items)) AS item_id")
+        found = summarize(join_once(asked, long_rows, ["pick", "item_id"]), "user_id", alike=alike)
+        return stack(compared, asking.join(found.selectExpr("user_id", *_ALIKE).hint("merge"), "user_id", "left"))
+
+    pool = summarize(pools, "user_id", pool="sort_array(collect_list(struct(item_id, score)))").selectExpr(
+        "user_id",
+        "pool.item_id AS items",
+        "pool.score AS scores",
+        "array_repeat(0D, size(pool)) AS closeness",
+        "slice(pool.item_id, 1, 0) AS picks",
+    )
+    contender = f"struct({billionths('-entry.scores * (1 - entry.closeness)')} AS loss, entry.items AS id)"
+    unpicked = f"entry -> IF(array_contains(picks, entry.items), NULL, {contender})"
+    contenders = f"transform(arrays_zip(items, scores, closeness), {unpicked})"
+    to_pick = "get(jaccards, int(array_position(others, item)) - 1)"
+    raised = f"transform(items, (item, at) -> greatest(closeness[at], {to_pick}))"
+    kept, common = ["user_id", "items", "scores"], None
     for rank in range(1, count + 1):
-        pool = pool.selectExpr("*", f"(min({contender}) OVER (PARTITION BY user_id)).item_id AS pick").selectExpr(
-            *USER_ITEM,
-            "score",
-            "closeness",
-            f"IF(item_id = pick, {rank}, rank) AS rank",
-            "least(item_id, pick) AS item_a",
-            "greatest(item_id, pick) AS item_b",
-        )
+        pool = pool.selectExpr("*", f"array_min({contenders}).id AS pick")
+        pool = pool.selectExpr(*kept, "closeness", "array_compact(array_append(picks, pick)) AS picks")
         if rank < count:
-            compared = join_once(pool, similarity, ITEM_PAIR, "left")
-            pool = compared.selectExpr(*USER_ITEM, "score", "greatest(closeness, jaccard) AS closeness", "rank")
-    return pool.where("rank IS NOT NULL").select(*LIST_COLUMNS)
+            state = stage(pool.selectExpr("*", "try_element_at(picks, -1) AS pick"))
+            if common is None and not short_rows.fits_broadcast:
+                common = most_used(short_rows.frame, state.frame.selectExpr("explode(items) AS pick"), "pick")
+            pool = with_similarities(state, common).selectExpr(*kept, f"{raised} AS closeness", "picks")
+    picked = pool.selectExpr(*kept, "posexplode(picks) AS (place, item_id)")
+    return picked.selectExpr(
+        "user_id", "place + 1 AS rank", "item_id", "scores[int(array_position(items, item_id)) - 1] AS score"
+    )
