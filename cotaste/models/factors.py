@@ -1,9 +1,11 @@
 """Latent factors by alternating least squares: one algorithm for any number of ids and any skew.
 
-With one side fixed, an id's factors solve normal equations that are sums over its observations. Those of a hot
-id are summed in several tasks and then added up, which gives the same solution as summing them in one.
+With one side fixed, an id's factors solve normal equations that are sums over its observations. Users are dealt to
+blocks once. In a pass, a block fetches each of its items' vectors once, solves its users, and at once sums what they
+add to the items' equations. So no vector travels with every observation, and a hot item gets one sum from each block.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -11,16 +13,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from cotaste.frames import summarize
+from cotaste.frames import stack, summarize
 from cotaste.scaling.budgets import task_count, task_rows
-from cotaste.scaling.joins import lookup
-from cotaste.scaling.staging import Staged, stage, staged
+from cotaste.scaling.groups import split_heavy
+from cotaste.scaling.joins import join_once, lookup
+from cotaste.scaling.staging import Staged, adopt, stage, staged, staging_scope
 from cotaste.sources.tables import write_table
 
-_OTHER_SIDE = {"user": "item", "item": "user"}
 _BIAS_PENALTY = 5.0
+# A ``share`` of an id's equations, the weights of a ``user``, or the ``gram`` matrix of a block's users.
+_RESULTS = "kind string, id long, home int, w array<double>"
 
 Batches = Iterator[pa.RecordBatch]
+# From the weights of observations' other side and their values to rows of features followed by the target.
+Examples = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -39,6 +45,36 @@ class Factors:
         return cls(spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/items"))
 
 
+@dataclass(frozen=True)
+class _Tasks:
+    """The steps that run on the executors, which need only NumPy and Arrow there."""
+
+    solve_block: Callable[[bool], Callable[[pa.Table, pa.Table], pa.Table]]
+    condense: Callable[[Batches], Batches]
+    solve_shares: Callable[[Batches], Batches]
+
+
+@dataclass(frozen=True)
+class _Loss:
+    """Squared errors of ``examples``, with a ``fixed`` penalty, one ``per_row``, and ``unobserved`` pairs' weight."""
+
+    examples: Examples
+    fixed: np.ndarray
+    per_row: np.ndarray
+    unobserved: float = 0.0
+
+    def tasks(self, vectors: DataFrame | None, grams: DataFrame | None = None) -> _Tasks:
+        """The tasks that solve one side, if the other consists of ``vectors`` and of blocks with these ``grams``."""
+        gram = np.zeros(self.fixed.shape)
+        if self.unobserved and vectors is not None:
+            gram += _gram_matrix(vectors, len(gram))
+        if self.unobserved and grams is not None:
+            cells = summarize(grams.selectExpr("posexplode(w) AS (place, cell)"), "place", cell="sum(cell)")
+            for place, cell in cells.collect():
+                gram.flat[place] += cell
+        return _least_squares(self.examples, self.fixed + self.unobserved * gram, self.per_row)
+
+
 class FactorTrainer:
     """Observations (user_id, item_id, value), one per pair, prepared once for any number of fits.
 
@@ -46,14 +82,30 @@ class FactorTrainer:
     """
 
     def __init__(self, observations: DataFrame | Staged):
-        self._rows = staged(observations)
-        items = summarize(self._rows.frame.selectExpr("item_id AS id"), "id", observations="count(*)")
+        rows = staged(observations)
+        spark = rows.frame.sparkSession
+        limit = task_rows(spark)
+        self._tasks = task_count(spark, rows.rows)
+        items = summarize(rows.frame, "item_id", observations="count(*)")
         self._items = stage(items, most="coalesce(max(observations), 1)")
-        self._hot = None
-        if self._rows.rows > (limit := task_rows(items.sparkSession)):
-            ends = self._rows.frame.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (side, id)")
-            hot = stage(summarize(ends, ["side", "id"], parts=f"ceil(count(*) / {limit})"), keep="parts > 1")
-            self._hot = hot if hot.rows else None
+        users = split_heavy(rows.frame, "user_id", limit)
+        self._heavy = None if users.heavy is None else stage(users.heavy)
+
+        # Users with the same best-known rare item share a block, and with it most of the vectors that they need.
+        few, blocks = math.isqrt(limit), max(self._tasks, math.ceil(rows.rows / limit))
+        profiles = summarize(
+            lookup(users.light, self._items, "item_id", rescan=True).repartition(self._tasks, "user_id"),
+            "user_id",
+            entries="sort_array(collect_list(struct(item_id, value)))",
+            anchor=f"max(IF(observations <= {few}, struct(observations, item_id), NULL)).item_id",
+        )
+        block = f"int(pmod(xxhash64(coalesce(IF(size(entries) <= {few}, anchor, NULL), user_id)), {blocks})) AS block"
+        self._users = stage(profiles.selectExpr(block, "user_id", "entries.item_id", "entries.value")).frame
+        uses = self._users.selectExpr("block", "explode(item_id) AS id")
+        uses = summarize(uses, ["id", "block"], uses="count(*)")
+        # An item is solved at its ``home``, the task of the block that holds most of its observations.
+        home = "max_by(block, struct(uses, xxhash64(id, block)))"
+        self._routes = stage(summarize(uses, "id", blocks="collect_list(block)", home=home))
 
     def fit_values(self, rank: int, regularization: float, passes: int = 4) -> Factors:
         """Each id's ``bias`` and ``factors``, so that both biases and the product of the factors add up to the value.
@@ -61,51 +113,72 @@ class FactorTrainer:
         The factors' penalty is ``regularization`` for each of the id's observations.
         """
 
-        def step(side: str, others: Staged) -> Staged:
-            penalties = np.diag([_BIAS_PENALTY] + [0] * rank), np.diag([0] + [regularization] * rank)
-            return self._solve(side, others, f"concat(array(1D), slice(w, 2, {rank}), array(value - w[0]))", *penalties)
+        def examples(weights: np.ndarray, values: np.ndarray) -> np.ndarray:
+            return np.column_stack([np.ones(len(values)), weights[:, 1:], values - weights[:, 0]])
 
-        start = self._items.select("id", f"{_random_vector(rank + 1)} AS w")
-        return _alternate(start, passes, step, f"slice(w, 2, {rank}) AS factors", "w[0] AS bias")
+        loss = _Loss(examples, np.diag([_BIAS_PENALTY] + [0] * rank), np.diag([0] + [regularization] * rank))
+        start = _random_vector(rank + 1)
+        return self._alternate(start, passes, loss, f"slice(w, 2, {rank}) AS factors", "w[0] AS bias")
 
     def fit_presence(self, rank: int, regularization: float, confidence: float, passes: int = 4) -> Factors:
         """``factors`` whose product is 1 for an observed pair and 0 for any other, which weighs ``confidence`` less."""
 
-        def step(side: str, others: Staged) -> Staged:
-            penalties = _gram_matrix(others.frame, rank) / confidence, np.eye(rank) * regularization / confidence
-            return self._solve(side, others, f"array_append(w, {1 + 1 / confidence}D)", *penalties)
+        def examples(weights: np.ndarray, values: np.ndarray) -> np.ndarray:
+            return np.column_stack([weights, np.full(len(values), 1 + 1 / confidence)])
 
+        loss = _Loss(examples, np.zeros((rank, rank)), np.eye(rank) * regularization / confidence, 1 / confidence)
         # Items start along a shared first axis, as long as their audience is large. Otherwise countless rare
         # items would outweigh the popular ones at first, and the more so the larger the catalogue.
         length = f"sqrt(observations / {self._items.measures['most']})"
-        start = self._items.select("id", f"transform({_random_vector(rank, first=1)}, value -> value * {length}) AS w")
-        return _alternate(start, passes, step, "w AS factors")
-
-    def _solve(self, side: str, others: Staged, example: str, fixed: np.ndarray, per_row: np.ndarray) -> Staged:
-        """The weights ``w`` of each ``id`` of ``side``, given those of the ``others``.
-
-        ``example`` gives an observation's features and then its target. The matrix of the normal equations gets
-        ``fixed`` added to it, and ``per_row`` for each observation.
-        """
-        spark, partner = others.frame.sparkSession, f"{_OTHER_SIDE[side]}_id"
-        rows = lookup(self._rows, others.select(f"id AS {partner}", "w"), partner)
-        rows = rows.selectExpr(f"{side}_id AS id", partner, f"{example} AS example")
-        if self._hot:
-            rows = lookup(rows, self._hot.where(f"side = '{side}'"), "id", "left", rescan=True)
-        parts = "coalesce(parts, 1)" if self._hot else "1L"
-        dealt = rows.selectExpr("id", f"pmod(xxhash64({partner}), {parts}) AS part", f"{parts} = 1 AS whole", "example")
-        ordered = dealt.repartition(task_count(spark, self._rows.rows), "id", "part").sortWithinPartitions("id")
-        accumulate, finish = _least_squares(fixed, per_row)
-        solved = stage(ordered.mapInArrow(accumulate, "id long, w array<double>, whole boolean"))
-        if not self._hot:
-            return solved.select("id", "w")
-        cells = solved.frame.where("NOT whole").selectExpr("id", "posexplode(w) AS (place, cell)")
-        sums = summarize(cells, ["id", "place"], cell="sum(cell)")
-        sums = summarize(sums, "id", sums="sort_array(collect_list(struct(place, cell))).cell")
-        added_up = sums.mapInArrow(finish, "id long, w array<double>")
-        complete = stage(solved.frame.where("whole").drop("whole").union(added_up))
-        solved.discard()
-        return complete
+        start = f"transform({_random_vector(rank, first=1)}, value -> value * {length})"
+        return self._alternate(start, passes, loss, "w AS factors")
+
+    def _alternate(self, start: str, passes: int, loss: _Loss, *columns: str) -> Factors:
+        """The ``columns`` of the weights after ``passes`` over both sides, if those of the items ``start`` so."""
+        weights = [stage(self._items.frame.withColumnRenamed("item_id", "id").selectExpr("id", f"{start} AS w"))]
+        for left in reversed(range(passes)):
+            previous = weights[-1]
+            with staging_scope() as scope:
+                weights = [scope.keep(table) for table in self._pass(previous, loss, with_users=not left)]
+            previous.discard()
+        sides = zip(("user", "item"), map(adopt, weights))
+        return Factors(*(table.frame.selectExpr(f"id AS {side}_id", *columns) for side, table in sides))
+
+    def _pass(self, items: Staged, loss: _Loss, with_users: bool) -> list[Staged]:
+        """The weights (id, w) of the users for those of the ``items``, if wanted, and then the items' next ones."""
+        tasks = loss.tasks(vectors=items.frame)
+        fetched = join_once(items.frame, self._routes, "id").selectExpr("explode(blocks) AS block", "id", "home", "w")
+        users, vectors = (
+            side.repartitionById(self._tasks, "block").groupBy("block") for side in (self._users, fetched)
+        )
+        results = users.cogroup(vectors).applyInArrow(tasks.solve_block(with_users), _RESULTS)
+        if with_users or loss.unobserved:
+            results = results.persist()
+        try:
+            shares, solved, heavy = results.where("kind = 'share'"), results.where("kind = 'user'"), None
+            if self._heavy:
+                heavy = self._solved(self._heavy_shares("user_id", "item_id", items, tasks), tasks)
+                shares = stack(shares, self._heavy_shares("item_id", "user_id", heavy, tasks))
+                solved = stack(solved, heavy.frame)
+            next_items = self._solved(shares, loss.tasks(heavy and heavy.frame, results.where("kind = 'gram'")))
+            return [stage(solved.select("id", "w")), next_items] if with_users else [next_items]
+        finally:
+            results.unpersist()
+
+    def _heavy_shares(self, side: str, partner: str, others: Staged, tasks: _Tasks) -> DataFrame:
+        """What the observations of users too large for a block add to the equations of ``side``."""
+        rows = lookup(self._heavy, others.select(f"id AS {partner}", "w"), partner)
+        shares = rows.selectExpr(f"bigint({side}) AS id", "w", "value").mapInArrow(tasks.condense, _RESULTS)
+        home = f"int(pmod(xxhash64(id), {self._tasks}))"
+        if side == "item_id":
+            shares = join_once(shares.drop("home"), self._routes.select("id", "home"), "id", "left")
+            home = f"coalesce(home, {home})"
+        return shares.selectExpr("id", f"{home} AS home", "w")
+
+    def _solved(self, shares: DataFrame, tasks: _Tasks) -> Staged:
+        """The weights (id, w) that solve the sum of each id's ``shares``."""
+        dealt = shares.select("id", "home", "w").repartitionById(self._tasks, "home").sortWithinPartitions("id")
+        return stage(dealt.mapInArrow(tasks.solve_shares, "id long, w array<double>"))
 
 
 def _random_vector(width: int, first: float | None = None) -> str:
@@ -114,55 +187,94 @@ def _random_vector(width: int, first: float | None = None) -> str:
     return f"array({', '.join(f'{value} / {width**0.5}D' for value in values)})"
 
 
-def _alternate(items: Staged, passes: int, step: Callable[[str, Staged], Staged], *columns: str) -> Factors:
-    """The ``columns`` of the weights that ``passes`` steps for either side give, starting from those of ``items``."""
-    weights = {"item": stage(items.frame)}
-    for side in ["user", "item"] * passes:
-        previous, weights[side] = weights.get(side), step(side, weights[_OTHER_SIDE[side]])
-        if previous:
-            previous.discard()
-    return Factors(*(weights[side].frame.selectExpr(f"id AS {side}_id", *columns) for side in _OTHER_SIDE))
-
+def _least_squares(examples_of: Examples, fixed: np.ndarray, per_row: np.ndarray, step: int = 2048) -> _Tasks:
+    """The tasks for equations whose matrix gets ``fixed`` added to it, and ``per_row`` for each observation.
 
-def _least_squares(fixed: np.ndarray, per_row: np.ndarray) -> tuple[Callable[[Batches], Batches], ...]:
-    """Two tasks: one sums the equations of sorted ids and solves the whole ones, the other solves added-up sums."""
+    A share is one example, or, where that is shorter, the count of several and the upper triangle of their products.
+    """
     width = len(fixed)
+    upper = np.triu_indices(width + 1)
+    summed = 1 + len(upper[0])
+    cell_at = np.zeros((width + 1, width + 1), int)
+    cell_at[upper] = cell_at.T[upper] = np.arange(1, summed)
 
-    def as_matrix(lists: pa.Array) -> np.ndarray:
-        return lists.flatten().to_numpy().reshape(len(lists), -1)
+    def as_matrix(lists: pa.Array, columns: int) -> np.ndarray:
+        return lists.flatten().to_numpy().reshape(len(lists), columns)
 
     def as_lists(matrix: np.ndarray) -> pa.Array:
         return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32), matrix.ravel())
 
+    def result(kind: str, ids: np.ndarray, homes: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+        columns = pa.repeat(kind, len(ids)), ids.astype(np.int64), homes.astype(np.int32), as_lists(values)
+        return pa.record_batch(list(columns), ["kind", "id", "home", "w"])
+
+    def products(examples: np.ndarray) -> np.ndarray:
+        columns = examples.T.copy()
+        return np.vstack([np.ones(len(examples)), columns[upper[0]] * columns[upper[1]]])
+
+    def totals(chunks: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The distinct ids and their sums, from chunks of sorted ids with a column of products for each."""
+        ids, sums = np.empty(0, np.int64), np.empty((0, summed))
+        for keys, cells in chunks:
+            following, starts = np.unique(keys, return_index=True)
+            added = np.add.reduceat(cells, starts, axis=1).T
+            if len(ids) and ids[-1] == following[0]:
+                added[0] += sums[-1]
+                ids, sums = ids[:-1], sums[:-1]
+            yield ids, sums
+            ids, sums = following, added
+        yield ids, sums
+
+    def sums_of(owners: np.ndarray, weights: np.ndarray, partners: np.ndarray, values: np.ndarray) -> Iterator[tuple]:
+        parts = (slice(start, start + step) for start in range(0, len(owners), step))
+        return totals((owners[at], products(examples_of(weights[partners[at]], values[at]))) for at in parts)
+
     def solve(sums: np.ndarray) -> np.ndarray:
-        counts, equations = sums[:, :1, None], sums[:, 1:].reshape(-1, width, width + 1)
+        counts, equations = sums[:, :1, None], sums[:, cell_at[:-1]]
         return np.linalg.solve(equations[:, :, :-1] + fixed + counts * per_row, equations[:, :, -1:])[:, :, 0]
 
-    def results(ids: np.ndarray, whole: np.ndarray, sums: np.ndarray) -> Batches:
-        for chosen, values in ((whole, solve(sums[whole])), (~whole, sums[~whole])):
-            yield pa.record_batch({"id": ids[chosen], "w": as_lists(values), "whole": whole[chosen]})
-
-    def accumulate(batches: Batches) -> Batches:
-        last = None
-        for batch in (large[start : start + 2048] for large in batches for start in range(0, len(large), 2048)):
-            ids, starts, counts = np.unique(batch["id"].to_numpy(), return_index=True, return_counts=True)
-            examples, whole = as_matrix(batch["example"]).T.copy(), batch["whole"].to_numpy(False)[starts]
-            products = (examples[:-1, None] * examples).reshape(-1, len(batch))
-            sums = np.column_stack([counts, np.add.reduceat(products, starts, axis=1).T])
-            if last and last[0][0] == ids[0]:
-                sums[0] += last[2][0]
-            elif last:
-                yield from results(*last)
-            yield from results(ids[:-1], whole[:-1], sums[:-1])
-            last = ids[-1:], whole[-1:], sums[-1:]
-        if last:
-            yield from results(*last)
-
-    def finish(batches: Batches) -> Batches:
+    def shares(ids: np.ndarray, homes: np.ndarray, owners: np.ndarray, *observed: np.ndarray) -> Batches:
+        weights, partners, values = observed
+        alone = np.bincount(owners)[owners] * (width + 1) <= summed
+        examples = examples_of(weights[partners[alone]], values[alone])
+        yield result("share", ids[owners[alone]], homes[owners[alone]], examples)
+        order = np.flatnonzero(~alone)[np.argsort(owners[~alone], kind="stable")]
+        for own, sums in sums_of(owners[order], weights, partners[order], values[order]):
+            yield result("share", ids[own], homes[own], sums)
+
+    def solve_block(with_users: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        def task(users: pa.Table, items: pa.Table) -> pa.Table:
+            users, items = users.sort_by("user_id"), items.sort_by("id")
+            ids, vectors = items["id"].to_numpy(), as_matrix(items["w"].combine_chunks(), width)
+            seen, values = users["item_id"].combine_chunks(), users["value"].combine_chunks().flatten().to_numpy()
+            user_at, item_at = seen.value_parent_indices().to_numpy(), np.searchsorted(ids, seen.flatten().to_numpy())
+            solved = np.vstack([solve(sums) for _, sums in sums_of(user_at, vectors, item_at, values)])
+            found = [result("gram", np.zeros(1), np.zeros(1), np.einsum("ui,uj->ij", solved, solved).reshape(1, -1))]
+            found += shares(ids, items["home"].to_numpy(), item_at, solved, user_at, values)
+            if with_users:
+                found.append(result("user", users["user_id"].to_numpy(), np.zeros(len(users)), solved))
+            return pa.Table.from_batches([batch for batch in found if len(batch)])
+
+        return task
+
+    def condense(batches: Batches) -> Batches:
         for batch in batches:
-            yield pa.record_batch({"id": batch["id"], "w": as_lists(solve(as_matrix(batch["sums"])))})
-
-    return accumulate, finish
+            ids, owners = np.unique(batch["id"].to_numpy(), return_inverse=True)
+            observed = as_matrix(batch["w"], width), np.arange(len(batch)), batch["value"].to_numpy()
+            yield from shares(ids, np.zeros(len(ids)), owners, *observed)
+
+    def cells_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        alone, cells = batch["w"].value_lengths().to_numpy() < summed, np.empty((summed, len(batch)))
+        cells[:, alone] = products(as_matrix(batch["w"].filter(alone), width + 1))
+        cells[:, ~alone] = as_matrix(batch["w"].filter(~alone), summed).T
+        return batch["id"].to_numpy(), cells
+
+    def solve_shares(batches: Batches) -> Batches:
+        chunks = (batch[start : start + step] for batch in batches for start in range(0, len(batch), step))
+        for ids, sums in totals(map(cells_of, chunks)):
+            yield pa.record_batch({"id": ids, "w": as_lists(solve(sums))})
+
+    return _Tasks(solve_block, condense, solve_shares)
 
 
 def _gram_matrix(weights: DataFrame, rank: int) -> np.ndarray:
