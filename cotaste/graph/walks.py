@@ -9,7 +9,7 @@ from cotaste.graph.solver import solve
 from cotaste.operators.matrix import row_totals
 from cotaste.scaling.budgets import task_count
 from cotaste.scaling.groups import with_group_values
-from cotaste.scaling.joins import Lookup
+from cotaste.scaling.joins import Lookup, lookup
 from cotaste.scaling.pairs import light_group_limit
 from cotaste.scaling.staging import Staged, stage
 
@@ -17,6 +17,8 @@ _PAIR = ["item_id", "related_id"]
 
 # Points of the step matrix's spectrum, which lies between 0 and 1, that the first pushes cancel in turn.
 _CANCELLED_EIGENVALUES = (1.0, 0.5, 0.8, 0.2)
+# A tile holds about so many times the edges of the longest row that is kept whole.
+_ROWS_PER_TILE = 16
 
 
 def pagerank(cells: DataFrame, damping: float = 0.85, relative_error: float = 1e-3) -> DataFrame:
@@ -48,48 +50,92 @@ def related_items(
     All pairs are estimated at once by pushing residual mass backwards along the edges. What is left
     unpushed costs a pair at most (1 - stop) times the largest residual, which is the stopping rule. Only
     residuals above a floor are pushed, and an item's residuals sum to about 1 at most, so its list of
-    them is short however many neighbours it has.
+    them is short however many neighbours it has. The residuals follow from the settled mass, so those under the
+    floor, which are most, are never stored or shuffled.
     """
     onward = 1 - stop
     tolerated = error / onward
-    shares = with_group_values(stage(cells), "item_a", total="sum(cnt)", degree="count(*)").selectExpr(
-        "item_a AS item_id",
-        "item_b AS via",
-        f"{onward!r}D * cnt / total AS share",
-        f"pmod(xxhash64(item_b), ceil(degree / {light_group_limit(cells)})) AS part",
-    )
-    # Keeping an item's edges together, in parts of bounded size, lets its products be summed before a shuffle.
-    clustered = shares.repartition("item_id", "part").sortWithinPartitions("item_id")
-    edges = stage(clustered, worst="coalesce(max(share), 0)")
-    state = edges.select("item_id", "via AS related_id", "0D AS settled", "share AS residual")
+    tiles = _tiles(stage(cells), onward)
     gains = chain((1 / (1 - onward * value) for value in _CANCELLED_EIGENVALUES), repeat(1.0))
-    spent = None
-    with Lookup(edges, "via") as links:
-        while state.measures["worst"] > tolerated:
-            moved = f"float(IF(abs(residual) > {tolerated / 2!r}D, {next(gains)!r}D * residual, 0)) AS moved"
-            state = _push(state.frame.selectExpr("*", moved), links, edges.rows)
-            if spent:
-                spent.discard()
-            spent = state
-    estimates = state.frame.selectExpr(*_PAIR, f"{stop!r}D * (settled + residual) AS probability")
+    starts = tiles.frame.selectExpr("via AS item_id").distinct()
+    # An item's list holds its settled masses, and 1 more at the item itself, where its walks start.
+    length = "coalesce(avg(size(ends)), 1)"
+    state = stage(starts.selectExpr("item_id", "array(item_id) AS ends", "array(1D) AS masses"), length=length)
+    with Lookup(tiles, "via") as links:
+        while True:
+            moved = f"float(IF(abs(residual) > {tolerated / 2!r}D, {next(gains)!r}D * residual, 0))"
+            parts = _residuals(state, links, tiles)
+            lists = [
+                summarize(
+                    part.selectExpr("*", f"settled + {moved} AS mass").where(f"mass <> 0 OR {moved} <> 0"),
+                    keys,
+                    entries="collect_list(struct(related_id, mass))",
+                    worst="max(abs(residual))",
+                )
+                for keys, part in parts
+            ]
+            packed = stack(*lists).selectExpr(
+                "item_id", "entries.related_id AS ends", "entries.mass AS masses", "worst"
+            )
+            pushed = stage(packed, length=length, worst="coalesce(max(worst), 0)")
+            if pushed.measures["worst"] <= tolerated:
+                pushed.discard()
+                break
+            state.discard()
+            state = pushed
+    final = stack(*(part for _, part in parts))
+    estimates = final.selectExpr(*_PAIR, f"{stop!r}D * (settled + residual) AS probability")
     return estimates.where(f"item_id <> related_id AND probability >= {min_probability - error!r}D")
 
 
-def _push(state: DataFrame, links: Lookup, edge_count: int) -> Staged:
-    """Settle the ``moved`` part of each residual and hand it to the items one step before."""
-    movers = state.where("moved <> 0").withColumnRenamed("item_id", "via")
-    lists = summarize(movers, "via", ends="collect_list(struct(related_id, moved))")
-    packed = lists.selectExpr("via", "ends.related_id AS ends", "ends.moved AS masses")
-    frontier = stage(packed, length="avg(size(ends))")
-    reached = links.join(frontier)
-    if not frontier.fits_broadcast:
-        tasks = task_count(state.sparkSession, edge_count * frontier.measures["length"])
-        reached = reached.repartition(tasks, "item_id", "part")
-    arriving = reached.selectExpr("item_id", "share", "masses", "posexplode(ends) AS (place, related_id)").selectExpr(
-        *_PAIR, "0D AS settled", "share * masses[place] AS residual"
+def _tiles(cells: Staged, onward: float) -> Staged:
+    """The edges, gathered by ``tile`` and ``via`` into the ``items`` that step there and their ``shares``.
+
+    Items with like neighbours share a tile, which fetches a neighbour's list once for all of them. An item with very
+    many is not ``whole`` in one tile. Every item also has an edge to itself, if only with a share of 0.
+    """
+    limit = light_group_limit(cells.frame)
+    edges = cells.select("item_a AS item_id", "item_b AS via", "cnt")
+    ends = edges.frame.selectExpr("explode(array(item_id, via)) AS item_id").distinct()
+    edges = stack(edges.frame, stage(ends).frame.selectExpr("item_id", "item_id AS via"))
+    rows = summarize(edges, "item_id", total="sum(cnt)", degree="count(*)", anchor="min(xxhash64(via))")
+    rows = with_group_values(stage(rows), "anchor", edges="sum(degree)").selectExpr(
+        "item_id",
+        "total",
+        f"ceil(degree / {limit}) AS parts",
+        f"hash(anchor, pmod(xxhash64(item_id), ceil(edges / {_ROWS_PER_TILE * limit}))) AS tile",
+    )
+    placed = lookup(edges, rows, "item_id", rescan=True).selectExpr(
+        "IF(parts = 1, tile, hash(item_id, pmod(xxhash64(via), parts))) AS tile",
+        "parts = 1 AS whole",
+        "via",
+        f"struct(cnt IS NOT NULL AS onward, item_id, coalesce({onward!r}D * cnt / total, 0) AS share) AS edge",
+    )
+    gathered = summarize(placed, ["tile", "whole", "via"], edges="sort_array(collect_list(edge))").selectExpr(
+        "tile", "whole", "via", "NOT edges[0].onward AS own", "edges.item_id AS items", "edges.share AS shares"
     )
-    staying = state.selectExpr(*_PAIR, "settled + moved AS settled", "residual - moved AS residual")
-    merged = summarize(stack(staying, arriving), _PAIR, settled="sum(settled)", residual="sum(residual)")
-    pushed = stage(merged, worst="max(abs(residual))")
-    frontier.discard()
-    return pushed
+    return stage(gathered, edges="coalesce(sum(size(items)), 0)", divided="count_if(NOT whole)")
+
+
+def _residuals(state: Staged, links: Lookup, tiles: Staged) -> list[tuple[list[str], DataFrame]]:
+    """Each pair's ``settled`` mass, as ``state`` lists it, and its ``residual``, by which one more step would raise it.
+
+    The pairs of whole items are summed inside their tile and come first, each part with the keys of its lists.
+    """
+    reached = links.join(state.select("item_id AS via", "ends", "masses"))
+    tasks = task_count(reached.sparkSession, tiles.measures["edges"] * state.measures["length"])
+    parts, kinds = [], {"whole": ["tile", "item_id"]}
+    if tiles.measures["divided"]:
+        kinds["NOT whole"] = ["item_id"]
+    for chosen, keys in kinds.items():
+        terms = (
+            reached.where(chosen)
+            .repartition(tasks, "tile")
+            .sortWithinPartitions("tile")
+            .selectExpr("*", "posexplode(items) AS (edge, item_id)")
+            .selectExpr(*keys, "own AND edge = 0 AS own", "shares[edge] AS share", "masses", "posexplode(ends)")
+            .selectExpr(*keys, "col AS related_id", "own", "share", "masses[pos] AS mass")
+        )
+        sums = summarize(terms, [*keys, "related_id"], settled="sum(IF(own, mass, 0))", reach="sum(share * mass)")
+        parts.append((keys, sums.selectExpr("*", "reach - (settled - int(item_id = related_id)) AS residual")))
+    return parts
