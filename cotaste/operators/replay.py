@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from cotaste.frames import ITEM_PAIR, USER_ITEM, stack, summarize
 from cotaste.functions.numbers import hundredths
 from cotaste.operators.scoring import RAW_TERM
-from cotaste.scaling.joins import join_once, tiled_join
+from cotaste.scaling.joins import tiled_join
 from cotaste.scaling.running import with_total_before
 from cotaste.scaling.staging import Staged, stage
 
@@ -30,34 +30,36 @@ def scores_on_arrival(ratings: DataFrame) -> DataFrame:
     pairs = stage(summarize(arrivals.frame, USER_ITEM, first="min(at)", last="max(at)", held="sum(step)"))
     sources = arrivals.frame.selectExpr("user_id", "item_id AS source_item", "rating", "at", "step AS times")
     meetings = stage(tiled_join(sources, pairs.frame, "user_id"))
-    steps = stage(_half_steps(meetings.frame.where("at >= first"), arrivals))
+    steps = _half_steps(meetings.frame.where("at >= first"), arrivals)
+    crossing = steps.where("source_item <> item_id")
 
     firsts, counted = pairs.select(*USER_ITEM, "first AS at"), arrivals.select("user_id", "at", "step")
     firsts = stage(with_total_before(firsts, counted, "user_id", "prior_ratings"))
-    by_row = steps.frame.selectExpr("explode(array(item_a, item_b)) AS item_id", "at", "step")
-    by_row = stage(summarize(by_row, ["item_id", "at"], step="sum(step)"))
+    own = summarize(steps, ["source_item", "at"], step="sum(step * IF(source_item = item_id, 2, 1))")
+    by_row = stack(stage(own).frame.toDF("item_id", "at", "step"), crossing.select("item_id", "at", "step"))
     firsts = stage(with_total_before(firsts, by_row, "item_id", "halves")).select("*", "halves DIV 2 AS total")
 
     earlier = meetings.where("at < first").select(*_CELL, "first AS at", *USER_ITEM, "rating", "times")
-    cells = with_total_before(earlier, steps.where("item_a < item_b"), ITEM_PAIR, "halves").where("halves > 0")
-    terms = join_once(cells.selectExpr("*", "halves DIV 2 AS cnt"), firsts.select(*USER_ITEM, "total"), USER_ITEM)
-    scores = summarize(terms, USER_ITEM, score=f"sum({hundredths(RAW_TERM)} * times) / 100D")
-    return firsts.frame.join(scores, USER_ITEM, "left").selectExpr(
+    cells = with_total_before(earlier, crossing.selectExpr(*_CELL, "at", "step"), ITEM_PAIR, "halves")
+    cells = cells.where("halves > 0").selectExpr(*USER_ITEM, "rating", "times", "halves DIV 2 AS cnt")
+    terms = firsts.frame.join(cells.hint("merge"), USER_ITEM, "left")
+    figures = [*USER_ITEM, "at", "prior_ratings", "total"]
+    return summarize(terms, figures, score=f"sum({hundredths(RAW_TERM)} * times) / 100D").selectExpr(
         *USER_ITEM, "timestamp_micros(at) AS received_at", "prior_ratings", "total AS item_total", "score"
     )
 
 
 def _half_steps(meetings: DataFrame, arrivals: Staged) -> DataFrame:
-    """By how many halves each cell of the upper triangle grows at each moment; on the diagonal, by how many wholes.
+    """By how many halves the cell of source_item and item_id grows at each moment; on the diagonal, in wholes.
 
     ``meetings`` pair an arrival with every item that its user has rated by then. An arrival adds its number of rows
     times the other item's count just before and just after it, by 2 (a'b' - ab) = (a' - a)(b' + b) + (b' - b)(a' + a).
     Those counts need a running total only while the other item's own rows are still coming in.
     """
     ongoing = "first < last AND at <= last"
-    settled = meetings.where(f"NOT ({ongoing})").selectExpr(*_CELL, "at", "times * held * IF(at > last, 2, 1) AS step")
-    around = meetings.where(ongoing).selectExpr(*USER_ITEM, *_CELL, "times", "at AS moment")
+    cell = ["source_item", "item_id"]
+    settled = meetings.where(f"NOT ({ongoing})").selectExpr(*cell, "at", "times * held * IF(at > last, 2, 1) AS step")
+    around = meetings.where(ongoing).selectExpr("user_id", *cell, "times", "at AS moment")
     around = stage(around.selectExpr("*", "explode(array(moment, moment + 1)) AS at"))
     counts = with_total_before(around, arrivals.select(*USER_ITEM, "at", "step"), USER_ITEM, "held")
-    changing = counts.selectExpr(*ITEM_PAIR, "moment AS at", "times * held AS step")
-    return stack(settled, changing)
+    return stack(settled, stage(counts.selectExpr(*cell, "moment AS at", "times * held AS step")).frame)

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from cotaste.frames import Keys, key_list, stack, summarize
 from cotaste.scaling.budgets import task_rows
 from cotaste.scaling.groups import split_heavy
-from cotaste.scaling.joins import lookup
+from cotaste.scaling.joins import join_once, lookup
 from cotaste.scaling.ranking import with_position
-from cotaste.scaling.staging import Staged, frame_of
+from cotaste.scaling.staging import Staged, frame_of, stage
+
+_SAMPLED_PER_SLICE = 100
 
 
 def with_group_position(rows: DataFrame | Staged, keys: Keys, *order: str) -> DataFrame:
@@ -35,17 +37,42 @@ def with_total_before(asks: DataFrame | Staged, steps: DataFrame | Staged, keys:
     Both inputs are read more than once.
     """
     keys, columns = key_list(keys), frame_of(asks).columns
-    light, heavy = _by_weight(keys, asks, steps)
-    answered = light.selectExpr("*", f"{_earlier(keys, 'at')} AS {name}").where("step IS NULL").select(*columns, name)
-    if heavy is None:
-        return answered
-    moments = with_position(summarize(heavy, [*keys, "at"], step="sum(step)"), *keys, "at")
-    moments = moments.selectExpr("*", f"position DIV {task_rows(heavy.sparkSession)} AS slice")
-    sliced = [*keys, "slice"]
-    starts = summarize(moments, sliced, step="sum(step)").selectExpr(*sliced, f"{_earlier(keys, 'slice')} AS start")
-    totals = lookup(moments, starts, sliced, rescan=True)
-    totals = totals.selectExpr(*keys, "at", f"start + {_earlier(sliced, 'at')} AS {name}")
-    return stack(answered, lookup(heavy.where("step IS NULL").select(*columns), totals, [*keys, "at"], rescan=True))
+    rows = stack(frame_of(asks), frame_of(steps))
+    cuts = None if _fit_one_task(asks, steps) else _cuts(rows, keys)
+    if not (cuts and cuts.rows):
+        return rows.selectExpr("*", f"{_earlier(keys, 'at')} AS {name}").where("step IS NULL").select(*columns, name)
+    sliced = [*keys, "_slice"]
+    sums = summarize(_with_slices(rows, cuts, keys, "inner"), sliced, step="sum(step)")
+    starts = sums.selectExpr(*sliced, f"{_earlier(keys, '_slice')} AS _start")
+    # The rows of a slice that is one moment do not see each other, so they may be dealt to any tasks.
+    lane = f"IF(_slice % 2 = 1, hash({', '.join(columns)}), 0) AS _lane"
+    dealt = _with_slices(rows, cuts, keys, "left").where("_slice % 2 = 0 OR step IS NULL").selectExpr("*", lane)
+    answered = dealt.selectExpr("*", f"{_earlier([*sliced, '_lane'], 'at')} AS _within").where("step IS NULL")
+    return join_once(answered, starts, sliced, "left").selectExpr(*columns, f"coalesce(_start, 0) + _within AS {name}")
+
+
+def _cuts(rows: DataFrame, keys: list[str]) -> Staged:
+    """For each heavy key, the ascending moments ``_cuts`` that part its rows into tasks' shares.
+
+    They are judged from a sample, as any cuts lead to the same totals.
+    """
+    limit = task_rows(rows.sparkSession)
+    every = min(limit, _SAMPLED_PER_SLICE)
+    sample = rows.select(*keys, "at").sample(every / limit, seed=1)
+    chosen = f"filter(sort_array(collect_list(at)), (moment, place) -> place % {every} = {every - 1})"
+    cuts = summarize(sample, keys, _cuts=f"array_distinct({chosen})")
+    return stage(cuts, keep="size(_cuts) > 0", most="max(size(_cuts))")
+
+
+def _with_slices(rows: DataFrame, cuts: Staged, keys: list[str], how: str) -> DataFrame:
+    """``rows`` with their ``_slice``, by binary search: an even number between two cuts, an odd one on a cut."""
+    placed = lookup(rows, cuts, keys, how, rescan=True).selectExpr("*", "0 AS _below")
+    for power in reversed(range(cuts.measures["most"].bit_length())):
+        further = f"_below + IF(get(_cuts, _below + {2**power - 1}) < at, {2**power}, 0)"
+        # The generator keeps the optimiser from nesting the steps, which would double the expression with each.
+        placed = placed.selectExpr(*rows.columns, "_cuts", f"explode(array({further})) AS _next")
+        placed = placed.withColumnRenamed("_next", "_below")
+    return placed.selectExpr(*rows.columns, "2 * _below + IF(get(_cuts, _below) = at, 1, 0) AS _slice")
 
 
 def _earlier(keys: list[str], time: str) -> str:
@@ -53,11 +80,15 @@ def _earlier(keys: list[str], time: str) -> str:
     return f"coalesce(sum(step) OVER ({frame}), 0)"
 
 
-def _by_weight(keys: list[str], *tables: DataFrame | Staged) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of all ``tables`` whose group fits one task, and the others, if there are any."""
-    rows = stack(*map(frame_of, tables))
-    limit = task_rows(rows.sparkSession)
-    if all(isinstance(table, Staged) for table in tables) and sum(table.rows for table in tables) <= limit:
+def _fit_one_task(*tables: DataFrame | Staged) -> bool:
+    measured = all(isinstance(table, Staged) for table in tables)
+    return measured and sum(table.rows for table in tables) <= task_rows(tables[0].frame.sparkSession)
+
+
+def _by_weight(keys: list[str], table: DataFrame | Staged) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ``table`` whose group fits one task, and the others, if there are any."""
+    rows = frame_of(table)
+    if _fit_one_task(table):
         return rows, None
-    split = split_heavy(rows, keys, limit)
+    split = split_heavy(rows, keys, task_rows(rows.sparkSession))
     return split.light, split.heavy

@@ -8,8 +8,10 @@ from decimal import Decimal
 import pytest
 
 from cotaste.operators.replay import scores_on_arrival
+from cotaste.scaling.budgets import TASK_ROWS
 from cotaste.scaling.running import with_group_position, with_total_before
 from tests.support import rows, table
+from tests.traffic import traffic
 
 START = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
@@ -46,6 +48,16 @@ def test_totals_of_a_hot_key_leave_out_the_steps_of_the_same_moment(cramped):
     assert rows(with_total_before(*given, "key", "total")) == sorted(expected)
 
 
+def test_the_rows_of_a_hot_key_are_shuffled_once(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, 1000)
+    asks = session.range(5000).selectExpr("0 AS key", "IF(id < 3500, id, 1200) AS at")
+    steps = asks.selectExpr("*", "1L AS step")
+    moved = traffic(spark, lambda: rows(with_total_before(asks, steps, "key", "total")))
+    assert moved.result == [(0, at, at + 1500 * (at > 1200)) for _, at in rows(asks)]
+    assert sum(moved.shuffled) + sum(moved.written) < 12_000
+
+
 def test_positions_run_without_gaps_through_light_and_hot_groups(cramped):
     sizes = {0: 200, 1: 3, 2: 61}
     expected = [(value // 2, key, size - value) for key, size in sizes.items() for value in range(size)]
