@@ -30,7 +30,7 @@ def recommend(ratings: DataFrame, titles: DataFrame, history: DataFrame | None =
     titles = schemas.conform(titles, schemas.TITLES, "titles")
     history = ratings if history is None else identified(schemas.conform(history, schemas.HISTORY, "history"))
     scores = Scorer.from_ratings(ratings).scores(ratings, seen=history)
-    return attach_titles(scores, titles).select(*USER_ITEM, "title", "score")
+    return attach_titles(scores, titles, demand=ratings).select(*USER_ITEM, "title", "score")
 
 
 def exclude_watched(scores: DataFrame | Staged, history: DataFrame) -> DataFrame:

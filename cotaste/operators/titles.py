@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cotaste.frames import summarize
-from cotaste.scaling.joins import join_once
+from cotaste.scaling.joins import join_by_demand, join_once, most_used
 from cotaste.scaling.staging import Staged, frame_of, stage
 
 
@@ -19,12 +19,19 @@ def title_table(titles: DataFrame) -> Staged:
 
 
 def attach_titles(
-    rows: DataFrame | Staged, titles: DataFrame | Staged, item: str = "item_id", name: str = "title"
+    rows: DataFrame | Staged,
+    titles: DataFrame | Staged,
+    item: str = "item_id",
+    name: str = "title",
+    demand: DataFrame | None = None,
 ) -> DataFrame:
     """Add each ``item``'s latest title as the column ``name``, null if it has none. No row is lost or doubled.
 
-    ``titles`` are the catalogue's entries or their ``title_table``. The rows pass through once and are not stored.
+    ``titles`` are the catalogue's entries or their ``title_table``. The rows are not stored. If the catalogue is too
+    large to broadcast, they are shuffled, except those of the items that have the most rows in ``demand``.
     """
     catalogue = titles if isinstance(titles, Staged) else title_table(titles)
-    named = catalogue.select(f"item_id AS {item}", f"title AS {name}")
-    return join_once(frame_of(rows), named, item, "left").select(*frame_of(rows).columns, name)
+    rows, named = frame_of(rows), catalogue.select(f"item_id AS {item}", f"title AS {name}")
+    if demand is None or catalogue.fits_broadcast:
+        return join_once(rows, named, item, "left").select(*rows.columns, name)
+    return join_by_demand(rows, named, most_used(named.frame, demand, item), item).select(*rows.columns, name)
