@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from cotaste.frames import ITEM_PAIR, USER_ITEM, stack, summarize
 from cotaste.functions.numbers import hundredths
 from cotaste.operators.matrix import cooccurrence, with_totals
-from cotaste.scaling.budgets import broadcast_bytes, task_count, task_rows
+from cotaste.scaling.budgets import task_count, task_rows
 from cotaste.scaling.groups import split_heavy
-from cotaste.scaling.joins import fan_out, lookup, tiled_join
+from cotaste.scaling.joins import fan_out, lookup, most_used, tiled_join
 from cotaste.scaling.pairs import light_group_limit
 from cotaste.scaling.staging import Staged, stage, staged
 
@@ -29,8 +29,15 @@ _SCORE = "hundredths / 100D AS score"
 # The block with which a seen pair enters the sums: its one candidate, adding nothing.
 _SEEN_BLOCK = "struct(array(seen_item) AS items, array(0L) AS counts, array(1L) AS totals, 0L AS copies)"
 
-# The bytes of a packed block: three numbers per cell and a fixed part.
-_BLOCK_BYTES = "24L * size(block.items) + 120"
+# A cell with small numbers is packed into 64 bits: 36 for its item, 20 for its total and 8 for its count.
+_PACKABLE = f"item_b BETWEEN {-(2**35)} AND {2**35 - 1} AND total BETWEEN 0 AND {2**20 - 1} AND cnt BETWEEN 0 AND 255"
+_PACKED = "shiftleft(bigint(item_b), 28) | shiftleft(bigint(total), 8) | cnt"
+_CELL_ITEM = "IF(place < size({counts}), cell, shiftright(cell, 28))"
+_CELL = (
+    f"{_CELL_ITEM.format(counts='counts')} AS item_id",
+    "IF(place < size(counts), counts[place], cell & 255) AS cnt",
+    f"IF(place < size(counts), totals[place], shiftright(cell, 8) & {2**20 - 1}) AS total",
+)
 
 
 def candidate_cells(ratings: DataFrame, cells: DataFrame) -> DataFrame:
@@ -122,7 +129,8 @@ class Scorer:
     def _packed_rows(self) -> DataFrame:
         """The matrix as (source_item, block), with a block's cells in parallel arrays.
 
-        A long row is hashed into several blocks, so that their size is bounded.
+        A long row is hashed into several blocks, so that their size is bounded. Packed cells come last in ``items``
+        and have no entry in the other arrays.
         """
         cells = with_totals(self.cells, self._totals)
         part = "0L"
@@ -131,9 +139,14 @@ class Scorer:
             cells = lookup(cells, lengths.where(f"degree > {self._block_cells}"), "item_a", "left")
             part = f"pmod(xxhash64(item_b), coalesce(ceil(degree / {self._block_cells}), 1))"
         keyed = cells.selectExpr("*", "item_a AS source_item", f"{part} AS part")
-        packed = summarize(keyed, ["source_item", "part", "copies"], cells="collect_list(struct(item_b, cnt, total))")
-        block = "struct(cells.item_b AS items, cells.cnt AS counts, cells.total AS totals, copies) AS block"
-        return packed.selectExpr("source_item", block)
+        packed = summarize(
+            keyed.repartition("source_item", "part"),
+            ["source_item", "part", "copies"],
+            wide=f"collect_list(IF({_PACKABLE}, NULL, struct(item_b, cnt, total)))",
+            narrow=f"collect_list(IF({_PACKABLE}, {_PACKED}, NULL))",
+        )
+        block = "struct(concat(wide.item_b, narrow) AS items, wide.cnt AS counts, wide.total AS totals, copies)"
+        return packed.selectExpr("source_item", f"{block} AS block")
 
     def _sum_terms(self, ratings: DataFrame, seen: DataFrame | None, **sums: str) -> DataFrame:
         """The aggregates ``sums`` over the terms of each user and candidate, and whether it is ``unseen``.
@@ -155,7 +168,9 @@ class Scorer:
         spark = rows.sparkSession
         per_rating = self._row_sizes.measures["typical"]
         work = f"IF(seen_item IS NULL, {per_rating}, 1)"
-        popular = None if self._blocks.fits_broadcast else self._items_to_broadcast(rows.where("seen_item IS NULL"))
+        popular = None
+        if not self._blocks.fits_broadcast:
+            popular = most_used(self._blocks.frame, rows.where("seen_item IS NULL"), "source_item")
         users = split_heavy(rows, "user_id", max(task_rows(spark), self._block_cells * per_rating), work)
         parts = [self._terms(users.light.selectExpr("*", "1L AS times"), popular, users.light_rows, ["user_id"])]
         if users.heavy is not None:
@@ -176,8 +191,9 @@ class Scorer:
         if popular is not None:
             others = rows.where("seen_item IS NULL").join(popular, "source_item", "left_anti")
             their_blocks = blocks.join(popular, "source_item", "left_anti").withColumnRenamed("block", "fetched")
+            fetching = tiled_join(others, their_blocks, "source_item", row_cost=self.cells.rows / self._blocks.rows)
             rows = stack(
-                tiled_join(others, their_blocks, "source_item", row_cost=self.cells.rows / self._blocks.rows),
+                fetching,
                 rows.join(popular, "source_item", "left_semi"),
                 rows.where("seen_item IS NOT NULL"),
             )
@@ -190,27 +206,11 @@ class Scorer:
             .sortWithinPartitions("user_id")
             .join(F.broadcast(blocks), "source_item", "left")
             .selectExpr(*carried, f"inline(array(coalesce({sources}, IF(seen_item IS NULL, NULL, {_SEEN_BLOCK}))))")
-            .selectExpr("*", "posexplode(items) AS (place, item_id)")
-            .selectExpr(*carried, "item_id", "copies", "counts[place] AS cnt", "totals[place] AS total")
+            .selectExpr("*", "posexplode(items) AS (place, cell)")
+            .selectExpr(*carried, "copies", *_CELL)
             .selectExpr("*", f"{RAW_TERM} AS raw_term")
         )
 
-    def _items_to_broadcast(self, rated: DataFrame) -> DataFrame:
-        """The most rated items whose matrix rows together fit the broadcast limit.
-
-        Items are chosen in bands of similar demand, of which there are at most 256.
-        """
-        sizes = self._blocks.frame.selectExpr("source_item", f"{_BLOCK_BYTES} AS bytes")
-        demand = summarize(stack(rated, sizes), "source_item", ratings="count(rating)", bytes="sum(bytes)")
-        bands = stage(demand.where("ratings > 0 AND bytes > 0").selectExpr("*", "int(4 * log2(ratings)) AS band")).frame
-        room = broadcast_bytes(rated.sparkSession)
-        chosen = []
-        for band, size in sorted(summarize(bands, "band", bytes="sum(bytes)").collect(), reverse=True):
-            if size <= room:
-                chosen.append(band)
-                room -= size
-        return F.broadcast(bands.where(F.col("band").isin(chosen)).select("source_item"))
-
 
 def _rated(ratings: DataFrame) -> DataFrame:
     return ratings.selectExpr("user_id", "item_id AS source_item", "rating", "bigint(NULL) AS seen_item")

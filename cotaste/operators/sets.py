@@ -126,8 +126,11 @@ def prefix_candidates(sets: DataFrame, min_jaccard: float, closest_only: bool =
 
 
 def _paired(smaller: DataFrame, larger: DataFrame, min_jaccard: float, has_followers: bool) -> DataFrame:
-    """The pairs within a bucket of which one set ``leads`` and both have enough members left to be similar."""
-    entry = "struct(size, id, blocks, shared + later AS most)"
+    """The pairs within a bucket of which one set ``leads`` and both have enough members left to be similar.
+
+    Each bit in which two ``parity`` words differ stands for a member that only one set has, which rules out more.
+    """
+    entry = "struct(size, id, blocks, shared + later AS most, parity)"
     meets = "explode(IF(leads, array(true, false), array(true)))" if has_followers else "leads"
     pairs = tiled_join(
         smaller.selectExpr("bucket", "leads", f"{entry} AS x"),
@@ -135,20 +138,26 @@ def _paired(smaller: DataFrame, larger: DataFrame, min_jaccard: float, has_follo
         ["bucket", "leads"],
     ).where("x.size < y.size OR x.size = y.size AND x.id < y.id")
     needed = f"{min_jaccard / (1 + min_jaccard)}D * (x.size + y.size) - {_ROUNDING}D"
-    possible = pairs.where(f"least(x.most, y.most) >= {needed}")
+    by_parity = "(x.size + y.size - bit_count(x.parity ^ y.parity)) / 2"
+    possible = pairs.where(f"least(x.most, y.most, {by_parity}) >= {needed}")
     in_order = possible.selectExpr("IF(x.id < y.id, x, y) AS a", "IF(x.id < y.id, y, x) AS b")
     return in_order.selectExpr(*_pair_columns("a", "b"))
 
 
 def _ordered_members(sets: DataFrame) -> DataFrame:
-    """Each set's members at consecutive ``position`` numbers, rarest first, with the number of ``later`` ones."""
-    members = stage(sets.selectExpr("id", "size", "blocks", "explode(members) AS member"))
+    """Each set's members at consecutive ``position`` numbers, rarest first, with the number of ``later`` ones.
+
+    A set that is one block has a ``parity`` word, in which each member has flipped one of 32 bits.
+    """
+    flips = "aggregate(members, 0L, (word, member) -> word ^ shiftleft(1L, pmod(hash(member), 32)))"
+    marked = sets.selectExpr("*", f"explode(array(IF(blocks = 1, {flips}, NULL))) AS parity")
+    members = stage(marked.selectExpr("id", "size", "blocks", "parity", "explode(members) AS member"))
     counted = stage(lookup(members, summarize(members.frame, "member", holders="count(*)"), "member"))
     numbered = with_position(counted.frame, "id", "holders", "member")
     members.discard()
     counted.discard()
     ends = lookup(numbered, summarize(numbered, "id", last="max(position)"), "id", rescan=True)
-    return ends.selectExpr("id", "size", "blocks", "member", "position", "last - position AS later")
+    return ends.selectExpr("id", "size", "blocks", "parity", "member", "position", "last - position AS later")
 
 
 def _with_tails(members: DataFrame) -> DataFrame:

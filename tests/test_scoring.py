@@ -8,6 +8,7 @@ import pytest
 from cotaste.operators.matrix import cooccurrence, item_totals, row_totals
 from cotaste.operators.recommendations import recommend
 from cotaste.operators.scoring import Scorer
+from cotaste.scaling.staging import staging_scope
 from cotaste.schemas import SchemaError
 from tests import example
 from tests.support import rows, table
@@ -99,3 +100,15 @@ def test_the_matrix_is_symmetric_and_scores_are_the_same_under_any_order_and_pla
 def test_ids_and_totals_exceed_32_bits(spark):
     cells = table(spark, [(3_000_000_000, item, 2_000_000_000) for item in (1, 2)], CELLS)
     assert rows(row_totals(cells)) == [(3_000_000_000, 4_000_000_000)]
+
+
+def test_small_cells_take_one_word_and_those_at_its_limits_keep_their_values(spark):
+    items = [*range(500), -1, -(2**35), -(2**35) - 1, 2**35 - 1, 2**35, 2**62]
+    counts = dict.fromkeys(items, 3) | {0: 0, 1: 255, 2: 256, 3: -1}
+    totals = dict.fromkeys(items, 4) | {4: 2**20 - 1, 5: 2**20, 6: -8}
+    cells = table(spark, [(7, *cell) for cell in counts.items()], CELLS)
+    with staging_scope() as stored:
+        scorer = Scorer(cells, table(spark, list(totals.items()), "item_id long, total long"))
+        scores = rows(scorer.scores(table(spark, [(1, 7, 2.0**30)], RATINGS)))
+    assert scores == sorted((1, item, round(2.0**30 * counts[item] / totals[item], 2)) for item in items)
+    assert max(each.widest for each in stored) < 10 * len(items)
