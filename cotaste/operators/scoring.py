@@ -39,6 +39,13 @@ _CELL = (
     f"IF(place < size(counts), totals[place], shiftright(cell, 8) & {2**20 - 1}) AS total",
 )
 
+# A fetched block without the cells of items that are not ``wanted``.
+_WANTED_BLOCK = f"""struct(
+    filter(fetched.items, (cell, place) -> array_contains(wanted, {_CELL_ITEM.format(counts="fetched.counts")})) items,
+    filter(fetched.counts, (cnt, place) -> array_contains(wanted, fetched.items[place])) counts,
+    filter(fetched.totals, (total, place) -> array_contains(wanted, fetched.items[place])) totals,
+    fetched.copies)"""
+
 
 def candidate_cells(ratings: DataFrame, cells: DataFrame) -> DataFrame:
     """Each rating beside each cell of its item's row, as ``source_item`` and the candidate ``item_id``.
@@ -193,7 +200,7 @@ class Scorer:
             their_blocks = blocks.join(popular, "source_item", "left_anti").withColumnRenamed("block", "fetched")
             fetching = tiled_join(others, their_blocks, "source_item", row_cost=self.cells.rows / self._blocks.rows)
             rows = stack(
-                fetching,
+                fetching.withColumn("fetched", F.expr(_WANTED_BLOCK)) if "wanted" in carried else fetching,
                 rows.join(popular, "source_item", "left_semi"),
                 rows.where("seen_item IS NOT NULL"),
             )
