@@ -4,7 +4,7 @@ Having rated an item is predicted from having rated its sources, the items that
 equations of that regression are the sources' part of the matrix of common raters.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +14,8 @@ from cotaste.frames import stack, summarize
 from cotaste.graph.solver import solve
 from cotaste.operators.matrix import mirrored, pair_counts
 from cotaste.operators.ratings import distinct_pairs
-from cotaste.scaling.budgets import task_count, task_rows
+from cotaste.scaling.budgets import broadcast_bytes, task_count
 from cotaste.scaling.joins import fan_out, join_once, lookup
-from cotaste.scaling.pairs import light_group_limit
 from cotaste.scaling.ranking import with_position
 from cotaste.scaling.staging import Staged, stage
 
@@ -27,14 +26,16 @@ _ITEMS_PER_BATCH = 16
 def fit_item_weights(ratings: DataFrame, penalty: float = 10.0, error: float = 1e-4) -> DataFrame:
     """(source_item, item_id, common_users, weight), each weight within ``error`` of the penalised least squares.
 
-    An item whose equations fit a task is solved there directly, in a batch with items of like neighbours, which
-    share the rows they fetch. The others are solved together by conjugate gradients over tables.
+    An item whose equations fit a task's memory is solved there directly, in a batch with items of like neighbours,
+    which share the rows they fetch and eliminate their common sources once. The others are solved together by
+    conjugate gradients over tables.
     """
     pairs = stage(distinct_pairs(ratings))
     cells = stage(mirrored(pair_counts(pairs.frame), "common_users").toDF(*_WEIGHT, "common_users"))
     rows = stage(_half_rows(cells))
-    links = lookup(cells, rows.select("source_item", "size(cells) AS cost"), "source_item")
-    fits = f"count(*) <= {light_group_limit(ratings)} AND sum(cost) <= {task_rows(ratings.sparkSession)}"
+    links = lookup(cells, rows.select("source_item", "size(partners) AS cost"), "source_item")
+    # The equations are held as 8 bytes for every two sources, and are filled from fetched cells of 16 bytes.
+    fits = f"greatest(8 * pow(count(*), 2), 16D * sum(cost)) <= {broadcast_bytes(ratings.sparkSession)}"
     anchor = "min(xxhash64(source_item))"
     items = stage(
         summarize(links, "item_id", fits=fits, sources="count(*)", cost="sum(cost)", anchor=anchor),
@@ -62,32 +63,57 @@ def _half_rows(cells: Staged) -> DataFrame:
     own_degrees = degrees.select("item_id AS source_item", "degree AS own")
     ranked = lookup(lookup(cells, degrees, "item_id"), own_degrees, "source_item")
     upwards = ranked.where("own < degree OR own = degree AND source_item <= item_id")
-    return summarize(upwards, "source_item", cells="collect_list(struct(item_id, common_users))")
+    rows = summarize(upwards, "source_item", cells="collect_list(struct(item_id, common_users))")
+    return rows.selectExpr("source_item", "cells.item_id AS partners", "cells.common_users AS counts")
 
 
 def _direct_solver(penalty: float) -> Callable[[pa.Table], pa.Table]:
-    """The task that solves a batch, given as each source's half row of ``cells`` and the ``targets`` that need it."""
+    """The task that solves a batch, given as each source's half row and the ``targets`` that need it."""
 
     def entries(lists: pa.ChunkedArray) -> list[np.ndarray]:
         lists = lists.combine_chunks()
         return [column.to_numpy() for column in (lists.value_parent_indices(), *lists.flatten().flatten())]
 
+    def families(has_source: np.ndarray) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
+        """Groups of targets that have most of their sources in common, with those sources and the group's others."""
+        left = np.argsort(-has_source.sum(axis=1), kind="stable").tolist()
+        while left:
+            family, core, span = [], has_source[left[0]], has_source[left[0]]
+            for target in left:
+                shared, joint = core & has_source[target], span | has_source[target]
+                if 3 * np.count_nonzero(shared) > 2 * np.count_nonzero(joint):
+                    family, core, span = [*family, target], shared, joint
+            left = [target for target in left if target not in family]
+            yield family, np.flatnonzero(core), np.flatnonzero(span & ~core)
+
     def solve_batch(batch: pa.Table) -> pa.Table:
         batch = batch.sort_by("source_item")
-        sources = batch["source_item"].to_numpy()
-        (rows, partners, counts), (needed, targets, common) = entries(batch["cells"]), entries(batch["targets"])
+        sources, lists = batch["source_item"].to_numpy(), batch["partners"].combine_chunks()
+        rows, partners = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
+        counts = batch["counts"].combine_chunks().flatten().to_numpy()
+        needed, targets, common = entries(batch["targets"])
         columns = np.searchsorted(sources, partners).clip(max=len(sources) - 1)
         rows, columns, counts = (values[sources[columns] == partners] for values in (rows, columns, counts))
-        weights = np.empty(len(targets))
-        for target in np.unique(targets):
-            own = np.flatnonzero(targets == target)
+        owners = np.unique(targets, return_inverse=True)[1]
+        sides, weights = np.zeros((2, owners.max() + 1, len(sources)))
+        sides[owners, needed] = common
+        for family, core, rest in families(sides > 0):
             # Cells of other sources fall into a last row and column, which are left out.
-            places = np.full(len(sources), len(own))
-            places[needed[own]] = np.arange(len(own))
-            gram = np.zeros((len(own) + 1, len(own) + 1))
-            gram[places[rows], places[columns]] = counts
-            weights[own] = np.linalg.solve(np.maximum(gram, gram.T)[:-1, :-1] + penalty * np.eye(len(own)), common[own])
-        return pa.table({"source_item": sources[needed], "item_id": targets, "common_users": common, "weight": weights})
+            cut, size = len(core), len(core) + len(rest)
+            places = np.full(len(sources), size)
+            places[core], places[rest] = np.arange(cut), np.arange(cut, size)
+            gram, down, across = np.zeros((size + 1, size + 1)), places[rows], places[columns]
+            gram[down, across] = gram[across, down] = counts
+            gram.flat[:: size + 2] += penalty
+            links = gram[:cut, cut:-1]
+            solved = np.linalg.solve(gram[:cut, :cut], np.hstack([links, sides[family][:, core].T]))
+            reduced = np.hstack([gram[cut:-1, cut:-1], sides[family][:, rest].T]) - links.T @ solved
+            for column, target in enumerate(family, len(rest)):
+                own = np.flatnonzero(sides[target, rest])
+                extra = np.linalg.solve(reduced[own][:, own], reduced[own, column])
+                weights[target, rest[own]], weights[target, core] = extra, solved[:, column] - solved[:, own] @ extra
+        found = weights[owners, needed]
+        return pa.table({"source_item": sources[needed], "item_id": targets, "common_users": common, "weight": found})
 
     return solve_batch
 

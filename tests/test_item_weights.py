@@ -6,7 +6,9 @@ import pytest
 
 from cotaste.models.item_weights import fit_item_weights
 from cotaste.plans.learned import learn_item_weights
+from cotaste.scaling.budgets import TASK_ROWS, TASKS_PER_CORE
 from tests.support import Dataset, rows, table
+from tests.traffic import traffic
 
 
 def assert_solves_the_regressions(result, pairs):
@@ -30,3 +32,14 @@ def test_an_item_with_too_many_sources_for_a_task_gets_the_same_weights(cramped)
     pairs = [(user, item) for user in range(16) for item in (0, 1 + user % 8, 20 + user // 2)] + [(30, 1), (31, 99)]
     result = rows(fit_item_weights(table(cramped, pairs, "user_id long, item_id long")))
     assert_solves_the_regressions(result, pd.DataFrame(pairs, columns=["user_id", "item_id"]))
+
+
+def test_equations_that_fit_in_memory_take_no_passes_over_tables(spark):
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, 800)
+    session.conf.set(TASKS_PER_CORE, 1)
+    pairs = [(0, item) for item in range(40)]
+    pairs += [(user, item) for user in range(1, 90) for item in (user % 40, (user * 7 + 1) % 40, 40 + user % 13)]
+    moved = traffic(spark, lambda: rows(fit_item_weights(table(session, pairs, "user_id long, item_id long"))))
+    assert_solves_the_regressions(moved.result, pd.DataFrame(pairs, columns=["user_id", "item_id"]))
+    assert sum(map(bool, moved.written)) < 12
