@@ -8,14 +8,16 @@ a new folder; one that exists is refused before anything is read. Malformed line
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cotaste.frames import USER_ITEM
+from cotaste.frames import USER_ITEM, stack
 from cotaste.operators.matrix import profile_cooccurrence
 from cotaste.operators.profiles import user_profiles
 from cotaste.operators.recommendations import exclude_watched
 from cotaste.operators.scoring import Scorer
 from cotaste.operators.titles import attach_titles, title_table
-from cotaste.scaling.staging import Staged, frame_of, stage
+from cotaste.scaling.joins import most_used
+from cotaste.scaling.staging import Staged, stage, staged
 from cotaste.sources import layouts
 from cotaste.sources.filesystem import refuse_existing
 from cotaste.sources.tables import write_table
@@ -84,11 +86,20 @@ def recommendations_job(
 
 
 def write_recommendations(unwatched: DataFrame | Staged, titles: DataFrame, output: str) -> DataFrame:
-    """Write the ``unwatched`` scores as recommendation lines and return them with their titles."""
-    scores, catalogue = frame_of(unwatched).select(*USER_ITEM, "score"), title_table(titles)
-    titled = attach_titles(scores, catalogue).select(*USER_ITEM, "title", "score")
-    if catalogue.fits_broadcast:
-        write_listing(scores, layouts.RECOMMENDATION_LISTING, output, lambda rows: attach_titles(rows, catalogue))
-    else:
-        write_listing(titled, layouts.RECOMMENDATION_LISTING, output)
-    return titled
+    """Write the ``unwatched`` scores as recommendation lines and return them with their titles.
+
+    Titles are added after the sort's shuffle: all of them if they fit a broadcast, else those of the commonest items.
+    """
+    scores, catalogue = staged(unwatched).frame.select(*USER_ITEM, "score"), title_table(titles)
+    rows, near = scores.selectExpr("*", "string(NULL) AS rare_title"), catalogue.frame
+    if not catalogue.fits_broadcast:
+        common = most_used(near, scores, "item_id")
+        rare = stage(attach_titles(scores.join(common, "item_id", "left_anti"), catalogue, name="rare_title"))
+        rows = stack(scores.join(common, "item_id", "left_semi"), rare.frame)
+        near = near.join(common, "item_id", "left_semi")
+
+    def titled(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(near), "item_id", "left").withColumn("title", F.coalesce("title", "rare_title"))
+
+    write_listing(rows, layouts.RECOMMENDATION_LISTING, output, titled)
+    return titled(rows).select(*USER_ITEM, "title", "score")
