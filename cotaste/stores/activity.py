@@ -5,12 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from cotaste import schemas
 from cotaste.frames import USER_ITEM, stack, summarize
 from cotaste.functions.times import DAY, period_number
+from cotaste.scaling.budgets import broadcast_bytes, task_count
 from cotaste.scaling.joins import lookup
 from cotaste.scaling.ranking import top_per_group
 from cotaste.scaling.staging import stage
 from cotaste.stores.base import Commit, Merge, Store, Table, newest, summed
 
 _PERIOD = 4 * DAY
+# About the bytes of a stored event, and of a group's key in a broadcast.
+_EVENT_BYTES = 16
+_GROUP_BYTES = 40
+_GROUP = [*USER_ITEM, "period"]
 _RATING = [*USER_ITEM, "rating", "rated_at"]
 _EVENT_COLUMNS = {**schemas.HISTORY, "period": "bigint", "happened_at": "timestamp", "rating": "double"}
 
@@ -98,15 +103,25 @@ class ConfirmedRatingStore(Store):
         lasts_until = f"timestamp_micros(unix_micros(happened_at) + IF(rating IS NULL, {DAY}L, 0))"
         first, last = period_number("happened_at", _PERIOD), period_number(lasts_until, _PERIOD)
         filed = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS period")
-        events = commit.write(self.EVENTS, filed.distinct())
-        if commit.version > 1:
-            events = stack(events, self.read(self.EVENTS, within=stage(summarize(events, [*USER_ITEM, "period"]))))
+        count = filed.count()
+        events = commit.write(self.EVENTS, filed, self._partitions(self.EVENTS, count * _EVENT_BYTES), distinct=True)
+        events = events.selectExpr("*", "true AS fresh")
+        if commit.version > 1 and count * _GROUP_BYTES <= broadcast_bytes(self.spark):
+            events = stack(events, self.read(self.EVENTS, within=stage(summarize(events, _GROUP))))
+        elif commit.version > 1:
+            # Picking out so many groups would shuffle their periods' events, so these go straight to the window.
+            periods = stage(summarize(events, "period"))
+            earlier = lookup(self.around(self.EVENTS, periods), periods, "period", "left_semi", rescan=True)
+            events, count = stack(events, earlier), count + earlier.count()
+        events = events.repartition(task_count(self.spark, count), *_GROUP)
         # The default frame includes equal times, so a watch at the very moment of the rating counts.
         last_watch = (
             "max(IF(rating IS NULL, happened_at, NULL))"
             " OVER (PARTITION BY user_id, item_id, period ORDER BY happened_at) AS watched_at"
         )
-        matches = events.selectExpr(*USER_ITEM, "rating", "happened_at AS rated_at", last_watch).where(
-            f"rating IS NOT NULL AND unix_micros(rated_at) - unix_micros(watched_at) <= {DAY}L"
+        touched = "max(fresh) OVER (PARTITION BY user_id, item_id, period ORDER BY happened_at) AS touched"
+        matches = events.selectExpr(*_GROUP, "rating", "happened_at AS rated_at", last_watch, touched).where(
+            f"touched AND rating IS NOT NULL AND unix_micros(rated_at) - unix_micros(watched_at) <= {DAY}L"
         )
-        commit.write(self.CONFIRMED, self.CONFIRMED.merge.reduce(matches))
+        # A rating has one period, so its copies are in one task already.
+        commit.write(self.CONFIRMED, summarize(matches, [*_RATING, "period"], watched_at="max(watched_at)"))

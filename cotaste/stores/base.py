@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cotaste.frames import stack, summarize
-from cotaste.scaling.budgets import MOST_PARTITIONS, partition_count
+from cotaste.scaling.budgets import MOST_PARTITIONS, partition_count, shuffle_partitions
 from cotaste.scaling.joins import lookup
 from cotaste.scaling.staging import Staged, stage, staging_scope
 from cotaste.sources.filesystem import Location
@@ -84,13 +84,20 @@ class Commit:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def write(self, table: Table, rows: DataFrame, partitions: int = 1) -> DataFrame:
-        """Store this commit's rows of ``table``, already reduced to one per key, and return them."""
-        rows, by = rows.selectExpr(*table.casts, f"{self.version}L AS version"), None
+    def write(self, table: Table, rows: DataFrame, partitions: int = 1, distinct: bool = False) -> DataFrame:
+        """Store this commit's rows of ``table``, already reduced to one per key, and return them.
+
+        With ``distinct``, equal rows are reduced here, in the same shuffle that partitions them.
+        """
+        rows, by = rows.selectExpr(*table.casts), None
         if partitions > 1:
             self.partitions[table.name], by = partitions, "part"
             rows = rows.selectExpr("*", f"{table.partition(partitions)} AS part")
-            rows = rows.repartitionByRange("part", table.index).sortWithinPartitions("part", table.index)
+            tasks = max(partitions, shuffle_partitions(rows.sparkSession))
+            rows = rows.repartitionByRange(tasks, "part", table.index)
+        rows = (rows.distinct() if distinct else rows).selectExpr("*", f"{self.version}L AS version")
+        if by:
+            rows = rows.sortWithinPartitions("part", table.index)
         return write_table(rows, self.path(table.name), partition_by=by).select(*table.columns)
 
     def intake(self, strict: bool = False) -> Intake:
@@ -163,6 +170,10 @@ class Store:
             rows = table.merge.reduce(rows)
         return rows.where(table.merge.alive).select(*table.columns)
 
+    def around(self, table: Table, within: Staged) -> DataFrame:
+        """The rows of ``table`` in the partitions that ``within`` touches, neither filtered nor merged."""
+        return self._scan(table, self._log.latest().runs.get(table.name, []), within).select(*table.columns)
+
     def written(self, table: Table, commit: Commit) -> DataFrame:
         """The rows that ``commit`` wrote to ``table``."""
         paths = [path for path in [commit.path(table.name)] if Location(self.spark, path).exists()]
@@ -244,7 +255,8 @@ class Store:
         paths = {run: f"{self.path}/{run.folder}/{table.name}" for run in runs}
         parts = {run: self._parquet({**columns, "part": "int"}, paths[run]) for run in runs if run.partitions > 1}
         if parts and within is not None:
-            pushed = f"collect_set({table.index})" if within.rows <= _MOST_PUSHED_KEYS else "NULL"
+            few_keys = within.rows <= _MOST_PUSHED_KEYS and table.index in within.frame.columns
+            pushed = f"collect_set({table.index})" if few_keys else "NULL"
             touched = within.frame.selectExpr(f"collect_set({table.partition(MOST_PARTITIONS)})", pushed).toArrow()
             numbers, keys = (column[0].as_py() for column in touched)
             wanted = F.lit(True) if keys is None else F.col(table.index).isin(keys)
