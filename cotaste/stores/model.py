@@ -9,9 +9,10 @@ from cotaste.frames import ITEM_PAIR, USER_ITEM, stack, summarize
 from cotaste.functions.times import instant
 from cotaste.operators.matrix import cooccurrence, cooccurrence_change, row_totals
 from cotaste.operators.scoring import Scorer
+from cotaste.scaling.budgets import task_count
 from cotaste.scaling.staging import stage
 from cotaste.sources import layouts
-from cotaste.stores.base import Commit, Store, Table, summed
+from cotaste.stores.base import Commit, Merge, Store, Table, summed
 
 
 class MatrixStore(Store):
@@ -68,12 +69,16 @@ class MatrixStore(Store):
         commit.write(self.TOTALS, row_totals(commit.write(self.CELLS, cells)))
 
 
+def _added_scores(rows: DataFrame) -> DataFrame:
+    """The sum of each pair's hundredths. A run holds a pair once, so summing ahead of the shuffle would only spill."""
+    lanes = rows.repartition(task_count(rows.sparkSession, rows.count()), "user_id")
+    return summarize(lanes, USER_ITEM, hundredths="sum(hundredths)")
+
+
 class ScoreStore(Store):
     """Scores against a fixed matrix. They are sums of whole hundredths, so new ratings simply add their terms."""
 
-    SCORES = Table(
-        "scores", {**schemas.HISTORY, "hundredths": "double"}, summed(USER_ITEM, "hundredths", keep_zero=True)
-    )
+    SCORES = Table("scores", {**schemas.HISTORY, "hundredths": "double"}, Merge(_added_scores))
     tables = (SCORES,)
     layout = layouts.RATINGS
 
