@@ -6,6 +6,9 @@ from cotaste.frames import USER_ITEM, stack, summarize
 from cotaste.functions.times import DAY, MINUTE, period_number
 from cotaste.operators.ratings import HIGHEST_RATING, LOWEST_RATING
 from cotaste.operators.sets import closest_partners, nearest_sets, pack_sets, similar_pairs
+from cotaste.scaling.budgets import task_count, task_rows
+from cotaste.scaling.groups import split_heavy
+from cotaste.scaling.joins import join_once
 
 
 def lookalike_users(ratings: DataFrame, count: int = 5) -> DataFrame:
@@ -35,27 +38,17 @@ def suspicious_accounts(
       within half a star of the scale's ends, the pattern of accounts made to push or bury items.
     """
     extreme = f"rating <= {LOWEST_RATING + 0.5}D OR rating >= {HIGHEST_RATING - 0.5}D AS extreme"
-    contacts = stack(ratings.selectExpr(*USER_ITEM, extreme), watches.selectExpr(*USER_ITEM, "true AS watched"))
-    pairs = summarize(contacts, USER_ITEM, times="count(extreme)", extremes="count_if(extreme)", watched="max(watched)")
-    timed = ratings.where(f"unix_micros(rated_at) % {DAY}L <> 0").selectExpr(
-        *USER_ITEM, f"{period_number('rated_at', MINUTE)} AS minute"
-    )
-    minutes = summarize(timed.distinct(), ["user_id", "minute"], items_in_minute="count(*)")
+    minute = f"IF(unix_micros(rated_at) % {DAY}L <> 0, {period_number('rated_at', MINUTE)}, NULL) AS minute"
+    contacts = stack(ratings.selectExpr(*USER_ITEM, extreme, minute), watches.selectExpr(*USER_ITEM, "true AS watched"))
+    # A task gets a bounded number of rows, whole accounts at a time, and sums them without another shuffle.
+    split = split_heavy(contacts, "user_id", task_rows(ratings.sparkSession))
+    habits = _habits(split.light.repartition(task_count(ratings.sparkSession, split.light_rows), "user_id"))
+    if split.heavy is not None:
+        habits = stack(habits, _habits(split.heavy))
     # Only the closest partner is sought, so the accounts of a ring need not all be compared with each other.
     profiles = pack_sets(ratings, "user_id", "item_id", min_size=evidence)
-    clones = closest_partners(profiles, min_jaccard, evidence).withColumnRenamed("id", "user_id")
-    accounts = summarize(
-        stack(pairs.where("times > 0"), minutes, clones),
-        "user_id",
-        rating_count="sum(times)",
-        distinct_items="count(times)",
-        most_repeats="max(times)",
-        busiest_minute="coalesce(max(items_in_minute), 0)",
-        unwatched_share="1 - count(watched) / count(times)",
-        extreme_share="sum(extremes) / sum(times)",
-        closest_user="max(neighbor_id)",
-        closest_jaccard="max(jaccard)",
-    )
+    clones = closest_partners(profiles, min_jaccard, evidence).toDF("user_id", "closest_user", "closest_jaccard")
+    accounts = join_once(habits, clones, "user_id", "left")
     signs = {
         "cloned": "closest_user IS NOT NULL",
         "flood": f"most_repeats >= {evidence}",
@@ -65,3 +58,22 @@ def suspicious_accounts(
     reasons = ", ".join(f"IF({condition}, '{reason}', NULL)" for reason, condition in signs.items())
     figures = accounts.columns[1:]
     return accounts.selectExpr("user_id", f"concat_ws(',', {reasons}) AS reasons", *figures).where("reasons <> ''")
+
+
+def _habits(contacts: DataFrame) -> DataFrame:
+    """Each rater's figures, summed from their ``contacts`` over all time, the null ``span``, and by minute."""
+    spans = contacts.selectExpr("*", "explode(IF(minute IS NULL, array(minute), array(NULL, minute))) AS span")
+    pairs = summarize(
+        spans, [*USER_ITEM, "span"], times="count(extreme)", extremes="count_if(extreme)", watched="max(watched)"
+    )
+    figures = {
+        "rating_count": "sum(times)",
+        "distinct_items": "count(*)",
+        "most_repeats": "max(times)",
+        "busiest_minute": "count(span)",
+        "unwatched_share": "1 - count(watched) / count(*)",
+        "extreme_share": "try_divide(sum(extremes), sum(times))",
+    }
+    by_span = summarize(pairs.where("times > 0 OR span IS NOT NULL"), ["user_id", "span"], **figures)
+    overall = {name: f"max(IF(span IS NULL, {name}, NULL))" for name in figures}
+    return summarize(by_span, "user_id", **overall | {"busiest_minute": "max(busiest_minute)"})
