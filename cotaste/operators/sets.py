@@ -72,6 +72,7 @@ def _matches_of_originals(
     copies = _copies(sets)
     originals = stage(summarize(copies.frame, "contents", id="min(id)", copies="count(*)"))
     candidates = prefix_candidates(lookup(sets, originals.select("id"), "id", "left_semi"), min_jaccard, closest_only)
+    candidates = screened(candidates, min_jaccard)
     return copies, originals, _overlaps(candidates.distinct(), sets).where(f"jaccard >= {min_jaccard}D")
 
 
@@ -126,10 +127,7 @@ def prefix_candidates(sets: DataFrame, min_jaccard: float, closest_only: bool =
 
 
 def _paired(smaller: DataFrame, larger: DataFrame, min_jaccard: float, has_followers: bool) -> DataFrame:
-    """The pairs within a bucket of which one set ``leads`` and both have enough members left to be similar.
-
-    Each bit in which two ``parity`` words differ stands for a member that only one set has, which rules out more.
-    """
+    """The pairs within a bucket of which one set ``leads`` and both have enough members left to be similar."""
     entry = "struct(size, id, blocks, shared + later AS most, parity)"
     meets = "explode(IF(leads, array(true, false), array(true)))" if has_followers else "leads"
     pairs = tiled_join(
@@ -138,10 +136,15 @@ def _paired(smaller: DataFrame, larger: DataFrame, min_jaccard: float, has_follo
         ["bucket", "leads"],
     ).where("x.size < y.size OR x.size = y.size AND x.id < y.id")
     needed = f"{min_jaccard / (1 + min_jaccard)}D * (x.size + y.size) - {_ROUNDING}D"
-    by_parity = "(x.size + y.size - bit_count(x.parity ^ y.parity)) / 2"
-    possible = pairs.where(f"least(x.most, y.most, {by_parity}) >= {needed}")
+    possible = pairs.where(f"least(x.most, y.most) >= {needed}")
     in_order = possible.selectExpr("IF(x.id < y.id, x, y) AS a", "IF(x.id < y.id, y, x) AS b")
-    return in_order.selectExpr(*_pair_columns("a", "b"))
+    return in_order.selectExpr(*_pair_columns("a", "b"), "coalesce(bit_count(a.parity ^ b.parity), 0) AS apart")
+
+
+def screened(candidates: DataFrame, min_jaccard: float) -> DataFrame:
+    """The ``candidates`` that may reach ``min_jaccard``, given that at least ``apart`` members are in only one set."""
+    allowed = f"{(1 - min_jaccard) / (1 + min_jaccard)}D * (size_a + size_b) + {2 * _ROUNDING}D"
+    return candidates.where(f"apart <= {allowed}").drop("apart")
 
 
 def _ordered_members(sets: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 
-from cotaste.operators.sets import pack_sets, prefix_candidates
+from cotaste.operators.sets import pack_sets, prefix_candidates, screened
 from tests.support import rows, table
 
 
@@ -11,5 +11,6 @@ def test_sets_that_share_little_but_their_rarest_member_are_seldom_candidates(sp
     sets = [[1000 + owner // 2, *draw.sample(range(60), 11)] for owner in range(200)]
     sets[1] = [*sets[0][:-1], 61]
     members = table(spark, [(owner, each) for owner, own in enumerate(sets) for each in own], "owner long, item long")
-    candidates = rows(prefix_candidates(pack_sets(members, "owner", "item").frame, 0.8).select("id_a", "id_b"))
+    proposed = prefix_candidates(pack_sets(members, "owner", "item").frame, 0.8)
+    candidates = rows(screened(proposed, 0.8).select("id_a", "id_b"))
     assert (0, 1) in candidates and len(set(candidates)) < 10
