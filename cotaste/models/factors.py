@@ -3,9 +3,9 @@
 With one side fixed, an id's factors solve normal equations that are sums over its observations. Users are dealt to
 blocks once. In a pass, a block fetches each of its items' vectors once, solves its users, and at once sums what they
 add to the items' equations. So no vector travels with every observation, and a hot item gets one sum from each block.
+Where items have most of their observations in one block, their home, they are solved there and those sums stay put.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cotaste.frames import stack, summarize
-from cotaste.scaling.budgets import task_count, task_rows
-from cotaste.scaling.groups import split_heavy
+from cotaste.models.blocks import UserBlocks
 from cotaste.scaling.joins import join_once, lookup
 from cotaste.scaling.staging import Staged, adopt, stage, staged, staging_scope
 from cotaste.sources.tables import write_table
@@ -23,8 +22,10 @@ from cotaste.sources.tables import write_table
 _BIAS_PENALTY = 5.0
 # A ``share`` of an id's equations, the weights of a ``user``, or the ``gram`` matrix of a block's users.
 _RESULTS = "kind string, id long, home int, w array<double>"
+_WEIGHTS = "id long, w array<double>"
 
 Batches = Iterator[pa.RecordBatch]
+BlockTask = Callable[[pa.Table, pa.Table], pa.Table]
 # From the weights of observations' other side and their values to rows of features followed by the target.
 Examples = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -49,7 +50,7 @@ class Factors:
 class _Tasks:
     """The steps that run on the executors, which need only NumPy and Arrow there."""
 
-    solve_block: Callable[[bool], Callable[[pa.Table, pa.Table], pa.Table]]
+    solve_block: Callable[..., BlockTask]
     condense: Callable[[Batches], Batches]
     solve_shares: Callable[[Batches], Batches]
 
@@ -82,30 +83,7 @@ class FactorTrainer:
     """
 
     def __init__(self, observations: DataFrame | Staged):
-        rows = staged(observations)
-        spark = rows.frame.sparkSession
-        limit = task_rows(spark)
-        self._tasks = task_count(spark, rows.rows)
-        items = summarize(rows.frame, "item_id", observations="count(*)")
-        self._items = stage(items, most="coalesce(max(observations), 1)")
-        users = split_heavy(rows.frame, "user_id", limit)
-        self._heavy = None if users.heavy is None else stage(users.heavy)
-
-        # Users with the same best-known rare item share a block, and with it most of the vectors that they need.
-        few, blocks = math.isqrt(limit), max(self._tasks, math.ceil(rows.rows / limit))
-        profiles = summarize(
-            lookup(users.light, self._items, "item_id", rescan=True).repartition(self._tasks, "user_id"),
-            "user_id",
-            entries="sort_array(collect_list(struct(item_id, value)))",
-            anchor=f"max(IF(observations <= {few}, struct(observations, item_id), NULL)).item_id",
-        )
-        block = f"int(pmod(xxhash64(coalesce(IF(size(entries) <= {few}, anchor, NULL), user_id)), {blocks})) AS block"
-        self._users = stage(profiles.selectExpr(block, "user_id", "entries.item_id", "entries.value")).frame
-        uses = self._users.selectExpr("block", "explode(item_id) AS id")
-        uses = summarize(uses, ["id", "block"], uses="count(*)")
-        # An item is solved at its ``home``, the task of the block that holds most of its observations.
-        home = "max_by(block, struct(uses, xxhash64(id, block)))"
-        self._routes = stage(summarize(uses, "id", blocks="collect_list(block)", home=home))
+        self.blocks = UserBlocks(staged(observations))
 
     def fit_values(self, rank: int, regularization: float, passes: int = 4) -> Factors:
         """Each id's ``bias`` and ``factors``, so that both biases and the product of the factors add up to the value.
@@ -118,10 +96,20 @@ class FactorTrainer:
 
         loss = _Loss(examples, np.diag([_BIAS_PENALTY] + [0] * rank), np.diag([0] + [regularization] * rank))
         start = _random_vector(rank + 1)
-        return self._alternate(start, passes, loss, f"slice(w, 2, {rank}) AS factors", "w[0] AS bias")
+        return Factors(*self._alternate(start, passes, loss, f"slice(w, 2, {rank}) AS factors", "w[0] AS bias"))
 
     def fit_presence(self, rank: int, regularization: float, confidence: float, passes: int = 4) -> Factors:
         """``factors`` whose product is 1 for an observed pair and 0 for any other, which weighs ``confidence`` less."""
+        start, loss = self._presence(rank, regularization, confidence)
+        return Factors(*self._alternate(start, passes, loss, "w AS factors"))
+
+    def fit_item_presence(self, rank: int, regularization: float, confidence: float, passes: int = 4) -> DataFrame:
+        """The items of ``fit_presence``, without storing the factors of any user that fits a block."""
+        start, loss = self._presence(rank, regularization, confidence)
+        return self._alternate(start, passes, loss, "w AS factors", with_users=False)[0]
+
+    def _presence(self, rank: int, regularization: float, confidence: float) -> tuple[str, _Loss]:
+        """The items' first weights and the loss for ``fit_presence``."""
 
         def examples(weights: np.ndarray, values: np.ndarray) -> np.ndarray:
             return np.column_stack([weights, np.full(len(values), 1 + 1 / confidence)])
@@ -129,56 +117,88 @@ class FactorTrainer:
         loss = _Loss(examples, np.zeros((rank, rank)), np.eye(rank) * regularization / confidence, 1 / confidence)
         # Items start along a shared first axis, as long as their audience is large. Otherwise countless rare
         # items would outweigh the popular ones at first, and the more so the larger the catalogue.
-        length = f"sqrt(observations / {self._items.measures['most']})"
+        length = f"sqrt(observations / {self.blocks.items.measures['most']})"
         start = f"transform({_random_vector(rank, first=1)}, value -> value * {length})"
-        return self._alternate(start, passes, loss, "w AS factors")
-
-    def _alternate(self, start: str, passes: int, loss: _Loss, *columns: str) -> Factors:
-        """The ``columns`` of the weights after ``passes`` over both sides, if those of the items ``start`` so."""
-        weights = [stage(self._items.frame.withColumnRenamed("item_id", "id").selectExpr("id", f"{start} AS w"))]
-        for left in reversed(range(passes)):
-            previous = weights[-1]
-            with staging_scope() as scope:
-                weights = [scope.keep(table) for table in self._pass(previous, loss, with_users=not left)]
-            previous.discard()
-        sides = zip(("user", "item"), map(adopt, weights))
-        return Factors(*(table.frame.selectExpr(f"id AS {side}_id", *columns) for side, table in sides))
-
-    def _pass(self, items: Staged, loss: _Loss, with_users: bool) -> list[Staged]:
+        return start, loss
+
+    def _alternate(self, start: str, passes: int, loss: _Loss, *columns: str, with_users=True) -> list[DataFrame]:
+        """The ``columns`` of the users' weights, if wanted, and of the items', which ``start`` so, after ``passes``."""
+        items = self.blocks.items.frame.withColumnRenamed("item_id", "id")
+        weights = [stage(items.selectExpr("id", f"{start} AS w"))]
+        with self.blocks.dealt() as users:
+            for left in reversed(range(passes)):
+                previous = weights[-1]
+                with staging_scope() as scope:
+                    weights = list(map(scope.keep, self._pass(users, previous, loss, with_users and not left)))
+                previous.discard()
+        sides = zip(("user", "item") if with_users else ("item",), map(adopt, weights))
+        return [table.frame.selectExpr(f"id AS {side}_id", *columns) for side, table in sides]
+
+    def _pass(self, users: DataFrame, items: Staged, loss: _Loss, with_users: bool) -> list[Staged]:
         """The weights (id, w) of the users for those of the ``items``, if wanted, and then the items' next ones."""
-        tasks = loss.tasks(vectors=items.frame)
-        fetched = join_once(items.frame, self._routes, "id").selectExpr("explode(blocks) AS block", "id", "home", "w")
-        users, vectors = (
-            side.repartitionById(self._tasks, "block").groupBy("block") for side in (self._users, fetched)
-        )
-        results = users.cogroup(vectors).applyInArrow(tasks.solve_block(with_users), _RESULTS)
+        tasks, revisit = loss.tasks(vectors=items.frame), self.blocks.mostly_home
+        routed = join_once(items.frame, self.blocks.routes, "id")
+        if revisit:
+            routed = routed.persist()
+        fetched = routed.selectExpr("explode(blocks) AS block", "id", "home", "w")
+        results = self._in_blocks(users, fetched, tasks.solve_block(with_users, own=not revisit), _RESULTS)
         if with_users or loss.unobserved:
             results = results.persist()
         try:
             shares, solved, heavy = results.where("kind = 'share'"), results.where("kind = 'user'"), None
-            if self._heavy:
+            if self.blocks.heavy:
                 heavy = self._solved(self._heavy_shares("user_id", "item_id", items, tasks), tasks)
                 shares = stack(shares, self._heavy_shares("item_id", "user_id", heavy, tasks))
                 solved = stack(solved, heavy.frame)
-            next_items = self._solved(shares, loss.tasks(heavy and heavy.frame, results.where("kind = 'gram'")))
+            item_tasks = loss.tasks(heavy and heavy.frame, results.where("kind = 'gram'"))
+            if revisit:
+                # Solving a block's users a second time moves less than sending their shares to that same block.
+                arrivals = stack(fetched, shares.selectExpr("home AS block", "id", "w"))
+                next_items = stage(self._in_blocks(users, arrivals, _solve_at_home(tasks, item_tasks), _WEIGHTS))
+            else:
+                next_items = self._solved(shares, item_tasks)
             return [stage(solved.select("id", "w")), next_items] if with_users else [next_items]
         finally:
             results.unpersist()
+            routed.unpersist()
+
+    def _in_blocks(self, users: DataFrame, rows: DataFrame, task: BlockTask, schema: str) -> DataFrame:
+        """What ``task`` makes of each block's ``users``, which stay where they are, and its ``rows``."""
+        sent = rows.repartitionById(self.blocks.tasks, "block")
+        return users.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(task, schema)
 
     def _heavy_shares(self, side: str, partner: str, others: Staged, tasks: _Tasks) -> DataFrame:
         """What the observations of users too large for a block add to the equations of ``side``."""
-        rows = lookup(self._heavy, others.select(f"id AS {partner}", "w"), partner)
+        rows = lookup(self.blocks.heavy, others.select(f"id AS {partner}", "w"), partner)
         shares = rows.selectExpr(f"bigint({side}) AS id", "w", "value").mapInArrow(tasks.condense, _RESULTS)
-        home = f"int(pmod(xxhash64(id), {self._tasks}))"
+        home = f"int(pmod(xxhash64(id), {self.blocks.count}))"
         if side == "item_id":
-            shares = join_once(shares.drop("home"), self._routes.select("id", "home"), "id", "left")
+            shares = join_once(shares.drop("home"), self.blocks.routes.select("id", "home"), "id", "left")
             home = f"coalesce(home, {home})"
         return shares.selectExpr("id", f"{home} AS home", "w")
 
     def _solved(self, shares: DataFrame, tasks: _Tasks) -> Staged:
         """The weights (id, w) that solve the sum of each id's ``shares``."""
-        dealt = shares.select("id", "home", "w").repartitionById(self._tasks, "home").sortWithinPartitions("id")
-        return stage(dealt.mapInArrow(tasks.solve_shares, "id long, w array<double>"))
+        dealt = shares.select("id", "home", "w").repartitionById(self.blocks.tasks, "home").sortWithinPartitions("id")
+        return stage(dealt.mapInArrow(tasks.solve_shares, _WEIGHTS))
+
+
+def _solve_at_home(user_tasks: _Tasks, item_tasks: _Tasks) -> BlockTask:
+    """The task that solves the items at home in a block, from its users and what arrives there.
+
+    Arrivals with a ``home`` are the vectors of the users' items; those without are shares from elsewhere.
+    """
+    own_shares, solve_shares = user_tasks.solve_block(False, foreign=False), item_tasks.solve_shares
+    schema = pa.schema({"id": pa.int64(), "w": pa.list_(pa.float64())})
+
+    def task(users: pa.Table, arrivals: pa.Table) -> pa.Table:
+        parts = [arrivals.filter(arrivals["home"].is_null())]
+        if len(users):
+            parts.append(own_shares(users, arrivals.filter(arrivals["home"].is_valid())))
+        shares = pa.concat_tables(part.select(schema.names).cast(schema) for part in parts).sort_by("id")
+        return pa.Table.from_batches([batch for batch in solve_shares(shares.to_batches()) if len(batch)], schema)
+
+    return task
 
 
 def _random_vector(width: int, first: float | None = None) -> str:
@@ -242,18 +262,24 @@ def _least_squares(examples_of: Examples, fixed: np.ndarray, per_row: np.ndarray
         for own, sums in sums_of(owners[order], weights, partners[order], values[order]):
             yield result("share", ids[own], homes[own], sums)
 
-    def solve_block(with_users: bool) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def solve_block(with_users: bool, own: bool = True, foreign: bool = True) -> BlockTask:
+        """The task that gives a block's shares of its ``own`` items, and those of ``foreign`` ones with its gram."""
+
         def task(users: pa.Table, items: pa.Table) -> pa.Table:
             users, items = users.sort_by("user_id"), items.sort_by("id")
             ids, vectors = items["id"].to_numpy(), as_matrix(items["w"].combine_chunks(), width)
             seen, values = users["item_id"].combine_chunks(), users["value"].combine_chunks().flatten().to_numpy()
             user_at, item_at = seen.value_parent_indices().to_numpy(), np.searchsorted(ids, seen.flatten().to_numpy())
             solved = np.vstack([solve(sums) for _, sums in sums_of(user_at, vectors, item_at, values)])
-            found = [result("gram", np.zeros(1), np.zeros(1), np.einsum("ui,uj->ij", solved, solved).reshape(1, -1))]
-            found += shares(ids, items["home"].to_numpy(), item_at, solved, user_at, values)
+            homes = items["home"].to_numpy()
+            wanted = np.where(homes == users["block"][0].as_py(), own, foreign)[item_at]
+            found = list(shares(ids, homes, item_at[wanted], solved, user_at[wanted], values[wanted]))
+            if foreign:
+                gram = np.einsum("ui,uj->ij", solved, solved).reshape(1, -1)
+                found.append(result("gram", np.zeros(1), np.zeros(1), gram))
             if with_users:
                 found.append(result("user", users["user_id"].to_numpy(), np.zeros(len(users)), solved))
-            return pa.Table.from_batches([batch for batch in found if len(batch)])
+            return pa.Table.from_batches([batch for batch in found if len(batch)], found[0].schema)
 
         return task
 

@@ -7,7 +7,6 @@ from cotaste.frames import summarize
 from cotaste.functions.numbers import vector_length
 from cotaste.models.factors import Factors, FactorTrainer
 from cotaste.operators.ratings import distinct_pairs
-from cotaste.scaling.groups import with_group_values
 from cotaste.scaling.staging import stage
 
 
@@ -30,11 +29,13 @@ def item_embeddings(watches: DataFrame, size: int = 16) -> DataFrame:
     away weak links. A random projection of its row of the co-occurrence matrix keeps those. The
     projection is summed by way of the users, so no pair of items is formed.
     """
-    viewings = stage(distinct_pairs(watches).selectExpr("*", "1D AS value"))
-    factors = FactorTrainer(viewings).fit_presence(size, regularization=1.0, confidence=40.0).items
-    axes = {f"axis_{axis}": f"sum(signum(xxhash64({axis}, item_id)))" for axis in range(size)}
+    trainer = FactorTrainer(distinct_pairs(watches).selectExpr("*", "1D AS value"))
+    axes = {f"axis_{axis}": f"signum(xxhash64({axis}, item_id))" for axis in range(size)}
     projection = f"array({', '.join(f'sum({axis})' for axis in axes)})"
-    rows = summarize(with_group_values(viewings, "user_id", **axes), "item_id", viewers="count(*)", context=projection)
+    with trainer.blocks.dealt():
+        factors = trainer.fit_item_presence(size, regularization=1.0, confidence=40.0)
+        viewings = trainer.blocks.with_user_sums(**axes)
+        rows = stage(summarize(viewings, "item_id", viewers="count(*)", context=projection)).frame
     both = _unit(rows, "context").join(_unit(factors, "factors").hint("merge"), "item_id")
     halfway = "zip_with(factors, context, (own, shared) -> own + shared) AS embedding"
     return _unit(both.selectExpr("item_id", "viewers", halfway), "embedding")

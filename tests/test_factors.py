@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from cotaste.models.factors import FactorTrainer
+from cotaste.models.viewing import item_embeddings
 from cotaste.scaling.budgets import TASK_ROWS, TASKS_PER_CORE
 from tests.support import rows, table
-from tests.traffic import traffic
+from tests.traffic import in_small_tasks, traffic
 
 SCHEMA = "user_id long, item_id long, value double"
 
@@ -32,3 +33,41 @@ def test_both_sides_meet_their_equations_although_one_user_exceeds_a_block(spark
         for weights, own in zip(solved, marks, strict=True):
             matrix = others.T @ (others * (1 + 10 * own[:, None])) + 2 * own.sum() * np.eye(3)
             assert matrix @ weights == pytest.approx(11 * own @ others, abs=1e-9)
+
+
+def niche_observations(users=2000):
+    """Each user has a hit and three of the eight items of one niche; every tenth also strays to the next niche."""
+    random, observed = np.random.default_rng(1), []
+    for user in range(users):
+        niche, stray = user % 97, [(user + 1) % 97 * 8] * (user % 10 == 0)
+        items = [-1, *(8 * niche + random.choice(8, 3, replace=False)).tolist(), *stray]
+        observed += [(user, item, random.normal()) for item in items]
+    return observed
+
+
+def test_a_further_pass_moves_neither_the_users_nor_what_they_add_to_their_own_niches(spark):
+    trainer = FactorTrainer(table(in_small_tasks(spark, 6000), niche_observations(), SCHEMA))
+    one, two = (traffic(spark, lambda: trainer.fit_presence(16, 1.0, 40.0, passes)) for passes in (1, 2))
+    assert two.shuffled.count(2000) == 1
+    assert sum(two.shuffled) - sum(one.shuffled) < 4000
+
+
+def test_items_solved_in_their_home_blocks_get_the_same_weights(spark):
+    # The last user is too large for a block, and has most of their items to themselves.
+    observed = niche_observations() + [(-1, item, 1.0) for item in range(600, 3700)]
+    near, far = (FactorTrainer(table(session, observed, SCHEMA)) for session in (in_small_tasks(spark, 3000), spark))
+    assert near.blocks.mostly_home and near.blocks.heavy and not far.blocks.mostly_home
+
+    def weights(trainer):
+        models = trainer.fit_values(3, 0.1, passes=2), trainer.fit_presence(3, 1.0, 20.0, passes=1)
+        sides = (side for model in models for side in (model.users, model.items))
+        return np.hstack([value for side in sides for row in rows(side) for value in row])
+
+    assert weights(near) == pytest.approx(weights(far), abs=1e-9)
+
+
+def test_embeddings_store_no_user_factors_and_gather_the_viewings_by_user_once(spark):
+    observed = niche_observations(500)
+    moved = traffic(spark, lambda: rows(item_embeddings(table(spark, observed, SCHEMA))))
+    assert moved.written.count(500) == 1
+    assert moved.shuffled.count(len(observed)) == 2

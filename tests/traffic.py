@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from cotaste.scaling.budgets import BROADCAST_BYTES
+from cotaste.scaling.budgets import BROADCAST_BYTES, TASK_ROWS, TASKS_PER_CORE
 
 
 @dataclass(frozen=True)
@@ -41,3 +41,11 @@ def limited(spark: SparkSession, broadcast_bytes: int) -> SparkSession:
     session.conf.set(BROADCAST_BYTES, broadcast_bytes)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session
+
+
+def in_small_tasks(spark: SparkSession, task_rows: int) -> SparkSession:
+    """A session for which any more rows are too many for one task."""
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, task_rows)
+    session.conf.set(TASKS_PER_CORE, 2)
+    return session
