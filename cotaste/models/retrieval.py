@@ -84,14 +84,12 @@ def _improved_lists(
         side.selectExpr("*", f"page * {blocks} + block AS tile").repartition(pages * blocks, "tile").groupBy("tile")
         for side in (visits, offers)
     )
-    merged = "array_distinct(sort_array(flatten(collect_list(best))))"
-    return summarize(
-        visits.cogroup(offers).applyInArrow(_tile_search(count), from_arrow_schema(_SEARCH_STATE)),
-        "user_id",
-        factors="first(factors)",
-        best=f"slice(concat({merged}, {_FREE_PLACES.format(count)}), 1, {count})",
-        finished="bool_or(finished)",
-    )
+    lists = visits.cogroup(offers).applyInArrow(_tile_search(count), from_arrow_schema(_SEARCH_STATE))
+    if pages > 1:
+        merged = "array_distinct(sort_array(flatten(collect_list(best))))"
+        best = f"slice(concat({merged}, {_FREE_PLACES.format(count)}), 1, {count})"
+        lists = summarize(lists, "user_id", factors="first(factors)", best=best, finished="bool_or(finished)")
+    return lists.selectExpr("user_id", "IF(finished, NULL, factors) AS factors", "best", "finished")
 
 
 def _tile_search(count: int, users_at_once: int = 8192, step: int = 128) -> Callable[[pa.Table, pa.Table], pa.Table]:
