@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cotaste.frames import USER_ITEM, summarize
 from cotaste.models.factors import Factors, FactorTrainer
 from cotaste.operators.ratings import HIGHEST_RATING, LOWEST_RATING
-from cotaste.scaling.joins import lookup
+from cotaste.scaling.joins import join_by_demand, lookup, most_used
 from cotaste.scaling.overlap import overlapped
-from cotaste.scaling.staging import stage
+from cotaste.scaling.staging import measured, stage
 
 
 @dataclass(frozen=True)
@@ -33,10 +33,17 @@ class RatingModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add a ``predicted`` rating within the scale, and ``is_cold`` if the user or item was not in training."""
-        rows = pairs
-        for side, table in (("item", self.weights.items), ("user", self.weights.users)):
-            weights = table.selectExpr(f"{side}_id", f"bias AS {side}_bias", f"factors AS {side}_factors")
-            rows = lookup(rows, weights, f"{side}_id", "left")
+        users, items = (
+            measured(table.selectExpr(f"{side}_id", f"bias AS {side}_bias", f"factors AS {side}_factors"))
+            for side, table in (("user", self.weights.users), ("item", self.weights.items))
+        )
+        # The pairs go to their users while they are narrow, and only those of rare items move on with a vector.
+        if items.fits_broadcast:
+            rows = lookup(lookup(pairs, users, "user_id", "left"), items, "item_id", "left")
+        else:
+            wanted = stage(pairs)
+            common = most_used(items.frame, wanted.frame, "item_id")
+            rows = join_by_demand(lookup(wanted, users, "user_id", "left"), items, common, "item_id")
         affinity = " + ".join(f"user_factors[{k}] * item_factors[{k}]" for k in range(self.settings.factors))
         baseline = f"{self.settings.mean!r}D + coalesce(user_bias, 0) + coalesce(item_bias, 0)"
         estimate = f"{baseline} + coalesce({affinity}, 0)"
