@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cotaste.frames import USER_ITEM
 from cotaste.jobs import stages
 from cotaste.operators.profiles import user_profiles
 from cotaste.operators.recommendations import exclude_watched
@@ -39,9 +40,9 @@ def recommend_from_files(
 
     write_listing(user_profiles(rated), layouts.PROFILE_LISTING, profiles_output)
     scorer = Scorer.from_ratings(rated)
-    write_listing(scorer.cells.frame, layouts.MATRIX_LISTING, matrix_output)
+    write_listing(scorer.cells, layouts.MATRIX_LISTING, matrix_output)
     scores = stage(scorer.marked_scores(rated, seen=watched))
-    write_listing(scores.frame, layouts.SCORE_LISTING, scores_output)
+    write_listing(scores.select(*USER_ITEM, "score"), layouts.SCORE_LISTING, scores_output)
     return stages.write_recommendations(scores.where("unseen"), catalogue, recommendations_output)
 
 

@@ -7,6 +7,8 @@ a new folder; one that exists is refused before anything is read. Malformed line
 ``quarantine``, by default ``<output>.quarantine``, and fail the job if it is ``strict``.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +64,7 @@ def scoring_job(
     """Stage three: write the scores of ratings against a stored matrix, which need not come from them."""
     intake = open_job(spark, [output], quarantine, strict)
     cells, rated = intake.load_files(spark, {layouts.MATRIX: matrix, layouts.RATINGS: ratings})
-    write_listing(stage(Scorer.from_stored(cells).scores(rated)).frame, layouts.SCORE_LISTING, output)
+    write_listing(stage(Scorer.from_stored(cells).scores(rated)), layouts.SCORE_LISTING, output)
 
 
 def recommendations_job(
@@ -90,7 +92,8 @@ def write_recommendations(unwatched: DataFrame | Staged, titles: DataFrame, outp
 
     Titles are added after the sort's shuffle: all of them if they fit a broadcast, else those of the commonest items.
     """
-    scores, catalogue = staged(unwatched).frame.select(*USER_ITEM, "score"), title_table(titles)
+    stored, catalogue = staged(unwatched), title_table(titles)
+    scores = stored.frame.select(*USER_ITEM, "score")
     rows, near = scores.selectExpr("*", "string(NULL) AS rare_title"), catalogue.frame
     if not catalogue.fits_broadcast:
         common = most_used(near, scores, "item_id")
@@ -101,5 +104,5 @@ def write_recommendations(unwatched: DataFrame | Staged, titles: DataFrame, outp
     def titled(rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(near), "item_id", "left").withColumn("title", F.coalesce("title", "rare_title"))
 
-    write_listing(rows, layouts.RECOMMENDATION_LISTING, output, titled)
+    write_listing(replace(stored, frame=rows), layouts.RECOMMENDATION_LISTING, output, titled)
     return titled(rows).select(*USER_ITEM, "title", "score")
