Pair a user's items once when replaying scores

Symptom: replay_scores read about a hundred rows for every rating.
Evidence: Every two items of a user were stored in both directions, once as a step of their cell and once as a request for its value; on 1,984,640 ratings those 17.0 million rows were scanned nine times.
Fix: One row now carries both the step and the request, so 8.0 million are stored, and one count of the users replaces the searches for hot keys within users when none is heavy.
Effect: at 1 GB of input CPU 1933 -> 1817 s, shuffle 9.48 -> 7.53 GB, spill 0.00 -> 0.00 GB, read 13.35 -> 6.52 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 537 -> 671 MB; at 6 GB of input CPU 12237 -> 8503 s, shuffle 59.65 -> 47.43 GB, spill 7.11 -> 0.00 GB, read 82.68 -> 42.33 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 1174 -> 772 MB.

@@ -4,16 +4,23 @@ No matrix is built for any moment. Each arrival of ratings is turned into the st
 totals, and the values at a moment are running totals of those steps.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from cotaste.frames import ITEM_PAIR, USER_ITEM, stack, summarize
 from cotaste.functions.numbers import hundredths
+from cotaste.operators.ratings import IDENTIFIED
 from cotaste.operators.scoring import RAW_TERM
+from cotaste.scaling.budgets import task_rows
+from cotaste.scaling.groups import Split, split_heavy
 from cotaste.scaling.joins import tiled_join
 from cotaste.scaling.running import with_total_before
 from cotaste.scaling.staging import Staged, stage
 
 _CELL = ("least(source_item, item_id) AS item_a", "greatest(source_item, item_id) AS item_b")
+_CROSSING = "source_item <> item_id"
+_ONE_MOMENT = f"{IDENTIFIED} AND first = last"
 
 
 def scores_on_arrival(ratings: DataFrame) -> DataFrame:
@@ -26,22 +33,28 @@ def scores_on_arrival(ratings: DataFrame) -> DataFrame:
     The work grows with a user's arrivals times their distinct items, so resending a rating is not quadratic.
     """
     timed = ratings.selectExpr(*USER_ITEM, "rating", "unix_micros(received_at) AS at")
-    arrivals = stage(summarize(timed, timed.columns, step="count(*)"))
-    pairs = stage(summarize(arrivals.frame, USER_ITEM, first="min(at)", last="max(at)", held="sum(step)"))
-    sources = arrivals.frame.selectExpr("user_id", "item_id AS source_item", "rating", "at", "step AS times")
-    meetings = stage(tiled_join(sources, pairs.frame, "user_id"))
-    steps = _half_steps(meetings.frame.where("at >= first"), arrivals)
-    crossing = steps.where("source_item <> item_id")
-
-    firsts, counted = pairs.select(*USER_ITEM, "first AS at"), arrivals.select("user_id", "at", "step")
-    firsts = stage(with_total_before(firsts, counted, "user_id", "prior_ratings"))
+    # A row enters a running total within its user at most three times: as a step and as two asks.
+    limit = task_rows(ratings.sparkSession) // 3
+    users = split_heavy(timed, "user_id", limit)
+    all_light = users.heavy is None
+    pairs = replace(users, keys=USER_ITEM) if all_light else split_heavy(timed, USER_ITEM, limit)
+    arrivals = stage(_arrivals(pairs))
+    meetings = stage(_meetings(arrivals.frame))
+    ongoing = stage(_half_steps(meetings.frame, arrivals, all_light))
+    steps = stack(meetings.frame.where("step IS NOT NULL").select(*ongoing.frame.columns), ongoing.frame)
+
+    counted = arrivals.select(*USER_ITEM, "at", "step", "leads", f"IF({_ONE_MOMENT}, 2 * step * held, 0) AS diagonal")
+    firsts = with_total_before(counted, None, "user_id", "prior_ratings", asking="leads", all_light=all_light)
+    firsts = stage(firsts.selectExpr(*USER_ITEM, "at", "prior_ratings", "diagonal AS step"))
     own = summarize(steps, ["source_item", "at"], step="sum(step * IF(source_item = item_id, 2, 1))")
-    by_row = stack(stage(own).frame.toDF("item_id", "at", "step"), crossing.select("item_id", "at", "step"))
-    firsts = stage(with_total_before(firsts, by_row, "item_id", "halves")).select("*", "halves DIV 2 AS total")
+    by_row = stack(stage(own).frame.toDF("item_id", "at", "step"), steps.where(_CROSSING).drop("source_item"))
+    firsts = with_total_before(firsts, by_row, "item_id", "halves", asking="prior_ratings IS NOT NULL")
+    firsts = stage(firsts.selectExpr(*USER_ITEM, "at", "prior_ratings", "halves DIV 2 AS total"))
 
-    earlier = meetings.where("at < first").select(*_CELL, "first AS at", *USER_ITEM, "rating", "times")
-    cells = with_total_before(earlier, crossing.selectExpr(*_CELL, "at", "step"), ITEM_PAIR, "halves")
-    cells = cells.where("halves > 0").selectExpr(*USER_ITEM, "rating", "times", "halves DIV 2 AS cnt")
+    asks = meetings.where(_CROSSING).select(*_CELL, "at", "step", "user_id", "scored_item", "rating", "times")
+    further = ongoing.where(_CROSSING).select(*_CELL, "at", "step")
+    cells = with_total_before(asks, further, ITEM_PAIR, "halves", asking="scored_item IS NOT NULL").where("halves > 0")
+    cells = cells.selectExpr("user_id", "scored_item AS item_id", "rating", "times", "halves DIV 2 AS cnt")
     terms = firsts.frame.join(cells.hint("merge"), USER_ITEM, "left")
     figures = [*USER_ITEM, "at", "prior_ratings", "total"]
     return summarize(terms, figures, score=f"sum({hundredths(RAW_TERM)} * times) / 100D").selectExpr(
@@ -49,17 +62,55 @@ def scores_on_arrival(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _half_steps(meetings: DataFrame, arrivals: Staged) -> DataFrame:
-    """By how many halves the cell of source_item and item_id grows at each moment; on the diagonal, in wholes.
+def _arrivals(pairs: Split) -> DataFrame:
+    """Equal rows counted as one ``step``, with their pair's ``first`` and ``last`` moment and all its rows ``held``.
+
+    Exactly one arrival ``leads`` each pair of user and item: the lowest rating of its first moment.
+    """
+    rows = pairs.with_group_values(
+        first="min(at)", last="max(at)", held="count(*)", lead_rating="min_by(rating, struct(at IS NULL, at, rating))"
+    )
+    rows = rows.selectExpr("* EXCEPT (lead_rating)", "at <=> first AND rating <=> lead_rating AS leads")
+    return summarize(rows, rows.columns, step="count(*)")
+
+
+def _meetings(arrivals: DataFrame) -> DataFrame:
+    """What an arrival of source_item means ``at`` some moment for its cell with each item_id of the same user.
+
+    If that item is rated by then, the cell grows by ``step`` halves; on the diagonal, wholes. These are the arrival's
+    rows times the item's count just before and just after it, by 2 (a'b' - ab) = (a' - a)(b' + b) + (b' - b)(a' + a).
+    While the item's own rows are still coming in, those counts are open and the arrival's rows are left ``pending``.
 
-    ``meetings`` pair an arrival with every item that its user has rated by then. An arrival adds its number of rows
-    times the other item's count just before and just after it, by 2 (a'b' - ab) = (a' - a)(b' + b) + (b' - b)(a' + a).
-    Those counts need a running total only while the other item's own rows are still coming in.
+    With a ``scored_item``, the cell gives that item a term for the earlier ``rating``, which stands ``times`` times.
+    Of two leading arrivals, the later needs the cell at the very moment that it raises it, so they meet only once.
+    The arrival that leads a pair of one moment does not meet that pair: its step on the diagonal is known without.
     """
-    ongoing = "first < last AND at <= last"
+    dated = arrivals.where("at IS NOT NULL")
+    sources = dated.selectExpr("user_id", "item_id AS source_item", "rating", "at", "step AS times", "leads")
+    pairs = dated.where("leads").selectExpr(
+        *USER_ITEM, "first", "last", "held", "rating AS lead_rating", "step AS lead_times"
+    )
+    needed = f"NOT leads OR at >= first AND NOT ({_ONE_MOMENT} AND source_item <=> item_id)"
+    settled = "at > last OR at = last AND first = last"
+    joined = tiled_join(sources, pairs, "user_id").where(needed)
+    return joined.selectExpr(
+        "user_id",
+        "source_item",
+        "item_id",
+        "greatest(at, first) AS at",
+        f"IF({settled}, times * held * IF(at > last, 2, 1), NULL) AS step",
+        "IF(first < last AND at BETWEEN first AND last, times, NULL) AS pending",
+        "CASE WHEN at < first THEN item_id WHEN at > first AND leads THEN source_item END AS scored_item",
+        "IF(at < first, rating, lead_rating) AS rating",
+        "IF(at < first, times, lead_times) AS times",
+    )
+
+
+def _half_steps(meetings: DataFrame, arrivals: Staged, all_light: bool) -> DataFrame:
+    """The steps of the ``pending`` meetings, from running counts of the other item just before and just after them."""
     cell = ["source_item", "item_id"]
-    settled = meetings.where(f"NOT ({ongoing})").selectExpr(*cell, "at", "times * held * IF(at > last, 2, 1) AS step")
-    around = meetings.where(ongoing).selectExpr("user_id", *cell, "times", "at AS moment")
-    around = stage(around.selectExpr("*", "explode(array(moment, moment + 1)) AS at"))
-    counts = with_total_before(around, arrivals.select(*USER_ITEM, "at", "step"), USER_ITEM, "held")
-    return stack(settled, stage(counts.selectExpr(*cell, "moment AS at", "times * held AS step")).frame)
+    around = meetings.where("pending IS NOT NULL").selectExpr("user_id", *cell, "pending", "at AS moment")
+    around = around.selectExpr("*", "explode(array(moment, moment + 1)) AS at")
+    resent = arrivals.where("first < last").select(*USER_ITEM, "at", "step")
+    counts = with_total_before(around if all_light else stage(around), resent, USER_ITEM, "held", all_light=all_light)
+    return counts.selectExpr(*cell, "moment AS at", "pending * held AS step")

@@ -29,25 +29,36 @@ def with_group_position(rows: DataFrame | Staged, keys: Keys, *order: str) -> Da
     return stack(numbered, started.selectExpr(*columns, "position - _before AS position"))
 
 
-def with_total_before(asks: DataFrame | Staged, steps: DataFrame | Staged, keys: Keys, name: str) -> DataFrame:
+def with_total_before(
+    asks: DataFrame | Staged,
+    steps: DataFrame | Staged | None,
+    keys: Keys,
+    name: str,
+    asking: str = "step IS NULL",
+    all_light: bool = False,
+) -> DataFrame:
     """``asks`` (keys, at, ...) with the sum ``name`` of their key's strictly earlier ``steps`` (keys, at, step).
 
     Times and steps are integers, and without an earlier step the sum is 0. A light key's rows are sorted together in
     one task. A heavy key's moments are cut into slices, each of which starts from the total of those before it.
-    Both inputs are read more than once.
+    Both inputs are read more than once, unless ``all_light`` says that no key is heavy.
+
+    Asks may have a ``step`` of their own, so that a row that is both is read and shuffled as one. The condition
+    ``asking`` then tells which rows get a total, and there need be no other ``steps``.
     """
     keys, columns = key_list(keys), frame_of(asks).columns
-    rows = stack(frame_of(asks), frame_of(steps))
-    cuts = None if _fit_one_task(asks, steps) else _cuts(rows, keys)
+    tables = [asks] if steps is None else [asks, steps]
+    rows = stack(*map(frame_of, tables))
+    cuts = None if all_light or _fit_one_task(*tables) else _cuts(rows, keys)
     if not (cuts and cuts.rows):
-        return rows.selectExpr("*", f"{_earlier(keys, 'at')} AS {name}").where("step IS NULL").select(*columns, name)
+        return rows.selectExpr("*", f"{_earlier(keys, 'at')} AS {name}").where(asking).select(*columns, name)
     sliced = [*keys, "_slice"]
     sums = summarize(_with_slices(rows, cuts, keys, "inner"), sliced, step="sum(step)")
     starts = sums.selectExpr(*sliced, f"{_earlier(keys, '_slice')} AS _start")
     # The rows of a slice that is one moment do not see each other, so they may be dealt to any tasks.
     lane = f"IF(_slice % 2 = 1, hash({', '.join(columns)}), 0) AS _lane"
-    dealt = _with_slices(rows, cuts, keys, "left").where("_slice % 2 = 0 OR step IS NULL").selectExpr("*", lane)
-    answered = dealt.selectExpr("*", f"{_earlier([*sliced, '_lane'], 'at')} AS _within").where("step IS NULL")
+    dealt = _with_slices(rows, cuts, keys, "left").where(f"_slice % 2 = 0 OR ({asking})").selectExpr("*", lane)
+    answered = dealt.selectExpr("*", f"{_earlier([*sliced, '_lane'], 'at')} AS _within").where(asking)
     return join_once(answered, starts, sliced, "left").selectExpr(*columns, f"coalesce(_start, 0) + _within AS {name}")
 
 

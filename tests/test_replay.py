@@ -11,9 +11,25 @@ from cotaste.operators.replay import scores_on_arrival
 from cotaste.scaling.budgets import TASK_ROWS
 from cotaste.scaling.running import with_group_position, with_total_before
 from tests.support import rows, table
-from tests.traffic import traffic
+from tests.traffic import in_small_tasks, traffic
 
 START = datetime(2024, 3, 1, tzinfo=timezone.utc)
+ODD_RATINGS = [
+    (1, 7, 4.0, 1),
+    (1, 8, 2.0, 1),
+    (2, 7, 5.0, 2),
+    (2, 7, 5.0, 2),
+    (2, 7, 1.0, 2),
+    (2, 7, 3.0, 3),
+    (2, 8, 4.0, 4),
+    (2, 7, 2.0, 4),
+    (3, 8, 3.0, None),
+    (3, 8, 3.0, 5),
+    (3, 9, 1.0, None),
+    (3, None, 2.0, 5),
+    (3, 7, 4.0, 6),
+    (None, 7, 5.0, 1),
+]
 
 
 def rebuilt(ratings, user, item):
@@ -36,6 +52,40 @@ def test_each_score_is_that_of_a_matrix_rebuilt_from_the_earlier_rows(request, s
     assert result == [rebuilt(ratings, *pair) for pair in sorted(set(pairs))]
 
 
+@pytest.mark.parametrize("task_rows", [1000, 9])
+def test_resent_simultaneous_and_incomplete_rows_keep_their_results(spark, task_rows):
+    given = table(in_small_tasks(spark, task_rows), ODD_RATINGS, "user_id long, item_id long, rating double, at long")
+    assert rows(scores_on_arrival(given.selectExpr("*", "timestamp_seconds(at) AS received_at"))) == [
+        (None, 7, 1, 0, 0, None),
+        (1, 7, 1, 0, 0, None),
+        (1, 8, 1, 0, 0, None),
+        (2, 7, 2, 0, 2, None),
+        (2, 8, 4, 4, 2, 7.0),
+        (3, None, 5, 2, 0, None),
+        (3, 7, 6, 4, 32, 0.56),
+        (3, 8, 5, 2, 8, None),
+        (3, 9, None, 2, 0, None),
+    ]
+
+
+def test_two_items_of_a_user_are_stored_and_shuffled_as_one_row(spark):
+    columns = "id DIV 40 AS user_id", "id % 40 AS item_id", "4D AS rating", "timestamp_seconds(id) AS received_at"
+    moved = traffic(spark, lambda: rows(scores_on_arrival(spark.range(2000).selectExpr(*columns))))
+    item_pairs = 50 * (40 * 39 // 2)
+    assert len(moved.result) == 2000
+    assert max(moved.written) == item_pairs
+    assert max(moved.shuffled) < 1.5 * item_pairs
+    assert sum(moved.read) < 8 * item_pairs
+
+
+def test_rows_that_are_both_asks_and_steps_see_only_earlier_ones(cramped):
+    draw = random.Random(3)
+    both = [(draw.choice([0, 0, 0, 1]), draw.randrange(40), draw.randint(1, 9)) for _ in range(400)]
+    expected = [(*row, sum(step for key, at, step in both if key == row[0] and at < row[1])) for row in both]
+    totals = with_total_before(table(cramped, both, "key long, at long, step long"), None, "key", "total", "step > 3")
+    assert rows(totals) == sorted(row for row in expected if row[2] > 3)
+
+
 def test_totals_of_a_hot_key_leave_out_the_steps_of_the_same_moment(cramped):
     draw = random.Random(2)
     steps, asks = (

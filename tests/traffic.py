@@ -1,4 +1,4 @@
-"""What a piece of work shuffles and writes, by Spark's own counters."""
+"""What a piece of work reads, shuffles and writes, by Spark's own counters."""
 
 import uuid
 from collections.abc import Callable
@@ -12,12 +12,13 @@ from cotaste.scaling.budgets import BROADCAST_BYTES, TASK_ROWS, TASKS_PER_CORE
 
 @dataclass(frozen=True)
 class Traffic:
-    """The work's ``result``, and for each of its stages the rows and bytes ``shuffled`` and the rows ``written``."""
+    """The work's ``result``, and by stage the rows and bytes ``shuffled`` and the rows ``written`` and ``read``."""
 
     result: Any
     shuffled: list[int]
     shuffled_bytes: list[int]
     written: list[int]
+    read: list[int]
 
 
 def traffic(spark: SparkSession, work: Callable[[], Any]) -> Traffic:
@@ -32,7 +33,7 @@ def traffic(spark: SparkSession, work: Callable[[], Any]) -> Traffic:
     ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
     counts = [(stage.shuffleWriteRecords(), stage.shuffleWriteBytes(), stage.outputRecords()) for stage in stages]
-    return Traffic(result, *map(list, zip(*counts)))
+    return Traffic(result, *map(list, zip(*counts)), [stage.inputRecords() for stage in stages])
 
 
 def limited(spark: SparkSession, broadcast_bytes: int) -> SparkSession:
